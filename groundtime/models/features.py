@@ -1,0 +1,24 @@
+"""Model inputs as lists of tokens, which the saved pipelines hash into vectors."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from groundtime.functions.identifiers import ata_key
+from groundtime.functions.text import plain_text, trimmed, words
+
+
+def narrative_words(*fields: str) -> Column:
+    """The distinct words of rich-text fields. Counting a word once keeps very long texts from dominating."""
+    return F.array_distinct(words(F.concat_ws(" ", *map(plain_text, fields))))
+
+
+def category_tokens(*fields: str) -> Column:
+    """A ``field=value`` token for each filled field, with chapters in the form in which they compare."""
+    values = (ata_key(name) if name == "ata_chapter" else trimmed(name) for name in fields)
+    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in zip(fields, values))))
+
+
+def phrases(word_list: Column, length: int) -> Column:
+    """Every run of ``length`` consecutive words."""
+    runs = F.transform(word_list, lambda _, start: F.array_join(F.slice(word_list, start + 1, length), " "))
+    return F.slice(runs, 1, F.greatest(F.array_size(word_list) - (length - 1), F.lit(0)))

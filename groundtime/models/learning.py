@@ -1,0 +1,61 @@
+"""Fitting MLlib pipelines on ``tokens``, saving them, and scoring with the saved ones.
+
+Tokens are hashed into a fixed number of slots, so a model's size does not grow with the data.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from groundtime.sources.scratch import materialize, scratch_scope
+
+HASH_SLOTS = 1 << 13
+# A classifier holds one weight per label and slot, so it learns only this many of the commonest labels.
+MOST_LABELS = 2_000
+
+
+def _fit_and_save(examples: DataFrame, stages: Sequence[Estimator | Transformer], path: str) -> None:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_SLOTS, binary=True)
+    Pipeline(stages=[hashing, *stages]).fit(examples).save(path)
+
+
+def train_classifier(examples: DataFrame, path: str) -> bool:
+    """Learn the text ``answer`` of each example with naive Bayes. Returns False if there are no examples."""
+    with scratch_scope(examples.sparkSession):
+        examples = materialize(examples.select("tokens", "answer"))
+        commonest = examples.groupBy("answer").count().orderBy(F.desc("count"), "answer").take(MOST_LABELS)
+        labels = [row["answer"] for row in commonest]
+        if labels:
+            indexer = StringIndexerModel.from_labels(labels, "answer", "label", handleInvalid="skip")
+            naming = IndexToString(inputCol="prediction", outputCol="predicted_answer", labels=labels)
+            _fit_and_save(indexer.transform(examples), [NaiveBayes(smoothing=0.05), naming], path)
+    return bool(labels)
+
+
+def _train_linear(examples: DataFrame, estimator: Estimator, path: str) -> bool:
+    with scratch_scope(examples.sparkSession):
+        examples = materialize(examples.select("tokens", F.col("answer").cast("double").alias("label")))
+        if examples.isEmpty():
+            return False
+        _fit_and_save(examples, [estimator], path)
+    return True
+
+
+def train_probability(examples: DataFrame, path: str) -> bool:
+    """Learn a boolean ``answer`` with logistic regression. Returns False if there are no examples."""
+    return _train_linear(examples, LogisticRegression(regParam=0.1, maxIter=12), path)
+
+
+def train_regression(examples: DataFrame, path: str) -> bool:
+    """Learn a numeric ``answer`` with ridge regression. Returns False if there are no examples."""
+    return _train_linear(examples, LinearRegression(regParam=0.3, maxIter=12, solver="l-bfgs"), path)
+
+
+def score(rows: DataFrame, path: str) -> DataFrame:
+    """Apply the pipeline saved at ``path`` to the ``tokens`` of ``rows``."""
+    return PipelineModel.load(path).transform(rows)

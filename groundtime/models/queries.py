@@ -1,0 +1,47 @@
+"""The analysts' aids as named queries over a folder of tables. Models are saved in a scratch folder."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from groundtime.models import narratives, predictions
+from groundtime.sources.scratch import scratch_folder
+from groundtime.sources.tables import read_table, read_tables
+
+# Events of earlier reference months train, and the others are scored.
+DEFAULT_CUTOFF = date(2023, 7, 1)
+
+
+def _model_path(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'model')}/pipeline"
+
+
+def suggest_fail_code(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """A suggested fail code for each newer event, learned from how analysts coded the older ones."""
+    tables = read_tables(spark, data_dir, "downtime_events", "event_fail_codes", "fail_codes")
+    return predictions.fail_code_suggestions(*tables, cutoff, _model_path(spark))
+
+
+def infer_ata_chapter(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """The aircraft system that the narratives point to, for newer events and those without a chapter."""
+    return predictions.chapter_guesses(read_table(spark, data_dir, "downtime_events"), cutoff, _model_path(spark))
+
+
+def predict_chargeable(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """The probability that each newer event turns out to be chargeable."""
+    return predictions.chargeable_odds(read_table(spark, data_dir, "downtime_events"), cutoff, _model_path(spark))
+
+
+def predict_downtime_hours(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """How long each newer event will probably keep its aircraft out of service."""
+    return predictions.downtime_estimates(read_table(spark, data_dir, "downtime_events"), cutoff, _model_path(spark))
+
+
+def similar_coded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each uncoded event that has one, a coded event with nearly the same description."""
+    return narratives.coded_lookalikes(*read_tables(spark, data_dir, "downtime_events", "event_fail_codes"))
+
+
+def narrative_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring failure themes among uncoded events, with their chapter, reach and downtime."""
+    return narratives.uncoded_themes(*read_tables(spark, data_dir, "downtime_events", "event_fail_codes"))

@@ -1,0 +1,173 @@
+"""The batch jobs as named queries.
+
+Each runs its whole job on a trial store that starts from the tables in ``data_dir``, which stay untouched.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from groundtime.functions.timing import parse_date
+from groundtime.operators.joins import lookup
+from groundtime.operators.shaping import union_all
+from groundtime.plans import apply, export
+from groundtime.plans.close import close_month
+from groundtime.plans.correlate import correlate, saved_matches
+from groundtime.plans.ingest import Deliveries, Rules, ingest
+from groundtime.review.audit import with_errors
+from groundtime.review.dossiers import with_child_names
+from groundtime.review.sync import stored_id
+from groundtime.schemas import SCHEMAS, SHEET_COLUMNS
+from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow
+from groundtime.sources.scratch import scratch_folder
+from groundtime.sources.store import Store, trial_store
+from groundtime.sources.tables import read_table, read_tables, tables_in
+from groundtime.sources.workbooks import read_workbooks
+
+
+def _after_ingest(spark: SparkSession, data_dir: str, window: RunWindow) -> Store:
+    store = trial_store(spark, data_dir)
+    drop_files, sheet_rows, interruptions = read_tables(spark, data_dir, "drop_files", "sheet_rows", "interruptions")
+    ingest(store, Deliveries.from_tables(drop_files, sheet_rows), interruptions, Rules(window))
+    return store
+
+
+def _store_and_uploads(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame]:
+    return trial_store(spark, data_dir), read_table(spark, data_dir, "review_rows")
+
+
+def _new_export_path(spark: SparkSession) -> str:
+    return export.export_path(scratch_folder(spark, "export"))
+
+
+def correlate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate all feeds and months, and return both saved match tables."""
+    store = trial_store(spark, data_dir)
+    correlate(store, *read_tables(spark, data_dir, "sheet_rows", "interruptions"))
+    return saved_matches(store).stacked()
+
+
+def ingest_events(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Ingest the delivered sheets, and return every event row with its aircraft and outcome."""
+    return _after_ingest(spark, data_dir, window).read("ingest_outcomes").drop("version")
+
+
+def reject_ledger(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Ingest, and read back the ledger of files and errors that the next run will retry."""
+    return _after_ingest(spark, data_dir, window).read("reject_ledger")
+
+
+def run_summary(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Ingest, and return what the run logged: counts and a status per feed and overall."""
+    return _after_ingest(spark, data_dir, window).read("run_log").drop("run_at")
+
+
+def export_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the 50-column review sheet of all months, and read it back."""
+    path = _new_export_path(spark)
+    export.export_sheet(tables_in(spark, data_dir), path)
+    return export.read_exported_sheet(spark, path)
+
+
+def export_review_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the review sheet as workbooks, and summarise each airline and month from the files read back."""
+    path = _new_export_path(spark)
+    files = export.export_workbooks(tables_in(spark, data_dir), path)
+    event_id, start = (F.get("cells", list(SHEET_COLUMNS).index(name)) for name in ("event_id", "start_date"))
+    lines = read_workbooks(path, files).sheet_rows.where(F.col("row_no") > 1)
+    return (
+        lines.join(files, "source_file")
+        .groupBy(export.WORKBOOK_GROUPS)
+        .agg(
+            F.count_if(F.col("row_no") == 2).alias("workbooks"),
+            F.count("*").alias("data_rows"),
+            F.count_distinct(event_id).alias("events"),
+            F.min(parse_date(start)).alias("first_start"),
+            F.max(parse_date(start)).alias("last_start"),
+        )
+    )
+
+
+def review_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that uploading an unedited export would change."""
+    return export.unedited_upload_changes(trial_store(spark, data_dir), _new_export_path(spark))
+
+
+def apply_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all uploaded rows as one sheet, and return the records inserted, updated and deleted."""
+    return apply.apply_sheet(*_store_and_uploads(spark, data_dir))
+
+
+def sync_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patch the events from the uploads, and return the next event table."""
+    store, uploads = _store_and_uploads(spark, data_dir)
+    apply.apply_part(store, uploads, ["event"])
+    return store.read("downtime_events")
+
+
+def sync_fail_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the fail-code links equal the uploads, and return every stored and new link with its fate."""
+    links = apply.apply_part(*_store_and_uploads(spark, data_dir), ["fail_code", "fail_link"]).fail_link
+    return links.select(
+        stored_id("fail_link").alias("link_id"), "event_id", "name", F.col("stored_code_id").alias("fail_code_id"), "action"
+    )
+
+
+def sync_root_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the root-code links equal the uploads, and return every link with its code's next values."""
+    applied = apply.apply_part(*_store_and_uploads(spark, data_dir), ["supplier", "root_code", "root_link"])
+    codes = applied.root_code.select("root_code_id", "ata_chapter", "supplier_name")
+    return lookup(applied.root_link, codes, ["root_code_id"], spread_nulls_by=["link_id"]).select(
+        stored_id("root_link").alias("link_id"),
+        "event_id",
+        "name",
+        F.col("stored_code_id").alias("root_code_id"),
+        "ata_chapter",
+        "supplier_name",
+        "action",
+    )
+
+
+def sync_part_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the part removals equal the uploads, and return every stored and new removal with its fate."""
+    removals = apply.apply_part(*_store_and_uploads(spark, data_dir), ["removal"]).removal
+    return removals.withColumn("removal_id", stored_id("removal")).select(*SCHEMAS["part_removals"].names, "action")
+
+
+def upsert_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert fail codes, suppliers and root codes by name, and return all of them with their fate."""
+    entities = ["fail_code", "supplier", "root_code"]
+    applied = apply.apply_part(*_store_and_uploads(spark, data_dir), entities)
+    named = (getattr(applied, name).withColumns({"entity": F.lit(name), "stored_id": stored_id(name)}) for name in entities)
+    return union_all(named).select("entity", "name", "stored_id", "ata_chapter", "supplier_name", "action")
+
+
+def outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save an outcome for every uploaded row, and return the rows with errors."""
+    return with_errors(apply.audit_upload(*_store_and_uploads(spark, data_dir)))
+
+
+def batched_change_sink(spark: SparkSession, data_dir: str, batch_size: int = apply.BATCH_SIZE) -> DataFrame:
+    """Write the uploads' changes as batches of JSON lines, and count what was written."""
+    store, uploads = _store_and_uploads(spark, data_dir)
+    written = apply.write_change_batches(store, apply.pending_changes(store, uploads), batch_size)
+    return (
+        written.groupBy("entity", "action", "batch")
+        .count()
+        .groupBy("entity", "action")
+        .agg(F.sum("count").alias("records"), F.count("*").alias("batches"), F.max("count").alias("largest_batch"))
+    )
+
+
+def replay_review_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the uploads one after another, and return each reviewed event's final status, codes and removals."""
+    store, uploads = _store_and_uploads(spark, data_dir)
+    named = apply.replay_uploads(store, uploads)
+    events = named.join(store.read("downtime_events").select("event_id", "chargeable", "issue_status"), "event_id")
+    final = with_child_names(events, store.read)
+    return final.select(*events.columns, "fail_codes", "root_codes", F.col("removed_numbers").alias("removals"))
+
+
+def monthly_close(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Run all four flows on one store, and return the final export reconciled by month."""
+    store = trial_store(spark, data_dir)
+    return close_month(store, tables_in(spark, data_dir), Rules(window), scratch_folder(spark, "export"))

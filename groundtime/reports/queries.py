@@ -1,0 +1,133 @@
+"""The reports as named queries over a folder of tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from groundtime.feeds.airlines import BUILT_IN
+from groundtime.feeds.binding import inspect_files
+from groundtime.feeds.events import event_rows, pilot_reports
+from groundtime.feeds.interruptions import in_scope
+from groundtime.reports import deliveries, downtime, integrity, reliability, timeline
+from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow
+from groundtime.sources.tables import read_table, read_tables, tables_in
+
+_CORRELATED = BUILT_IN.having(lambda feed: feed.match_rules)
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Which feeds delivered nothing in which months, and how late the others came."""
+    return deliveries.delivery_calendar(read_table(spark, data_dir, "drop_files"), window)
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column names that each feed really sends, to notice a changing layout before files fail."""
+    return deliveries.column_usage(inspect_files(read_table(spark, data_dir, "sheet_rows"), BUILT_IN))
+
+
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and implausible values per feed and month."""
+    return deliveries.feed_quality(event_rows(read_table(spark, data_dir, "sheet_rows")))
+
+
+def unknown_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered registrations that the fleet register lacks, each with the aircraft probably meant."""
+    sheet_rows, aircraft = read_tables(spark, data_dir, "sheet_rows", "aircraft")
+    return deliveries.unresolved_registrations(event_rows(sheet_rows), aircraft)
+
+
+def resent_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that were delivered again with another release or station."""
+    sheet_rows, drop_files = read_tables(spark, data_dir, "sheet_rows", "drop_files")
+    return deliveries.changed_resends(event_rows(sheet_rows), drop_files)
+
+
+def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events of each correlated feed and month found an interruption or a pilot report."""
+    sheet_rows, interruptions = read_tables(spark, data_dir, "sheet_rows", "interruptions")
+    return deliveries.match_rates(event_rows(sheet_rows, _CORRELATED), in_scope(interruptions), pilot_reports(sheet_rows))
+
+
+def unmatched_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interruptions without an event, each with the nearest event that an analyst could link by hand."""
+    sheet_rows, interruptions = read_tables(spark, data_dir, "sheet_rows", "interruptions")
+    return deliveries.near_misses(event_rows(sheet_rows, _CORRELATED), in_scope(interruptions))
+
+
+def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events, links and removals that are orphaned, repeated or self-contradictory."""
+    return integrity.store_issues(tables_in(spark, data_dir))
+
+
+def problem_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored problem id, checked against the interruption that it names."""
+    return integrity.problem_links(*read_tables(spark, data_dir, "downtime_events", "interruptions"))
+
+
+def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with the incident that shared problem ids and work orders tie it to."""
+    return integrity.incidents(read_table(spark, data_dir, "downtime_events"))
+
+
+def overlapping_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that began while their aircraft was already out of service."""
+    return timeline.overlaps(read_table(spark, data_dir, "downtime_events"))
+
+
+def aircraft_monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours out of service and availability per aircraft and calendar month."""
+    return timeline.monthly_availability(read_table(spark, data_dir, "downtime_events"))
+
+
+def repeat_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events in which the same system grounded the same aircraft again within 15 days."""
+    return timeline.repeats(read_table(spark, data_dir, "downtime_events"))
+
+
+def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position on an aircraft, traced through its successive replacements."""
+    return timeline.replacements(*read_tables(spark, data_dir, "part_removals", "downtime_events"))
+
+
+def downtime_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and chargeable downtime by airline and reference month, with subtotals."""
+    return downtime.rollup(read_table(spark, data_dir, "downtime_events"))
+
+
+def top_downtime_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten aircraft systems with the most downtime at each airline."""
+    return downtime.costliest_chapters(read_table(spark, data_dir, "downtime_events"))
+
+
+def cause_share_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly downtime hours per airline and reported cause."""
+    return downtime.hours_by_cause(read_table(spark, data_dir, "downtime_events"))
+
+
+def downtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and tail downtime per airline and aircraft system."""
+    return downtime.percentiles(read_table(spark, data_dir, "downtime_events"))
+
+
+def affected_aircraft_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roughly how many different aircraft each system interrupted, per year and overall."""
+    return downtime.interrupted_aircraft(read_table(spark, data_dir, "interruptions"))
+
+
+def fail_code_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly events and downtime per fail code, with their trend."""
+    return reliability.monthly_fail_codes(*read_tables(spark, data_dir, "downtime_events", "event_fail_codes", "fail_codes"))
+
+
+def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events, downtime and removals that each supplier's root causes account for."""
+    tables = read_tables(spark, data_dir, "downtime_events", "event_root_codes", "root_codes", "part_removals")
+    return reliability.supplier_totals(*tables)
+
+
+def removal_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removals, returning units, spares cover and downtime per part number."""
+    return reliability.part_totals(*read_tables(spark, data_dir, "part_removals", "downtime_events"))
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analyst work that is still open per airline and month."""
+    return reliability.backlog(*read_tables(spark, data_dir, "downtime_events", "event_fail_codes", "event_root_codes"))

@@ -1,0 +1,32 @@
+"""Events with their codes and removals gathered into lists, instead of multiplied into lines."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from groundtime.operators.changes import children_of
+from groundtime.operators.shaping import union_all
+from groundtime.sources.tables import Tables
+
+_LISTS = ("fail_codes", "root_codes", "suppliers", "removed_numbers")
+
+
+def with_child_names(events: DataFrame, tables: Tables) -> DataFrame:
+    """Add the sorted distinct names of each event's codes, suppliers and removed parts, and count its removals."""
+    fail_codes = tables("event_fail_codes").join(tables("fail_codes"), "fail_code_id")
+    root_codes = tables("event_root_codes").join(tables("root_codes"), "root_code_id")
+    children = union_all(
+        [
+            fail_codes.select("event_id", F.col("name").alias("fail_codes")),
+            root_codes.select("event_id", F.col("name").alias("root_codes"), F.col("supplier.name").alias("suppliers")),
+            tables("part_removals").select("event_id", F.col("name").alias("removed_numbers"), F.lit(1).alias("removals")),
+        ]
+    )
+    gathered = (
+        children_of(children, events, "event_id")
+        .groupBy("event_id")
+        .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in _LISTS), F.count("removals").alias("removals"))
+    )
+    nothing = {**dict.fromkeys(_LISTS, F.array()), "removals": F.lit(0)}
+    return events.join(gathered, "event_id", "left").withColumns(
+        {name: F.coalesce(name, empty) for name, empty in nothing.items()}
+    )

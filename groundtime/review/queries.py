@@ -1,0 +1,44 @@
+"""Read-only views of review sheets as named queries over a folder of tables."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from groundtime.review import audit
+from groundtime.review.dossiers import with_child_names
+from groundtime.review.sheet import events_between, links_with_codes, typed_sheet
+from groundtime.sources.tables import read_table, read_tables, tables_in
+
+
+def typed_review_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded review rows with their dates and flags typed."""
+    return typed_sheet(read_table(spark, data_dir, "review_rows"))
+
+
+def flatten_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root-code links with their nested code and supplier as flat columns, without store metadata."""
+    return links_with_codes(*read_tables(spark, data_dir, "event_root_codes", "root_codes"), "root_code")
+
+
+def sparse_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded event's patch as a JSON record of its filled, writable fields."""
+    return audit.sparse_patches(read_table(spark, data_dir, "review_rows"))
+
+
+def review_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit trail of the event fields that the uploads change, with old and new values."""
+    return audit.field_changes(*read_tables(spark, data_dir, "review_rows", "downtime_events"))
+
+
+def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that are lost because they are not on their event's first line."""
+    return audit.lost_edits(read_table(spark, data_dir, "review_rows"))
+
+
+def event_dossiers(
+    spark: SparkSession, data_dir: str, first: date = date(2023, 1, 1), last: date = date(2023, 12, 31)
+) -> DataFrame:
+    """One record per event of a period, with its codes, suppliers and removed parts as lists."""
+    tables = tables_in(spark, data_dir)
+    events = events_between(tables("downtime_events"), first, last)
+    return with_child_names(events.select("event_id", "airline", "registration", "reference_month", "start_date"), tables)

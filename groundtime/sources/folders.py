@@ -1,0 +1,62 @@
+"""Small operations on shared folders, through the file systems that Spark is configured with."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._hadoop_path(str(location))
+        self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(path)
+        self.location: str = self._path.toString()
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._path, name)
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it does not exist."""
+        if not self._files.exists(self._path):
+            return []
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small text file appear all at once. An existing one is never replaced."""
+        pending = self._child(f".{uuid.uuid4().hex}")
+        stream = self._files.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.holds(name) or not self._files.rename(pending, self._child(name)):
+            raise FileExistsError(f"{self.location}/{name}")
+
+
+class OwnFolder(Folder):
+    """A new, uniquely named folder that this process may remove. It goes when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

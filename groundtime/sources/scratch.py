@@ -1,0 +1,64 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table outlives any executor, cuts the lineage, and lets each later reader prune columns and
+plan from its true size, none of which a cache offers.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from groundtime.sources.folders import OwnFolder
+
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="groundtime-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder that lasts until Spark exits."""
+    return OwnFolder(spark, checkpoint_root(spark), purpose).location
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialised inside the block when it ends, so long-lived jobs do not pile them up."""
+    folder = OwnFolder(spark, checkpoint_root(spark), "job")
+    token = _job_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _job_folder.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return a reader of that table."""
+    spark = rows.sparkSession
+    path = f"{_job_folder.get() or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -1,0 +1,58 @@
+"""Support for the few steps that run Python inside tasks: listing, decoding and writing workbooks."""
+
+import os
+import re
+import tempfile
+import zipfile
+from collections.abc import Callable, Iterator
+from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+ArrowStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+_PACKAGE = Path(__file__).parents[1]
+_shipped_to = WeakSet()
+_shipping = Lock()
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, whether or not it is installed there."""
+    context = spark.sparkContext
+    with _shipping:
+        if context in _shipped_to or not _PACKAGE.is_dir():
+            return
+        # Spark serves the archive to executors from this process, so it needs no shared folder.
+        archive = os.path.join(tempfile.mkdtemp(prefix="groundtime-"), f"{_PACKAGE.name}.zip")
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in _PACKAGE.rglob("*.py"):
+                modules.write(module, module.relative_to(_PACKAGE.parent))
+        context.addPyFile(archive)
+        _shipped_to.add(context)
+
+
+def map_in_arrow(rows: DataFrame, step: ArrowStep, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a step that uses this package."""
+    _ship_package(rows.sparkSession)
+    return rows.mapInArrow(step, schema)
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows by key for a step that costs far more than their size suggests to adaptive execution."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)
+
+
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a location as ``Folder`` spells it."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    scheme, authority, path = re.fullmatch(r"([^:]+)://([^/]*)(.*)", location).groups()
+    files, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}")
+    return files, base.rstrip("/") + path

@@ -1,0 +1,39 @@
+"""The streaming jobs as named queries: each drains a table of ``data_dir`` into a trial store."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from groundtime.plans.ingest import Rules, loaded_rows
+from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow
+from groundtime.sources.store import trial_store
+from groundtime.sources.tables import stream_table, tables_in
+from groundtime.streaming import maintain
+from groundtime.streaming.ingest import ingest_deliveries
+
+
+def stream_ingest(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Ingest deliveries as a stream, and return the key and source row of each event added."""
+    store = trial_store(spark, data_dir)
+    arrivals = stream_table(spark, data_dir, "drop_files")
+    ingest_deliveries(store, arrivals, tables_in(spark, data_dir), Rules(window), interval=None).awaitTermination()
+    return loaded_rows(store)
+
+
+def stream_review_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patch events from a stream of uploaded rows, and return the patched events."""
+    store = trial_store(spark, data_dir)
+    maintain.patch_events(store, stream_table(spark, data_dir, "review_rows"), interval=None).awaitTermination()
+    return store.read("patched_events")
+
+
+def stream_interruption_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find missing problem ids in a stream of interruptions, and return them by event."""
+    store = trial_store(spark, data_dir)
+    maintain.backfill_problems(store, stream_table(spark, data_dir, "interruptions"), interval=None).awaitTermination()
+    return store.read("backfilled_problems")
+
+
+def stream_downtime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total a stream of events by airline and start month, and return the totals."""
+    store = trial_store(spark, data_dir)
+    maintain.total_downtime(store, stream_table(spark, data_dir, "downtime_events"), interval=None).awaitTermination()
+    return store.read("downtime_totals")
