@@ -68,16 +68,16 @@ def _verdicts(headers: DataFrame, feeds: Feeds, layout_of: LayoutOf) -> DataFram
     )
 
 
-def inspect_files(sheet_rows: DataFrame, feeds: Feeds) -> DataFrame:
-    """One row per file: its feed, month and event-sheet header, and the ``reason`` why it is unusable.
+def inspect_files(sheet_rows: DataFrame, feeds: Feeds, layout_of: LayoutOf = EVENTS) -> DataFrame:
+    """One row per file: its feed, its month, the header of the layout's sheet, and a ``reason``.
 
     The reason is null for a usable file, else the first of ``no_feed``, ``no_month``, ``no_sheet``,
     ``no_header`` and ``missing_column`` that applies.
     """
-    wanted = _on_layout_sheet(feeds, EVENTS)
-    rows = _routed(sheet_rows, feeds, EVENTS).withColumn("cells", F.when(wanted, F.col("cells")))
+    wanted = _on_layout_sheet(feeds, layout_of)
+    rows = _routed(sheet_rows, feeds, layout_of).withColumn("cells", F.when(wanted, F.col("cells")))
     headers = find_headers(rows, ["source_file"], F.bool_or(F.isnotnull("cells")).alias("has_sheet"))
-    return _verdicts(headers, feeds, EVENTS)
+    return _verdicts(headers, feeds, layout_of)
 
 
 def unusable_files(files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Canonical events: one schema for all feeds, enriched with matches and cause shares."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,26 +16,18 @@ from groundtime.feeds.spec import Feed, Feeds
 from groundtime.functions.text import non_blank, rich_text
 from groundtime.operators.ordered import keep_first
 from groundtime.schemas import CANONICAL_FIELDS, ROW_ID, SHARE_FIELDS
-from groundtime.sources.scratch import materialize
+from groundtime.sources.scratch import materialize_all
+
+# Pairs events with the records of another table.
+Matcher = Callable[[DataFrame, DataFrame, Feeds], DataFrame]
 
 # What matching and blocks add to an event, with the types that the columns have where nothing is added.
-_DETAILS = {
-    "problem_id": "long",
-    "report_row_no": "long",
-    "report_cause": "string",
-    "report_action": "string",
-    **dict.fromkeys(SHARE_FIELDS, "double"),
-    "comments": "string",
-}
+_REPORT_DETAILS = {"report_row_no": "long", "report_cause": "string", "report_action": "string"}
+_DETAILS = {"problem_id": "long", **_REPORT_DETAILS, **dict.fromkeys(SHARE_FIELDS, "double"), "comments": "string"}
 # The cell that each narrative comes from unless a feed composes it.
 _NARRATIVE_CELLS = {"event_description": "event_text", "action_description": "action_text"}
 
 
-def _report_details(pairs: DataFrame, *row_cause_action: str) -> DataFrame:
-    chosen = pairs.select(*ROW_ID, *(row_cause_action or ("report_row_no", "cause", "action")))
-    return chosen.toDF(*ROW_ID, "report_row_no", "report_cause", "report_action")
-
-
 def _assemble(events: DataFrame, details: list[DataFrame], feeds: Feeds) -> DataFrame:
     """Attach details by row identity, so the narratives are shuffled once and evenly, then compose them."""
     joined = reduce(lambda rows, detail: rows.join(detail, ROW_ID, "left"), details, events)
@@ -51,30 +43,43 @@ def _assemble(events: DataFrame, details: list[DataFrame], feeds: Feeds) -> Data
     return joined.withColumns(absent).withColumns(finished).select(*CANONICAL_FIELDS, "report_row_no")
 
 
-def _block_details(sheet_rows: DataFrame, feeds: Feeds, files: DataFrame | None) -> Iterator[DataFrame]:
+def _from_sheets(sheet_rows: DataFrame, feeds: Feeds, files: DataFrame | None) -> dict[str, DataFrame]:
+    """The ``events`` of the event sheets and, if any feed has them, their ``blocks``."""
+    found = {"events": event_rows(sheet_rows, feeds, files)}
     if feeds.having(HAS_BLOCKS):
-        yield block_totals(cause_rows(sheet_rows, feeds, files))
+        found["blocks"] = block_totals(cause_rows(sheet_rows, feeds, files))
+    return found
 
 
-def _match_details(
-    events: DataFrame, sheet_rows: DataFrame, interruptions: DataFrame | None, feeds: Feeds, all_pairs: bool
-) -> Iterator[DataFrame]:
-    if interruptions is not None:
-        find = matching.match_interruptions if all_pairs else matching.problem_id_range
-        yield find(events, interruptions, feeds).select(*ROW_ID, "problem_id")
+def _matched_afresh(
+    sheet_rows: DataFrame,
+    interruptions: DataFrame | None,
+    feeds: Feeds,
+    files: DataFrame | None,
+    find_problems: Matcher,
+    find_reports: Matcher,
+) -> DataFrame:
+    parts = _from_sheets(sheet_rows, feeds, files)
     if feeds.having(PILOT_REPORTS):
-        find = matching.match_reports if all_pairs else matching.first_report
-        yield _report_details(find(events, pilot_reports(sheet_rows, feeds), feeds))
+        parts["reports"] = pilot_reports(sheet_rows, feeds)
+    if interruptions is not None or "reports" in parts:
+        # Each kind of match reads the events again, but only their few key columns.
+        parts = materialize_all(parts)
+    events = parts.pop("events")
+    if interruptions is not None:
+        parts["problems"] = find_problems(events, interruptions, feeds).select(*ROW_ID, "problem_id")
+    if "reports" in parts:
+        pairs = find_reports(events, parts["reports"], feeds)
+        parts["reports"] = pairs.select(*ROW_ID, "report_row_no", "cause", "action").toDF(*ROW_ID, *_REPORT_DETAILS)
+    return _assemble(events, list(parts.values()), feeds)
 
 
-def _matched_events(
-    sheet_rows: DataFrame, interruptions: DataFrame | None, feeds: Feeds, files: DataFrame | None, all_pairs: bool
-) -> DataFrame:
-    events = event_rows(sheet_rows, feeds, files)
-    if interruptions is not None or feeds.having(PILOT_REPORTS):
-        events = materialize(events)
-    matches = _match_details(events, sheet_rows, interruptions, feeds, all_pairs)
-    return _assemble(events, [*matches, *_block_details(sheet_rows, feeds, files)], feeds)
+def _matched_as_saved(sheet_rows: DataFrame, saved: MatchTables, feeds: Feeds, files: DataFrame | None) -> DataFrame:
+    parts = _from_sheets(sheet_rows, feeds, files)
+    problems = saved.interruptions.groupBy(ROW_ID).agg(F.min("match_id").alias("problem_id"))
+    reports = saved.pilot_reports.select(*ROW_ID, "match_id", "matched_description", "matched_action")
+    topmost = keep_first(reports.toDF(*ROW_ID, *_REPORT_DETAILS), ROW_ID, ["report_row_no"])
+    return _assemble(parts.pop("events"), [problems, topmost, *parts.values()], feeds)
 
 
 def supplied_columns(feed: Feed) -> list[str]:
@@ -103,7 +108,7 @@ def enriched_events(
 
     ``interruptions`` come from ``interruptions.in_scope``. An event without matches has one row.
     """
-    return _matched_events(sheet_rows, interruptions, feeds, files, all_pairs=True)
+    return _matched_afresh(sheet_rows, interruptions, feeds, files, matching.match_interruptions, matching.match_reports)
 
 
 def loadable_events(
@@ -115,10 +120,7 @@ def loadable_events(
     then taken as they are, hand edits included.
     """
     if isinstance(related, MatchTables):
-        problems = related.interruptions.groupBy(ROW_ID).agg(F.min("match_id").alias("problem_id"))
-        reports = _report_details(related.pilot_reports, "match_id", "matched_description", "matched_action")
-        details = [problems, keep_first(reports, ROW_ID, ["report_row_no"]), *_block_details(sheet_rows, feeds, files)]
-        events = _assemble(event_rows(sheet_rows, feeds, files), details, feeds)
+        events = _matched_as_saved(sheet_rows, related, feeds, files)
     else:
-        events = _matched_events(sheet_rows, related, feeds, files, all_pairs=False)
+        events = _matched_afresh(sheet_rows, related, feeds, files, matching.problem_id_range, matching.first_report)
     return without_repeats(events.drop("report_row_no"))

@@ -8,6 +8,7 @@ from groundtime.feeds.binding import PILOT_REPORTS, bind_rows, is_wanted
 from groundtime.feeds.spec import Feeds
 from groundtime.functions.identifiers import ata_key, canonical_id
 from groundtime.functions.timing import combine_date_time, seconds_between, split_timestamp, time_part
+from groundtime.schemas import ROW_ID
 
 _IDENTITY_FIELDS = ("registration", "station", "ata_chapter", "log_number", "record_identifier", "header", "flight_number")
 _TIMING_FIELDS = ("start_date", "start_time", "release_date", "release_time", "duration")
@@ -25,12 +26,15 @@ def _time_text(feeds: Feeds, moment: str) -> Column:
     )
 
 
+def _stated_hours(feeds: Feeds) -> Column:
+    return feeds.choose(lambda feed: feed.read_duration, lambda read: read(F.col("duration")))
+
+
 def _with_timing(rows: DataFrame, feeds: Feeds) -> DataFrame:
     start, release = F.col("started_at"), F.col("released_at")
     start_date, start_time = split_timestamp(start)
     release_date, release_time = split_timestamp(release)
-    stated_hours = feeds.choose(lambda feed: feed.read_duration, lambda read: read(F.col("duration")))
-    hours = F.when(F.isnull("duration"), seconds_between(start, release) / 3600).otherwise(stated_hours)
+    hours = F.when(F.isnull("duration"), seconds_between(start, release) / 3600).otherwise(_stated_hours(feeds))
     return (
         rows.withColumn("event_date", _date(feeds, "start_date"))
         .withColumns(
@@ -68,6 +72,21 @@ def event_rows(sheet_rows: DataFrame, feeds: Feeds = BUILT_IN, files: DataFrame
     return _with_timing(rows.withColumns(cleaned | unsupplied), feeds)
 
 
+def unreadable_timing_cells(sheet_rows: DataFrame, feeds: Feeds = BUILT_IN) -> DataFrame:
+    """The filled date, time and duration cells of wanted event rows that give no value, by ``field``."""
+    rows = bind_rows(sheet_rows, feeds, trim=_IDENTITY_FIELDS + _TIMING_FIELDS).where(is_wanted(feeds))
+    readings = {"duration": (F.col("duration"), _stated_hours(feeds))}
+    for moment in ("start", "release"):
+        clock = _time_text(feeds, moment)
+        readings[f"{moment}_date"] = (F.col(f"{moment}_date"), _date(feeds, f"{moment}_date"))
+        readings[f"{moment}_time"] = (clock, combine_date_time(F.lit("2000-01-01"), clock))
+    failures = (
+        F.struct(F.lit(field).alias("field"), F.when(value.isNull(), text).alias("cell"))
+        for field, (text, value) in readings.items()
+    )
+    return rows.select(*ROW_ID, "feed", F.inline(F.array(*failures))).where(F.isnotnull("cell"))
+
+
 def pilot_reports(sheet_rows: DataFrame, feeds: Feeds = BUILT_IN) -> DataFrame:
     """The logbook entries of the feeds that send them, with the keys that events are matched on."""
     sending = feeds.having(PILOT_REPORTS)

@@ -8,7 +8,7 @@ from groundtime.feeds import blocks
 from groundtime.feeds.airlines import BUILT_IN, CORALUX
 from groundtime.feeds.binding import PILOT_REPORTS, inspect_files, unusable_files
 from groundtime.feeds.canonical import enriched_events, loadable_events, supplied_columns
-from groundtime.feeds.events import event_rows, pilot_reports
+from groundtime.feeds.events import event_rows, pilot_reports, unreadable_timing_cells
 from groundtime.feeds.interruptions import in_scope
 from groundtime.feeds.matching import DEFECT_KEY, match_interruptions, match_reports
 from groundtime.feeds.spec import Feed, Feeds
@@ -67,6 +67,18 @@ def pilot_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pilot_reports(read_table(spark, data_dir, "sheet_rows"))
 
 
+def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date, time and duration cells that load as null although they are filled, to send back to the airline."""
+    return unreadable_timing_cells(read_table(spark, data_dir, "sheet_rows"))
+
+
+def unusable_report_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose pilot reports cannot be read even after header repair. Their events load unmatched."""
+    sending = BUILT_IN.having(PILOT_REPORTS)
+    sheet_rows = read_table(spark, data_dir, "sheet_rows").where(sending.route().isin(sending.names))
+    return unusable_files(inspect_files(sheet_rows, sending, PILOT_REPORTS))
+
+
 def interruption_scan(
     spark: SparkSession, data_dir: str, source: str | None = None, airline: str | None = None, month: date | None = None
 ) -> DataFrame:
@@ -129,6 +141,12 @@ def feed_zubrava(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_feed(spark, data_dir, "zubrava")
 
 
+def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of all feeds with every interruption and pilot report that they match, not only the first."""
+    sheet_rows, interruptions = read_tables(spark, data_dir, "sheet_rows", "interruptions")
+    return enriched_events(sheet_rows, in_scope(interruptions))
+
+
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all feeds in the canonical schema, one per source row and without repeats."""
     sheet_rows, interruptions = read_tables(spark, data_dir, "sheet_rows", "interruptions")

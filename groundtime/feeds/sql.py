@@ -1,5 +1,6 @@
 """What the feed and matching queries return, in DuckDB SQL. The layouts are restated to check the declared ones."""
 
+from groundtime.schemas import CANONICAL_FIELDS
 from groundtime.sqltext import (
     ata_key,
     date_of,
@@ -43,6 +44,9 @@ _LAYOUTS = """
             'a/c|start date|start time|end date|end time|delta|out station|ata|||||remarks||ac type|type')
     ) AS declared(feed, sheet, sheet_index, headers)"""
 
+_REPORT_HEADERS = """if(feed = 'ambra', ['reported date', 'ac', 'ata', 'defect_description', 'resolution_description'],
+    ['report date', 'aircraft registration', 'ata', 'cause text', 'fix text', 'report type'])"""
+
 _FILLED = f"len(list_filter(cells, lambda c: {non_blank('c')} IS NOT NULL)) > 0"
 
 
@@ -123,7 +127,7 @@ STEPS = {
             {trimmed("header")} AS header, {_whole_id("flight_number")} AS flight_number,
             {date_of("start_cell")} AS event_date, {date_of("release_cell")} AS release_day,
             {_time_text("start")} AS start_clock, {_time_text("release")} AS release_clock, {trimmed("duration")} AS duration,
-            event_text, action_text, header AS header_cell, extra1, extra2
+            event_text, action_text, header AS header_cell, start_cell, release_cell, extra1, extra2
         FROM (SELECT *, {trimmed("registration")} AS tail, {trimmed("start_date")} AS start_cell,
             {trimmed("release_date")} AS release_cell,
             MAP {{'vindskar': 'LN', 'firnhorn': 'HB', 'polderik': 'PH', 'zubrava': 'EW'}}[feed] AS letters FROM bound_cells)""",
@@ -144,11 +148,12 @@ STEPS = {
         FROM (SELECT *, {feed_of("source_file")} AS feed FROM sheet_rows)
         WHERE feed = 'ambra' AND sheet = 'LOGBOOKS' OR feed = 'polderik' AND sheet_index = 5""",
     "report_headers": _headers("report_grid"),
+    "checked_report_files": """
+        SELECT * FROM (SELECT source_file, feed FROM checked_files WHERE feed IN ('ambra', 'polderik'))
+        LEFT JOIN report_headers USING (source_file)""",
     "report_cells": f"""
         SELECT source_file, row_no, feed, list_transform(wanted, lambda w: cells[list_position(column_names, w)]) AS c
-        FROM (SELECT *, if(feed = 'ambra', ['reported date', 'ac', 'ata', 'defect_description', 'resolution_description'],
-                ['report date', 'aircraft registration', 'ata', 'cause text', 'fix text', 'report type']) AS wanted
-            FROM ({_below_headers("report_grid", "report_headers")}))
+        FROM (SELECT *, {_REPORT_HEADERS} AS wanted FROM ({_below_headers("report_grid", "report_headers")}))
         WHERE list_has_all(column_names, wanted)""",
     "logbook": f"""
         SELECT source_file, row_no AS report_row_no, feed, {date_of(trimmed("c[1]"))} AS report_date,
@@ -256,6 +261,30 @@ EVENT_TIMING = with_steps(
 
 PILOT_REPORT_SCAN = with_steps(STEPS, "SELECT * FROM logbook")
 
+UNREADABLE_CELLS = with_steps(
+    STEPS,
+    " UNION ALL ".join(
+        f"""SELECT source_file, row_no, feed, '{field}' AS field, {cell} AS cell FROM timed_rows
+        WHERE {cell} IS NOT NULL AND {value} IS NULL"""
+        for field, cell, value in (
+            ("start_date", "start_cell", "event_date"),
+            ("start_time", "start_clock", moment_of("'2020-01-01'", "start_clock")),
+            ("release_date", "release_cell", "release_day"),
+            ("release_time", "release_clock", moment_of("'2020-01-01'", "release_clock")),
+            ("duration", "duration", "downtime_hours"),
+        )
+    ),
+)
+
+UNUSABLE_REPORT_SHEETS = with_steps(
+    STEPS,
+    f"""SELECT source_file, feed, {month_of("source_file")} AS reference_month,
+        CASE WHEN sheet IS NULL THEN 'no_sheet' WHEN header_row_no IS NULL THEN 'no_header' ELSE 'missing_column' END
+            AS reason,
+        list_sort(list_filter({_REPORT_HEADERS}, lambda w: NOT list_has_all(column_names, [w]))) AS missing_columns
+    FROM checked_report_files WHERE column_names IS NULL OR len(missing_columns) > 0""",
+)
+
 INTERRUPTION_SCAN = with_steps(STEPS, "SELECT * FROM scoped_problems")
 
 MATCH_INTERRUPTIONS_BY_KEY = with_steps(
@@ -284,6 +313,7 @@ FEED_FIRNHORN = with_steps(STEPS, "SELECT * FROM firnhorn_events")
 FEED_STEPPARA = with_steps(STEPS, "SELECT * FROM steppara_events")
 FEED_POLDERIK = with_steps(STEPS, "SELECT * FROM polderik_events")
 FEED_ZUBRAVA = with_steps(STEPS, "SELECT * FROM zubrava_events")
+ENRICH_EVENTS = with_steps(STEPS, f"SELECT {', '.join(CANONICAL_FIELDS)}, report_row_no FROM stacked_events")
 UNION_FEEDS = with_steps(STEPS, "SELECT * FROM canonical_events")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groundtime.functions.text import non_empty, trimmed
+from groundtime.functions.text import first_match, non_empty, trimmed
 
 # What analysts type for a root cause or supplier that is not known.
 PLACEHOLDER_NAMES = ("NOT CLASSIFIED", "N/A", "0", "NI")
@@ -35,8 +35,8 @@ def ata_key(chapter: Column | str) -> Column:
 
 def ata_two_digit(chapter: Column) -> Column:
     """The form in which root codes store a chapter: ``5.9`` gives ``05`` and ``321`` stays."""
-    whole = F.regexp_extract(trimmed(chapter), r"\A0*(\d+)(?:\.\d+)?\z", 1)
-    return F.when(F.length(whole) == 1, F.lpad(whole, 2, "0")).otherwise(non_empty(whole))
+    whole = first_match(trimmed(chapter), r"\A0*(\d+)(?:\.\d+)?\z", 1)
+    return F.when(F.length(whole) == 1, F.lpad(whole, 2, "0")).otherwise(whole)
 
 
 def canonical_id(number: Column) -> Column:

@@ -3,12 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every code point with the Unicode White_Space property. Spark's plain trim only knows U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 # The longest narrative that the store accepts, in characters before markup is added.
 NARRATIVE_LIMIT = 40_000
 
@@ -16,9 +10,14 @@ NARRATIVE_LIMIT = 40_000
 TRUE_SPELLINGS = ("True", "Verdadeiro", "1")
 
 
+def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """A group of the pattern's first match. Without a match it is null, where ``regexp_extract`` is empty."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def has_text(cell: Column | str) -> Column:
     """Whether a cell holds more than white space; null for a null cell."""
-    return F.ltrim(cell, F.lit(WHITE_SPACE)) != ""
+    return F.rlike(cell, F.lit(r"(?U)\S"))
 
 
 def non_blank(cell: Column) -> Column:
@@ -27,12 +26,12 @@ def non_blank(cell: Column) -> Column:
 
 
 def trimmed(cell: Column | str) -> Column:
-    """The cell without outer white space, or null if it is blank."""
-    return F.when(has_text(cell), F.btrim(cell, F.lit(WHITE_SPACE)))
+    """The cell without outer white space of any Unicode kind, or null if it is blank."""
+    return first_match(cell, r"(?sU)\S(?:.*\S)?")
 
 
 def non_empty(text: Column) -> Column:
-    """Null for the empty string, which is how Spark's regex functions say "nothing"."""
+    """Null for the empty string."""
     return F.when(text != "", text)
 
 
@@ -70,7 +69,8 @@ def plain_text(markup: Column | str) -> Column:
     """
     with_breaks = F.regexp_replace(markup, "(?i)<br */?>", " // ")
     # The second branch consumes an unclosed line in one step, which keeps the scan linear.
-    return F.coalesce(F.regexp_replace(with_breaks, r"<[^>\n]*+>|(<[^>\n]*+)", "$1"), F.lit(""))
+    stripped = F.regexp_replace(with_breaks, r"<[^>\n]*+>|(<[^>\n]*+)", "$1")
+    return F.coalesce(F.when(F.contains(markup, F.lit("<")), stripped), markup, F.lit(""))
 
 
 def words(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from groundtime.functions.numbers import plain_number
-from groundtime.functions.text import non_empty
+from groundtime.functions.text import first_match
 
 _YEAR = r"((?!0000)\d{4})"
 _PART = r"(\d\d?)"
@@ -38,7 +38,7 @@ def time_part(text: Column) -> Column:
 
 def combine_date_time(date: Column, time_text: Column) -> Column:
     """A date at the first ``H:M[:S]`` of a time cell. No time is midnight; a bad one gives null."""
-    clock = non_empty(F.regexp_extract(F.coalesce(time_text, F.lit("0:0")), _CLOCK, 0))
+    clock = first_match(F.coalesce(time_text, F.lit("0:0")), _CLOCK)
     return _at(date, clock)
 
 

@@ -25,7 +25,11 @@ def _fit_and_save(examples: DataFrame, stages: Sequence[Estimator | Transformer]
 
 
 def train_classifier(examples: DataFrame, path: str) -> bool:
-    """Learn the text ``answer`` of each example with naive Bayes. Returns False if there are no examples."""
+    """Learn the text ``answer`` of each example. Returns False if there are no examples.
+
+    Complement naive Bayes (Rennie et al., 2003) needs one pass over the data and, unlike the plain kind,
+    copes with the many labels that have only a few examples.
+    """
     with scratch_scope(examples.sparkSession):
         examples = materialize(examples.select("tokens", "answer"))
         commonest = examples.groupBy("answer").count().orderBy(F.desc("count"), "answer").take(MOST_LABELS)
@@ -33,7 +37,8 @@ def train_classifier(examples: DataFrame, path: str) -> bool:
         if labels:
             indexer = StringIndexerModel.from_labels(labels, "answer", "label", handleInvalid="skip")
             naming = IndexToString(inputCol="prediction", outputCol="predicted_answer", labels=labels)
-            _fit_and_save(indexer.transform(examples), [NaiveBayes(smoothing=0.05), naming], path)
+            bayes = NaiveBayes(modelType="complement", smoothing=0.1)
+            _fit_and_save(indexer.transform(examples), [bayes, naming], path)
     return bool(labels)
 
 

@@ -25,7 +25,9 @@ def _before(cutoff: date) -> Column:
 
 
 def _confidence() -> Column:
-    return F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    """How clearly the best label beats the runner-up: 0 for a tie, and 1 where it has no rival."""
+    ranked = F.sort_array(vector_to_array(F.col("probability")), asc=False)
+    return (1 - F.coalesce(F.get(ranked, 1) / ranked[0], F.lit(0))).alias("confidence")
 
 
 def _no_rows(events: DataFrame, schema: str) -> DataFrame:

@@ -83,7 +83,7 @@ def children_of(children: DataFrame, parents: DataFrame, parent_key: str) -> Dat
 def reconcile_children(
     stored: DataFrame, edits: DataFrame, parents: DataFrame, parent_key: str, name: str, child_id: str
 ) -> DataFrame:
-    """Make the children of ``parents`` equal to ``edits``, matching them by parent and ``name``.
+    """Make the children of the distinct ``parents`` equal to ``edits``, matching them by parent and ``name``.
 
     Stored children without an edit are deleted, those with one are patched, and the other edits are
     inserted. Children of other parents are kept, and edits for other parents are ignored. An edit whose
@@ -94,7 +94,7 @@ def reconcile_children(
     values = _as_given([column for column in edits.columns if column not in (*keys, "renewed")])
     edits = children_of(edits, parents, parent_key)
 
-    listed = flag_members(stored, parents, [parent_key], "_listed", spread_nulls_by=[child_id])
+    listed = lookup(stored, parents.select(parent_key, F.lit(True).alias("_listed")), [parent_key], spread_nulls_by=[child_id])
     paired = lookup(listed, _packed(edits.where(~renewed), keys), keys, spread_nulls_by=[child_id])
     existing = _overlay(paired, values, unless=F.when(F.col("_listed") & F.isnull("_edit"), DELETED))
     added = flag_members(edits, stored, keys, "_exists").where(renewed | ~F.col("_exists"))

@@ -21,12 +21,14 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
 
 
-def chunk_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Cut rows into chunks of similar size, however keys and order values are distributed.
+def chunk_as_stored(rows: DataFrame) -> DataFrame:
+    """Make each partition a chunk. The result is written out, to fix the cuts for all its readers."""
+    return materialize(rows.withColumn(CHUNK, F.spark_partition_id()))
 
-    The cuts come from a sample, so the result is written out to fix them for all its readers.
-    """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id()))
+
+def chunk_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut rows into ordered chunks of similar size, however keys and order values are distributed."""
+    return chunk_as_stored(rows.repartitionByRange(*keys, *order))
 
 
 def chunk_by_position(rows: DataFrame, position: str, size: int) -> DataFrame:

@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from groundtime.functions.text import WHITE_SPACE
-
 LEVEL_SEPARATOR = "__"
 
 
@@ -18,7 +16,7 @@ def _quoted(name: str) -> Column:
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
     """Trim and lower-case every column name."""
-    return rows.toDF(*(name.strip(WHITE_SPACE).lower() for name in rows.columns))
+    return rows.toDF(*(name.strip().lower() for name in rows.columns))
 
 
 def conform(rows: DataFrame, schema: StructType, sources: Mapping[str, str] | None = None) -> DataFrame:

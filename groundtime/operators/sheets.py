@@ -52,7 +52,8 @@ def find_headers(rows: DataFrame, sheet: Sequence[str], *summaries: Column) -> D
 
 def attach_headers(rows: DataFrame, headers: DataFrame, sheet: Sequence[str]) -> DataFrame:
     """Give every row the columns that ``headers``, from ``find_headers``, has for its sheet."""
-    per_lane = headers.withColumn("_lane", F.explode("lanes")).drop("lanes")
+    # Spark cannot tell that headers are far fewer than rows, and would sort or even broadcast the rows.
+    per_lane = headers.withColumn("_lane", F.explode("lanes")).drop("lanes").hint("shuffle_hash")
     return rows.withColumn("_lane", _lane()).join(per_lane, [*sheet, "_lane"]).drop("_lane")
 
 

@@ -4,34 +4,40 @@ All tables are published together, and new ids depend only on names and the stor
 started again after a stop therefore ends with the same store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.operators.ordered import CHUNK, number_rows
+from groundtime.operators.changes import DELETED
+from groundtime.operators.ordered import chunk_as_stored, number_rows
 from groundtime.review.audit import row_outcomes
 from groundtime.review.edits import Edits
 from groundtime.review.replay import NetEdits
-from groundtime.review.sync import ENTITIES, ChangeSet
-from groundtime.sources.scratch import materialize, scratch_scope, side_by_side
+from groundtime.review.sync import ENTITIES, Sync
+from groundtime.sources.scratch import materialize_all, scratch_scope, side_by_side
 from groundtime.sources.store import Draft, Marks, Store
 
 # The most records that the receiving system takes in one request.
 BATCH_SIZE = 5_000
 
 
-def pending_changes(store: Store, review_rows: DataFrame) -> ChangeSet:
-    """What ``review_rows``, read as one sheet, would do to the store."""
-    return ChangeSet(Edits(review_rows), store.read, store.version + 1)
+def _sync(store: Store, edits: Edits | NetEdits) -> Sync:
+    return Sync(edits, store.read, store.version + 1)
 
 
 def _audit(draft: Draft, review_rows: DataFrame) -> DataFrame:
     return draft.append("review_outcomes", row_outcomes(review_rows, draft.store.read("downtime_events")))
 
 
-def _publish(store: Store, tables: dict[str, DataFrame], audited: DataFrame | None, marks: Marks | None = None) -> None:
+def _surviving(outcomes: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {ENTITIES[entity].table: rows.where(F.col("action") != DELETED) for entity, rows in outcomes.items()}
+
+
+def _publish(
+    store: Store, tables: Mapping[str, DataFrame], audited: DataFrame | None, marks: Marks | None = None
+) -> None:
     draft = store.draft()
     writes = [partial(draft.replace, table, rows) for table, rows in tables.items()]
     if audited is not None:
@@ -42,22 +48,35 @@ def _publish(store: Store, tables: dict[str, DataFrame], audited: DataFrame | No
 
 def apply_sheet(store: Store, review_rows: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Apply ``review_rows`` as one sheet, save each row's outcome, and return the records that changed."""
-    change_set = pending_changes(store, review_rows)
-    _publish(store, {"review_changes": change_set.changes(), **change_set.next_tables()}, review_rows, marks)
+    sync = _sync(store, Edits(review_rows))
+    with scratch_scope(store.spark):
+        delta = sync.delta()
+        tables = {entity.table: delta.applied_to(name, sync.stored(name)) for name, entity in ENTITIES.items()}
+        _publish(store, {**tables, "review_changes": delta.listing()}, review_rows, marks)
     return store.read("review_changes")
 
 
-def apply_part(store: Store, review_rows: DataFrame, entities: Sequence[str]) -> ChangeSet:
-    """Apply a sheet to some of ``ENTITIES`` only. A link needs its code applied with it, a root code its supplier."""
-    change_set = pending_changes(store, review_rows)
-    _publish(store, change_set.next_tables(entities), review_rows if "event" in entities else None)
-    return change_set
+def apply_event_fields(store: Store, review_rows: DataFrame) -> None:
+    """Apply only a sheet's event fields, and save each row's outcome. Codes and removals stay as they are."""
+    _publish(store, {"downtime_events": _sync(store, Edits(review_rows)).outcome("event")}, review_rows)
+
+
+def apply_entities(store: Store, review_rows: DataFrame, entities: Sequence[str]) -> dict[str, DataFrame]:
+    """Apply a sheet to some of ``ENTITIES`` only, and return all their records, each with its action.
+
+    A link needs its code to be applied with it, and a root code its supplier.
+    """
+    sync = _sync(store, Edits(review_rows))
+    outcomes = materialize_all({entity: sync.outcome(entity) for entity in entities})
+    _publish(store, _surviving(outcomes), audited=None)
+    return outcomes
 
 
 def replay_uploads(store: Store, review_rows: DataFrame) -> DataFrame:
     """Apply each file as an upload of its own, oldest first. Returns the events named and their uploads."""
     edits = NetEdits(review_rows)
-    _publish(store, ChangeSet(edits, store.read, store.version + 1).next_tables(tuple(ENTITIES)), review_rows)
+    sync = _sync(store, edits)
+    _publish(store, _surviving({entity: sync.outcome(entity) for entity in ENTITIES}), review_rows)
     return edits.event_ids
 
 
@@ -69,19 +88,17 @@ def audit_upload(store: Store, review_rows: DataFrame) -> DataFrame:
     return outcomes
 
 
-def write_change_batches(store: Store, change_set: ChangeSet, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Write the changes as JSON lines for another system, in a folder per entity, action and batch.
+def write_change_batches(store: Store, review_rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Write a sheet's changes as JSON lines for another system, in a folder per entity, action and batch.
 
     Every batch but the last of its kind is full. Writing again replaces the earlier batches.
     """
     if batch_size < 1:
         raise ValueError("A batch must hold at least one record.")
-    kind = ["entity", "action"]
     draft = store.draft()
     with scratch_scope(store.spark):
-        # Any order will do, so each task's output is a chunk of its own.
-        records = materialize(change_set.records().withColumn(CHUNK, F.spark_partition_id()))
-        numbered = number_rows(records, kind, ["record"], "position")
+        records = chunk_as_stored(_sync(store, Edits(review_rows)).delta().records())
+        numbered = number_rows(records, ["entity", "action"], ["record"], "position")
         batches = draft.replace("change_batches", numbered.withColumn("batch", F.floor(F.col("position") / batch_size)))
     store.publish(draft)
     return batches

@@ -9,7 +9,6 @@ from groundtime.plans.correlate import correlate, saved_matches
 from groundtime.plans.export import export_path, export_sheet, read_exported_sheet
 from groundtime.plans.ingest import Deliveries, Rules, ingest
 from groundtime.sources.store import Store
-from groundtime.sources.tables import Tables
 
 
 def reconcile(sheet: DataFrame, events: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -34,24 +33,29 @@ def reconcile(sheet: DataFrame, events: DataFrame, outcomes: DataFrame) -> DataF
     )
 
 
-def close_month(store: Store, inputs: Tables, rules: Rules, export_folder: str) -> DataFrame:
+def close_month(
+    store: Store,
+    deliveries: Deliveries,
+    interruptions: DataFrame,
+    review_rows: DataFrame,
+    rules: Rules,
+    export_folder: str,
+) -> DataFrame:
     """Run the four flows in order, each on what the one before published, and return the reconciliation.
 
-    ``inputs`` gives ``drop_files``, ``sheet_rows``, ``interruptions`` and ``review_rows``. Each flow marks
-    itself finished for the run date in the version that it publishes. Closing the same date again does
-    only what is left, and reports the same figures.
+    Each flow marks itself finished for the run date in the version that it publishes. Closing the same
+    date again does only what is left, and reports the same figures.
     """
     correlated, ingested, applied, exported = (
-        f"close {rules.window.run_date}: {flow}" for flow in ("correlate", "ingest", "apply", "export")
+        f"close {rules.window.today}: {flow}" for flow in ("correlate", "ingest", "apply", "export")
     )
     if correlated not in store.marks:
-        marks = {correlated: store.version + 1}
-        correlate(store, inputs("sheet_rows"), inputs("interruptions"), feeds=rules.feeds, scope=rules.scope, marks=marks)
+        sheet_rows, marks = deliveries.sheet_rows(deliveries.files), {correlated: store.version + 1}
+        correlate(store, sheet_rows, interruptions, feeds=rules.feeds, scope=rules.scope, marks=marks)
     if ingested not in store.marks:
-        deliveries = Deliveries.from_tables(inputs("drop_files"), inputs("sheet_rows"))
         ingest(store, deliveries, saved_matches(store), rules, marks={ingested: store.version + 1})
     if applied not in store.marks:
-        apply_sheet(store, inputs("review_rows"), {applied: store.version + 1})
+        apply_sheet(store, review_rows, {applied: store.version + 1})
 
     after_edits = Store(store.spark, store.root, version=store.marks[applied])
     if exported not in store.marks:

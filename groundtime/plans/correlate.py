@@ -8,7 +8,7 @@ those, even where it finds no match any more.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.feeds.airlines import BUILT_IN
@@ -19,8 +19,11 @@ from groundtime.feeds.matching import MATCH_COLUMNS, MatchTables, as_match_table
 from groundtime.feeds.spec import Feeds
 from groundtime.functions.paths import reference_month
 from groundtime.operators.joins import lookup
+from groundtime.schemas import MATCHES
 from groundtime.sources.scratch import materialize, scratch_scope, side_by_side
 from groundtime.sources.store import Marks, Store
+from groundtime.sources.tables import LOSSLESS_CSV
+from groundtime.sources.workbook_sink import MOST_DATA_ROWS
 
 _TABLES = ("interruption_matches", "pilot_report_matches")
 _COVERAGE = ["feed", "reference_month"]
@@ -51,6 +54,18 @@ def save_matches(store: Store, matches: MatchTables, covered: DataFrame | None =
     store.publish(draft, marks)
 
 
+def write_match_sheets(store: Store, folder: str) -> None:
+    """Write the current match tables as CSV sheets that an analyst can correct by hand."""
+    for table, rows in zip(_TABLES, saved_matches(store)):
+        rows.write.options(**LOSSLESS_CSV, maxRecordsPerFile=MOST_DATA_ROWS).csv(f"{folder}/{table}")
+
+
+def read_match_sheets(spark: SparkSession, folder: str) -> MatchTables:
+    """Read corrected match sheets back with their schema. A malformed line fails the read."""
+    reader = spark.read.schema(MATCHES).options(**LOSSLESS_CSV, enforceSchema=False, mode="FAILFAST")
+    return MatchTables(*(reader.csv(f"{folder}/{table}") for table in _TABLES))
+
+
 def correlate(
     store: Store,
     sheet_rows: DataFrame,

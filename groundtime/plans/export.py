@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from groundtime.review.edits import Edits
 from groundtime.review.sheet import EARLIEST, LATEST, LINE_ID, as_cells, sheet_lines
-from groundtime.review.sync import ChangeSet
+from groundtime.review.sync import Sync
 from groundtime.review.uploads import read_csv_uploads
 from groundtime.schemas import SHEET_COLUMNS, record
 from groundtime.sources.store import Store
@@ -60,5 +60,5 @@ def unedited_upload_changes(store: Store, path: str) -> DataFrame:
     lines are written in id order, which makes the lowest id win among twins. The store stays as it is.
     """
     _write_sheet(sheet_lines(store.read).orderBy(*LINE_ID), path, "csv")
-    upload = read_csv_uploads(store.spark, path, datetime.now())
-    return ChangeSet(Edits(upload), store.read, store.version + 1).changes()
+    upload = read_csv_uploads(store.spark, path)
+    return Sync(Edits(upload), store.read, store.version + 1).delta().listing()

@@ -15,7 +15,9 @@ from groundtime.plans.correlate import correlate, saved_matches
 from groundtime.plans.ingest import Deliveries, Rules, ingest
 from groundtime.review.audit import with_errors
 from groundtime.review.dossiers import with_child_names
+from groundtime.review.sheet import typed_sheet
 from groundtime.review.sync import stored_id
+from groundtime.review.uploads import read_workbook_uploads
 from groundtime.schemas import SCHEMAS, SHEET_COLUMNS
 from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow
 from groundtime.sources.scratch import scratch_folder
@@ -24,10 +26,14 @@ from groundtime.sources.tables import read_table, read_tables, tables_in
 from groundtime.sources.workbooks import read_workbooks
 
 
+def _ingest_inputs(spark: SparkSession, data_dir: str) -> tuple[Deliveries, DataFrame]:
+    drop_files, sheet_rows, interruptions = read_tables(spark, data_dir, "drop_files", "sheet_rows", "interruptions")
+    return Deliveries.from_tables(drop_files, sheet_rows), interruptions
+
+
 def _after_ingest(spark: SparkSession, data_dir: str, window: RunWindow) -> Store:
     store = trial_store(spark, data_dir)
-    drop_files, sheet_rows, interruptions = read_tables(spark, data_dir, "drop_files", "sheet_rows", "interruptions")
-    ingest(store, Deliveries.from_tables(drop_files, sheet_rows), interruptions, Rules(window))
+    ingest(store, *_ingest_inputs(spark, data_dir), Rules(window))
     return store
 
 
@@ -92,6 +98,13 @@ def review_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.unedited_upload_changes(trial_store(spark, data_dir), _new_export_path(spark))
 
 
+def workbook_upload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the review sheet as workbooks and read them as an upload: the typed lines that applying would see."""
+    path = _new_export_path(spark)
+    export.export_workbooks(tables_in(spark, data_dir), path)
+    return typed_sheet(read_workbook_uploads(spark, path)).select(*SHEET_COLUMNS)
+
+
 def apply_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all uploaded rows as one sheet, and return the records inserted, updated and deleted."""
     return apply.apply_sheet(*_store_and_uploads(spark, data_dir))
@@ -100,13 +113,13 @@ def apply_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch the events from the uploads, and return the next event table."""
     store, uploads = _store_and_uploads(spark, data_dir)
-    apply.apply_part(store, uploads, ["event"])
+    apply.apply_event_fields(store, uploads)
     return store.read("downtime_events")
 
 
 def sync_fail_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the fail-code links equal the uploads, and return every stored and new link with its fate."""
-    links = apply.apply_part(*_store_and_uploads(spark, data_dir), ["fail_code", "fail_link"]).fail_link
+    links = apply.apply_entities(*_store_and_uploads(spark, data_dir), ["fail_code", "fail_link"])["fail_link"]
     return links.select(
         stored_id("fail_link").alias("link_id"), "event_id", "name", F.col("stored_code_id").alias("fail_code_id"), "action"
     )
@@ -114,9 +127,9 @@ def sync_fail_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_root_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the root-code links equal the uploads, and return every link with its code's next values."""
-    applied = apply.apply_part(*_store_and_uploads(spark, data_dir), ["supplier", "root_code", "root_link"])
-    codes = applied.root_code.select("root_code_id", "ata_chapter", "supplier_name")
-    return lookup(applied.root_link, codes, ["root_code_id"], spread_nulls_by=["link_id"]).select(
+    applied = apply.apply_entities(*_store_and_uploads(spark, data_dir), ["supplier", "root_code", "root_link"])
+    codes = applied["root_code"].select("root_code_id", "ata_chapter", "supplier_name")
+    return lookup(applied["root_link"], codes, ["root_code_id"], spread_nulls_by=["link_id"]).select(
         stored_id("root_link").alias("link_id"),
         "event_id",
         "name",
@@ -129,15 +142,15 @@ def sync_root_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_part_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the part removals equal the uploads, and return every stored and new removal with its fate."""
-    removals = apply.apply_part(*_store_and_uploads(spark, data_dir), ["removal"]).removal
+    removals = apply.apply_entities(*_store_and_uploads(spark, data_dir), ["removal"])["removal"]
     return removals.withColumn("removal_id", stored_id("removal")).select(*SCHEMAS["part_removals"].names, "action")
 
 
 def upsert_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert fail codes, suppliers and root codes by name, and return all of them with their fate."""
     entities = ["fail_code", "supplier", "root_code"]
-    applied = apply.apply_part(*_store_and_uploads(spark, data_dir), entities)
-    named = (getattr(applied, name).withColumns({"entity": F.lit(name), "stored_id": stored_id(name)}) for name in entities)
+    applied = apply.apply_entities(*_store_and_uploads(spark, data_dir), entities)
+    named = (applied[name].withColumns({"entity": F.lit(name), "stored_id": stored_id(name)}) for name in entities)
     return union_all(named).select("entity", "name", "stored_id", "ata_chapter", "supplier_name", "action")
 
 
@@ -148,8 +161,7 @@ def outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batched_change_sink(spark: SparkSession, data_dir: str, batch_size: int = apply.BATCH_SIZE) -> DataFrame:
     """Write the uploads' changes as batches of JSON lines, and count what was written."""
-    store, uploads = _store_and_uploads(spark, data_dir)
-    written = apply.write_change_batches(store, apply.pending_changes(store, uploads), batch_size)
+    written = apply.write_change_batches(*_store_and_uploads(spark, data_dir), batch_size)
     return (
         written.groupBy("entity", "action", "batch")
         .count()
@@ -169,5 +181,5 @@ def replay_review_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_close(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Run all four flows on one store, and return the final export reconciled by month."""
-    store = trial_store(spark, data_dir)
-    return close_month(store, tables_in(spark, data_dir), Rules(window), scratch_folder(spark, "export"))
+    store, uploads = _store_and_uploads(spark, data_dir)
+    return close_month(store, *_ingest_inputs(spark, data_dir), uploads, Rules(window), scratch_folder(spark, "export"))

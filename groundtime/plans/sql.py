@@ -4,27 +4,7 @@ from groundtime.feeds import sql as feeds
 from groundtime.review import sql as review
 from groundtime.schemas import FLAG, REVIEW_FIELDS, RICH_TEXT_FIELDS, SHEET_COLUMNS, WRITABLE_FIELDS
 from groundtime.sources import sql as sources
-from groundtime.sqltext import feed_of, non_blank, plain_text, trimmed, with_steps
-
-
-def _code_name(cell: str) -> str:
-    return f"CASE WHEN upper({trimmed(cell)}) NOT IN ('NOT CLASSIFIED', 'N/A', '0', 'NI') THEN upper({trimmed(cell)}) END"
-
-
-def _part_number(cell: str) -> str:
-    return f"CASE WHEN NOT regexp_full_match({cell}, '[A-z/ -]+') THEN {cell} END"
-
-
-def _links(kind: str) -> str:
-    wanted = f"(SELECT DISTINCT event_id, {kind}_name AS name FROM reviewed_lines WHERE {kind}_name IS NOT NULL)"
-    stored = f"(SELECT l.*, c.name FROM event_{kind}_codes l LEFT JOIN {kind}_codes c USING ({kind}_code_id))"
-    return f"""
-        SELECT link_id, s.event_id, s.name, {kind}_code_id,
-            if(s.event_id IN (SELECT event_id FROM reviewed_lines) AND w.name IS NULL, 'deleted', 'kept') AS action
-        FROM {stored} s LEFT JOIN {wanted} w ON s.event_id = w.event_id AND s.name = w.name
-        UNION ALL
-        SELECT NULL, event_id, name, {kind}_code_id, 'inserted'
-        FROM {wanted} ANTI JOIN {stored} USING (event_id, name) LEFT JOIN {kind}_codes USING (name)"""
+from groundtime.sqltext import feed_of, non_blank, plain_text, with_steps
 
 
 def _final_names(column: str) -> str:
@@ -41,7 +21,6 @@ def _remaining(table: str, condition: str = "true") -> str:
 
 _SAME_KEY = """s.aircraft_id = r.aircraft_id AND s.start_date IS NOT DISTINCT FROM r.start_date
     AND s.start_time IS NOT DISTINCT FROM r.start_time"""
-_WHOLE_CHAPTER = rf"try_cast(regexp_extract({trimmed('root_code__ata_chapter')}, '^(\d+)(\.\d+)?$', 1) AS BIGINT)"
 
 STEPS = {
     **sources.STEPS,
@@ -75,56 +54,6 @@ STEPS = {
         LEFT JOIN part_removals p USING (event_id)
         WHERE reference_month BETWEEN DATE '2000-01-01' AND DATE '9999-12-31'""",
     **review.STEPS,
-    "next_events": f"""
-        SELECT e.* REPLACE ({", ".join(f"coalesce({review.value_to_write(n)}, e.{n}) AS {n}" for n in WRITABLE_FIELDS)})
-        FROM downtime_events e LEFT JOIN first_lines p ON e.event_id = p.event_id""",
-    "child_lines": f"""
-        SELECT source_file, row_no, uploaded_at, event_id, chargeable, issue_status, fail_code__name AS fail_name,
-            {_code_name("root_code__name")} AS root_name, {_code_name("root_code__supplier__name")} AS supplier_name,
-            printf('%02d', {_WHOLE_CHAPTER}) AS chapter, {_part_number("removal__name")} AS part,
-            {_part_number("removal__pn_on")} AS pn_on, {_part_number("removal__sn_off")} AS sn_off,
-            {_part_number("removal__sn_on")} AS sn_on, removal__pool AS pool, removal__rspl AS rspl
-        FROM typed_lines""",
-    "reviewed_lines": "SELECT * FROM child_lines SEMI JOIN downtime_events USING (event_id)",
-    "next_codes": """
-        SELECT 'fail_code' AS entity, name, fail_code_id AS stored_id, NULL::VARCHAR AS ata_chapter,
-            NULL::VARCHAR AS supplier_name, if(fail_code_id IS NULL, 'inserted', 'kept') AS action
-        FROM fail_codes FULL JOIN (SELECT DISTINCT fail_name AS name FROM child_lines) USING (name) WHERE name IS NOT NULL
-        UNION ALL
-        SELECT 'supplier', name, id, NULL, NULL, if(s.name IS NULL, 'inserted', 'kept')
-        FROM (SELECT supplier.name AS name, min(supplier.supplier_id) AS id FROM root_codes GROUP BY supplier.name) s
-        FULL JOIN (SELECT DISTINCT supplier_name AS name FROM child_lines) USING (name) WHERE name IS NOT NULL
-        UNION ALL
-        SELECT 'root_code', coalesce(c.name, root_name), root_code_id, coalesce(chapter, ata_chapter) AS next_chapter,
-            coalesce(supplier_name, supplier.name) AS next_supplier,
-            CASE WHEN root_code_id IS NULL THEN 'inserted'
-                WHEN next_chapter IS DISTINCT FROM ata_chapter OR next_supplier IS DISTINCT FROM supplier.name THEN 'updated'
-                ELSE 'kept' END
-        FROM root_codes c FULL JOIN (SELECT * FROM child_lines WHERE root_name IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY root_name ORDER BY source_file, row_no) = 1) ON c.name = root_name""",
-    "next_fail_links": _links("fail"),
-    "next_root_links": _links("root"),
-    "next_removals": """
-        SELECT removal_id, coalesce(s.event_id, e.event_id) AS event_id, coalesce(s.name, part) AS name,
-            coalesce(e.pn_on, s.pn_on) AS pn_on, coalesce(e.sn_off, s.sn_off) AS sn_off, coalesce(e.sn_on, s.sn_on) AS sn_on,
-            coalesce(e.pool, s.pool) AS pool, coalesce(e.rspl, s.rspl) AS rspl,
-            CASE WHEN removal_id IS NULL THEN 'inserted'
-                WHEN part IS NULL THEN if(s.event_id IN (SELECT event_id FROM reviewed_lines), 'deleted', 'kept')
-                WHEN [coalesce(e.pn_on, s.pn_on), coalesce(e.sn_off, s.sn_off), coalesce(e.sn_on, s.sn_on)]
-                    IS DISTINCT FROM [s.pn_on, s.sn_off, s.sn_on] OR e.pool <> s.pool OR e.rspl <> s.rspl THEN 'updated'
-                ELSE 'kept' END AS action
-        FROM part_removals s FULL JOIN (SELECT * FROM reviewed_lines WHERE part IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY event_id, part ORDER BY source_file, row_no) = 1) e
-            ON s.event_id = e.event_id AND s.name = part""",
-    "change_rows": """
-        SELECT * FROM (
-            SELECT 'event' AS entity, event_id AS record_id, event_id, NULL::VARCHAR AS name, 'updated' AS action
-            FROM (FROM next_events EXCEPT FROM downtime_events)
-            UNION ALL SELECT entity, stored_id, NULL, name, action FROM next_codes
-            UNION ALL SELECT 'fail_link', link_id, event_id, name, action FROM next_fail_links
-            UNION ALL SELECT 'root_link', link_id, event_id, name, action FROM next_root_links
-            UNION ALL SELECT 'removal', removal_id, event_id, name, action FROM next_removals)
-        WHERE action <> 'kept'""",
 }
 
 CORRELATE_EVENTS = with_steps(STEPS, "SELECT * FROM all_matches")
@@ -172,16 +101,17 @@ UPSERT_CODE_TABLES = with_steps(STEPS, "SELECT * FROM next_codes")
 
 APPLY_REVIEW = with_steps(STEPS, "SELECT * FROM change_rows")
 
-REVIEW_ROUND_TRIP = with_steps(
-    {
-        **STEPS,
-        "uploaded_cells": f"""
-            SELECT 'export' AS source_file, row_number() OVER (ORDER BY event_id, removal_id, root_link_id) AS row_no,
-                NULL AS uploaded_at, {", ".join(f"{_as_cell(name)}::VARCHAR AS {name}" for name in SHEET_COLUMNS)}
-            FROM exported_lines""",
-    },
-    "SELECT * FROM change_rows",
-)
+_UNEDITED_UPLOAD = {
+    **STEPS,
+    "uploaded_cells": f"""
+        SELECT 'export' AS source_file, row_number() OVER (ORDER BY event_id, removal_id, root_link_id) AS row_no,
+            NULL AS uploaded_at, {", ".join(f"{_as_cell(name)}::VARCHAR AS {name}" for name in SHEET_COLUMNS)}
+        FROM exported_lines""",
+}
+
+REVIEW_ROUND_TRIP = with_steps(_UNEDITED_UPLOAD, "SELECT * FROM change_rows")
+
+WORKBOOK_UPLOAD_SCAN = with_steps(_UNEDITED_UPLOAD, f"SELECT {', '.join(SHEET_COLUMNS)} FROM typed_lines")
 
 _BAD_DATES = ", ".join(
     f"if({non_blank(name)} IS NOT NULL AND {review.typed_cell(name)} IS NULL, 'INVALID_DATE:{name}', NULL)"

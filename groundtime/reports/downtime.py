@@ -7,7 +7,7 @@ from groundtime.functions.identifiers import ata_key
 from groundtime.functions.numbers import non_negative, total
 from groundtime.functions.text import trimmed
 from groundtime.functions.timing import month_start
-from groundtime.operators.joins import lookup
+from groundtime.operators.shaping import union_all
 from groundtime.schemas import SHARE_FIELDS
 
 # The rank error of a percentile is at most the inverse of this.
@@ -25,16 +25,31 @@ def rollup(events: DataFrame) -> DataFrame:
         F.sum(hours).alias("hours"),
         F.sum(F.when(F.col("chargeable"), hours)).alias("charged"),
     )
-    level = F.get(F.lit(["airline_month", "airline", "month", "total"]), F.grouping_id().cast("int"))
-    levels = per_aircraft.cube("airline", "reference_month").agg(
-        level.alias("level"),
-        F.sum("events").alias("events"),
-        F.count_distinct("aircraft_id").alias("aircraft"),
-        total("hours").alias("downtime_hours"),
-        total("charged").alias("chargeable_hours"),
-        F.try_divide(F.sum("hours"), F.sum("timed")).alias("mean_hours"),
+    airline, month, nothing = F.col("airline"), F.col("reference_month"), F.lit(None)
+    levels = {
+        "airline_month": (airline, month),
+        "airline": (airline, nothing),
+        "month": (nothing, month),
+        "total": (nothing, nothing),
+    }
+    groups = (
+        F.struct(F.lit(level).alias("level"), by_airline.alias("airline"), by_month.alias("reference_month"))
+        for level, (by_airline, by_month) in levels.items()
+    )
+    leveled = per_aircraft.select(F.inline(F.array(*groups)), *per_aircraft.columns[2:])
+    # Unlike Spark's cube, this has a total row even for an empty store.
+    always_total = events.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("level"))
+    return (
+        union_all([leveled, always_total])
+        .groupBy("level", "airline", "reference_month")
+        .agg(
+            total("events").alias("events"),
+            F.count_distinct("aircraft_id").alias("aircraft"),
+            total("hours").alias("downtime_hours"),
+            total("charged").alias("chargeable_hours"),
+            F.try_divide(F.sum("hours"), F.sum("timed")).alias("mean_hours"),
+        )
     )
-    return levels.select("level", *(name for name in levels.columns if name != "level"))
 
 
 def costliest_chapters(events: DataFrame, top: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.identifiers import canonical_id, positive_or_null
 from groundtime.functions.records import labels_where
-from groundtime.functions.text import has_text, non_empty, trimmed
+from groundtime.functions.text import first_match, has_text, trimmed
 from groundtime.functions.timing import seconds_between
 from groundtime.operators.graph import connected_components
 from groundtime.operators.joins import flag_members, lookup
@@ -76,7 +76,7 @@ def store_issues(tables: Tables) -> DataFrame:
 
 def problem_links(events: DataFrame, interruptions: DataFrame) -> DataFrame:
     """Whether each stored problem id is readable, exists, and concerns the same aircraft and day."""
-    number = non_empty(F.regexp_extract(trimmed("problem_id"), r"\A(\d{1,18})(?:\.0+)?\z", 1)).cast("long")
+    number = first_match(trimmed("problem_id"), r"\A(\d{1,18})(?:\.0+)?\z", 1).cast("long")
     linked = events.where(has_text("problem_id")).select(
         "event_id",
         F.col("problem_id").alias("stored_value"),

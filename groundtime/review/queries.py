@@ -3,10 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from groundtime.operators.changes import DELETED, INSERTED
+from groundtime.operators.shaping import union_all
 from groundtime.review import audit
 from groundtime.review.dossiers import with_child_names
+from groundtime.review.edits import Edits
 from groundtime.review.sheet import events_between, links_with_codes, typed_sheet
+from groundtime.review.sync import Sync
 from groundtime.sources.tables import read_table, read_tables, tables_in
 
 
@@ -35,6 +40,22 @@ def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.lost_edits(read_table(spark, data_dir, "review_rows"))
 
 
+def _pending_links(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
+    sync = Sync(Edits(read_table(spark, data_dir, "review_rows")), tables_in(spark, data_dir), version=0)
+    links = union_all(sync.outcome(entity).withColumn("entity", F.lit(entity)) for entity in ("fail_link", "root_link"))
+    return links.where(F.col("action") == action)
+
+
+def new_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that the uploads would attach to events. Nothing is written."""
+    return _pending_links(spark, data_dir, INSERTED).select("entity", "event_id", "name")
+
+
+def stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored code links that the uploads would delete, to look over before applying. Nothing is written."""
+    return _pending_links(spark, data_dir, DELETED).select("entity", "link_id", "event_id", "name")
+
+
 def event_dossiers(
     spark: SparkSession, data_dir: str, first: date = date(2023, 1, 1), last: date = date(2023, 12, 31)
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """Applying edits to the stored tables.
 
 New ids are derived from names, so a link can refer to a code that is only being created. No table has
-to wait for another, and all of them can be computed from one snapshot and written side by side.
+to wait for another, and all of them can be computed from one snapshot, side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -14,32 +14,35 @@ from pyspark.sql import functions as F
 from groundtime.functions.identifiers import new_id
 from groundtime.functions.records import sparse_record
 from groundtime.functions.text import plain_text
-from groundtime.operators.changes import DELETED, INSERTED, KEPT, patch_by_id, reconcile_children, upsert_by_key
+from groundtime.operators import changes
+from groundtime.operators.changes import DELETED, INSERTED, KEPT
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.operators.shaping import union_all
 from groundtime.review.edits import Edits
 from groundtime.review.replay import NetEdits
 from groundtime.schemas import RICH_TEXT_FIELDS, SCHEMAS, SUPPLIER, WRITABLE_FIELDS
+from groundtime.sources.scratch import materialize_all
 from groundtime.sources.tables import Tables
 
 
 class Entity(NamedTuple):
-    """A kind of record that a review can change."""
+    """A kind of record that a review can change, and the columns that say which one is meant."""
 
     table: str
     id_column: str
     id_prefix: str
+    natural_key: tuple[str, ...]
 
 
 ENTITIES = {
-    "event": Entity("downtime_events", "event_id", "EV"),
-    "fail_code": Entity("fail_codes", "fail_code_id", "FC"),
-    "supplier": Entity("suppliers", "supplier_id", "SU"),
-    "root_code": Entity("root_codes", "root_code_id", "RC"),
-    "fail_link": Entity("event_fail_codes", "link_id", "LF"),
-    "root_link": Entity("event_root_codes", "link_id", "LR"),
-    "removal": Entity("part_removals", "removal_id", "PR"),
+    "event": Entity("downtime_events", "event_id", "EV", ("event_id",)),
+    "fail_code": Entity("fail_codes", "fail_code_id", "FC", ("name",)),
+    "supplier": Entity("suppliers", "supplier_id", "SU", ("name",)),
+    "root_code": Entity("root_codes", "root_code_id", "RC", ("name",)),
+    "fail_link": Entity("event_fail_codes", "link_id", "LF", ("event_id", "name")),
+    "root_link": Entity("event_root_codes", "link_id", "LR", ("event_id", "name")),
+    "removal": Entity("part_removals", "removal_id", "PR", ("event_id", "name")),
 }
 
 
@@ -52,7 +55,9 @@ def values_to_write(patch: Column, replayed: bool = False) -> dict[str, Column]:
     values = {name: patch[name] for name in WRITABLE_FIELDS}
     for name in RICH_TEXT_FIELDS:
         edited = values[name] != plain_text(name)
-        values[name] = F.when(F.array_contains(patch["rewritten"], name) | edited if replayed else edited, values[name])
+        if replayed:
+            edited |= F.array_contains(patch["rewritten"], name)
+        values[name] = F.when(edited, values[name])
     return values
 
 
@@ -61,123 +66,117 @@ def stored_id(entity: str) -> Column:
     return F.when(F.col("action") != INSERTED, F.col(ENTITIES[entity].id_column))
 
 
-class ChangeSet:
-    """The effect of ``edits`` on the stored ``tables``, for the store version that will hold it.
-
-    There is a property for each of ``ENTITIES``, with every stored or new record in its next state and
-    its ``action``. Events, codes and suppliers are never deleted.
-    """
+class Sync:
+    """The effect of ``edits`` on the stored ``tables``, for the store version that will hold it."""
 
     def __init__(self, edits: Edits | NetEdits, tables: Tables, version: int):
         self._edits = edits
         self._tables = tables
         self._version = version
 
-    def _id(self, entity: str, *natural_key: str) -> Column:
-        _, id_column, prefix = ENTITIES[entity]
-        return F.coalesce(id_column, new_id(prefix, self._version, *natural_key))
+    def stored(self, entity: str) -> DataFrame:
+        """An entity's records before the edits. Suppliers also include those only nested in a root code."""
+        records = self._tables(ENTITIES[entity].table)
+        if entity != "supplier":
+            return records
+        known = records.unionByName(self.stored("root_code").select("supplier.*")).where(F.isnotnull("name"))
+        return keep_first(known, ["name"], [F.isnull("supplier_id"), "supplier_id"])
 
-    def _with_ids(self, rows: DataFrame, entity: str, *natural_key: str) -> DataFrame:
-        return rows.withColumn(ENTITIES[entity].id_column, self._id(entity, *natural_key))
+    def outcome(self, entity: str) -> DataFrame:
+        """Every stored or new record of an entity in its next state, with its ``action``.
+
+        Events, codes and suppliers are never deleted. Links and removals are made equal to the sheet for
+        the events in it.
+        """
+        match entity:
+            case "event":
+                read_edit = partial(values_to_write, replayed=isinstance(self._edits, NetEdits))
+                return changes.patch_by_id(self.stored(entity), self._edits.patches, "event_id", read_edit)
+            case "fail_code":
+                records = changes.upsert_by_key(self.stored(entity), self._edits.fail_codes, "name")
+            case "supplier":
+                records = changes.upsert_by_key(self.stored(entity), self._edits.suppliers, "name")
+            case "root_code":
+                records = self._root_codes()
+            case "fail_link":
+                records = self._links(entity, "fail_code", self._edits.fail_links)
+            case "root_link":
+                records = self._links(entity, "root_code", self._edits.root_links)
+            case "removal":
+                records = self._children(self.stored(entity), self._edits.removals, "removal_id")
+            case _:
+                raise ValueError(f"Unknown entity: {entity}.")
+        return self._with_new_ids(records, entity)
+
+    def delta(self) -> "Delta":
+        """Compute the records that change, for all entities at once."""
+        return Delta(materialize_all({name: self.outcome(name).where(F.col("action") != KEPT) for name in ENTITIES}))
+
+    def _with_new_ids(self, records: DataFrame, entity: str) -> DataFrame:
+        """Fill the entity's id column in the inserted rows that have none."""
+        _, id_column, prefix, natural_key = ENTITIES[entity]
+        fresh = F.when(F.col("action") == INSERTED, new_id(prefix, self._version, *natural_key))
+        return records.withColumn(id_column, F.coalesce(id_column, fresh))
 
     @cached_property
     def _reviewed_events(self) -> DataFrame:
-        return self._edits.event_ids.join(self._tables("downtime_events"), "event_id", "left_semi")
+        return self.stored("event").select("event_id").join(self._edits.event_ids, "event_id", "left_semi")
 
-    @cached_property
-    def _stored_suppliers(self) -> DataFrame:
-        nested = self._tables("root_codes").select("supplier.*")
-        known = self._tables("suppliers").unionByName(nested).where(F.isnotnull("name"))
-        return keep_first(known, ["name"], [F.isnull("supplier_id"), "supplier_id"])
+    def _children(self, stored: DataFrame, edits: DataFrame, child_id: str) -> DataFrame:
+        return changes.reconcile_children(stored, edits, self._reviewed_events, "event_id", "name", child_id)
 
-    def _children(self, entity: str, stored: DataFrame, edits: DataFrame) -> DataFrame:
-        child_id = ENTITIES[entity].id_column
-        rows = reconcile_children(stored, edits, self._reviewed_events, "event_id", "name", child_id)
-        return self._with_ids(rows, entity, "event_id", "name")
+    def _root_codes(self) -> DataFrame:
+        """Root codes with their chapter, ``supplier_name`` and nested supplier brought up to date."""
+        stored = self.stored("root_code").withColumn("supplier_name", F.col("supplier.name"))
+        codes = changes.upsert_by_key(stored, self._edits.root_codes, "name")
+        suppliers = self.outcome("supplier").select("name", F.struct(SUPPLIER.names)).toDF("supplier_name", "named")
+        supplier = F.when(F.equal_null("supplier_name", "supplier.name"), F.col("supplier")).otherwise(F.col("named"))
+        linked = lookup(codes, suppliers, ["supplier_name"], spread_nulls_by=["name"])
+        return linked.withColumn("supplier", supplier).drop("named")
 
     def _links(self, entity: str, code: str, wanted: DataFrame) -> DataFrame:
         """Links with their code's ``name``, its id, and as ``stored_code_id`` that id unless the code is new."""
         code_id = ENTITIES[code].id_column
-        codes = self._tables(ENTITIES[code].table).select(code_id, "name")
-        named = lookup(self._tables(ENTITIES[entity].table), codes, [code_id], spread_nulls_by=["link_id"])
+        codes = self.stored(code).select(code_id, "name")
+        named = lookup(self.stored(entity), codes, [code_id], spread_nulls_by=["link_id"])
         by_name = codes.groupBy("name").agg(F.min(code_id).alias("stored_code_id"))
-        links = lookup(self._children(entity, named, wanted), by_name, ["name"], spread_nulls_by=["link_id"])
-        known = links.withColumns(dict.fromkeys([code_id, "stored_code_id"], F.coalesce(code_id, "stored_code_id")))
-        return known.withColumn(code_id, F.when(F.isnull("name"), F.col(code_id)).otherwise(self._id(code, "name")))
-
-    @cached_property
-    def event(self) -> DataFrame:
-        """Events with their writable fields patched."""
-        read_edit = partial(values_to_write, replayed=isinstance(self._edits, NetEdits))
-        return patch_by_id(self._tables("downtime_events"), self._edits.patches, "event_id", read_edit)
-
-    @cached_property
-    def fail_code(self) -> DataFrame:
-        """Fail codes, with one for each new name."""
-        codes = upsert_by_key(self._tables("fail_codes"), self._edits.fail_codes, "name")
-        return self._with_ids(codes, "fail_code", "name")
-
-    @cached_property
-    def supplier(self) -> DataFrame:
-        """Suppliers, with one for each new name."""
-        suppliers = upsert_by_key(self._stored_suppliers, self._edits.suppliers, "name")
-        return self._with_ids(suppliers, "supplier", "name")
-
-    @cached_property
-    def root_code(self) -> DataFrame:
-        """Root codes with their chapter, ``supplier_name`` and nested supplier brought up to date."""
-        stored = self._tables("root_codes").withColumn("supplier_name", F.col("supplier.name"))
-        codes = upsert_by_key(stored, self._edits.root_codes, "name")
-        suppliers = self.supplier.select(F.col("name").alias("supplier_name"), F.struct(SUPPLIER.names).alias("named"))
-        same = F.equal_null("supplier_name", "supplier.name")
-        linked = lookup(codes, suppliers, ["supplier_name"], spread_nulls_by=["name"])
-        linked = linked.withColumn("supplier", F.when(same, F.col("supplier")).otherwise(F.col("named"))).drop("named")
-        return self._with_ids(linked, "root_code", "name")
-
-    @cached_property
-    def fail_link(self) -> DataFrame:
-        """Fail-code links, made equal to the sheet for the events in it."""
-        return self._links("fail_link", "fail_code", self._edits.fail_links)
-
-    @cached_property
-    def root_link(self) -> DataFrame:
-        """Root-code links, made equal to the sheet for the events in it."""
-        return self._links("root_link", "root_code", self._edits.root_links)
+        links = lookup(self._children(named, wanted, "link_id"), by_name, ["name"], spread_nulls_by=["link_id"])
+        known = F.coalesce(code_id, "stored_code_id")
+        return self._with_new_ids(links.withColumns({code_id: known, "stored_code_id": known}), code)
 
-    @cached_property
-    def removal(self) -> DataFrame:
-        """Part removals, made equal to the sheet for the events in it."""
-        return self._children("removal", self._tables("part_removals"), self._edits.removals)
-
-    def _changed(self, entity: str) -> DataFrame:
-        return getattr(self, entity).where(F.col("action") != KEPT).withColumn("entity", F.lit(entity))
 
-    def next_tables(self, entities: Sequence[str] = tuple(ENTITIES)) -> dict[str, DataFrame]:
-        """The tables of the given entities after the change, by table name."""
-        return {ENTITIES[name].table: getattr(self, name).where(F.col("action") != DELETED) for name in entities}
+class Delta:
+    """The records that a ``Sync`` inserts, updates or deletes, by entity. It is usually far smaller than the store."""
 
-    def changes(self) -> DataFrame:
-        """One row per record that is inserted, updated or deleted."""
+    def __init__(self, changed: Mapping[str, DataFrame]):
+        self._changed = changed
 
-        def listed(entity: str) -> DataFrame:
-            rows = self._changed(entity)
-            about = ["event_id"] if entity == "event" else [name for name in ("event_id", "name") if name in rows.columns]
-            return rows.select("entity", stored_id(entity).alias("record_id"), *about, "action")
+    def applied_to(self, entity: str, stored: DataFrame) -> DataFrame:
+        """An entity's next table."""
+        changed = self._changed[entity]
+        untouched = stored.join(changed, ENTITIES[entity].id_column, "left_anti")
+        return untouched.unionByName(changed.where(F.col("action") != DELETED).select(stored.columns))
 
-        return union_all(map(listed, ENTITIES)).select(SCHEMAS["review_changes"].names)
+    def listing(self) -> DataFrame:
+        """One row per change, with the record's stored id and the event and name that it concerns."""
+        listed = (
+            rows.select(F.lit(name).alias("entity"), stored_id(name).alias("record_id"), *ENTITIES[name].natural_key, "action")
+            for name, rows in self._changed.items()
+        )
+        return union_all(listed).select(SCHEMAS["review_changes"].names)
 
     def records(self) -> DataFrame:
         """Each change as a sparse JSON ``record`` to send on. A deletion holds only its id."""
-
-        def encoded(entity: str) -> DataFrame:
-            table, id_column, _ = ENTITIES[entity]
-            rows = self._changed(entity)
-            sent = [name for name in SCHEMAS[table].names if name not in ("attributes", "supplier")]
-            if entity == "event":
-                sent = [id_column, *WRITABLE_FIELDS]
-            elif entity == "root_code":
-                rows, sent = rows.withColumn("supplier_id", F.col("supplier.supplier_id")), [*sent, "supplier_id"]
-            whole, id_only = (sparse_record(rows.schema[name] for name in names) for names in (sent, [id_column]))
-            return rows.select("entity", "action", F.when(F.col("action") == DELETED, id_only).otherwise(whole).alias("record"))
-
-        return union_all(map(encoded, ENTITIES))
+        return union_all(self._encoded(name, rows) for name, rows in self._changed.items())
+
+    @staticmethod
+    def _encoded(entity: str, rows: DataFrame) -> DataFrame:
+        id_column = ENTITIES[entity].id_column
+        sent = [name for name in SCHEMAS[ENTITIES[entity].table].names if name not in ("attributes", "supplier")]
+        if entity == "event":
+            sent = [id_column, *WRITABLE_FIELDS]
+        elif entity == "root_code":
+            rows, sent = rows.withColumn("supplier_id", F.col("supplier.supplier_id")), [*sent, "supplier_id"]
+        whole, id_only = (sparse_record(rows.schema[name] for name in names) for names in (sent, [id_column]))
+        record = F.when(F.col("action") == DELETED, id_only).otherwise(whole)
+        return rows.select(F.lit(entity).alias("entity"), "action", record.alias("record"))

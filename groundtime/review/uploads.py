@@ -1,6 +1,7 @@
-"""Reading edited review sheets from files into ``review_rows``: text cells with their file and row number."""
+"""Reading edited review sheets from files into ``review_rows``: text cells with their file and row number.
 
-from datetime import datetime
+A file counts as uploaded when it was last modified, in UTC.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from groundtime.operators.joins import lookup
 from groundtime.operators.sheets import bind_columns, find_headers
 from groundtime.schemas import SCHEMAS, SHEET_COLUMNS, TEXT, record
 from groundtime.sources.dropzone import list_files
+from groundtime.sources.folders import Folder
 from groundtime.sources.scratch import materialize
 from groundtime.sources.tables import LOSSLESS_CSV
 from groundtime.sources.workbooks import read_workbooks
@@ -24,33 +26,30 @@ def _refuse_any(problems: DataFrame) -> None:
         raise MalformedSheetError("; ".join(f"{name}: {problem}" for name, problem in examples))
 
 
-def read_csv_uploads(spark: SparkSession, path: str, uploaded_at: datetime) -> DataFrame:
+def read_csv_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the CSV sheets at ``path``, which must have the 50 columns in their exported order."""
     reader = spark.read.schema(record(**dict.fromkeys(SHEET_COLUMNS, TEXT)))
     cells = reader.options(**LOSSLESS_CSV, enforceSchema=False, mode="FAILFAST").csv(path)
     # A file with multi-line cells is read by one task in order, so these ids are consecutive within it.
-    read = materialize(
-        cells.withColumns({"source_file": F.col("_metadata.file_path"), "read_no": F.monotonically_increasing_id()})
-    )
-    starts = read.groupBy("source_file").agg(F.min("read_no").alias("first_read_no"))
-    located = lookup(read, starts, ["source_file"], "inner").withColumns(
-        {
-            "row_no": F.col("read_no") - F.col("first_read_no") + 2,
-            "uploaded_at": F.lit(uploaded_at.isoformat()).cast("timestamp_ntz"),
-        }
-    )
-    return materialize(located.select(SCHEMAS["review_rows"].names))
-
-
-def read_workbook_uploads(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
-    """The rows of the first sheet of every workbook below ``folder``, or of the given ``files`` there.
-
-    Columns are bound by name, so analysts may move them. A file counts as uploaded when it was last modified.
-    """
-    if files is None:
-        name = F.lower(file_name(F.col("source_file")))
+    read_no = F.monotonically_increasing_id()
+    modified = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    origin = {"source_file": F.col("_metadata.file_path"), "uploaded_at": modified, "read_no": read_no}
+    read = materialize(cells.withColumns(origin))
+    starts = materialize(read.groupBy("source_file").agg(F.min("read_no").alias("first_read_no")))
+    below_header = F.col("read_no") - F.col("first_read_no") + 2
+    return read.join(starts, "source_file").withColumn("row_no", below_header).select(SCHEMAS["review_rows"].names)
+
+
+def read_workbook_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the first sheet of the workbook at ``path``, or of all below it. Columns are bound by name."""
+    if path.lower().endswith(".xlsx"):
+        folder, _, only = Folder(spark, path).location.rpartition("/")
+        is_upload = F.col("source_file") == only
+    else:
+        folder, name = path, F.lower(file_name(F.col("source_file")))
         # Names that start with "~$" are the lock files of open workbooks.
-        files = materialize(list_files(spark, folder).where(name.endswith(".xlsx") & ~name.startswith("~$")))
+        is_upload = name.endswith(".xlsx") & ~name.startswith("~$")
+    files = materialize(list_files(spark, folder).where(is_upload))
     sheet_rows, unreadable = read_workbooks(folder, files, sheets=[0])
     wanted = F.lit(list(SHEET_COLUMNS))
     headers = materialize(find_headers(sheet_rows, ["source_file"]).join(files, "source_file"))

@@ -146,7 +146,8 @@ SHEET_COLUMNS: dict[str, DataType] = {
 ATTRIBUTES = record(type=TEXT, url=TEXT)
 SUPPLIER = record(attributes=ATTRIBUTES, supplier_id=TEXT, name=TEXT)
 
-_MATCHES = record(
+# An event row paired with an interruption or a pilot report.
+MATCHES = record(
     source_file=TEXT,
     row_no=LONG,
     match_id=LONG,
@@ -221,8 +222,8 @@ SCHEMAS: dict[str, StructType] = {
         rejected_files=LONG,
         status=TEXT,
     ),
-    "interruption_matches": StructType([*_MATCHES, StructField("version", LONG)]),
-    "pilot_report_matches": StructType([*_MATCHES, StructField("version", LONG)]),
+    "interruption_matches": StructType([*MATCHES, StructField("version", LONG)]),
+    "pilot_report_matches": StructType([*MATCHES, StructField("version", LONG)]),
     "correlated_months": record(feed=TEXT, reference_month=DATE, version=LONG),
     "review_outcomes": record(source_file=TEXT, row_no=LONG, event_id=TEXT, success=FLAG, errors=ArrayType(TEXT)),
     "review_changes": record(entity=TEXT, record_id=TEXT, event_id=TEXT, name=TEXT, action=TEXT),

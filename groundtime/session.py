@@ -12,7 +12,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Events joined to their patches exceed the default of 100 fields.
     "spark.sql.codegen.maxFields": "200",
-    # Recording each column's Python call site triples the time it takes to build wide plans.
+    # One job generates more classes than the default cache of 100 holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Recording each column's Python call site slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

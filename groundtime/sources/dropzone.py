@@ -21,20 +21,40 @@ _ENTRY = record(source_file=TEXT, size_bytes=LONG, delivered_at=MOMENT)
 
 @dataclass(frozen=True)
 class RunWindow:
-    """The files that a run discovers: by name prefix, from ``since`` to one month after ``run_date``."""
+    """The files that a run discovers: by name prefix, from ``since`` to one month after ``run_date``.
+
+    Without a ``run_date`` the window moves with the calendar, as a long-running stream needs.
+    """
 
     since: date
-    run_date: date
+    run_date: date | None = None
     prefix: str = "OOS_DATA"
 
+    @property
+    def today(self) -> date:
+        """The date that the run takes as today."""
+        return self.run_date or date.today()
+
     def last_day(self) -> Column:
         """The latest reference month that counts. Airlines file some reports ahead of their month."""
-        return F.add_months(F.lit(self.run_date), 1)
+        return F.add_months(F.lit(self.today), 1)
 
     def covers(self, path: Column) -> Column:
         """Whether a path is discovered. Its month counts as its first day; the time of delivery plays no role."""
-        named = F.upper(file_name(path)).startswith(self.prefix)
-        return named & reference_month(path).between(F.lit(self.since), self.last_day())
+        return self._is_named(path) & reference_month(path).between(F.lit(self.since), self.last_day())
+
+    def why_skipped(self, path: Column) -> Column:
+        """Why a path is not discovered: ``other_name``, ``no_month``, ``too_old`` or ``too_new``; else null."""
+        month = reference_month(path)
+        return (
+            F.when(~self._is_named(path), "other_name")
+            .when(month.isNull(), "no_month")
+            .when(month < self.since, "too_old")
+            .when(month > self.last_day(), "too_new")
+        )
+
+    def _is_named(self, path: Column) -> Column:
+        return F.upper(file_name(path)).startswith(self.prefix)
 
 
 # The run that the named queries describe unless they are given another.

@@ -23,6 +23,13 @@ def monthly_file_scan(spark: SparkSession, data_dir: str, window: RunWindow = DE
     )
 
 
+def skipped_files(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The delivered files that a run passes over without a reject, and why. Misfiled reports hide among them."""
+    reason = window.why_skipped(F.col("source_file")).alias("reason")
+    files = read_table(spark, data_dir, "drop_files")
+    return files.select("source_file", BUILT_IN.route().alias("feed"), "delivered_at", reason).dropna(subset="reason")
+
+
 def retry_failed_files(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """The next run's files: those discovered, and those that failed last time."""
     return files_for_run(read_table(spark, data_dir, "drop_files"), open_rejects(trial_store(spark, data_dir)), window)

@@ -22,6 +22,15 @@ STEPS = {
 
 MONTHLY_FILE_SCAN = with_steps(STEPS, "SELECT * FROM scanned_files")
 
+SKIPPED_FILES = with_steps(
+    STEPS,
+    f"""SELECT source_file, {feed_of("source_file")} AS feed, delivered_at,
+        CASE WHEN NOT regexp_matches(source_file, '(?i)(^|/)OOS_DATA[^/]*$') THEN 'other_name'
+            WHEN {month_of("source_file")} IS NULL THEN 'no_month'
+            WHEN {month_of("source_file")} < DATE '2022-03-01' THEN 'too_old' ELSE 'too_new' END AS reason
+    FROM drop_files ANTI JOIN scanned_files USING (source_file)""",
+)
+
 RETRY_FAILED_FILES = with_steps(STEPS, "SELECT * FROM listed_files")
 
 UNPROCESSED_FILES = with_steps(

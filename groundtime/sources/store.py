@@ -143,4 +143,7 @@ def _read_folders(store: Store, table: str, folders: list[str]) -> DataFrame:
     reader = store.spark.read.schema(SCHEMAS[table]).options(**layout.options)
     if not layout.partition_by:
         return reader.load(folders, layout.name)
+    if not any("=" in name for folder in folders for name in Folder(store.spark, folder).names()):
+        # Without a single partition folder, Spark would look for the partition columns inside the files.
+        return empty_table(store.spark, table)
     return reader.load(folders, layout.name, basePath=f"{store.root}/{table}").select(SCHEMAS[table].names)

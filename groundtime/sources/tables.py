@@ -20,6 +20,9 @@ LOSSLESS_CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # People edit these files in place, which Hadoop's hidden checksum files would report as corruption.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
 }
 
 

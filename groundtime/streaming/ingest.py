@@ -4,6 +4,8 @@ There is no watermark, because a late file still belongs to the month of its pat
 against the store rather than in stream state, so batch and streaming runs can take turns.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,31 +15,43 @@ from groundtime.sources.dropzone import list_files
 from groundtime.sources.folders import Folder
 from groundtime.sources.scratch import materialize
 from groundtime.sources.store import Marks, Store
-from groundtime.sources.tables import Tables
 from groundtime.streaming.runner import DAILY, start
 
+# Reads a table again, so that each batch sees what has been added to it.
+FreshRead = Callable[[], DataFrame]
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def ingest_deliveries(
-    store: Store, arrivals: DataFrame, inputs: Tables, rules: Rules, interval: str | None = DAILY
+    store: Store,
+    arrivals: DataFrame,
+    sheet_rows: FreshRead,
+    interruptions: FreshRead,
+    rules: Rules,
+    interval: str | None = DAILY,
 ) -> StreamingQuery:
-    """Ingest a stream of ``source_file``. ``inputs`` gives ``sheet_rows`` and ``interruptions`` afresh per batch."""
+    """Ingest a stream of ``source_file``. Each file brings all its rows from ``sheet_rows``."""
 
     def rows_of(files: DataFrame) -> DataFrame:
-        return materialize(inputs("sheet_rows").join(files, "source_file", "left_semi"))
+        return materialize(sheet_rows().join(files, "source_file", "left_semi"))
 
     def publish_batch(files: DataFrame, marks: Marks) -> None:
         deliveries = Deliveries(files, lambda _: rows_of(files), is_whole_zone=False)
-        ingest(store, deliveries, inputs("interruptions"), rules, marks=marks)
+        ingest(store, deliveries, interruptions(), rules, marks=marks)
 
     return start(arrivals.select("source_file"), store, "ingest_deliveries", publish_batch, interval)
 
 
 def watch_folder(
-    store: Store, root: str, inputs: Tables, rules: Rules, interval: str | None = DAILY, archive: str | None = None
+    store: Store,
+    root: str,
+    interruptions: FreshRead,
+    rules: Rules,
+    interval: str | None = DAILY,
+    archive: str | None = None,
 ) -> StreamingQuery:
-    """Ingest each workbook that appears below ``root``. ``inputs`` gives ``interruptions`` afresh per batch.
+    """Ingest each workbook that appears below ``root``.
 
     Files stay where they are, unless ``archive`` names a folder for Spark to move them to once they are
     done. A path is picked up only once, so a file that is corrected in place needs a batch run's retry.
@@ -53,6 +67,6 @@ def watch_folder(
         # Spark's file source yields no row for an empty file, yet its sender must learn that it failed.
         empty = list_files(spark, root).where(F.col("size_bytes") == 0).select("source_file")
         deliveries = Deliveries.from_folder(spark, root, files.union(empty))
-        ingest(store, deliveries, inputs("interruptions"), rules, marks=marks)
+        ingest(store, deliveries, interruptions(), rules, marks=marks)
 
     return start(reader.load(location, "binaryFile").select(below_root), store, "watch_folder", publish_batch, interval)

@@ -1,11 +1,13 @@
 """The streaming jobs as named queries: each drains a table of ``data_dir`` into a trial store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.plans.ingest import Rules, loaded_rows
 from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow
 from groundtime.sources.store import trial_store
-from groundtime.sources.tables import stream_table, tables_in
+from groundtime.sources.tables import read_table, stream_table
 from groundtime.streaming import maintain
 from groundtime.streaming.ingest import ingest_deliveries
 
@@ -14,7 +16,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, window: RunWindow = DEFAUL
     """Ingest deliveries as a stream, and return the key and source row of each event added."""
     store = trial_store(spark, data_dir)
     arrivals = stream_table(spark, data_dir, "drop_files")
-    ingest_deliveries(store, arrivals, tables_in(spark, data_dir), Rules(window), interval=None).awaitTermination()
+    sheet_rows, interruptions = (partial(read_table, spark, data_dir, name) for name in ("sheet_rows", "interruptions"))
+    ingest_deliveries(store, arrivals, sheet_rows, interruptions, Rules(window), interval=None).awaitTermination()
     return loaded_rows(store)
 
 

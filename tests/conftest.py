@@ -3,6 +3,7 @@ import os
 import pytest
 
 from groundtime.session import build_session
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +28,29 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return OddTables(seed=2).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(values):
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(settings):
+    """Plan small tables the way large ones are: many partitions and no broadcasts."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

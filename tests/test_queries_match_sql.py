@@ -1,22 +1,42 @@
 """Every query that has a statement of the same name in its package's ``sql`` module returns those rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from groundtime.cli import named_queries
 from tests.compare import assert_matches_sql
 
-PACKAGES = ("sources", "feeds", "plans", "review", "streaming", "reports")
 
+def statement_for(query):
+    module = query.__module__.replace(".queries", ".sql")
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
-def queries_with_sql():
-    for package in PACKAGES:
-        statements = import_module(f"groundtime.{package}.sql")
-        for name, query in vars(import_module(f"groundtime.{package}.queries")).items():
-            if name.islower() and isinstance(getattr(statements, name.upper(), None), str):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
+QUERIES = {name: query for name, query in named_queries().items() if statement_for(query)}
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_sql(spark, small_dir, query, statement):
-    assert assert_matches_sql(query(spark, small_dir), statement, small_dir) > 0
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started a few at a time, since each leaves most cores idle."""
+
+    def compare(query, data_dir):
+        return assert_matches_sql(query(spark, data_dir), statement_for(query), data_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            item.name: pool.submit(compare, QUERIES[case["name"]], request.getfixturevalue(case["tables"]))
+            for item in selected
+            for case in [item.callspec.params]
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_sql(request, comparisons, name, tables):
+    rows_compared = comparisons[request.node.name].result()
+    assert rows_compared > 0
