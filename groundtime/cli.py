@@ -15,8 +15,8 @@ from groundtime.plans.close import close_month
 from groundtime.plans.ingest import Deliveries, Rules, ingest
 from groundtime.review.sheet import EARLIEST, LATEST
 from groundtime.review.uploads import read_csv_uploads, read_workbook_uploads
+from groundtime.runtime.session import build_session
 from groundtime.schemas import SCHEMAS
-from groundtime.session import build_session
 from groundtime.sources.dropzone import RunWindow
 from groundtime.sources.store import Store
 from groundtime.sources.tables import read_source, read_tables

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from groundtime.feeds.spec import Feed, Feeds, Layout, unchanged
 from groundtime.functions.paths import reference_month
 from groundtime.functions.text import trimmed
-from groundtime.operators.sheets import bind_columns, find_headers, override_cells
+from groundtime.operators.sheets import as_build_side, bind_columns, find_headers, override_cells
 from groundtime.schemas import SCHEMAS
 from groundtime.sources.xlsx import column_index
 
@@ -101,7 +101,8 @@ def bind_rows(
     rows = _routed(sheet_rows, feeds, layout_of).where(_on_layout_sheet(feeds, layout_of))
     rows = rows.select("source_file", "row_no", "cells")
     if files is None:
-        files = _verdicts(find_headers(rows, ["source_file"]).withColumn("has_sheet", F.lit(True)), feeds, layout_of)
+        found = as_build_side(find_headers(rows, ["source_file"]))
+        files = _verdicts(found.withColumn("has_sheet", F.lit(True)), feeds, layout_of)
     usable = files.where(F.isnull("reason") & feeds.includes_row())
     headers = feeds.choose(lambda feed: tuple(map(layout_of(feed).columns.get, fields)), _text_array)
     bound = bind_columns(rows, usable, fields, headers, carry=["feed", "reference_month"])

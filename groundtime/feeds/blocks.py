@@ -13,8 +13,8 @@ from groundtime.functions.numbers import plain_number, scale_percent
 from groundtime.functions.text import non_blank
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import forward_fill
+from groundtime.runtime.scratch import materialize
 from groundtime.schemas import SHARE_FIELDS
-from groundtime.sources.scratch import materialize
 
 HAS_BLOCKS = attrgetter("causes")
 

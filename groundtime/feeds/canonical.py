@@ -15,8 +15,8 @@ from groundtime.feeds.matching import MatchTables
 from groundtime.feeds.spec import Feed, Feeds
 from groundtime.functions.text import non_blank, rich_text
 from groundtime.operators.ordered import keep_first
+from groundtime.runtime.scratch import materialize_all
 from groundtime.schemas import CANONICAL_FIELDS, ROW_ID, SHARE_FIELDS
-from groundtime.sources.scratch import materialize_all
 
 # Pairs events with the records of another table.
 Matcher = Callable[[DataFrame, DataFrame, Feeds], DataFrame]
@@ -108,7 +108,8 @@ def enriched_events(
 
     ``interruptions`` come from ``interruptions.in_scope``. An event without matches has one row.
     """
-    return _matched_afresh(sheet_rows, interruptions, feeds, files, matching.match_interruptions, matching.match_reports)
+    all_pairs = (matching.match_interruptions, matching.match_reports)
+    return _matched_afresh(sheet_rows, interruptions, feeds, files, *all_pairs)
 
 
 def loadable_events(

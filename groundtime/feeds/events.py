@@ -10,8 +10,21 @@ from groundtime.functions.identifiers import ata_key, canonical_id
 from groundtime.functions.timing import combine_date_time, seconds_between, split_timestamp, time_part
 from groundtime.schemas import ROW_ID
 
-_IDENTITY_FIELDS = ("registration", "station", "ata_chapter", "log_number", "record_identifier", "header", "flight_number")
-_TIMING_FIELDS = ("start_date", "start_time", "release_date", "release_time", "duration")
+# Narratives and feed-specific fields keep their padding.
+_TRIMMED_FIELDS = (
+    "registration",
+    "station",
+    "ata_chapter",
+    "log_number",
+    "record_identifier",
+    "header",
+    "flight_number",
+    "start_date",
+    "start_time",
+    "release_date",
+    "release_time",
+    "duration",
+)
 
 
 def _date(feeds: Feeds, field: str) -> Column:
@@ -62,19 +75,20 @@ def event_rows(sheet_rows: DataFrame, feeds: Feeds = BUILT_IN, files: DataFrame
     ``event_date`` is the start cell's date even where its time is unreadable, so that such an event
     can still be matched. Narratives and feed-specific fields are the cells as they came.
     """
-    rows = bind_rows(sheet_rows, feeds, trim=_IDENTITY_FIELDS + _TIMING_FIELDS, files=files).where(is_wanted(feeds))
+    rows = bind_rows(sheet_rows, feeds, trim=_TRIMMED_FIELDS, files=files).where(is_wanted(feeds))
     cleaned = {
         "ata_key": ata_key("ata_chapter"),
         "log_number": canonical_id(F.col("log_number")),
         "flight_number": canonical_id(F.col("flight_number")),
     }
-    unsupplied = {name: F.lit(None).cast("string") for name in ("event_text", "action_text") if name not in rows.columns}
+    narratives = ("event_text", "action_text")
+    unsupplied = {name: F.lit(None).cast("string") for name in narratives if name not in rows.columns}
     return _with_timing(rows.withColumns(cleaned | unsupplied), feeds)
 
 
 def unreadable_timing_cells(sheet_rows: DataFrame, feeds: Feeds = BUILT_IN) -> DataFrame:
     """The filled date, time and duration cells of wanted event rows that give no value, by ``field``."""
-    rows = bind_rows(sheet_rows, feeds, trim=_IDENTITY_FIELDS + _TIMING_FIELDS).where(is_wanted(feeds))
+    rows = bind_rows(sheet_rows, feeds, trim=_TRIMMED_FIELDS).where(is_wanted(feeds))
     readings = {"duration": (F.col("duration"), _stated_hours(feeds))}
     for moment in ("start", "release"):
         clock = _time_text(feeds, moment)

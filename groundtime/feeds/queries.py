@@ -13,8 +13,8 @@ from groundtime.feeds.interruptions import in_scope
 from groundtime.feeds.matching import DEFECT_KEY, match_interruptions, match_reports
 from groundtime.feeds.spec import Feed, Feeds
 from groundtime.operators.sheets import describe_sheets
+from groundtime.runtime.scratch import materialize
 from groundtime.schemas import ROW_ID
-from groundtime.sources.scratch import materialize
 from groundtime.sources.store import trial_store
 from groundtime.sources.tables import read_source, read_table, read_tables
 
@@ -37,7 +37,8 @@ def _one_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     feeds = BUILT_IN.only(name)
     (feed,) = feeds
     interruptions = in_scope(read_table(spark, data_dir, "interruptions"), feeds) if feed.match_rules else None
-    return enriched_events(read_table(spark, data_dir, "sheet_rows"), interruptions, feeds).select(supplied_columns(feed))
+    sheet_rows = read_table(spark, data_dir, "sheet_rows")
+    return enriched_events(sheet_rows, interruptions, feeds).select(supplied_columns(feed))
 
 
 def header_detect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +53,10 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event rows that each feed wants, with clean registrations, ids, stations and chapters."""
-    identity = ["registration", "station", "ata_chapter", "ata_key", "log_number", "record_identifier", "header", "flight_number"]
-    return event_rows(read_table(spark, data_dir, "sheet_rows")).select(*ROW_ID, "feed", "reference_month", *identity)
+    place = ["registration", "station", "ata_chapter", "ata_key"]
+    paperwork = ["log_number", "record_identifier", "header", "flight_number"]
+    events = event_rows(read_table(spark, data_dir, "sheet_rows"))
+    return events.select(*ROW_ID, "feed", "reference_month", *place, *paperwork)
 
 
 def event_timing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,8 @@ def interruption_scan(
 
 def match_interruptions_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events paired with interruptions by date, registration and chapter."""
-    return _pairs(spark, data_dir, "ambra", "polderik").select(*ROW_ID, "problem_id", "feed", "reference_month", *DEFECT_KEY)
+    pairs = _pairs(spark, data_dir, "ambra", "polderik")
+    return pairs.select(*ROW_ID, "problem_id", "feed", "reference_month", *DEFECT_KEY)
 
 
 def match_interruptions_by_work_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the feed and matching queries return, in DuckDB SQL. The layouts are restated to check the declared ones."""
 
-from groundtime.schemas import CANONICAL_FIELDS
+from groundtime.schemas import CANONICAL_FIELDS, SHARE_FIELDS
 from groundtime.sqltext import (
     ata_key,
     date_of,
@@ -25,7 +25,8 @@ _LAYOUTS = """
     SELECT feed, sheet, sheet_index, list_transform(string_split(headers, '|'), lambda h: nullif(h, '')) AS wanted
     FROM (VALUES
         ('ambra', 'OOS', NULL,
-            'ac|inicio||termino||time_duration|station|chapter|defect|status|||defect_description|resolution_description'),
+            'ac|inicio||termino||time_duration|station|chapter|defect|status|||defect_description|'
+            || 'resolution_description'),
         ('vindskar', NULL, 0,
             'aircraft|oos_start_date_and_time||oos_end_date_and_time||oos_total_hrs_downtime|station|workorder_ata|'
             || 'workordernumber|ops_code|event_header|flightnumber|workorder_desc_text|workorder_action_text'),
@@ -67,6 +68,10 @@ def _cell(header: str) -> str:
     return f"cells[list_position(column_names, '{header}')]"
 
 
+def _wanted_cell(slot: int) -> str:
+    return f"CASE WHEN wanted[{slot}] IS NOT NULL THEN cells[list_position(f.column_names, wanted[{slot}])] END"
+
+
 def _whole_id(text: str) -> str:
     return rf"nullif(regexp_replace({trimmed(text)}, '\.0+$', ''), '')"
 
@@ -77,8 +82,8 @@ def _time_text(end: str) -> str:
 
 
 def _shares(scaled_if: str) -> str:
-    means = {name: f"avg(share) FILTER (cause = '{name}')" for name in ("other", "parts", "manufacturer", "customer", "supplier")}
-    return ", ".join(f"{mean} * if({scaled_if.format(mean)} <= 1, 100, 1) AS pct_{name}" for name, mean in means.items())
+    means = {name: f"avg(share) FILTER ('pct_' || cause = '{name}')" for name in SHARE_FIELDS}
+    return ", ".join(f"{mean} * if({scaled_if.format(mean)} <= 1, 100, 1) AS {name}" for name, mean in means.items())
 
 
 def _descriptions(event: str = non_blank("e.event_text"), action: str = non_blank("e.action_text")) -> str:
@@ -88,14 +93,16 @@ def _descriptions(event: str = non_blank("e.event_text"), action: str = non_blan
 _SPLIT_MOMENTS = """started::DATE AS start_date, strftime(started, '%H:%M:%S') AS start_time,
     released::DATE AS release_date, strftime(released, '%H:%M:%S') AS release_time"""
 _ELAPSED = "date_diff('second', started, released) / 3600"
-_COMMON = """e.source_file, e.row_no, e.reference_month, e.registration, start_date, start_time, release_date, release_time,
+_COMMON = """e.source_file, e.row_no, e.reference_month, e.registration, start_date, start_time, release_date,
+    release_time,
     downtime_hours, station"""
 _PROBLEM = "problem_id::VARCHAR AS problem_id"
 _MATCHED = """FROM timed_rows e LEFT JOIN problem_pairs USING (source_file, row_no)
     LEFT JOIN report_pairs r USING (source_file, row_no)"""
 _MARKED = "contains(narrative, 'PROB:') AND contains(narrative, 'ACTION:')"
 _AMBRA_ACTION = "concat('**PIREP ACTION: ', r.action, ' **', chr(10), e.action_text)"
-_POLDERIK_EVENT = f"""concat('(**TYPE**: ', extra2, ')', chr(10), chr(10), upper({trimmed("e.event_text")}), chr(10), chr(10),
+_POLDERIK_EVENT = f"""concat('(**TYPE**: ', extra2, ')', chr(10), chr(10), upper({trimmed("e.event_text")}), chr(10),
+    chr(10),
     ' **PIREP CAUSE**: ', r.cause)"""
 _FIRNHORN_EVENT = f"coalesce({non_blank('e.event_text')}, {non_blank('header_cell')})"
 _FIRNHORN_ACTION = f"coalesce({non_blank('e.action_text')}, {non_blank('extra1')})"
@@ -106,17 +113,19 @@ STEPS = {
     "rows_below": _below_headers("sheet_rows", "sheet_headers"),
     "checked_files": f"""
         SELECT f.*, h.sheet_index, column_names, wanted,
-            list_sort(list_filter(wanted, lambda w: w IS NOT NULL AND list_position(column_names, w) IS NULL)) AS lacking,
+            list_sort(list_filter(wanted, lambda w: w IS NOT NULL AND list_position(column_names, w) IS NULL))
+                AS lacking,
             CASE WHEN f.feed IS NULL THEN 'no_feed' WHEN reference_month IS NULL THEN 'no_month'
                 WHEN h.sheet IS NULL THEN 'no_sheet' WHEN header_row_no IS NULL THEN 'no_header'
                 WHEN len(lacking) > 0 THEN 'missing_column' END AS reason
         FROM (SELECT source_file, {feed_of("source_file")} AS feed, {month_of("source_file")} AS reference_month
             FROM (SELECT DISTINCT source_file FROM sheet_rows)) f
         LEFT JOIN layouts l USING (feed)
-        LEFT JOIN sheet_headers h ON h.source_file = f.source_file AND (h.sheet = l.sheet OR h.sheet_index = l.sheet_index)""",
+        LEFT JOIN sheet_headers h ON h.source_file = f.source_file
+            AND (h.sheet = l.sheet OR h.sheet_index = l.sheet_index)""",
     "bound_cells": f"""
         SELECT source_file, row_no, feed, reference_month,
-            {", ".join(f'cells[list_position(f.column_names, coalesce(wanted[{n}], chr(1)))] AS "{name}"' for n, name in enumerate(_FIELDS, 1))}
+            {", ".join(f"{_wanted_cell(slot)} AS {name}" for slot, name in enumerate(_FIELDS, 1))}
         FROM rows_below JOIN checked_files f USING (source_file, sheet_index) WHERE reason IS NULL""",
     "cleaned_rows": f"""
         SELECT source_file, row_no, feed, reference_month,
@@ -126,11 +135,13 @@ STEPS = {
             {_whole_id("log_number")} AS log_number, {trimmed("record_identifier")} AS record_identifier,
             {trimmed("header")} AS header, {_whole_id("flight_number")} AS flight_number,
             {date_of("start_cell")} AS event_date, {date_of("release_cell")} AS release_day,
-            {_time_text("start")} AS start_clock, {_time_text("release")} AS release_clock, {trimmed("duration")} AS duration,
+            {_time_text("start")} AS start_clock, {_time_text("release")} AS release_clock,
+            {trimmed("duration")} AS duration,
             event_text, action_text, header AS header_cell, start_cell, release_cell, extra1, extra2
         FROM (SELECT *, {trimmed("registration")} AS tail, {trimmed("start_date")} AS start_cell,
             {trimmed("release_date")} AS release_cell,
-            MAP {{'vindskar': 'LN', 'firnhorn': 'HB', 'polderik': 'PH', 'zubrava': 'EW'}}[feed] AS letters FROM bound_cells)""",
+            MAP {{'vindskar': 'LN', 'firnhorn': 'HB', 'polderik': 'PH', 'zubrava': 'EW'}}[feed] AS letters
+            FROM bound_cells)""",
     "timed_rows": f"""
         SELECT *, {_SPLIT_MOMENTS}, if(duration IS NULL, {_ELAPSED}, {hours_of("duration")}) AS downtime_hours
         FROM (SELECT *, {moment_of("event_date", "start_clock")} AS started,
@@ -142,7 +153,8 @@ STEPS = {
     "report_grid": f"""
         SELECT * REPLACE (CASE
             WHEN feed = 'polderik' AND row_no = 7 THEN
-                ['Report Date', cells[2], cells[3], 'Aircraft Registration', 'Aircraft type', 'Tech Log Entry'] || cells[7:]
+                ['Report Date', cells[2], cells[3], 'Aircraft Registration', 'Aircraft type',
+                'Tech Log Entry'] || cells[7:]
             WHEN feed = 'polderik' AND row_no = 8 THEN [NULL, cells[2], cells[3], NULL, NULL, NULL] || cells[7:]
             ELSE cells END AS cells)
         FROM (SELECT *, {feed_of("source_file")} AS feed FROM sheet_rows)
@@ -182,11 +194,13 @@ STEPS = {
             AND e.ata_key = r.ata_key AND r.registration = CASE WHEN e.feed = 'ambra' THEN e.registration
                 WHEN contains(e.registration, '-') THEN regexp_replace(e.registration, '-', '') END""",
     "all_matches": """
-        SELECT source_file, row_no, 'interruption' AS kind, problem_id AS match_id, feed, reference_month, rule, event_text,
+        SELECT source_file, row_no, 'interruption' AS kind, problem_id AS match_id, feed, reference_month, rule,
+            event_text,
             problem_text AS matched_description, action_text AS matched_action
         FROM problem_pairs
         UNION ALL
-        SELECT source_file, row_no, 'pilot_report', report_row_no, feed, reference_month, 'key', event_text, cause, action
+        SELECT source_file, row_no, 'pilot_report', report_row_no, feed, reference_month, 'key', event_text, cause,
+            action
         FROM report_pairs""",
     "block_lines": f"""
         SELECT source_file, row_no, lower({trimmed("extra1")}) AS category, extra3 AS remark,
@@ -199,18 +213,21 @@ STEPS = {
                 WHEN contains(category, 'time for troubleshooting') THEN 'supplier' END AS cause
         FROM bound_cells WHERE feed = 'steppara' WINDOW above AS (PARTITION BY source_file ORDER BY row_no)""",
     "block_sums": f"""
-        SELECT source_file, head AS row_no, {_shares("{}")}, {non_blank("string_agg(remark, '' ORDER BY b.row_no)")} AS comments
+        SELECT source_file, head AS row_no, {_shares("{}")},
+            {non_blank("string_agg(remark, '' ORDER BY b.row_no)")} AS comments
         FROM block_lines b GROUP BY source_file, head""",
     "ambra_events": f"""
         SELECT {_COMMON}, ata_chapter, log_number, record_identifier, {_descriptions(action=_AMBRA_ACTION)}, {_PROBLEM},
             report_row_no
         {_MATCHED} WHERE e.feed = 'ambra'""",
     "vindskar_events": f"""
-        SELECT {_COMMON}, ata_chapter, log_number, record_identifier, header, flight_number, {_descriptions()}, {_PROBLEM}
+        SELECT {_COMMON}, ata_chapter, log_number, record_identifier, header, flight_number, {_descriptions()},
+            {_PROBLEM}
         {_MATCHED} WHERE e.feed = 'vindskar'""",
     "firnhorn_events": rf"""
         SELECT {_COMMON}, e.ata_key AS ata_chapter,
-            if(regexp_full_match(log_number, '\d+') AND try_cast(log_number AS DOUBLE) > 0, log_number, NULL) AS log_number,
+            if(regexp_full_match(log_number, '\d+') AND try_cast(log_number AS DOUBLE) > 0, log_number, NULL)
+                AS log_number,
             header, flight_number, {_descriptions(_FIRNHORN_EVENT, _FIRNHORN_ACTION)}, {_PROBLEM}
         {_MATCHED} WHERE e.feed = 'firnhorn'""",
     "steppara_events": f"""
@@ -226,7 +243,8 @@ STEPS = {
         for feed in ("ambra", "vindskar", "firnhorn", "steppara", "polderik", "zubrava")
     ),
     "canonical_events": """
-        SELECT source_file, min(row_no) AS row_no, feed, reference_month, registration, start_date, start_time, release_date,
+        SELECT source_file, min(row_no) AS row_no, feed, reference_month, registration, start_date, start_time,
+            release_date,
             release_time, downtime_hours, station, ata_chapter, log_number, record_identifier, header, flight_number,
             event_description, action_description, problem_id, pct_other, pct_parts, pct_manufacturer, pct_customer,
             pct_supplier, comments
@@ -238,7 +256,8 @@ STEPS = {
 HEADER_DETECT = with_steps(
     STEPS,
     """SELECT h.*, coalesce(n, 0) AS data_rows FROM sheet_headers h
-    LEFT JOIN (SELECT source_file, sheet_index, count(*) AS n FROM rows_below GROUP BY ALL) USING (source_file, sheet_index)""",
+    LEFT JOIN (SELECT source_file, sheet_index, count(*) AS n FROM rows_below GROUP BY ALL) USING (source_file,
+        sheet_index)""",
 )
 
 QUARANTINE_BAD_FILES = with_steps(
@@ -331,13 +350,16 @@ CUSTOM_FEED = with_steps(
                 {_cell("finding")} AS event_text, {_cell("work done")} AS action_text
             FROM rows_below
             WHERE contains(source_file, 'CORALUX') AND sheet = 'Groundings' AND {_cell("planned")} = 'False'
-                AND list_has_all(column_names, ['tail', 'grounded at', 'released at', 'minutes down', 'airport', 'system',
+                AND list_has_all(column_names,
+                ['tail', 'grounded at', 'released at', 'minutes down', 'airport', 'system',
                     'finding', 'work done'])""",
     },
     f"""SELECT source_file, row_no, {month_of("source_file")} AS reference_month,
         if(starts_with(tail, 'XQ'), tail, 'XQ-' || tail) AS registration, {_SPLIT_MOMENTS},
-        if(down IS NULL, {_ELAPSED}, {plain_number("down")} / 60) AS downtime_hours, station, ata_chapter, {_descriptions()}
-    FROM (SELECT *, {_month_first_moment("began")} AS started, {_month_first_moment("ended")} AS released FROM groundings) e
+        if(down IS NULL, {_ELAPSED}, {plain_number("down")} / 60) AS downtime_hours, station, ata_chapter,
+        {_descriptions()}
+    FROM (SELECT *, {_month_first_moment("began")} AS started, {_month_first_moment("ended")} AS released
+    FROM groundings) e
     WHERE tail IS NOT NULL""",
 )
 

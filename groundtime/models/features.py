@@ -18,7 +18,6 @@ def category_tokens(*fields: str) -> Column:
     return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in zip(fields, values))))
 
 
-def phrases(word_list: Column, length: int) -> Column:
-    """Every run of ``length`` consecutive words."""
-    runs = F.transform(word_list, lambda _, start: F.array_join(F.slice(word_list, start + 1, length), " "))
-    return F.slice(runs, 1, F.greatest(F.array_size(word_list) - (length - 1), F.lit(0)))
+def phrases(text: Column | str, length: int) -> Column:
+    """Every run of ``length`` words that only spaces separate. Punctuation and numbers end a phrase."""
+    return F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}})(?=(\p{{L}}++(?: \p{{L}}++){{{length - 1}}}))"), 1)

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.sources.scratch import materialize, scratch_scope
+from groundtime.runtime.scratch import materialize, scratch_scope
 
 HASH_SLOTS = 1 << 13
 # A classifier holds one weight per label and slot, so it learns only this many of the commonest labels.

@@ -7,10 +7,10 @@ from groundtime.functions.identifiers import ata_key
 from groundtime.functions.numbers import non_negative, total
 from groundtime.functions.text import plain_text, words
 from groundtime.models.features import phrases
-from groundtime.operators.joins import flag_members, lookup
+from groundtime.operators.joins import flag_members
 from groundtime.operators.ordered import keep_first
 from groundtime.operators.similarity import similar_partners
-from groundtime.sources.scratch import materialize
+from groundtime.runtime.scratch import materialize
 
 _PHRASE_LENGTHS = (1, 2, 3, 4)
 
@@ -26,17 +26,23 @@ def coded_lookalikes(events: DataFrame, fail_links: DataFrame, threshold: float
     return partners.toDF("event_id", "similar_event_id", "similarity")
 
 
+def _if_uncoded(name: str) -> Column:
+    return F.when(~F.col("coded"), F.col(name))
+
+
 def _mentions() -> Column:
-    return F.explode(F.array_distinct(F.concat(*(phrases(F.col("words"), n) for n in _PHRASE_LENGTHS)))).alias("theme")
+    return F.explode(F.array_distinct(F.concat(*(phrases("text", n) for n in _PHRASE_LENGTHS)))).alias("theme")
 
 
 def _system_phrases(described: DataFrame, min_events: int, min_focus: float) -> DataFrame:
     """Recurring phrases with the chapter that they mostly occur in, and their ``focus`` on it."""
-    per_chapter = described.where(F.isnotnull("ata_key")).select("ata_key", _mentions()).groupBy("theme", "ata_key").count()
+    mentions = described.where(F.isnotnull("ata_key")).select("ata_key", _mentions())
+    per_chapter = mentions.groupBy("theme", "ata_key").count()
+    support = F.col("main.count")
     return (
         per_chapter.groupBy("theme")
         .agg(F.sum("count").alias("seen"), F.max(F.struct("count", "ata_key")).alias("main"))
-        .select("theme", "main.ata_key", F.col("main.count").alias("support"), (F.col("main.count") / F.col("seen")).alias("focus"))
+        .select("theme", "main.ata_key", support.alias("support"), (support / F.col("seen")).alias("focus"))
         .where((F.col("support") >= min_events) & (F.col("focus") >= min_focus))
     )
 
@@ -57,25 +63,23 @@ def uncoded_themes(events: DataFrame, fail_links: DataFrame, min_events: int = 3
             "reference_month",
             non_negative(F.col("downtime_hours")).alias("hours"),
             ata_key("ata_chapter").alias("ata_key"),
-            words(plain_text("event_description")).alias("words"),
+            F.lower(plain_text("event_description")).alias("text"),
         )
     )
-    candidates = lookup(
-        described.select("event_id", _mentions()), _system_phrases(described, min_events, min_focus), ["theme"], "inner"
-    )
+    themes = materialize(_system_phrases(described, min_events, min_focus))
+    candidates = described.select("event_id", _mentions()).join(themes, "theme")
     chosen = keep_first(candidates, ["event_id"], [-F.col("support") * F.length("theme"), "theme"])
-    uncoded = {name: F.when(~F.col("coded"), F.col(name)) for name in ("event_id", "aircraft_id", "hours", "reference_month")}
     return (
         chosen.join(described.drop("ata_key"), "event_id")
         .groupBy("theme", "ata_key", "focus")
         .agg(
-            F.count(uncoded["event_id"]).alias("uncoded_events"),
+            F.count(_if_uncoded("event_id")).alias("uncoded_events"),
             F.count_if("coded").alias("coded_events"),
-            F.count_distinct(uncoded["aircraft_id"]).alias("aircraft"),
-            total(uncoded["hours"]).alias("downtime_hours"),
-            F.min(uncoded["reference_month"]).alias("first_month"),
-            F.max(uncoded["reference_month"]).alias("last_month"),
-            F.min(uncoded["event_id"]).alias("example_event_id"),
+            F.count_distinct(_if_uncoded("aircraft_id")).alias("aircraft"),
+            total(_if_uncoded("hours")).alias("downtime_hours"),
+            F.min(_if_uncoded("reference_month")).alias("first_month"),
+            F.max(_if_uncoded("reference_month")).alias("last_month"),
+            F.min(_if_uncoded("event_id")).alias("example_event_id"),
         )
         .where(F.col("uncoded_events") >= min_events)
     )

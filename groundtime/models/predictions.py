@@ -58,9 +58,10 @@ def chapter_guesses(events: DataFrame, cutoff: date, model_path: str) -> DataFra
 
 
 def chargeable_odds(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """How likely each newer event is to be found chargeable. Only reviewed events teach, and no analyst field is read."""
+    """How likely each newer event is to be found chargeable, learned from reviewed events' delivered fields."""
     tokens = F.concat(narrative_words(*_NARRATIVES), category_tokens("ata_chapter", "airline", "hours_band"))
-    inputs = events.withColumn("hours_band", F.floor(F.log2("downtime_hours")).cast("string")).withColumn("tokens", tokens)
+    hours_band = F.floor(F.log2("downtime_hours")).cast("string")
+    inputs = events.withColumn("hours_band", hours_band).withColumn("tokens", tokens)
     reviewed = inputs.where(_before(cutoff) & has_text("issue_status")).withColumn("answer", F.col("chargeable"))
     if not train_probability(reviewed, model_path):
         return _no_rows(events, "probability double, predicted boolean")
@@ -71,7 +72,8 @@ def chargeable_odds(events: DataFrame, cutoff: date, model_path: str) -> DataFra
 
 def downtime_estimates(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """The expected hours of each newer event, from what is known when it starts. Hours are learned as logarithms."""
-    tokens = F.concat(narrative_words("header", "event_description"), category_tokens("ata_chapter", "airline", "station"))
+    circumstances = category_tokens("ata_chapter", "airline", "station")
+    tokens = F.concat(narrative_words("header", "event_description"), circumstances)
     inputs = events.withColumn("tokens", tokens)
     timed = inputs.where(_before(cutoff) & (F.col("downtime_hours") > 0)).withColumn("answer", F.ln("downtime_hours"))
     if not train_regression(timed, model_path):

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.models import narratives, predictions
-from groundtime.sources.scratch import scratch_folder
+from groundtime.runtime.scratch import scratch_folder
 from groundtime.sources.tables import read_table, read_tables
 
 # Events of earlier reference months train, and the others are scored.

@@ -23,19 +23,22 @@ EditReader = Callable[[Column], dict[str, Column]]
 
 
 def _packed(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Edits as one struct, so that their columns do not clash with the stored ones in a join."""
     return edits.select(*keys, F.struct(*edits.columns).alias("_edit"))
 
 
-def _as_given(fields: Sequence[str]) -> dict[str, Column]:
-    return {name: F.col(f"_edit.{name}") for name in fields}
+def _edited_values(edits: DataFrame, other_than: Sequence[str]) -> dict[str, Column]:
+    return {name: F.col(f"_edit.{name}") for name in edits.columns if name not in other_than}
 
 
-def _overlay(rows: DataFrame, values: dict[str, Column], unless: Column | None = None) -> DataFrame:
-    """Write the non-null ``values`` and label the row, with the action ``unless`` where that is not null."""
-    differs = reduce(or_, (value.isNotNull() & ~F.equal_null(value, name) for name, value in values.items()), F.lit(False))
-    action = F.when(differs, UPDATED).otherwise(KEPT)
+def _updated_or_kept(values: dict[str, Column]) -> Column:
+    differences = (value.isNotNull() & ~F.equal_null(value, name) for name, value in values.items())
+    return F.when(reduce(or_, differences, F.lit(False)), UPDATED).otherwise(KEPT)
+
+
+def _write_values(rows: DataFrame, values: dict[str, Column], action: Column) -> DataFrame:
     merged = {name: F.coalesce(value, name) for name, value in values.items()}
-    return rows.withColumns({**merged, "action": action if unless is None else F.coalesce(unless, action)}).drop("_edit")
+    return rows.withColumns({**merged, "action": action}).drop("_edit")
 
 
 def insert_unique(stored: DataFrame, rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
@@ -53,16 +56,16 @@ def insert_unique(stored: DataFrame, rows: DataFrame, keys: Sequence[str], row_i
 
 def patch_by_id(stored: DataFrame, patches: DataFrame, key: str, read_edit: EditReader | None = None) -> DataFrame:
     """Every stored row with its patch applied. Patches with an unknown id create nothing."""
-    fields = [name for name in patches.columns if name != key]
-    values = read_edit(F.col("_edit")) if read_edit else _as_given(fields)
-    return _overlay(stored.join(_packed(patches, [key]), key, "left"), values)
+    values = read_edit(F.col("_edit")) if read_edit else _edited_values(patches, other_than=[key])
+    return _write_values(stored.join(_packed(patches, [key]), key, "left"), values, _updated_or_kept(values))
 
 
 def upsert_by_key(stored: DataFrame, edits: DataFrame, key: str) -> DataFrame:
     """Every stored row with its edit applied, plus a row for each edit with a new key."""
     joined = stored.withColumn("_stored", F.lit(True)).join(_packed(edits, [key]), key, "full")
-    values = _as_given([name for name in edits.columns if name != key])
-    return _overlay(joined, values, unless=F.when(F.isnull("_stored"), INSERTED)).drop("_stored")
+    values = _edited_values(edits, other_than=[key])
+    action = F.when(F.isnull("_stored"), INSERTED).otherwise(_updated_or_kept(values))
+    return _write_values(joined, values, action).drop("_stored")
 
 
 def delete_by_id(stored: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,11 +94,14 @@ def reconcile_children(
     """
     keys = [parent_key, name]
     renewed = F.col("renewed") if "renewed" in edits.columns else F.lit(False)
-    values = _as_given([column for column in edits.columns if column not in (*keys, "renewed")])
+    values = _edited_values(edits, other_than=[*keys, "renewed"])
     edits = children_of(edits, parents, parent_key)
 
-    listed = lookup(stored, parents.select(parent_key, F.lit(True).alias("_listed")), [parent_key], spread_nulls_by=[child_id])
-    paired = lookup(listed, _packed(edits.where(~renewed), keys), keys, spread_nulls_by=[child_id])
-    existing = _overlay(paired, values, unless=F.when(F.col("_listed") & F.isnull("_edit"), DELETED))
+    listed_parents = parents.select(parent_key, F.lit(True).alias("_listed"))
+    paired = lookup(stored, listed_parents, [parent_key], spread_nulls_by=[child_id])
+    paired = lookup(paired, _packed(edits.where(~renewed), keys), keys, spread_nulls_by=[child_id])
+    is_stale = F.col("_listed") & F.isnull("_edit")
+    existing = _write_values(paired, values, F.when(is_stale, DELETED).otherwise(_updated_or_kept(values)))
+
     added = flag_members(edits, stored, keys, "_exists").where(renewed | ~F.col("_exists"))
     return union_all([existing, added.withColumn("action", F.lit(INSERTED))]).select(*stored.columns, "action")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from groundtime.operators.joins import lookup
 from groundtime.operators.shaping import union_all
-from groundtime.sources.scratch import materialize
+from groundtime.runtime.scratch import materialize
 
 # Steps taken within one pass. More steps mean fewer passes, but more joins in each.
 _CONTRACTION_HOPS = 3
@@ -22,13 +22,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``leader``: the node of lowest random priority that a few steps downhill reach."""
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     lower_end = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"))
-    downhill = materialize(
-        edges.select(F.inline(both_ways)).groupBy("a").agg(F.min(lower_end)["node"]).toDF("node", "leader")
-    )
+    downhill = edges.select(F.inline(both_ways)).groupBy("a").agg(F.min(lower_end)["node"])
+    downhill = materialize(downhill.toDF("node", "leader"))
     leaders = downhill
     for _ in range(_CONTRACTION_HOPS - 1):
         leaders = leaders.join(downhill.toDF("leader", "next"), "leader").select("node", F.col("next").alias("leader"))
-    return leaders
+    return materialize(leaders)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundtime.sources.scratch import materialize
+from groundtime.runtime.scratch import materialize
 
 CHUNK = "_chunk"
 
@@ -52,7 +52,13 @@ def _with_carry(
 
 
 def _running(
-    chunked: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, extreme: Callable, pick: Callable
+    chunked: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    extreme: Callable[..., Column],
+    pick: Callable[..., Column],
 ) -> DataFrame:
     earlier_rows = Window.partitionBy("_group", CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (

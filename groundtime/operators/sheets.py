@@ -22,6 +22,19 @@ def _lane() -> Column:
     return F.pmod(F.shiftright("row_no", _LANE_ROW_BITS), F.lit(_MOST_LANES))
 
 
+def _is_name(cell: Column) -> Column:
+    # Nearly every cell starts with a visible ASCII character, which a comparison sees faster than a regex.
+    return (cell.between("!", "~") | has_text(cell)) & ~cell.contains("Unnamed")
+
+
+def as_build_side(headers: DataFrame) -> DataFrame:
+    """Mark headers that are not written out as the small side of their join.
+
+    Spark estimates them as large as the rows they come from, and would sort or even broadcast the rows.
+    """
+    return headers.hint("shuffle_hash")
+
+
 def is_filled_row() -> Column:
     """Whether a row has at least one cell that is not blank."""
     return has_text(F.array_join("cells", ""))
@@ -33,7 +46,7 @@ def find_headers(rows: DataFrame, sheet: Sequence[str], *summaries: Column) -> D
     ``sheet`` lists the columns that identify a sheet, and ``summaries`` are further aggregates. A sheet
     without a header has nulls for the first two.
     """
-    named = F.filter("cells", lambda cell: has_text(cell) & ~cell.contains("Unnamed"))
+    named = F.filter("cells", _is_name)
     candidate = F.when(F.array_size(named) >= MIN_NAMED_CELLS, F.struct("row_no", "cells"))
     return (
         rows.withColumns({"_candidate": candidate, "_lane": _lane()})
@@ -52,8 +65,7 @@ def find_headers(rows: DataFrame, sheet: Sequence[str], *summaries: Column) -> D
 
 def attach_headers(rows: DataFrame, headers: DataFrame, sheet: Sequence[str]) -> DataFrame:
     """Give every row the columns that ``headers``, from ``find_headers``, has for its sheet."""
-    # Spark cannot tell that headers are far fewer than rows, and would sort or even broadcast the rows.
-    per_lane = headers.withColumn("_lane", F.explode("lanes")).drop("lanes").hint("shuffle_hash")
+    per_lane = headers.withColumn("_lane", F.explode("lanes")).drop("lanes")
     return rows.withColumn("_lane", _lane()).join(per_lane, [*sheet, "_lane"]).drop("_lane")
 
 
@@ -78,7 +90,7 @@ def bind_columns(
 def describe_sheets(sheet_rows: DataFrame) -> DataFrame:
     """Each sheet's header row, its normalised column names and the number of data rows below it."""
     sheet = ["source_file", "sheet_index", "sheet"]
-    headers = find_headers(sheet_rows, sheet)
+    headers = as_build_side(find_headers(sheet_rows, sheet))
     rows = sheet_rows.select(*sheet, "row_no", is_filled_row().alias("filled"))
     is_data = F.col("filled") & (F.col("row_no") > F.col("header_row_no"))
     return (

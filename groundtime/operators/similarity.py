@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first
-from groundtime.sources.scratch import materialize
-from groundtime.sources.workers import map_in_arrow
+from groundtime.runtime.scratch import materialize
+from groundtime.runtime.workers import map_in_arrow
 
 # With these, two sets of Jaccard similarity 0.7 share a MinHash band with probability 0.997.
 BANDS = 48
@@ -38,13 +38,15 @@ def _buckets(sets: DataFrame, name: str) -> DataFrame:
 def _best_partners(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Check candidate pairs exactly, and keep each probe's most similar partner if it is similar enough."""
     tokens = sets.select("id", "tokens")
-    shared = F.array_size(F.array_intersect("own", "theirs"))
+    shared, sizes = F.array_size(F.array_intersect("own", "theirs")), F.array_size("own") + F.array_size("theirs")
     scored = (
         pairs.join(tokens.toDF("partner", "theirs"), "partner")
         .join(tokens.toDF("probe", "own"), "probe")
-        .select("probe", "partner", (shared / (F.array_size("own") + F.array_size("theirs") - shared)).alias("similarity"))
+        # The threshold solved for the overlap, so that a failing pair is intersected only once.
+        .where(shared >= F.floor(sizes * (threshold / (1 + threshold))))
+        .select("probe", "partner", (shared / (sizes - shared)).alias("similarity"))
     )
-    return keep_first(scored.where(F.col("similarity") >= threshold), ["probe"], [-F.col("similarity"), "partner"])
+    return keep_first(scored, ["probe"], [-F.col("similarity"), "partner"]).where(F.col("similarity") >= threshold)
 
 
 def similar_partners(rows: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -16,7 +16,7 @@ from groundtime.review.audit import row_outcomes
 from groundtime.review.edits import Edits
 from groundtime.review.replay import NetEdits
 from groundtime.review.sync import ENTITIES, Sync
-from groundtime.sources.scratch import materialize_all, scratch_scope, side_by_side
+from groundtime.runtime.scratch import materialize_all, scratch_scope, side_by_side
 from groundtime.sources.store import Draft, Marks, Store
 
 # The most records that the receiving system takes in one request.

@@ -19,8 +19,8 @@ from groundtime.feeds.matching import MATCH_COLUMNS, MatchTables, as_match_table
 from groundtime.feeds.spec import Feeds
 from groundtime.functions.paths import reference_month
 from groundtime.operators.joins import lookup
+from groundtime.runtime.scratch import materialize, scratch_scope, side_by_side
 from groundtime.schemas import MATCHES
-from groundtime.sources.scratch import materialize, scratch_scope, side_by_side
 from groundtime.sources.store import Marks, Store
 from groundtime.sources.tables import LOSSLESS_CSV
 from groundtime.sources.workbook_sink import MOST_DATA_ROWS
@@ -40,7 +40,9 @@ def saved_matches(store: Store) -> MatchTables:
     return MatchTables(*map(current, _TABLES))
 
 
-def save_matches(store: Store, matches: MatchTables, covered: DataFrame | None = None, marks: Marks | None = None) -> None:
+def save_matches(
+    store: Store, matches: MatchTables, covered: DataFrame | None = None, marks: Marks | None = None
+) -> None:
     """Replace the matches of the ``covered`` feeds and months; by default, of all that were correlated.
 
     This is also how hand edits are saved: change what ``saved_matches`` gave and pass it here.

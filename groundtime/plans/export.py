@@ -19,7 +19,7 @@ WORKBOOK_GROUPS = ["airline", "reference_month"]
 
 def export_path(folder: str, run_at: datetime | None = None) -> str:
     """The folder that an export at this time is written to."""
-    return f"{folder}/EXPORTED_OOS_DATA_{run_at or datetime.now():%Y_%m_%dT%H_%M_%S_%f}"
+    return f"{folder}/review_{run_at or datetime.now():%Y_%m_%dT%H_%M_%S_%f}"
 
 
 def _write_sheet(lines: DataFrame, path: str, file_format: str) -> None:

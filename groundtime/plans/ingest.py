@@ -25,10 +25,10 @@ from groundtime.operators.changes import delete_by_id, insert_unique
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.operators.shaping import union_all
+from groundtime.runtime.scratch import materialize, scratch_scope, side_by_side
 from groundtime.schemas import CANONICAL_FIELDS, ROW_ID
 from groundtime.sources.dropzone import RunWindow, files_for_run, list_files
 from groundtime.sources.ledgers import extend_history, open_rejects
-from groundtime.sources.scratch import materialize, scratch_scope, side_by_side
 from groundtime.sources.store import Draft, Marks, Store
 from groundtime.sources.workbooks import read_workbooks
 
@@ -129,9 +129,9 @@ def explain_outcome() -> Column:
 
 
 def _rejects(run: StagedRun) -> DataFrame:
-    no_rows = F.isnull("lanes")
+    no_rows, missing = F.isnull("lanes"), F.array_join("missing_columns", "; ")
     file_error = (
-        F.when(F.array_size("missing_columns") > 0, compose(F.col("reason"), ": ", F.array_join("missing_columns", "; ")))
+        F.when(F.array_size("missing_columns") > 0, compose(F.col("reason"), ": ", missing))
         .when(no_rows & ~F.col("present"), "file_missing")
         .when(no_rows & run.deliveries.must_have_rows, "unreadable")
         .otherwise(F.col("reason"))
@@ -144,8 +144,11 @@ def summarise_run(outcomes: DataFrame, rejects: DataFrame, feeds: Feeds) -> Data
     """Counts and a status for each feed, even without files, and for ``all``. Any reject fails a run."""
     every_feed = outcomes.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(feeds.names)).alias("feed"))
     rows = outcomes.groupBy("feed", "outcome").agg(F.count("*").alias("rows"))
-    files = rejects.select("source_file").distinct().groupBy(feeds.route().alias("feed")).agg(F.count("*").alias("files"))
-    status = F.when(F.col("rejected_files") > 0, "failed").when(F.col("event_rows") == 0, "up_to_date").otherwise("sent")
+    rejected = rejects.select("source_file").distinct()
+    files = rejected.groupBy(feeds.route().alias("feed")).agg(F.count("*").alias("files"))
+    status = (
+        F.when(F.col("rejected_files") > 0, "failed").when(F.col("event_rows") == 0, "up_to_date").otherwise("sent")
+    )
     return (
         union_all([every_feed, rows, files])
         .withColumn("feed", F.explode(F.array_compact(F.array("feed", F.lit("all")))))

@@ -18,9 +18,9 @@ from groundtime.review.dossiers import with_child_names
 from groundtime.review.sheet import typed_sheet
 from groundtime.review.sync import stored_id
 from groundtime.review.uploads import read_workbook_uploads
+from groundtime.runtime.scratch import scratch_folder
 from groundtime.schemas import SCHEMAS, SHEET_COLUMNS
 from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow
-from groundtime.sources.scratch import scratch_folder
 from groundtime.sources.store import Store, trial_store
 from groundtime.sources.tables import read_table, read_tables, tables_in
 from groundtime.sources.workbooks import read_workbooks
@@ -121,7 +121,11 @@ def sync_fail_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the fail-code links equal the uploads, and return every stored and new link with its fate."""
     links = apply.apply_entities(*_store_and_uploads(spark, data_dir), ["fail_code", "fail_link"])["fail_link"]
     return links.select(
-        stored_id("fail_link").alias("link_id"), "event_id", "name", F.col("stored_code_id").alias("fail_code_id"), "action"
+        stored_id("fail_link").alias("link_id"),
+        "event_id",
+        "name",
+        F.col("stored_code_id").alias("fail_code_id"),
+        "action",
     )
 
 

@@ -2,7 +2,7 @@
 
 from groundtime.feeds import sql as feeds
 from groundtime.review import sql as review
-from groundtime.schemas import FLAG, REVIEW_FIELDS, RICH_TEXT_FIELDS, SHEET_COLUMNS, WRITABLE_FIELDS
+from groundtime.schemas import FLAG, REVIEW_FIELDS, RICH_TEXT_FIELDS, SHEET_COLUMNS
 from groundtime.sources import sql as sources
 from groundtime.sqltext import feed_of, non_blank, plain_text, with_steps
 
@@ -11,6 +11,10 @@ def _final_names(column: str) -> str:
     return f"list_sort(list_distinct(list({column}) FILTER (is_last)))"
 
 
+def _as_exported(name: str) -> str:
+    return f"{plain_text(f'e.{name}')} AS {name}" if name in RICH_TEXT_FIELDS else f"e.{name}"
+
+
 def _as_cell(name: str) -> str:
     return f"CASE WHEN {name} THEN 'True' WHEN NOT {name} THEN 'False' END" if SHEET_COLUMNS[name] == FLAG else name
 
@@ -28,22 +32,27 @@ STEPS = {
     "ingested_rows": f"""
         SELECT * EXCLUDE (fleet_type), CASE WHEN aircraft_id IS NULL THEN 'unknown_aircraft'
             WHEN fleet_type IS DISTINCT FROM 'E-JET E2' THEN 'out_of_scope'
-            WHEN EXISTS (FROM downtime_events s WHERE {_SAME_KEY} AND s.source_file = r.source_file) THEN 'already_loaded'
+            WHEN EXISTS (FROM downtime_events s WHERE {_SAME_KEY} AND s.source_file = r.source_file)
+                THEN 'already_loaded'
             WHEN EXISTS (FROM downtime_events s WHERE {_SAME_KEY})
                 OR row_number() OVER (PARTITION BY aircraft_id, start_date, start_time ORDER BY source_file, row_no) > 1
                 THEN 'duplicate'
             ELSE 'inserted' END AS outcome
         FROM (SELECT * FROM canonical_events SEMI JOIN listed_files USING (source_file)
-            LEFT JOIN (SELECT DISTINCT ON (registration) * FROM aircraft ORDER BY aircraft_id) USING (registration)) r""",
+            LEFT JOIN (SELECT DISTINCT ON (registration) *
+            FROM aircraft ORDER BY aircraft_id) USING (registration)) r""",
     "ledger_rows": """
-        SELECT source_file, reason || if(reason = 'missing_column', ': ' || array_to_string(lacking, '; '), '') AS "error"
+        SELECT source_file, reason || if(reason = 'missing_column', ': ' || array_to_string(lacking, '; '), '')
+            AS "error"
         FROM checked_files SEMI JOIN listed_files USING (source_file) WHERE reason IS NOT NULL
-        UNION SELECT source_file, 'file_missing' FROM listed_files ANTI JOIN sheet_rows USING (source_file) WHERE NOT present
+        UNION SELECT source_file, 'file_missing' FROM listed_files ANTI JOIN sheet_rows USING (source_file)
+        WHERE NOT present
         UNION SELECT source_file, 'AC REGISTER DOES NOT EXIST' FROM ingested_rows WHERE outcome = 'unknown_aircraft'
-        UNION SELECT source_file, concat('FAIL - DUPLICATED - AIRCRAFT THAT STARTED EVENT AT ', start_date, ' ALREADY EXISTS')
+        UNION SELECT source_file, concat('FAIL - DUPLICATED - AIRCRAFT THAT STARTED EVENT AT ', start_date,
+            ' ALREADY EXISTS')
         FROM ingested_rows WHERE outcome = 'duplicate'""",
     "exported_lines": f"""
-        SELECT {", ".join(f"{plain_text(f'e.{n}') if n in RICH_TEXT_FIELDS else f'e.{n}'} AS {n}" for n in REVIEW_FIELDS)},
+        SELECT {", ".join(map(_as_exported, REVIEW_FIELDS))},
             f.name AS fail_code__name, r.name AS root_code__name, r.ata_chapter AS root_code__ata_chapter,
             r.supplier.name AS root_code__supplier__name, p.name AS removal__name, pn_on AS removal__pn_on,
             sn_off AS removal__sn_off, sn_on AS removal__sn_on, pool AS removal__pool, rspl AS removal__rspl,
@@ -65,7 +74,8 @@ REJECT_LEDGER = with_steps(STEPS, "SELECT * FROM ledger_rows")
 RUN_SUMMARY = with_steps(
     STEPS,
     f"""SELECT f.feed, count(outcome) AS event_rows, count(*) FILTER (outcome = 'inserted') AS inserted,
-        count(*) FILTER (outcome = 'already_loaded') AS already_loaded, count(*) FILTER (outcome = 'duplicate') AS duplicate,
+        count(*) FILTER (outcome = 'already_loaded') AS already_loaded,
+        count(*) FILTER (outcome = 'duplicate') AS duplicate,
         count(*) FILTER (outcome = 'unknown_aircraft') AS unknown_aircraft,
         count(*) FILTER (outcome = 'out_of_scope') AS out_of_scope,
         (SELECT count(DISTINCT l.source_file) FROM ledger_rows l WHERE f.feed IN ('all', {feed_of("l.source_file")}))
@@ -123,7 +133,8 @@ OUTCOME_AUDIT = f"""
     FROM (
         SELECT *, list_filter([id_error, {_BAD_DATES}], lambda e: e IS NOT NULL) AS errors
         FROM (SELECT *, CASE WHEN {non_blank("event_id")} IS NULL THEN 'MISSING_ID'
-            WHEN event_id NOT IN (SELECT event_id FROM downtime_events) THEN 'UNKNOWN_ID' END AS id_error FROM review_rows))
+            WHEN event_id NOT IN (SELECT event_id FROM downtime_events) THEN 'UNKNOWN_ID' END AS id_error
+            FROM review_rows))
     WHERE len(errors) > 0"""
 
 REPLAY_REVIEW_UPLOADS = with_steps(
@@ -132,13 +143,16 @@ REPLAY_REVIEW_UPLOADS = with_steps(
         "ordered_lines": """
             SELECT *, turn = max(turn) OVER (PARTITION BY event_id) AS is_last,
                 row_no = min(row_no) OVER (PARTITION BY event_id, source_file) AS is_patch
-            FROM reviewed_lines JOIN (SELECT source_file, row_number() OVER (ORDER BY min(uploaded_at), source_file) AS turn
+            FROM reviewed_lines JOIN (SELECT source_file,
+                row_number() OVER (ORDER BY min(uploaded_at), source_file) AS turn
                 FROM review_rows GROUP BY 1) USING (source_file)""",
     },
     f"""SELECT event_id, count(DISTINCT turn) AS uploads, arg_max(l.source_file, turn) AS last_upload,
         arg_max(l.chargeable, turn) FILTER (is_patch) AS chargeable,
-        coalesce(arg_max(l.issue_status, turn) FILTER (is_patch AND l.issue_status IS NOT NULL), e.issue_status) AS issue_status,
-        {_final_names("fail_name")} AS fail_codes, {_final_names("root_name")} AS root_codes, {_final_names("part")} AS removals
+        coalesce(arg_max(l.issue_status, turn) FILTER (is_patch AND l.issue_status IS NOT NULL), e.issue_status)
+            AS issue_status,
+        {_final_names("fail_name")} AS fail_codes, {_final_names("root_name")} AS root_codes,
+        {_final_names("part")} AS removals
     FROM ordered_lines l JOIN downtime_events e USING (event_id) GROUP BY event_id, e.issue_status""",
 )
 
@@ -153,6 +167,7 @@ MONTHLY_CLOSE = with_steps(
             greatest({_remaining("next_fail_links")}, 1) * greatest({_remaining("next_root_links")}, 1)
                 * greatest({_remaining("next_removals")}, 1) AS lines
         FROM next_events e
-        UNION ALL SELECT reference_month, true, false, downtime_hours, 0, 1 FROM ingested_rows WHERE outcome = 'inserted')
+        UNION ALL SELECT reference_month, true, false, downtime_hours, 0, 1 FROM ingested_rows
+        WHERE outcome = 'inserted')
     WHERE reference_month BETWEEN DATE '2000-01-01' AND DATE '9999-12-31' GROUP BY 1""",
 )

@@ -9,9 +9,9 @@ from groundtime.feeds.spec import Feeds
 from groundtime.functions.timing import month_spine
 from groundtime.operators.joins import all_present, lookup
 from groundtime.operators.ordered import keep_first
+from groundtime.runtime.scratch import materialize
 from groundtime.schemas import ROW_ID
 from groundtime.sources.dropzone import RunWindow, discovered_files
-from groundtime.sources.scratch import materialize
 
 _FEED_MONTH = ["feed", "reference_month"]
 
@@ -28,7 +28,7 @@ def delivery_calendar(drop_files: DataFrame, window: RunWindow, feeds: Feeds = B
         .withColumn("reference_month", F.explode(month_spine(F.lit(window.since), window.last_day())))
         .where(F.col("reference_month") >= window.since)
     )
-    delivered = discovered_files(drop_files, window).select(feeds.route().alias("feed"), "reference_month", "delivered_at")
+    delivered = discovered_files(drop_files, window).withColumn("feed", feeds.route())
     return (
         expected.unionByName(delivered.where(feeds.includes_row()), allowMissingColumns=True)
         .groupBy(_FEED_MONTH)
@@ -46,7 +46,8 @@ def column_usage(files: DataFrame) -> DataFrame:
     """From ``inspect_files``: how many of a feed's files have each column name, where, and in which months."""
     sent = files.where(all_present([*_FEED_MONTH, "column_names"]))
     # Most files of a feed share their header, so headers are counted before they are taken apart.
-    headers = materialize(sent.groupBy("feed", "required", "column_names").agg(F.count("*").alias("files"), *_month_bounds()))
+    counted = sent.groupBy("feed", "required", "column_names").agg(F.count("*").alias("files"), *_month_bounds())
+    headers = materialize(counted)
     name = F.col("column_name")
     usage = (
         headers.withColumn("column_name", F.explode(F.array_distinct(F.array_compact("column_names"))))
@@ -80,8 +81,11 @@ def feed_quality(events: DataFrame) -> DataFrame:
         "reversed": release < start,
         "late": F.col("start_date") < F.col("reference_month"),
     }
-    per_file = events.groupBy(*_FEED_MONTH, "source_file").agg(*(F.count_if(c).alias(name) for name, c in counted.items()))
-    return per_file.groupBy(_FEED_MONTH).agg(F.count("*").alias("files"), *(F.sum(name).alias(name) for name in counted))
+    per_file = events.groupBy(*_FEED_MONTH, "source_file").agg(
+        *(F.count_if(condition).alias(name) for name, condition in counted.items())
+    )
+    totals = (F.sum(name).alias(name) for name in counted)
+    return per_file.groupBy(_FEED_MONTH).agg(F.count("*").alias("files"), *totals)
 
 
 def unresolved_registrations(events: DataFrame, aircraft: DataFrame) -> DataFrame:
@@ -101,7 +105,7 @@ def changed_resends(events: DataFrame, drop_files: DataFrame) -> DataFrame:
     """Events whose first and last delivered versions differ. The ingest refuses such corrections as duplicates."""
     event = ["feed", "registration", "start_date", "start_time"]
     compared = ["release_date", "release_time", "station"]
-    rows = events.where(all_present(event)).select(*event, *ROW_ID, *compared)
+    rows = events.where(all_present(["registration", "start_date"])).select(*event, *ROW_ID, *compared)
     versions = keep_first(rows, [*event, "source_file"], ["row_no"]).join(drop_files, "source_file")
     version = F.struct("delivered_at", "source_file", F.struct(*compared).alias("values"))
     return (
@@ -140,7 +144,11 @@ def near_misses(events: DataFrame, interruptions: DataFrame, feeds: Feeds = BUIL
     """Unmatched interruptions, each with the nearest event of its aircraft and chapter within ``days``."""
     events = materialize(events.select(MATCH_COLUMNS))
     place = ["feed", *DEFECT_KEY]
-    daily = events.where(all_present(place)).groupBy(place).agg(F.count("*").alias("rows"), F.min(F.struct(*ROW_ID)).alias("row"))
+    daily = (
+        events.where(all_present(place))
+        .groupBy(place)
+        .agg(F.count("*").alias("rows"), F.min(F.struct(*ROW_ID)).alias("row"))
+    )
     nearby = (
         daily.withColumn("days_off", F.explode(F.sequence(F.lit(-days), F.lit(days))))
         .withColumn("event_date", F.date_sub("event_date", "days_off"))

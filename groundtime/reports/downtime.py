@@ -124,7 +124,8 @@ def interrupted_aircraft(interruptions: DataFrame) -> DataFrame:
         .dropna()
     )
     counted = ("aircraft", "problems")
-    yearly = rows.groupBy("ata_key", "year").agg(*(F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted))
+    sketches = (F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted)
+    yearly = rows.groupBy("ata_key", "year").agg(*sketches)
     return (
         yearly.withColumn("period", F.explode(F.array(F.format_string("%04d", "year"), F.lit("all"))))
         .groupBy("ata_key", "period")

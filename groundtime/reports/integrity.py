@@ -11,7 +11,7 @@ from groundtime.operators.graph import connected_components
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.shaping import union_all
 from groundtime.reports.timeline import released_at, started_at
-from groundtime.sources.scratch import materialize
+from groundtime.runtime.scratch import materialize
 from groundtime.sources.tables import Tables
 
 # How far stated hours may lie from the time between start and release.
@@ -41,8 +41,9 @@ def _event_issues(tables: Tables) -> DataFrame:
 
 def _child_issues(tables: Tables) -> DataFrame:
     """Links and removals are checked together, with the code id or part number as their ``subject``."""
+    twins = ["entity", "event_id", "subject"]
     children = union_all(
-        tables(table).select(F.lit(entity), own_id, "event_id", subject).toDF("entity", "record_id", "event_id", "subject")
+        tables(table).select(F.lit(entity), "event_id", subject, own_id).toDF(*twins, "record_id")
         for entity, table, own_id, subject in (
             ("fail_link", "event_fail_codes", "link_id", "fail_code_id"),
             ("root_link", "event_root_codes", "link_id", "root_code_id"),
@@ -53,7 +54,6 @@ def _child_issues(tables: Tables) -> DataFrame:
         tables(f"{kind}_codes").select(F.lit(f"{kind}_link"), f"{kind}_code_id").toDF("entity", "subject")
         for kind in ("fail", "root")
     )
-    twins = ["entity", "event_id", "subject"]
     repeated = children.dropna().groupBy(twins).agg(F.min("record_id").alias("original"), F.count("*").alias("copies"))
     spread = {"spread_nulls_by": ["record_id"]}
     checked = lookup(children, repeated.where(F.col("copies") > 1), twins, **spread)
@@ -107,7 +107,8 @@ def incidents(events: DataFrame) -> DataFrame:
     ties = F.array(problem, F.concat(work_order, F.lit(" "), "airline"))
     members = events.select("event_id", F.explode(ties).alias("tie")).dropna()
     # Tying each event to one hub per shared value connects the same events as all pairs would.
-    hubs = members.groupBy("tie").agg(F.min("event_id").alias("hub"), F.count("*").alias("size")).where(F.col("size") > 1)
+    hubs = members.groupBy("tie").agg(F.min("event_id").alias("hub"), F.count("*").alias("size"))
+    hubs = hubs.where(F.col("size") > 1)
     edges = lookup(members, hubs, ["tie"], "inner").where(F.col("event_id") != F.col("hub"))
     components = connected_components(edges.select("event_id", "hub").toDF("a", "b")).toDF("event_id", "component")
 
@@ -119,7 +120,12 @@ def incidents(events: DataFrame) -> DataFrame:
         F.min("start_date").alias("first_start"),
         F.max("start_date").alias("last_start"),
     )
-    alone = {"incident_id": "event_id", "incident_events": F.lit(1), "first_start": "start_date", "last_start": "start_date"}
+    alone = {
+        "incident_id": "event_id",
+        "incident_events": F.lit(1),
+        "first_start": "start_date",
+        "last_start": "start_date",
+    }
     return starts.join(lookup(joined.drop("start_date"), summaries, ["component"]), "event_id", "left").select(
         "event_id", *(F.coalesce(name, own).alias(name) for name, own in alone.items())
     )

@@ -43,7 +43,8 @@ def resent_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events of each correlated feed and month found an interruption or a pilot report."""
     sheet_rows, interruptions = read_tables(spark, data_dir, "sheet_rows", "interruptions")
-    return deliveries.match_rates(event_rows(sheet_rows, _CORRELATED), in_scope(interruptions), pilot_reports(sheet_rows))
+    events = event_rows(sheet_rows, _CORRELATED)
+    return deliveries.match_rates(events, in_scope(interruptions), pilot_reports(sheet_rows))
 
 
 def unmatched_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,8 @@ def affected_aircraft_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fail_code_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly events and downtime per fail code, with their trend."""
-    return reliability.monthly_fail_codes(*read_tables(spark, data_dir, "downtime_events", "event_fail_codes", "fail_codes"))
+    tables = read_tables(spark, data_dir, "downtime_events", "event_fail_codes", "fail_codes")
+    return reliability.monthly_fail_codes(*tables)
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def supplier_totals(events: DataFrame, links: DataFrame, root_codes: DataFrame,
     """Events, hours and removals behind each supplier. ``shared_hours`` divides an event among its suppliers."""
     suppliers = root_codes.select("root_code_id", F.col("supplier.name").alias("supplier_name")).dropna()
     # An event's set of suppliers is bounded by the supplier list, however many links it has.
-    involved = links.join(suppliers, "root_code_id").groupBy("event_id").agg(F.collect_set("supplier_name").alias("names"))
+    named = links.join(suppliers, "root_code_id")
+    involved = named.groupBy("event_id").agg(F.collect_set("supplier_name").alias("names"))
     hours = non_negative(F.col("downtime_hours"))
     return (
         involved.join(events, "event_id")

@@ -13,6 +13,10 @@ def _loose(registration: str) -> str:
     return f"nullif(upper(regexp_replace({registration}, '[^A-Za-z0-9]', '', 'g')), '')"
 
 
+def _is_known(code: str) -> str:
+    return f"{code}_id IN (SELECT {code}_id FROM {code}s)"
+
+
 def _usable_id(text: str) -> str:
     return rf"nullif(regexp_extract({trimmed(text)}, '^(\d*[1-9]\d*)(\.0+)?$', 1), '')"
 
@@ -33,7 +37,8 @@ DELIVERY_GAPS = with_steps(
     """SELECT feed, reference_month, count(source_file) AS files, count(source_file) = 0 AS missing,
         min(delivered_at) AS first_delivery, max(delivered_at) AS last_delivery,
         (max(delivered_at)::DATE - (reference_month + INTERVAL 1 MONTH)::DATE)::INTEGER AS days_to_last
-    FROM (SELECT feed, unnest(generate_series(DATE '2022-03-01', DATE '2024-01-01', INTERVAL 1 MONTH))::DATE AS reference_month
+    FROM (SELECT feed, unnest(generate_series(DATE '2022-03-01', DATE '2024-01-01', INTERVAL 1 MONTH))::DATE
+        AS reference_month
         FROM layouts)
     LEFT JOIN (scanned_files JOIN drop_files USING (source_file)) USING (feed, reference_month) GROUP BY 1, 2""",
 )
@@ -111,12 +116,13 @@ UNMATCHED_INTERRUPTIONS = with_steps(
 _CHILD_ISSUES = " UNION ALL ".join(
     f"""SELECT '{entity}', {own_id}, unnest([
         if(event_id IN (SELECT event_id FROM downtime_events), NULL, 'no_event'), if({has_code}, NULL, 'no_code'),
-        if(EXISTS (FROM {table} t WHERE t.{own_id} < c.{own_id} AND t.event_id = c.event_id AND t.{subject} = c.{subject}),
+        if(EXISTS (FROM {table} t WHERE t.{own_id} < c.{own_id} AND t.event_id = c.event_id
+            AND t.{subject} = c.{subject}),
             'repeated', NULL)])
     FROM {table} c"""
     for entity, table, own_id, subject, has_code in (
-        ("fail_link", "event_fail_codes", "link_id", "fail_code_id", "fail_code_id IN (SELECT fail_code_id FROM fail_codes)"),
-        ("root_link", "event_root_codes", "link_id", "root_code_id", "root_code_id IN (SELECT root_code_id FROM root_codes)"),
+        ("fail_link", "event_fail_codes", "link_id", "fail_code_id", _is_known("fail_code")),
+        ("root_link", "event_root_codes", "link_id", "root_code_id", _is_known("root_code")),
         ("removal", "part_removals", "removal_id", "name", "true"),
     )
 )
@@ -127,7 +133,8 @@ STORE_INTEGRITY_AUDIT = with_steps(
         SELECT 'event' AS entity, event_id AS record_id, unnest([
             if(aircraft_id IN (SELECT aircraft_id FROM aircraft), NULL, 'no_aircraft'),
             if(started IS NULL, 'no_start', NULL), if(released < started, 'reversed', NULL),
-            if(released >= started AND abs(round(downtime_hours * 3600) - date_diff('second', started, released)) > 1800,
+            if(released >= started AND abs(round(downtime_hours * 3600) - date_diff('second', started,
+            released)) > 1800,
                 'hours_mismatch', NULL)]) AS issue
         FROM stored UNION ALL {_CHILD_ISSUES})
     WHERE issue IS NOT NULL""",
@@ -145,7 +152,8 @@ PROBLEM_LINK_AUDIT = rf"""
 
 INCIDENT_CLUSTERS = f"""
     WITH RECURSIVE
-        keyed AS (SELECT event_id, airline, start_date, {_usable_id("problem_id")} AS problem, {_usable_id("log_number")} AS job
+        keyed AS (SELECT event_id, airline, start_date, {_usable_id("problem_id")} AS problem,
+        {_usable_id("log_number")} AS job
             FROM downtime_events),
         ties AS (SELECT a.event_id AS one, b.event_id AS other FROM keyed a JOIN keyed b USING (problem)
             UNION SELECT a.event_id, b.event_id FROM keyed a JOIN keyed b USING (airline, job)),
@@ -157,7 +165,8 @@ INCIDENT_CLUSTERS = f"""
 
 OVERLAPPING_EVENTS = with_steps(
     STEPS,
-    """SELECT e.event_id, aircraft_id, e.started AS started_at, c.event_id AS covering_event_id, c.released AS covered_until
+    """SELECT e.event_id, aircraft_id, e.started AS started_at, c.event_id AS covering_event_id,
+        c.released AS covered_until
     FROM stored e JOIN stored c USING (aircraft_id)
     WHERE (c.started < e.started OR c.started = e.started AND c.event_id < e.event_id) AND e.started < c.released
     QUALIFY row_number() OVER (PARTITION BY e.event_id ORDER BY c.released DESC, c.event_id) = 1""",
@@ -173,11 +182,13 @@ AIRCRAFT_MONTHLY_AVAILABILITY = with_steps(
                 FROM stored WHERE aircraft_id IS NOT NULL AND released > started)""",
         "sweep": """
             SELECT *, sum(step) OVER timeline AS open_events, date_diff('second', t, lead(t) OVER timeline) AS gap
-            FROM (SELECT event_id, aircraft_id, month_start, unnest([since, until]) AS t, unnest([1, -1]) AS step FROM clipped)
+            FROM (SELECT event_id, aircraft_id, month_start, unnest([since, until]) AS t, unnest([1, -1]) AS step
+            FROM clipped)
             WINDOW timeline AS (PARTITION BY aircraft_id, month_start ORDER BY t, event_id)""",
     },
     """SELECT aircraft_id, month_start, count(DISTINCT event_id) AS events,
-        sum(gap) FILTER (open_events > 0) / 3600 AS down_hours, 1 - down_hours / (24 * day(last_day(month_start))) AS availability
+        sum(gap) FILTER (open_events > 0) / 3600 AS down_hours,
+        1 - down_hours / (24 * day(last_day(month_start))) AS availability
     FROM sweep GROUP BY 1, 2""",
 )
 
@@ -194,7 +205,8 @@ REPEAT_DEFECTS = with_steps(
 
 REPLACEMENT_CHAINS = rf"""
     WITH RECURSIVE
-        swaps AS (SELECT r.*, aircraft_id, start_date, row_number() OVER (ORDER BY {stored_moment("start")}, removal_id) AS turn
+        swaps AS (SELECT r.*, aircraft_id, start_date,
+        row_number() OVER (ORDER BY {stored_moment("start")}, removal_id) AS turn
             FROM part_removals r JOIN downtime_events USING (event_id)
             WHERE aircraft_id IS NOT NULL AND {stored_moment("start")} IS NOT NULL),
         steps AS (SELECT r.removal_id, r.aircraft_id, p.removal_id AS previous_removal_id,
@@ -205,7 +217,8 @@ REPLACEMENT_CHAINS = rf"""
         chains(removal_id, first_removal_id, depth) AS (
             SELECT removal_id, removal_id, 0::BIGINT FROM steps WHERE previous_removal_id IS NULL
             UNION ALL
-            SELECT s.removal_id, first_removal_id, depth + 1 FROM chains c JOIN steps s ON previous_removal_id = c.removal_id)
+            SELECT s.removal_id, first_removal_id, depth + 1
+            FROM chains c JOIN steps s ON previous_removal_id = c.removal_id)
     SELECT removal_id, aircraft_id, previous_removal_id, first_removal_id, depth, days_fitted
     FROM steps JOIN chains USING (removal_id)"""
 
@@ -226,7 +239,8 @@ TOP_DOWNTIME_CHAPTERS = with_steps(
 )
 
 CAUSE_SHARE_HOURS = """
-    SELECT airline, reference_month, cause, count(*) FILTER (part > 0) AS events, sum(downtime_hours * part / 100) AS hours,
+    SELECT airline, reference_month, cause, count(*) FILTER (part > 0) AS events,
+        sum(downtime_hours * part / 100) AS hours,
         avg(part) AS mean_share
     FROM (SELECT *, unnest(['other', 'parts', 'manufacturer', 'customer', 'supplier']) AS cause,
         unnest([pct_other, pct_parts, pct_manufacturer, pct_customer, pct_supplier]) AS part FROM downtime_events)
@@ -239,8 +253,10 @@ FAIL_CODE_TREND = f"""
         FROM (SELECT DISTINCT event_id, fail_code_id FROM event_fail_codes) JOIN fail_codes c USING (fail_code_id)
         JOIN downtime_events USING (event_id) WHERE reference_month IS NOT NULL GROUP BY 1, 2)
     SELECT m.*, sum(b.events)::BIGINT AS events_3m,
-        m.events - coalesce(max(b.events) FILTER (date_diff('month', b.reference_month, m.reference_month) = 1), 0) AS change
-    FROM monthly m JOIN monthly b ON m.name = b.name AND date_diff('month', b.reference_month, m.reference_month) BETWEEN 0 AND 2
+        m.events - coalesce(max(b.events) FILTER (date_diff('month', b.reference_month, m.reference_month) = 1), 0)
+            AS change
+    FROM monthly m JOIN monthly b ON m.name = b.name
+        AND date_diff('month', b.reference_month, m.reference_month) BETWEEN 0 AND 2
     GROUP BY 1, 2, 3, 4"""
 
 SUPPLIER_SCORECARD = f"""
@@ -248,7 +264,8 @@ SUPPLIER_SCORECARD = f"""
         {_hours("chargeable")} AS chargeable_hours, sum(greatest(downtime_hours, 0) / sharing) AS shared_hours,
         sum((SELECT count(*) FROM part_removals r WHERE r.event_id = s.event_id))::BIGINT AS removals
     FROM (SELECT *, count(*) OVER (PARTITION BY event_id) AS sharing
-        FROM (SELECT DISTINCT event_id, supplier.name AS supplier_name FROM event_root_codes JOIN root_codes USING (root_code_id)
+        FROM (SELECT DISTINCT event_id, supplier.name AS supplier_name
+        FROM event_root_codes JOIN root_codes USING (root_code_id)
             WHERE supplier.name IS NOT NULL)) s
     JOIN downtime_events USING (event_id) GROUP BY 1"""
 
@@ -262,7 +279,8 @@ REMOVAL_RELIABILITY = rf"""
         avg(pool::INTEGER) AS pool_share, avg(rspl::INTEGER) AS rspl_share,
         (SELECT {_hours()} FROM downtime_events WHERE event_id IN (SELECT event_id FROM counted WHERE name = r.name))
             AS downtime_hours
-    FROM (SELECT *, count(DISTINCT event_id) OVER (PARTITION BY name, sn_off) AS unit_events FROM counted) r GROUP BY name"""
+    FROM (SELECT *, count(DISTINCT event_id) OVER (PARTITION BY name, sn_off) AS unit_events FROM counted) r
+    GROUP BY name"""
 
 REVIEW_BACKLOG = f"""
     SELECT airline, reference_month, count(*) AS events, count(*) FILTER (waiting) AS unreviewed,

@@ -8,7 +8,7 @@ from groundtime.functions.timing import month_spine, seconds_between, stored_mom
 from groundtime.operators.graph import chain_origins
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import chunk_by_range, max_so_far, min_so_far
-from groundtime.sources.scratch import materialize
+from groundtime.runtime.scratch import materialize
 
 _SECONDS_PER_DAY = 86_400
 
@@ -26,8 +26,10 @@ def released_at() -> Column:
 def overlaps(events: DataFrame) -> DataFrame:
     """Events that start before an earlier event of the same aircraft was released, with the one released last."""
     order = ["started_at", "event_id"]
-    timed = events.select("event_id", "aircraft_id", started_at(), released_at()).dropna(subset=["aircraft_id", "started_at"])
+    timed = events.select("event_id", "aircraft_id", started_at(), released_at())
+    timed = timed.dropna(subset=["aircraft_id", "started_at"])
     release = F.col("released_at")
+    # The latest release wins and then the lowest id, so the release is turned into a descending number.
     latest_first = seconds_between(release, F.lit("2000-01-01").cast("timestamp_ntz"))
     cover = F.when(release.isNotNull(), F.struct(latest_first, "event_id", release))
     return (
@@ -58,7 +60,8 @@ def monthly_availability(events: DataFrame) -> DataFrame:
         .groupBy("aircraft_id", "month_start", "since")
         .agg(F.count("*").alias("events"), F.max("until").alias("until"))
     )
-    earlier = Window.partitionBy("aircraft_id", "month_start").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("aircraft_id", "month_start").orderBy("since")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     newly_covered = F.greatest(F.col("until") - F.greatest("since", F.max("until").over(earlier)), F.lit(0))
     return (
         spans.withColumn("seconds", newly_covered)
@@ -74,17 +77,24 @@ def monthly_availability(events: DataFrame) -> DataFrame:
 def repeats(events: DataFrame, days: int = 15) -> DataFrame:
     """Events that follow another of the same aircraft and chapter within ``days``."""
     system, order = ["aircraft_id", "ata_key"], ["start_date", "start_time", "event_id"]
-    rows = events.withColumn("ata_key", ata_key("ata_chapter")).select(*system, *order).dropna(subset=[*system, "start_date"])
+    rows = events.select("aircraft_id", ata_key("ata_chapter").alias("ata_key"), *order)
+    rows = rows.dropna(subset=[*system, "start_date"])
     chunks = chunk_by_range(rows, system, order)
     recent_days = Window.partitionBy(system).orderBy(F.unix_date("start_date")).rangeBetween(-days, 0)
-    daily = chunks.groupBy(*system, "start_date").count().withColumn("events_in_window", F.sum("count").over(recent_days))
+    daily = chunks.groupBy(*system, "start_date").count()
+    daily = daily.withColumn("events_in_window", F.sum("count").over(recent_days))
     followers = (
         max_so_far(chunks, system, order, F.struct(*order), "previous")
         .withColumn("days_since", F.datediff("start_date", "previous.start_date"))
         .where(F.col("days_since") <= days)
     )
     return lookup(followers, daily, [*system, "start_date"]).select(
-        "event_id", *system, "start_date", F.col("previous.event_id").alias("previous_event_id"), "days_since", "events_in_window"
+        "event_id",
+        *system,
+        "start_date",
+        F.col("previous.event_id").alias("previous_event_id"),
+        "days_since",
+        "events_in_window",
     )
 
 

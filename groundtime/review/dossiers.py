@@ -14,11 +14,12 @@ def with_child_names(events: DataFrame, tables: Tables) -> DataFrame:
     """Add the sorted distinct names of each event's codes, suppliers and removed parts, and count its removals."""
     fail_codes = tables("event_fail_codes").join(tables("fail_codes"), "fail_code_id")
     root_codes = tables("event_root_codes").join(tables("root_codes"), "root_code_id")
+    removals = tables("part_removals")
     children = union_all(
         [
             fail_codes.select("event_id", F.col("name").alias("fail_codes")),
             root_codes.select("event_id", F.col("name").alias("root_codes"), F.col("supplier.name").alias("suppliers")),
-            tables("part_removals").select("event_id", F.col("name").alias("removed_numbers"), F.lit(1).alias("removals")),
+            removals.select("event_id", F.col("name").alias("removed_numbers"), F.lit(1).alias("removals")),
         ]
     )
     gathered = (

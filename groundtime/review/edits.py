@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.functions.identifiers import ata_two_digit, clean_code_name, scrub_part_number
+from groundtime.functions.text import has_text
 from groundtime.operators.joins import all_present
 from groundtime.operators.ordered import keep_first
 from groundtime.operators.shaping import extract_child
@@ -55,8 +56,8 @@ class Edits:
     @cached_property
     def patches(self) -> DataFrame:
         """Each event's writable fields, with the ``source_file`` and ``row_no`` that they come from."""
-        lines = typed_sheet(self._rows.select(*self._line, *WRITABLE_FIELDS))
-        return self._first(lines, ["event_id"], [*ROW_ID, *WRITABLE_FIELDS])
+        lines = self._rows.where(has_text("event_id"))
+        return typed_sheet(self._first(lines, ["event_id"], [*ROW_ID, *WRITABLE_FIELDS]), WRITABLE_FIELDS)
 
     @cached_property
     def fail_codes(self) -> DataFrame:

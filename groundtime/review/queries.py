@@ -62,4 +62,5 @@ def event_dossiers(
     """One record per event of a period, with its codes, suppliers and removed parts as lists."""
     tables = tables_in(spark, data_dir)
     events = events_between(tables("downtime_events"), first, last)
-    return with_child_names(events.select("event_id", "airline", "registration", "reference_month", "start_date"), tables)
+    headings = events.select("event_id", "airline", "registration", "reference_month", "start_date")
+    return with_child_names(headings, tables)

@@ -16,8 +16,8 @@ from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import chunk_by_range, number_rows
 from groundtime.operators.shaping import union_all
 from groundtime.review.edits import Edits
+from groundtime.runtime.scratch import materialize
 from groundtime.schemas import RICH_TEXT_FIELDS, WRITABLE_FIELDS
-from groundtime.sources.scratch import materialize
 
 UPLOAD_ORDER = ["uploaded_at", "source_file"]
 

@@ -1,5 +1,6 @@
 """The review sheet: stored events flattened for analysts, and their edited cells read back with types."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,6 @@ def typed_cell(name: str) -> Column:
     return (parse_flag if SHEET_COLUMNS[name] == FLAG else non_blank)(F.col(name))
 
 
-def typed_sheet(review_rows: DataFrame) -> DataFrame:
-    """Uploaded rows with their sheet columns typed. Text is never trimmed, and no row is refused."""
-    return review_rows.withColumns({name: typed_cell(name) for name in review_rows.columns if name in SHEET_COLUMNS})
+def typed_sheet(review_rows: DataFrame, columns: Collection[str] = SHEET_COLUMNS.keys()) -> DataFrame:
+    """Uploaded rows with their sheet ``columns`` typed. Text is never trimmed, and no row is refused."""
+    return review_rows.withColumns({name: typed_cell(name) for name in review_rows.columns if name in columns})

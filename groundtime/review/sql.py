@@ -17,7 +17,8 @@ def value_to_write(name: str) -> str:
 
 
 def _code_name(cell: str) -> str:
-    return f"CASE WHEN upper({trimmed(cell)}) NOT IN ('NOT CLASSIFIED', 'N/A', '0', 'NI') THEN upper({trimmed(cell)}) END"
+    name = f"upper({trimmed(cell)})"
+    return f"CASE WHEN {name} NOT IN ('NOT CLASSIFIED', 'N/A', '0', 'NI') THEN {name} END"
 
 
 def _part_number(cell: str) -> str:
@@ -60,7 +61,8 @@ STEPS = {
     "next_codes": """
         SELECT 'fail_code' AS entity, name, fail_code_id AS stored_id, NULL::VARCHAR AS ata_chapter,
             NULL::VARCHAR AS supplier_name, if(fail_code_id IS NULL, 'inserted', 'kept') AS action
-        FROM fail_codes FULL JOIN (SELECT DISTINCT fail_name AS name FROM child_lines) USING (name) WHERE name IS NOT NULL
+        FROM fail_codes FULL JOIN (SELECT DISTINCT fail_name AS name FROM child_lines) USING (name)
+        WHERE name IS NOT NULL
         UNION ALL
         SELECT 'supplier', name, id, NULL, NULL, if(s.name IS NULL, 'inserted', 'kept')
         FROM (SELECT supplier.name AS name, min(supplier.supplier_id) AS id FROM root_codes GROUP BY supplier.name) s
@@ -69,15 +71,18 @@ STEPS = {
         SELECT 'root_code', coalesce(c.name, root_name), root_code_id, coalesce(chapter, ata_chapter) AS next_chapter,
             coalesce(supplier_name, supplier.name) AS next_supplier,
             CASE WHEN root_code_id IS NULL THEN 'inserted'
-                WHEN next_chapter IS DISTINCT FROM ata_chapter OR next_supplier IS DISTINCT FROM supplier.name THEN 'updated'
+                WHEN next_chapter IS DISTINCT FROM ata_chapter OR next_supplier IS DISTINCT FROM supplier.name
+                    THEN 'updated'
                 ELSE 'kept' END
         FROM root_codes c FULL JOIN (SELECT * FROM child_lines WHERE root_name IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY root_name ORDER BY source_file, row_no) = 1) ON c.name = root_name""",
+            QUALIFY row_number() OVER (PARTITION BY root_name ORDER BY source_file, row_no) = 1)
+                ON c.name = root_name""",
     "next_fail_links": _links("fail"),
     "next_root_links": _links("root"),
     "next_removals": """
         SELECT removal_id, coalesce(s.event_id, e.event_id) AS event_id, coalesce(s.name, part) AS name,
-            coalesce(e.pn_on, s.pn_on) AS pn_on, coalesce(e.sn_off, s.sn_off) AS sn_off, coalesce(e.sn_on, s.sn_on) AS sn_on,
+            coalesce(e.pn_on, s.pn_on) AS pn_on, coalesce(e.sn_off, s.sn_off) AS sn_off,
+            coalesce(e.sn_on, s.sn_on) AS sn_on,
             coalesce(e.pool, s.pool) AS pool, coalesce(e.rspl, s.rspl) AS rspl,
             CASE WHEN removal_id IS NULL THEN 'inserted'
                 WHEN part IS NULL THEN if(s.event_id IN (SELECT event_id FROM reviewed_lines), 'deleted', 'kept')
@@ -117,7 +122,8 @@ SPARSE_RECORDS = with_steps(
 REVIEW_FIELD_CHANGES = with_steps(
     STEPS,
     " UNION ALL ".join(
-        f"""SELECT event_id, '{name}' AS field, e.{name}::VARCHAR AS old_value, {value_to_write(name)}::VARCHAR AS new_value,
+        f"""SELECT event_id, '{name}' AS field, e.{name}::VARCHAR AS old_value,
+            {value_to_write(name)}::VARCHAR AS new_value,
             p.source_file, p.row_no
         FROM downtime_events e JOIN first_lines p USING (event_id)
         WHERE new_value IS NOT NULL AND new_value IS DISTINCT FROM old_value"""

@@ -21,8 +21,8 @@ from groundtime.operators.ordered import keep_first
 from groundtime.operators.shaping import union_all
 from groundtime.review.edits import Edits
 from groundtime.review.replay import NetEdits
+from groundtime.runtime.scratch import materialize_all
 from groundtime.schemas import RICH_TEXT_FIELDS, SCHEMAS, SUPPLIER, WRITABLE_FIELDS
-from groundtime.sources.scratch import materialize_all
 from groundtime.sources.tables import Tables
 
 
@@ -90,8 +90,9 @@ class Sync:
         """
         match entity:
             case "event":
-                read_edit = partial(values_to_write, replayed=isinstance(self._edits, NetEdits))
-                return changes.patch_by_id(self.stored(entity), self._edits.patches, "event_id", read_edit)
+                patches = self._edits.patches
+                read_edit = partial(values_to_write, replayed="rewritten" in patches.columns)
+                return changes.patch_by_id(self.stored(entity), patches, "event_id", read_edit)
             case "fail_code":
                 records = changes.upsert_by_key(self.stored(entity), self._edits.fail_codes, "name")
             case "supplier":
@@ -159,16 +160,18 @@ class Delta:
 
     def listing(self) -> DataFrame:
         """One row per change, with the record's stored id and the event and name that it concerns."""
-        listed = (
-            rows.select(F.lit(name).alias("entity"), stored_id(name).alias("record_id"), *ENTITIES[name].natural_key, "action")
-            for name, rows in self._changed.items()
-        )
-        return union_all(listed).select(SCHEMAS["review_changes"].names)
+        listed = union_all(self._listed(name, rows) for name, rows in self._changed.items())
+        return listed.select(SCHEMAS["review_changes"].names)
 
     def records(self) -> DataFrame:
         """Each change as a sparse JSON ``record`` to send on. A deletion holds only its id."""
         return union_all(self._encoded(name, rows) for name, rows in self._changed.items())
 
+    @staticmethod
+    def _listed(entity: str, rows: DataFrame) -> DataFrame:
+        record_id = stored_id(entity).alias("record_id")
+        return rows.select(F.lit(entity).alias("entity"), record_id, *ENTITIES[entity].natural_key, "action")
+
     @staticmethod
     def _encoded(entity: str, rows: DataFrame) -> DataFrame:
         id_column = ENTITIES[entity].id_column

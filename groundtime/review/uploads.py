@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.paths import file_name
-from groundtime.operators.joins import lookup
 from groundtime.operators.sheets import bind_columns, find_headers
+from groundtime.runtime.folders import Folder
+from groundtime.runtime.scratch import materialize
 from groundtime.schemas import SCHEMAS, SHEET_COLUMNS, TEXT, record
 from groundtime.sources.dropzone import list_files
-from groundtime.sources.folders import Folder
-from groundtime.sources.scratch import materialize
 from groundtime.sources.tables import LOSSLESS_CSV
 from groundtime.sources.workbooks import read_workbooks
 

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from groundtime.sources.folders import OwnFolder
+from groundtime.runtime.folders import OwnFolder
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
@@ -54,7 +54,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return a reader of that table."""
     spark = rows.sparkSession
     path = f"{_job_folder.get() or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    # Dictionaries cost more to build than they save in a table that is read two or three times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,6 +12,7 @@ from weakref import WeakSet
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 ArrowStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -42,11 +43,11 @@ def map_in_arrow(rows: DataFrame, step: ArrowStep, schema: StructType | str) ->
     return rows.mapInArrow(step, schema)
 
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows by key for a step that costs far more than their size suggests to adaptive execution."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+def over_all_cores(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
+    """Deal rows out evenly, or by ``keys``, for a step that costs far more than their size suggests."""
+    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, min_tasks)
+    # Spark drops a shuffle on plain keys that the rows already have, and then merges the small partitions.
+    return rows.repartition(partitions, F.xxhash64(*keys)) if keys else rows.repartition(partitions)
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.paths import file_key, file_name, reference_month
 from groundtime.operators.shaping import conform, union_all
+from groundtime.runtime.folders import Folder
+from groundtime.runtime.workers import map_in_arrow, open_location, over_all_cores
 from groundtime.schemas import LONG, MOMENT, TEXT, record
-from groundtime.sources.folders import Folder
-from groundtime.sources.workers import map_in_arrow, open_location, over_all_cores
 
 _ENTRY = record(source_file=TEXT, size_bytes=LONG, delivered_at=MOMENT)
 

@@ -1,7 +1,5 @@
 """File discovery and decoding as named queries over a folder of tables."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow, discovered_fi
 from groundtime.sources.ledgers import extend_history, open_rejects
 from groundtime.sources.store import trial_store
 from groundtime.sources.tables import read_table
-from groundtime.sources.workbooks import decode_workbooks
+from groundtime.sources.workbooks import Sheets, decode_workbooks
 
 
 def monthly_file_scan(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -44,7 +42,7 @@ def unprocessed_files(spark: SparkSession, data_dir: str, window: RunWindow = DE
     return new_files.select("source_file", "file_key", "feed", "reference_month")
 
 
-def workbook_scan(spark: SparkSession, data_dir: str, sheets: Collection[str | int] | None = None) -> DataFrame:
+def workbook_scan(spark: SparkSession, data_dir: str, sheets: Sheets = None) -> DataFrame:
     """The rows of all delivered workbooks. Unreadable files are written to a trial store's reject ledger."""
     decoded = decode_workbooks(read_table(spark, data_dir, "drop_files"), sheets)
     store = trial_store(spark)

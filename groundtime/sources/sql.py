@@ -13,10 +13,12 @@ STEPS = {
             AND {month_of("source_file")} BETWEEN DATE '2022-03-01' AND DATE '2024-01-15'""",
     "listed_files": """
         SELECT source_file,
-            CASE WHEN r.source_file IS NULL THEN 'scan' WHEN s.source_file IS NULL THEN 'retry' ELSE 'both' END AS origin,
+            CASE WHEN r.source_file IS NULL THEN 'scan'
+                WHEN s.source_file IS NULL THEN 'retry' ELSE 'both' END AS origin,
             source_file IN (SELECT source_file FROM drop_files) AS present, coalesce(errors, 0) AS open_errors
         FROM scanned_files s
-        FULL JOIN (SELECT source_file, count(DISTINCT "error") AS errors FROM run_ledger WHERE kind = 'reject' GROUP BY 1) r
+        FULL JOIN (SELECT source_file, count(DISTINCT "error") AS errors FROM run_ledger WHERE kind = 'reject'
+        GROUP BY 1) r
             USING (source_file)""",
 }
 

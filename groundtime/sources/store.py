@@ -13,9 +13,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.operators.shaping import conform
+from groundtime.runtime.folders import Folder
+from groundtime.runtime.scratch import scratch_folder
+from groundtime.runtime.session import tuned
 from groundtime.schemas import SCHEMAS
-from groundtime.sources.folders import Folder
-from groundtime.sources.scratch import scratch_folder
 from groundtime.sources.tables import LOSSLESS_CSV, empty_table
 
 Marks = Mapping[str, int | str]
@@ -58,7 +59,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None, version: int | None = None):
-        self.spark = spark
+        self.spark = tuned(spark)
         self._versions = Folder(spark, f"{root}/versions")
         self.root = self._versions.location.removesuffix("/versions")
         self.version = 0

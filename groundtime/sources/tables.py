@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.operators.shaping import conform, normalize_headers
+from groundtime.runtime.session import tuned
 from groundtime.schemas import SCHEMAS
 
 # Gives a table by name, as ``Store.read`` does.
@@ -28,7 +29,7 @@ LOSSLESS_CSV = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
 from groundtime.operators.ordered import chunk_by_range, number_rows
-from groundtime.sources.folders import Folder
-from groundtime.sources.scratch import materialize
-from groundtime.sources.workers import map_in_arrow, open_location, over_all_cores
+from groundtime.runtime.folders import Folder
+from groundtime.runtime.scratch import materialize
+from groundtime.runtime.workers import map_in_arrow, open_location, over_all_cores
 from groundtime.sources.xlsx import column_letters, write_workbook
 
 # A sheet has 1,048,576 rows, and the header takes one.
 MOST_DATA_ROWS = 1_048_575
 
+_ROWS_PER_TASK = 100_000
 # Day numbers count from the first date, and are only unambiguous from the second.
 _EPOCH, _FIRST_SAFE_DAY = "1899-12-30", "1900-03-01"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -80,11 +81,12 @@ def write_workbooks(
     header = _header_xml(columns)
     position, line = F.col("_position"), F.col("_line").cast("string")
     cells = (_cell_xml(rows.schema[name], column_letters(index), line) for index, name in enumerate(columns))
-    placed = number_rows(chunk_by_range(rows, groups, order), groups, order, "_position").withColumns(
+    chunks = chunk_by_range(rows, groups, order)
+    placed = number_rows(chunks, groups, order, "_position").withColumns(
         {"_file": _file_name(groups, F.floor(position / rows_per_workbook)), "_line": position % rows_per_workbook + 2}
     )
     rendered = (
-        over_all_cores(placed, "_file")
+        over_all_cores(placed, "_file", min_tasks=chunks.count() // _ROWS_PER_TASK)
         .sortWithinPartitions("_file", "_line")
         .select(
             "_file",

@@ -8,14 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.sources.folders import Folder
-from groundtime.sources.scratch import materialize
-from groundtime.sources.workers import map_in_arrow, open_location, over_all_cores
+from groundtime.runtime.folders import Folder
+from groundtime.runtime.scratch import materialize
+from groundtime.runtime.workers import map_in_arrow, open_location, over_all_cores
 from groundtime.sources.xlsx import Workbook
 
+# Tabs by name or position; None means all of them.
+Sheets = Collection[str | int] | None
+
 _DECODED = "source_file string, sheet_index int, row_no long, sheet string, cells array<string>, error string"
 _ROW_TYPES = (pa.string(), pa.int32(), pa.int64(), pa.string(), pa.list_(pa.string()), pa.string())
-_ROWS_PER_BATCH = 4096
+_ROWS_PER_BATCH = 2048
+_FILES_PER_TASK = 500
 
 
 class Decoded(NamedTuple):
@@ -30,34 +34,35 @@ def _batch(rows: tuple[tuple, ...]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["source_file", "sheet_index", "row_no", "sheet", "cells", "error"])
 
 
-def _decode_file(name: str, content: bytes, sheets: Collection[str | int] | None) -> list[pa.RecordBatch]:
-    """All rows of a file or, if any part of it is damaged, only its error."""
+def _file_rows(name: str, content: bytes, sheets: Sheets) -> Iterator[tuple]:
+    """A file's rows. If it turns out to be damaged, a last one has the error and the row number reached."""
+    row_no = None
     try:
-        rows = ((name, *row, None) for row in Workbook(content).rows(sheets))
-        return [_batch(some) for some in batched(rows, _ROWS_PER_BATCH)]
+        for sheet_index, row_no, sheet, cells in Workbook(content).rows(sheets):
+            yield name, sheet_index, row_no, sheet, cells, None
     except MemoryError:
         raise
     # Damaged archives and markup surface as a dozen unrelated exception types, and no I/O happens here.
     except Exception as error:
-        return [_batch(((name, None, None, None, None, f"{type(error).__name__}: {error}"),))]
+        yield name, None, row_no, None, None, f"{type(error).__name__}: {error}"
 
 
-def _decode(
-    files: DataFrame,
-    contents: Callable[[pa.RecordBatch], Iterator[bytes]],
-    sheets: Collection[str | int] | None,
-) -> Decoded:
+def _decode(files: DataFrame, contents: Callable[[pa.RecordBatch], Iterator[bytes]], sheets: Sheets) -> Decoded:
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["source_file"].to_pylist(), contents(batch)):
-                yield from _decode_file(name, content, sheets)
+        named = (pair for batch in batches for pair in zip(batch["source_file"].to_pylist(), contents(batch)))
+        rows = (row for name, content in named for row in _file_rows(name, content, sheets))
+        return map(_batch, batched(rows, _ROWS_PER_BATCH))
 
-    decoded = materialize(map_in_arrow(over_all_cores(files, "source_file"), step, _DECODED))
-    failed = F.isnotnull("error")
-    return Decoded(decoded.where(~failed).drop("error"), decoded.where(failed).select("source_file", "error"))
+    spread = over_all_cores(files, min_tasks=files.count() // _FILES_PER_TASK)
+    decoded = materialize(map_in_arrow(spread, step, _DECODED))
+    rows, failures = decoded.where(F.isnull("error")).drop("error"), decoded.where(F.isnotnull("error"))
+    # Rows are passed on as they are parsed, so a file that is damaged further in has some to take back.
+    if not failures.where(F.isnotnull("row_no")).isEmpty():
+        rows = rows.join(failures, "source_file", "left_anti")
+    return Decoded(rows, failures.select("source_file", "error"))
 
 
-def decode_workbooks(files: DataFrame, sheets: Collection[str | int] | None = None) -> Decoded:
+def decode_workbooks(files: DataFrame, sheets: Sheets = None) -> Decoded:
     """Decode the ``content`` of each ``source_file``. ``sheets`` chooses tabs by name or position.
 
     Dates become ``yyyy-MM-dd HH:mm:ss``, times ``H:mm:ss`` and booleans ``True`` or ``False``. Other
@@ -67,7 +72,7 @@ def decode_workbooks(files: DataFrame, sheets: Collection[str | int] | None = No
     return _decode(with_content, lambda batch: (content.as_py() for content in batch["content"]), sheets)
 
 
-def read_workbooks(root: str, files: DataFrame, sheets: Collection[str | int] | None = None) -> Decoded:
+def read_workbooks(root: str, files: DataFrame, sheets: Sheets = None) -> Decoded:
     """Decode the files at each ``source_file`` below ``root``. Only paths are shuffled, and no others are opened."""
     location = Folder(files.sparkSession, root).location
 

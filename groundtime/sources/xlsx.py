@@ -6,17 +6,18 @@ import re
 import zipfile
 from collections.abc import Callable, Collection, Iterable, Iterator
 from datetime import datetime, timedelta
-from functools import partial
+from functools import cache, partial
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 # The built-in number formats of ECMA-376 that show a date, and those that show only a time.
 DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58])
 TIME_FORMAT_IDS = frozenset([18, 19, 20, 21, 32, 33, 45, 46, 47])
 
+_READ_BYTES = 1 << 13
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]|general')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
@@ -53,6 +54,7 @@ _PACKAGE = {
 }
 
 
+@cache
 def column_index(letters: str) -> int:
     """The position from 0 of a column such as ``A`` or ``AB``."""
     index = 0
@@ -103,7 +105,8 @@ class Workbook:
         relations = self._relations(main_part)
         parts = dict(relations.values())
         book = fromstring(self._package.read(main_part))
-        self._namespace = book.tag.removesuffix("workbook")
+        tags = (book.tag.removesuffix("workbook") + name for name in ("v", "is", "r", "t"))
+        self._value_tag, self._inline_tag, self._run_tag, self._text_tag = tags
         self._tabs = [
             (tab.attrib["name"], relations[next(v for k, v in tab.attrib.items() if k.endswith("}id"))][1])
             for tab in book.iterfind("{*}sheets/{*}sheet")
@@ -111,7 +114,7 @@ class Workbook:
         if not self._tabs:
             raise ValueError("the package has no sheets")
         strings = parts.get("sharedStrings")
-        self._strings = [self._text(item) for item in self._stream(strings, "si")] if strings else []
+        self._strings = [self._text(item) for item in self._stream(strings, "{*}sst")] if strings else []
         from_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iterfind("{*}workbookPr"))
         self._displays = self._read_styles(parts["styles"], from_1904) if "styles" in parts else {}
 
@@ -121,7 +124,7 @@ class Workbook:
             if sheets is not None and name not in sheets and position not in sheets:
                 continue
             row_no = 0
-            for row in self._stream(part, "row"):
+            for row in self._stream(part, "*/{*}sheetData"):
                 row_no = int(row.get("r", row_no + 1))
                 if cells := self._cells(row):
                     yield position, row_no, name, cells
@@ -143,18 +146,26 @@ class Workbook:
         formats = (style.get("numFmtId", "0") for style in styles.iterfind("{*}cellXfs/{*}xf"))
         return {str(style): _number_display(int(id_), codes.get(id_), from_1904) for style, id_ in enumerate(formats)}
 
-    def _stream(self, part: str, tag: str) -> Iterator[Element]:
-        wanted = self._namespace + tag
+    def _stream(self, part: str, container: str) -> Iterator[Element]:
+        """The children of the element at the path ``container``, each dropped once it has been used."""
+        builder = TreeBuilder()
+        document, parser = builder.start("document", {}), XMLParser(target=builder)
         with self._package.open(part) as xml:
-            for _, element in iterparse(xml):
-                if element.tag == wanted:
-                    yield element
-                    element.clear()
+            while chunk := xml.read(_READ_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(container):
+                    # The last child may still be incomplete.
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{container}/*")
 
     def _text(self, item: Element) -> str:
         """Plain text or formatted runs, joined. Phonetic guides are not part of the text."""
-        holders = [item, *item.findall(self._namespace + "r")]
-        return _unescape("".join(holder.findtext(self._namespace + "t", "") for holder in holders))
+        text = item.findtext(self._text_tag, "")
+        for run in item.findall(self._run_tag):
+            text += run.findtext(self._text_tag, "")
+        return _unescape(text)
 
     def _cells(self, row: Element) -> list[str | None]:
         values = {}
@@ -169,9 +180,9 @@ class Workbook:
     def _value(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            item = cell.find(self._namespace + "is")
+            item = cell.find(self._inline_tag)
             return None if item is None else self._text(item)
-        stored = cell.findtext(self._namespace + "v")
+        stored = cell.findtext(self._value_tag)
         if not stored:
             return stored if kind == "str" else None
         if kind == "s":

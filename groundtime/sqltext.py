@@ -94,4 +94,5 @@ def feed_of(path: str) -> str:
     """The feed of a path."""
     return f"""CASE WHEN contains({path}, 'AMBRA LINHAS') THEN 'ambra' WHEN contains({path}, 'VINDSKAR') THEN 'vindskar'
         WHEN contains({path}, 'AIR STEPPARA') THEN 'steppara' WHEN contains({path}, 'FIRNHORN AIRWAYS') THEN 'firnhorn'
-        WHEN contains({path}, 'ZUBRAVA') THEN 'zubrava' WHEN contains({path}, 'POLDERIK REGIONAL') THEN 'polderik' END"""
+        WHEN contains({path}, 'ZUBRAVA') THEN 'zubrava'
+            WHEN contains({path}, 'POLDERIK REGIONAL') THEN 'polderik' END"""

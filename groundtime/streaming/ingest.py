@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundtime.plans.ingest import Deliveries, Rules, ingest
+from groundtime.runtime.folders import Folder
+from groundtime.runtime.scratch import materialize
 from groundtime.sources.dropzone import list_files
-from groundtime.sources.folders import Folder
-from groundtime.sources.scratch import materialize
 from groundtime.sources.store import Marks, Store
 from groundtime.streaming.runner import DAILY, start
 

@@ -29,7 +29,7 @@ def _fold_patches(patches: DataFrame, events: DataFrame) -> DataFrame:
     stored = events.select("event_id", *WRITABLE_FIELDS)
     packed = patches.select("event_id", *UPLOAD_ORDER, F.struct(*WRITABLE_FIELDS).alias("patch"))
     latest = (
-        packed.join(stored, "event_id")
+        lookup(packed, stored, ["event_id"], "inner")
         .withColumns(values_to_write(F.col("patch")))
         .groupBy("event_id")
         .agg(F.count("*").alias("uploads"), F.struct(*latest_values(WRITABLE_FIELDS)).alias("latest"))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from groundtime.sources.scratch import materialize, scratch_scope
+from groundtime.runtime.scratch import materialize, scratch_scope
 from groundtime.sources.store import Marks, Store
 
 DAILY = "24 hours"

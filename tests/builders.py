@@ -89,7 +89,9 @@ def raw_workbook(sheets, shared="", formats=(), properties=""):
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def relations(targets):
-        links = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        links = (
+            f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="urn:package">{"".join(links)}</Relationships>'
 
     # Members are numbered against the tab order, which readers must not rely on.

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from groundtime.session import build_session
+from groundtime.runtime.session import build_session
 from tests.odd_tables import OddTables
 
 

@@ -10,7 +10,7 @@ from groundtime.feeds.airlines import BUILT_IN, CORALUX, POLDERIK
 from groundtime.schemas import DATE, FLAG, REVIEW_FIELDS, SHARE_FIELDS, SHEET_COLUMNS
 from tests.builders import grid, write_tables
 
-BLANKS = [None, "", " ", "\t ", "\r\n　"]
+BLANKS = [None, "", " ", "\t\xa0", "\r\n\u3000"]
 DATES = ["2023-03-26", "26/3/2023", "27-03-2023", "2023/3/26 2:30", "2023-03-26 02:30:00", "3/4/2023 7:05 LT"]
 BAD_DATES = ["31/02/2023", "26/03/23", "2023-03-26 24:00", "2023-03-26 soon", "2023-03-26T02:30", "tbd", "2023-13-01"]
 TIMES = ["2:30", "02:30:00", "7:5:9", "at 23:59 LT"]
@@ -49,7 +49,7 @@ class OddTables:
 
     def cell(self, values, bad=()):
         text = self.pick(values, [*BLANKS, *bad])
-        return text and self.pick([text], [f" {text} ", f"{text}\n"], 0.1)
+        return text and self.pick([text], [f" {text}\xa0", f"{text}\n"], 0.1)
 
     def registration(self, feed):
         letters = COUNTRIES.get(feed.name, "XQ")
@@ -88,13 +88,22 @@ class OddTables:
         columns = self.pick([columns], [columns[:-1], columns[:4]], 0.12)
         header, *body = ([row[n] for n in columns] + [self.cell(TEXTS)] for row in rows)
         header[-1] = self.pick([header[0], None, "Notes"])
-        banner = [["Monthly return"], [], [f"Unnamed: {n}" for n in range(6)], BLANKS, ["a", "b", "c", "d", " "], [None]]
+        banner = [
+            ["Monthly return"],
+            [],
+            [f"Unnamed: {n}" for n in range(6)],
+            BLANKS,
+            ["a", "b", "c", "d", " "],
+            [None],
+        ]
         return (banner if layout.repairs else banner[: self.random.randrange(6)]) + [header, BLANKS, *body, ["Total"]]
 
     def sheet_rows(self):
         for number in range(70):
             feed = self.feeds[number % len(self.feeds)]
-            folder = self.pick(["2023/03", "2023/03/Skjørvåg @ base", "2023/04"], ["2023/03/004", "2023", "2021/1"], 0.2)
+            folder = self.pick(
+                ["2023/03", "2023/03/Skjørvåg @ base", "2023/04"], ["2023/03/004", "2023", "2021/1"], 0.2
+            )
             airline = self.pick([feed.airline], [feed.airline.title(), f"{feed.airline} via ZUBRAVA"], 0.08)
             path = f"drop/{airline}/{folder}/{self.pick(['OOS_DATA', 'oos_data'], ['~$OOS_DATA'], 0.05)}-{number}.xlsx"
             for position, layout in enumerate(filter(None, [feed.events, feed.pilot_reports])):
@@ -198,9 +207,16 @@ class OddTables:
             aircraft=[dict(zip(("aircraft_id", "registration", "fleet_type"), row)) for row in fleet],
             interruptions=self.interruptions(),
             downtime_events=self.events(paths),
-            fail_codes=[{"fail_code_id": str(n), "name": name} for n, name in enumerate(["Leak", "leak", "Leak ", " "])],
+            fail_codes=[
+                {"fail_code_id": str(n), "name": name} for n, name in enumerate(["Leak", "leak", "Leak ", " "])
+            ],
             root_codes=[
-                {"root_code_id": str(n), "name": name, "ata_chapter": self.pick(CHAPTERS), "supplier": self.pick(suppliers)}
+                {
+                    "root_code_id": str(n),
+                    "name": name,
+                    "ata_chapter": self.pick(CHAPTERS),
+                    "supplier": self.pick(suppliers),
+                }
                 for n, name in enumerate(ROOT_NAMES)
             ],
             event_fail_codes=self.links("fail_code_id"),

@@ -6,7 +6,18 @@ from groundtime.feeds.airlines import AMBRA
 from groundtime.plans.ingest import Deliveries, Rules
 from groundtime.sources.dropzone import RunWindow
 from groundtime.sources.tables import read_tables
-from tests.builders import delivered, event, grid, interruption, path_of, put_file, sheet, text_workbook, upload, write_tables
+from tests.builders import (
+    delivered,
+    event,
+    grid,
+    interruption,
+    path_of,
+    put_file,
+    sheet,
+    text_workbook,
+    upload,
+    write_tables,
+)
 
 RULES = Rules(RunWindow(since=date(2023, 1, 1), run_date=date(2023, 4, 15)))
 

@@ -118,8 +118,15 @@ def test_a_declared_feed_runs_beside_the_built_in_ones_with_its_own_converters(s
         return texts.str[::-1]
 
     feed = replace(CORALUX, events=replace(CORALUX.events, convert={"station": reversed_text}))
-    fields = {"registration": "A", "start_date": "03/04/2023 7:05", "duration": "90", "station": " abc", "planned": "False"}
-    rows = sheet(path_of(feed), grid(feed.events, fields), "Groundings") + sheet(path_of(AMBRA), grid(AMBRA.events, fields))
+    fields = {
+        "registration": "A",
+        "start_date": "03/04/2023 7:05",
+        "duration": "90",
+        "station": " abc",
+        "planned": "False",
+    }
+    rows = sheet(path_of(feed), grid(feed.events, fields), "Groundings")
+    rows += sheet(path_of(AMBRA), grid(AMBRA.events, fields))
     events = loadable_events(table(spark, "sheet_rows", rows), scoped(spark), BUILT_IN.plus(feed))
     assert rows_of(events, "feed", "start_date", "downtime_hours", "station") == [
         ("ambra", date(2023, 4, 3), 90, "abc"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from groundtime.functions import identifiers, numbers, paths, records, text, timing
 
 EXAMPLES = {
-    "trimmed": (text.trimmed, {" \t a b\r\n": "a b", "x": "x", "　 ": None, "": None, "\x1fa": "\x1fa"}),
+    "trimmed": (text.trimmed, {" \t a b\r\n": "a b", "x": "x", "\u3000 ": None, "": None, "\x1fa": "\x1fa"}),
     "non_blank": (text.non_blank, {" a ": " a ", "\n": None}),
     "rich_text": (text.rich_text, {"a\r\nb": "a<br />b", "🔧" * 39_999 + "\nx": "🔧" * 39_999 + "<br />"}),
     "plain_text": (
@@ -50,7 +50,13 @@ EXAMPLES = {
     "scale_percent": (lambda share: numbers.scale_percent(share.cast("double")), {"0.25": 25, "1": 100, "40": 40}),
     "parse_date": (
         timing.parse_date,
-        {"03/02/2021 x": date(2021, 2, 3), "2021-2-3": date(2021, 2, 3), "29-02-2021": None, "3/2/21": None, "2021": None},
+        {
+            "03/02/2021 x": date(2021, 2, 3),
+            "2021-2-3": date(2021, 2, 3),
+            "29-02-2021": None,
+            "3/2/21": None,
+            "2021": None,
+        },
     ),
     "parse_date_month_first": (
         partial(timing.parse_date, month_first=True),
@@ -62,7 +68,14 @@ EXAMPLES = {
     ),
     "duration_hours": (
         timing.duration_hours,
-        {"2.5": 2.5, "02:30:59": 2.5, "26:30": 26.5, "1900-01-01 02:30:00": 26.5, "1900-02-01 00:00:00": 768, "tbd": None},
+        {
+            "2.5": 2.5,
+            "02:30:59": 2.5,
+            "26:30": 26.5,
+            "1900-01-01 02:30:00": 26.5,
+            "1900-02-01 00:00:00": 768,
+            "tbd": None,
+        },
     ),
     "month_spine": (
         lambda last: timing.month_spine(F.lit(date(2023, 12, 31)), last.cast("date")),
@@ -76,7 +89,10 @@ EXAMPLES = {
             "X/2000/03/f.xlsx": None,
         },
     ),
-    "route_by_path": (partial(paths.route_by_path, routes={"a": "AA", "b": "BB"}), {"BB/AA": "a", "BB": "b", "aa": None}),
+    "route_by_path": (
+        partial(paths.route_by_path, routes={"a": "AA", "b": "BB"}),
+        {"BB/AA": "a", "BB": "b", "aa": None},
+    ),
     "file_key": (paths.file_key, {"Ø\\ø@": "Ø/oa"}),
 }
 

@@ -50,7 +50,8 @@ def test_a_stopped_run_changes_nothing_and_its_restart_does_everything_once(spar
     ]
     events = store.read("downtime_events")
     assert events.select("event_id").dropna().distinct().count() == events.count() == 4
-    assert rows_of(events.dropna(subset="problem_id"), "problem_id", "airline", "chargeable") == [("9", AMBRA.airline, False)]
+    matched = events.dropna(subset="problem_id")
+    assert rows_of(matched, "problem_id", "airline", "chargeable") == [("9", AMBRA.airline, False)]
 
     ingest(store, *handed_over(spark, tables), RULES)
     assert rows_of(store.read("downtime_events")) == rows_of(events)
@@ -67,7 +68,9 @@ def test_a_folder_of_workbooks_loads_like_its_rows_and_is_left_alone(spark, tabl
         put_file(root, path, content)
     before = {path: path.read_bytes() for path in root.rglob("*.*")}
 
-    outcomes = ingest(store, Deliveries.from_folder(spark, str(root)), read_table(spark, tables, "interruptions"), RULES)
+    outcomes = ingest(
+        store, Deliveries.from_folder(spark, str(root)), read_table(spark, tables, "interruptions"), RULES
+    )
     assert set(rows_of(outcomes, "source_file", "row_no", "outcome")) == scenario.OUTCOMES
     assert set(rows_of(open_rejects(store))) == scenario.REJECTS | {(path, "unreadable") for path in damaged}
     assert {path: path.read_bytes() for path in root.rglob("*.*")} == before
@@ -112,5 +115,8 @@ def test_a_close_resumes_without_repeating_finished_flows(spark, tables, store,
 
     for _ in range(2):
         store = Store(spark, store.root)
-        assert rows_of(close.close_month(store, *arguments)) == [(date(2022, 5, 1), 1, 1, 0, 0, 1, 0), (MARCH, 3, 2, 0, 1, 3, 0)]
+        assert rows_of(close.close_month(store, *arguments)) == [
+            (date(2022, 5, 1), 1, 1, 0, 0, 1, 0),
+            (MARCH, 3, 2, 0, 1, 3, 0),
+        ]
         assert store.version == 4 and len(list((tmp_path / "out").iterdir())) == 1

@@ -24,26 +24,36 @@ def ask(small_dir):
 
 
 def newer_ids(ask):
-    return sorted(event_id for (event_id,) in ask(f"SELECT event_id FROM downtime_events WHERE reference_month >= '{CUTOFF}'"))
+    return sorted(
+        event_id for (event_id,) in ask(f"SELECT event_id FROM downtime_events WHERE reference_month >= '{CUTOFF}'")
+    )
 
 
 def test_suggested_fail_codes_are_mostly_the_analysts_own(spark, small_dir, ask):
     rows = queries.suggest_fail_code(spark, small_dir).collect()
-    labels = dict(ask("SELECT event_id, list(name) FROM event_fail_codes JOIN fail_codes USING (fail_code_id) GROUP BY 1"))
+    labels = dict(
+        ask("SELECT event_id, list(name) FROM event_fail_codes JOIN fail_codes USING (fail_code_id) GROUP BY 1")
+    )
     hits = [row.suggested_name in labels[row.event_id] for row in rows if row.event_id in labels]
     assert sorted(row.event_id for row in rows) == newer_ids(ask)
     assert sum(hits) / len(hits) >= 0.7 and all(0 <= row.confidence <= 1 for row in rows)
 
 
 def test_inferred_chapters_are_mostly_right(spark, small_dir):
-    hits = [row.predicted_key == row.ata_key for row in queries.infer_ata_chapter(spark, small_dir).collect() if row.ata_key]
+    hits = [
+        row.predicted_key == row.ata_key for row in queries.infer_ata_chapter(spark, small_dir).collect() if row.ata_key
+    ]
     assert sum(hits) / len(hits) >= 0.85
 
 
 def test_chargeable_events_rank_above_the_others(spark, small_dir, ask):
     odds = {row.event_id: row.probability for row in queries.predict_chargeable(spark, small_dir).collect()}
-    reviewed = ask(f"SELECT event_id, chargeable FROM downtime_events WHERE {sqltext.non_blank('issue_status')} IS NOT NULL")
-    yes, no = ([odds[event_id] for event_id, label in reviewed if event_id in odds and label == side] for side in (True, False))
+    reviewed = ask(
+        f"SELECT event_id, chargeable FROM downtime_events WHERE {sqltext.non_blank('issue_status')} IS NOT NULL"
+    )
+    yes, no = (
+        [odds[event_id] for event_id, label in reviewed if event_id in odds and label == side] for side in (True, False)
+    )
     assert sorted(odds) == newer_ids(ask)
     assert sum(one > other for one in yes for other in no) / (len(yes) * len(no)) >= 0.72
 
@@ -57,7 +67,9 @@ def test_predicted_hours_beat_the_median(spark, small_dir, ask):
     assert error <= 0.88 * sum(abs(math.log(median / hours)) for _, hours in actual)
 
 
-@pytest.mark.parametrize("predict", [predictions.chapter_guesses, predictions.chargeable_odds, predictions.downtime_estimates])
+@pytest.mark.parametrize(
+    "predict", [predictions.chapter_guesses, predictions.chargeable_odds, predictions.downtime_estimates]
+)
 def test_one_training_event_is_enough_and_none_gives_no_rows(spark, tmp_path, predict):
     known = {"header": "Pump", "ata_chapter": "05", "issue_status": "Open", "downtime_hours": 2.0}
     contrary = {"ata_chapter": "99", "issue_status": "Open", "downtime_hours": 500.0, "chargeable": True}
@@ -74,21 +86,32 @@ def test_one_training_event_is_enough_and_none_gives_no_rows(spark, tmp_path, pr
 
 def test_similar_events_against_all_pairs(spark, small_dir, ask):
     texts = ask(f"SELECT event_id, {sqltext.plain_text('event_description')} FROM downtime_events")
-    words = {event_id: found for event_id, text in texts if (found := set(map(str.lower, re.findall("[A-Za-z]+", text))))}
-    coded = words.keys() & {row[0] for row in ask("SELECT event_id FROM event_fail_codes WHERE fail_code_id IS NOT NULL")}
+    words = {
+        event_id: found for event_id, text in texts if (found := set(map(str.lower, re.findall("[A-Za-z]+", text))))
+    }
+    coded = words.keys() & {
+        row[0] for row in ask("SELECT event_id FROM event_fail_codes WHERE fail_code_id IS NOT NULL")
+    }
 
     def similarity(one, other):
         return len(words[one] & words[other]) / len(words[one] | words[other])
 
     findable = {one for one in words.keys() - coded if any(similarity(one, other) >= 0.7 for other in coded)}
     found = queries.similar_coded_events(spark, small_dir).collect()
-    assert all(one in findable and other in coded and 0.7 <= value == similarity(one, other) for one, other, value in found)
+    assert all(
+        one in findable and other in coded and 0.7 <= value == similarity(one, other) for one, other, value in found
+    )
     assert len(found) == len({row.event_id for row in found}) >= 0.97 * len(findable)
 
 
 def test_themes_are_component_names_not_stock_wording(spark):
     parts = {"32": "brake control module", "36": "bleed valve", "52": "door seal"}
-    wordings = ["Crew reported {} leaking", "Crew reported left {} stuck", "<b>Check found</b> {} leaking", "Check found aft {}"]
+    wordings = [
+        "Crew reported {} leaking",
+        "Crew reported left {} stuck",
+        "<b>Check found</b> {} leaking",
+        "Check found aft {}",
+    ]
     events = [
         event(f"{chapter}-{n}", ata_chapter=chapter, event_description=wording.format(part), downtime_hours=1.5)
         for chapter, part in parts.items()
@@ -104,8 +127,9 @@ def test_themes_are_component_names_not_stock_wording(spark):
 
 
 def test_percentiles_lie_within_a_hundredth_of_their_rank(spark, small_dir, ask):
-    groups = f"SELECT airline, {ATA_KEY}, list_sort(list(downtime_hours)) FROM downtime_events WHERE downtime_hours >= 0"
-    exact = {(airline, chapter): hours for airline, chapter, hours in ask(f"{groups} GROUP BY 1, 2")}
+    groups = f"SELECT airline, {ATA_KEY}, list_sort(list(downtime_hours)) FROM downtime_events"
+    groups += " WHERE downtime_hours >= 0 GROUP BY 1, 2"
+    exact = {(airline, chapter): hours for airline, chapter, hours in ask(groups)}
     rows = downtime_percentiles(spark, small_dir).collect()
     assert {(row.airline, row.ata_key): row.events for row in rows} == {key: len(hours) for key, hours in exact.items()}
     for airline, chapter, size, *values in rows:
@@ -118,7 +142,8 @@ def test_distinct_counts_lie_within_five_percent(spark, small_dir, ask):
     exact = ask(
         f"""SELECT chapter, period, count(DISTINCT tail), count(DISTINCT problem_id)
         FROM (SELECT {ATA_KEY} AS chapter, unnest([year(event_date)::VARCHAR, 'all']) AS period, problem_id,
-            {sqltext.trimmed("registration")} AS tail FROM interruptions WHERE record_type = 'INTER' AND event_date NOTNULL)
+            {sqltext.trimmed("registration")} AS tail
+            FROM interruptions WHERE record_type = 'INTER' AND event_date NOTNULL)
         WHERE chapter NOTNULL AND tail NOTNULL GROUP BY 1, 2 ORDER BY 1, 2"""
     )
     estimates = affected_aircraft_estimate(spark, small_dir).orderBy(F.col("ata_key"), "period").collect()

@@ -16,9 +16,15 @@ from tests.compare import assert_same_rows, rows_of
 def test_forward_fill_carries_over_chunks_without_values(spark, as_if_large):
     dice = random.Random(1)
     rows = [(key, n, n if dice.random() < 0.1 else None) for key in ("a", None) for n in dice.sample(range(400), 150)]
-    filled = ordered.forward_fill(spark.createDataFrame(rows, "k string, n long, v long"), ["k"], "n", "v", chunk_rows=7)
+    filled = ordered.forward_fill(
+        spark.createDataFrame(rows, "k string, n long, v long"), ["k"], "n", "v", chunk_rows=7
+    )
     expected = [
-        (key, n, max((v for k, m, v in rows if k == key and m <= n and v is not None), default=None)) for key, n, _ in rows
+        (
+            key,
+            n,
+            max((v for k, m, v in rows if k == key and m <= n and v is not None), default=None),
+        ) for key, n, _ in rows
     ]
     assert_same_rows(filled.collect(), expected)
 
@@ -69,7 +75,9 @@ def test_fan_out_gives_every_combination_once_and_spreads_them(spark, most_split
     children = [[(key, f"{key}{side}-{n}") for key in sizes for n in range(sizes[key][side])] for side in (0, 1)]
     parents = [key for key in sizes if key != "orphan"]
     tables = {name: spark.createDataFrame([*rows, (None, "lost")], ["k", name]) for name, rows in zip("xy", children)}
-    lines = joins.fan_out(spark.createDataFrame(zip(parents), ["k"]), "k", tables, rows_per_lane=4, most_split=most_split)
+    lines = joins.fan_out(
+        spark.createDataFrame(zip(parents), ["k"]), "k", tables, rows_per_lane=4, most_split=most_split
+    )
 
     own = {key: [[child for k, child in rows if k == key] or [None] for rows in children] for key in parents}
     located = lines.withColumn("task", F.spark_partition_id()).collect()
@@ -95,7 +103,9 @@ def test_chain_origins_of_a_long_chain_with_branches(spark):
 def test_similar_partners_against_all_pairs(spark):
     dice = random.Random(3)
     bases = [dice.sample(range(60), 14) for _ in range(40)]
-    sets = {n: {str(t) for t in dice.choice(bases)[: dice.randint(8, 14)] + dice.sample(range(60), 2)} for n in range(400)}
+    sets = {
+        n: {str(t) for t in dice.choice(bases)[: dice.randint(8, 14)] + dice.sample(range(60), 2)} for n in range(400)
+    }
     sets |= {n: {"the", "same"} for n in range(400, 600)} | {600: set(), 601: set()}
     rows = [(n, [*tokens, *tokens], n % 3 == 0) for n, tokens in sets.items()] + [(602, None, False)]
     found = similar_partners(spark.createDataFrame(rows, "id long, tokens array<string>, is_target boolean")).collect()
@@ -111,7 +121,8 @@ def test_similar_partners_against_all_pairs(spark):
 def test_insert_unique_takes_the_first_row_of_each_new_key(spark):
     stored = spark.createDataFrame([("old", None), ("old", None)], "k string, t string")
     rows = [("old", None, "f", 1), ("new", None, "g", 1), ("new", None, "f", 9), ("old", "x", "f", 2)]
-    flagged = changes.insert_unique(stored, spark.createDataFrame(rows, "k string, t string, f string, n int"), "kt", "fn")
+    arrivals = spark.createDataFrame(rows, "k string, t string, f string, n int")
+    flagged = changes.insert_unique(stored, arrivals, ["k", "t"], ["f", "n"])
     assert rows_of(flagged.where("is_new"), "f", "n") == [("f", 2), ("f", 9)]
     assert flagged.count() == 4
 
@@ -128,7 +139,11 @@ def test_a_null_edit_never_clears_and_only_an_upsert_creates(spark):
 def test_columns_are_normalised_mapped_and_moved(spark):
     rows = shaping.normalize_headers(spark.createDataFrame([("7", "x", "y")], [" No. ", "Tail", "helper"]))
     mapped = shaping.conform(rows, record(number=LONG, tail=TEXT, absent=TEXT), {"number": "no."})
-    assert shaping.move_after(mapped, "number", ["absent"]).first().asDict() == {"number": 7, "absent": None, "tail": "x"}
+    assert shaping.move_after(mapped, "number", ["absent"]).first().asDict() == {
+        "number": 7,
+        "absent": None,
+        "tail": "x",
+    }
     assert shaping.move_after(mapped, "absent", ["tail", "number"]).columns == ["absent", "tail", "number"]
 
 

@@ -33,7 +33,11 @@ def test_no_forced_broadcast_single_task_or_python_step(spark, tiny_dir, capsys,
 def test_interruption_filters_and_columns_reach_the_source(spark, tiny_dir, capsys):
     rows = interruption_scan(spark, "", f"{tiny_dir}/interruptions.parquet", "VINDSKAR", date(2023, 3, 9))
     plan = plan_of(rows, capsys)
-    for pushed in ("EqualTo(record_type,INTER)", "EqualTo(airline_name,VINDSKAR)", "EqualTo(reference_month,2023-03-01)"):
+    for pushed in (
+        "EqualTo(record_type,INTER)",
+        "EqualTo(airline_name,VINDSKAR)",
+        "EqualTo(reference_month,2023-03-01)",
+    ):
         assert pushed in plan
     assert "airline_id" not in plan
 

@@ -25,13 +25,17 @@ def clean_tables(tmp_path):
     return write_tables(
         tmp_path / "tables",
         downtime_events=[
-            event("e1", header='<b>Pump</b><br>"leak",\r\n\\', chargeable=True, jira=" 007", start_date=date(2023, 3, 9)),
+            event(
+                "e1", header='<b>Pump</b><br>"leak",\r\n\\', chargeable=True, jira=" 007", start_date=date(2023, 3, 9)
+            ),
             event("e2", header="<i>Valve</i>"),
             event("e3", start_date=date(2023, 3, 2), airline="AIR"),
         ],
         fail_codes=[{"fail_code_id": name, "name": name} for name in "ABCD"],
         event_fail_codes=links("fail_code_id", e1="AB", e2="C", e3="D"),
-        root_codes=[{"root_code_id": "R", "name": "WEAR", "ata_chapter": "05", "supplier": {"supplier_id": "S", "name": "ACME"}}],
+        root_codes=[
+            {"root_code_id": "R", "name": "WEAR", "ata_chapter": "05", "supplier": {"supplier_id": "S", "name": "ACME"}}
+        ],
         event_root_codes=links("root_code_id", e1="R"),
         part_removals=[{"removal_id": f"r{n}", "name": f"P{n}", **removal} for n in (1, 2, 3)],
     )
@@ -42,7 +46,8 @@ def contents(store):
     tables = {name: store.read(entity.table) for name, entity in ENTITIES.items()}
     for kind in ("fail", "root"):
         code_id = f"{kind}_code_id"
-        tables[f"{kind}_link"] = tables[f"{kind}_link"].join(tables[f"{kind}_code"].select(code_id, "name"), code_id, "left").drop(code_id)
+        names = tables[f"{kind}_code"].select(code_id, "name")
+        tables[f"{kind}_link"] = tables[f"{kind}_link"].join(names, code_id, "left").drop(code_id)
     tables["root_code"] = tables["root_code"].withColumn("supplier", F.col("supplier.name"))
     return {
         name: rows_of(rows.withColumn(own_id, F.regexp_replace(own_id, r"-\w{32}$", "-new")))
@@ -94,7 +99,8 @@ def test_applying_a_sheet_once_and_then_again(spark, clean_tables):
 def test_replaying_uploads_equals_applying_them_one_by_one(spark, odd_dir):
     uploads = spark.read.parquet(f"{odd_dir}/review_rows.parquet")
     in_turn, at_once = trial_store(spark, odd_dir), trial_store(spark, odd_dir)
-    for name, _ in uploads.groupBy("source_file").agg(F.min("uploaded_at").alias("at")).orderBy("at", "source_file").collect():
+    first_seen = uploads.groupBy("source_file").agg(F.min("uploaded_at").alias("at"))
+    for name, _ in first_seen.orderBy("at", "source_file").collect():
         apply.apply_sheet(in_turn, uploads.where(F.col("source_file") == name))
     apply.replay_uploads(at_once, uploads)
     assert contents(at_once) == contents(in_turn)
@@ -139,7 +145,9 @@ def test_an_upload_may_move_columns_but_not_lose_one(spark, tmp_path):
 
 def test_change_batches_are_full_sparse_and_not_repeated(spark, clean_tables, tmp_path):
     store = Store(spark, str(tmp_path / "store"), clean_tables)
-    sheet = table(spark, "review_rows", upload("edits", *({"event_id": "e3", "fail_code__name": f"N{n}"} for n in range(7))))
+    sheet = table(
+        spark, "review_rows", upload("edits", *({"event_id": "e3", "fail_code__name": f"N{n}"} for n in range(7)))
+    )
     apply.write_change_batches(store, sheet, batch_size=2)
     batches = apply.write_change_batches(store, sheet, batch_size=3)
 
@@ -147,4 +155,5 @@ def test_change_batches_are_full_sparse_and_not_repeated(spark, clean_tables, tm
     assert rows_of(batches.where("entity = 'fail_code'").groupBy("batch").count()) == [(0, 3), (1, 3), (2, 1)]
     assert rows_of(batches.where("action = 'deleted'"), "record") == [('{"link_id":"e3D"}',)]
     inserted = [json.loads(row.record) for row in batches.where("action = 'inserted'").collect()]
-    assert {r["fail_code_id"] for r in inserted if "link_id" in r} == {r["fail_code_id"] for r in inserted if "name" in r}
+    linked = {record["fail_code_id"] for record in inserted if "link_id" in record}
+    assert linked == {record["fail_code_id"] for record in inserted if "name" in record}

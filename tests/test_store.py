@@ -4,8 +4,8 @@ import os
 
 import pytest
 
+from groundtime.runtime.scratch import checkpoint_root, materialize, materialize_all, scratch_scope
 from groundtime.schemas import SCHEMAS
-from groundtime.sources.scratch import checkpoint_root, materialize, materialize_all, scratch_scope
 from groundtime.sources.store import Store
 from groundtime.sources.tables import read_source
 from tests.builders import table, write_tables

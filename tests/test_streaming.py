@@ -71,7 +71,8 @@ def test_deliveries_in_waves_load_each_event_once_and_keep_all_rejects(spark, tm
     for number, wave in enumerate([WAVES[0], (RESENT, RESENT, *WAVES[1])]):
         write_table(tmp_path / "drop_files.parquet" / f"{number}.parquet", "drop_files", delivered(*wave))
         store = Store(spark, str(tmp_path / "store"), tables)
-        ingest_deliveries(store, stream_table(spark, str(tmp_path), "drop_files"), *inputs, RULES, None).awaitTermination()
+        arrivals = stream_table(spark, str(tmp_path), "drop_files")
+        ingest_deliveries(store, arrivals, *inputs, RULES, interval=None).awaitTermination()
     assert set(rows_of(loaded_rows(store), "source_file", "row_no")) == LOADED
     assert store.read("downtime_events").count() == 1 + len(LOADED)
     assert set(rows_of(open_rejects(store))) == REJECTS
@@ -86,7 +87,8 @@ def test_a_watched_folder_is_read_once_across_restarts(spark, tmp_path):
     for wave in WAVES:
         scenario.write_drop_zone(root, *wave)
         store = Store(spark, str(tmp_path / "store"), tables)
-        watch_folder(store, str(root), lambda: read_table(spark, tables, "interruptions"), RULES, None).awaitTermination()
+        job = watch_folder(store, str(root), lambda: read_table(spark, tables, "interruptions"), RULES, interval=None)
+        job.awaitTermination()
 
     assert rows_of(store.read("ingest_outcomes"), "source_file", "row_no", "outcome") == sorted(scenario.OUTCOMES)
     assert rows_of(open_rejects(store)) == sorted(REJECTS | {(path, "unreadable") for path in damaged})

@@ -1,20 +1,24 @@
 """Decoding and writing xlsx files, and listing the drop zone."""
 
+import html
 import io
+import re
 import zipfile
-from datetime import date
+from datetime import date, datetime, timedelta
 from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from groundtime.sources.dropzone import list_files
+from groundtime.sources.queries import workbook_scan
 from groundtime.sources.workbook_sink import write_workbooks
 from groundtime.sources.workbooks import decode_workbooks, read_workbooks
 from groundtime.sources.xlsx import Workbook, column_index, column_letters
 from tests.builders import put_file, raw_workbook, text_workbook
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize(
@@ -73,7 +77,9 @@ def test_damaged_files_give_an_error_and_no_rows(spark):
         "cut": good[:-40],
         "second sheet broken": raw_workbook({"A": "<row><c><v>1</v></c></row>", "Third": "<row><c>"}),
     }
-    files = spark.createDataFrame([*damaged.items(), ("good", good), ("rows", None)], "source_file string, content binary")
+    files = spark.createDataFrame(
+        [*damaged.items(), ("good", good), ("rows", None)], "source_file string, content binary"
+    )
     decoded = decode_workbooks(files, sheets=[0, "Third"])
     assert rows_of(decoded.sheet_rows) == [("good", 0, 1, "First", ["a"]), ("good", 2, 1, "Third", ["c"])]
     assert {row.source_file for row in decoded.unreadable.collect()} == set(damaged)
@@ -81,7 +87,9 @@ def test_damaged_files_give_an_error_and_no_rows(spark):
 
 def test_written_workbooks_read_back_exactly_in_the_fewest_files(spark, tmp_path, as_if_large):
     texts = ['<b>&amp; "x"', " a\r\nb\t", "Проверка 🔧", "\x00\x1f", "_x000D_", "_x000D\x01", "x" * 50_000]
-    rows = [(group, n, text, date(1890 + 5 * n, 1, 2), n > 2) for group in ("A/B", None, "") for n, text in enumerate(texts)]
+    rows = [
+        (group, n, text, date(1890 + 5 * n, 1, 2), n > 2) for group in ("A/B", None, "") for n, text in enumerate(texts)
+    ]
     table = spark.createDataFrame(rows[::-1], "g string, n int, t string, d date, f boolean")
     folder = tmp_path / "out put"
     files = write_workbooks(table, str(folder), ["n", "t", "d", "f"], ["g"], ["n"], rows_per_workbook=3)
@@ -102,3 +110,43 @@ def test_listing_finds_empty_hidden_and_oddly_named_files_at_any_depth(spark, tm
         put_file(tmp_path / "2020" / "1", name, b"x" * size)
     assert dict(rows_of(list_files(spark, f"{tmp_path}/2020/1/"), "source_file", "size_bytes")) == sizes
     assert list_files(spark, f"{tmp_path}/absent").isEmpty()
+
+
+def naive_rows(content):
+    """A second reading of a delivered workbook, by pattern matching, for the seven cell styles that they use."""
+    package = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: package.read(name).decode() for name in package.namelist()}
+
+    def text_of(xml):
+        return html.unescape("".join(re.findall("<[tv](?: [^>]*)?>([^<]*)", xml)))
+
+    def shown(attributes, xml):
+        value = text_of(xml)
+        if 't="s"' in attributes:
+            return text_of(parts["xl/sharedStrings.xml"].split("<si>")[int(value) + 1])
+        if 't="b"' in attributes:
+            return str(value == "1")
+        if re.search('s="[123]"', attributes):
+            return str(datetime(1899, 12, 30) + timedelta(seconds=round(float(value) * 86_400)))
+        if re.search('s="[45]"', attributes):
+            minutes, seconds = divmod(round(float(value) * 86_400), 60)
+            return f"{minutes // 60}:{minutes % 60:02}:{seconds:02}"
+        return value
+
+    members = dict(re.findall('Id="(.*?)".*?Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"]))
+    for index, (name, link) in enumerate(re.findall('<sheet name="(.*?)".*?r:id="(.*?)"', parts["xl/workbook.xml"])):
+        for row_no, xml in re.findall(r'(?s)<row r="(\d+)">(.*?)</row>', parts[f"xl/{members[link]}"]):
+            filled = re.findall(r'(?s)<c r="([A-Z])\d+"([^>/]*)>(.*?)</c>', xml)
+            if cells := {ord(letter) - ord("A"): shown(*cell) for letter, *cell in filled}:
+                yield index, int(row_no), html.unescape(name), [cells.get(n) for n in range(max(cells) + 1)]
+
+
+def test_delivered_workbooks_agree_with_a_naive_reading(spark, small_dir):
+    expected = [
+        (file["source_file"], *row)
+        for file in pq.read_table(f"{small_dir}/drop_files.parquet").to_pylist()
+        if zipfile.is_zipfile(io.BytesIO(file["content"] or b""))
+        for row in naive_rows(file["content"])
+    ]
+    assert expected
+    assert_same_rows(workbook_scan(spark, small_dir).collect(), expected)
