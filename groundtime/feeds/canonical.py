@@ -1,6 +1,6 @@
 """Canonical events: one schema for all feeds, enriched with matches and cause shares."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,12 +43,15 @@ def _assemble(events: DataFrame, details: list[DataFrame], feeds: Feeds) -> Data
     return joined.withColumns(absent).withColumns(finished).select(*CANONICAL_FIELDS, "report_row_no")
 
 
-def _from_sheets(sheet_rows: DataFrame, feeds: Feeds, files: DataFrame | None) -> dict[str, DataFrame]:
-    """The ``events`` of the event sheets and, if any feed has them, their ``blocks``."""
-    found = {"events": event_rows(sheet_rows, feeds, files)}
+def _from_sheets(
+    sheet_rows: DataFrame, feeds: Feeds, files: DataFrame | None, with_reports: bool
+) -> Iterator[tuple[str, DataFrame]]:
+    """The ``events`` in the sheets and, where any feed has them, their ``blocks`` and pilot ``reports``."""
     if feeds.having(HAS_BLOCKS):
-        found["blocks"] = block_totals(cause_rows(sheet_rows, feeds, files))
-    return found
+        yield "blocks", block_totals(cause_rows(sheet_rows, feeds, files))
+    yield "events", event_rows(sheet_rows, feeds, files)
+    if with_reports and feeds.having(PILOT_REPORTS):
+        yield "reports", pilot_reports(sheet_rows, feeds)
 
 
 def _matched_afresh(
@@ -59,12 +62,9 @@ def _matched_afresh(
     find_problems: Matcher,
     find_reports: Matcher,
 ) -> DataFrame:
-    parts = _from_sheets(sheet_rows, feeds, files)
-    if feeds.having(PILOT_REPORTS):
-        parts["reports"] = pilot_reports(sheet_rows, feeds)
-    if interruptions is not None or "reports" in parts:
-        # Each kind of match reads the events again, but only their few key columns.
-        parts = materialize_all(parts)
+    found = _from_sheets(sheet_rows, feeds, files, with_reports=True)
+    # Each kind of match reads the events again, but from a written table only their few key columns.
+    parts = materialize_all(found) if interruptions is not None or feeds.having(PILOT_REPORTS) else dict(found)
     events = parts.pop("events")
     if interruptions is not None:
         parts["problems"] = find_problems(events, interruptions, feeds).select(*ROW_ID, "problem_id")
@@ -75,7 +75,7 @@ def _matched_afresh(
 
 
 def _matched_as_saved(sheet_rows: DataFrame, saved: MatchTables, feeds: Feeds, files: DataFrame | None) -> DataFrame:
-    parts = _from_sheets(sheet_rows, feeds, files)
+    parts = dict(_from_sheets(sheet_rows, feeds, files, with_reports=False))
     problems = saved.interruptions.groupBy(ROW_ID).agg(F.min("match_id").alias("problem_id"))
     reports = saved.pilot_reports.select(*ROW_ID, "match_id", "matched_description", "matched_action")
     topmost = keep_first(reports.toDF(*ROW_ID, *_REPORT_DETAILS), ROW_ID, ["report_row_no"])

@@ -68,14 +68,14 @@ def upsert_by_key(stored: DataFrame, edits: DataFrame, key: str) -> DataFrame:
     return _write_values(joined, values, action).drop("_stored")
 
 
-def delete_by_id(stored: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is not in ``doomed``."""
-    return lookup(stored, doomed.select(*keys).distinct(), keys, "left_anti").select(stored.columns)
+def without_keys(stored: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is not in ``unwanted``."""
+    return lookup(stored, unwanted.select(*keys).distinct(), keys, "left_anti").select(stored.columns)
 
 
 def replace_by_key(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored table with whole rows replaced or added."""
-    return delete_by_id(stored, rows, keys).unionByName(rows)
+    return without_keys(stored, rows, keys).unionByName(rows)
 
 
 def children_of(children: DataFrame, parents: DataFrame, parent_key: str) -> DataFrame:

@@ -34,6 +34,9 @@ def lookup(
     Rows with a null key match nothing unless ``nulls_match`` is set. ``spread_nulls_by`` names columns
     that tell such rows apart, so that they do not all land in one partition.
     """
+    own_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if mismatched := [key for key in keys if own_types[key] != table_types[key]]:
+        raise TypeError(f"Keys of different types would hash differently: {', '.join(mismatched)}.")
     if nulls_match:
         packed = F.struct(*keys)
         table = table.withColumn("_key", packed).drop(*keys)

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructField, StructType
 LEVEL_SEPARATOR = "__"
 
 
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -24,18 +25,14 @@ def conform(rows: DataFrame, schema: StructType, sources: Mapping[str, str] | No
 
     ``sources`` names the input column of each field that is called differently there.
     """
-    present = {field.name: field.dataType for field in rows.schema}
-    if not sources and list(present.items()) == [(field.name, field.dataType) for field in schema]:
-        return rows
+    present = set(rows.columns)
 
-    def column(field: StructField) -> Column:
+    def column(field: StructField) -> str:
         source = (sources or {}).get(field.name, field.name)
-        value = _quoted(source) if source in present else F.lit(None)
-        if present.get(source) != field.dataType:
-            value = value.cast(field.dataType.simpleString())
-        return value.alias(field.name)
+        value = _quoted(source) if source in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
 
-    return rows.select(*map(column, schema))
+    return rows.selectExpr(*map(column, schema))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -55,7 +52,8 @@ def flatten(rows: DataFrame, drop: Collection[str] = ("attributes",)) -> DataFra
         for inner in field.dataType:
             yield from leaves(inner, value[inner.name], f"{path}{LEVEL_SEPARATOR}{inner.name}")
 
-    return rows.select(*(leaf for field in rows.schema for leaf in leaves(field, _quoted(field.name), field.name)))
+    per_column = (leaves(field, F.col(_quoted(field.name)), field.name) for field in rows.schema)
+    return rows.select(*chain.from_iterable(per_column))
 
 
 def extract_child(rows: DataFrame, child: str, keep: Sequence[str]) -> DataFrame:

@@ -4,8 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first
@@ -17,7 +18,13 @@ BANDS = 48
 HASHES_PER_BAND = 6
 
 
-def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))
+
+
+def _with_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each set's MinHash ``bands``, and a 128-bit ``parity`` map in which every token flips one bit."""
     random = np.random.default_rng(0)
     multipliers, offsets = random.integers(1 << 64, size=(2, BANDS, HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
     for batch in batches:
@@ -27,24 +34,37 @@ def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.zeros((batch.num_rows, BANDS), np.uint64)
         for (band, slot), multiplier in np.ndenumerate(multipliers):
             bands[:, band] += np.minimum.reduceat(tokens * multiplier + offsets[band, slot], starts)
-        edges = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
-        yield batch.append_column("bands", pa.ListArray.from_arrays(edges, bands.ravel().view(np.int64)))
+        bits, in_upper_half = np.uint64(1) << (tokens % 64), tokens % 128 >= 64
+        parity = np.bitwise_xor.reduceat(np.column_stack([bits * in_upper_half, bits * ~in_upper_half]), starts)
+        yield batch.append_column("bands", _as_lists(bands)).append_column("parity", _as_lists(parity))
+
+
+def _buckets(sets: DataFrame, role: str) -> DataFrame:
+    return sets.select(
+        F.col("id").alias(role),
+        F.array_size("tokens").alias(f"{role}_size"),
+        F.col("parity").alias(f"{role}_parity"),
+        F.explode("bands").alias("bucket"),
+    )
 
 
-def _buckets(sets: DataFrame, name: str) -> DataFrame:
-    return sets.select(F.col("id").alias(name), F.explode("bands").alias("bucket"))
+def _could_reach(threshold: float) -> Column:
+    """An exact bound: two sets differ in at least as many tokens as their parity maps do in bits."""
+    upper, lower = (F.bit_count(F.get("probe_parity", n).bitwiseXOR(F.get("partner_parity", n))) for n in (0, 1))
+    sizes = F.col("probe_size") + F.col("partner_size")
+    return upper + lower <= sizes * ((1 - threshold) / (1 + threshold) + 1e-9)
 
 
-def _best_partners(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Check candidate pairs exactly, and keep each probe's most similar partner if it is similar enough."""
+def _best_partners(neighbours: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Each probe's most similar partner, if it is similar enough. The bound is tested inside the bucket join."""
+    pairs = neighbours.where(_could_reach(threshold)).select("probe", "partner").distinct()
     tokens = sets.select("id", "tokens")
-    shared, sizes = F.array_size(F.array_intersect("own", "theirs")), F.array_size("own") + F.array_size("theirs")
+    shared = F.array_size(F.array_intersect("own", "theirs"))
+    similarity = shared / (F.array_size("own") + F.array_size("theirs") - shared)
     scored = (
         pairs.join(tokens.toDF("partner", "theirs"), "partner")
         .join(tokens.toDF("probe", "own"), "probe")
-        # The threshold solved for the overlap, so that a failing pair is intersected only once.
-        .where(shared >= F.floor(sizes * (threshold / (1 + threshold))))
-        .select("probe", "partner", (shared / (sizes - shared)).alias("similarity"))
+        .select("probe", "partner", similarity.alias("similarity"))
     )
     return keep_first(scored, ["probe"], [-F.col("similarity"), "partner"]).where(F.col("similarity") >= threshold)
 
@@ -57,22 +77,23 @@ def similar_partners(rows: DataFrame, threshold: float = 0.7) -> DataFrame:
 
     Copies of a set are searched once. Since any partner will do, a set first tries one member of each
     of its buckets, which settles nearly all sets in crowded buckets. Only those still without a partner
-    go on to the remaining members.
+    go on to the remaining members, and a pair leaves the join only if its sketches allow a match.
     """
     as_set = F.sort_array(F.array_distinct(F.transform("tokens", lambda token: F.xxhash64(token))))
     rows = materialize(rows.withColumn("tokens", as_set)).where(F.array_size("tokens") > 0)
-    distinct = rows.groupBy("is_target", "tokens").agg(F.min("id").alias("id"))
-    schema = f"is_target boolean, tokens array<long>, id {rows.schema['id'].dataType.simpleString()}, bands array<long>"
-    sets = materialize(map_in_arrow(distinct, _with_bands, schema))
+    # The leading hash spares the aggregation's sort from comparing whole sets.
+    distinct = rows.groupBy(F.xxhash64("tokens").alias("hash"), "is_target", "tokens").agg(F.min("id").alias("id"))
+    schema = StructType([*distinct.schema]).add("bands", ArrayType(LongType())).add("parity", ArrayType(LongType()))
+    sets = materialize(map_in_arrow(distinct, _with_sketches, schema))
     probes, members = sets.where(~F.col("is_target")), _buckets(sets.where("is_target"), "partner")
 
     delegates = keep_first(members, ["bucket"], [F.xxhash64("bucket", "partner")])
-    first_pairs = lookup(_buckets(probes, "probe"), delegates, ["bucket"], "inner")
-    settled = materialize(_best_partners(first_pairs.select("probe", "partner").distinct(), sets, threshold))
+    first_tries = lookup(_buckets(probes, "probe"), delegates, ["bucket"], "inner")
+    settled = materialize(_best_partners(first_tries, sets, threshold))
 
     unsettled = probes.join(settled.withColumnRenamed("probe", "id"), "id", "left_anti")
-    other_pairs = _buckets(unsettled, "probe").join(members, "bucket")
-    found = settled.unionByName(_best_partners(other_pairs.select("probe", "partner").distinct(), sets, threshold))
+    other_tries = _buckets(unsettled, "probe").join(members, "bucket")
+    found = settled.unionByName(_best_partners(other_tries, sets, threshold))
 
     per_set = found.join(probes.select(F.col("id").alias("probe"), "tokens"), "probe")
     return lookup(rows.where(~F.col("is_target")), per_set, ["tokens"], "inner").select("id", "partner", "similarity")

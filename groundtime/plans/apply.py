@@ -67,7 +67,7 @@ def apply_entities(store: Store, review_rows: DataFrame, entities: Sequence[str]
     A link needs its code to be applied with it, and a root code its supplier.
     """
     sync = _sync(store, Edits(review_rows))
-    outcomes = materialize_all({entity: sync.outcome(entity) for entity in entities})
+    outcomes = materialize_all((entity, sync.outcome(entity)) for entity in entities)
     _publish(store, _surviving(outcomes), audited=None)
     return outcomes
 

@@ -21,7 +21,7 @@ from groundtime.feeds.spec import Feeds
 from groundtime.functions.identifiers import new_id
 from groundtime.functions.numbers import total
 from groundtime.functions.text import compose
-from groundtime.operators.changes import delete_by_id, insert_unique
+from groundtime.operators.changes import insert_unique, without_keys
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.operators.shaping import union_all
@@ -71,7 +71,11 @@ class Deliveries:
     def from_folder(cls, spark: SparkSession, root: str, arrivals: DataFrame | None = None) -> "Deliveries":
         """The workbooks below ``root``, or only the ``arrivals`` among them. They are never changed."""
         files = materialize(list_files(spark, root) if arrivals is None else arrivals)
-        return cls(files, lambda wanted: read_workbooks(root, wanted).sheet_rows, True, arrivals is None)
+
+        def decode(wanted: DataFrame) -> DataFrame:
+            return read_workbooks(root, files.join(wanted, "source_file", "left_semi")).sheet_rows
+
+        return cls(files, decode, must_have_rows=True, is_whole_zone=arrivals is None)
 
 
 class StagedRun(NamedTuple):
@@ -188,8 +192,8 @@ def complete_run(run: StagedRun, run_at: datetime | None = None, marks: Marks |
     rejects = ledger = _rejects(run)
     quarantine = unusable_files(run.files)
     if not run.deliveries.is_whole_zone:
-        ledger = delete_by_id(open_rejects(store), run.files, ["source_file"]).unionByName(rejects)
-        quarantine = delete_by_id(store.read("quarantined_files"), run.files, ["source_file"]).unionByName(quarantine)
+        ledger = without_keys(open_rejects(store), run.files, ["source_file"]).unionByName(rejects)
+        quarantine = without_keys(store.read("quarantined_files"), run.files, ["source_file"]).unionByName(quarantine)
     logged_at = F.lit((run_at or datetime.now()).isoformat()).cast("timestamp_ntz")
     summary = summarise_run(run.outcomes, rejects, run.rules.feeds).withColumn("run_at", logged_at)
     side_by_side(

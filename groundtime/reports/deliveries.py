@@ -96,7 +96,7 @@ def unresolved_registrations(events: DataFrame, aircraft: DataFrame) -> DataFram
         .groupBy("registration")
         .agg(F.count("*").alias("event_rows"), F.count_distinct("source_file").alias("files"), *_month_bounds())
     )
-    unknown = seen.join(aircraft, "registration", "left_anti")
+    unknown = seen.join(aircraft.select("registration").distinct(), "registration", "left_anti")
     likely = aircraft.groupBy(loose).agg(F.min("aircraft_id").alias("likely_aircraft_id")).where(F.col("loose") != "")
     return lookup(unknown.select("*", loose), likely, ["loose"]).drop("loose")
 

@@ -111,7 +111,7 @@ class Sync:
 
     def delta(self) -> "Delta":
         """Compute the records that change, for all entities at once."""
-        return Delta(materialize_all({name: self.outcome(name).where(F.col("action") != KEPT) for name in ENTITIES}))
+        return Delta(materialize_all((name, self.outcome(name).where(F.col("action") != KEPT)) for name in ENTITIES))
 
     def _with_new_ids(self, records: DataFrame, entity: str) -> DataFrame:
         """Fill the entity's id column in the inserted rows that have none."""

@@ -28,20 +28,20 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._child(name))
 
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a small text file appear all at once. An existing one is never replaced."""
+    def create_file(self, name: str, content: bytes) -> None:
+        """Make a small file appear all at once. An existing one is never replaced."""
         pending = self._child(f".{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._files.rename(pending, self._child(name)):

@@ -6,8 +6,8 @@ plan from its true size, none of which a cache offers.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.runtime.folders import OwnFolder
 
+_MOST_AT_ONCE = 12
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
@@ -59,14 +60,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _start(pool: ThreadPoolExecutor, spark: SparkSession, step: Callable[[], Any]) -> Future:
+    """Run a step in the caller's scratch scope and Spark job group, so that cancelling the job reaches it."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
+        running = [_start(pool, spark, step) for step in steps]
+    return [step.result() for step in running]
 
 
-def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """``materialize`` several independent tables at the same time."""
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, side_by_side(spark, *(partial(materialize, rows) for rows in tables.values()))))
+def materialize_all(named_tables: Iterable[tuple[str, DataFrame]]) -> dict[str, DataFrame]:
+    """``materialize`` independent tables at the same time. Each starts as soon as the iterable yields it."""
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
+        running = {name: _start(pool, rows.sparkSession, partial(materialize, rows)) for name, rows in named_tables}
+    return {name: table.result() for name, table in running.items()}

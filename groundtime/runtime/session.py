@@ -22,6 +22,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting where the smaller side of a join turns out to have small partitions.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A file stream otherwise looks up each new file in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # Adaptive execution describes the plan again after every stage.
     "spark.sql.ui.explainMode": "simple",
 }

@@ -1,10 +1,10 @@
 """Support for the few steps that run Python inside tasks: listing, decoding and writing workbooks."""
 
-import os
+import io
 import re
-import tempfile
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from math import ceil
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from groundtime.runtime.folders import Folder
+from groundtime.runtime.scratch import scratch_folder
+
 ArrowStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _PACKAGE = Path(__file__).parents[1]
@@ -28,12 +31,13 @@ def _ship_package(spark: SparkSession) -> None:
     with _shipping:
         if context in _shipped_to or not _PACKAGE.is_dir():
             return
-        # Spark serves the archive to executors from this process, so it needs no shared folder.
-        archive = os.path.join(tempfile.mkdtemp(prefix="groundtime-"), f"{_PACKAGE.name}.zip")
+        archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w") as modules:
             for module in _PACKAGE.rglob("*.py"):
                 modules.write(module, module.relative_to(_PACKAGE.parent))
-        context.addPyFile(archive)
+        folder = Folder(spark, scratch_folder(spark, "code"))
+        folder.create_file(f"{_PACKAGE.name}.zip", archive.getvalue())
+        context.addPyFile(f"{folder.location}/{_PACKAGE.name}.zip")
         _shipped_to.add(context)
 
 
@@ -43,11 +47,15 @@ def map_in_arrow(rows: DataFrame, step: ArrowStep, schema: StructType | str) ->
     return rows.mapInArrow(step, schema)
 
 
-def over_all_cores(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
-    """Deal rows out evenly, or by ``keys``, for a step that costs far more than their size suggests."""
-    partitions = max(rows.sparkSession.sparkContext.defaultParallelism, min_tasks)
-    # Spark drops a shuffle on plain keys that the rows already have, and then merges the small partitions.
-    return rows.repartition(partitions, F.xxhash64(*keys)) if keys else rows.repartition(partitions)
+def over_all_cores(rows: DataFrame, keys: Sequence[str], piece: str | None = None, min_tasks: int = 1) -> DataFrame:
+    """Deal rows out by key, for a step that costs far more than their size suggests to adaptive execution.
+
+    ``piece`` names a column that numbers the pieces of a large key. Each goes to a different task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(ceil(min_tasks / cores), 1)
+    task = F.hash(F.lit(0), *keys).cast("long") + (F.col(piece) if piece else 0)
+    return rows.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int"))
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:

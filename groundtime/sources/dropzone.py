@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.paths import file_key, file_name, reference_month
+from groundtime.operators.changes import without_keys
 from groundtime.operators.shaping import conform, union_all
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.workers import map_in_arrow, open_location, over_all_cores
@@ -95,7 +96,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     entries = map_in_arrow(top, partial(_expand, location=location, levels=2), _ENTRY)
     for levels in (2, None):
         step = partial(_expand, location=location, levels=levels)
-        entries = map_in_arrow(over_all_cores(entries, "source_file"), step, _ENTRY)
+        entries = map_in_arrow(over_all_cores(entries, ["source_file"]), step, _ENTRY)
     return entries
 
 
@@ -130,4 +131,4 @@ def files_for_run(files: DataFrame, rejects: DataFrame, window: RunWindow) -> Da
 
 def not_in_history(files: DataFrame, history: DataFrame) -> DataFrame:
     """The files, with their ``file_key``, whose key no earlier run has recorded."""
-    return files.withColumn("file_key", file_key(F.col("source_file"))).join(history, "file_key", "left_anti")
+    return without_keys(files.withColumn("file_key", file_key(F.col("source_file"))), history, ["file_key"])

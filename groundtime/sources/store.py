@@ -77,7 +77,7 @@ class Store:
             numbers = (name.removesuffix(".json") for name in self._versions.names())
             version = max((int(number) for number in numbers if number.isdigit()), default=0)
         if version != self.version:
-            published = json.loads(self._versions.read_text(_version_file(version)))
+            published = json.loads(self._versions.read_file(_version_file(version)))
             self.version, self.folders, self.marks = version, published["folders"], published["marks"]
 
     def has(self, table: str) -> bool:
@@ -98,7 +98,7 @@ class Store:
         ``marks`` are saved in the same step, which lets a job note what it has finished.
         """
         published = {"folders": draft.folders, "marks": {**self.marks, **(marks or {})}}
-        self._versions.create_text(_version_file(draft.version), json.dumps(published, indent=1))
+        self._versions.create_file(_version_file(draft.version), json.dumps(published, indent=1).encode())
         self.version, self.folders, self.marks = draft.version, dict(draft.folders), published["marks"]
 
 

@@ -75,7 +75,7 @@ def write_workbooks(
     """Write ``columns`` into the fewest workbooks that hold each group, with rows ascending by ``order``.
 
     The workbooks of a large group are written by different tasks. Each appears under its final name only
-    when complete, so a repeated task leaves the same files. Returns each ``source_file`` with its group.
+    when complete, so a repeated task leaves the same files. Returns each file's name, size and group.
     """
     location = Folder(rows.sparkSession, folder).location
     header = _header_xml(columns)
@@ -83,10 +83,11 @@ def write_workbooks(
     cells = (_cell_xml(rows.schema[name], column_letters(index), line) for index, name in enumerate(columns))
     chunks = chunk_by_range(rows, groups, order)
     placed = number_rows(chunks, groups, order, "_position").withColumns(
-        {"_file": _file_name(groups, F.floor(position / rows_per_workbook)), "_line": position % rows_per_workbook + 2}
+        {"_part": F.floor(position / rows_per_workbook), "_line": position % rows_per_workbook + 2}
     )
     rendered = (
-        over_all_cores(placed, "_file", min_tasks=chunks.count() // _ROWS_PER_TASK)
+        over_all_cores(placed, groups, piece="_part", min_tasks=chunks.count() // _ROWS_PER_TASK)
+        .withColumn("_file", _file_name(groups, F.col("_part")))
         .sortWithinPartitions("_file", "_line")
         .select(
             "_file",
@@ -107,9 +108,10 @@ def write_workbooks(
             pending = f"{base}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(pending) as stream:
                 write_workbook(stream, chain([header, first_xml], map(itemgetter(1), own_lines)))
+                size = stream.tell()
             file_system.move(pending, f"{base}/{name}")
-            yield pa.record_batch({"source_file": [name], "group": pa.array([group])})
+            yield pa.record_batch({"source_file": [name], "size_bytes": [size], "group": pa.array([group])})
 
     group_type = rendered.schema["_group"].dataType.simpleString()
-    written = map_in_arrow(rendered, step, f"source_file string, group {group_type}")
-    return materialize(written.select("source_file", "group.*"))
+    written = map_in_arrow(rendered, step, f"source_file string, size_bytes long, group {group_type}")
+    return materialize(written.select("source_file", "size_bytes", "group.*"))

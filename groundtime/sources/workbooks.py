@@ -1,4 +1,8 @@
-"""Decoding xlsx workbooks into sheet rows. A workbook cannot be split, so tasks share out the files."""
+"""Decoding xlsx workbooks into sheet rows.
+
+Tasks share out the files. A compressed sheet cannot be entered midway, so for a large workbook several
+tasks each inflate it, which is cheap, and parse only their share of its rows.
+"""
 
 from collections.abc import Callable, Collection, Iterator
 from itertools import batched
@@ -8,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundtime.functions.numbers import total
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import materialize
 from groundtime.runtime.workers import map_in_arrow, open_location, over_all_cores
-from groundtime.sources.xlsx import Workbook
+from groundtime.sources.xlsx import Share, Workbook
 
 # Tabs by name or position; None means all of them.
 Sheets = Collection[str | int] | None
@@ -19,7 +24,12 @@ Sheets = Collection[str | int] | None
 _DECODED = "source_file string, sheet_index int, row_no long, sheet string, cells array<string>, error string"
 _ROW_TYPES = (pa.string(), pa.int32(), pa.int64(), pa.string(), pa.list_(pa.string()), pa.string())
 _ROWS_PER_BATCH = 2048
-_FILES_PER_TASK = 500
+# Workbooks are compressed about tenfold, so this is some ten seconds of parsing.
+_BYTES_PER_TASK = 8 << 20
+_OPENING_COST_BYTES = 4 << 10
+_BYTES_PER_SHARE = 2 << 20
+# Every share inflates the whole file, so more of them would stop paying off.
+_MOST_SHARES = 8
 
 
 class Decoded(NamedTuple):
@@ -34,11 +44,11 @@ def _batch(rows: tuple[tuple, ...]) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["source_file", "sheet_index", "row_no", "sheet", "cells", "error"])
 
 
-def _file_rows(name: str, content: bytes, sheets: Sheets) -> Iterator[tuple]:
+def _file_rows(name: str, content: bytes, sheets: Sheets, share: Share) -> Iterator[tuple]:
     """A file's rows. If it turns out to be damaged, a last one has the error and the row number reached."""
     row_no = None
     try:
-        for sheet_index, row_no, sheet, cells in Workbook(content).rows(sheets):
+        for sheet_index, row_no, sheet, cells in Workbook(content).rows(sheets, share):
             yield name, sheet_index, row_no, sheet, cells, None
     except MemoryError:
         raise
@@ -47,19 +57,30 @@ def _file_rows(name: str, content: bytes, sheets: Sheets) -> Iterator[tuple]:
         yield name, None, row_no, None, None, f"{type(error).__name__}: {error}"
 
 
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """One row per share of a file, over as many tasks as the total size calls for."""
+    size = F.col("size_bytes").cast("long")
+    (work,) = files.agg(total(size + _OPENING_COST_BYTES)).first()
+    shares = files.withColumn("shares", F.least(F.floor(size / _BYTES_PER_SHARE) + 1, F.lit(_MOST_SHARES)))
+    each = shares.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    return over_all_cores(each, ["source_file"], piece="share", min_tasks=work // _BYTES_PER_TASK)
+
+
 def _decode(files: DataFrame, contents: Callable[[pa.RecordBatch], Iterator[bytes]], sheets: Sheets) -> Decoded:
+    def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for file, content in zip(batch.select(["source_file", "share", "shares"]).to_pylist(), contents(batch)):
+                yield from _file_rows(file["source_file"], content, sheets, Share(file["share"], file["shares"]))
+
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named = (pair for batch in batches for pair in zip(batch["source_file"].to_pylist(), contents(batch)))
-        rows = (row for name, content in named for row in _file_rows(name, content, sheets))
-        return map(_batch, batched(rows, _ROWS_PER_BATCH))
+        return map(_batch, batched(rows_in(batches), _ROWS_PER_BATCH))
 
-    spread = over_all_cores(files, min_tasks=files.count() // _FILES_PER_TASK)
-    decoded = materialize(map_in_arrow(spread, step, _DECODED))
+    decoded = materialize(map_in_arrow(_dealt_out(files), step, _DECODED))
     rows, failures = decoded.where(F.isnull("error")).drop("error"), decoded.where(F.isnotnull("error"))
     # Rows are passed on as they are parsed, so a file that is damaged further in has some to take back.
     if not failures.where(F.isnotnull("row_no")).isEmpty():
         rows = rows.join(failures, "source_file", "left_anti")
-    return Decoded(rows, failures.select("source_file", "error"))
+    return Decoded(rows, failures.groupBy("source_file").agg(F.min("error").alias("error")))
 
 
 def decode_workbooks(files: DataFrame, sheets: Sheets = None) -> Decoded:
@@ -68,12 +89,14 @@ def decode_workbooks(files: DataFrame, sheets: Sheets = None) -> Decoded:
     Dates become ``yyyy-MM-dd HH:mm:ss``, times ``H:mm:ss`` and booleans ``True`` or ``False``. Other
     numbers keep their stored digits.
     """
-    with_content = files.where(F.isnotnull("content")).select("source_file", "content")
+    with_content = files.where(F.isnotnull("content")).select(
+        "source_file", "content", F.length("content").alias("size_bytes")
+    )
     return _decode(with_content, lambda batch: (content.as_py() for content in batch["content"]), sheets)
 
 
 def read_workbooks(root: str, files: DataFrame, sheets: Sheets = None) -> Decoded:
-    """Decode the files at each ``source_file`` below ``root``. Only paths are shuffled, and no others are opened."""
+    """Decode ``files``, given by ``source_file`` below ``root`` and ``size_bytes``. No others are opened."""
     location = Folder(files.sparkSession, root).location
 
     def contents(batch: pa.RecordBatch) -> Iterator[bytes]:
@@ -86,4 +109,4 @@ def read_workbooks(root: str, files: DataFrame, sheets: Sheets = None) -> Decode
                 # Withdrawn since it was listed. Other I/O errors fail the task, so that Spark retries it.
                 yield b""
 
-    return _decode(files.select("source_file"), contents, sheets)
+    return _decode(files.select("source_file", "size_bytes"), contents, sheets)

@@ -7,14 +7,17 @@ import zipfile
 from collections.abc import Callable, Collection, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import cache, partial
-from typing import BinaryIO
+from itertools import batched
+from typing import BinaryIO, NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 # The built-in number formats of ECMA-376 that show a date, and those that show only a time.
 DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58])
 TIME_FORMAT_IDS = frozenset([18, 19, 20, 21, 32, 33, 45, 46, 47])
 
-_READ_BYTES = 1 << 13
+_READ_BYTES = 1 << 14
+_ROWS_PER_RUN = 1_000
+_ROW_NUMBER = re.compile(rb'\s*<row r="(\d+)"')
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]|general')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
@@ -92,10 +95,46 @@ def _number_display(format_id: int, code: str | None, from_1904: bool) -> Callab
     return _show_time if shows_clock else str
 
 
+def _encode(markup: str) -> bytes:
+    """UTF-8, with the characters that XML forbids in the ``_xHHHH_`` form that spreadsheets use for them."""
+    if "_x" in markup or not markup.isprintable():
+        markup = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", markup)
+    return markup.encode()
+
+
 def _unescape(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
+class Share(NamedTuple):
+    """Every ``of``-th run of rows in a workbook, so that several tasks can decode a large one."""
+
+    number: int = 0
+    of: int = 1
+
+    def owns(self, row_no: int) -> bool:
+        """Whether a row belongs to this share."""
+        return row_no // _ROWS_PER_RUN % self.of == self.number
+
+    def thin_out(self, chunks: Iterable[bytes]) -> Iterator[bytes]:
+        """Replace stretches that plainly hold only other shares' rows by one empty row, to spare the parser."""
+        rest = b""
+        for chunk in chunks:
+            rows, closing, rest = (rest + chunk).rpartition(b"</row>")
+            first, last = (_ROW_NUMBER.match(rows, start) for start in (0, rows.rfind(b"<row")))
+            if not closing:
+                yield rest
+                rest = b""
+            elif first and last and self._skips(int(first[1]), int(last[1])) and b"CDATA" not in rows:
+                yield b'<row r="%s"/>' % last[1]
+            else:
+                yield rows + closing
+        yield rest
+
+    def _skips(self, first: int, last: int) -> bool:
+        return first // _ROWS_PER_RUN == last // _ROWS_PER_RUN and not self.owns(first)
+
+
 class Workbook:
     """An xlsx file in memory. Its sheets are parsed as streams, one row at a time."""
 
@@ -118,15 +157,17 @@ class Workbook:
         from_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iterfind("{*}workbookPr"))
         self._displays = self._read_styles(parts["styles"], from_1904) if "styles" in parts else {}
 
-    def rows(self, sheets: Collection[str | int] | None = None) -> Iterator[tuple[int, int, str, list[str | None]]]:
+    def rows(
+        self, sheets: Collection[str | int] | None = None, share: Share = Share()
+    ) -> Iterator[tuple[int, int, str, list[str | None]]]:
         """Tab position, row number, tab name and cell texts of each row with a value, in the chosen sheets."""
         for position, (name, part) in enumerate(self._tabs):
             if sheets is not None and name not in sheets and position not in sheets:
                 continue
             row_no = 0
-            for row in self._stream(part, "*/{*}sheetData"):
+            for row in self._stream(part, "*/{*}sheetData", share):
                 row_no = int(row.get("r", row_no + 1))
-                if cells := self._cells(row):
+                if share.owns(row_no) and (cells := self._cells(row)):
                     yield position, row_no, name, cells
 
     def _relations(self, part: str) -> dict[str, tuple[str, str]]:
@@ -146,12 +187,12 @@ class Workbook:
         formats = (style.get("numFmtId", "0") for style in styles.iterfind("{*}cellXfs/{*}xf"))
         return {str(style): _number_display(int(id_), codes.get(id_), from_1904) for style, id_ in enumerate(formats)}
 
-    def _stream(self, part: str, container: str) -> Iterator[Element]:
+    def _stream(self, part: str, container: str, share: Share = Share()) -> Iterator[Element]:
         """The children of the element at the path ``container``, each dropped once it has been used."""
         builder = TreeBuilder()
         document, parser = builder.start("document", {}), XMLParser(target=builder)
         with self._package.open(part) as xml:
-            while chunk := xml.read(_READ_BYTES):
+            for chunk in share.thin_out(iter(partial(xml.read, _READ_BYTES), b"")):
                 parser.feed(chunk)
                 for parent in document.findall(container):
                     # The last child may still be incomplete.
@@ -206,6 +247,6 @@ def write_workbook(target: BinaryIO, rows_xml: Iterable[str]) -> None:
             package.writestr(name, xml)
         with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
             sheet.write(f"<worksheet {_MAIN}><sheetData>".encode())
-            for piece in rows_xml:
-                sheet.write(_NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", piece).encode())
+            for rows in batched(rows_xml, 256):
+                sheet.write(b"".join(map(_encode, rows)))
             sheet.write(b"</sheetData></worksheet>")

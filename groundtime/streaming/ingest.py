@@ -61,12 +61,13 @@ def watch_folder(
     reader = spark.readStream.schema(_FILE_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
     if archive:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-    below_root = F.substr("path", F.lit(len(location) + 2)).alias("source_file")
+    below_root = F.substr("path", F.lit(len(location) + 2))
+    arrivals = reader.load(location, "binaryFile").select(below_root, "length").toDF("source_file", "size_bytes")
 
     def publish_batch(files: DataFrame, marks: Marks) -> None:
         # Spark's file source yields no row for an empty file, yet its sender must learn that it failed.
-        empty = list_files(spark, root).where(F.col("size_bytes") == 0).select("source_file")
+        empty = list_files(spark, root).where(F.col("size_bytes") == 0).select(files.columns)
         deliveries = Deliveries.from_folder(spark, root, files.union(empty))
         ingest(store, deliveries, interruptions(), rules, marks=marks)
 
-    return start(reader.load(location, "binaryFile").select(below_root), store, "watch_folder", publish_batch, interval)
+    return start(arrivals, store, "watch_folder", publish_batch, interval)

@@ -133,7 +133,7 @@ def test_a_null_edit_never_clears_and_only_an_upsert_creates(spark):
     patched = [("a", "x", "kept"), ("b", "y", "updated"), ("c", "z", "kept")]
     assert rows_of(changes.patch_by_id(stored, edits, "k")) == patched
     assert rows_of(changes.upsert_by_key(stored, edits, "k")) == [*patched, ("d", "new", "inserted")]
-    assert rows_of(changes.delete_by_id(stored, edits, ["k"])) == [("c", "z")]
+    assert rows_of(changes.without_keys(stored, edits, ["k"])) == [("c", "z")]
 
 
 def test_columns_are_normalised_mapped_and_moved(spark):

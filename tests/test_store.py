@@ -57,7 +57,7 @@ def test_the_reject_ledger_is_semicolon_text_that_loses_nothing(spark, tmp_path)
 def test_a_scope_removes_only_its_own_tables(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
-        inside = [path.removeprefix("file://") for path in materialize_all({"t": spark.range(3)})["t"].inputFiles()]
+        inside = [path.removeprefix("file://") for path in materialize_all([("t", spark.range(3))])["t"].inputFiles()]
         assert all(os.path.exists(path) and checkpoint_root(spark).removeprefix("file:") in path for path in inside)
     assert not any(map(os.path.exists, inside))
     assert kept.count() == 3

@@ -2,6 +2,7 @@
 
 import html
 import io
+import random
 import re
 import zipfile
 from datetime import date, datetime, timedelta
@@ -11,12 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from groundtime.sources.dropzone import list_files
 from groundtime.sources.queries import workbook_scan
 from groundtime.sources.workbook_sink import write_workbooks
 from groundtime.sources.workbooks import decode_workbooks, read_workbooks
-from groundtime.sources.xlsx import Workbook, column_index, column_letters
+from groundtime.sources.xlsx import Share, Workbook, column_index, column_letters
 from tests.builders import put_file, raw_workbook, text_workbook
 from tests.compare import assert_same_rows, rows_of
 
@@ -63,6 +65,24 @@ def test_every_kind_of_cell():
     ]
 
 
+@pytest.mark.parametrize("opening", ['<row r="{}" spans="1:2">', '<row spans="1:2" r="{}">', "<row>", "<row/><row>"])
+def test_the_shares_of_a_workbook_make_up_the_whole(opening):
+    rows = "".join(f"{opening.format(3 * n + 1)}<c><v>{n}</v></c><c><v>7</v></c></row>" for n in range(5_000))
+    workbook = Workbook(raw_workbook({"S": rows, "T": '<row r="1"/><row r="2"><c><v><![CDATA[</row>]]></v></c></row>'}))
+    shares = [list(workbook.rows(share=Share(number, 5))) for number in range(5)]
+    assert sorted(sum(shares, [])) == list(workbook.rows())
+    assert all(len(share) == pytest.approx(1_000, abs=2) for share in shares)
+
+
+def test_a_large_workbook_is_decoded_by_several_tasks(spark):
+    dice = random.Random(5)
+    cells = [[dice.randbytes(400).hex()] for _ in range(12_000)]
+    files = spark.createDataFrame([("large", text_workbook(S=cells))], "source_file string, content binary")
+    rows = decode_workbooks(files).sheet_rows
+    assert [row.cells for row in rows.orderBy("row_no").collect()] == cells
+    assert rows.select(F.input_file_name()).distinct().count() == 3
+
+
 @given(st.integers(0, 16_383))
 def test_column_letters_and_positions_agree(index):
     assert column_index(column_letters(index)) == index
