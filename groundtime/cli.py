@@ -46,7 +46,7 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
 
 
 def _rules(args: Namespace) -> Rules:
-    return Rules(RunWindow(args.since, args.run_date, args.prefix.upper()))
+    return Rules(RunWindow(args.since, args.run_date, args.prefix.upper()), skip_seen=args.skip_seen)
 
 
 def _interruptions(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -170,6 +170,7 @@ def _add_window(command: ArgumentParser) -> None:
     command.add_argument("--since", required=True, type=date.fromisoformat, help="earliest reference month")
     command.add_argument("--run-date", type=date.fromisoformat, help="today unless given")
     command.add_argument("--prefix", default=RunWindow.prefix, help="how the names of wanted files start")
+    command.add_argument("--skip-seen", action="store_true", help="pass over files that loaded in an earlier run")
 
 
 def _add_sheets(command: ArgumentParser) -> None:

@@ -5,7 +5,8 @@ to its rows as data.
 """
 
 from collections.abc import Callable, Collection
-from operator import attrgetter
+from functools import reduce
+from operator import attrgetter, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,13 @@ def _text_array(texts: tuple[str | None, ...]) -> Column:
 
 
 def _on_layout_sheet(feeds: Feeds, layout_of: LayoutOf) -> Column:
-    def is_sheet(sheet: str | int) -> Column:
-        return F.col("sheet" if isinstance(sheet, str) else "sheet_index") == sheet
+    def is_sheet_of(feed: Feed) -> Column:
+        sheet = layout_of(feed).sheet
+        is_sheet = F.col("sheet" if isinstance(sheet, str) else "sheet_index") == sheet
+        # The feed implies the airline's name in the path, but only the latter can be pushed to the scan.
+        return is_sheet & F.col("source_file").contains(feed.airline) & (F.col("feed") == feed.name)
 
-    return feeds.includes_row() & feeds.choose(lambda feed: layout_of(feed).sheet, is_sheet)
+    return reduce(or_, map(is_sheet_of, feeds))
 
 
 def _routed(sheet_rows: DataFrame, feeds: Feeds, layout_of: LayoutOf) -> DataFrame:

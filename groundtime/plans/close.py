@@ -1,5 +1,7 @@
 """The monthly close: correlate, ingest, apply the edits and export, on one store, and reconcile the result."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,7 @@ def close_month(
     if correlated not in store.marks:
         sheet_rows, marks = deliveries.sheet_rows(deliveries.files), {correlated: store.version + 1}
         correlate(store, sheet_rows, interruptions, feeds=rules.feeds, scope=rules.scope, marks=marks)
+        deliveries = replace(deliveries, sheet_rows=lambda _: sheet_rows)
     if ingested not in store.marks:
         ingest(store, deliveries, saved_matches(store), rules, marks={ingested: store.version + 1})
     if applied not in store.marks:

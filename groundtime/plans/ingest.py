@@ -21,14 +21,14 @@ from groundtime.feeds.spec import Feeds
 from groundtime.functions.identifiers import new_id
 from groundtime.functions.numbers import total
 from groundtime.functions.text import compose
-from groundtime.operators.changes import insert_unique, without_keys
+from groundtime.operators.changes import children_of, insert_unique, without_keys
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.operators.shaping import union_all
 from groundtime.runtime.scratch import materialize, scratch_scope, side_by_side
 from groundtime.schemas import CANONICAL_FIELDS, ROW_ID
-from groundtime.sources.dropzone import RunWindow, files_for_run, list_files
-from groundtime.sources.ledgers import extend_history, open_rejects
+from groundtime.sources.dropzone import RunWindow, files_for_run, list_files, not_in_history
+from groundtime.sources.ledgers import extend_history, file_history, open_rejects
 from groundtime.sources.store import Draft, Marks, Store
 from groundtime.sources.workbooks import read_workbooks
 
@@ -37,13 +37,23 @@ OUTCOMES = ("inserted", "already_loaded", "duplicate", "unknown_aircraft", "out_
 
 @dataclass(frozen=True)
 class Rules:
-    """What a run takes: which files, feeds, interruptions and fleet, and what makes two events the same."""
+    """What a run takes.
+
+    Attributes:
+        window: The files that it discovers.
+        feeds: The layouts that it can read.
+        scope: The interruptions that events are matched to.
+        fleet_type: The only fleet whose events are stored. Others are dropped without a reject.
+        event_key: The columns that make two events the same.
+        skip_seen: Whether to pass over files in the history, unless they failed last time.
+    """
 
     window: RunWindow
     feeds: Feeds = BUILT_IN
     scope: Scope = Scope()
     fleet_type: str = "E-JET E2"
     event_key: tuple[str, ...] = ("aircraft_id", "start_date", "start_time")
+    skip_seen: bool = False
 
 
 @dataclass(frozen=True)
@@ -65,7 +75,13 @@ class Deliveries:
     @classmethod
     def from_tables(cls, drop_files: DataFrame, sheet_rows: DataFrame) -> "Deliveries":
         """Files that were handed over already decoded."""
-        return cls(drop_files.select("source_file"), lambda _: sheet_rows)
+
+        def rows_of(wanted: DataFrame) -> DataFrame:
+            # A run reads the rows several times, so it pays to set them apart unless it wants most of them.
+            is_most = 2 * wanted.count() > drop_files.count()
+            return sheet_rows if is_most else materialize(children_of(sheet_rows, wanted, "source_file"))
+
+        return cls(drop_files.select("source_file"), rows_of)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, arrivals: DataFrame | None = None) -> "Deliveries":
@@ -133,7 +149,7 @@ def explain_outcome() -> Column:
 
 
 def _rejects(run: StagedRun) -> DataFrame:
-    no_rows, missing = F.isnull("lanes"), F.array_join("missing_columns", "; ")
+    no_rows, missing = F.isnull("has_rows"), F.array_join("missing_columns", "; ")
     file_error = (
         F.when(F.array_size("missing_columns") > 0, compose(F.col("reason"), ": ", missing))
         .when(no_rows & ~F.col("present"), "file_missing")
@@ -166,13 +182,23 @@ def summarise_run(outcomes: DataFrame, rejects: DataFrame, feeds: Feeds) -> Data
     )
 
 
-def stage_events(store: Store, deliveries: Deliveries, related: DataFrame | MatchTables, rules: Rules) -> StagedRun:
-    """The first half of a run: check the files, decide every row's outcome and write the new events."""
+def _list_run(store: Store, deliveries: Deliveries, rules: Rules) -> DataFrame:
     listed = files_for_run(deliveries.files, open_rejects(store), rules.window)
     if not deliveries.is_whole_zone:
         listed = listed.where("present")
-    sheet_rows = deliveries.sheet_rows(listed.where("present"))
-    files = materialize(listed.join(inspect_files(sheet_rows, rules.feeds), "source_file", "left"))
+    if rules.skip_seen:
+        failed_before = F.col("origin") != "scan"
+        unseen = not_in_history(listed.where(~failed_before), file_history(store))
+        listed = listed.where(failed_before).unionByName(unseen.drop("file_key"))
+    return listed
+
+
+def stage_events(store: Store, deliveries: Deliveries, related: DataFrame | MatchTables, rules: Rules) -> StagedRun:
+    """The first half of a run: check the files, decide every row's outcome and write the new events."""
+    listed = _list_run(store, deliveries, rules)
+    sheet_rows = deliveries.sheet_rows(listed)
+    inspected = inspect_files(sheet_rows, rules.feeds).withColumn("has_rows", F.lit(True))
+    files = materialize(listed.join(inspected, "source_file", "left"))
 
     if not isinstance(related, MatchTables):
         related = in_scope(related, rules.feeds, scope=rules.scope)

@@ -42,7 +42,10 @@ def read_csv_uploads(spark: SparkSession, path: str) -> DataFrame:
 def read_workbook_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the first sheet of the workbook at ``path``, or of all below it. Columns are bound by name."""
     if path.lower().endswith(".xlsx"):
-        folder, _, only = Folder(spark, path).location.rpartition("/")
+        workbook = Folder(spark, path)
+        if not workbook.exists():
+            raise FileNotFoundError(path)
+        folder, _, only = workbook.location.rpartition("/")
         is_upload = F.col("source_file") == only
     else:
         folder, name = path, F.lower(file_name(F.col("source_file")))

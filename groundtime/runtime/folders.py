@@ -18,9 +18,17 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
 
+    def exists(self) -> bool:
+        """Whether anything is at this location."""
+        return self._files.exists(self._path)
+
+    def make(self) -> None:
+        """Create the folder if it is not there yet."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
@@ -53,7 +61,7 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.make()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -91,7 +91,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     year and month levels. Spark's own file index would hold the whole listing in one process, and
     leaves out empty files, which must be reported.
     """
-    location = Folder(spark, root).location
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(root)
+    location = folder.location
     top = conform(spark.range(1, numPartitions=1).select(F.lit("").alias("source_file")), _ENTRY)
     entries = map_in_arrow(top, partial(_expand, location=location, levels=2), _ENTRY)
     for levels in (2, None):

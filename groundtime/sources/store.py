@@ -34,6 +34,10 @@ SEED_TABLES = (
 )
 
 
+class OvertakenError(RuntimeError):
+    """Another job changed the store first. Nothing of this one is visible, and it can be run again."""
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """How a table is laid out in its folders."""
@@ -98,7 +102,10 @@ class Store:
         ``marks`` are saved in the same step, which lets a job note what it has finished.
         """
         published = {"folders": draft.folders, "marks": {**self.marks, **(marks or {})}}
-        self._versions.create_file(_version_file(draft.version), json.dumps(published, indent=1).encode())
+        try:
+            self._versions.create_file(_version_file(draft.version), json.dumps(published, indent=1).encode())
+        except FileExistsError as error:
+            raise OvertakenError(f"Another job has published version {draft.version} of {self.root}.") from error
         self.version, self.folders, self.marks = draft.version, dict(draft.folders), published["marks"]
 
 

@@ -18,7 +18,6 @@ LOSSLESS_CSV = {
     "escape": '"',
     "quoteAll": "true",
     "multiLine": "true",
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     # People edit these files in place, which Hadoop's hidden checksum files would report as corruption.

@@ -77,7 +77,11 @@ def write_workbooks(
     The workbooks of a large group are written by different tasks. Each appears under its final name only
     when complete, so a repeated task leaves the same files. Returns each file's name, size and group.
     """
-    location = Folder(rows.sparkSession, folder).location
+    target = Folder(rows.sparkSession, folder)
+    if target.names():
+        raise FileExistsError(f"{folder} is not empty.")
+    target.make()
+    location = target.location
     header = _header_xml(columns)
     position, line = F.col("_position"), F.col("_line").cast("string")
     cells = (_cell_xml(rows.schema[name], column_letters(index), line) for index, name in enumerate(columns))
@@ -102,7 +106,6 @@ def write_workbooks(
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_location(location)
-        file_system.create_dir(base)
         for name, own_lines in groupby(lines(batches), itemgetter(0)):
             _, first_xml, group = next(own_lines)
             pending = f"{base}/.{uuid.uuid4().hex}"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from groundtime.operators.changes import children_of
 from groundtime.plans.ingest import Deliveries, Rules, ingest
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import materialize
@@ -34,7 +35,7 @@ def ingest_deliveries(
     """Ingest a stream of ``source_file``. Each file brings all its rows from ``sheet_rows``."""
 
     def rows_of(files: DataFrame) -> DataFrame:
-        return materialize(sheet_rows().join(files, "source_file", "left_semi"))
+        return materialize(children_of(sheet_rows(), files, "source_file"))
 
     def publish_batch(files: DataFrame, marks: Marks) -> None:
         deliveries = Deliveries(files, lambda _: rows_of(files), is_whole_zone=False)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from groundtime.runtime.scratch import materialize, scratch_scope
-from groundtime.sources.store import Marks, Store
+from groundtime.sources.store import Marks, OvertakenError, Store
 
 DAILY = "24 hours"
 
+# How often a batch is tried while other jobs keep publishing ahead of it.
+_ATTEMPTS = 5
+
 
 def start(
     stream: DataFrame,
@@ -30,12 +33,18 @@ def start(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, and so does the query id.
         mark = f"{job} {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        store.move_to()
         with scratch_scope(spark):
             # Even a repeated batch must be computed, once, for Spark to commit its state.
             rows = materialize(batch)
-            if batch_id > store.marks.get(mark, -1):
-                publish_batch(rows, {mark: batch_id})
+            for attempts_left in reversed(range(_ATTEMPTS)):
+                store.move_to()
+                try:
+                    if batch_id > store.marks.get(mark, -1):
+                        publish_batch(rows, {mark: batch_id})
+                    return
+                except OvertakenError:
+                    if not attempts_left:
+                        raise
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

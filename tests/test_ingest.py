@@ -1,5 +1,6 @@
 """The correlate, ingest and close jobs on a store that lasts across runs."""
 
+import dataclasses
 from datetime import date
 
 import pytest
@@ -9,11 +10,11 @@ from groundtime.feeds.airlines import AMBRA, BUILT_IN
 from groundtime.plans import close
 from groundtime.plans.correlate import correlate, save_matches, saved_matches
 from groundtime.plans.ingest import Deliveries, ingest
-from groundtime.sources.ledgers import open_rejects
+from groundtime.sources.ledgers import extend_history, open_rejects
 from groundtime.sources.store import Draft, Store
 from groundtime.sources.tables import read_table, read_tables
 from tests import scenario
-from tests.builders import MARCH, NOON, path_of, put_file
+from tests.builders import MARCH, NOON, delivered, path_of, put_file, table
 from tests.compare import rows_of
 from tests.scenario import RULES, handed_over
 
@@ -120,3 +121,13 @@ def test_a_close_resumes_without_repeating_finished_flows(spark, tables, store,
             (MARCH, 3, 2, 0, 1, 3, 0),
         ]
         assert store.version == 4 and len(list((tmp_path / "out").iterdir())) == 1
+
+
+def test_seen_files_can_be_skipped_but_failed_ones_are_still_retried(spark, tables, store):
+    draft = store.draft()
+    seen = [scenario.FIRST, scenario.NARROW, scenario.OLD_RETRIED]
+    extend_history(draft, table(spark, "drop_files", delivered(*seen)))
+    draft.replace("reject_ledger", open_rejects(store).where(F.col("source_file") != scenario.GONE))
+    store.publish(draft)
+    outcomes = ingest(store, *handed_over(spark, tables), dataclasses.replace(RULES, skip_seen=True))
+    assert {row.source_file for row in outcomes.collect()} == {scenario.RESENT, scenario.OLD_RETRIED}

@@ -44,3 +44,8 @@ def test_interruption_filters_and_columns_reach_the_source(spark, tiny_dir, caps
 
 def test_listing_a_run_does_not_read_file_content(spark, tiny_dir, capsys):
     assert "content" not in plan_of(named_queries()["retry_failed_files"](spark, tiny_dir), capsys)
+
+
+def test_one_feed_reads_only_its_airline_and_sheet(spark, tiny_dir, capsys):
+    plan = plan_of(named_queries()["feed_zubrava"](spark, tiny_dir), capsys)
+    assert "StringContains(source_file,ZUBRAVA)" in plan and "EqualTo(sheet,OUT-OF-SERVICE)" in plan

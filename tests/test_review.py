@@ -1,5 +1,6 @@
 """Exporting the review sheet and applying edited ones."""
 
+import csv
 import json
 from datetime import date, datetime
 
@@ -120,6 +121,18 @@ def test_uploading_an_unedited_export_of_clean_data_changes_nothing(spark, clean
     assert apply.apply_sheet(store, lines).isEmpty()
 
 
+def test_a_csv_sheet_that_a_spreadsheet_saved_is_read(spark, tmp_path):
+    with open(tmp_path / "edited.csv", "w", encoding="utf-8-sig", newline="") as saved:
+        writer = csv.DictWriter(saved, list(SHEET_COLUMNS))
+        writer.writeheader()
+        writer.writerows([{"event_id": "#1", "header": 'a,\n"b"', "corrective_action_document": "last"}, {"name": "x"}])
+    lines = read_csv_uploads(spark, str(tmp_path / "edited.csv"))
+    assert rows_of(lines, "row_no", "event_id", "header", "corrective_action_document") == [
+        (2, "#1", 'a,\n"b"', "last"),
+        (3, None, None, None),
+    ]
+
+
 def test_an_export_is_named_by_time_and_ascends_by_start_across_files(spark, clean_tables, tmp_path, as_if_large):
     path = export.export_path(str(tmp_path), datetime(2023, 4, 1, 9, 5))
     assert path.endswith("2023_04_01T09_05_00_000000")

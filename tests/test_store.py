@@ -6,7 +6,7 @@ import pytest
 
 from groundtime.runtime.scratch import checkpoint_root, materialize, materialize_all, scratch_scope
 from groundtime.schemas import SCHEMAS
-from groundtime.sources.store import Store
+from groundtime.sources.store import OvertakenError, Store
 from groundtime.sources.tables import read_source
 from tests.builders import table, write_tables
 from tests.compare import assert_same_rows, rows_of
@@ -35,7 +35,7 @@ def test_a_draft_is_unseen_until_published_and_old_versions_stay(spark, tmp_path
 def test_the_second_of_two_concurrent_jobs_cannot_publish(spark, tmp_path):
     one, other = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     one.publish(one.draft(), {"by": "one"})
-    with pytest.raises(FileExistsError):
+    with pytest.raises(OvertakenError):
         other.publish(other.draft(), {"by": "other"})
     assert Store(spark, str(tmp_path)).marks == {"by": "one"}
 

@@ -65,6 +65,22 @@ def test_a_batch_that_is_repeated_after_a_stop_takes_effect_once(spark, tmp_path
     assert rows_of(store.read("file_history")) == [("a",)]
 
 
+def test_a_batch_that_another_job_overtakes_is_redone_on_top_of_it(spark, tmp_path):
+    write_table(tmp_path / "file_history.parquet", "file_history", [{"file_key": "a"}])
+    store, rival = (Store(spark, str(tmp_path / "store")) for _ in range(2))
+
+    def publish_late(rows, marks):
+        draft = store.draft()
+        draft.append("file_history", rows)
+        if not rival.version:
+            rival.publish(rival.draft(), {"rival": 1})
+        store.publish(draft, marks)
+
+    arrivals = stream_table(spark, str(tmp_path), "file_history")
+    runner.start(arrivals, store, "job", publish_late, interval=None).awaitTermination()
+    assert rows_of(store.read("file_history")) == [("a",)] and "rival" in store.marks
+
+
 def test_deliveries_in_waves_load_each_event_once_and_keep_all_rejects(spark, tmp_path):
     tables = scenario.write_scenario(tmp_path / "tables")
     inputs = (lambda: read_table(spark, tables, "sheet_rows"), lambda: read_table(spark, tables, "interruptions"))
@@ -93,3 +109,14 @@ def test_a_watched_folder_is_read_once_across_restarts(spark, tmp_path):
     assert rows_of(store.read("ingest_outcomes"), "source_file", "row_no", "outcome") == sorted(scenario.OUTCOMES)
     assert rows_of(open_rejects(store)) == sorted(REJECTS | {(path, "unreadable") for path in damaged})
     assert len(list(root.rglob("*.xlsx"))) == len(scenario.GRIDS) + len(damaged)
+
+
+def test_finished_files_are_archived_when_asked(spark, tmp_path, settings):
+    settings({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
+    tables, root, archive = scenario.write_scenario(tmp_path / "tables"), tmp_path / "zone", tmp_path / "archive"
+    store, interruptions = Store(spark, str(tmp_path / "store"), tables), read_table(spark, tables, "interruptions")
+    for path in (RESENT, OLD_RETRIED):
+        scenario.write_drop_zone(root, path)
+        watch_folder(store, str(root), lambda: interruptions, RULES, None, str(archive)).awaitTermination()
+    assert not (root / RESENT).exists()
+    assert next(archive.rglob(RESENT)).is_file()

@@ -129,7 +129,8 @@ def test_listing_finds_empty_hidden_and_oddly_named_files_at_any_depth(spark, tm
     for name, size in sizes.items():
         put_file(tmp_path / "2020" / "1", name, b"x" * size)
     assert dict(rows_of(list_files(spark, f"{tmp_path}/2020/1/"), "source_file", "size_bytes")) == sizes
-    assert list_files(spark, f"{tmp_path}/absent").isEmpty()
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, f"{tmp_path}/mistyped")
 
 
 def naive_rows(content):
