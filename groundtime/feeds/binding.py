@@ -4,6 +4,7 @@ Column order differs between files of one feed, so positions are looked up once
 to its rows as data.
 """
 
+import json
 from collections.abc import Callable, Collection
 from functools import reduce
 from operator import attrgetter, or_
@@ -29,7 +30,8 @@ def _fields(feeds: Feeds, layout_of: LayoutOf) -> list[str]:
 
 
 def _text_array(texts: tuple[str | None, ...]) -> Column:
-    return F.lit(list(texts))
+    """A literal array, made with one call into the JVM rather than one per element."""
+    return F.from_json(F.lit(json.dumps(texts)), "array<string>")
 
 
 def _on_layout_sheet(feeds: Feeds, layout_of: LayoutOf) -> Column:

@@ -31,10 +31,17 @@ RUNTIME_DEFAULTS = {
 _tuned = WeakSet()
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """Three per core. A cluster may still be growing, so it gets at least Spark's default of 200."""
+    context = spark.sparkContext
+    return max(3 * context.defaultParallelism, 1 if context.master.startswith("local") else 200)
+
+
 def tuned(spark: SparkSession) -> SparkSession:
-    """The session, with those ``RUNTIME_DEFAULTS`` filled in that it has not set itself."""
+    """The session, with ``RUNTIME_DEFAULTS`` and the shuffle partitions filled in where it has not set them."""
     if spark not in _tuned:
-        for key, value in RUNTIME_DEFAULTS.items():
+        sized = {"spark.sql.shuffle.partitions": str(_shuffle_partitions(spark))}
+        for key, value in (RUNTIME_DEFAULTS | sized).items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         _tuned.add(spark)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from groundtime.runtime.scratch import checkpoint_root, materialize, materialize_all, scratch_scope
+from groundtime.runtime.session import tuned
 from groundtime.schemas import SCHEMAS
 from groundtime.sources.store import OvertakenError, Store
 from groundtime.sources.tables import read_source
@@ -68,3 +69,11 @@ def test_a_source_may_be_a_view_but_must_have_every_column(spark):
     assert rows_of(read_source(spark, "fail_codes", "code_view")) == [("7", "Leak")]
     with pytest.raises(ValueError, match="aircraft_id"):
         read_source(spark, "aircraft", "code_view")
+
+
+def test_defaults_never_override_what_a_session_has_set(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.codegen.hugeMethodLimit", "9999")
+    assert tuned(own).conf.get("spark.sql.codegen.hugeMethodLimit") == "9999"
+    assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
