@@ -13,6 +13,7 @@ from groundtime.functions.paths import reference_month
 from groundtime.plans import apply, correlate, export
 from groundtime.plans.close import close_month
 from groundtime.plans.ingest import Deliveries, Rules, ingest
+from groundtime.plans.snapshot import write_snapshot
 from groundtime.review.sheet import EARLIEST, LATEST
 from groundtime.review.uploads import read_csv_uploads, read_workbook_uploads
 from groundtime.runtime.session import build_session
@@ -144,6 +145,11 @@ def _table(spark: SparkSession, args: Namespace) -> None:
     _hand_out(rows.where(args.where).select(args.columns), args.output)
 
 
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Copy the store's current records into a folder of tables, to query or to seed a fresh store."""
+    write_snapshot(_store(spark, args), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of tables."""
     _hand_out(named_queries()[args.name](spark, args.tables), args.output)
@@ -227,6 +233,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--where", default="true", help="condition in Spark SQL")
     command.add_argument("--version", type=int, help="an earlier version of the store")
 
+    add(_snapshot, _add_store).add_argument("--output", required=True, help="new folder for the tables")
+
     command = add(_query, _add_output)
     command.add_argument("name", choices=sorted(named_queries()), metavar="QUERY", help="one of %(choices)s")
     command.add_argument("--tables", required=True, help="folder of <table>.parquet")

@@ -67,7 +67,7 @@ def fan_out(
     left join, and does not foresee that a few children multiply into many rows. So the parents with the
     most combinations are each divided into lanes: their largest child table is dealt out over the lanes,
     and the parent and its other children are copied to all of them. A parent outside the ``most_split``
-    largest is joined in one piece, and has at most that fraction of the rows.
+    largest is joined in one piece, since it cannot have more than 1/``most_split`` of the rows.
     """
     plans = _lane_plans(key, children, rows_per_lane, most_split)
     if not plans:

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.functions.records import count_populated, first_error, labels_where, sparse_record
-from groundtime.functions.text import has_text
+from groundtime.functions.text import has_text, plain_text
 from groundtime.operators.joins import flag_members, lookup
+from groundtime.operators.ordered import keep_first
 from groundtime.review.edits import Edits
+from groundtime.review.replay import UPLOAD_ORDER
 from groundtime.review.sheet import typed_cell, typed_sheet
 from groundtime.review.sync import values_to_write
-from groundtime.schemas import DATE, REVIEW_FIELDS, ROW_ID, WRITABLE_FIELDS
+from groundtime.schemas import DATE, REVIEW_FIELDS, RICH_TEXT_FIELDS, ROW_ID, WRITABLE_FIELDS
 
 
 def row_outcomes(review_rows: DataFrame, events: DataFrame) -> DataFrame:
@@ -47,11 +49,14 @@ def _as_texts(value_of: Callable[[str], Column]) -> Column:
     return F.array(*(value_of(name).cast("string") for name in WRITABLE_FIELDS))
 
 
-def _differences(rows: DataFrame, keep: list[str], old: Column, new: Column) -> DataFrame:
-    """One row per ``field`` whose ``new_value`` is not null and differs from its ``old_value``."""
+def _per_field(rows: DataFrame, keep: list[str], old: Column, new: Column) -> DataFrame:
+    """One row per ``field`` whose ``new_value`` is not null, with its ``old_value``."""
     fields = F.arrays_zip(F.lit(list(WRITABLE_FIELDS)).alias("field"), old.alias("old_value"), new.alias("new_value"))
-    pairs = rows.select(*keep, F.inline(fields))
-    return pairs.where(F.isnotnull("new_value") & ~F.equal_null("old_value", "new_value"))
+    return rows.select(*keep, F.inline(fields)).where(F.isnotnull("new_value"))
+
+
+def _differences(rows: DataFrame, keep: list[str], old: Column, new: Column) -> DataFrame:
+    return _per_field(rows, keep, old, new).where(~F.equal_null("old_value", "new_value"))
 
 
 def field_changes(review_rows: DataFrame, events: DataFrame) -> DataFrame:
@@ -81,3 +86,33 @@ def lost_edits(review_rows: DataFrame) -> DataFrame:
             F.count_distinct("new_value").alias("lost_values"),
         )
     )
+
+
+def undone_edits(review_rows: DataFrame, events: DataFrame) -> DataFrame:
+    """The fields that one upload changed and a later one sent back with the stored value.
+
+    That happens when two analysts work from the same export. Uploads are ordered by ``uploaded_at``, and
+    ``undone_by`` is the last one that carries the stored value.
+    """
+    lines = review_rows.where(has_text("event_id")).select("event_id", "row_no", *UPLOAD_ORDER, *WRITABLE_FIELDS)
+    patches = keep_first(lines, ["event_id", "source_file"], ["row_no"])
+    sent = typed_sheet(patches, WRITABLE_FIELDS).select("event_id", *UPLOAD_ORDER, _as_texts(F.col).alias("new_value"))
+    exported = _as_texts(lambda name: plain_text(name) if name in RICH_TEXT_FIELDS else F.col(name))
+    paired = lookup(sent, events.select("event_id", exported.alias("old_value")), ["event_id"], "inner")
+    fields = _per_field(paired, ["event_id", *UPLOAD_ORDER], F.col("old_value"), F.col("new_value"))
+
+    as_stored, upload = F.equal_null("old_value", "new_value"), F.struct(*UPLOAD_ORDER, "new_value")
+    return (
+        fields.where(F.isnotnull("old_value"))
+        .groupBy("event_id", "field")
+        .agg(F.max(F.when(~as_stored, upload)).alias("edit"), F.max(F.when(as_stored, upload)).alias("undo"))
+        .where(F.col("undo") > F.col("edit"))
+        .select(
+            "event_id",
+            "field",
+            F.col("undo.new_value").alias("stored_value"),
+            F.col("edit.new_value").alias("edited_value"),
+            F.col("edit.source_file").alias("edited_in"),
+            F.col("undo.source_file").alias("undone_by"),
+        )
+    )

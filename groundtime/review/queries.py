@@ -40,6 +40,11 @@ def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.lost_edits(read_table(spark, data_dir, "review_rows"))
 
 
+def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that a later upload, made from an older export, sets back to the stored value."""
+    return audit.undone_edits(*read_tables(spark, data_dir, "review_rows", "downtime_events"))
+
+
 def _pending_links(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
     sync = Sync(Edits(read_table(spark, data_dir, "review_rows")), tables_in(spark, data_dir), version=0)
     links = union_all(sync.outcome(entity).withColumn("entity", F.lit(entity)) for entity in ("fail_link", "root_link"))

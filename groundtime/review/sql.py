@@ -47,6 +47,8 @@ STEPS = {
     "first_lines": """
         SELECT * FROM typed_lines WHERE event_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY source_file, row_no) = 1""",
+    "upload_patches": """
+        SELECT * FROM typed_lines QUALIFY row_no = min(row_no) OVER (PARTITION BY source_file, event_id)""",
     "next_events": f"""
         SELECT e.* REPLACE ({", ".join(f"coalesce({value_to_write(n)}, e.{n}) AS {n}" for n in WRITABLE_FIELDS)})
         FROM downtime_events e LEFT JOIN first_lines p ON e.event_id = p.event_id""",
@@ -143,6 +145,26 @@ REVIEW_CONFLICTS = with_steps(
     ),
 )
 
+_SENT_VALUES = " UNION ALL ".join(
+    f"""SELECT event_id, uploaded_at, p.source_file, '{name}' AS field, p.{name}::VARCHAR AS sent,
+        {plain_text(f"e.{name}") if name in RICH_TEXT_FIELDS else f"e.{name}"}::VARCHAR AS shown
+    FROM upload_patches p JOIN downtime_events e USING (event_id)"""
+    for name in WRITABLE_FIELDS
+)
+
+REVERTED_EDITS = with_steps(
+    {
+        **STEPS,
+        "sent_values": f"""
+            SELECT *, row_number() OVER (PARTITION BY event_id, field ORDER BY uploaded_at DESC, source_file DESC) AS n
+            FROM ({_SENT_VALUES}) WHERE sent IS NOT NULL""",
+    },
+    """SELECT event_id, field, u.shown AS stored_value, arg_min(c.sent, c.n) AS edited_value,
+        arg_min(c.source_file, c.n) AS edited_in, u.source_file AS undone_by
+    FROM sent_values u JOIN sent_values c USING (event_id, field)
+    WHERE u.n = 1 AND u.sent = u.shown AND c.sent <> c.shown GROUP BY ALL""",
+)
+
 _LINK_CHANGES = "FROM change_rows WHERE entity IN ('fail_link', 'root_link')"
 
 NEW_LINKS = with_steps(STEPS, f"SELECT entity, event_id, name {_LINK_CHANGES} AND action = 'inserted'")

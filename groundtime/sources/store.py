@@ -26,6 +26,7 @@ SEED_TABLES = (
     "aircraft",
     "downtime_events",
     "fail_codes",
+    "suppliers",
     "root_codes",
     "event_fail_codes",
     "event_root_codes",

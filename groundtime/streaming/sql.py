@@ -14,8 +14,7 @@ _LATEST_VALUES = ", ".join(
 STREAM_REVIEW_UPLOADS = with_steps(
     review.STEPS,
     f"""SELECT event_id, count(*) AS uploads, {_LATEST_VALUES}
-    FROM (SELECT * FROM typed_lines QUALIFY row_no = min(row_no) OVER (PARTITION BY source_file, event_id)) p
-    JOIN downtime_events e USING (event_id) GROUP BY event_id""",
+    FROM upload_patches p JOIN downtime_events e USING (event_id) GROUP BY event_id""",
 )
 
 STREAM_INTERRUPTION_BACKFILL = with_steps(

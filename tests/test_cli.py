@@ -1,6 +1,7 @@
 """The commands, chained the way an operator would use them."""
 
 from groundtime.cli import HAD_REJECTS, main
+from groundtime.sources.ledgers import file_history, open_rejects
 from groundtime.sources.store import Store
 from tests import scenario
 from tests.compare import rows_of
@@ -27,6 +28,11 @@ def test_from_workbooks_to_review_and_back(spark, tmp_path, capsys):
     main(["table", "downtime_events", *store, *chosen])
     assert rows_of(spark.read.parquet(str(tmp_path / "ids"))) == [("8",)]
 
+    main(["snapshot", *store, "--output", str(tmp_path / "today")])
+    old, fresh = Store(spark, store[1]), Store(spark, str(tmp_path / "fresh"), seed=str(tmp_path / "today"))
+    for read in (open_rejects, file_history, lambda either: either.read("downtime_events")):
+        assert rows_of(read(fresh)) == rows_of(read(old)) != []
+
 
 def test_a_named_query_is_shown(spark, tiny_dir, capsys):
     assert main(["query", "downtime_rollup", "--tables", tiny_dir]) == 0
