@@ -14,8 +14,7 @@ WORDS_ONLY = r"\A[A-z/\- ]+\z"
 
 def prefix_registration(registration: Column, country: str) -> Column:
     """Add the country's letters and a hyphen, unless the registration starts with those letters."""
-    prefixed = F.concat(F.lit(f"{country}-"), registration)
-    return F.when(registration.startswith(country), registration).otherwise(prefixed)
+    return F.regexp_replace(registration, rf"\A(?!\Q{country}\E)", f"{country}-")
 
 
 def compact_registration(registration: Column) -> Column:

@@ -29,6 +29,17 @@ _TABLES = ("interruption_matches", "pilot_report_matches")
 _COVERAGE = ["feed", "reference_month"]
 
 
+def find_matches(sheet_rows: DataFrame, interruptions: DataFrame, feeds: Feeds = BUILT_IN) -> MatchTables:
+    """Both match tables for the delivered sheets and the interruptions in scope."""
+    events = materialize(event_rows(sheet_rows, feeds).select(*MATCH_COLUMNS, "event_text"))
+    problem_pairs = match_interruptions(events, interruptions, feeds)
+    problems = as_match_table(problem_pairs, "problem_id", "problem_text", "action_text")
+    if not feeds.having(PILOT_REPORTS):
+        return MatchTables(problems, problems.limit(0))
+    report_pairs = match_reports(events, pilot_reports(sheet_rows, feeds), feeds)
+    return MatchTables(problems, as_match_table(report_pairs, "report_row_no", "cause", "action"))
+
+
 def saved_matches(store: Store) -> MatchTables:
     """The current match tables."""
     latest = store.read("correlated_months").groupBy(_COVERAGE).agg(F.max("version").alias("version"))
@@ -87,11 +98,5 @@ def correlate(
     delivered = sheet_rows.select("source_file").distinct().select(feeds.route(), file_month).toDF(*_COVERAGE)
 
     with scratch_scope(store.spark):
-        events = materialize(event_rows(sheet_rows, feeds).select(*MATCH_COLUMNS, "event_text"))
-        pairs = match_interruptions(events, in_scope(interruptions, feeds, month, scope), feeds)
-        problems = as_match_table(pairs, "problem_id", "problem_text", "action_text")
-        reports = problems.limit(0)
-        if feeds.having(PILOT_REPORTS):
-            pairs = match_reports(events, pilot_reports(sheet_rows, feeds), feeds)
-            reports = as_match_table(pairs, "report_row_no", "cause", "action")
-        save_matches(store, MatchTables(problems, reports), delivered.where(feeds.includes_row()).dropna(), marks)
+        matches = find_matches(sheet_rows, in_scope(interruptions, feeds, month, scope), feeds)
+        save_matches(store, matches, delivered.where(feeds.includes_row()).dropna(), marks)

@@ -7,7 +7,7 @@ import zipfile
 from collections.abc import Callable, Collection, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import cache, partial
-from itertools import batched
+from itertools import batched, chain
 from typing import BinaryIO, NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
@@ -16,6 +16,7 @@ DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51,
 TIME_FORMAT_IDS = frozenset([18, 19, 20, 21, 32, 33, 45, 46, 47])
 
 _READ_BYTES = 1 << 14
+_SMALL_SHEET_BYTES = 128 << 20
 _ROWS_PER_RUN = 1_000
 _ROW_NUMBER = re.compile(rb'\s*<row r="(\d+)"')
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]|general')
@@ -87,12 +88,16 @@ def _show_date(number: str, from_1904: bool) -> str:
 
 
 def _number_display(format_id: int, code: str | None, from_1904: bool) -> Callable[[str], str]:
-    symbols = set(_FORMAT_LITERALS.sub("", (code or "").lower()))
-    shows_clock = bool(symbols & set("hs[")) if code else format_id in TIME_FORMAT_IDS
-    shows_date = bool(symbols & set("yd")) or "m" in symbols and not shows_clock
-    if shows_date or not code and format_id in DATE_FORMAT_IDS:
+    if code:
+        symbols = set(_FORMAT_LITERALS.sub("", code.lower()))
+        shows_time = bool(symbols & set("hs["))
+        # An "m" means minutes next to other time symbols, and months without them.
+        shows_date = bool(symbols & set("yd" if shows_time else "ymd"))
+    else:
+        shows_time, shows_date = format_id in TIME_FORMAT_IDS, format_id in DATE_FORMAT_IDS
+    if shows_date:
         return partial(_show_date, from_1904=from_1904)
-    return _show_time if shows_clock else str
+    return _show_time if shows_time else str
 
 
 def _encode(markup: str) -> bytes:
@@ -236,17 +241,19 @@ class Workbook:
             return _unescape(stored)
         try:
             return self._displays.get(cell.get("s", "0"), str)(stored)
-        except OverflowError:
+        except (OverflowError, ValueError):
             return stored
 
 
 def write_workbook(target: BinaryIO, rows_xml: Iterable[str]) -> None:
     """Stream pieces of ``<row>`` markup into a one-sheet workbook."""
+    chunks = (b"".join(map(_encode, rows)) for rows in batched(rows_xml, 256))
+    # Older spreadsheet programs refuse ZIP64, so it is used only for a sheet that may need it.
+    start = bytearray(f"<worksheet {_MAIN}><sheetData>".encode())
+    while len(start) < _SMALL_SHEET_BYTES and (chunk := next(chunks, None)):
+        start += chunk
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as package:
         for name, xml in _PACKAGE.items():
             package.writestr(name, xml)
-        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
-            sheet.write(f"<worksheet {_MAIN}><sheetData>".encode())
-            for rows in batched(rows_xml, 256):
-                sheet.write(b"".join(map(_encode, rows)))
-            sheet.write(b"</sheetData></worksheet>")
+        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=len(start) >= _SMALL_SHEET_BYTES) as sheet:
+            sheet.writelines(chain([start], chunks, [b"</sheetData></worksheet>"]))

@@ -84,6 +84,20 @@ def test_one_training_event_is_enough_and_none_gives_no_rows(spark, tmp_path, pr
     assert untrained.isEmpty() and untrained.dtypes == scored.dtypes
 
 
+def test_the_links_of_scored_events_do_not_influence_their_suggestion(spark, tmp_path):
+    events = [event("old 1", header="Pump"), event("old 2", header="Valve"), event("uncoded", header="Pump")]
+    events += [event("new", header="pump", reference_month=LATER), event("blank", reference_month=LATER)]
+    pairs = [("old 1", "P"), ("old 1", "P"), ("old 2", "V"), ("old 2", "gone"), ("new", "X"), (None, "X")]
+    links = table(spark, "event_fail_codes", [{"event_id": event_id, "fail_code_id": code} for event_id, code in pairs])
+    codes = table(spark, "fail_codes", [{"fail_code_id": code, "name": code} for code in "PVX"])
+    suggested = predictions.fail_code_suggestions(
+        table(spark, "downtime_events", events), links, codes, CUTOFF, str(tmp_path / "model")
+    )
+    blank, new = rows_of(suggested)
+    assert blank[1] in ("P", "V") and blank[2] == 0
+    assert new[1] == "P" and new[2] > 0.5
+
+
 def test_similar_events_against_all_pairs(spark, small_dir, ask):
     texts = ask(f"SELECT event_id, {sqltext.plain_text('event_description')} FROM downtime_events")
     words = {

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundtime.plans import apply, export
+from groundtime.plans.queries import batched_change_sink
+from groundtime.plans.sql import APPLY_REVIEW
 from groundtime.review.sync import ENTITIES
 from groundtime.review.uploads import MalformedSheetError, read_csv_uploads, read_workbook_uploads
 from groundtime.schemas import SHEET_COLUMNS
 from groundtime.sources.store import Store, trial_store
 from tests.builders import event, put_file, table, text_workbook, upload, write_tables
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 
 def links(code_id, **by_event):
@@ -170,3 +172,10 @@ def test_change_batches_are_full_sparse_and_not_repeated(spark, clean_tables, tm
     inserted = [json.loads(row.record) for row in batches.where("action = 'inserted'").collect()]
     linked = {record["fail_code_id"] for record in inserted if "link_id" in record}
     assert linked == {record["fail_code_id"] for record in inserted if "name" in record}
+
+
+def test_the_batches_hold_every_change_of_the_sheet(spark, odd_dir):
+    written = batched_change_sink(spark, odd_dir, batch_size=10)
+    expected = f"""SELECT entity, action, count(*) AS records, (count(*) + 9) // 10 AS batches,
+        least(count(*), 10) AS largest_batch FROM ({APPLY_REVIEW}) GROUP BY entity, action"""
+    assert assert_matches_sql(written, expected, odd_dir) > 0

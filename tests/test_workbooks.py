@@ -33,6 +33,7 @@ from tests.compare import assert_same_rows, rows_of
         (22, "1.1041666667", "1900-01-01 02:30:00"),
         (14, "61", "1900-03-01 00:00:00"),
         (14, "1e300", "1e300"),
+        (14, "soon", "soon"),
         (r"dd/mm/yyyy\ hh:mm", "45000.5", "2023-03-15 12:00:00"),
         ("[$-409]mmm", "45000", "2023-03-15 00:00:00"),
         (21, "0.2951388889", "7:05:00"),
