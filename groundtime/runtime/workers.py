@@ -25,7 +25,7 @@ _shipped_to = WeakSet()
 _shipping = Lock()
 
 
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
     context = spark.sparkContext
     with _shipping:
@@ -43,7 +43,7 @@ def _ship_package(spark: SparkSession) -> None:
 
 def map_in_arrow(rows: DataFrame, step: ArrowStep, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a step that uses this package."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(step, schema)
 
 
