@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
 from groundtime.runtime.workers import ship_package
@@ -29,7 +30,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
-def text_udf(spark: SparkSession, step: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+def text_udf(spark: SparkSession, step: Callable[..., pa.Array], return_type: DataType | str) -> Callable[..., Column]:
     """A column function of a text and any further columns, computed by ``step`` on slices of bounded size.
 
     A null text reaches the step as an empty one, and bytes that are not UTF-8 as replacement characters.

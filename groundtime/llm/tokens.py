@@ -310,12 +310,15 @@ def pack_documents(
 
 
 def piece_index(sequences: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of the ids found there."""
+    """Where each piece of each document lies in the packed sequences, with the ids found there and their checksum."""
     stored_ids = F.substring(
         "token_ids", (F.col("offset") * ID_BYTES + 1).cast("int"), (F.col("length") * ID_BYTES).cast("int")
     )
-    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", F.crc32(stored_ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    return (
+        sequences.select("sequence_id", "token_ids", F.inline("pieces"))
+        .withColumn("token_ids", stored_ids)
+        .withColumn("ids_crc32", F.crc32("token_ids"))
+        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids")
     )
 
 
@@ -323,7 +326,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """The index of all documents, packed into sequences of 1,024 byte-level BPE tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return piece_index(pack_documents(docs, tokenizer_path))
+    return piece_index(pack_documents(docs, tokenizer_path)).drop("token_ids")
 
 
 def write_sequences(spark: SparkSession, data_dir: str, output: str, tokenizer_dir: str | None = None) -> None:
