@@ -47,6 +47,14 @@ def text_udf(spark: SparkSession, step: Callable[..., pa.Array], return_type: Da
     return lambda text, *more: udf(F.struct(F.make_valid_utf8(F.coalesce(text, F.lit(""))), *more))
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in one run, and the offsets at which each begins and the last one ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offset_buffer, data_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 class Words:
     """The words of several texts in one run. A word is a longest run of bytes outside ``separators``.
 
@@ -55,12 +63,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, separators: bytes = WHITESPACE):
-        texts = texts.cast(pa.large_binary())
-        _, offset_buffer, data_buffer = texts.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-        data = np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
-
+        data, offsets = utf8_bytes(texts)
         inside = np.isin(np.arange(256), list(separators), invert=True).take(data)
         after_gap = np.concatenate([[True], ~inside])
         after_gap[offsets] = True

@@ -19,6 +19,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from groundtime.llm.texts import slices, text_udf
+from groundtime.llm.texts import slices, text_udf, utf8_bytes
 from groundtime.runtime.workers import ship_package
 
 _CACHED_WORDS = 400_000
@@ -34,7 +35,7 @@ _LONGEST_CACHED_WORD = 48
 
 
 class _WordCache(dict):
-    """The results of ``compute`` for short words. It starts afresh when full, which bounds its memory."""
+    """The results of ``compute`` for short words. When full it forgets its newer half, as common words come first."""
 
     def __init__(self, compute: Callable[[str], object]):
         self._compute = compute
@@ -43,7 +44,8 @@ class _WordCache(dict):
         result = self._compute(word)
         if len(word) <= _LONGEST_CACHED_WORD:
             if len(self) >= _CACHED_WORDS:
-                self.clear()
+                for _ in range(_CACHED_WORDS // 2):
+                    self.popitem()
             self[word] = result
         return result
 
@@ -179,9 +181,10 @@ SEQUENCES = pa.schema(
     }
 )
 
-# Byte-level BPE always ends a token before a space or line break that follows anything but white space, and
-# between a Latin letter and a full stop or comma.
-_BPE_WORD = re.compile(r"\s*+(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n.,])|\S++(?:[^\S \n]\s*+\S*+)*+)|\s++")
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A byte-level vocabulary spells the unprintable bytes with the characters from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 class Piece(NamedTuple):
@@ -226,19 +229,62 @@ def sum_of_squares(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piec
         yield from windows
 
 
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether byte-level BPE is sure to start a token at each byte, whatever stands on either side.
+
+    That is so at a space or line break after anything but white space, after such a line break if a visible
+    character follows, and at a full stop or comma after a letter.
+    """
+    padded = np.concatenate([np.zeros(3, np.uint8), data])
+    last, second_last, third_last = padded[2:-1], padded[1:-2], padded[:-3]
+    # All white space beyond ASCII is encoded with a first byte of C2, E1, E2 or E3.
+    after_visible = (last > 32) & ((last < 128) | (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3)))
+    after_letter = ((last | 32) >= ord("a")) & ((last | 32) <= ord("z"))
+    line_break = after_visible & (data == ord("\n"))
+    cuts = line_break | after_visible & (data == ord(" ")) | after_letter & ((data == ord(".")) | (data == ord(",")))
+    cuts[1:] |= line_break[:-1] & (data[1:] > 32) & (data[1:] < 128)
+    return cuts
+
+
 @lru_cache(maxsize=1)
-def bpe_encoder(definition: str) -> Callable[[str], bytes]:
+def bpe_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     """Encodes texts as a byte-level BPE tokenizer does, given the content of its JSON file."""
     tokenizer = Tokenizer.from_str(definition)
-    words = _WordCache(lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
-    return lambda text: b"".join(map(words.__getitem__, _BPE_WORD.findall(text)))
+    merge = tokenizer.model.tokenize
+
+    def encode_word(word: str) -> bytes:
+        # There is nothing to split in a plain word, and going straight to the merges is twice as fast.
+        if _PLAIN_WORD.fullmatch(word):
+            ids = [token.id for token in merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    known = _WordCache(encode_word)
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        data, offsets = utf8_bytes(texts)
+        begins = np.append(_certain_cuts(data), True)
+        begins[offsets] = True
+        cuts = np.flatnonzero(begins)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        words = words.dictionary_encode()
+        ids = pa.array(list(map(known.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        per_text = pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), ids.take(words.indices))
+        return pc.binary_join(per_text, b"").to_pylist()
+
+    return encode
 
 
 def _byte_level_definition(tokenizer_path: str) -> str:
     """The content of a tokenizer file, once it is known that encoding word by word gives the same ids."""
     tokenizer = Tokenizer.from_file(tokenizer_path)
     splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
+    spans_a_cut = any(
+        token.lstrip or token.rstrip or re.search(r"[\s.,]", token.content)
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+    if tokenizer.normalizer or spans_a_cut or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer.")
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -255,11 +301,12 @@ def _pack_lanes(
     def rows() -> Iterator[tuple]:
         for batch in batches:
             for part in slices(batch["text"]):
-                yield from zip(*(column.to_pylist() for column in batch[part].columns))
+                lanes, doc_ids, texts = batch[part].columns
+                yield from zip(lanes.to_pylist(), doc_ids.to_pylist(), encode(texts))
 
     def cut(documents: Iterable[tuple]) -> Iterator[Piece]:
-        for _, doc_id, text in documents:
-            ids = encode(text) + end
+        for _, doc_id, encoded in documents:
+            ids = encoded + end
             total = len(ids) // ID_BYTES
             for start in range(0, total, capacity):
                 length = min(capacity, total - start)
