@@ -7,7 +7,7 @@ word, so that most words cost a dictionary lookup.
 import os
 import re
 from array import array
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import lru_cache, partial
 from itertools import batched, groupby, pairwise
@@ -229,6 +229,30 @@ def sum_of_squares(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piec
         yield from windows
 
 
+def close_gaps(windows: Iterable[list[Piece]], capacity: int, max_gap: int) -> Iterator[list[Piece]]:
+    """Fill the gaps over ``max_gap`` that the end of a stream leaves, with cuts from its emptiest windows."""
+
+    def gap_of(window: list[Piece]) -> int:
+        return capacity - sum(piece.length for piece in window)
+
+    unfinished = deque()
+    for window in windows:
+        if gap_of(window) > max_gap:
+            unfinished.append(window)
+        else:
+            yield window
+    while unfinished:
+        window = unfinished.popleft()
+        while unfinished and (gap := gap_of(window)) > max_gap:
+            doc_id, total, start, length, ids = unfinished[-1].pop()
+            window.append(Piece(doc_id, total, start, min(length, gap), ids[: gap * ID_BYTES]))
+            if length > gap:
+                unfinished[-1].append(Piece(doc_id, total, start + gap, length - gap, ids[gap * ID_BYTES :]))
+            elif not unfinished[-1]:
+                unfinished.pop()
+        yield window
+
+
 def _certain_cuts(data: np.ndarray) -> np.ndarray:
     """Whether byte-level BPE is sure to start a token at each byte, whatever stands on either side.
 
@@ -292,7 +316,7 @@ def _byte_level_definition(tokenizer_path: str) -> str:
 
 
 def _pack_lanes(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int, pad_id: int
+    batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, max_gap: int, end_id: int, pad_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Encode, cut and pack rows of ``(lane, doc_id, text)`` that come sorted by lane."""
     encode = bpe_encoder(definition.value)
@@ -321,15 +345,25 @@ def _pack_lanes(
         return sequence_id, filled, b"".join(piece.token_ids for piece in window) + pad * padding, places
 
     for lane, documents in groupby(rows(), itemgetter(0)):
-        for windows in batched(enumerate(sum_of_squares(cut(documents), capacity), start=lane << 32), 512):
+        packed = close_gaps(sum_of_squares(cut(documents), capacity), capacity, max_gap)
+        for windows in batched(enumerate(packed, start=lane << 32), 512):
             sequences = pa.array([sequence(*numbered) for numbered in windows], pa.struct(SEQUENCES))
             yield pa.RecordBatch.from_struct_array(sequences)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0, pad_id: int = 0, lane_docs: int = 8192
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int = 1024,
+    max_gap: int = 128,
+    end_id: int = 0,
+    pad_id: int = 0,
+    lane_docs: int = 8192,
 ) -> DataFrame:
-    """Pack a corpus into sequences of at most ``capacity`` tokens, cutting only documents that are longer.
+    """Pack a corpus into sequences of at most ``capacity`` tokens.
+
+    Longer documents are cut into full sequences and a rest. Others stay whole, except for the few that fill gaps
+    of more than ``max_gap`` tokens at the end of a lane; a ``max_gap`` of ``capacity`` keeps those whole too.
 
     Each document is followed by ``end_id``. A row holds a sequence's ``token_ids``, the ``n_tokens`` of them
     that are not padding, and its ``pieces``. Sequences are padded to ``capacity`` unless their length is a
@@ -352,7 +386,7 @@ def pack_documents(
         .sortWithinPartitions("lane", "turn", "doc_id")
         .select("lane", "doc_id", "text")
     )
-    pack = partial(_pack_lanes, definition=definition, capacity=capacity, end_id=end_id, pad_id=pad_id)
+    pack = partial(_pack_lanes, definition=definition, capacity=capacity, max_gap=max_gap, end_id=end_id, pad_id=pad_id)
     return dealt.mapInArrow(pack, from_arrow_schema(SEQUENCES))
 
 
