@@ -1,6 +1,7 @@
 """Fitting MLlib pipelines on ``tokens``, saving them, and scoring with the saved ones.
 
-Tokens are hashed into a fixed number of slots, so a model's size does not grow with the data.
+Tokens are hashed into a fixed number of slots, so a model has one weight per label and slot however much data
+there is.
 """
 
 from collections.abc import Sequence
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from groundtime.runtime.scratch import materialize, scratch_scope
 
 HASH_SLOTS = 1 << 13
-# A classifier holds one weight per label and slot, so it learns only this many of the commonest labels.
-MOST_LABELS = 2_000
+# MLlib needs a limit on iterations. This one is never reached, so its tolerance ends every fit.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def _fit_and_save(examples: DataFrame, stages: Sequence[Estimator | Transformer], path: str) -> None:
@@ -31,11 +32,10 @@ def train_classifier(examples: DataFrame, path: str) -> bool:
     copes with the many labels that have only a few examples.
     """
     with scratch_scope(examples.sparkSession):
-        examples = materialize(examples.select("tokens", "answer"))
-        commonest = examples.groupBy("answer").count().orderBy(F.desc("count"), "answer").take(MOST_LABELS)
-        labels = [row["answer"] for row in commonest]
+        examples = materialize(examples.select("tokens", "answer").where(F.isnotnull("answer")))
+        labels = sorted(row["answer"] for row in examples.select("answer").distinct().collect())
         if labels:
-            indexer = StringIndexerModel.from_labels(labels, "answer", "label", handleInvalid="skip")
+            indexer = StringIndexerModel.from_labels(labels, "answer", "label")
             naming = IndexToString(inputCol="prediction", outputCol="predicted_answer", labels=labels)
             bayes = NaiveBayes(modelType="complement", smoothing=0.1)
             _fit_and_save(indexer.transform(examples), [bayes, naming], path)
@@ -53,12 +53,12 @@ def _train_linear(examples: DataFrame, estimator: Estimator, path: str) -> bool:
 
 def train_probability(examples: DataFrame, path: str) -> bool:
     """Learn a boolean ``answer`` with logistic regression. Returns False if there are no examples."""
-    return _train_linear(examples, LogisticRegression(regParam=0.1, maxIter=12), path)
+    return _train_linear(examples, LogisticRegression(regParam=0.1, maxIter=_UNTIL_CONVERGED), path)
 
 
 def train_regression(examples: DataFrame, path: str) -> bool:
     """Learn a numeric ``answer`` with ridge regression. Returns False if there are no examples."""
-    return _train_linear(examples, LinearRegression(regParam=0.3, maxIter=12, solver="l-bfgs"), path)
+    return _train_linear(examples, LinearRegression(regParam=0.3, maxIter=_UNTIL_CONVERGED, solver="l-bfgs"), path)
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:

@@ -16,8 +16,8 @@ from groundtime.models.features import category_tokens, narrative_words
 from groundtime.models.learning import score, train_classifier, train_probability, train_regression
 
 _NARRATIVES = ("header", "event_description", "action_description")
-# Predicted hours are kept between a minute and ten years, whatever mix of words an event has.
-_HOURS_RANGE = (1 / 60, 87_660.0)
+# Beyond this the exponential of a double overflows, or rounds to zero.
+_LARGEST_EXPONENT = 709.0
 
 
 def _before(cutoff: date) -> Column:
@@ -78,6 +78,5 @@ def downtime_estimates(events: DataFrame, cutoff: date, model_path: str) -> Data
     timed = inputs.where(_before(cutoff) & (F.col("downtime_hours") > 0)).withColumn("answer", F.ln("downtime_hours"))
     if not train_regression(timed, model_path):
         return _no_rows(events, "predicted_hours double")
-    shortest, longest = map(F.lit, _HOURS_RANGE)
-    hours = F.greatest(shortest, F.least(longest, F.exp("prediction")))
+    hours = F.exp(F.greatest(F.lit(-_LARGEST_EXPONENT), F.least(F.lit(_LARGEST_EXPONENT), "prediction")))
     return score(inputs.where(~_before(cutoff)), model_path).select("event_id", hours.alias("predicted_hours"))

@@ -1,6 +1,7 @@
 """Finding, for each of many token sets, one similar set among many others."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ from groundtime.runtime.workers import map_in_arrow
 # With these, two sets of Jaccard similarity 0.7 share a MinHash band with probability 0.997.
 BANDS = 48
 HASHES_PER_BAND = 6
+# A bucket with more members than this is split by further hashes, taken from the following bands.
+_CROWDED = 4
+_DEPTHS = (HASHES_PER_BAND, 8, 12, 24, 96)
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -23,31 +27,53 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))
 
 
-def _with_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each set's MinHash ``bands``, and a 128-bit ``parity`` map in which every token flips one bit."""
+def _with_sketches(batches: Iterator[pa.RecordBatch], depths: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """Add each set's MinHash ``bands``, and a 128-bit ``parity`` map in which every token flips one bit.
+
+    A band has a key for each of ``depths``, which says on how many hashes two sets with that key agree.
+    """
     random = np.random.default_rng(0)
-    multipliers, offsets = random.integers(1 << 64, size=(2, BANDS, HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
+    multipliers, offsets = random.integers(1 << 64, size=(2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
     for batch in batches:
         sizes = batch["tokens"].value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes
         tokens = batch["tokens"].flatten().to_numpy().view(np.uint64)
-        bands = np.zeros((batch.num_rows, BANDS), np.uint64)
-        for (band, slot), multiplier in np.ndenumerate(multipliers):
-            bands[:, band] += np.minimum.reduceat(tokens * multiplier + offsets[band, slot], starts)
+        minima = [np.minimum.reduceat(tokens * factor + offset, starts) for factor, offset in zip(multipliers, offsets)]
+        sums = np.cumsum(np.column_stack([np.zeros_like(minima[0]), *minima, *minima[: max(depths)]]), axis=1)
+        firsts = np.repeat(np.arange(BANDS) * HASHES_PER_BAND, len(depths))
+        bands = sums[:, firsts + np.tile(depths, BANDS)] - sums[:, firsts]
         bits, in_upper_half = np.uint64(1) << (tokens % 64), tokens % 128 >= 64
         parity = np.bitwise_xor.reduceat(np.column_stack([bits * in_upper_half, bits * ~in_upper_half]), starts)
         yield batch.append_column("bands", _as_lists(bands)).append_column("parity", _as_lists(parity))
 
 
-def _buckets(sets: DataFrame, role: str) -> DataFrame:
-    return sets.select(
+def _buckets(sets: DataFrame, role: str, depths: Sequence[int] = _DEPTHS[:1]) -> DataFrame:
+    """A row for each set and band, with the ``path`` of its ever finer buckets there."""
+    schema = StructType([*sets.schema]).add("bands", ArrayType(LongType())).add("parity", ArrayType(LongType()))
+    firsts = F.sequence(F.lit(1), F.lit(BANDS * len(depths)), F.lit(len(depths)))
+    paths = F.transform(firsts, lambda first: F.slice("bands", first, len(depths)))
+    return map_in_arrow(sets, partial(_with_sketches, depths=depths), schema).select(
         F.col("id").alias(role),
         F.array_size("tokens").alias(f"{role}_size"),
         F.col("parity").alias(f"{role}_parity"),
-        F.explode("bands").alias("bucket"),
+        F.explode(paths).alias("path"),
     )
 
 
+def bucket_mates(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each probe with all targets in its buckets, once crowded buckets are split until they no longer are.
+
+    Every target stays in one bucket of each band, and a probe meets a bounded number of them.
+    """
+    root = F.col("path")[0]
+    visits = materialize(_buckets(probes, "probe", _DEPTHS).withColumn("root", root))
+    members = _buckets(targets, "partner", _DEPTHS).withColumn("root", root).join(visits, "root", "left_semi")
+    places = materialize(members.select("*", F.posexplode("path").alias("depth", "bucket")).drop("path"))
+    crowded = places.where(F.col("depth") < len(_DEPTHS) - 1).groupBy("bucket").count().where(F.col("count") > _CROWDED)
+    leaves = keep_first(lookup(places, crowded, ["bucket"], "left_anti"), ["root", "partner"], ["depth"])
+    return visits.withColumn("bucket", F.explode("path")).drop("path", "root").join(leaves, "bucket")
+
+
 def _could_reach(threshold: float) -> Column:
     """An exact bound: two sets differ in at least as many tokens as their parity maps do in bits."""
     upper, lower = (F.bit_count(F.get("probe_parity", n).bitwiseXOR(F.get("partner_parity", n))) for n in (0, 1))
@@ -77,23 +103,23 @@ def similar_partners(rows: DataFrame, threshold: float = 0.7) -> DataFrame:
 
     Copies of a set are searched once. Since any partner will do, a set first tries one member of each
     of its buckets, which settles nearly all sets in crowded buckets. Only those still without a partner
-    go on to the remaining members, and a pair leaves the join only if its sketches allow a match.
+    go on to their ``bucket_mates``, and a pair leaves the join only if its sketches allow a match.
     """
     as_set = F.sort_array(F.array_distinct(F.transform("tokens", lambda token: F.xxhash64(token))))
     rows = materialize(rows.withColumn("tokens", as_set)).where(F.array_size("tokens") > 0)
     # The leading hash spares the aggregation's sort from comparing whole sets.
     distinct = rows.groupBy(F.xxhash64("tokens").alias("hash"), "is_target", "tokens").agg(F.min("id").alias("id"))
-    schema = StructType([*distinct.schema]).add("bands", ArrayType(LongType())).add("parity", ArrayType(LongType()))
-    sets = materialize(map_in_arrow(distinct, _with_sketches, schema))
-    probes, members = sets.where(~F.col("is_target")), _buckets(sets.where("is_target"), "partner")
+    sets = materialize(distinct.drop("hash"))
+    probes, targets = sets.where(~F.col("is_target")), sets.where(F.col("is_target"))
 
+    bucket = F.col("path")[0]
+    members = _buckets(targets, "partner").withColumn("bucket", bucket).drop("path")
     delegates = keep_first(members, ["bucket"], [F.xxhash64("bucket", "partner")])
-    first_tries = lookup(_buckets(probes, "probe"), delegates, ["bucket"], "inner")
+    first_tries = lookup(_buckets(probes, "probe").withColumn("bucket", bucket), delegates, ["bucket"], "inner")
     settled = materialize(_best_partners(first_tries, sets, threshold))
 
     unsettled = probes.join(settled.withColumnRenamed("probe", "id"), "id", "left_anti")
-    other_tries = _buckets(unsettled, "probe").join(members, "bucket")
-    found = settled.unionByName(_best_partners(other_tries, sets, threshold))
+    found = settled.unionByName(_best_partners(bucket_mates(unsettled, targets), sets, threshold))
 
     per_set = found.join(probes.select(F.col("id").alias("probe"), "tokens"), "probe")
     return lookup(rows.where(~F.col("is_target")), per_set, ["tokens"], "inner").select("id", "partner", "similarity")

@@ -1,14 +1,17 @@
 """The learned aids, judged on events that they did not train on, and the approximate reports against exact values."""
 
 import math
+import random
 import re
 from datetime import date
 
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from groundtime import sqltext
-from groundtime.models import narratives, predictions, queries
+from groundtime.models import learning, narratives, predictions, queries
+from groundtime.operators.similarity import bucket_mates
 from groundtime.reports.queries import affected_aircraft_estimate, downtime_percentiles
 from tests.builders import MARCH, event, table
 from tests.compare import connect, rows_of
@@ -163,3 +166,38 @@ def test_distinct_counts_lie_within_five_percent(spark, small_dir, ask):
     estimates = affected_aircraft_estimate(spark, small_dir).orderBy(F.col("ata_key"), "period").collect()
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     assert all(row[2:] == pytest.approx(counts[2:], rel=0.05, abs=2) for row, counts in zip(estimates, exact))
+
+
+def test_every_label_is_learned_however_rare(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(learning, "HASH_SLOTS", 64)
+    common = spark.range(5_000).select(F.lit(["pump"]).alias("tokens"), (F.col("id") % 2_500).cast("string").alias("answer"))
+    rare = spark.createDataFrame([(["valve"], "rarest")], common.schema)
+    assert learning.train_classifier(common.union(rare), str(tmp_path / "model"))
+    assert learning.score(rare, str(tmp_path / "model")).first().predicted_answer == "rarest"
+
+
+def test_the_regression_is_fitted_to_convergence(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [([str(token) for token in range(size)], rng.gauss(size % 7 * 40, 1)) for size in range(1, 40)]
+    examples = spark.createDataFrame(rows, "tokens array<string>, answer double").coalesce(1)
+    learning.train_regression(examples, str(tmp_path / "model"))
+    scored = learning.score(examples, str(tmp_path / "model"))
+    solved = LinearRegression(labelCol="answer", predictionCol="exact", regParam=0.3, maxIter=10_000).fit(scored)
+    assert all(row.prediction == pytest.approx(row.exact, abs=0.5) for row in solved.transform(scored).collect())
+
+
+@pytest.mark.parametrize("hours", [0.001, 1e6])
+def test_predicted_hours_are_not_clamped(spark, tmp_path, hours):
+    events = table(spark, "downtime_events", [event("old", downtime_hours=hours), event("new", reference_month=LATER)])
+    estimate = predictions.downtime_estimates(events, CUTOFF, str(tmp_path / "model")).first()
+    assert estimate.predicted_hours == pytest.approx(hours)
+
+
+def test_the_candidates_of_unmatched_sets_grow_with_their_number_not_its_square(spark):
+    def candidates(count):
+        # Every set has 16 stock tokens and 4 of its own, which is just too few in common.
+        tokens = F.array(*(F.xxhash64(F.lit(n), F.col("id") * (n // 16)) for n in range(20)))
+        sets = spark.range(count).withColumn("tokens", tokens)
+        return bucket_mates(sets.where(F.col("id") % 2 == 0), sets.where(F.col("id") % 2 == 1)).count()
+
+    assert candidates(4_000) < 20 * candidates(400)
