@@ -1,6 +1,7 @@
 """The command line: one command per job."""
 
 import inspect
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -16,6 +17,7 @@ from groundtime.plans.ingest import Deliveries, Rules, ingest
 from groundtime.plans.snapshot import write_snapshot
 from groundtime.review.sheet import EARLIEST, LATEST
 from groundtime.review.uploads import read_csv_uploads, read_workbook_uploads
+from groundtime.runtime.scratch import materialize
 from groundtime.runtime.session import build_session
 from groundtime.schemas import SCHEMAS
 from groundtime.sources.dropzone import RunWindow
@@ -55,6 +57,8 @@ def _interruptions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, args: Namespace) -> Deliveries:
+    if args.workbooks and args.month_folders:
+        return Deliveries.from_month_folders(_store(spark, args), args.workbooks, _rules(args).window)
     if args.workbooks:
         return Deliveries.from_folder(spark, args.workbooks)
     return Deliveries.from_tables(*read_tables(spark, args.decoded, "drop_files", "sheet_rows"))
@@ -78,9 +82,9 @@ def _hand_out(rows: DataFrame, output: str | None) -> None:
 def _correlate(spark: SparkSession, args: Namespace) -> None:
     """Match delivered events to interruptions and pilot reports, and save the matches."""
     deliveries = _deliveries(spark, args)
-    files = deliveries.files
-    if args.month:
-        files = files.where(reference_month(F.col("source_file")) == args.month)
+    files = None
+    if args.month and args.workbooks:
+        files = deliveries.files.where(reference_month(F.col("source_file")) == args.month)
     correlate.correlate(_store(spark, args), deliveries.sheet_rows(files), _interruptions(spark, args), args.month)
 
 
@@ -89,7 +93,7 @@ def _matches(spark: SparkSession, args: Namespace) -> None:
     if args.write:
         correlate.write_match_sheets(_store(spark, args), args.write)
     else:
-        correlate.save_matches(_store(spark, args), correlate.read_match_sheets(spark, args.read))
+        correlate.save_match_sheets(_store(spark, args), args.read)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> int:
@@ -106,7 +110,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> int:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Ingest workbooks as they appear in the drop zone."""
     store, interval = _store(spark, args), None if args.once else args.every
-    job = watch_folder(store, args.workbooks, lambda: _interruptions(spark, args), _rules(args), interval, args.archive)
+    options = {"archive": args.archive, "retry_rejects": args.retry_rejects, "month_folders": args.month_folders}
+    job = watch_folder(store, args.workbooks, lambda: _interruptions(spark, args), _rules(args), interval, **options)
     job.awaitTermination()
 
 
@@ -117,6 +122,11 @@ def _export(spark: SparkSession, args: Namespace) -> None:
         export.export_workbooks(tables, path, args.first, args.last)
     else:
         export.export_sheet(tables, path, args.first, args.last, args.sheet_format)
+    if args.sheet_format != "parquet":
+        overlong = materialize(export.overlong_cells(tables, args.first, args.last))
+        if count := overlong.count():
+            overlong.write.csv(f"{path}/_overlong_cells", header=True)
+            print(f"{count} cells are too long for spreadsheet programs; see _overlong_cells.", file=sys.stderr)
     print(path)
 
 
@@ -133,9 +143,9 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
 
 
 def _close(spark: SparkSession, args: Namespace) -> None:
-    """Correlate, ingest, apply and export, continuing where a stopped close of the same date left off."""
+    """Correlate, ingest, apply and export, continuing where a stopped close with the same id left off."""
     inputs = (_deliveries(spark, args), _interruptions(spark, args), _uploads(spark, args))
-    months = close_month(_store(spark, args), *inputs, _rules(args), args.output)
+    months = close_month(_store(spark, args), *inputs, _rules(args), args.output, args.close_id)
     months.orderBy(F.desc("reference_month")).show(36)
 
 
@@ -177,6 +187,7 @@ def _add_window(command: ArgumentParser) -> None:
     command.add_argument("--run-date", type=date.fromisoformat, help="today unless given")
     command.add_argument("--prefix", default=RunWindow.prefix, help="how the names of wanted files start")
     command.add_argument("--skip-seen", action="store_true", help="pass over files that loaded in an earlier run")
+    command.add_argument("--month-folders", action="store_true", help="list only the YYYY/MM folders from --since on")
 
 
 def _add_sheets(command: ArgumentParser) -> None:
@@ -201,6 +212,7 @@ def _parser() -> ArgumentParser:
 
     command = add(_correlate, _add_store, _add_deliveries, _add_interruptions)
     command.add_argument("--month", type=lambda text: date.fromisoformat(f"{text}-01"), metavar="YYYY-MM")
+    command.set_defaults(month_folders=False)
 
     direction = add(_matches, _add_store).add_mutually_exclusive_group(required=True)
     direction.add_argument("--write", metavar="FOLDER")
@@ -213,6 +225,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--every", default=DAILY, help="interval between batches")
     command.add_argument("--once", action="store_true", help="take what has arrived, then stop")
     command.add_argument("--archive", help="folder to move finished files to")
+    command.add_argument("--retry-rejects", action="store_true", help="try the rejected files again in every batch")
 
     command = add(_export, _add_store)
     command.add_argument("--output", required=True, help="folder to make the export in")
@@ -225,6 +238,7 @@ def _parser() -> ArgumentParser:
     manner.add_argument("--batches-of", type=int, metavar="N", help="only write the changes, as JSON batches")
 
     command = add(_close, _add_store, _add_deliveries, _add_interruptions, _add_window, _add_sheets)
+    command.add_argument("--close-id", required=True, help="a name such as 2023-03; give it again to resume")
     command.add_argument("--output", required=True, help="folder to make the export in")
 
     command = add(_table, _add_store, _add_output)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from groundtime.feeds.airlines import BUILT_IN
 from groundtime.feeds.binding import bind_rows
 from groundtime.feeds.spec import Cause, Feeds
-from groundtime.functions.numbers import plain_number, scale_percent
+from groundtime.functions.numbers import mean_percent, plain_number
 from groundtime.functions.text import non_blank
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import forward_fill
@@ -51,9 +51,9 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     )
 
 
-def _mean_shares(**scaling: int) -> list[Column]:
-    means = {name: F.avg(F.when(F.col("share_field") == name, F.col("share"))) for name in SHARE_FIELDS}
-    return [scale_percent(mean, **scaling).alias(name) for name, mean in means.items()]
+def _mean_shares(decimals: int | None = None) -> list[Column]:
+    shares = {name: F.when(F.col("share_field") == name, F.col("share")) for name in SHARE_FIELDS}
+    return [mean_percent(share, decimals).alias(name) for name, share in shares.items()]
 
 
 def block_totals(rows: DataFrame) -> DataFrame:

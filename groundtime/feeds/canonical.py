@@ -98,7 +98,9 @@ def supplied_columns(feed: Feed) -> list[str]:
 def without_repeats(events: DataFrame) -> DataFrame:
     """Of the rows of one file that are equal in everything but ``row_no``, the topmost."""
     same = [name for name in events.columns if name != "row_no"]
-    return events.groupBy(same).agg(F.min("row_no").alias("row_no")).select(events.columns)
+    # Should the aggregation spill and sort, the leading hash spares it from comparing narratives.
+    repeats = events.groupBy(F.xxhash64(*same), *same)
+    return repeats.agg(F.min("row_no").alias("row_no")).select(events.columns)
 
 
 def enriched_events(

@@ -1,8 +1,8 @@
 """Matching events to flight interruptions and to pilot reports.
 
 Every rule is an equality, and nulls never match. The ``match_*`` functions list all pairs, for the match
-tables. Everything else first reduces the other side to one row per key, so that many events and many
-records sharing a key never multiply.
+tables, and spread those of a crowded key over many tasks. Everything else first reduces the other side to
+one row per key, so that many events and many records sharing a key never multiply.
 """
 
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from groundtime.feeds.airlines import BUILT_IN
 from groundtime.feeds.binding import PILOT_REPORTS
 from groundtime.feeds.spec import BY_KEY, BY_WORK_ORDER, Feeds
-from groundtime.operators.joins import all_present, lookup
+from groundtime.operators.joins import all_present, lookup, pair_up
 from groundtime.operators.ordered import keep_first
 from groundtime.schemas import ROW_ID
 
@@ -63,7 +63,7 @@ def match_interruptions(events: DataFrame, interruptions: DataFrame, feeds: Feed
     by_work_order_too = _uses(feeds, BY_WORK_ORDER) & (F.col("log_number") == F.col("work_order"))
     listed_twice = ((F.col("rule") == BY_KEY) & by_work_order_too).eqNullSafe(True)
     probes = _per_rule(events.select(*MATCH_COLUMNS, "event_text"), feeds, "log_number")
-    return probes.join(records, _RULE_KEY).where(~listed_twice)
+    return pair_up(probes, records, _RULE_KEY).where(~listed_twice)
 
 
 def problem_id_range(events: DataFrame, interruptions: DataFrame, feeds: Feeds = BUILT_IN) -> DataFrame:
@@ -98,7 +98,7 @@ def _as_reported(events: DataFrame, feeds: Feeds) -> DataFrame:
 
 def match_reports(events: DataFrame, reports: DataFrame, feeds: Feeds = BUILT_IN) -> DataFrame:
     """One row per event and pilot report of the same workbook with equal date, aircraft and chapter."""
-    return _as_reported(events, feeds).join(reports.drop("feed"), _REPORT_KEY)
+    return pair_up(_as_reported(events, feeds), reports.drop("feed"), _REPORT_KEY)
 
 
 def first_report(events: DataFrame, reports: DataFrame, feeds: Feeds = BUILT_IN) -> DataFrame:

@@ -12,12 +12,19 @@ def plain_number(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
 
 
-def scale_percent(share: Column, decimals: int = 12) -> Column:
-    """A share in percent. Values up to and including 1 are taken as fractions.
+def mean_percent(share: Column, decimals: int | None = None) -> Column:
+    """The mean of a group's shares, in percent. A mean up to and including 1 is taken as a fraction.
 
-    The test is made at ``decimals`` places, so that the float error of a mean cannot tip it.
+    That test is made at ``decimals`` places if they are given. Otherwise a mean close to 1 is tested on its
+    decimal sum, so that the error of adding doubles cannot tip it.
     """
-    return F.when(F.round(share, decimals) <= 1, share * 100).otherwise(share)
+    mean = F.avg(share)
+    if decimals is None:
+        exactly = F.try_sum(share.try_cast("decimal(38, 20)")) <= F.count(share)
+        is_fraction = F.when(F.abs(mean - 1) < 1e-6, exactly).otherwise(mean <= 1)
+    else:
+        is_fraction = F.round(mean, decimals) <= 1
+    return F.when(is_fraction, mean * 100).otherwise(mean)
 
 
 def non_negative(hours: Column) -> Column:

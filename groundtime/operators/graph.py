@@ -66,7 +66,7 @@ def chain_origins(links: DataFrame) -> DataFrame:
     finished = []
     while not (moving := latest.where(~F.col("done"))).isEmpty():
         onward = union_all([*finished, latest]).toDF("origin", "next", "steps", "arrives")
-        finished.append(latest.where("done"))
+        finished.append(latest.where(F.col("done")))
         for _ in range(_ANCESTOR_HOPS):
             moving = lookup(moving, onward, ["origin"]).select(
                 "node",

@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.operators.shaping import union_all
+from groundtime.runtime.scratch import materialize
+
+# With fewer partners than this for each row, a join's output is close enough to its input for adaptive
+# execution to judge it by that.
+_MANY_PARTNERS = 16
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -54,12 +59,46 @@ def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, known, keys, **null_keys).withColumn(flag, F.isnotnull(flag))
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_lane: int = 100_000) -> DataFrame:
+    """An inner join in which a key with many rows on both sides does not make all its pairs in one task.
+
+    Adaptive execution splits a partition by its input, and does not foresee that it multiplies. So such a
+    key gets lanes: its larger side is dealt out over them, and its smaller side is copied to each.
+    """
+    keys = list(keys)
+    crowded = right.groupBy(keys).agg(F.count("*").alias("_right")).where(F.col("_right") >= _MANY_PARTNERS)
+    if crowded.where(all_present(keys)).isEmpty():
+        return left.join(right, keys)
+
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A few lanes per partition even them out. More would only add copies.
+    lanes = F.least(F.ceil(F.col("_left") / pairs_per_lane * F.col("_right")), F.lit(8 * partitions))
+    plan = materialize(
+        left.groupBy(keys)
+        .agg(F.count("*").alias("_left"))
+        .join(crowded, keys)
+        .select(*keys, lanes.alias("_lanes"), (F.col("_left") >= F.col("_right")).alias("_deal_left"))
+        .where(F.col("_lanes") > 1)
+    )
+
+    def in_lanes(rows: DataFrame, dealt: Column) -> DataFrame:
+        own_lane = F.array(F.pmod(F.xxhash64(*rows.columns), "_lanes"))
+        every_lane = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
+        lane = F.explode(F.when(dealt, own_lane).otherwise(every_lane)).alias("_lane")
+        # A fixed partition count keeps adaptive execution from merging the lanes, whose input is small.
+        return rows.join(plan, keys, "left").select(*rows.columns, lane).repartition(partitions, *keys, "_lane")
+
+    deal_left = F.col("_deal_left")
+    return in_lanes(left, deal_left).join(in_lanes(right, ~deal_left), [*keys, "_lane"]).drop("_lane")
+
+
 def fan_out(
     parents: DataFrame,
     key: str,
     children: Mapping[str, DataFrame],
     rows_per_lane: int = 100_000,
     most_split: int = 1_000,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Left-join several child tables to their parents, giving every combination of a parent's children.
 
@@ -68,24 +107,40 @@ def fan_out(
     most combinations are each divided into lanes: their largest child table is dealt out over the lanes,
     and the parent and its other children are copied to all of them. A parent outside the ``most_split``
     largest is joined in one piece, since it cannot have more than 1/``most_split`` of the rows.
+
+    A parent travels as one row with its children in lists, and is expanded after any sort by ``order``. Only
+    if some are divided do the combinations get sorted, since a range of lanes would come together again.
     """
     plans = _lane_plans(key, children, rows_per_lane, most_split)
-    if not plans:
-        return reduce(lambda joined, child: joined.join(child, key, "left"), children.values(), parents)
-
-    schema = parents.select(key).schema.toNullable().add("_dealt", "string").add("_lanes", "long")
-    plan = F.broadcast(parents.sparkSession.createDataFrame(plans, schema))
-    every_lane = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
-    partitions = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    joined = parents.join(plan, key, "left").withColumn("_lane", F.explode(every_lane))
-    # A fixed partition count keeps adaptive execution from merging the lanes, whose input is small.
-    joined = joined.repartition(partitions, key, "_lane")
+    keys, placed = [key], dict(children)
+    if plans:
+        schema = parents.select(key).schema.toNullable().add("_dealt", "string").add("_lanes", "long")
+        plan = F.broadcast(parents.sparkSession.createDataFrame(plans, schema))
+        every_lane = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
+        keys, parents = [key, "_lane"], parents.join(plan, key, "left").withColumn("_lane", F.explode(every_lane))
+        for child_id, child in children.items():
+            own_lane = F.array(F.pmod(F.xxhash64(child_id), "_lanes"))
+            lanes = F.when(F.col("_dealt") == child_id, own_lane).otherwise(every_lane)
+            placed[child_id] = child.join(plan, key, "left").withColumn("_lane", F.explode(lanes))
+
+    joined = parents
     for child_id, child in children.items():
-        dealt = F.col("_dealt").eqNullSafe(child_id)
-        lanes = F.when(dealt, F.array(F.pmod(F.xxhash64(child_id), "_lanes"))).otherwise(every_lane)
-        placed = child.join(plan, key, "left").select(*child.columns, F.explode(lanes).alias("_lane"))
-        joined = joined.join(placed, [key, "_lane"], "left").where(~dealt | F.isnotnull(child_id))
+        fields = F.struct(child_id, *(name for name in child.columns if name not in (key, child_id)))
+        lists = placed[child_id].groupBy(keys).agg(F.sort_array(F.collect_list(fields)).alias(f"_{child_id}"))
+        joined = joined.join(lists, keys, "left")
+        if plans:
+            joined = joined.where(~F.col("_dealt").eqNullSafe(child_id) | F.isnotnull(f"_{child_id}"))
+
+    if plans:
+        # A fixed partition count keeps adaptive execution from merging the lanes, whose input is small.
+        partitions = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        joined = joined.repartition(partitions, *keys)
+    elif order:
+        joined = joined.orderBy(*order, key)
+    for child_id in children:
+        joined = joined.select("*", F.inline_outer(f"_{child_id}")).drop(f"_{child_id}")
+    if plans and order:
+        joined = joined.orderBy(*order, key, *children)
     return joined.drop("_dealt", "_lanes", "_lane")
 
 

@@ -25,14 +25,15 @@ def conform(rows: DataFrame, schema: StructType, sources: Mapping[str, str] | No
 
     ``sources`` names the input column of each field that is called differently there.
     """
-    present = set(rows.columns)
+    present = {field.name: field.dataType for field in rows.schema}
 
-    def column(field: StructField) -> str:
+    def column(field: StructField) -> Column:
         source = (sources or {}).get(field.name, field.name)
-        value = _quoted(source) if source in present else "NULL"
-        return f"CAST({value} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+        value = F.col(_quoted(source)) if source in present else F.lit(None)
+        is_ready = source == field.name and present.get(source) == field.dataType
+        return value if is_ready else value.cast(field.dataType).alias(field.name)
 
-    return rows.selectExpr(*map(column, schema))
+    return rows.select(*map(column, schema))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

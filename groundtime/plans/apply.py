@@ -1,21 +1,22 @@
 """The apply job: turn edited review sheets into the next version of the store.
 
 All tables are published together, and new ids depend only on names and the store version. A run that is
-started again after a stop therefore ends with the same store.
+started again after a stop therefore ends with the same store. Tables without a change are not written again,
+and of the events only the months with one.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.operators.changes import DELETED
+from groundtime.operators.changes import KEPT
 from groundtime.operators.ordered import chunk_as_stored, number_rows
 from groundtime.review.audit import row_outcomes
 from groundtime.review.edits import Edits
 from groundtime.review.replay import NetEdits
-from groundtime.review.sync import ENTITIES, Sync
+from groundtime.review.sync import ENTITIES, Delta, Sync
 from groundtime.runtime.scratch import materialize_all, scratch_scope, side_by_side
 from groundtime.sources.store import Draft, Marks, Store
 
@@ -31,15 +32,20 @@ def _audit(draft: Draft, review_rows: DataFrame) -> DataFrame:
     return draft.append("review_outcomes", row_outcomes(review_rows, draft.store.read("downtime_events")))
 
 
-def _surviving(outcomes: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {ENTITIES[entity].table: rows.where(F.col("action") != DELETED) for entity, rows in outcomes.items()}
-
-
-def _publish(
-    store: Store, tables: Mapping[str, DataFrame], audited: DataFrame | None, marks: Marks | None = None
-) -> None:
+def _publish(store: Store, sync: Sync, delta: Delta, audited: DataFrame | None, marks: Marks | None = None) -> None:
     draft = store.draft()
-    writes = [partial(draft.replace, table, rows) for table, rows in tables.items()]
+
+    def write(entity: str) -> None:
+        table, changed = ENTITIES[entity].table, delta.changed[entity]
+        # A supplier that is only nested in a root code would be lost if that code changed.
+        causes = ("supplier", "root_code") if entity == "supplier" else (entity,)
+        if entity == "event":
+            draft.rewrite_months(table, changed, partial(delta.applied_to, entity))
+        elif not all(delta.changed[cause].isEmpty() for cause in causes if cause in delta.changed):
+            draft.replace(table, delta.applied_to(entity, sync.stored(entity)))
+
+    writes = [partial(write, entity) for entity in delta.changed]
+    writes.append(lambda: draft.replace("review_changes", delta.listing()))
     if audited is not None:
         writes.append(partial(_audit, draft, audited))
     side_by_side(store.spark, *writes)
@@ -48,17 +54,17 @@ def _publish(
 
 def apply_sheet(store: Store, review_rows: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Apply ``review_rows`` as one sheet, save each row's outcome, and return the records that changed."""
-    sync = _sync(store, Edits(review_rows))
     with scratch_scope(store.spark):
-        delta = sync.delta()
-        tables = {entity.table: delta.applied_to(name, sync.stored(name)) for name, entity in ENTITIES.items()}
-        _publish(store, {**tables, "review_changes": delta.listing()}, review_rows, marks)
+        sync = _sync(store, Edits(review_rows))
+        _publish(store, sync, sync.delta(), review_rows, marks)
     return store.read("review_changes")
 
 
 def apply_event_fields(store: Store, review_rows: DataFrame) -> None:
     """Apply only a sheet's event fields, and save each row's outcome. Codes and removals stay as they are."""
-    _publish(store, {"downtime_events": _sync(store, Edits(review_rows)).outcome("event")}, review_rows)
+    with scratch_scope(store.spark):
+        sync = _sync(store, Edits(review_rows))
+        _publish(store, sync, sync.delta(["event"]), review_rows)
 
 
 def apply_entities(store: Store, review_rows: DataFrame, entities: Sequence[str]) -> dict[str, DataFrame]:
@@ -68,7 +74,8 @@ def apply_entities(store: Store, review_rows: DataFrame, entities: Sequence[str]
     """
     sync = _sync(store, Edits(review_rows))
     outcomes = materialize_all((entity, sync.outcome(entity)) for entity in entities)
-    _publish(store, _surviving(outcomes), audited=None)
+    delta = Delta({entity: rows.where(F.col("action") != KEPT) for entity, rows in outcomes.items()})
+    _publish(store, sync, delta, audited=None)
     return outcomes
 
 
@@ -76,7 +83,7 @@ def replay_uploads(store: Store, review_rows: DataFrame) -> DataFrame:
     """Apply each file as an upload of its own, oldest first. Returns the events named and their uploads."""
     edits = NetEdits(review_rows)
     sync = _sync(store, edits)
-    _publish(store, _surviving({entity: sync.outcome(entity) for entity in ENTITIES}), review_rows)
+    _publish(store, sync, sync.delta(), review_rows)
     return edits.event_ids
 
 

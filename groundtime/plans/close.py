@@ -1,6 +1,7 @@
 """The monthly close: correlate, ingest, apply the edits and export, on one store, and reconcile the result."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from groundtime.functions.numbers import total
 from groundtime.plans.apply import apply_sheet
 from groundtime.plans.correlate import correlate, saved_matches
 from groundtime.plans.export import export_path, export_sheet, read_exported_sheet
-from groundtime.plans.ingest import Deliveries, Rules, ingest
+from groundtime.plans.ingest import Deliveries, Rules, ingest, rows_of_files
 from groundtime.sources.store import Store
 
 
@@ -42,19 +43,20 @@ def close_month(
     review_rows: DataFrame,
     rules: Rules,
     export_folder: str,
+    close_id: str,
 ) -> DataFrame:
     """Run the four flows in order, each on what the one before published, and return the reconciliation.
 
-    Each flow marks itself finished for the run date in the version that it publishes. Closing the same
-    date again does only what is left, and reports the same figures.
+    Each flow marks itself finished for ``close_id`` in the version that it publishes. Running the same close
+    again, on whatever day, does only what is left and reports the same figures. New input needs a new id.
     """
     correlated, ingested, applied, exported = (
-        f"close {rules.window.today}: {flow}" for flow in ("correlate", "ingest", "apply", "export")
+        f"close {close_id}: {flow}" for flow in ("correlate", "ingest", "apply", "export")
     )
     if correlated not in store.marks:
-        sheet_rows, marks = deliveries.sheet_rows(deliveries.files), {correlated: store.version + 1}
+        sheet_rows, marks = deliveries.sheet_rows(None), {correlated: store.version + 1}
         correlate(store, sheet_rows, interruptions, feeds=rules.feeds, scope=rules.scope, marks=marks)
-        deliveries = replace(deliveries, sheet_rows=lambda _: sheet_rows)
+        deliveries = replace(deliveries, sheet_rows=partial(rows_of_files, sheet_rows))
     if ingested not in store.marks:
         ingest(store, deliveries, saved_matches(store), rules, marks={ingested: store.version + 1})
     if applied not in store.marks:

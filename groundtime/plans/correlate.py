@@ -8,19 +8,19 @@ those, even where it finds no match any more.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.feeds.airlines import BUILT_IN
-from groundtime.feeds.binding import PILOT_REPORTS
+from groundtime.feeds.binding import PILOT_REPORTS, inspect_files
 from groundtime.feeds.events import event_rows, pilot_reports
 from groundtime.feeds.interruptions import Scope, in_scope
 from groundtime.feeds.matching import MATCH_COLUMNS, MatchTables, as_match_table, match_interruptions, match_reports
 from groundtime.feeds.spec import Feeds
 from groundtime.functions.paths import reference_month
 from groundtime.operators.joins import lookup
-from groundtime.runtime.scratch import materialize, scratch_scope, side_by_side
-from groundtime.schemas import MATCHES
+from groundtime.runtime.scratch import materialize, materialize_all, scratch_scope, side_by_side
+from groundtime.schemas import MATCHES, ROW_ID
 from groundtime.sources.store import Marks, Store
 from groundtime.sources.tables import LOSSLESS_CSV
 from groundtime.sources.workbook_sink import MOST_DATA_ROWS
@@ -29,14 +29,20 @@ _TABLES = ("interruption_matches", "pilot_report_matches")
 _COVERAGE = ["feed", "reference_month"]
 
 
-def find_matches(sheet_rows: DataFrame, interruptions: DataFrame, feeds: Feeds = BUILT_IN) -> MatchTables:
-    """Both match tables for the delivered sheets and the interruptions in scope."""
-    events = materialize(event_rows(sheet_rows, feeds).select(*MATCH_COLUMNS, "event_text"))
+def find_matches(
+    sheet_rows: DataFrame, interruptions: DataFrame, feeds: Feeds = BUILT_IN, files: DataFrame | None = None
+) -> MatchTables:
+    """Both match tables for the delivered sheets and the interruptions in scope. ``files`` is as in ``bind_rows``."""
+    parts = {"events": event_rows(sheet_rows, feeds, files).select(*MATCH_COLUMNS, "event_text")}
+    if feeds.having(PILOT_REPORTS):
+        parts["reports"] = pilot_reports(sheet_rows, feeds)
+    parts = materialize_all(parts.items())
+    events = parts["events"]
     problem_pairs = match_interruptions(events, interruptions, feeds)
     problems = as_match_table(problem_pairs, "problem_id", "problem_text", "action_text")
-    if not feeds.having(PILOT_REPORTS):
+    if "reports" not in parts:
         return MatchTables(problems, problems.limit(0))
-    report_pairs = match_reports(events, pilot_reports(sheet_rows, feeds), feeds)
+    report_pairs = match_reports(events, parts["reports"], feeds)
     return MatchTables(problems, as_match_table(report_pairs, "report_row_no", "cause", "action"))
 
 
@@ -68,15 +74,29 @@ def save_matches(
 
 
 def write_match_sheets(store: Store, folder: str) -> None:
-    """Write the current match tables as CSV sheets that an analyst can correct by hand."""
-    for table, rows in zip(_TABLES, saved_matches(store)):
-        rows.write.options(**LOSSLESS_CSV, maxRecordsPerFile=MOST_DATA_ROWS).csv(f"{folder}/{table}")
-
+    """Write the current matches as CSV sheets that an analyst can correct by hand, one per feed and month.
 
-def read_match_sheets(spark: SparkSession, folder: str) -> MatchTables:
-    """Read corrected match sheets back with their schema. A malformed line fails the read."""
-    reader = spark.read.schema(MATCHES).options(**LOSSLESS_CSV, enforceSchema=False, mode="FAILFAST")
-    return MatchTables(*(reader.csv(f"{folder}/{table}") for table in _TABLES))
+    ``coverage`` beside them lists the feeds and months that the sheets speak for, even those without a match.
+    """
+    name = F.concat_ws("_", "feed", F.date_format("reference_month", "yyyy-MM"))
+    for table, rows in zip(_TABLES, saved_matches(store)):
+        sheets = rows.withColumn("sheet", name).hint("rebalance", "sheet").sortWithinPartitions("sheet", *ROW_ID)
+        writer = sheets.write.options(**LOSSLESS_CSV, maxRecordsPerFile=MOST_DATA_ROWS).partitionBy("sheet")
+        writer.csv(f"{folder}/{table}")
+    coverage = store.read("correlated_months").select(_COVERAGE).distinct()
+    coverage.write.options(**LOSSLESS_CSV).csv(f"{folder}/coverage")
+
+
+def save_match_sheets(store: Store, folder: str) -> None:
+    """Replace the matches of the feeds and months that corrected sheets cover. A malformed line fails it all."""
+    reader = store.spark.read.options(**LOSSLESS_CSV, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
+    matches = MatchTables(*(reader.csv(f"{folder}/{table}", MATCHES) for table in _TABLES))
+    covered = reader.csv(f"{folder}/coverage", matches.interruptions.select(_COVERAGE).schema)
+    with scratch_scope(store.spark):
+        matches = MatchTables(*map(materialize, matches))
+        if stray := matches.stacked().join(covered, _COVERAGE, "left_anti").first():
+            raise ValueError(f"The sheets do not cover feed {stray.feed} and month {stray.reference_month}.")
+        save_matches(store, matches, covered)
 
 
 def correlate(
@@ -95,8 +115,8 @@ def correlate(
     file_month = reference_month(F.col("source_file"))
     if month:
         sheet_rows = sheet_rows.where(file_month == month.replace(day=1))
-    delivered = sheet_rows.select("source_file").distinct().select(feeds.route(), file_month).toDF(*_COVERAGE)
 
     with scratch_scope(store.spark):
-        matches = find_matches(sheet_rows, in_scope(interruptions, feeds, month, scope), feeds)
-        save_matches(store, matches, delivered.where(feeds.includes_row()).dropna(), marks)
+        files = materialize(inspect_files(sheet_rows, feeds).where(feeds.includes_row()))
+        matches = find_matches(sheet_rows, in_scope(interruptions, feeds, month, scope), feeds, files)
+        save_matches(store, matches, files.select(_COVERAGE).dropna(), marks)

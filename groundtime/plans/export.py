@@ -9,10 +9,10 @@ from groundtime.review.edits import Edits
 from groundtime.review.sheet import EARLIEST, LATEST, LINE_ID, as_cells, sheet_lines
 from groundtime.review.sync import Sync
 from groundtime.review.uploads import read_csv_uploads
-from groundtime.schemas import SHEET_COLUMNS, record
+from groundtime.schemas import SHEET_COLUMNS, TEXT, record
 from groundtime.sources.store import Store
 from groundtime.sources.tables import LOSSLESS_CSV, Tables
-from groundtime.sources.workbook_sink import MOST_DATA_ROWS, write_workbooks
+from groundtime.sources.workbook_sink import MOST_CELL_CHARACTERS, MOST_DATA_ROWS, write_workbooks
 
 WORKBOOK_GROUPS = ["airline", "reference_month"]
 
@@ -34,9 +34,7 @@ def export_sheet(
     tables: Tables, path: str, first: date = EARLIEST, last: date = LATEST, file_format: str = "parquet"
 ) -> None:
     """Write the sheet as typed Parquet or as CSV text. In file-name order, lines ascend by start date."""
-    # The line id breaks ties, so that a crowded day is still spread over several tasks.
-    lines = sheet_lines(tables, first, last).orderBy(F.asc_nulls_last("start_date"), *LINE_ID)
-    _write_sheet(lines, path, file_format)
+    _write_sheet(sheet_lines(tables, first, last, order=[F.asc_nulls_last("start_date")]), path, file_format)
 
 
 def read_exported_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -53,6 +51,14 @@ def export_workbooks(
     return write_workbooks(lines, path, list(SHEET_COLUMNS), WORKBOOK_GROUPS, order, rows_per_workbook)
 
 
+def overlong_cells(tables: Tables, first: date = EARLIEST, last: date = LATEST) -> DataFrame:
+    """The cells that are exported whole although spreadsheet programs cannot show so many ``characters``."""
+    texts = (name for name, kind in SHEET_COLUMNS.items() if kind == TEXT)
+    cells = F.array(*(F.struct(F.lit(name).alias("column"), F.length(name).alias("characters")) for name in texts))
+    too_long = F.filter(cells, lambda cell: cell["characters"] > MOST_CELL_CHARACTERS)
+    return sheet_lines(tables, first, last).select("event_id", F.inline(too_long)).distinct()
+
+
 def unedited_upload_changes(store: Store, path: str) -> DataFrame:
     """Export the sheet as text, read it back untouched, and list what uploading it would change.
 

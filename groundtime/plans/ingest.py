@@ -7,6 +7,7 @@ it stops anywhere before that, starting it again is the same as running it for t
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,9 +26,9 @@ from groundtime.operators.changes import children_of, insert_unique, without_key
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.operators.shaping import union_all
-from groundtime.runtime.scratch import materialize, scratch_scope, side_by_side
+from groundtime.runtime.scratch import materialize, scratch_path, scratch_scope, side_by_side
 from groundtime.schemas import CANONICAL_FIELDS, ROW_ID
-from groundtime.sources.dropzone import RunWindow, files_for_run, list_files, not_in_history
+from groundtime.sources.dropzone import RunWindow, files_for_run, find_files, list_files, not_in_history
 from groundtime.sources.ledgers import extend_history, file_history, open_rejects
 from groundtime.sources.store import Draft, Marks, Store
 from groundtime.sources.workbooks import read_workbooks
@@ -56,13 +57,18 @@ class Rules:
     skip_seen: bool = False
 
 
+def rows_of_files(sheet_rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    """The rows of exactly these files, set apart so that a run scans the whole table only once. None means all."""
+    return sheet_rows if files is None else materialize(children_of(sheet_rows, files, "source_file"))
+
+
 @dataclass(frozen=True)
 class Deliveries:
     """The files on offer to a run.
 
     Attributes:
         files: One ``source_file`` per file.
-        sheet_rows: Gives at least the rows of the files passed to it.
+        sheet_rows: Gives the rows of exactly the files passed to it, or with None all the rows there are.
         must_have_rows: Whether a file without any rows is unreadable, or just not this run's to decode.
         is_whole_zone: False if these are only the latest arrivals, so that other files' rejects must stay.
     """
@@ -75,23 +81,29 @@ class Deliveries:
     @classmethod
     def from_tables(cls, drop_files: DataFrame, sheet_rows: DataFrame) -> "Deliveries":
         """Files that were handed over already decoded."""
+        return cls(drop_files.select("source_file"), partial(rows_of_files, sheet_rows))
 
-        def rows_of(wanted: DataFrame) -> DataFrame:
-            # A run reads the rows several times, so it pays to set them apart unless it wants most of them.
-            is_most = 2 * wanted.count() > drop_files.count()
-            return sheet_rows if is_most else materialize(children_of(sheet_rows, wanted, "source_file"))
+    @classmethod
+    def from_workbooks(cls, root: str, listing: DataFrame, is_whole_zone: bool = True) -> "Deliveries":
+        """The workbooks of a listing below ``root``. They are never changed."""
+        files = materialize(listing)
 
-        return cls(drop_files.select("source_file"), rows_of)
+        def decode(wanted: DataFrame | None) -> DataFrame:
+            chosen = files if wanted is None else files.join(wanted, "source_file", "left_semi")
+            return read_workbooks(root, chosen).sheet_rows
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, root: str, arrivals: DataFrame | None = None) -> "Deliveries":
-        """The workbooks below ``root``, or only the ``arrivals`` among them. They are never changed."""
-        files = materialize(list_files(spark, root) if arrivals is None else arrivals)
+        return cls(files, decode, must_have_rows=True, is_whole_zone=is_whole_zone)
 
-        def decode(wanted: DataFrame) -> DataFrame:
-            return read_workbooks(root, files.join(wanted, "source_file", "left_semi")).sheet_rows
+    @classmethod
+    def from_folder(cls, spark: SparkSession, root: str) -> "Deliveries":
+        """All workbooks below ``root``."""
+        return cls.from_workbooks(root, list_files(spark, root))
 
-        return cls(files, decode, must_have_rows=True, is_whole_zone=arrivals is None)
+    @classmethod
+    def from_month_folders(cls, store: Store, root: str, window: RunWindow) -> "Deliveries":
+        """The workbooks in the window's month folders, and the store's rejected ones wherever they lie."""
+        listing = list_files(store.spark, root, window).unionByName(find_files(root, open_rejects(store)))
+        return cls.from_workbooks(root, listing.dropDuplicates(["source_file"]))
 
 
 class StagedRun(NamedTuple):
@@ -185,7 +197,7 @@ def summarise_run(outcomes: DataFrame, rejects: DataFrame, feeds: Feeds) -> Data
 def _list_run(store: Store, deliveries: Deliveries, rules: Rules) -> DataFrame:
     listed = files_for_run(deliveries.files, open_rejects(store), rules.window)
     if not deliveries.is_whole_zone:
-        listed = listed.where("present")
+        listed = listed.where(F.col("present"))
     if rules.skip_seen:
         failed_before = F.col("origin") != "scan"
         unseen = not_in_history(listed.where(~failed_before), file_history(store))
@@ -193,8 +205,13 @@ def _list_run(store: Store, deliveries: Deliveries, rules: Rules) -> DataFrame:
     return listed
 
 
-def stage_events(store: Store, deliveries: Deliveries, related: DataFrame | MatchTables, rules: Rules) -> StagedRun:
-    """The first half of a run: check the files, decide every row's outcome and write the new events."""
+def stage_events(
+    store: Store, deliveries: Deliveries, related: DataFrame | MatchTables, rules: Rules, outcomes_at: str | None = None
+) -> StagedRun:
+    """The first half of a run: check the files, decide every row's outcome and write the new events.
+
+    The rows with their outcomes go to a scratch table, at ``outcomes_at`` if that is given.
+    """
     listed = _list_run(store, deliveries, rules)
     sheet_rows = deliveries.sheet_rows(listed)
     inspected = inspect_files(sheet_rows, rules.feeds).withColumn("has_rows", F.lit(True))
@@ -206,14 +223,16 @@ def stage_events(store: Store, deliveries: Deliveries, related: DataFrame | Matc
     resolved = materialize(resolve_aircraft(events, store.read("aircraft")))
 
     draft = store.draft()
-    decided = decide_outcomes(resolved, store.read("downtime_events"), rules)
-    outcomes = draft.append("ingest_outcomes", decided.withColumn("version", F.lit(draft.version))).drop("version")
+    outcomes = materialize(decide_outcomes(resolved, store.read("downtime_events"), rules), outcomes_at)
     draft.append("downtime_events", _new_events(outcomes, rules, draft.version))
     return StagedRun(draft, deliveries, rules, files, outcomes)
 
 
 def complete_run(run: StagedRun, run_at: datetime | None = None, marks: Marks | None = None) -> None:
-    """The second half of a run: write the ledger, quarantine, history and log, and publish everything."""
+    """The second half of a run: write the ledger, quarantine, history and log, and publish everything.
+
+    Of each row only its id, key and outcome are kept, so that reading a file again stores no narrative twice.
+    """
     draft, store = run.draft, run.draft.store
     rejects = ledger = _rejects(run)
     quarantine = unusable_files(run.files)
@@ -227,6 +246,7 @@ def complete_run(run: StagedRun, run_at: datetime | None = None, marks: Marks |
         lambda: draft.replace("reject_ledger", ledger),
         lambda: draft.replace("quarantined_files", quarantine),
         lambda: extend_history(draft, run.files.where(F.col("origin") != "retry")),
+        lambda: draft.append("ingest_outcomes", run.outcomes.withColumn("version", F.lit(draft.version))),
         lambda: draft.append("run_log", summary),
     )
     store.publish(draft, marks)
@@ -245,8 +265,9 @@ def ingest(
     ``related`` is the interruptions table, to match afresh, or saved match tables, so that hand edits to
     them take effect. Stored events are never rewritten, and a bad row or file never fails another.
     """
+    outcomes_at = scratch_path(store.spark)
     with scratch_scope(store.spark):
-        run = stage_events(store, deliveries, related, rules)
+        run = stage_events(store, deliveries, related, rules, outcomes_at)
         complete_run(run, run_at, marks)
     return run.outcomes
 

@@ -54,7 +54,7 @@ def correlate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_events(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Ingest the delivered sheets, and return every event row with its aircraft and outcome."""
-    return _after_ingest(spark, data_dir, window).read("ingest_outcomes").drop("version")
+    return ingest(trial_store(spark, data_dir), *_ingest_inputs(spark, data_dir), Rules(window))
 
 
 def reject_ledger(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -186,4 +186,5 @@ def replay_review_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_close(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Run all four flows on one store, and return the final export reconciled by month."""
     store, uploads = _store_and_uploads(spark, data_dir)
-    return close_month(store, *_ingest_inputs(spark, data_dir), uploads, Rules(window), scratch_folder(spark, "export"))
+    inputs = (*_ingest_inputs(spark, data_dir), uploads)
+    return close_month(store, *inputs, Rules(window), scratch_folder(spark, "export"), close_id="trial")

@@ -92,18 +92,20 @@ def undone_edits(review_rows: DataFrame, events: DataFrame) -> DataFrame:
     """The fields that one upload changed and a later one sent back with the stored value.
 
     That happens when two analysts work from the same export. Uploads are ordered by ``uploaded_at``, and
-    ``undone_by`` is the last one that carries the stored value.
+    ``undone_by`` is the last one that carries the stored value, with or without its markup.
     """
     lines = review_rows.where(has_text("event_id")).select("event_id", "row_no", *UPLOAD_ORDER, *WRITABLE_FIELDS)
     patches = keep_first(lines, ["event_id", "source_file"], ["row_no"])
     sent = typed_sheet(patches, WRITABLE_FIELDS).select("event_id", *UPLOAD_ORDER, _as_texts(F.col).alias("new_value"))
     exported = _as_texts(lambda name: plain_text(name) if name in RICH_TEXT_FIELDS else F.col(name))
-    paired = lookup(sent, events.select("event_id", exported.alias("old_value")), ["event_id"], "inner")
+    forms = F.arrays_zip(_as_texts(F.col).alias("stored"), exported.alias("exported"))
+    paired = lookup(sent, events.select("event_id", forms.alias("old_value")), ["event_id"], "inner")
     fields = _per_field(paired, ["event_id", *UPLOAD_ORDER], F.col("old_value"), F.col("new_value"))
 
-    as_stored, upload = F.equal_null("old_value", "new_value"), F.struct(*UPLOAD_ORDER, "new_value")
+    as_stored = F.equal_null("old_value.stored", "new_value") | F.equal_null("old_value.exported", "new_value")
+    upload = F.struct(*UPLOAD_ORDER, "new_value")
     return (
-        fields.where(F.isnotnull("old_value"))
+        fields.where(F.isnotnull("old_value.exported"))
         .groupBy("event_id", "field")
         .agg(F.max(F.when(~as_stored, upload)).alias("edit"), F.max(F.when(as_stored, upload)).alias("undo"))
         .where(F.col("undo") > F.col("edit"))

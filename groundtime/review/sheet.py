@@ -1,6 +1,6 @@
 """The review sheet: stored events flattened for analysts, and their edited cells read back with types."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -31,26 +31,32 @@ def links_with_codes(links: DataFrame, codes: DataFrame, relation: str) -> DataF
     return flatten(lookup(links, nested, [code_id], spread_nulls_by=["link_id"]).drop(code_id))
 
 
-def sheet_lines(tables: Tables, first: date = EARLIEST, last: date = LATEST) -> DataFrame:
+def sheet_lines(tables: Tables, first: date = EARLIEST, last: date = LATEST, order: Sequence[Column] = ()) -> DataFrame:
     """One line per combination of an event's fail codes, root codes and removals.
 
     The 50 sheet columns come first, then ``reference_month`` and the child ids that identify the line.
-    Markup is stripped before the lines multiply.
+    Markup is stripped, and events are sorted by ``order``, before the lines multiply. For a range of months,
+    only the children of its events are joined.
     """
     fields = (plain_text(name).alias(name) if name in RICH_TEXT_FIELDS else name for name in REVIEW_FIELDS)
     events = events_between(tables("downtime_events"), first, last).select(*fields, "reference_month")
-    fail_links = links_with_codes(tables("event_fail_codes"), tables("fail_codes"), "fail_code")
-    root_links = links_with_codes(tables("event_root_codes"), tables("root_codes"), "root_code")
+
+    def in_range(name: str) -> DataFrame:
+        is_everything = (first, last) == (EARLIEST, LATEST)
+        return tables(name) if is_everything else tables(name).join(events, "event_id", "left_semi")
+
+    fail_links = links_with_codes(in_range("event_fail_codes"), tables("fail_codes"), "fail_code")
+    root_links = links_with_codes(in_range("event_root_codes"), tables("root_codes"), "root_code")
     children = {
         "fail_link_id": fail_links.withColumnRenamed("link_id", "fail_link_id"),
         "root_link_id": root_links.withColumnRenamed("link_id", "root_link_id"),
-        "removal_id": as_child(tables("part_removals"), "removal", keep=["event_id", "removal_id"]),
+        "removal_id": as_child(in_range("part_removals"), "removal", keep=["event_id", "removal_id"]),
     }
     shown = {
         child_id: child.select("event_id", child_id, *columns)
         for (child_id, child), columns in zip(children.items(), CHILD_COLUMNS.values())
     }
-    lines = fan_out(events, "event_id", shown)
+    lines = fan_out(events, "event_id", shown, order=order)
     for anchor, columns in CHILD_COLUMNS.items():
         lines = move_after(lines, anchor, list(columns))
     return lines

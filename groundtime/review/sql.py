@@ -147,7 +147,8 @@ REVIEW_CONFLICTS = with_steps(
 
 _SENT_VALUES = " UNION ALL ".join(
     f"""SELECT event_id, uploaded_at, p.source_file, '{name}' AS field, p.{name}::VARCHAR AS sent,
-        {plain_text(f"e.{name}") if name in RICH_TEXT_FIELDS else f"e.{name}"}::VARCHAR AS shown
+        {plain_text(f"e.{name}") if name in RICH_TEXT_FIELDS else f"e.{name}"}::VARCHAR AS shown,
+        e.{name}::VARCHAR AS kept
     FROM upload_patches p JOIN downtime_events e USING (event_id)"""
     for name in WRITABLE_FIELDS
 )
@@ -159,10 +160,11 @@ REVERTED_EDITS = with_steps(
             SELECT *, row_number() OVER (PARTITION BY event_id, field ORDER BY uploaded_at DESC, source_file DESC) AS n
             FROM ({_SENT_VALUES}) WHERE sent IS NOT NULL""",
     },
-    """SELECT event_id, field, u.shown AS stored_value, arg_min(c.sent, c.n) AS edited_value,
+    """SELECT event_id, field, u.sent AS stored_value, arg_min(c.sent, c.n) AS edited_value,
         arg_min(c.source_file, c.n) AS edited_in, u.source_file AS undone_by
     FROM sent_values u JOIN sent_values c USING (event_id, field)
-    WHERE u.n = 1 AND u.sent = u.shown AND c.sent <> c.shown GROUP BY ALL""",
+    WHERE u.n = 1 AND u.sent IN (u.shown, u.kept) AND c.sent <> c.shown AND c.sent IS DISTINCT FROM c.kept
+    GROUP BY ALL""",
 )
 
 _LINK_CHANGES = "FROM change_rows WHERE entity IN ('fail_link', 'root_link')"

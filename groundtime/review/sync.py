@@ -4,7 +4,7 @@ New ids are derived from names, so a link can refer to a code that is only being
 to wait for another, and all of them can be computed from one snapshot, side by side.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -18,10 +18,10 @@ from groundtime.operators import changes
 from groundtime.operators.changes import DELETED, INSERTED, KEPT
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first
-from groundtime.operators.shaping import union_all
+from groundtime.operators.shaping import conform, union_all
 from groundtime.review.edits import Edits
 from groundtime.review.replay import NetEdits
-from groundtime.runtime.scratch import materialize_all
+from groundtime.runtime.scratch import materialize, materialize_all
 from groundtime.schemas import RICH_TEXT_FIELDS, SCHEMAS, SUPPLIER, WRITABLE_FIELDS
 from groundtime.sources.tables import Tables
 
@@ -109,9 +109,9 @@ class Sync:
                 raise ValueError(f"Unknown entity: {entity}.")
         return self._with_new_ids(records, entity)
 
-    def delta(self) -> "Delta":
-        """Compute the records that change, for all entities at once."""
-        return Delta(materialize_all((name, self.outcome(name).where(F.col("action") != KEPT)) for name in ENTITIES))
+    def delta(self, entities: Iterable[str] = ENTITIES) -> "Delta":
+        """Compute the records that change, for all ``entities`` at once."""
+        return Delta(materialize_all((name, self.outcome(name).where(F.col("action") != KEPT)) for name in entities))
 
     def _with_new_ids(self, records: DataFrame, entity: str) -> DataFrame:
         """Fill the entity's id column in the inserted rows that have none."""
@@ -121,7 +121,7 @@ class Sync:
 
     @cached_property
     def _reviewed_events(self) -> DataFrame:
-        return self.stored("event").select("event_id").join(self._edits.event_ids, "event_id", "left_semi")
+        return materialize(self.stored("event").select("event_id").join(self._edits.event_ids, "event_id", "left_semi"))
 
     def _children(self, stored: DataFrame, edits: DataFrame, child_id: str) -> DataFrame:
         return changes.reconcile_children(stored, edits, self._reviewed_events, "event_id", "name", child_id)
@@ -150,22 +150,22 @@ class Delta:
     """The records that a ``Sync`` inserts, updates or deletes, by entity. It is usually far smaller than the store."""
 
     def __init__(self, changed: Mapping[str, DataFrame]):
-        self._changed = changed
+        self.changed = changed
 
     def applied_to(self, entity: str, stored: DataFrame) -> DataFrame:
-        """An entity's next table."""
-        changed = self._changed[entity]
+        """The next state of an entity's ``stored`` records, which must include all that change."""
+        changed = self.changed[entity]
         untouched = stored.join(changed, ENTITIES[entity].id_column, "left_anti")
         return untouched.unionByName(changed.where(F.col("action") != DELETED).select(stored.columns))
 
     def listing(self) -> DataFrame:
         """One row per change, with the record's stored id and the event and name that it concerns."""
-        listed = union_all(self._listed(name, rows) for name, rows in self._changed.items())
-        return listed.select(SCHEMAS["review_changes"].names)
+        listed = union_all(self._listed(name, rows) for name, rows in self.changed.items())
+        return conform(listed, SCHEMAS["review_changes"])
 
     def records(self) -> DataFrame:
         """Each change as a sparse JSON ``record`` to send on. A deletion holds only its id."""
-        return union_all(self._encoded(name, rows) for name, rows in self._changed.items())
+        return union_all(self._encoded(name, rows) for name, rows in self.changed.items())
 
     @staticmethod
     def _listed(entity: str, rows: DataFrame) -> DataFrame:

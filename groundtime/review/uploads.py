@@ -11,7 +11,7 @@ from groundtime.operators.sheets import bind_columns, find_headers
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import materialize
 from groundtime.schemas import SCHEMAS, SHEET_COLUMNS, TEXT, record
-from groundtime.sources.dropzone import list_files
+from groundtime.sources.dropzone import find_files, list_files
 from groundtime.sources.tables import LOSSLESS_CSV
 from groundtime.sources.workbooks import read_workbooks
 
@@ -46,12 +46,12 @@ def read_workbook_uploads(spark: SparkSession, path: str) -> DataFrame:
         if not workbook.exists():
             raise FileNotFoundError(path)
         folder, _, only = workbook.location.rpartition("/")
-        is_upload = F.col("source_file") == only
+        files = find_files(folder, spark.range(1, numPartitions=1).select(F.lit(only).alias("source_file")))
     else:
         folder, name = path, F.lower(file_name(F.col("source_file")))
         # Names that start with "~$" are the lock files of open workbooks.
-        is_upload = name.endswith(".xlsx") & ~name.startswith("~$")
-    files = materialize(list_files(spark, folder).where(is_upload))
+        files = list_files(spark, folder).where(name.endswith(".xlsx") & ~name.startswith("~$"))
+    files = materialize(files)
     sheet_rows, unreadable = read_workbooks(folder, files, sheets=[0])
     wanted = F.lit(list(SHEET_COLUMNS))
     headers = materialize(find_headers(sheet_rows, ["source_file"]).join(files, "source_file"))

@@ -1,5 +1,6 @@
 """Small operations on shared folders, through the file systems that Spark is configured with."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,15 +46,24 @@ class Folder:
             stream.close()
 
     def create_file(self, name: str, content: bytes) -> None:
-        """Make a small file appear all at once. An existing one is never replaced."""
-        pending = self._child(f".{uuid.uuid4().hex}")
+        """Make a small file appear all at once. Of several writers that race for a name, exactly one wins.
+
+        That takes a step which fails if the name exists: a hard link on a local or mounted disk, and elsewhere a
+        rename. HDFS renames that way. Object stores that imitate a rename by copying do not.
+        """
+        pending, target = self._child(f".{uuid.uuid4().hex}"), self._child(name)
         stream = self._files.create(pending, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(pending, self._child(name)):
-            raise FileExistsError(f"{self.location}/{name}")
+        try:
+            if self.location.startswith("file:"):
+                os.link(pending.toUri().getPath(), target.toUri().getPath())
+            elif self.holds(name) or not self._files.rename(pending, target):
+                raise FileExistsError(f"{self.location}/{name}")
+        finally:
+            self._files.delete(pending, False)
 
 
 class OwnFolder(Folder):

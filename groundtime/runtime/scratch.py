@@ -51,10 +51,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return a reader of that table."""
+def scratch_path(spark: SparkSession) -> str:
+    """A place for a new table that lasts as long as the current scope, or else until Spark exits."""
+    return f"{_job_folder.get() or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return a reader of that table.
+
+    A job's result can outlive the job's own scope at a ``scratch_path`` that was taken before entering it.
+    """
     spark = rows.sparkSession
-    path = f"{_job_folder.get() or scratch_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    path = path or scratch_path(spark)
     # Dictionaries cost more to build than they save in a table that is read two or three times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

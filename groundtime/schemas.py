@@ -72,10 +72,6 @@ REVIEW_FIELDS: dict[str, DataType] = {
     "corrective_action_document": TEXT,
 }
 
-# Shown in the sheet but owned by the store: an upload never writes them.
-CALCULATED_FIELDS = ("event_id", "name", "registration", "airline")
-WRITABLE_FIELDS = tuple(name for name in REVIEW_FIELDS if name not in CALCULATED_FIELDS)
-
 # Stored with HTML markup and exported without it.
 RICH_TEXT_FIELDS = (
     "header",
@@ -158,6 +154,26 @@ MATCHES = record(
     matched_description=TEXT,
     matched_action=TEXT,
 )
+
+# The metadata of a review field says whether it is ``calculated``: shown in the sheet, but owned by the store.
+EVENTS = StructType(
+    [
+        *(
+            StructField(name, kind, metadata={"calculated": name in ("event_id", "name", "registration", "airline")})
+            for name, kind in REVIEW_FIELDS.items()
+        ),
+        *record(aircraft_id=TEXT, downtime_hours=NUMBER, station=TEXT, ata_chapter=TEXT, record_identifier=TEXT),
+        *record(**dict.fromkeys(SHARE_FIELDS, NUMBER), comments=TEXT, reference_month=DATE, source_file=TEXT),
+    ]
+)
+
+
+def writable_fields(schema: StructType) -> tuple[str, ...]:
+    """The fields that an upload may write: those whose metadata says that they are not calculated."""
+    return tuple(field.name for field in schema if field.metadata.get("calculated") is False)
+
+
+WRITABLE_FIELDS = writable_fields(EVENTS)
 _WRITABLE = {name: REVIEW_FIELDS[name] for name in WRITABLE_FIELDS}
 
 SCHEMAS: dict[str, StructType] = {
@@ -182,18 +198,7 @@ SCHEMAS: dict[str, StructType] = {
     "review_rows": record(source_file=TEXT, row_no=LONG, uploaded_at=MOMENT, **dict.fromkeys(SHEET_COLUMNS, TEXT)),
     # Records.
     "aircraft": record(aircraft_id=TEXT, registration=TEXT, fleet_type=TEXT),
-    "downtime_events": record(
-        **REVIEW_FIELDS,
-        aircraft_id=TEXT,
-        downtime_hours=NUMBER,
-        station=TEXT,
-        ata_chapter=TEXT,
-        record_identifier=TEXT,
-        **dict.fromkeys(SHARE_FIELDS, NUMBER),
-        comments=TEXT,
-        reference_month=DATE,
-        source_file=TEXT,
-    ),
+    "downtime_events": EVENTS,
     "fail_codes": record(fail_code_id=TEXT, name=TEXT),
     "suppliers": SUPPLIER,
     "root_codes": record(root_code_id=TEXT, name=TEXT, ata_chapter=TEXT, supplier=SUPPLIER, attributes=ATTRIBUTES),
@@ -209,7 +214,18 @@ SCHEMAS: dict[str, StructType] = {
     "quarantined_files": record(
         source_file=TEXT, feed=TEXT, reference_month=DATE, reason=TEXT, missing_columns=ArrayType(TEXT)
     ),
-    "ingest_outcomes": record(**CANONICAL_FIELDS, aircraft_id=TEXT, outcome=TEXT, version=LONG),
+    "ingest_outcomes": record(
+        source_file=TEXT,
+        row_no=LONG,
+        feed=TEXT,
+        reference_month=DATE,
+        registration=TEXT,
+        aircraft_id=TEXT,
+        start_date=DATE,
+        start_time=TEXT,
+        outcome=TEXT,
+        version=LONG,
+    ),
     "run_log": record(
         run_at=MOMENT,
         feed=TEXT,
@@ -229,9 +245,10 @@ SCHEMAS: dict[str, StructType] = {
     "review_changes": record(entity=TEXT, record_id=TEXT, event_id=TEXT, name=TEXT, action=TEXT),
     "change_batches": record(record=TEXT, entity=TEXT, action=TEXT, batch=LONG),
     # What streaming jobs maintain.
+    "watched_files": record(source_file=TEXT, size_bytes=LONG, delivered_at=MOMENT),
     "review_patches": record(event_id=TEXT, source_file=TEXT, row_no=LONG, uploaded_at=MOMENT, **_WRITABLE),
-    "patched_events": record(event_id=TEXT, uploads=LONG, **_WRITABLE),
-    "backfilled_problems": record(event_id=TEXT, problem_id=LONG, matches=LONG),
+    "patched_events": record(event_id=TEXT, uploads=LONG, **_WRITABLE, reference_month=DATE),
+    "backfilled_problems": record(event_id=TEXT, problem_id=LONG, matches=LONG, reference_month=DATE),
     "downtime_totals": record(
         airline=TEXT, start_month=DATE, events=LONG, late_events=LONG, downtime_hours=NUMBER, longest_hours=NUMBER
     ),

@@ -1,5 +1,6 @@
 """The drop zone: which files there are, and which of them a run should take."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -15,9 +16,10 @@ from groundtime.operators.changes import without_keys
 from groundtime.operators.shaping import conform, union_all
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.workers import map_in_arrow, open_location, over_all_cores
-from groundtime.schemas import LONG, MOMENT, TEXT, record
+from groundtime.schemas import SCHEMAS
 
-_ENTRY = record(source_file=TEXT, size_bytes=LONG, delivered_at=MOMENT)
+_ENTRY = SCHEMAS["watched_files"]
+_MONTH_FOLDER = re.compile(r"(?:\A|/)(2[01][0-9]{2})/(0?[1-9]|1[0-2])\Z")
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,11 @@ class RunWindow:
         """The latest reference month that counts. Airlines file some reports ahead of their month."""
         return F.add_months(F.lit(self.today), 1)
 
+    def months(self) -> range:
+        """The reference months that count, each as ``12 * year + month``."""
+        first = 12 * self.since.year + self.since.month + (self.since.day > 1)
+        return range(first, 12 * self.today.year + self.today.month + 2)
+
     def covers(self, path: Column) -> Column:
         """Whether a path is discovered. Its month counts as its first day; the time of delivery plays no role."""
         return self._is_named(path) & reference_month(path).between(F.lit(self.since), self.last_day())
@@ -62,47 +69,71 @@ class RunWindow:
 DEFAULT_WINDOW = RunWindow(since=date(2022, 3, 1), run_date=date(2023, 12, 15))
 
 
-def _expand(batches: Iterator[pa.RecordBatch], location: str, levels: int | None) -> Iterator[pa.RecordBatch]:
+def _entry(info: fs.FileInfo, base: str) -> dict:
+    name = info.path[len(base) :].lstrip("/")
+    return {"source_file": name} | ({"size_bytes": info.size, "delivered_at": info.mtime} if info.is_file else {})
+
+
+def _expand(
+    batches: Iterator[pa.RecordBatch], location: str, levels: int | None, months: range | None
+) -> Iterator[pa.RecordBatch]:
     """Replace folders, the entries without a size, by their content: ``levels`` deep, or all the way down."""
     file_system, base = open_location(location)
+    at_once = levels is None and months is None
     for batch in batches:
         is_folder = batch["size_bytes"].is_null()
         yield batch.filter(batch["size_bytes"].is_valid())
         pending = [(name, 1) for name in batch["source_file"].filter(is_folder).to_pylist()]
         while pending:
             folder, level = pending.pop()
-            selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=levels is None)
+            month = _MONTH_FOLDER.search(folder)
+            if month and months is not None and 12 * int(month[1]) + int(month[2]) not in months:
+                continue
+            selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=at_once)
             entries = []
             for info in file_system.get_file_info(selector):
-                name = info.path[len(base) :].lstrip("/")
-                if info.is_file:
-                    entries.append({"source_file": name, "size_bytes": info.size, "delivered_at": info.mtime})
-                elif info.type == fs.FileType.Directory and level == levels:
-                    entries.append({"source_file": name})
-                elif info.type == fs.FileType.Directory and levels:
-                    pending.append((name, level + 1))
+                entry, is_subfolder = _entry(info, base), info.type == fs.FileType.Directory
+                if info.is_file or (is_subfolder and level == levels):
+                    entries.append(entry)
+                elif is_subfolder and not at_once:
+                    pending.append((entry["source_file"], level + 1))
             yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str, window: RunWindow | None = None) -> DataFrame:
     """Every file below ``root``: its path from there, ``size_bytes`` and ``delivered_at`` (modified, in UTC).
 
     Tasks walk the tree, sharing out the folders again after the region and airline levels and after the
     year and month levels. Spark's own file index would hold the whole listing in one process, and
-    leaves out empty files, which must be reported.
+    leaves out empty files and folders whose names start with ``_`` or ``.``.
+
+    With a ``window``, the ``YYYY/MM`` folders outside it are not entered. That spares a run the whole history,
+    but misses a file that an all-digit subfolder moves from such a month into the window.
     """
     folder = Folder(spark, root)
     if not folder.exists():
         raise FileNotFoundError(root)
-    location = folder.location
+    expand = partial(_expand, location=folder.location, months=window.months() if window else None)
     top = conform(spark.range(1, numPartitions=1).select(F.lit("").alias("source_file")), _ENTRY)
-    entries = map_in_arrow(top, partial(_expand, location=location, levels=2), _ENTRY)
+    entries = map_in_arrow(top, partial(expand, levels=2), _ENTRY)
     for levels in (2, None):
-        step = partial(_expand, location=location, levels=levels)
-        entries = map_in_arrow(over_all_cores(entries, ["source_file"]), step, _ENTRY)
+        entries = map_in_arrow(over_all_cores(entries, ["source_file"]), partial(expand, levels=levels), _ENTRY)
     return entries
 
 
+def find_files(root: str, names: DataFrame) -> DataFrame:
+    """What ``list_files`` would give for the named ``source_file``s, without listing any folder."""
+    location = Folder(names.sparkSession, root).location
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = open_location(location)
+        for batch in batches:
+            infos = file_system.get_file_info([f"{base}/{name}" for name in batch["source_file"].to_pylist()])
+            yield pa.RecordBatch.from_pylist([_entry(info, base) for info in infos if info.is_file], batch.schema)
+
+    return map_in_arrow(conform(names.select("source_file").dropna().distinct(), _ENTRY), look_up, _ENTRY)
+
+
 def discovered_files(files: DataFrame, window: RunWindow) -> DataFrame:
     """The files that the window covers, with their ``reference_month``."""
     path = F.col("source_file")

@@ -7,15 +7,14 @@ that stops early has therefore changed nothing, and nothing is ever overwritten
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundtime.operators.shaping import conform
+from groundtime.operators.shaping import conform, union_all
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import scratch_folder
-from groundtime.runtime.session import tuned
 from groundtime.schemas import SCHEMAS
 from groundtime.sources.tables import LOSSLESS_CSV, empty_table
 
@@ -33,6 +32,7 @@ SEED_TABLES = (
     "part_removals",
     "run_ledger",
 )
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class OvertakenError(RuntimeError):
@@ -52,6 +52,9 @@ FILE_FORMATS = {
     "reject_ledger": FileFormat("csv", {**LOSSLESS_CSV, "sep": ";"}),
     "interruption_matches": FileFormat(partition_by=("feed", "reference_month")),
     "pilot_report_matches": FileFormat(partition_by=("feed", "reference_month")),
+    "downtime_events": FileFormat(partition_by=("reference_month",)),
+    "patched_events": FileFormat(partition_by=("reference_month",)),
+    "backfilled_problems": FileFormat(partition_by=("reference_month",)),
     "change_batches": FileFormat("text", partition_by=("entity", "action", "batch")),
 }
 
@@ -64,7 +67,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None, version: int | None = None):
-        self.spark = tuned(spark)
+        self.spark = spark
         self._versions = Folder(spark, f"{root}/versions")
         self.root = self._versions.location.removesuffix("/versions")
         self.version = 0
@@ -91,7 +94,7 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema. One that was never written is empty."""
-        return _read_folders(self, table, self.folders[table]) if self.has(table) else empty_table(self.spark, table)
+        return _read_folders(self, table, self.folders.get(table, []))
 
     def draft(self) -> "Draft":
         """Start the next version."""
@@ -126,6 +129,14 @@ class Draft:
         """Add rows without rewriting the existing ones, and return the rows added."""
         return self._write(table, rows, keep=self.folders.get(table, []))
 
+    def rewrite_months(self, table: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write ``change`` of the months that ``touched`` has rows of, and of an unpartitioned seed. The rest stay."""
+        months = {str(month or _NULL_PARTITION) for (month,) in touched.select("reference_month").distinct().collect()}
+        folders = self.folders.get(table, [])
+        keep = [path for path in folders if _is_partition(path) and path.rpartition("=")[2] not in months]
+        if months:
+            self._write(table, change(_read_folders(self.store, table, sorted({*folders} - {*keep}))), keep)
+
     def _write(self, table: str, rows: DataFrame, keep: list[str]) -> DataFrame:
         layout = FILE_FORMATS.get(table, FileFormat())
         folder = f"{self.store.root}/{table}/write=v{self.version}-{uuid.uuid4().hex}"
@@ -134,8 +145,11 @@ class Draft:
             # Few files per partition, yet a large partition is still split over many tasks.
             rows = rows.hint("rebalance", *layout.partition_by)
         rows.write.save(folder, layout.name, partitionBy=list(layout.partition_by), **layout.options)
-        self.folders[table] = [*keep, folder]
-        return _read_folders(self.store, table, [folder])
+        written = [folder]
+        if layout.partition_by:
+            written = [f"{folder}/{name}" for name in Folder(self.store.spark, folder).names() if "=" in name]
+        self.folders[table] = [*keep, *written]
+        return _read_folders(self.store, table, written)
 
 
 def trial_store(spark: SparkSession, data_dir: str | None = None) -> Store:
@@ -147,12 +161,14 @@ def _version_file(version: int) -> str:
     return f"{version:08d}.json"
 
 
+def _is_partition(folder: str) -> bool:
+    return folder.rsplit("/", 2)[-2].startswith("write=")
+
+
 def _read_folders(store: Store, table: str, folders: list[str]) -> DataFrame:
     layout = FILE_FORMATS.get(table, FileFormat())
-    reader = store.spark.read.schema(SCHEMAS[table]).options(**layout.options)
-    if not layout.partition_by:
-        return reader.load(folders, layout.name)
-    if not any("=" in name for folder in folders for name in Folder(store.spark, folder).names()):
-        # Without a single partition folder, Spark would look for the partition columns inside the files.
-        return empty_table(store.spark, table)
-    return reader.load(folders, layout.name, basePath=f"{store.root}/{table}").select(SCHEMAS[table].names)
+    reader = store.spark.read.schema(SCHEMAS[table]).format(layout.name).options(**layout.options)
+    parts = [reader.load(whole)] if (whole := [path for path in folders if not _is_partition(path)]) else []
+    if partitions := list(filter(_is_partition, folders)):
+        parts.append(reader.load(partitions, basePath=f"{store.root}/{table}").select(SCHEMAS[table].names))
+    return union_all(parts) if parts else empty_table(store.spark, table)

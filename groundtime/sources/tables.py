@@ -4,9 +4,9 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundtime.operators.shaping import conform, normalize_headers
-from groundtime.runtime.session import tuned
 from groundtime.schemas import SCHEMAS
 
 # Gives a table by name, as ``Store.read`` does.
@@ -28,7 +28,7 @@ LOSSLESS_CSV = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return tuned(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -50,7 +50,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table with all its columns and no rows, which the optimiser knows to be empty."""
-    return conform(spark.range(0).drop("id"), SCHEMAS[name]).limit(0)
+    return spark.range(0).select(F.lit(None).cast(SCHEMAS[name]).alias("row")).select("row.*").limit(0)
 
 
 def read_source(spark: SparkSession, name: str, source: str, options: Mapping[str, str] | None = None) -> DataFrame:

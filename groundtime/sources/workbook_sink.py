@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -20,6 +19,8 @@ from groundtime.sources.xlsx import column_letters, write_workbook
 
 # A sheet has 1,048,576 rows, and the header takes one.
 MOST_DATA_ROWS = 1_048_575
+# What spreadsheet programs allow in a cell. The file format itself has no limit.
+MOST_CELL_CHARACTERS = 32_767
 
 _ROWS_PER_TASK = 100_000
 # Day numbers count from the first date, and are only unambiguous from the second.
@@ -59,9 +60,10 @@ def _header_xml(columns: Sequence[str]) -> str:
 
 
 def _file_name(groups: Sequence[str], part: Column) -> Column:
-    """``airline=X,reference_month=Y,part=00000.xlsx``. A null value leaves its label out."""
-    labels = (F.concat(F.lit(f"{quote(name)}="), F.url_encode(F.col(name).cast("string"))) for name in groups)
-    return F.concat_ws(",", *labels, F.format_string("part=%05d.xlsx", part))
+    """``SKERRY-AIR_2023-03-01_<hash>_00000.xlsx``. The hash tells groups apart, whatever their script and length."""
+    labels = (F.left(F.regexp_replace(F.col(name).cast("string"), "[^A-Za-z0-9]+", "-"), F.lit(32)) for name in groups)
+    digest = F.left(F.sha2(F.to_json(F.struct(*groups)), 256), F.lit(16))
+    return F.ltrim(F.concat_ws("_", *labels, digest, F.format_string("%05d.xlsx", part)), F.lit("-_"))
 
 
 def write_workbooks(

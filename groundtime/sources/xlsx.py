@@ -172,6 +172,8 @@ class Workbook:
             row_no = 0
             for row in self._stream(part, "*/{*}sheetData", share):
                 row_no = int(row.get("r", row_no + 1))
+                if row_no.bit_length() > 63:
+                    raise ValueError(f"row number {row_no} is out of range")
                 if share.owns(row_no) and (cells := self._cells(row)):
                     yield position, row_no, name, cells
 

@@ -5,16 +5,17 @@ against the store rather than in stream state, so batch and streaming runs can t
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from groundtime.operators.changes import children_of
-from groundtime.plans.ingest import Deliveries, Rules, ingest
+from groundtime.operators.ordered import keep_first
+from groundtime.plans.ingest import Deliveries, Rules, complete_run, ingest, rows_of_files, stage_events
 from groundtime.runtime.folders import Folder
-from groundtime.runtime.scratch import materialize
-from groundtime.sources.dropzone import list_files
+from groundtime.sources.dropzone import find_files, list_files
+from groundtime.sources.ledgers import open_rejects
 from groundtime.sources.store import Marks, Store
 from groundtime.streaming.runner import DAILY, start
 
@@ -34,11 +35,8 @@ def ingest_deliveries(
 ) -> StreamingQuery:
     """Ingest a stream of ``source_file``. Each file brings all its rows from ``sheet_rows``."""
 
-    def rows_of(files: DataFrame) -> DataFrame:
-        return materialize(children_of(sheet_rows(), files, "source_file"))
-
     def publish_batch(files: DataFrame, marks: Marks) -> None:
-        deliveries = Deliveries(files, lambda _: rows_of(files), is_whole_zone=False)
+        deliveries = Deliveries(files, partial(rows_of_files, sheet_rows()), is_whole_zone=False)
         ingest(store, deliveries, interruptions(), rules, marks=marks)
 
     return start(arrivals.select("source_file"), store, "ingest_deliveries", publish_batch, interval)
@@ -51,24 +49,37 @@ def watch_folder(
     rules: Rules,
     interval: str | None = DAILY,
     archive: str | None = None,
+    retry_rejects: bool = False,
+    month_folders: bool = False,
 ) -> StreamingQuery:
-    """Ingest each workbook that appears below ``root``.
+    """Ingest each workbook that appears, or is changed, below ``root``.
+
+    Spark's file source overlooks empty files and folders such as ``_resent``, and remembers every path in one
+    process. So each batch lists the folder in tasks, and takes what the store's ``watched_files`` lacks.
 
-    Files stay where they are, unless ``archive`` names a folder for Spark to move them to once they are
-    done. A path is picked up only once, so a file that is corrected in place needs a batch run's retry.
+    ``retry_rejects`` adds the files of the reject ledger to every batch, so that an event loads once its aircraft
+    is registered. ``month_folders`` lists only the months of the run window. Files stay where they are, unless
+    ``archive`` names a folder for Spark to move those that it sees to, once they are done.
     """
     spark = store.spark
-    location = Folder(spark, root).location
-    reader = spark.readStream.schema(_FILE_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select("value")
     if archive:
-        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-    below_root = F.substr("path", F.lit(len(location) + 2))
-    arrivals = reader.load(location, "binaryFile").select(below_root, "length").toDF("source_file", "size_bytes")
-
-    def publish_batch(files: DataFrame, marks: Marks) -> None:
-        # Spark's file source yields no row for an empty file, yet its sender must learn that it failed.
-        empty = list_files(spark, root).where(F.col("size_bytes") == 0).select(files.columns)
-        deliveries = Deliveries.from_folder(spark, root, files.union(empty))
-        ingest(store, deliveries, interruptions(), rules, marks=marks)
-
-    return start(arrivals, store, "watch_folder", publish_batch, interval)
+        reader = spark.readStream.schema(_FILE_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
+        moved = reader.load(Folder(spark, root).location, "binaryFile", cleanSource="archive", sourceArchiveDir=archive)
+        ticks = ticks.union(moved.select("length"))
+
+    def publish_batch(_: DataFrame, marks: Marks) -> None:
+        listing = list_files(spark, root, rules.window if month_folders else None)
+        arrivals = listing.join(store.read("watched_files"), listing.columns, "left_anti")
+        offered = arrivals.withColumn("is_new", F.lit(True))
+        if retry_rejects:
+            retries = find_files(root, open_rejects(store)).withColumn("is_new", F.lit(False))
+            offered = keep_first(offered.unionByName(retries), ["source_file"], [~F.col("is_new")])
+        deliveries = Deliveries.from_workbooks(root, offered, is_whole_zone=False)
+        if not deliveries.files.isEmpty():
+            run = stage_events(store, deliveries, interruptions(), rules)
+            run.draft.append("watched_files", deliveries.files.where(F.col("is_new")))
+            complete_run(run, marks=marks)
+
+    # A checkpoint belongs to one set of sources. What has been loaded is in the store, whichever is used.
+    return start(ticks, store, "watch_and_archive" if archive else "watch", publish_batch, interval)

@@ -17,6 +17,7 @@ from groundtime.reports.downtime import totals_by_start_month
 from groundtime.review.replay import UPLOAD_ORDER, latest_values
 from groundtime.review.sheet import typed_sheet
 from groundtime.review.sync import values_to_write
+from groundtime.runtime.scratch import materialize
 from groundtime.schemas import SCHEMAS, WRITABLE_FIELDS
 from groundtime.sources.store import Marks, Store
 from groundtime.streaming.runner import DAILY, start
@@ -26,7 +27,7 @@ _PATCH_KEY = ["event_id", "source_file"]
 
 def _fold_patches(patches: DataFrame, events: DataFrame) -> DataFrame:
     """Each stored event with the latest value that any of its patches sets for each field."""
-    stored = events.select("event_id", *WRITABLE_FIELDS)
+    stored = events.select("event_id", *WRITABLE_FIELDS, "reference_month")
     packed = patches.select("event_id", *UPLOAD_ORDER, F.struct(*WRITABLE_FIELDS).alias("patch"))
     latest = (
         lookup(packed, stored, ["event_id"], "inner")
@@ -35,14 +36,14 @@ def _fold_patches(patches: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("uploads"), F.struct(*latest_values(WRITABLE_FIELDS)).alias("latest"))
     )
     fields = (F.coalesce(f"latest.{name}", name).alias(name) for name in WRITABLE_FIELDS)
-    return latest.join(stored, "event_id").select("event_id", "uploads", *fields)
+    return latest.join(stored, "event_id").select("event_id", "uploads", *fields, "reference_month")
 
 
 def patch_events(store: Store, review_rows: DataFrame, interval: str | None = DAILY) -> StreamingQuery:
     """Keep ``patched_events`` equal to the stored events with all uploads so far applied, oldest first.
 
     Every upload's patches are kept in ``review_patches``, because an older upload, or an earlier line of
-    a known one, may still arrive. A batch recomputes only the events that it names.
+    a known one, may still arrive. A batch recomputes only the events that it names, and writes only their months.
     """
 
     def publish_batch(lines: DataFrame, marks: Marks) -> None:
@@ -50,8 +51,8 @@ def patch_events(store: Store, review_rows: DataFrame, interval: str | None = DA
         arrived = draft.append("review_patches", keep_first(lines, _PATCH_KEY, ["row_no"]))
         earlier = children_of(store.read("review_patches"), arrived.select("event_id").distinct(), "event_id")
         patches = keep_first(earlier.unionByName(arrived), _PATCH_KEY, ["row_no"])
-        patched = _fold_patches(patches, store.read("downtime_events"))
-        draft.replace("patched_events", replace_by_key(store.read("patched_events"), patched, ["event_id"]))
+        patched = materialize(_fold_patches(patches, store.read("downtime_events")))
+        draft.rewrite_months("patched_events", patched, lambda rows: replace_by_key(rows, patched, ["event_id"]))
         store.publish(draft, marks)
 
     lines = typed_sheet(review_rows.select(SCHEMAS["review_patches"].names)).where(F.isnotnull("event_id"))
@@ -62,7 +63,9 @@ def open_events(events: DataFrame, feeds: Feeds = BUILT_IN) -> DataFrame:
     """The stored events without a usable problem id, keyed the way interruptions are."""
     has_problem = F.col("problem_id").rlike(r"\A\d+(\.0+)?\z").eqNullSafe(True)
     keys = (feeds.of_airline(F.col("airline")), "start_date", trimmed("registration"), ata_key("ata_chapter"))
-    return events.where(~has_problem).select("event_id", *keys).toDF("event_id", "feed", *DEFECT_KEY).dropna()
+    keyed = events.where(~has_problem).select("reference_month", "event_id", *keys)
+    required = ["event_id", "feed", *DEFECT_KEY]
+    return keyed.toDF("reference_month", *required).dropna(subset=required)
 
 
 def backfill_problems(
@@ -85,9 +88,9 @@ def backfill_problems(
     )
 
     def publish_batch(changed_keys: DataFrame, marks: Marks) -> None:
-        updates = lookup(waiting, changed_keys, key, "inner").drop(*key)
+        updates = materialize(lookup(waiting, changed_keys, key, "inner").drop(*key))
         draft = store.draft()
-        draft.replace("backfilled_problems", replace_by_key(store.read("backfilled_problems"), updates, ["event_id"]))
+        draft.rewrite_months("backfilled_problems", updates, lambda rows: replace_by_key(rows, updates, ["event_id"]))
         store.publish(draft, marks)
 
     return start(found, store, "backfill_problems", publish_batch, interval, "update")

@@ -25,14 +25,14 @@ def stream_review_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patch events from a stream of uploaded rows, and return the patched events."""
     store = trial_store(spark, data_dir)
     maintain.patch_events(store, stream_table(spark, data_dir, "review_rows"), interval=None).awaitTermination()
-    return store.read("patched_events")
+    return store.read("patched_events").drop("reference_month")
 
 
 def stream_interruption_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find missing problem ids in a stream of interruptions, and return them by event."""
     store = trial_store(spark, data_dir)
     maintain.backfill_problems(store, stream_table(spark, data_dir, "interruptions"), interval=None).awaitTermination()
-    return store.read("backfilled_problems")
+    return store.read("backfilled_problems").drop("reference_month")
 
 
 def stream_downtime_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def tables_root():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001 and sf0.01.")
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(tables_root):
+    return os.path.join(tables_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(tables_root):
+    return os.path.join(tables_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")

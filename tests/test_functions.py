@@ -47,7 +47,6 @@ EXAMPLES = {
     "clean_code_name": (identifiers.clean_code_name, {" n/a ": None, "pump ": "PUMP", "0": None, "00": "00"}),
     "scrub_part_number": (identifiers.scrub_part_number, {"N/A": None, "a_b\\": None, "AB-12": "AB-12", "a\n": "a\n"}),
     "plain_number": (numbers.plain_number, {"-2.5": -2.5, "nan": None, "2d": None, "1e3": None, "5.": None}),
-    "scale_percent": (lambda share: numbers.scale_percent(share.cast("double")), {"0.25": 25, "1": 100, "40": 40}),
     "parse_date": (
         timing.parse_date,
         {

@@ -3,18 +3,20 @@
 import dataclasses
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from groundtime.cli import main
 from groundtime.feeds.airlines import AMBRA, BUILT_IN
 from groundtime.plans import close
-from groundtime.plans.correlate import correlate, save_matches, saved_matches
-from groundtime.plans.ingest import Deliveries, ingest
+from groundtime.plans.correlate import correlate, save_match_sheets, save_matches, saved_matches, write_match_sheets
+from groundtime.plans.ingest import Deliveries, Rules, ingest
 from groundtime.sources.ledgers import extend_history, open_rejects
 from groundtime.sources.store import Draft, Store
 from groundtime.sources.tables import read_table, read_tables
 from tests import scenario
-from tests.builders import MARCH, NOON, delivered, path_of, put_file, table
+from tests.builders import MARCH, NOON, delivered, grid, interruption, path_of, put_file, sheet, table, write_table
 from tests.compare import rows_of
 from tests.scenario import RULES, handed_over
 
@@ -108,15 +110,15 @@ def test_a_correlation_replaces_exactly_the_feeds_and_months_it_covers(spark, od
     assert rows_of(saved_matches(store).stacked()) == rows_of(whole)
 
 
-def test_a_close_resumes_without_repeating_finished_flows(spark, tables, store, tmp_path, monkeypatch):
-    arguments = (*handed_over(spark, tables), read_table(spark, tables, "review_rows"), RULES, str(tmp_path / "out"))
+def test_a_close_resumes_on_a_later_day_without_repeating_finished_flows(spark, tables, store, tmp_path, monkeypatch):
+    inputs, output = (*handed_over(spark, tables), read_table(spark, tables, "review_rows")), str(tmp_path / "out")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(close, "export_sheet", stop)
-        close.close_month(store, *arguments)
+        close.close_month(store, *inputs, RULES, output, "March")
 
-    for _ in range(2):
-        store = Store(spark, store.root)
-        assert rows_of(close.close_month(store, *arguments)) == [
+    for day in (16, 17):
+        store, rules = Store(spark, store.root), Rules(dataclasses.replace(RULES.window, run_date=date(2023, 4, day)))
+        assert rows_of(close.close_month(store, *inputs, rules, output, "March")) == [
             (date(2022, 5, 1), 1, 1, 0, 0, 1, 0),
             (MARCH, 3, 2, 0, 1, 3, 0),
         ]
@@ -131,3 +133,79 @@ def test_seen_files_can_be_skipped_but_failed_ones_are_still_retried(spark, tabl
     store.publish(draft)
     outcomes = ingest(store, *handed_over(spark, tables), dataclasses.replace(RULES, skip_seen=True))
     assert {row.source_file for row in outcomes.collect()} == {scenario.RESENT, scenario.OLD_RETRIED}
+
+
+def one_match_in(month, name="a"):
+    """The rows of a file with one event, and the interruption that it matches."""
+    fields = {"registration": "XA-A", "event_date": date(2023, 3, 2), "ata_chapter": "5"}
+    rows = sheet(path_of(AMBRA, name, f"2023/{month:02}"), grid(AMBRA.events, scenario.row("XA-A", 2)))
+    return rows, [interruption(month, AMBRA, reference_month=date(2023, month, 1), **fields)]
+
+
+@pytest.mark.parametrize("other_files", [0, 3])
+def test_correlating_a_month_does_not_depend_on_which_other_files_were_delivered(spark, tmp_path, other_files):
+    (listed, problems), (unlisted, _) = one_match_in(3), one_match_in(3, "unlisted")
+    others = (path_of(AMBRA, str(number), "2023/05") for number in range(other_files))
+    write_table(tmp_path / "drop_files.parquet", "drop_files", delivered(path_of(AMBRA), *others))
+    write_table(tmp_path / "sheet_rows.parquet", "sheet_rows", listed + unlisted)
+    write_table(tmp_path / "problems.parquet", "interruptions", problems)
+    inputs = ["--decoded", str(tmp_path), "--interruptions", str(tmp_path / "problems.parquet")]
+    main(["correlate", "--store", str(tmp_path / "store"), *inputs, "--month", "2023-03"])
+    assert saved_matches(Store(spark, str(tmp_path / "store"))).interruptions.count() == 2
+
+
+def test_a_close_loads_a_rejected_file_that_has_left_the_drop_zone(spark, tables, store, tmp_path):
+    write_table(tmp_path / "tables" / "drop_files.parquet", "drop_files", [])
+    inputs = (*handed_over(spark, tables), table(spark, "review_rows", []))
+    months = close.close_month(store, *inputs, RULES, str(tmp_path / "out"), "March")
+    assert rows_of(months, "reference_month", "new_events") == [(date(2022, 5, 1), 1), (MARCH, 0)]
+
+
+def test_reading_match_sheets_back_replaces_only_the_months_that_they_cover(spark, store, tmp_path):
+    def correlate_month(month):
+        rows, problems = one_match_in(month)
+        correlate(store, table(spark, "sheet_rows", rows), table(spark, "interruptions", problems))
+
+    correlate_month(2)
+    correlate_month(3)
+    write_match_sheets(store, str(tmp_path / "sheets"))
+    february, march = sorted((tmp_path / "sheets" / "interruption_matches").rglob("*.csv"))
+    assert (february.parent.name, march.parent.name) == ("sheet=ambra_2023-02", "sheet=ambra_2023-03")
+    february.write_text(february.read_text().splitlines()[0])
+    correlate_month(4)
+    save_match_sheets(store, str(tmp_path / "sheets"))
+    assert rows_of(saved_matches(store).interruptions, "match_id") == [(3,), (4,)]
+
+    march.write_text(march.read_text().replace("2023-03-01", "2023-04-01"))
+    with pytest.raises(ValueError, match="2023-04-01"):
+        save_match_sheets(store, str(tmp_path / "sheets"))
+
+
+def test_a_run_reads_the_sheet_rows_once_and_a_rerun_stores_no_narrative_again(spark, tables, store, tmp_path):
+    drop_files, sheet_rows, interruptions = read_tables(spark, tables, "drop_files", "sheet_rows", "interruptions")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def stored_narratives():
+        columns = (pq.ParquetFile(path).read().to_pydict() for path in (tmp_path / "store").rglob("*.parquet"))
+        return sum(len(own.get("event_description", [])) for own in columns)
+
+    deliveries = Deliveries.from_tables(drop_files, sheet_rows.mapInArrow(counting, sheet_rows.schema))
+    for runs in (1, 2):
+        ingest(store, deliveries, interruptions, RULES)
+        assert (seen.value, stored_narratives()) == (runs * sheet_rows.count(), 3)
+
+
+def test_listing_only_the_month_folders_still_finds_rejected_files(spark, store, tmp_path):
+    root = scenario.write_drop_zone(tmp_path / "zone")
+    inside = [path_of(AMBRA, month=month) for month in ("2023/01", "2023/5/late/again")]
+    for path in (*inside, path_of(AMBRA, month="2022/12"), path_of(AMBRA, month="2023/06")):
+        put_file(tmp_path / "zone", path, b"")
+    listed = Deliveries.from_month_folders(store, root, RULES.window).files
+    assert sorted(row.source_file for row in listed.collect()) == sorted(
+        {*inside, *scenario.GRIDS} - {scenario.OLD_IGNORED}
+    )

@@ -3,8 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from groundtime.cli import named_queries
+from groundtime.feeds.matching import match_interruptions, match_reports
 from groundtime.feeds.queries import interruption_scan
 
 # Queries that are one lazy plan from the tables to the result.
@@ -49,3 +51,36 @@ def test_listing_a_run_does_not_read_file_content(spark, tiny_dir, capsys):
 def test_one_feed_reads_only_its_airline_and_sheet(spark, tiny_dir, capsys):
     plan = plan_of(named_queries()["feed_zubrava"](spark, tiny_dir), capsys)
     assert "StringContains(source_file,ZUBRAVA)" in plan and "EqualTo(sheet,OUT-OF-SERVICE)" in plan
+
+
+@pytest.mark.parametrize("name", ["correlate_events", "ingest_events", "apply_review", "export_review"])
+def test_no_write_of_the_main_jobs_has_an_unscalable_step(spark, tiny_dir, capsys, as_if_large, monkeypatch, name):
+    written, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: written.append(rows) or writer(rows)))
+    named_queries()[name](spark, tiny_dir)
+    plans = "".join(plan_of(rows, capsys) for rows in written)
+    assert written and [step for step in UNSCALABLE if step in plans] == []
+
+
+@pytest.mark.parametrize("match", [match_interruptions, match_reports])
+def test_the_pairs_of_a_crowded_key_are_made_by_many_tasks(spark, settings, match):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    day, number = F.lit(date(2023, 3, 1)), F.col("id")
+    keyed = spark.range(40_000).withColumns(
+        {
+            **dict.fromkeys(["reference_month", "event_date", "report_date"], day),
+            **dict.fromkeys(["row_no", "report_row_no", "problem_id"], number),
+            **dict.fromkeys(["source_file", "ata_key", "log_number", "event_text", "problem_text"], F.lit("5")),
+            **dict.fromkeys(["work_order", "action_text"], F.lit("6")),
+            "feed": F.lit("ambra"),
+            "registration": F.greatest(number, F.lit(3_999)).cast("string"),
+        }
+    )
+    reports = keyed.select("source_file", "feed", "report_date", "registration", "ata_key", "report_row_no")
+    other, other_id = (keyed, "problem_id") if match is match_interruptions else (reports, "report_row_no")
+    pairs = match(keyed.drop(other_id), other).withColumn("task", F.spark_partition_id())
+    per_task = pairs.groupBy("task").agg(F.count("*"), F.sum(F.col("row_no") * F.col(other_id))).collect()
+    _, counts, products = zip(*per_task)
+    assert sum(counts) == 4_000**2 + 36_000 and max(counts) < sum(counts) / 4
+    assert sum(products) == sum(range(4_000)) ** 2 + sum(n * n for n in range(4_000, 40_000))

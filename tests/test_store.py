@@ -1,15 +1,21 @@
 """Publishing store versions, and the scratch space."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from threading import Barrier
 
 import pytest
 
+from groundtime.plans.apply import apply_sheet
+from groundtime.review.sheet import sheet_lines
+from groundtime.review.sync import ENTITIES
 from groundtime.runtime.scratch import checkpoint_root, materialize, materialize_all, scratch_scope
 from groundtime.runtime.session import tuned
 from groundtime.schemas import SCHEMAS
 from groundtime.sources.store import OvertakenError, Store
-from groundtime.sources.tables import read_source
-from tests.builders import table, write_tables
+from groundtime.sources.tables import read_source, read_table
+from tests.builders import MARCH, event, table, upload, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -77,3 +83,63 @@ def test_defaults_never_override_what_a_session_has_set(spark):
     assert tuned(own).conf.get("spark.sql.codegen.hugeMethodLimit") == "9999"
     assert own.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
     assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_reading_tables_leaves_the_settings_of_a_session_alone(spark, tmp_path):
+    own = spark.newSession()
+    before = own.conf.getAll
+    read_table(own, write_tables(tmp_path), "aircraft")
+    Store(own, str(tmp_path / "store"), str(tmp_path)).read("aircraft")
+    assert own.conf.getAll == before
+
+
+def test_exactly_one_of_several_racing_publishers_wins(spark, tmp_path):
+    together = Barrier(6)
+
+    def publish(number):
+        store = Store(spark, str(tmp_path))
+        together.wait()
+        try:
+            store.publish(store.draft(), {"by": number})
+        except OvertakenError:
+            return None
+        return number
+
+    with ThreadPoolExecutor(6) as pool:
+        for _ in range(40):
+            (winner,) = filter(None, pool.map(publish, range(1, 7)))
+            assert Store(spark, str(tmp_path)).marks == {"by": winner}
+
+
+def test_applying_and_exporting_touch_only_the_months_concerned(spark, tmp_path, capsys):
+    store = Store(spark, str(tmp_path))
+    draft = store.draft()
+    months = {"march": MARCH, "april": date(2023, 4, 1), "undated": None}
+    events = [event(name, reference_month=month) for name, month in months.items()]
+    draft.append("downtime_events", table(spark, "downtime_events", events))
+    draft.append("downtime_events", table(spark, "downtime_events", [event("also march")]))
+    draft.append("part_removals", table(spark, "part_removals", [{"removal_id": "1", "event_id": "april", "name": "P1"}]))
+    store.publish(draft)
+
+    def rewritten_by(line):
+        before = dict(store.folders)
+        apply_sheet(store, table(spark, "review_rows", upload("edits", line)))
+        tables = [entity.table for entity in ENTITIES.values()]
+        new = (path for name in tables for path in store.folders.get(name, []) if path not in before.get(name, []))
+        return [os.path.basename(path) for path in new]
+
+    assert rewritten_by({"event_id": "march"}) == []
+    assert rewritten_by({"event_id": "march", "pcr": "1"}) == ["reference_month=2023-03-01"]
+    assert len(rewritten_by({"event_id": "undated", "pcr": "2"})) == 1
+    assert rows_of(store.read("downtime_events"), "event_id", "reference_month", "pcr") == [
+        ("also march", MARCH, None),
+        ("april", date(2023, 4, 1), None),
+        ("march", MARCH, "1"),
+        ("undated", None, "2"),
+    ]
+
+    lines = sheet_lines(store.read, date(2023, 4, 1), date(2023, 4, 30))
+    lines.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(reference_month" in plan and "LeftSemi" in plan
+    assert rows_of(lines, "event_id", "removal__name") == [("april", "P1")]

@@ -14,7 +14,7 @@ from groundtime.sources.tables import read_table, stream_table
 from groundtime.streaming import maintain, runner, sql
 from groundtime.streaming.ingest import ingest_deliveries, watch_folder
 from tests import scenario
-from tests.builders import delivered, path_of, put_file, write_table
+from tests.builders import delivered, grid, path_of, put_file, text_workbook, write_table
 from tests.compare import assert_matches_sql, rows_of
 from tests.scenario import FIRST, GONE, NARROW, OLD_IGNORED, OLD_RETRIED, RESENT, RULES
 
@@ -41,7 +41,7 @@ def test_shuffled_waves_give_the_batch_result(spark, odd_dir, tmp_path, job, sou
         store = Store(spark, str(tmp_path / "store"), odd_dir)
         job(store, stream_table(spark, str(tmp_path), source), interval=None).awaitTermination()
     assert store.version == 3
-    assert assert_matches_sql(store.read(result), statement, odd_dir) > 0
+    assert assert_matches_sql(store.read(result).drop("reference_month"), statement, odd_dir) > 0
 
 
 def test_a_batch_that_is_repeated_after_a_stop_takes_effect_once(spark, tmp_path):
@@ -120,3 +120,26 @@ def test_finished_files_are_archived_when_asked(spark, tmp_path, settings):
         watch_folder(store, str(root), lambda: interruptions, RULES, None, str(archive)).awaitTermination()
     assert not (root / RESENT).exists()
     assert next(archive.rglob(RESENT)).is_file()
+
+
+def test_waves_in_hidden_folders_load_and_a_reject_is_retried_only_when_asked(spark, tmp_path):
+    tables, root = scenario.write_scenario(tmp_path / "tables"), tmp_path / "zone"
+    store, interruptions = Store(spark, str(tmp_path / "store"), tables), read_table(spark, tables, "interruptions")
+
+    def loaded_after_a_batch(**options):
+        watch_folder(store, str(root), lambda: interruptions, RULES, interval=None, **options).awaitTermination()
+        return {row.source_file for row in loaded_rows(store).collect()}
+
+    resent, late, unknown = (path_of(AMBRA, month=f"2023/03/{folder}") for folder in ("_resent", ".late", "_new"))
+    put_file(root, resent, text_workbook(OOS=grid(AMBRA.events, scenario.row("XA-A", 10))))
+    put_file(root, unknown, text_workbook(OOS=grid(AMBRA.events, scenario.row("XA-NEW", 12))))
+    assert loaded_after_a_batch() == {resent}
+
+    registered = [{"aircraft_id": name, "registration": f"XA-{name}", "fleet_type": "E-JET E2"} for name in ("A", "NEW")]
+    write_table(tmp_path / "tables" / "aircraft.parquet", "aircraft", registered)
+    put_file(root, late, text_workbook(OOS=grid(AMBRA.events, scenario.row("XA-A", 11))))
+    assert loaded_after_a_batch() == {resent, late}
+    assert loaded_after_a_batch() == {resent, late} and store.version == 2
+
+    assert loaded_after_a_batch(retry_rejects=True) == {resent, late, unknown}
+    assert unknown not in {row.source_file for row in open_rejects(store).collect()}

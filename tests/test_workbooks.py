@@ -14,12 +14,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from groundtime.plans.export import overlong_cells
+from groundtime.plans.queries import export_review_workbooks
 from groundtime.sources.dropzone import list_files
 from groundtime.sources.queries import workbook_scan
+from groundtime.sources.tables import tables_in
 from groundtime.sources.workbook_sink import write_workbooks
 from groundtime.sources.workbooks import decode_workbooks, read_workbooks
 from groundtime.sources.xlsx import Share, Workbook, column_index, column_letters
-from tests.builders import put_file, raw_workbook, text_workbook
+from tests.builders import event, put_file, raw_workbook, table, text_workbook, write_tables
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -172,3 +175,21 @@ def test_delivered_workbooks_agree_with_a_naive_reading(spark, small_dir):
     ]
     assert expected
     assert_same_rows(workbook_scan(spark, small_dir).collect(), expected)
+
+
+def test_a_row_number_out_of_range_rejects_only_its_file(spark):
+    # The second workbook is damaged on purpose.
+    rows = {name: f'<row r="{number}"><c><v>1</v></c></row>' for name, number in (("good", 7), ("bad", 10**20))}
+    files = [{"source_file": name, "content": raw_workbook({"OOS": markup})} for name, markup in rows.items()]
+    sheet_rows, unreadable = decode_workbooks(table(spark, "drop_files", files))
+    assert rows_of(sheet_rows, "source_file", "row_no") == [("good", 7)]
+    assert rows_of(unreadable, "source_file") == [("bad",)]
+
+
+def test_long_non_latin_airlines_get_a_workbook_each_and_overlong_cells_are_reported(spark, tmp_path):
+    airlines = ["Я" * 200, "Я" * 199 + "ю", "a/" * 200, None]
+    events = [event(str(n), airline=name, header="x" * (32_766 + n)) for n, name in enumerate(airlines)]
+    tables = write_tables(tmp_path, downtime_events=events)
+    summary = export_review_workbooks(spark, tables)
+    assert {row.airline: row.data_rows for row in summary.collect()} == dict.fromkeys(airlines, 1)
+    assert rows_of(overlong_cells(tables_in(spark, tables))) == [("2", "header", 32_768), ("3", "header", 32_769)]
