@@ -85,11 +85,13 @@ def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_la
         own_lane = F.array(F.pmod(F.xxhash64(*rows.columns), "_lanes"))
         every_lane = F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)
         lane = F.explode(F.when(dealt, own_lane).otherwise(every_lane)).alias("_lane")
+        placed = rows.where(all_present(keys)).join(plan, keys, "left").select(*rows.columns, lane)
         # A fixed partition count keeps adaptive execution from merging the lanes, whose input is small.
-        return rows.join(plan, keys, "left").select(*rows.columns, lane).repartition(partitions, *keys, "_lane")
+        return placed.withColumn("_lane", F.struct(*keys, "_lane")).repartition(partitions, "_lane")
 
     deal_left = F.col("_deal_left")
-    return in_lanes(left, deal_left).join(in_lanes(right, ~deal_left), [*keys, "_lane"]).drop("_lane")
+    pairs = in_lanes(left, deal_left).join(in_lanes(right, ~deal_left).drop(*keys), "_lane")
+    return pairs.select(left.join(right, keys).columns)
 
 
 def fan_out(
@@ -134,7 +136,7 @@ def fan_out(
     if plans:
         # A fixed partition count keeps adaptive execution from merging the lanes, whose input is small.
         partitions = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        joined = joined.repartition(partitions, *keys)
+        joined = joined.repartition(partitions, F.xxhash64(*keys))
     elif order:
         joined = joined.orderBy(*order, key)
     for child_id in children:

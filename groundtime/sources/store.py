@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundtime.operators.shaping import conform, union_all
 from groundtime.runtime.folders import Folder
@@ -32,7 +33,6 @@ SEED_TABLES = (
     "part_removals",
     "run_ledger",
 )
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class OvertakenError(RuntimeError):
@@ -131,7 +131,8 @@ class Draft:
 
     def rewrite_months(self, table: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Write ``change`` of the months that ``touched`` has rows of, and of an unpartitioned seed. The rest stay."""
-        months = {str(month or _NULL_PARTITION) for (month,) in touched.select("reference_month").distinct().collect()}
+        name = F.coalesce(F.col("reference_month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        months = {month for (month,) in touched.select(name).distinct().collect()}
         folders = self.folders.get(table, [])
         keep = [path for path in folders if _is_partition(path) and path.rpartition("=")[2] not in months]
         if months:

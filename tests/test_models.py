@@ -170,7 +170,8 @@ def test_distinct_counts_lie_within_five_percent(spark, small_dir, ask):
 
 def test_every_label_is_learned_however_rare(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(learning, "HASH_SLOTS", 64)
-    common = spark.range(5_000).select(F.lit(["pump"]).alias("tokens"), (F.col("id") % 2_500).cast("string").alias("answer"))
+    answer = (F.col("id") % 2_500).cast("string")
+    common = spark.range(5_000).select(F.lit(["pump"]).alias("tokens"), answer.alias("answer"))
     rare = spark.createDataFrame([(["valve"], "rarest")], common.schema)
     assert learning.train_classifier(common.union(rare), str(tmp_path / "model"))
     assert learning.score(rare, str(tmp_path / "model")).first().predicted_answer == "rarest"

@@ -118,7 +118,8 @@ def test_applying_and_exporting_touch_only_the_months_concerned(spark, tmp_path,
     events = [event(name, reference_month=month) for name, month in months.items()]
     draft.append("downtime_events", table(spark, "downtime_events", events))
     draft.append("downtime_events", table(spark, "downtime_events", [event("also march")]))
-    draft.append("part_removals", table(spark, "part_removals", [{"removal_id": "1", "event_id": "april", "name": "P1"}]))
+    removal = {"removal_id": "1", "event_id": "april", "name": "P1"}
+    draft.append("part_removals", table(spark, "part_removals", [removal]))
     store.publish(draft)
 
     def rewritten_by(line):

@@ -135,8 +135,8 @@ def test_waves_in_hidden_folders_load_and_a_reject_is_retried_only_when_asked(sp
     put_file(root, unknown, text_workbook(OOS=grid(AMBRA.events, scenario.row("XA-NEW", 12))))
     assert loaded_after_a_batch() == {resent}
 
-    registered = [{"aircraft_id": name, "registration": f"XA-{name}", "fleet_type": "E-JET E2"} for name in ("A", "NEW")]
-    write_table(tmp_path / "tables" / "aircraft.parquet", "aircraft", registered)
+    fleet = [{"aircraft_id": name, "registration": f"XA-{name}", "fleet_type": "E-JET E2"} for name in ("A", "NEW")]
+    write_table(tmp_path / "tables" / "aircraft.parquet", "aircraft", fleet)
     put_file(root, late, text_workbook(OOS=grid(AMBRA.events, scenario.row("XA-A", 11))))
     assert loaded_after_a_batch() == {resent, late}
     assert loaded_after_a_batch() == {resent, late} and store.version == 2

@@ -90,9 +90,8 @@ def test_feed_quality_report(run):
 
 
 def test_unreadable_cells(run):
-    rows = events_sheet(
-        A, row("XA", "31/2/2023 7:05", duration="long"), row("XA", "1/3/2023", release_date="2/3/2023 noon", duration=" ")
-    )
+    bad_date = row("XA", "31/2/2023 7:05", duration="long")
+    rows = events_sheet(A, bad_date, row("XA", "1/3/2023", release_date="2/3/2023 noon", duration=" "))
     assert_same_rows(
         [found[1:4] for found in run("unreadable_cells", sheet_rows=rows)],
         [(2, "ambra", "start_date"), (2, "ambra", "duration"), (3, "ambra", "release_time")],
@@ -122,8 +121,9 @@ def test_resent_corrections(run):
     same = row("XB", "1/3/2023", station="GRU")
     rows = events_sheet(A, row("XA", "1/3/2023", station="gru", release_date="2/3/2023"), row("XA", "1/3/2023"), same)
     rows += events_sheet(B, row("XA", "1/3/2023"), same) + events_sheet(C, row("XA", "1/3/2023", station="CGH"))
+    files = [*delivered(B, C), {"source_file": A, "delivered_at": LATER}]
     assert_same_rows(
-        run("resent_corrections", sheet_rows=rows, drop_files=[*delivered(B, C), {"source_file": A, "delivered_at": LATER}]),
+        run("resent_corrections", sheet_rows=rows, drop_files=files),
         [("ambra", "XA", day(1), "00:00:00", 3, B, A, None, day(2), None, "00:00:00", None, "gru")],
     )
 
@@ -153,8 +153,8 @@ def test_unmatched_interruptions(run, matched):
 
 
 def test_feed_zubrava(run):
-    times = {"start_time": "10:00", "release_date": "1/3/2023", "release_time": "8:30"}
-    wanted = row(" 901QZ ", "1/3/2023", event_type="U", ata_chapter="005", event_text=" a\r\nb", action_text=" ", **times)
+    rest = {"start_time": "10:00", "release_date": "1/3/2023", "release_time": "8:30", "action_text": " "}
+    wanted = row(" 901QZ ", "1/3/2023", event_type="U", ata_chapter="005", event_text=" a\r\nb", **rest)
     others = [row("901QZ", "", event_type=kind) for kind in ("u", "U ", "S")] + [row("904QZ", "", event_type="U")]
     path = path_of(ZUBRAVA)
     rows = events_sheet(path, wanted, wanted, row("EW-903QZ", "?", event_type="U"), *others, feed=ZUBRAVA)
@@ -256,7 +256,8 @@ def test_problem_link_audit(run):
 
 
 def test_replacement_chains(run):
-    events = [started("E1", 1), started("E2", 4), started("E3", 9), started("elsewhere", 9, aircraft_id="B"), event("?")]
+    events = [started("E1", 1), started("E2", 4), started("E3", 9)]
+    events += [started("elsewhere", 9, aircraft_id="B"), event("?")]
     removals = records(
         "removal_id event_id name sn_off pn_on sn_on",
         ("r1", "E1", "P1", "S1", "P1", "S2"),
@@ -370,10 +371,11 @@ def test_reports_on_a_small_store(run, name):
 def test_top_downtime_chapters(run):
     hours = [("05", 2.0), (" 5", 3.0), ("7", 0.0), (" ", 9.0), *((str(chapter), 1.5) for chapter in range(8, 18))]
     events = [event(str(n), airline="X", ata_chapter=ata, downtime_hours=own) for n, (ata, own) in enumerate(hours)]
+    events.append(event("no airline", ata_chapter="5", downtime_hours=1.0))
     # Of the ten equal chapters, "9" comes last as text and misses the list.
     tied = enumerate([*map(str, range(10, 18)), "8"], start=2)
     assert_same_rows(
-        run("top_downtime_chapters", downtime_events=[*events, event("no airline", ata_chapter="5", downtime_hours=1.0)]),
+        run("top_downtime_chapters", downtime_events=events),
         [
             ("X", "5", 1, 2, 5.0, 0.25, 0.25),
             *(("X", ata, place, 1, 1.5, 0.075, 0.175 + 0.075 * place) for place, ata in tied),
