@@ -113,6 +113,7 @@ def fan_out(
     A parent travels as one row with its children in lists, and is expanded after any sort by ``order``. Only
     if some are divided do the combinations get sorted, since a range of lanes would come together again.
     """
+    children = {child_id: child.where(F.isnotnull(key)) for child_id, child in children.items()}
     plans = _lane_plans(key, children, rows_per_lane, most_split)
     keys, placed = [key], dict(children)
     if plans:
@@ -150,7 +151,6 @@ def _lane_plans(key: str, children: Mapping[str, DataFrame], rows_per_lane: int,
     """For each of the largest parents: its key, the child table to deal out and the number of lanes."""
     sizes = (
         union_all(child.select(key, F.lit(True).alias(child_id)) for child_id, child in children.items())
-        .where(F.isnotnull(key))
         .groupBy(key)
         .agg(*(F.greatest(F.count(child_id), F.lit(1.0)).alias(child_id) for child_id in children))
         .withColumn("_combinations", prod(map(F.col, children)))

@@ -22,7 +22,7 @@ from groundtime.operators.joins import lookup
 from groundtime.runtime.scratch import materialize, materialize_all, scratch_scope, side_by_side
 from groundtime.schemas import MATCHES, ROW_ID
 from groundtime.sources.store import Marks, Store
-from groundtime.sources.tables import LOSSLESS_CSV
+from groundtime.sources.tables import LOSSLESS_CSV, empty_table
 from groundtime.sources.workbook_sink import MOST_DATA_ROWS
 
 _TABLES = ("interruption_matches", "pilot_report_matches")
@@ -37,13 +37,18 @@ def find_matches(
     if feeds.having(PILOT_REPORTS):
         parts["reports"] = pilot_reports(sheet_rows, feeds)
     parts = materialize_all(parts.items())
-    events = parts["events"]
-    problem_pairs = match_interruptions(events, interruptions, feeds)
-    problems = as_match_table(problem_pairs, "problem_id", "problem_text", "action_text")
-    if "reports" not in parts:
-        return MatchTables(problems, problems.limit(0))
-    report_pairs = match_reports(events, parts["reports"], feeds)
-    return MatchTables(problems, as_match_table(report_pairs, "report_row_no", "cause", "action"))
+
+    def problems() -> DataFrame:
+        pairs = match_interruptions(parts["events"], interruptions, feeds)
+        return as_match_table(pairs, "problem_id", "problem_text", "action_text")
+
+    def reports() -> DataFrame:
+        if "reports" not in parts:
+            return empty_table(sheet_rows.sparkSession, "pilot_report_matches").drop("version")
+        pairs = match_reports(parts["events"], parts["reports"], feeds)
+        return as_match_table(pairs, "report_row_no", "cause", "action")
+
+    return MatchTables(*side_by_side(sheet_rows.sparkSession, problems, reports))
 
 
 def saved_matches(store: Store) -> MatchTables:
@@ -112,11 +117,11 @@ def correlate(
     feeds = feeds.having(lambda feed: feed.match_rules or feed.pilot_reports)
     if not feeds:
         return
-    file_month = reference_month(F.col("source_file"))
+    sheet_rows = sheet_rows.where(feeds.route().isin(feeds.names))
     if month:
-        sheet_rows = sheet_rows.where(file_month == month.replace(day=1))
+        sheet_rows = sheet_rows.where(reference_month(F.col("source_file")) == month.replace(day=1))
 
     with scratch_scope(store.spark):
-        files = materialize(inspect_files(sheet_rows, feeds).where(feeds.includes_row()))
+        files = materialize(inspect_files(sheet_rows, feeds))
         matches = find_matches(sheet_rows, in_scope(interruptions, feeds, month, scope), feeds, files)
         save_matches(store, matches, files.select(_COVERAGE).dropna(), marks)
