@@ -17,8 +17,7 @@ from groundtime.runtime.workers import map_in_arrow
 # With these, two sets of Jaccard similarity 0.7 share a MinHash band with probability 0.997.
 BANDS = 48
 HASHES_PER_BAND = 6
-# A bucket with more members than this is split by further hashes, taken from the following bands.
-_CROWDED = 4
+# A bucket with several members is split by further hashes, taken from the following bands.
 _DEPTHS = (HASHES_PER_BAND, 8, 12, 24, 96)
 
 
@@ -63,13 +62,13 @@ def _buckets(sets: DataFrame, role: str, depths: Sequence[int] = _DEPTHS[:1]) ->
 def bucket_mates(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """Each probe with all targets in its buckets, once crowded buckets are split until they no longer are.
 
-    Every target stays in one bucket of each band, and a probe meets a bounded number of them.
+    Every target stays in one bucket of each band, and shares it only with sets that are all but identical.
     """
     root = F.col("path")[0]
     visits = materialize(_buckets(probes, "probe", _DEPTHS).withColumn("root", root))
     members = _buckets(targets, "partner", _DEPTHS).withColumn("root", root).join(visits, "root", "left_semi")
     places = materialize(members.select("*", F.posexplode("path").alias("depth", "bucket")).drop("path"))
-    crowded = places.where(F.col("depth") < len(_DEPTHS) - 1).groupBy("bucket").count().where(F.col("count") > _CROWDED)
+    crowded = places.where(F.col("depth") < len(_DEPTHS) - 1).groupBy("bucket").count().where(F.col("count") > 1)
     leaves = keep_first(lookup(places, crowded, ["bucket"], "left_anti"), ["root", "partner"], ["depth"])
     return visits.withColumn("bucket", F.explode("path")).drop("path", "root").join(leaves, "bucket")
 
@@ -99,7 +98,7 @@ def similar_partners(rows: DataFrame, threshold: float = 0.7) -> DataFrame:
     """For rows ``(id, tokens, is_target)``: a target as ``partner`` for each other row that resembles one.
 
     ``similarity`` is the exact Jaccard similarity, never below ``threshold``. Candidates come from MinHash
-    bands, which are sized for thresholds from 0.7 and miss about three borderline pairs in a thousand.
+    bands, which are sized for thresholds from 0.7 and miss a few borderline pairs in a thousand.
 
     Copies of a set are searched once. Since any partner will do, a set first tries one member of each
     of its buckets, which settles nearly all sets in crowded buckets. Only those still without a partner
