@@ -35,6 +35,8 @@ from groundtime.runtime.scratch import materialize, scratch_folder, scratch_scop
 
 # The groups that share a prefix shingle meet their candidates in this many lanes.
 _LANES = 32
+# The most rows, of 64 bits each, in the broadcast filter of suspect texts.
+_FILTER_BLOCKS = 1 << 21
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -101,6 +103,22 @@ def _screen(scanned: DataFrame, threshold: Fraction) -> DataFrame:
     return texts.join(owned, "tag", "left").where(open_case).select(F.inline("texts"))
 
 
+def _fetch(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """One row of ``texts`` for each of the ``suspects``.
+
+    A Bloom filter of bounded size keeps most other texts out of the join. The fuller it is, the more are shuffled.
+    """
+    block = F.pmod(F.xxhash64("digest"), F.lit(_FILTER_BLOCKS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("digest", "holder"), F.lit(64)))
+    bloom = suspects.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    return (
+        texts.withColumn("holder", F.coalesce("doc_id", F.lit(0)))
+        .join(F.broadcast(bloom), (block == F.col("block")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+        .join(suspects, ["digest", "holder"], "left_semi")
+        .dropDuplicates(["digest", "holder"])
+    )
+
+
 def _order_by_rarity(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's ``shared`` shingles from rare to common, its ``prefix``, its ``group`` and its ``rank``.
 
@@ -264,9 +282,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, similarit
         scanned = materialize(texts.withColumn("set", some_shingles("text")).select("doc_id", "digest", "set.*"))
         suspects = materialize(_screen(scanned, threshold))
         sets = materialize(
-            texts.withColumn("holder", F.coalesce("doc_id", F.lit(0)))
-            .join(suspects, ["digest", "holder"], "left_semi")
-            .dropDuplicates(["digest", "holder"])
+            _fetch(texts, suspects)
             .withColumn("set", all_shingles("text"))
             .select(F.monotonically_increasing_id().alias("node"), "digest", "set.*")
         )
