@@ -185,6 +185,8 @@ def fit_cohorts(profiles: DataFrame, support: float, min_cohort: int) -> DataFra
     """
     points = profiles.select(F.explode("cohorts").alias("cohort"), "profile")
     axes = [F.col("profile")[axis] for axis in range(_DIMENSIONS)]
+    # Estimates are small. In many files they would look too large to broadcast, and cost each step a shuffle.
+    files = profiles.sparkSession.sparkContext.defaultParallelism
 
     def guess(centre: Sequence[Column], variances: Sequence[Column]) -> Column:
         scales = [(variance + least**2) ** -0.5 for variance, least in zip(variances, _LEAST_SPREAD)]
@@ -200,6 +202,7 @@ def fit_cohorts(profiles: DataFrame, support: float, min_cohort: int) -> DataFra
         .where((F.col("size") >= min_cohort) | (F.col("cohort") == "[]"))
         .select("cohort", F.posexplode("guesses").alias("start", "guess"))
         .select("cohort", "start", "guess.*", F.lit(inf).alias("log_det"))
+        .coalesce(files)
     )
 
     def concentrate(shells: pa.Table) -> pa.Table:
@@ -215,6 +218,7 @@ def fit_cohorts(profiles: DataFrame, support: float, min_cohort: int) -> DataFra
             .agg(moments.alias("moments"))
             .groupBy("cohort", "start")
             .applyInArrow(concentrate, from_arrow_schema(_ESTIMATES))
+            .coalesce(files)
         )
         finished.append(estimates.where(F.col("finished")))
         moving = estimates.where(~F.col("finished"))
@@ -227,6 +231,7 @@ def fit_cohorts(profiles: DataFrame, support: float, min_cohort: int) -> DataFra
         .groupBy("cohorts")
         .agg(F.min_by(F.struct("centre", "whitening"), F.struct("width", "log_det", "start")).alias("best"))
         .select("cohorts", "best.*")
+        .coalesce(files)
     )
 
 
