@@ -21,6 +21,7 @@ from contextlib import contextmanager
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,14 @@ from pyspark.sql import functions as F
 
 from groundtime.llm.texts import Words, text_udf
 from groundtime.operators.graph import connected_components
-from groundtime.operators.joins import lookup
-from groundtime.runtime.scratch import materialize, scratch_folder, scratch_scope
+from groundtime.operators.joins import lookup, pair_up
+from groundtime.runtime.scratch import materialize, scratch_path, scratch_scope
 
 # The groups that share a prefix shingle meet their candidates in this many lanes.
 _LANES = 32
 # The most rows, of 64 bits each, in the broadcast filter of suspect texts.
 _FILTER_BLOCKS = 1 << 21
+_SET_TYPE = "size long, shingles array<long>"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -164,7 +166,7 @@ def _prefix_index(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those pairs of nodes ``(a, b)`` whose sets are similar enough, with the ``rank`` of ``b``."""
+    """Those pairs of nodes ``(a, b)`` whose sets are similar enough, with ``similarity`` and the ``rank`` of ``b``."""
     one = members.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("shared").alias("shared_a"))
     other = members.select(F.col("node").alias("b"), "size", "shared", "rank")
     common = F.size(F.array_intersect("shared_a", "shared")).cast("long")
@@ -173,7 +175,7 @@ def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> Data
         pairs.join(one, "a")
         .join(other, "b")
         .where(common * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator)
-        .select("a", "b", "rank")
+        .select("a", "b", "rank", (common / (sizes - common)).alias("similarity"))
     )
 
 
@@ -237,13 +239,13 @@ def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     members = materialize(_order_by_rarity(sets, threshold))
     index = materialize(_prefix_index(members, threshold))
 
-    spokes = materialize(_verified(_star_candidates(index, members), members, threshold))
+    spokes = materialize(_verified(_star_candidates(index, members), members, threshold).drop("similarity"))
     hubs = spokes.groupBy(F.col("a").alias("node")).agg(F.min("rank")["node"].alias("hub"))
     stars = materialize(
         members.join(hubs, "node", "left").select("node", "group", F.coalesce("hub", "node").alias("star"))
     )
 
-    links = spokes.unionByName(_verified(_remaining_candidates(index, stars), members, threshold))
+    links = spokes.unionByName(_verified(_remaining_candidates(index, stars), members, threshold).drop("similarity"))
     between_stars = (
         links.join(stars.select(F.col("node").alias("a"), F.col("star").alias("one")), "a")
         .join(stars.select(F.col("node").alias("b"), F.col("star").alias("other")), "b")
@@ -254,6 +256,31 @@ def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return lookup(stars, merged, ["star"]).select("node", F.coalesce("component", "star").alias("component"))
 
 
+def _threshold(similarity: float) -> Fraction:
+    """The similarity as a fraction, so that every comparison with it is made in whole numbers."""
+    threshold = Fraction(similarity).limit_denominator(10_000)
+    if not 0 < threshold <= 1:
+        raise ValueError("The similarity must be above 0 and at most 1.")
+    return threshold
+
+
+def _scan(docs: DataFrame, shingle_words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The ``digest`` and ``size`` of every document, and the numbered sets of the texts that pass the screen."""
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word.")
+    # Twice the share that a set can spare is enough to rule out texts that are more than half their own.
+    steps = (partial(_shingle_sets, width=shingle_words, share=share) for share in (max(2 * (1 - threshold), 0.05), 1))
+    some_shingles, all_shingles = (text_udf(docs.sparkSession, step, _SET_TYPE) for step in steps)
+    texts = docs.select("doc_id", "text", _text_digest().alias("digest"))
+    scanned = materialize(texts.withColumn("set", some_shingles("text")).select("doc_id", "digest", "set.*"))
+    sets = materialize(
+        _fetch(texts, materialize(_screen(scanned, threshold)))
+        .withColumn("set", all_shingles("text"))
+        .select(F.monotonically_increasing_id().alias("node"), "digest", "set.*")
+    )
+    return scanned.drop("shingles"), sets
+
+
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Give each document its ``component_id``: the smallest id that a chain of similar documents reaches.
 
@@ -266,26 +293,10 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, similarit
     row gives one row. Rows that share an id link only if their texts do, and a null id is the component's only
     if it has no other. An empty table gives no rows, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The similarity must be above 0 and at most 1, and a shingle needs a word.")
-    # Twice the share that a set can spare is enough to rule out texts that are more than half their own.
-    some_shingles, all_shingles = (
-        text_udf(spark, partial(_shingle_sets, width=shingle_words, share=share), "size long, shingles array<long>")
-        for share in (max(2 * (1 - similarity), 0.05), 1)
-    )
-    texts = docs.select("doc_id", "text", _text_digest().alias("digest"))
-    output = f"{scratch_folder(spark, 'duplicates')}/components"
-
+    spark, threshold = docs.sparkSession, _threshold(similarity)
+    output = scratch_path(spark)
     with scratch_scope(spark), _short_lived_shuffles(spark):
-        scanned = materialize(texts.withColumn("set", some_shingles("text")).select("doc_id", "digest", "set.*"))
-        suspects = materialize(_screen(scanned, threshold))
-        sets = materialize(
-            _fetch(texts, suspects)
-            .withColumn("set", all_shingles("text"))
-            .select(F.monotonically_increasing_id().alias("node"), "digest", "set.*")
-        )
+        scanned, sets = _scan(docs, shingle_words, threshold)
         linked = materialize(sets.join(_link_sets(sets, threshold), "node").select("digest", "component"))
 
         # Copies of an unlinked text form a component too, unless the text is empty.
@@ -305,8 +316,38 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, similarit
             (precedence == F.col("first")).alias("representative"),
             "digest",
         )
-        components.write.parquet(output)
-    return spark.read.schema(components.schema).parquet(output)
+        return materialize(components, output)
+
+
+class SimilarTexts(NamedTuple):
+    """``links`` has ``digest``, ``other_digest`` and ``similarity``; ``membership`` has ``doc_id`` and ``digest``."""
+
+    links: DataFrame
+    membership: DataFrame
+
+
+def similar_texts(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> SimilarTexts:
+    """The join itself: every link between two different texts, once, and the text that each input row holds.
+
+    Sets, links and odd rows are as in ``near_duplicate_components``, which is the one to use for groups: near
+    copies that all resemble each other have a quadratic number of links, and only this function lists them.
+    """
+    spark, threshold = docs.sparkSession, _threshold(similarity)
+    outputs = scratch_path(spark), scratch_path(spark)
+    with scratch_scope(spark), _short_lived_shuffles(spark):
+        scanned, sets = _scan(docs, shingle_words, threshold)
+        members = materialize(_order_by_rarity(sets, threshold))
+        groups = members.select("node", "group", F.col("group").alias("star"))
+        across = _remaining_candidates(materialize(_prefix_index(members, threshold)), groups)
+        within = pair_up(*(groups.select("group", F.col("node").alias(end)) for end in "ab"), ["group"])
+        links = (
+            _verified(across.unionByName(within.where(F.col("a") < F.col("b")).drop("group")), members, threshold)
+            .join(sets.select(F.col("node").alias("a"), F.col("digest").alias("one")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("digest").alias("other")), "b")
+            .withColumns({"digest": F.least("one", "other"), "other_digest": F.greatest("one", "other")})
+            .select("digest", "other_digest", "similarity")
+        )
+        return SimilarTexts(*map(materialize, (links, scanned.select("doc_id", "digest")), outputs))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:

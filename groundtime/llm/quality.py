@@ -464,3 +464,10 @@ def additive_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def write_scores(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Learn from all labels, and write the quality score of each document."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    score_quality(docs, train_quality_model(docs, labels)).write.parquet(output)

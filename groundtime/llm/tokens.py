@@ -142,13 +142,13 @@ def _unigram_tokenizer(model_file: bytes, ranked: bool) -> tuple[SentencePiecePr
 
 
 def count_tokens(docs: DataFrame, model_path: str, ranked: bool = False) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of each document under a SentencePiece unigram model, without a shuffle.
+    """Add each document's ``n_tokens`` under a SentencePiece unigram model, without a shuffle.
 
     Set ``ranked`` to read a BPE model's pieces as a unigram vocabulary. The counts are then exact for that
     vocabulary, and only close to what the BPE tokenizer itself would give.
 
     A null or empty text has no tokens, and a long one is counted whole. Control strings such as ``<s>`` are
-    ordinary text. Every input row gives one row, also with a null or repeated id; other columns are ignored.
+    ordinary text. All rows and columns stay, nulls and repeats included, but an existing ``n_tokens`` is replaced.
     """
     spark = docs.sparkSession
     model_file = spark.sparkContext.broadcast(Path(model_path).read_bytes())
@@ -157,14 +157,21 @@ def count_tokens(docs: DataFrame, model_path: str, ranked: bool = False) -> Data
         model, counter = _unigram_tokenizer(model_file.value, ranked)
         return pa.array([counter.count(model.normalize(text)) for text in texts.to_pylist()], pa.int64())
 
-    return docs.select("doc_id", text_udf(spark, count, "long")("text").alias("n_tokens"))
+    return docs.withColumn("n_tokens", text_udf(spark, count, "long")("text"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens in each document, with the 32,000 SentencePiece pieces as a unigram vocabulary."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     model_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(docs, model_path, ranked=True)
+    return count_tokens(docs, model_path, ranked=True).select("doc_id", "n_tokens")
+
+
+def write_token_counts(spark: SparkSession, data_dir: str, output: str, tokenizer_dir: str | None = None) -> None:
+    """Write the documents' ids, languages and sources with their token counts, to plan a training mix from."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    model_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    count_tokens(docs, model_path, ranked=True).select("doc_id", "lang", "source", "n_tokens").write.parquet(output)
 
 
 # Packing

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -26,6 +27,14 @@ def documents(spark, rows, partitions=3):
     return docs.select("*", F.length("text").cast("long").alias("n_chars"), *(F.lit("x").alias(c) for c in CLASHING))
 
 
+def run_sql(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the corpus tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        return connection.execute(statement).fetchall()
+
+
 def bag(rows) -> Counter:
     """Rows as a multiset, with their lists as tuples."""
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)

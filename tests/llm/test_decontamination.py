@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from groundtime.llm import decontamination
 from groundtime.llm.decontamination import benchmark_overlap, drop_contaminated, find_contamination
-from tests.llm.corpus import bag, documents, prose
+from groundtime.llm.sql import BENCHMARK_OVERLAP
+from tests.llm.corpus import bag, documents, prose, run_sql
 
 
 def words_of(text):
@@ -48,8 +49,8 @@ def test_hits_equal_a_plain_search_even_if_the_filter_is_full(spark, odd_rows, a
     items = [(number, babble(rng.choice([4, 5, 7, 9, 10, 11, 30]))) for number in range(30)]
     items += [(30, "Rare"), (31, "two words"), (32, None), (33, "..."), (None, "no id here"), (34, items[0][1])]
     items += [items[1], (35, "ha " * 14), (36, odd_rows[3][1][-150:])]
-    rows = [(number, babble(rng.randrange(40)) + rng.choice(items[:30])[1][: rng.randrange(60)]) for number in range(200)]
-    rows += [(300, "rare rarer RARE"), (301, "one two"), (302, "words two-words"), (303, "No id, here"), (304, "ha " * 50)]
+    rows = [(n, babble(rng.randrange(40)) + rng.choice(items[:30])[1][: rng.randrange(60)]) for n in range(200)]
+    rows += enumerate(["rare rarer RARE", "one two", "words two-words", "No id, here", "ha " * 50], start=300)
     rows += odd_rows
     found = find_contamination(documents(spark, rows), benchmark(spark, items)).drop("text_hash")
     assert bag(found.collect()) == bag(plain_search(rows, items))
@@ -87,3 +88,4 @@ def test_overlap_report_of_the_sample_corpus(spark, small_dir):
     ]
     assert any(row[-1] for row in expected)
     assert bag(benchmark_overlap(spark, small_dir).collect()) == bag(expected)
+    assert bag(run_sql(BENCHMARK_OVERLAP, small_dir)) == bag(expected)

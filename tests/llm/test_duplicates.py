@@ -6,8 +6,9 @@ from itertools import combinations
 import pytest
 
 from groundtime.llm import duplicates
-from groundtime.llm.duplicates import drop_near_duplicates, near_duplicate_components
-from tests.llm.corpus import bag, documents, prose
+from groundtime.llm.duplicates import drop_near_duplicates, near_duplicate_components, similar_texts
+from groundtime.llm.sql import JACCARD_COMPONENTS
+from tests.llm.corpus import bag, documents, prose, run_sql
 
 
 def shingle_set(text, width):
@@ -62,6 +63,22 @@ def test_components_equal_those_of_all_pairs(spark, odd_rows, width, similarity)
     assert bag(found.select("doc_id", "n_shingles", "component_id").collect()) == bag(expected)
 
 
+def test_the_join_lists_every_link_between_different_texts_once(spark):
+    rows = tangled_corpus(7)
+    links, membership = similar_texts(documents(spark, rows), 3, 0.75)
+    texts = {digest: dict(rows)[doc_id] for doc_id, digest in membership.collect()}
+    found = [(frozenset([texts[one], texts[other]]), similarity) for one, other, similarity in links.collect()]
+    sets = {text: shingle_set(text, 3) for _, text in rows}
+    pairs = ((frozenset([a, b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    assert bag(found) == bag(pair for pair in pairs if pair[1] >= 0.75)
+    assert membership.count() == len(rows)
+
+
+def test_components_of_the_sample_corpus_equal_the_sql(spark, small_dir):
+    found = duplicates.jaccard_components(spark, small_dir)
+    assert bag(found.collect()) == bag(run_sql(JACCARD_COMPONENTS, small_dir))
+
+
 def test_one_row_of_each_component_stays_and_a_tie_with_the_threshold_links(spark):
     words = [f"w{n}" for n in range(24)]
     rows = [

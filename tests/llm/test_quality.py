@@ -117,6 +117,7 @@ def test_empty_tables_and_a_single_label(spark, no_documents):
     labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
     untrained = quality.train_quality_model(no_documents, labels)
     assert [row.score for row in quality.score_quality(docs, untrained).collect()] == [0.5, 0.5]
-    assert all(row.score > 0.5 for row in quality.score_quality(docs, quality.train_quality_model(docs, labels)).take(2))
+    hopeful = quality.train_quality_model(docs, labels)
+    assert all(row.score > 0.5 for row in quality.score_quality(docs, hopeful).collect())
     assert quality.score_quality(no_documents, untrained).collect() == []
     assert quality.quality_verdicts(no_documents).collect() == []

@@ -55,14 +55,16 @@ def test_counts_equal_those_of_a_sentencepiece_unigram_model(spark, tmp_path):
     model = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
     rows = [(number, "".join(rng.choices("aabbcc  zé", k=rng.randrange(80)))) for number in range(400)]
     counted = tokens.count_tokens(documents(spark, rows), str(tmp_path / "unigram.model"))
-    assert bag(counted.collect()) == bag((number, len(model.encode(text))) for number, text in rows)
+    expected = [(number, len(model.encode(text))) for number, text in rows]
+    assert bag(counted.select("doc_id", "n_tokens").collect()) == bag(expected)
 
 
 def test_counts_of_odd_rows_with_ranked_pieces(spark, odd_rows, no_documents, pieces_path):
     model = SentencePieceProcessor(model_file=pieces_path)
     tokenizer = unigram_tokenizer(tokens.unigram_scores(model, ranked=True), True)
     expected = [(doc_id, len(tokenizer.encode(model.normalize(text or "")).ids)) for doc_id, text in odd_rows]
-    assert bag(tokens.count_tokens(documents(spark, odd_rows), pieces_path, ranked=True).collect()) == bag(expected)
+    counted = tokens.count_tokens(documents(spark, odd_rows), pieces_path, ranked=True)
+    assert bag(counted.select("doc_id", "n_tokens").collect()) == bag(expected)
     assert tokens.count_tokens(no_documents, pieces_path, ranked=True).collect() == []
 
 
