@@ -1,7 +1,7 @@
 """Turn conversations into training examples whose loss mask covers exactly what the assistant said.
 
 A conversation is rendered whole and encoded once, so its tokens are those that a model sees in use. The
-tokenizer reports each token's characters, and a binary search finds the tokens of each turn among them.
+encoding reports each token's characters, and a binary search finds the tokens of each turn among them.
 
 Each turn reads ``<|im_start|>role<|im_sep|>text<|im_end|>`` and a line break. With a control token on both
 sides of a text, no token can reach out of it. Inside roles and texts, ``<|`` gains a backslash between its
@@ -10,11 +10,10 @@ characters, as does every such escaped form, so that no text can forge a turn an
 
 import os
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
-from itertools import batched, groupby
+from itertools import batched, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -26,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from groundtime.llm.texts import text_udf
+from groundtime.llm.tokens import bpe_encoder, is_plain_byte_level, token_bytes
 from groundtime.operators.joins import lookup
 from groundtime.runtime.scratch import materialize
 from groundtime.runtime.workers import ship_package
@@ -34,6 +34,8 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
 
 _TURN = re.compile(f"(?s){re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escape(END)}\n")
+# In UTF-8, every byte of a character but its first is one of these.
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 _ENCODED = pa.schema(
     {
@@ -54,6 +56,9 @@ _DIGESTS = pa.schema(
     }
 )
 
+# A text's token ids, and the characters at which each token starts and ends.
+Encoding = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _escaped(column: str) -> Column:
     return F.regexp_replace(F.make_valid_utf8(F.coalesce(column, F.lit(""))), r"<(?=\\*+\|)", r"<\\")
@@ -78,22 +83,52 @@ def _chat_definition(tokenizer_path: str) -> str:
 _tokenizer = lru_cache(maxsize=1)(Tokenizer.from_str)
 
 
+@lru_cache(maxsize=1)
+def offset_encoder(definition: str) -> Callable[[pa.Array], Iterator[Encoding]]:
+    """Encodes texts with offsets, given the content of a tokenizer's JSON file.
+
+    Byte-level tokens tile their text, so their offsets are running sums of their lengths. That is several times
+    cheaper than tracking every character through the tokenizer, which other kinds need.
+    """
+    tokenizer = _tokenizer(definition)
+
+    def tracked(texts: pa.Array) -> Iterator[Encoding]:
+        for text in texts.to_pylist():
+            encoding = tokenizer.encode(text, add_special_tokens=False)
+            yield np.array(encoding.ids, np.int32), *np.array(encoding.offsets).reshape(-1, 2).T
+
+    if not is_plain_byte_level(tokenizer):
+        return tracked
+
+    encode = bpe_encoder(definition)
+    spellings = token_bytes(tokenizer)
+    characters_begun = np.array([len(spelling.translate(None, _CONTINUATION_BYTES)) for spelling in spellings])
+    starts_midway = np.array([spelling[0] in _CONTINUATION_BYTES for spelling in spellings])
+    characters_touched = characters_begun + starts_midway
+
+    def summed(texts: pa.Array) -> Iterator[Encoding]:
+        for encoded in encode(texts):
+            ids = np.frombuffer(encoded, np.int32)
+            ends = characters_begun[ids].cumsum()
+            yield ids, ends - characters_touched[ids], ends
+
+    return summed
+
+
 def _encode(texts: pa.Array, layouts: pa.Array, definition: Broadcast, learn_end: bool) -> pa.Array:
     """Encode rendered conversations. A layout gives the length of each turn's head and body, in order."""
-    tokenizer = _tokenizer(definition.value)
+    turns = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in layouts.flatten().flatten()))
+    encodings = offset_encoder(definition.value)(texts)
     encoded = []
-    for text, layout in zip(texts.to_pylist(), layouts.to_pylist()):
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        offsets = encoding.offsets
-        mask, spans, position = np.zeros(len(offsets), bool), [], 0
-        for turn in layout:
-            start = position + turn["head"]
-            end = start + turn["body"]
-            first, stop = bisect_right(offsets, start, key=itemgetter(1)), bisect_left(offsets, end, key=itemgetter(0))
-            mask[first : stop + learn_end] = turn["learned"]
+    for (ids, token_starts, token_ends), n_turns in zip(encodings, layouts.value_lengths().to_pylist()):
+        mask, spans, position = np.zeros(len(ids), bool), [], 0
+        for head, body, learned in islice(turns, n_turns):
+            start, end = position + head, position + head + body
+            first, stop = token_ends.searchsorted(start, "right"), token_starts.searchsorted(end, "left")
+            mask[first : stop + learn_end] = learned
             spans.append((first, stop))
             position = end + len(END) + 1
-        encoded.append((np.array(encoding.ids, np.int32), mask, spans))
+        encoded.append((ids, mask, spans))
     return pa.array(encoded, pa.struct(_ENCODED))
 
 

@@ -307,15 +307,32 @@ def bpe_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     return encode
 
 
-def _byte_level_definition(tokenizer_path: str) -> str:
-    """The content of a tokenizer file, once it is known that encoding word by word gives the same ids."""
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether ``bpe_encoder``, which encodes word by word, gives the same ids as this tokenizer."""
     splitter = tokenizer.pre_tokenizer
     spans_a_cut = any(
         token.lstrip or token.rstrip or re.search(r"[\s.,]", token.content)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    if tokenizer.normalizer or spans_a_cut or not getattr(splitter, "use_regex", False) or splitter.add_prefix_space:
+    splits_words = getattr(splitter, "use_regex", False) and not splitter.add_prefix_space
+    return splits_words and not tokenizer.normalizer and not spans_a_cut
+
+
+def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes that each id of a byte-level tokenizer stands for."""
+    byte_of = {character: byte for byte, character in enumerate(_BYTE_SPELLING)}
+    added = tokenizer.get_added_tokens_decoder()
+    spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    return [
+        spelling.encode() if token in added else spelling.translate(byte_of).encode("latin-1")
+        for token, spelling in enumerate(spellings)
+    ]
+
+
+def _byte_level_definition(tokenizer_path: str) -> str:
+    """The content of a tokenizer file, once it is known that encoding word by word gives the same ids."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    if not is_plain_byte_level(tokenizer):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer.")
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -1,15 +1,17 @@
 """All conversations here are made up, including the turns that try to forge control strings."""
 
+import os
 import random
 from collections import defaultdict
 from hashlib import sha256
 from itertools import compress
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, processors
 
-from groundtime.llm.chat import END, SEPARATOR, START, audit_examples, format_conversations
+from groundtime.llm.chat import END, SEPARATOR, START, audit_examples, format_conversations, offset_encoder
 from tests.llm.corpus import bag, prose
 
 
@@ -76,5 +78,24 @@ def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(spark, bpe_path):
     )
 
 
+def test_summed_offsets_equal_those_that_the_tokenizer_tracks(tokenizer):
+    rng = random.Random(2)
+    parts = [START, SEPARATOR, END, " ", "  ", "\n", "\u00a0", "\u3000", "😀", "数据", "é", "'s", ".", ",", "ok", "12"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    untrimmed = Tokenizer.from_str(tokenizer.to_str())
+    untrimmed.post_processor = processors.ByteLevel(trim_offsets=False)
+    for text, (ids, starts, ends) in zip(texts, offset_encoder(tokenizer.to_str())(pa.array(texts)), strict=True):
+        expected = untrimmed.encode(text, add_special_tokens=False)
+        assert (ids.tolist(), list(zip(starts, ends))) == (expected.ids, expected.offsets)
+
+
+def test_a_tokenizer_that_drops_white_space_is_masked_by_its_own_offsets(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = [(1, 0, "user", "Why?"), (1, 1, "assistant", "  Just   BECAUSE \n"), (1, 2, "assistant", " ")]
+    (example,) = format_conversations(table(spark, rows), path).collect()
+    expected = Tokenizer.from_file(path).encode("just because", add_special_tokens=False).ids
+    assert list(compress(example.token_ids, example.loss_mask)) == expected
+
+
 def test_no_conversations(spark, bpe_path):
     assert audit_examples(format_conversations(table(spark, []), bpe_path), bpe_path).collect() == []
