@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
 from itertools import batched, groupby, islice
-from operator import itemgetter
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,6 @@ from groundtime.llm.texts import text_udf
 from groundtime.llm.tokens import bpe_encoder, is_plain_byte_level, token_bytes
 from groundtime.operators.joins import lookup
 from groundtime.runtime.scratch import materialize
-from groundtime.runtime.workers import ship_package
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -44,17 +43,9 @@ _ENCODED = pa.schema(
         "turn_tokens": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
     }
 )
-_DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "n_tokens": pa.int64(),
-    }
-)
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
+_DECODED = pa.schema({"said": pa.binary(), "learned": pa.binary(), **dict.fromkeys(_COUNTS, pa.int64())})
+_DIGESTS = _DECODED.insert(0, pa.field("conv_id", pa.int64()))
 
 # A text's token ids, and the characters at which each token starts and ends.
 Encoding = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -138,8 +129,8 @@ def format_conversations(
     """One example per conversation: its ``text``, ``token_ids``, ``loss_mask`` and each turn's ``turn_tokens``.
 
     ``learn_end`` extends the mask over the token that closes an assistant turn. A conversation of more than
-    ``part_chars`` characters is divided between turns into numbered ``part``s for separate tasks. As each begins
-    with a control token, the parts joined in order equal the encoding of the whole.
+    ``part_chars`` characters is ``divided`` between turns into numbered ``part``s for separate tasks. As each
+    begins with a control token, the parts joined in order equal the encoding of the whole.
 
     Rows are ordered by turn, nulls last, then by role and text; repeated rows are all rendered. A null role or
     text is empty, a long text is never cut, and rows with a null ``conv_id`` form one conversation. An empty table
@@ -172,7 +163,7 @@ def format_conversations(
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "head", "body", "learned")))
     gathered = (
         lookup(rows, oversized, ["conversation"])
-        .groupBy("conversation.conv_id", part.alias("part"))
+        .groupBy("conversation.conv_id", part.alias("part"), F.isnotnull("parts").alias("divided"))
         .agg(in_order.alias("turns"))
     )
 
@@ -186,37 +177,47 @@ def format_conversations(
     definition = spark.sparkContext.broadcast(_chat_definition(tokenizer_path))
     encode = text_udf(spark, partial(_encode, definition=definition, learn_end=learn_end), from_arrow_schema(_ENCODED))
     return (
-        gathered.select("conv_id", "part", rendered.alias("text"), layout.alias("layout"))
+        gathered.select("conv_id", "part", "divided", rendered.alias("text"), layout.alias("layout"))
         .withColumn("encoded", encode("text", "layout"))
-        .select("conv_id", "part", "text", "encoded.*")
+        .select("conv_id", "part", "divided", "text", "encoded.*")
     )
 
 
-def _read_back(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Digest conversations whose parts come in order, holding one part at a time."""
+def _read_back(texts: pa.Array, ids: pa.Array, masks: pa.Array, divided: pa.Array, definition: Broadcast) -> pa.Array:
+    """What the ids of each example say, and what its mask teaches. ``texts`` only bounds how many come at once.
+
+    A whole conversation gives the digests of both right away. A part gives the bytes, to be digested in order.
+    """
     decode = partial(_tokenizer(definition.value).decode, skip_special_tokens=False)
-    parts = (
-        (conv_id, ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
-        for batch in batches
-        for conv_id, ids, mask in zip(batch["conv_id"].to_pylist(), batch["token_ids"], batch["loss_mask"])
-    )
+    decoded = []
+    for own_ids, own_mask, is_part in zip(ids, masks, divided.to_pylist()):
+        tokens, mask = own_ids.values.to_numpy().tolist(), own_mask.values.to_numpy(zero_copy_only=False)
+        text = decode(tokens)
+        turns = [f"{unescape(role)}\n{unescape(body)}\n" for role, body in _TURN.findall(text)]
+        masked = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).tolist()
+        answers = "".join(unescape(decode(tokens[start:stop]).removesuffix(END)) for start, stop in masked)
+        said, learned = "".join(turns).encode(), answers.encode()
+        if not is_part:
+            said, learned = sha256(said).digest(), sha256(learned).digest()
+        decoded.append((said, learned, len(turns), len(answers), len(text), len(tokens)))
+    return pa.array(decoded, pa.struct(_DECODED))
+
+
+def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of digests per conversation, from decoded parts that come in order and are held a batch at a time."""
+    parts = (row for batch in batches for row in zip(*batch.to_pydict().values()))
 
     def digests() -> Iterator[tuple]:
-        for conv_id, own_parts in groupby(parts, itemgetter(0)):
-            said, learned = sha256(), sha256()
-            n_turns = loss_chars = formatted_chars = n_tokens = 0
-            for _, ids, mask in own_parts:
-                text = decode(ids.tolist())
-                formatted_chars += len(text)
-                n_tokens += len(ids)
-                for role, body in _TURN.findall(text):
-                    said.update(f"{unescape(role)}\n{unescape(body)}\n".encode())
-                    n_turns += 1
-                for start, stop in np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2):
-                    answer = unescape(decode(ids[start:stop].tolist()).removesuffix(END))
-                    learned.update(answer.encode())
-                    loss_chars += len(answer)
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, n_tokens
+        for (conv_id, divided), own_parts in groupby(parts, itemgetter(0, 1)):
+            if not divided:
+                yield from ((conv_id, *whole[2:]) for whole in own_parts)
+                continue
+            all_said, all_learned, totals = sha256(), sha256(), [0] * len(_COUNTS)
+            for _, _, said, learned, *counts in own_parts:
+                all_said.update(said)
+                all_learned.update(learned)
+                totals = list(map(add, totals, counts))
+            yield conv_id, all_said.digest(), all_learned.digest(), *totals
 
     for rows in batched(digests(), 4096):
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_DIGESTS)))
@@ -225,17 +226,29 @@ def _read_back(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iter
 def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     """Decode formatted examples and digest, per conversation, its turns and the text under its loss mask.
 
-    Only the token ids and the mask are read, so equal digests from the source rows prove that nothing was lost.
-    ``turns_sha256`` covers role, line break, text and line break of each turn.
+    Only the token ids and the mask are decoded, so equal digests from the source rows prove that nothing was lost.
+    ``turns_sha256`` covers role, line break, text and line break of each turn. Examples are decoded where they lie.
+    Only digests are shuffled, and the text of divided conversations, because SHA-256 must read it in order.
     """
     spark = examples.sparkSession
-    ship_package(spark)
     definition = spark.sparkContext.broadcast(_chat_definition(tokenizer_path))
+    read_back = text_udf(spark, partial(_read_back, definition=definition), from_arrow_schema(_DECODED))
     return (
-        examples.select(F.col("conv_id").cast("long"), "part", "token_ids", "loss_mask")
+        examples.withColumn("decoded", read_back("text", "token_ids", "loss_mask", "divided"))
+        .select(F.col("conv_id").cast("long"), "divided", "decoded.*", "part")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .mapInArrow(partial(_read_back, definition=definition), from_arrow_schema(_DIGESTS))
+        .drop("part")
+        .mapInArrow(_join_parts, from_arrow_schema(_DIGESTS))
+        .select(
+            "conv_id",
+            "n_turns",
+            F.lower(F.hex("said")).alias("turns_sha256"),
+            "loss_chars",
+            F.lower(F.hex("learned")).alias("loss_sha256"),
+            "formatted_chars",
+            "n_tokens",
+        )
     )
 
 
