@@ -22,25 +22,34 @@ from groundtime.runtime.session import build_session
 from groundtime.schemas import SCHEMAS
 from groundtime.sources.dropzone import RunWindow
 from groundtime.sources.store import Store
-from groundtime.sources.tables import read_source, read_tables
+from groundtime.sources.tables import read_source
 from groundtime.streaming.ingest import watch_folder
 from groundtime.streaming.runner import DAILY
 
 # The exit status of an ingest that loaded what it could but rejected something.
 HAD_REJECTS = 3
 
-_QUERY_PACKAGES = ("sources", "feeds", "review", "plans", "streaming", "reports", "models")
+_QUERY_MODULES = {
+    "sources": ("queries",),
+    "feeds": ("queries",),
+    "review": ("audit", "sheet"),
+    "plans": ("apply", "close", "correlate", "export", "ingest"),
+    "streaming": ("ingest", "maintain"),
+    "reports": ("deliveries", "downtime", "integrity", "reliability", "timeline"),
+    "models": ("narratives", "predictions"),
+}
 _SHEET_FORMATS = ("xlsx", "csv", "parquet")
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = (import_module(f"groundtime.{package}.queries") for package in _QUERY_PACKAGES)
+    """The public functions of the job modules that take ``(spark, data_dir)``, by name."""
+    modules = (import_module(f"groundtime.{package}.{name}") for package, own in _QUERY_MODULES.items() for name in own)
     return {
         name: query
         for module in modules
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -61,7 +70,9 @@ def _deliveries(spark: SparkSession, args: Namespace) -> Deliveries:
         return Deliveries.from_month_folders(_store(spark, args), args.workbooks, _rules(args).window)
     if args.workbooks:
         return Deliveries.from_folder(spark, args.workbooks)
-    return Deliveries.from_tables(*read_tables(spark, args.decoded, "drop_files", "sheet_rows"))
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{args.decoded}/drop_files.parquet")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{args.decoded}/sheet_rows.parquet")
+    return Deliveries.from_tables(drop_files, sheet_rows)
 
 
 def _uploads(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -14,9 +14,9 @@ from groundtime.feeds.matching import DEFECT_KEY, match_interruptions, match_rep
 from groundtime.feeds.spec import Feed, Feeds
 from groundtime.operators.sheets import describe_sheets
 from groundtime.runtime.scratch import materialize
-from groundtime.schemas import ROW_ID
+from groundtime.schemas import ROW_ID, SCHEMAS
 from groundtime.sources.store import trial_store
-from groundtime.sources.tables import read_source, read_table, read_tables
+from groundtime.sources.tables import read_source
 
 
 def _save_quarantine(files: DataFrame) -> DataFrame:
@@ -29,56 +29,67 @@ def _save_quarantine(files: DataFrame) -> DataFrame:
 
 def _pairs(spark: SparkSession, data_dir: str, *feed_names: str) -> DataFrame:
     feeds = BUILT_IN.only(*feed_names)
-    sheet_rows, interruptions = read_tables(spark, data_dir, "sheet_rows", "interruptions")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
     return match_interruptions(event_rows(sheet_rows, feeds), in_scope(interruptions, feeds), feeds)
 
 
 def _one_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     feeds = BUILT_IN.only(name)
     (feed,) = feeds
-    interruptions = in_scope(read_table(spark, data_dir, "interruptions"), feeds) if feed.match_rules else None
-    sheet_rows = read_table(spark, data_dir, "sheet_rows")
+    interruptions = None
+    if feed.match_rules:
+        records = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+        interruptions = in_scope(records, feeds)
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
     return enriched_events(sheet_rows, interruptions, feeds).select(supplied_columns(feed))
 
 
 def header_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's header row below its banners, its normalised column names and its number of data rows."""
-    return describe_sheets(read_table(spark, data_dir, "sheet_rows"))
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return describe_sheets(sheet_rows)
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the files that do not fit their feed's layout, each with the reason."""
-    return _save_quarantine(inspect_files(read_table(spark, data_dir, "sheet_rows"), BUILT_IN))
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return _save_quarantine(inspect_files(sheet_rows, BUILT_IN))
 
 
 def feed_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event rows that each feed wants, with clean registrations, ids, stations and chapters."""
     place = ["registration", "station", "ata_chapter", "ata_key"]
     paperwork = ["log_number", "record_identifier", "header", "flight_number"]
-    events = event_rows(read_table(spark, data_dir, "sheet_rows"))
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    events = event_rows(sheet_rows)
     return events.select(*ROW_ID, "feed", "reference_month", *place, *paperwork)
 
 
 def event_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start, release and downtime hours of every event row, whatever form its feed writes them in."""
     timing = ["event_date", "start_date", "start_time", "release_date", "release_time", "downtime_hours"]
-    return event_rows(read_table(spark, data_dir, "sheet_rows")).select(*ROW_ID, "feed", *timing)
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return event_rows(sheet_rows).select(*ROW_ID, "feed", *timing)
 
 
 def pilot_report_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pilot reports in delivered workbooks."""
-    return pilot_reports(read_table(spark, data_dir, "sheet_rows"))
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return pilot_reports(sheet_rows)
 
 
 def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date, time and duration cells that load as null although they are filled, to send back to the airline."""
-    return unreadable_timing_cells(read_table(spark, data_dir, "sheet_rows"))
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return unreadable_timing_cells(sheet_rows)
 
 
 def unusable_report_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose pilot reports cannot be read even after header repair. Their events load unmatched."""
     sending = BUILT_IN.having(PILOT_REPORTS)
-    sheet_rows = read_table(spark, data_dir, "sheet_rows").where(sending.route().isin(sending.names))
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    sheet_rows = sheet_rows.where(sending.route().isin(sending.names))
     return unusable_files(inspect_files(sheet_rows, sending, PILOT_REPORTS))
 
 
@@ -86,7 +97,10 @@ def interruption_scan(
     spark: SparkSession, data_dir: str, source: str | None = None, airline: str | None = None, month: date | None = None
 ) -> DataFrame:
     """The interruptions in scope, each once, optionally from another ``source`` or for one airline and month."""
-    records = read_source(spark, "interruptions", source) if source else read_table(spark, data_dir, "interruptions")
+    if source:
+        records = read_source(spark, "interruptions", source)
+    else:
+        records = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
     return in_scope(records, BUILT_IN.having(lambda feed: airline in (None, feed.airline)), month).distinct()
 
 
@@ -110,7 +124,7 @@ def match_interruptions_multi_rule(spark: SparkSession, data_dir: str) -> DataFr
 
 def match_pilot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events paired with the pilot reports of their own workbook."""
-    sheet_rows = read_table(spark, data_dir, "sheet_rows")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
     pairs = match_reports(event_rows(sheet_rows, BUILT_IN.having(PILOT_REPORTS)), pilot_reports(sheet_rows))
     return pairs.select(*ROW_ID, "report_row_no", "feed", "report_date", "cause", "action")
 
@@ -147,31 +161,39 @@ def feed_zubrava(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all feeds with every interruption and pilot report that they match, not only the first."""
-    sheet_rows, interruptions = read_tables(spark, data_dir, "sheet_rows", "interruptions")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
     return enriched_events(sheet_rows, in_scope(interruptions))
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all feeds in the canonical schema, one per source row and without repeats."""
-    sheet_rows, interruptions = read_tables(spark, data_dir, "sheet_rows", "interruptions")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
     return loadable_events(sheet_rows, in_scope(interruptions))
 
 
 def custom_feed(spark: SparkSession, data_dir: str, feed: Feed = CORALUX) -> DataFrame:
     """The events of a feed that the caller declares. Its files that lack a declared column are quarantined."""
     feeds = Feeds([feed])
-    sheet_rows = read_table(spark, data_dir, "sheet_rows").where(feeds.route().isNotNull())
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    sheet_rows = sheet_rows.where(feeds.route().isNotNull())
     files = materialize(inspect_files(sheet_rows, feeds))
     _save_quarantine(files)
-    interruptions = in_scope(read_table(spark, data_dir, "interruptions"), feeds) if feed.match_rules else None
+    interruptions = None
+    if feed.match_rules:
+        records = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+        interruptions = in_scope(records, feeds)
     return enriched_events(sheet_rows, interruptions, feeds, files).select(supplied_columns(feed))
 
 
 def pivot_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean share of each downtime cause per aircraft, in each file with a block layout."""
-    return blocks.shares_by_aircraft(blocks.cause_rows(read_table(spark, data_dir, "sheet_rows")))
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return blocks.shares_by_aircraft(blocks.cause_rows(sheet_rows))
 
 
 def block_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each block has exactly one row per cause category of its sheet."""
-    return blocks.block_shapes(blocks.cause_rows(read_table(spark, data_dir, "sheet_rows")))
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return blocks.block_shapes(blocks.cause_rows(sheet_rows))

@@ -1,16 +1,16 @@
 """What the narratives of uncoded events have in common, with coded events and with each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.identifiers import ata_key
 from groundtime.functions.numbers import non_negative, total
 from groundtime.functions.text import plain_text, words
-from groundtime.models.features import phrases
 from groundtime.operators.joins import flag_members
 from groundtime.operators.ordered import keep_first
 from groundtime.operators.similarity import similar_partners
 from groundtime.runtime.scratch import materialize
+from groundtime.schemas import SCHEMAS
 
 _PHRASE_LENGTHS = (1, 2, 3, 4)
 
@@ -26,6 +26,11 @@ def coded_lookalikes(events: DataFrame, fail_links: DataFrame, threshold: float
     return partners.toDF("event_id", "similar_event_id", "similarity")
 
 
+def phrases(text: Column | str, length: int) -> Column:
+    """Every run of ``length`` words that only spaces separate. Punctuation and numbers end a phrase."""
+    return F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}})(?=(\p{{L}}++(?: \p{{L}}++){{{length - 1}}}))"), 1)
+
+
 def _if_uncoded(name: str) -> Column:
     return F.when(~F.col("coded"), F.col(name))
 
@@ -83,3 +88,17 @@ def uncoded_themes(events: DataFrame, fail_links: DataFrame, min_events: int = 3
         )
         .where(F.col("uncoded_events") >= min_events)
     )
+
+
+def similar_coded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each uncoded event that has one, a coded event with nearly the same description."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    fail_links = spark.read.schema(SCHEMAS["event_fail_codes"]).parquet(f"{data_dir}/event_fail_codes.parquet")
+    return coded_lookalikes(events, fail_links)
+
+
+def narrative_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring failure themes among uncoded events, with their chapter, reach and downtime."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    fail_links = spark.read.schema(SCHEMAS["event_fail_codes"]).parquet(f"{data_dir}/event_fail_codes.parquet")
+    return uncoded_themes(events, fail_links)

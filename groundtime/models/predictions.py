@@ -1,24 +1,97 @@
 """Predictions for newer events, learned from those with a reference month before ``cutoff``.
 
-Each function saves its model at ``model_path`` and scores with the saved model. The labels of the scored
+Each prediction saves its model at ``model_path`` and scores with the saved model. The labels of the scored
 events are never read for training. Without any training events the result has no rows.
+
+Inputs are tokens, hashed into a fixed number of slots, so a model has one weight per label and slot however much
+data there is.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.identifiers import ata_key
-from groundtime.functions.text import has_text
-from groundtime.models.features import category_tokens, narrative_words
-from groundtime.models.learning import score, train_classifier, train_probability, train_regression
+from groundtime.functions.text import has_text, plain_text, trimmed, words
+from groundtime.runtime.scratch import materialize, scratch_folder, scratch_scope
+from groundtime.schemas import SCHEMAS
 
 _NARRATIVES = ("header", "event_description", "action_description")
 # Beyond this the exponential of a double overflows, or rounds to zero.
 _LARGEST_EXPONENT = 709.0
 
+HASH_SLOTS = 1 << 13
+
+# MLlib needs a limit on iterations. This one is never reached, so its tolerance ends every fit.
+_UNTIL_CONVERGED = 2**31 - 1
+
+# Events of earlier reference months train, and the others are scored.
+DEFAULT_CUTOFF = date(2023, 7, 1)
+
+
+def narrative_words(*fields: str) -> Column:
+    """The distinct words of rich-text fields. Counting a word once keeps very long texts from dominating."""
+    return F.array_distinct(words(F.concat_ws(" ", *map(plain_text, fields))))
+
+
+def category_tokens(*fields: str) -> Column:
+    """A ``field=value`` token for each filled field, with chapters in the form in which they compare."""
+    values = (ata_key(name) if name == "ata_chapter" else trimmed(name) for name in fields)
+    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in zip(fields, values))))
+
+
+def _fit_and_save(examples: DataFrame, stages: Sequence[Estimator | Transformer], path: str) -> None:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_SLOTS, binary=True)
+    Pipeline(stages=[hashing, *stages]).fit(examples).save(path)
+
+
+def train_classifier(examples: DataFrame, path: str) -> bool:
+    """Learn the text ``answer`` of each example. Returns False if there are no examples.
+
+    Complement naive Bayes (Rennie et al., 2003) needs one pass over the data and, unlike the plain kind,
+    copes with the many labels that have only a few examples.
+    """
+    with scratch_scope(examples.sparkSession):
+        examples = materialize(examples.select("tokens", "answer").where(F.isnotnull("answer")))
+        labels = sorted(row["answer"] for row in examples.select("answer").distinct().collect())
+        if labels:
+            indexer = StringIndexerModel.from_labels(labels, "answer", "label")
+            naming = IndexToString(inputCol="prediction", outputCol="predicted_answer", labels=labels)
+            bayes = NaiveBayes(modelType="complement", smoothing=0.1)
+            _fit_and_save(indexer.transform(examples), [bayes, naming], path)
+    return bool(labels)
+
+
+def _train_linear(examples: DataFrame, estimator: Estimator, path: str) -> bool:
+    with scratch_scope(examples.sparkSession):
+        examples = materialize(examples.select("tokens", F.col("answer").cast("double").alias("label")))
+        if examples.isEmpty():
+            return False
+        _fit_and_save(examples, [estimator], path)
+    return True
+
+
+def train_probability(examples: DataFrame, path: str) -> bool:
+    """Learn a boolean ``answer`` with logistic regression. Returns False if there are no examples."""
+    return _train_linear(examples, LogisticRegression(regParam=0.1, maxIter=_UNTIL_CONVERGED), path)
+
+
+def train_regression(examples: DataFrame, path: str) -> bool:
+    """Learn a numeric ``answer`` with ridge regression. Returns False if there are no examples."""
+    return _train_linear(examples, LinearRegression(regParam=0.3, maxIter=_UNTIL_CONVERGED, solver="l-bfgs"), path)
+
+
+def score(rows: DataFrame, path: str) -> DataFrame:
+    """Apply the pipeline saved at ``path`` to the ``tokens`` of ``rows``."""
+    return PipelineModel.load(path).transform(rows)
+
 
 def _before(cutoff: date) -> Column:
     return F.col("reference_month") < cutoff
@@ -80,3 +153,33 @@ def downtime_estimates(events: DataFrame, cutoff: date, model_path: str) -> Data
         return _no_rows(events, "predicted_hours double")
     hours = F.exp(F.greatest(F.lit(-_LARGEST_EXPONENT), F.least(F.lit(_LARGEST_EXPONENT), "prediction")))
     return score(inputs.where(~_before(cutoff)), model_path).select("event_id", hours.alias("predicted_hours"))
+
+
+def _model_path(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark, 'model')}/pipeline"
+
+
+def suggest_fail_code(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """A suggested fail code for each newer event, learned from how analysts coded the older ones."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    fail_links = spark.read.schema(SCHEMAS["event_fail_codes"]).parquet(f"{data_dir}/event_fail_codes.parquet")
+    fail_codes = spark.read.schema(SCHEMAS["fail_codes"]).parquet(f"{data_dir}/fail_codes.parquet")
+    return fail_code_suggestions(events, fail_links, fail_codes, cutoff, _model_path(spark))
+
+
+def infer_ata_chapter(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """The aircraft system that the narratives point to, for newer events and those without a chapter."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return chapter_guesses(events, cutoff, _model_path(spark))
+
+
+def predict_chargeable(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """The probability that each newer event turns out to be chargeable."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return chargeable_odds(events, cutoff, _model_path(spark))
+
+
+def predict_downtime_hours(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """How long each newer event will probably keep its aircraft out of service."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return downtime_estimates(events, cutoff, _model_path(spark))

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.operators.joins import flag_members, lookup
-from groundtime.operators.shaping import union_all
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -47,7 +46,7 @@ def insert_unique(stored: DataFrame, rows: DataFrame, keys: Sequence[str], row_i
     Nulls in a key are equal. The winners are found by aggregation and joined back by row id, so copies
     of one key never meet in one task.
     """
-    claims = union_all([stored.select(*keys), rows.select(*keys, *row_id)])
+    claims = stored.select(*keys).unionByName(rows.select(*keys, *row_id), allowMissingColumns=True)
     # A stored row has no row id, and null sorts first.
     winners = claims.groupBy(*keys).agg(F.min(F.struct(*row_id)).alias("first")).select("first.*").dropna()
     flagged = rows.join(winners.withColumn("is_new", F.lit(True)), list(row_id), "left")
@@ -104,4 +103,5 @@ def reconcile_children(
     existing = _write_values(paired, values, F.when(is_stale, DELETED).otherwise(_updated_or_kept(values)))
 
     added = flag_members(edits, stored, keys, "_exists").where(renewed | ~F.col("_exists"))
-    return union_all([existing, added.withColumn("action", F.lit(INSERTED))]).select(*stored.columns, "action")
+    added = added.withColumn("action", F.lit(INSERTED))
+    return existing.unionByName(added, allowMissingColumns=True).select(*stored.columns, "action")

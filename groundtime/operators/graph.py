@@ -4,13 +4,13 @@ Each pass is written to the shared checkpoint folder, so plans stay short and a
 most one pass.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundtime.operators.joins import lookup
-from groundtime.operators.shaping import union_all
 from groundtime.runtime.scratch import materialize
 
 # Steps taken within one pass. More steps mean fewer passes, but more joins in each.
@@ -65,7 +65,7 @@ def chain_origins(links: DataFrame) -> DataFrame:
     )
     finished = []
     while not (moving := latest.where(~F.col("done"))).isEmpty():
-        onward = union_all([*finished, latest]).toDF("origin", "next", "steps", "arrives")
+        onward = reduce(DataFrame.unionByName, [*finished, latest]).toDF("origin", "next", "steps", "arrives")
         finished.append(latest.where(F.col("done")))
         for _ in range(_ANCESTOR_HOPS):
             moving = lookup(moving, onward, ["origin"]).select(
@@ -75,4 +75,4 @@ def chain_origins(links: DataFrame) -> DataFrame:
                 F.coalesce("arrives", F.lit(True)).alias("done"),
             )
         latest = materialize(moving)
-    return union_all([*finished, latest]).drop("done")
+    return reduce(DataFrame.unionByName, [*finished, latest]).drop("done")

@@ -8,7 +8,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.operators.shaping import union_all
 from groundtime.runtime.scratch import materialize
 
 # With fewer partners than this for each row, a join's output is close enough to its input for adaptive
@@ -149,8 +148,9 @@ def fan_out(
 
 def _lane_plans(key: str, children: Mapping[str, DataFrame], rows_per_lane: int, most_split: int) -> list[tuple]:
     """For each of the largest parents: its key, the child table to deal out and the number of lanes."""
+    marks = [child.select(key, F.lit(True).alias(child_id)) for child_id, child in children.items()]
     sizes = (
-        union_all(child.select(key, F.lit(True).alias(child_id)) for child_id, child in children.items())
+        reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), marks)
         .groupBy(key)
         .agg(*(F.greatest(F.count(child_id), F.lit(1.0)).alias(child_id) for child_id in children))
         .withColumn("_combinations", prod(map(F.col, children)))

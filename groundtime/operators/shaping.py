@@ -1,7 +1,6 @@
 """Choosing, naming, ordering and flattening columns."""
 
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -36,11 +35,6 @@ def conform(rows: DataFrame, schema: StructType, sources: Mapping[str, str] | No
     return rows.select(*map(column, schema))
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name. A column that a table lacks is null there."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-
-
 def flatten(rows: DataFrame, drop: Collection[str] = ("attributes",)) -> DataFrame:
     """Expand structs into ``parent__child`` columns, leaving out fields named in ``drop`` at any depth."""
 

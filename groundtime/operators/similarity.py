@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.runtime.scratch import materialize
-from groundtime.runtime.workers import map_in_arrow
+from groundtime.runtime.workers import ship_package
 
 # With these, two sets of Jaccard similarity 0.7 share a MinHash band with probability 0.997.
 BANDS = 48
@@ -51,7 +51,8 @@ def _buckets(sets: DataFrame, role: str, depths: Sequence[int] = _DEPTHS[:1]) ->
     schema = StructType([*sets.schema]).add("bands", ArrayType(LongType())).add("parity", ArrayType(LongType()))
     firsts = F.sequence(F.lit(1), F.lit(BANDS * len(depths)), F.lit(len(depths)))
     paths = F.transform(firsts, lambda first: F.slice("bands", first, len(depths)))
-    return map_in_arrow(sets, partial(_with_sketches, depths=depths), schema).select(
+    ship_package(sets.sparkSession)
+    return sets.mapInArrow(partial(_with_sketches, depths=depths), schema).select(
         F.col("id").alias(role),
         F.array_size("tokens").alias(f"{role}_size"),
         F.col("parity").alias(f"{role}_parity"),

@@ -6,19 +6,22 @@ and of the events only the months with one.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.operators.changes import KEPT
+from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import chunk_as_stored, number_rows
-from groundtime.review.audit import row_outcomes
+from groundtime.review.audit import row_outcomes, with_errors
 from groundtime.review.edits import Edits
 from groundtime.review.replay import NetEdits
-from groundtime.review.sync import ENTITIES, Delta, Sync
+from groundtime.review.sheet import with_child_names
+from groundtime.review.sync import ENTITIES, Delta, Sync, stored_id
 from groundtime.runtime.scratch import materialize_all, scratch_scope, side_by_side
-from groundtime.sources.store import Draft, Marks, Store
+from groundtime.schemas import SCHEMAS
+from groundtime.sources.store import Draft, Marks, Store, trial_store
 
 # The most records that the receiving system takes in one request.
 BATCH_SIZE = 5_000
@@ -109,3 +112,98 @@ def write_change_batches(store: Store, review_rows: DataFrame, batch_size: int =
         batches = draft.replace("change_batches", numbered.withColumn("batch", F.floor(F.col("position") / batch_size)))
     store.publish(draft)
     return batches
+
+
+def apply_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all uploaded rows as one sheet, and return the records inserted, updated and deleted."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    return apply_sheet(store, uploads)
+
+
+def sync_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patch the events from the uploads, and return the next event table."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    apply_event_fields(store, uploads)
+    return store.read("downtime_events")
+
+
+def sync_fail_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the fail-code links equal the uploads, and return every stored and new link with its fate."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    links = apply_entities(store, uploads, ["fail_code", "fail_link"])["fail_link"]
+    return links.select(
+        stored_id("fail_link").alias("link_id"),
+        "event_id",
+        "name",
+        F.col("stored_code_id").alias("fail_code_id"),
+        "action",
+    )
+
+
+def sync_root_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the root-code links equal the uploads, and return every link with its code's next values."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    applied = apply_entities(store, uploads, ["supplier", "root_code", "root_link"])
+    codes = applied["root_code"].select("root_code_id", "ata_chapter", "supplier_name")
+    return lookup(applied["root_link"], codes, ["root_code_id"], spread_nulls_by=["link_id"]).select(
+        stored_id("root_link").alias("link_id"),
+        "event_id",
+        "name",
+        F.col("stored_code_id").alias("root_code_id"),
+        "ata_chapter",
+        "supplier_name",
+        "action",
+    )
+
+
+def sync_part_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the part removals equal the uploads, and return every stored and new removal with its fate."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    removals = apply_entities(store, uploads, ["removal"])["removal"]
+    return removals.withColumn("removal_id", stored_id("removal")).select(*SCHEMAS["part_removals"].names, "action")
+
+
+def upsert_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert fail codes, suppliers and root codes by name, and return all of them with their fate."""
+    entities = ["fail_code", "supplier", "root_code"]
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    applied = apply_entities(store, uploads, entities)
+    named = (applied[name].withColumns({"entity": F.lit(name), "stored_id": stored_id(name)}) for name in entities)
+    codes = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), named)
+    return codes.select("entity", "name", "stored_id", "ata_chapter", "supplier_name", "action")
+
+
+def outcome_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save an outcome for every uploaded row, and return the rows with errors."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    return with_errors(audit_upload(store, uploads))
+
+
+def batched_change_sink(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Write the uploads' changes as batches of JSON lines, and count what was written."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    written = write_change_batches(store, uploads, batch_size)
+    return (
+        written.groupBy("entity", "action", "batch")
+        .count()
+        .groupBy("entity", "action")
+        .agg(F.sum("count").alias("records"), F.count("*").alias("batches"), F.max("count").alias("largest_batch"))
+    )
+
+
+def replay_review_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the uploads one after another, and return each reviewed event's final status, codes and removals."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    named = replay_uploads(store, uploads)
+    events = named.join(store.read("downtime_events").select("event_id", "chargeable", "issue_status"), "event_id")
+    final = with_child_names(events, store.read)
+    return final.select(*events.columns, "fail_codes", "root_codes", F.col("removed_numbers").alias("removals"))

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.numbers import total
@@ -11,7 +11,10 @@ from groundtime.plans.apply import apply_sheet
 from groundtime.plans.correlate import correlate, saved_matches
 from groundtime.plans.export import export_path, export_sheet, read_exported_sheet
 from groundtime.plans.ingest import Deliveries, Rules, ingest, rows_of_files
-from groundtime.sources.store import Store
+from groundtime.runtime.scratch import scratch_folder
+from groundtime.schemas import SCHEMAS
+from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow
+from groundtime.sources.store import Store, trial_store
 
 
 def reconcile(sheet: DataFrame, events: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -70,3 +73,14 @@ def close_month(
     sheet = read_exported_sheet(store.spark, store.marks[exported])
     outcomes = store.read("ingest_outcomes").where(F.col("version") == store.marks[ingested])
     return reconcile(sheet, after_edits.read("downtime_events"), outcomes)
+
+
+def monthly_close(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Run all four flows on one store, and return the final export reconciled by month."""
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    deliveries, output = Deliveries.from_tables(drop_files, sheet_rows), scratch_folder(spark, "export")
+    return close_month(store, deliveries, interruptions, uploads, Rules(window), output, close_id="trial")

@@ -8,7 +8,7 @@ those, even where it finds no match any more.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.feeds.airlines import BUILT_IN
@@ -20,8 +20,8 @@ from groundtime.feeds.spec import Feeds
 from groundtime.functions.paths import reference_month
 from groundtime.operators.joins import lookup
 from groundtime.runtime.scratch import materialize, materialize_all, scratch_scope, side_by_side
-from groundtime.schemas import MATCHES, ROW_ID
-from groundtime.sources.store import Marks, Store
+from groundtime.schemas import MATCHES, ROW_ID, SCHEMAS
+from groundtime.sources.store import Marks, Store, trial_store
 from groundtime.sources.tables import LOSSLESS_CSV, empty_table
 from groundtime.sources.workbook_sink import MOST_DATA_ROWS
 
@@ -125,3 +125,12 @@ def correlate(
         files = materialize(inspect_files(sheet_rows, feeds))
         matches = find_matches(sheet_rows, in_scope(interruptions, feeds, month, scope), feeds, files)
         save_matches(store, matches, files.select(_COVERAGE).dropna(), marks)
+
+
+def correlate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate all feeds and months, and return both saved match tables."""
+    store = trial_store(spark, data_dir)
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+    correlate(store, sheet_rows, interruptions)
+    return saved_matches(store).stacked()

@@ -5,14 +5,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundtime.functions.timing import parse_date
 from groundtime.review.edits import Edits
-from groundtime.review.sheet import EARLIEST, LATEST, LINE_ID, as_cells, sheet_lines
+from groundtime.review.sheet import EARLIEST, LATEST, LINE_ID, as_cells, sheet_lines, typed_sheet
 from groundtime.review.sync import Sync
-from groundtime.review.uploads import read_csv_uploads
+from groundtime.review.uploads import read_csv_uploads, read_workbook_uploads
+from groundtime.runtime.scratch import scratch_folder
 from groundtime.schemas import SHEET_COLUMNS, TEXT, record
-from groundtime.sources.store import Store
-from groundtime.sources.tables import LOSSLESS_CSV, Tables
+from groundtime.sources.store import Store, trial_store
+from groundtime.sources.tables import LOSSLESS_CSV, Tables, tables_in
 from groundtime.sources.workbook_sink import MOST_CELL_CHARACTERS, MOST_DATA_ROWS, write_workbooks
+from groundtime.sources.workbooks import read_workbooks
 
 WORKBOOK_GROUPS = ["airline", "reference_month"]
 
@@ -68,3 +71,41 @@ def unedited_upload_changes(store: Store, path: str) -> DataFrame:
     _write_sheet(sheet_lines(store.read).orderBy(*LINE_ID), path, "csv")
     upload = read_csv_uploads(store.spark, path)
     return Sync(Edits(upload), store.read, store.version + 1).delta().listing()
+
+
+def export_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the 50-column review sheet of all months, and read it back."""
+    path = export_path(scratch_folder(spark, "export"))
+    export_sheet(tables_in(spark, data_dir), path)
+    return read_exported_sheet(spark, path)
+
+
+def export_review_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the review sheet as workbooks, and summarise each airline and month from the files read back."""
+    path = export_path(scratch_folder(spark, "export"))
+    files = export_workbooks(tables_in(spark, data_dir), path)
+    event_id, start = (F.get("cells", list(SHEET_COLUMNS).index(name)) for name in ("event_id", "start_date"))
+    lines = read_workbooks(path, files).sheet_rows.where(F.col("row_no") > 1)
+    return (
+        lines.join(files, "source_file")
+        .groupBy(WORKBOOK_GROUPS)
+        .agg(
+            F.count_if(F.col("row_no") == 2).alias("workbooks"),
+            F.count("*").alias("data_rows"),
+            F.count_distinct(event_id).alias("events"),
+            F.min(parse_date(start)).alias("first_start"),
+            F.max(parse_date(start)).alias("last_start"),
+        )
+    )
+
+
+def review_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that uploading an unedited export would change."""
+    return unedited_upload_changes(trial_store(spark, data_dir), export_path(scratch_folder(spark, "export")))
+
+
+def workbook_upload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the review sheet as workbooks and read them as an upload: the typed lines that applying would see."""
+    path = export_path(scratch_folder(spark, "export"))
+    export_workbooks(tables_in(spark, data_dir), path)
+    return typed_sheet(read_workbook_uploads(spark, path)).select(*SHEET_COLUMNS)

@@ -25,12 +25,11 @@ from groundtime.functions.text import compose
 from groundtime.operators.changes import children_of, insert_unique, without_keys
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
-from groundtime.operators.shaping import union_all
 from groundtime.runtime.scratch import materialize, scratch_path, scratch_scope, side_by_side
-from groundtime.schemas import CANONICAL_FIELDS, ROW_ID
-from groundtime.sources.dropzone import RunWindow, files_for_run, find_files, list_files, not_in_history
+from groundtime.schemas import CANONICAL_FIELDS, ROW_ID, SCHEMAS
+from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow, files_for_run, find_files, list_files, not_in_history
 from groundtime.sources.ledgers import extend_history, file_history, open_rejects
-from groundtime.sources.store import Draft, Marks, Store
+from groundtime.sources.store import Draft, Marks, Store, trial_store
 from groundtime.sources.workbooks import read_workbooks
 
 OUTCOMES = ("inserted", "already_loaded", "duplicate", "unknown_aircraft", "out_of_scope")
@@ -182,7 +181,8 @@ def summarise_run(outcomes: DataFrame, rejects: DataFrame, feeds: Feeds) -> Data
         F.when(F.col("rejected_files") > 0, "failed").when(F.col("event_rows") == 0, "up_to_date").otherwise("sent")
     )
     return (
-        union_all([every_feed, rows, files])
+        every_feed.unionByName(rows, allowMissingColumns=True)
+        .unionByName(files, allowMissingColumns=True)
         .withColumn("feed", F.explode(F.array_compact(F.array("feed", F.lit("all")))))
         .groupBy("feed")
         .agg(
@@ -275,3 +275,32 @@ def ingest(
 def loaded_rows(store: Store) -> DataFrame:
     """The key of every event that any run has inserted, with the sheet row that it came from."""
     return store.read("ingest_outcomes").where(F.col("outcome") == "inserted").select(*Rules.event_key, *ROW_ID)
+
+
+def ingest_events(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Ingest the delivered sheets, and return every event row with its aircraft and outcome."""
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+    store = trial_store(spark, data_dir)
+    return ingest(store, Deliveries.from_tables(drop_files, sheet_rows), interruptions, Rules(window))
+
+
+def reject_ledger(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Ingest, and read back the ledger of files and errors that the next run will retry."""
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+    store = trial_store(spark, data_dir)
+    ingest(store, Deliveries.from_tables(drop_files, sheet_rows), interruptions, Rules(window))
+    return store.read("reject_ledger")
+
+
+def run_summary(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Ingest, and return what the run logged: counts and a status per feed and overall."""
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+    store = trial_store(spark, data_dir)
+    ingest(store, Deliveries.from_tables(drop_files, sheet_rows), interruptions, Rules(window))
+    return store.read("run_log").drop("run_at")

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from groundtime.operators.shaping import conform, union_all
+from groundtime.operators.shaping import conform
 from groundtime.runtime.scratch import side_by_side
 from groundtime.schemas import SCHEMAS
 from groundtime.sources.ledgers import file_history, open_rejects
@@ -18,7 +18,7 @@ def write_snapshot(store: Store, folder: str) -> None:
     old one's versions.
     """
     history = file_history(store).select(F.col("file_key").alias("source_file"), F.lit("history").alias("kind"))
-    ledger = union_all([history, open_rejects(store).withColumn("kind", F.lit("reject"))])
+    ledger = history.unionByName(open_rejects(store).withColumn("kind", F.lit("reject")), allowMissingColumns=True)
     tables = {name: store.read(name) for name in SEED_TABLES} | {"run_ledger": conform(ledger, SCHEMAS["run_ledger"])}
     writes = (partial(rows.write.parquet, f"{folder}/{name}.parquet") for name, rows in tables.items())
     side_by_side(store.spark, *writes)

@@ -1,20 +1,25 @@
 """What airlines deliver, and how well: timeliness, layout drift, data quality and match rates."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.feeds.airlines import BUILT_IN
+from groundtime.feeds.binding import inspect_files
+from groundtime.feeds.events import event_rows, pilot_reports
+from groundtime.feeds.interruptions import in_scope
 from groundtime.feeds.matching import DEFECT_KEY, MATCH_COLUMNS, first_report, problem_id_range, without_event
 from groundtime.feeds.spec import Feeds
 from groundtime.functions.timing import month_spine
 from groundtime.operators.joins import all_present, lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.runtime.scratch import materialize
-from groundtime.schemas import ROW_ID
-from groundtime.sources.dropzone import RunWindow, discovered_files
+from groundtime.schemas import ROW_ID, SCHEMAS
+from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow, discovered_files
 
 _FEED_MONTH = ["feed", "reference_month"]
 
+_CORRELATED = BUILT_IN.having(lambda feed: feed.match_rules)
+
 
 def _month_bounds() -> list[Column]:
     return [F.min("reference_month").alias("first_month"), F.max("reference_month").alias("last_month")]
@@ -166,3 +171,50 @@ def near_misses(events: DataFrame, interruptions: DataFrame, feeds: Feeds = BUIL
         F.col("near.row.row_no").alias("near_row_no"),
         "near.days_off",
     )
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Which feeds delivered nothing in which months, and how late the others came."""
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    return delivery_calendar(drop_files, window)
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column names that each feed really sends, to notice a changing layout before files fail."""
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return column_usage(inspect_files(sheet_rows, BUILT_IN))
+
+
+def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and implausible values per feed and month."""
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    return feed_quality(event_rows(sheet_rows))
+
+
+def unknown_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered registrations that the fleet register lacks, each with the aircraft probably meant."""
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    aircraft = spark.read.schema(SCHEMAS["aircraft"]).parquet(f"{data_dir}/aircraft.parquet")
+    return unresolved_registrations(event_rows(sheet_rows), aircraft)
+
+
+def resent_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that were delivered again with another release or station."""
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    return changed_resends(event_rows(sheet_rows), drop_files)
+
+
+def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events of each correlated feed and month found an interruption or a pilot report."""
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+    events = event_rows(sheet_rows, _CORRELATED)
+    return match_rates(events, in_scope(interruptions), pilot_reports(sheet_rows))
+
+
+def unmatched_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interruptions without an event, each with the nearest event that an analyst could link by hand."""
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+    return near_misses(event_rows(sheet_rows, _CORRELATED), in_scope(interruptions))

@@ -1,14 +1,13 @@
 """Where the fleet's downtime goes: totals by airline, system and cause."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions.identifiers import ata_key
 from groundtime.functions.numbers import non_negative, total
 from groundtime.functions.text import trimmed
 from groundtime.functions.timing import month_start
-from groundtime.operators.shaping import union_all
-from groundtime.schemas import SHARE_FIELDS
+from groundtime.schemas import SCHEMAS, SHARE_FIELDS
 
 # The rank error of a percentile is at most the inverse of this.
 _PERCENTILE_ACCURACY = 1_000
@@ -40,7 +39,7 @@ def rollup(events: DataFrame) -> DataFrame:
     # Unlike Spark's cube, this has a total row even for an empty store.
     always_total = events.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("level"))
     return (
-        union_all([leveled, always_total])
+        leveled.unionByName(always_total, allowMissingColumns=True)
         .groupBy("level", "airline", "reference_month")
         .agg(
             total("events").alias("events"),
@@ -131,3 +130,33 @@ def interrupted_aircraft(interruptions: DataFrame) -> DataFrame:
         .groupBy("ata_key", "period")
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
     )
+
+
+def downtime_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and chargeable downtime by airline and reference month, with subtotals."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return rollup(events)
+
+
+def top_downtime_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten aircraft systems with the most downtime at each airline."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return costliest_chapters(events)
+
+
+def cause_share_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly downtime hours per airline and reported cause."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return hours_by_cause(events)
+
+
+def downtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and tail downtime per airline and aircraft system."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return percentiles(events)
+
+
+def affected_aircraft_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roughly how many different aircraft each system interrupted, per year and overall."""
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+    return interrupted_aircraft(interruptions)

@@ -1,6 +1,6 @@
 """Whether the stored records agree with themselves and with each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.identifiers import canonical_id, positive_or_null
@@ -9,10 +9,10 @@ from groundtime.functions.text import first_match, has_text, trimmed
 from groundtime.functions.timing import seconds_between
 from groundtime.operators.graph import connected_components
 from groundtime.operators.joins import flag_members, lookup
-from groundtime.operators.shaping import union_all
 from groundtime.reports.timeline import released_at, started_at
 from groundtime.runtime.scratch import materialize
-from groundtime.sources.tables import Tables
+from groundtime.schemas import SCHEMAS
+from groundtime.sources.tables import Tables, tables_in
 
 # How far stated hours may lie from the time between start and release.
 HOURS_TOLERANCE_SECONDS = 1_800
@@ -42,18 +42,13 @@ def _event_issues(tables: Tables) -> DataFrame:
 def _child_issues(tables: Tables) -> DataFrame:
     """Links and removals are checked together, with the code id or part number as their ``subject``."""
     twins = ["entity", "event_id", "subject"]
-    children = union_all(
-        tables(table).select(F.lit(entity), "event_id", subject, own_id).toDF(*twins, "record_id")
-        for entity, table, own_id, subject in (
-            ("fail_link", "event_fail_codes", "link_id", "fail_code_id"),
-            ("root_link", "event_root_codes", "link_id", "root_code_id"),
-            ("removal", "part_removals", "removal_id", "name"),
-        )
-    )
-    codes = union_all(
-        tables(f"{kind}_codes").select(F.lit(f"{kind}_link"), f"{kind}_code_id").toDF("entity", "subject")
-        for kind in ("fail", "root")
-    )
+    fail_links = tables("event_fail_codes").select(F.lit("fail_link"), "event_id", "fail_code_id", "link_id")
+    root_links = tables("event_root_codes").select(F.lit("root_link"), "event_id", "root_code_id", "link_id")
+    removals = tables("part_removals").select(F.lit("removal"), "event_id", "name", "removal_id")
+    children = fail_links.union(root_links).union(removals).toDF(*twins, "record_id")
+    fail_codes = tables("fail_codes").select(F.lit("fail_link"), "fail_code_id")
+    root_codes = tables("root_codes").select(F.lit("root_link"), "root_code_id")
+    codes = fail_codes.union(root_codes).toDF("entity", "subject")
     repeated = children.dropna().groupBy(twins).agg(F.min("record_id").alias("original"), F.count("*").alias("copies"))
     spread = {"spread_nulls_by": ["record_id"]}
     checked = lookup(children, repeated.where(F.col("copies") > 1), twins, **spread)
@@ -129,3 +124,21 @@ def incidents(events: DataFrame) -> DataFrame:
     return starts.join(lookup(joined.drop("start_date"), summaries, ["component"]), "event_id", "left").select(
         "event_id", *(F.coalesce(name, own).alias(name) for name, own in alone.items())
     )
+
+
+def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events, links and removals that are orphaned, repeated or self-contradictory."""
+    return store_issues(tables_in(spark, data_dir))
+
+
+def problem_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored problem id, checked against the interruption that it names."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
+    return problem_links(events, interruptions)
+
+
+def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with the incident that shared problem ids and work orders tie it to."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return incidents(events)

@@ -1,6 +1,6 @@
 """What the analysts' coding says about failures, suppliers and parts, and how much coding is still open."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions.identifiers import usable_number
@@ -9,7 +9,7 @@ from groundtime.functions.text import has_text
 from groundtime.functions.timing import month_number, month_start
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
-from groundtime.operators.shaping import union_all
+from groundtime.schemas import SCHEMAS
 
 # A unit that came off in this many events keeps coming back.
 REPEAT_UNIT_EVENTS = 3
@@ -67,7 +67,7 @@ def part_totals(removals: DataFrame, events: DataFrame) -> DataFrame:
     )
     per_unit = counted.groupBy("part_number", usable_number(F.col("sn_off")).alias("unit")).count().dropna()
     return (
-        union_all([per_event, per_unit])
+        per_event.unionByName(per_unit, allowMissingColumns=True)
         .groupBy("part_number")
         .agg(
             F.sum("removals").alias("removals"),
@@ -96,3 +96,35 @@ def backlog(events: DataFrame, fail_links: DataFrame, root_links: DataFrame) ->
         total(F.when(unreviewed, non_negative(F.col("downtime_hours")))).alias("unreviewed_hours"),
         F.min(F.when(unreviewed, F.col("start_date"))).alias("oldest_unreviewed"),
     )
+
+
+def fail_code_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly events and downtime per fail code, with their trend."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    fail_links = spark.read.schema(SCHEMAS["event_fail_codes"]).parquet(f"{data_dir}/event_fail_codes.parquet")
+    fail_codes = spark.read.schema(SCHEMAS["fail_codes"]).parquet(f"{data_dir}/fail_codes.parquet")
+    return monthly_fail_codes(events, fail_links, fail_codes)
+
+
+def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events, downtime and removals that each supplier's root causes account for."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    root_links = spark.read.schema(SCHEMAS["event_root_codes"]).parquet(f"{data_dir}/event_root_codes.parquet")
+    root_codes = spark.read.schema(SCHEMAS["root_codes"]).parquet(f"{data_dir}/root_codes.parquet")
+    removals = spark.read.schema(SCHEMAS["part_removals"]).parquet(f"{data_dir}/part_removals.parquet")
+    return supplier_totals(events, root_links, root_codes, removals)
+
+
+def removal_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removals, returning units, spares cover and downtime per part number."""
+    removals = spark.read.schema(SCHEMAS["part_removals"]).parquet(f"{data_dir}/part_removals.parquet")
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return part_totals(removals, events)
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analyst work that is still open per airline and month."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    fail_links = spark.read.schema(SCHEMAS["event_fail_codes"]).parquet(f"{data_dir}/event_fail_codes.parquet")
+    root_links = spark.read.schema(SCHEMAS["event_root_codes"]).parquet(f"{data_dir}/event_root_codes.parquet")
+    return backlog(events, fail_links, root_links)

@@ -1,6 +1,6 @@
 """Each aircraft's events in time order. A few aircraft may have most events, so none is sorted by one task."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions.identifiers import ata_key, usable_number
@@ -9,6 +9,7 @@ from groundtime.operators.graph import chain_origins
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import chunk_by_range, max_so_far, min_so_far
 from groundtime.runtime.scratch import materialize
+from groundtime.schemas import SCHEMAS
 
 _SECONDS_PER_DAY = 86_400
 
@@ -138,3 +139,28 @@ def replacements(part_removals: DataFrame, events: DataFrame) -> DataFrame:
             "days_fitted",
         )
     )
+
+
+def overlapping_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that began while their aircraft was already out of service."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return overlaps(events)
+
+
+def aircraft_monthly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours out of service and availability per aircraft and calendar month."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return monthly_availability(events)
+
+
+def repeat_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events in which the same system grounded the same aircraft again within 15 days."""
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return repeats(events)
+
+
+def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position on an aircraft, traced through its successive replacements."""
+    removals = spark.read.schema(SCHEMAS["part_removals"]).parquet(f"{data_dir}/part_removals.parquet")
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return replacements(removals, events)

@@ -2,18 +2,20 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.records import count_populated, first_error, labels_where, sparse_record
 from groundtime.functions.text import has_text, plain_text
+from groundtime.operators.changes import DELETED, INSERTED
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.review.edits import Edits
 from groundtime.review.replay import UPLOAD_ORDER
 from groundtime.review.sheet import typed_cell, typed_sheet
-from groundtime.review.sync import values_to_write
-from groundtime.schemas import DATE, REVIEW_FIELDS, RICH_TEXT_FIELDS, ROW_ID, WRITABLE_FIELDS
+from groundtime.review.sync import Sync, values_to_write
+from groundtime.schemas import DATE, REVIEW_FIELDS, RICH_TEXT_FIELDS, ROW_ID, SCHEMAS, WRITABLE_FIELDS
+from groundtime.sources.tables import tables_in
 
 
 def row_outcomes(review_rows: DataFrame, events: DataFrame) -> DataFrame:
@@ -118,3 +120,47 @@ def undone_edits(review_rows: DataFrame, events: DataFrame) -> DataFrame:
             F.col("undo.source_file").alias("undone_by"),
         )
     )
+
+
+def sparse_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded event's patch as a JSON record of its filled, writable fields."""
+    review_rows = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    return sparse_patches(review_rows)
+
+
+def review_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit trail of the event fields that the uploads change, with old and new values."""
+    review_rows = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return field_changes(review_rows, events)
+
+
+def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that are lost because they are not on their event's first line."""
+    review_rows = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    return lost_edits(review_rows)
+
+
+def reverted_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edits that a later upload, made from an older export, sets back to the stored value."""
+    review_rows = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    events = spark.read.schema(SCHEMAS["downtime_events"]).parquet(f"{data_dir}/downtime_events.parquet")
+    return undone_edits(review_rows, events)
+
+
+def _pending_links(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
+    review_rows = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    sync = Sync(Edits(review_rows), tables_in(spark, data_dir), version=0)
+    fail_links = sync.outcome("fail_link").withColumn("entity", F.lit("fail_link"))
+    root_links = sync.outcome("root_link").withColumn("entity", F.lit("root_link"))
+    return fail_links.unionByName(root_links, allowMissingColumns=True).where(F.col("action") == action)
+
+
+def new_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that the uploads would attach to events. Nothing is written."""
+    return _pending_links(spark, data_dir, INSERTED).select("entity", "event_id", "name")
+
+
+def stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored code links that the uploads would delete, to look over before applying. Nothing is written."""
+    return _pending_links(spark, data_dir, DELETED).select("entity", "link_id", "event_id", "name")

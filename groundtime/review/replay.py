@@ -5,7 +5,7 @@ instead, in a fixed number of aggregations however many uploads there are.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from groundtime.functions.records import labels_where
 from groundtime.functions.text import plain_text
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import chunk_by_range, number_rows
-from groundtime.operators.shaping import union_all
 from groundtime.review.edits import Edits
 from groundtime.runtime.scratch import materialize
 from groundtime.schemas import RICH_TEXT_FIELDS, WRITABLE_FIELDS
@@ -97,7 +96,8 @@ class NetEdits:
         """
         kinds = ("fail_links", "root_links", "removals")
         child = ["kind", "event_id", "name"]
-        mentions = union_all(getattr(self._each, kind).withColumn("kind", F.lit(kind)) for kind in kinds)
+        by_kind = [getattr(self._each, kind).withColumn("kind", F.lit(kind)) for kind in kinds]
+        mentions = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), by_kind)
         numbered = number_rows(chunk_by_range(mentions, child, UPLOAD_ORDER), child, UPLOAD_ORDER, "mention")
         runs = (
             numbered.join(self._turns, ["event_id", *UPLOAD_ORDER])

@@ -3,21 +3,24 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.text import non_blank, parse_flag, plain_text, trimmed
 from groundtime.functions.timing import parse_date
+from groundtime.operators.changes import children_of
 from groundtime.operators.joins import fan_out, lookup
 from groundtime.operators.shaping import as_child, flatten, move_after
-from groundtime.schemas import CHILD_COLUMNS, DATE, FLAG, REVIEW_FIELDS, RICH_TEXT_FIELDS, SHEET_COLUMNS
-from groundtime.sources.tables import Tables
+from groundtime.schemas import CHILD_COLUMNS, DATE, FLAG, REVIEW_FIELDS, RICH_TEXT_FIELDS, SCHEMAS, SHEET_COLUMNS
+from groundtime.sources.tables import Tables, tables_in
 
 EARLIEST, LATEST = date(2000, 1, 1), date(9999, 12, 31)
 
 # Together these identify one line of the sheet.
 LINE_ID = ["event_id", "removal_id", "root_link_id", "fail_link_id"]
 
+_LISTS = ("fail_codes", "root_codes", "suppliers", "removed_numbers")
+
 
 def events_between(events: DataFrame, first: date, last: date) -> DataFrame:
     """The events whose reference month lies in the inclusive range."""
@@ -83,3 +86,46 @@ def typed_cell(name: str) -> Column:
 def typed_sheet(review_rows: DataFrame, columns: Collection[str] = SHEET_COLUMNS.keys()) -> DataFrame:
     """Uploaded rows with their sheet ``columns`` typed. Text is never trimmed, and no row is refused."""
     return review_rows.withColumns({name: typed_cell(name) for name in review_rows.columns if name in columns})
+
+
+def with_child_names(events: DataFrame, tables: Tables) -> DataFrame:
+    """Add the sorted distinct names of each event's codes, suppliers and removed parts, and count its removals."""
+    fail_codes = tables("event_fail_codes").join(tables("fail_codes"), "fail_code_id")
+    root_codes = tables("event_root_codes").join(tables("root_codes"), "root_code_id")
+    name = F.col("name")
+    failures = fail_codes.select("event_id", name.alias("fail_codes"))
+    causes = root_codes.select("event_id", name.alias("root_codes"), F.col("supplier.name").alias("suppliers"))
+    removals = tables("part_removals").select("event_id", name.alias("removed_numbers"), F.lit(1).alias("removals"))
+    children = failures.unionByName(causes, allowMissingColumns=True).unionByName(removals, allowMissingColumns=True)
+    gathered = (
+        children_of(children, events, "event_id")
+        .groupBy("event_id")
+        .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in _LISTS), F.count("removals").alias("removals"))
+    )
+    nothing = {**dict.fromkeys(_LISTS, F.array()), "removals": F.lit(0)}
+    return events.join(gathered, "event_id", "left").withColumns(
+        {name: F.coalesce(name, empty) for name, empty in nothing.items()}
+    )
+
+
+def typed_review_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded review rows with their dates and flags typed."""
+    review_rows = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    return typed_sheet(review_rows)
+
+
+def flatten_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root-code links with their nested code and supplier as flat columns, without store metadata."""
+    root_links = spark.read.schema(SCHEMAS["event_root_codes"]).parquet(f"{data_dir}/event_root_codes.parquet")
+    root_codes = spark.read.schema(SCHEMAS["root_codes"]).parquet(f"{data_dir}/root_codes.parquet")
+    return links_with_codes(root_links, root_codes, "root_code")
+
+
+def event_dossiers(
+    spark: SparkSession, data_dir: str, first: date = date(2023, 1, 1), last: date = date(2023, 12, 31)
+) -> DataFrame:
+    """One record per event of a period, with its codes, suppliers and removed parts as lists."""
+    tables = tables_in(spark, data_dir)
+    events = events_between(tables("downtime_events"), first, last)
+    headings = events.select("event_id", "airline", "registration", "reference_month", "start_date")
+    return with_child_names(headings, tables)

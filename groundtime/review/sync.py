@@ -5,7 +5,7 @@ to wait for another, and all of them can be computed from one snapshot, side by
 """
 
 from collections.abc import Iterable, Mapping
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from groundtime.operators import changes
 from groundtime.operators.changes import DELETED, INSERTED, KEPT
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first
-from groundtime.operators.shaping import conform, union_all
+from groundtime.operators.shaping import conform
 from groundtime.review.edits import Edits
 from groundtime.review.replay import NetEdits
 from groundtime.runtime.scratch import materialize, materialize_all
@@ -160,12 +160,13 @@ class Delta:
 
     def listing(self) -> DataFrame:
         """One row per change, with the record's stored id and the event and name that it concerns."""
-        listed = union_all(self._listed(name, rows) for name, rows in self.changed.items())
+        by_entity = [self._listed(name, rows) for name, rows in self.changed.items()]
+        listed = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), by_entity)
         return conform(listed, SCHEMAS["review_changes"])
 
     def records(self) -> DataFrame:
         """Each change as a sparse JSON ``record`` to send on. A deletion holds only its id."""
-        return union_all(self._encoded(name, rows) for name, rows in self.changed.items())
+        return reduce(DataFrame.unionByName, [self._encoded(name, rows) for name, rows in self.changed.items()])
 
     @staticmethod
     def _listed(entity: str, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import scratch_folder
@@ -41,12 +40,6 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context)
 
 
-def map_in_arrow(rows: DataFrame, step: ArrowStep, schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a step that uses this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
-
-
 def over_all_cores(rows: DataFrame, keys: Sequence[str], piece: str | None = None, min_tasks: int = 1) -> DataFrame:
     """Deal rows out by key, for a step that costs far more than their size suggests to adaptive execution.
 

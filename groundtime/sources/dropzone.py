@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.paths import file_key, file_name, reference_month
 from groundtime.operators.changes import without_keys
-from groundtime.operators.shaping import conform, union_all
+from groundtime.operators.shaping import conform
 from groundtime.runtime.folders import Folder
-from groundtime.runtime.workers import map_in_arrow, open_location, over_all_cores
+from groundtime.runtime.workers import open_location, over_all_cores, ship_package
 from groundtime.schemas import SCHEMAS
 
 _ENTRY = SCHEMAS["watched_files"]
@@ -115,9 +115,10 @@ def list_files(spark: SparkSession, root: str, window: RunWindow | None = None)
         raise FileNotFoundError(root)
     expand = partial(_expand, location=folder.location, months=window.months() if window else None)
     top = conform(spark.range(1, numPartitions=1).select(F.lit("").alias("source_file")), _ENTRY)
-    entries = map_in_arrow(top, partial(expand, levels=2), _ENTRY)
+    ship_package(spark)
+    entries = top.mapInArrow(partial(expand, levels=2), _ENTRY)
     for levels in (2, None):
-        entries = map_in_arrow(over_all_cores(entries, ["source_file"]), partial(expand, levels=levels), _ENTRY)
+        entries = over_all_cores(entries, ["source_file"]).mapInArrow(partial(expand, levels=levels), _ENTRY)
     return entries
 
 
@@ -131,7 +132,8 @@ def find_files(root: str, names: DataFrame) -> DataFrame:
             infos = file_system.get_file_info([f"{base}/{name}" for name in batch["source_file"].to_pylist()])
             yield pa.RecordBatch.from_pylist([_entry(info, base) for info in infos if info.is_file], batch.schema)
 
-    return map_in_arrow(conform(names.select("source_file").dropna().distinct(), _ENTRY), look_up, _ENTRY)
+    ship_package(names.sparkSession)
+    return conform(names.select("source_file").dropna().distinct(), _ENTRY).mapInArrow(look_up, _ENTRY)
 
 
 def discovered_files(files: DataFrame, window: RunWindow) -> DataFrame:
@@ -150,7 +152,7 @@ def files_for_run(files: DataFrame, rejects: DataFrame, window: RunWindow) -> Da
     failed = rejects.groupBy("source_file").agg(F.count_distinct("error").alias("errors"))
     origin = F.when(F.isnull("errors"), "scan").when(F.col("scanned"), "both").otherwise("retry")
     return (
-        union_all([delivered, failed])
+        delivered.unionByName(failed, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(F.max("scanned").alias("scanned"), F.max("errors").alias("errors"))
         .where(F.col("scanned") | F.isnotnull("errors"))

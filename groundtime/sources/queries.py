@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.feeds.airlines import BUILT_IN
+from groundtime.schemas import SCHEMAS
 from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow, discovered_files, files_for_run
 from groundtime.sources.ledgers import extend_history, open_rejects
 from groundtime.sources.store import trial_store
-from groundtime.sources.tables import read_table
 from groundtime.sources.workbooks import Sheets, decode_workbooks
 
 
 def monthly_file_scan(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """The delivered files that a run discovers, with their feed, reference month and size."""
-    return discovered_files(read_table(spark, data_dir, "drop_files"), window).select(
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    return discovered_files(drop_files, window).select(
         "source_file",
         BUILT_IN.route().alias("feed"),
         "reference_month",
@@ -24,13 +25,14 @@ def monthly_file_scan(spark: SparkSession, data_dir: str, window: RunWindow = DE
 def skipped_files(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """The delivered files that a run passes over without a reject, and why. Misfiled reports hide among them."""
     reason = window.why_skipped(F.col("source_file")).alias("reason")
-    files = read_table(spark, data_dir, "drop_files")
+    files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
     return files.select("source_file", BUILT_IN.route().alias("feed"), "delivered_at", reason).dropna(subset="reason")
 
 
 def retry_failed_files(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """The next run's files: those discovered, and those that failed last time."""
-    return files_for_run(read_table(spark, data_dir, "drop_files"), open_rejects(trial_store(spark, data_dir)), window)
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    return files_for_run(drop_files, open_rejects(trial_store(spark, data_dir)), window)
 
 
 def unprocessed_files(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -44,7 +46,8 @@ def unprocessed_files(spark: SparkSession, data_dir: str, window: RunWindow = DE
 
 def workbook_scan(spark: SparkSession, data_dir: str, sheets: Sheets = None) -> DataFrame:
     """The rows of all delivered workbooks. Unreadable files are written to a trial store's reject ledger."""
-    decoded = decode_workbooks(read_table(spark, data_dir, "drop_files"), sheets)
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    decoded = decode_workbooks(drop_files, sheets)
     store = trial_store(spark)
     draft = store.draft()
     draft.replace("reject_ledger", decoded.unreadable)

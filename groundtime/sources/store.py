@@ -9,11 +9,12 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.operators.shaping import conform, union_all
+from groundtime.operators.shaping import conform
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import scratch_folder
 from groundtime.schemas import SCHEMAS
@@ -172,4 +173,4 @@ def _read_folders(store: Store, table: str, folders: list[str]) -> DataFrame:
     parts = [reader.load(whole)] if (whole := [path for path in folders if not _is_partition(path)]) else []
     if partitions := list(filter(_is_partition, folders)):
         parts.append(reader.load(partitions, basePath=f"{store.root}/{table}").select(SCHEMAS[table].names))
-    return union_all(parts) if parts else empty_table(store.spark, table)
+    return reduce(DataFrame.unionByName, parts) if parts else empty_table(store.spark, table)

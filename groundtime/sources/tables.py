@@ -1,7 +1,6 @@
 """Input tables, always read with their declared schemas."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +25,9 @@ LOSSLESS_CSV = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables of one folder, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
-
-
 def tables_in(spark: SparkSession, data_dir: str) -> Tables:
     """The tables of one folder, to be read by name."""
-    return partial(read_table, spark, data_dir)
+    return lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 16 << 30) -> DataFrame:

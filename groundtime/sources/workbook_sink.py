@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 from groundtime.operators.ordered import chunk_by_range, number_rows
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import materialize
-from groundtime.runtime.workers import map_in_arrow, open_location, over_all_cores
+from groundtime.runtime.workers import open_location, over_all_cores, ship_package
 from groundtime.sources.xlsx import column_letters, write_workbook
 
 # A sheet has 1,048,576 rows, and the header takes one.
@@ -118,5 +118,6 @@ def write_workbooks(
             yield pa.record_batch({"source_file": [name], "size_bytes": [size], "group": pa.array([group])})
 
     group_type = rendered.schema["_group"].dataType.simpleString()
-    written = map_in_arrow(rendered, step, f"source_file string, size_bytes long, group {group_type}")
+    ship_package(rendered.sparkSession)
+    written = rendered.mapInArrow(step, f"source_file string, size_bytes long, group {group_type}")
     return materialize(written.select("source_file", "size_bytes", "group.*"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from groundtime.functions.numbers import total
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import materialize
-from groundtime.runtime.workers import map_in_arrow, open_location, over_all_cores
+from groundtime.runtime.workers import open_location, over_all_cores, ship_package
 from groundtime.sources.xlsx import Share, Workbook
 
 # Tabs by name or position; None means all of them.
@@ -75,7 +75,8 @@ def _decode(files: DataFrame, contents: Callable[[pa.RecordBatch], Iterator[byte
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_batch, batched(rows_in(batches), _ROWS_PER_BATCH))
 
-    decoded = materialize(map_in_arrow(_dealt_out(files), step, _DECODED))
+    ship_package(files.sparkSession)
+    decoded = materialize(_dealt_out(files).mapInArrow(step, _DECODED))
     rows, failures = decoded.where(F.isnull("error")).drop("error"), decoded.where(F.isnotnull("error"))
     # Rows are passed on as they are parsed, so a file that is damaged further in has some to take back.
     if not failures.where(F.isnotnull("row_no")).isEmpty():

@@ -7,16 +7,18 @@ against the store rather than in stream state, so batch and streaming runs can t
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from groundtime.operators.ordered import keep_first
-from groundtime.plans.ingest import Deliveries, Rules, complete_run, ingest, rows_of_files, stage_events
+from groundtime.plans.ingest import Deliveries, Rules, complete_run, ingest, loaded_rows, rows_of_files, stage_events
 from groundtime.runtime.folders import Folder
-from groundtime.sources.dropzone import find_files, list_files
+from groundtime.schemas import SCHEMAS
+from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow, find_files, list_files
 from groundtime.sources.ledgers import open_rejects
-from groundtime.sources.store import Marks, Store
+from groundtime.sources.store import Marks, Store, trial_store
+from groundtime.sources.tables import stream_table
 from groundtime.streaming.runner import DAILY, start
 
 # Reads a table again, so that each batch sees what has been added to it.
@@ -83,3 +85,14 @@ def watch_folder(
 
     # A checkpoint belongs to one set of sources. What has been loaded is in the store, whichever is used.
     return start(ticks, store, "watch_and_archive" if archive else "watch", publish_batch, interval)
+
+
+def stream_ingest(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Ingest deliveries as a stream, and return the key and source row of each event added."""
+    store = trial_store(spark, data_dir)
+    arrivals = stream_table(spark, data_dir, "drop_files")
+    # Each batch reads these anew, to see the rows that came with its files.
+    sheet_rows = partial(spark.read.schema(SCHEMAS["sheet_rows"]).parquet, f"{data_dir}/sheet_rows.parquet")
+    interruptions = partial(spark.read.schema(SCHEMAS["interruptions"]).parquet, f"{data_dir}/interruptions.parquet")
+    ingest_deliveries(store, arrivals, sheet_rows, interruptions, Rules(window), interval=None).awaitTermination()
+    return loaded_rows(store)

@@ -1,6 +1,6 @@
 """Tables that streams keep up to date. None of the results depends on arrival order or batch boundaries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,8 @@ from groundtime.review.sheet import typed_sheet
 from groundtime.review.sync import values_to_write
 from groundtime.runtime.scratch import materialize
 from groundtime.schemas import SCHEMAS, WRITABLE_FIELDS
-from groundtime.sources.store import Marks, Store
+from groundtime.sources.store import Marks, Store, trial_store
+from groundtime.sources.tables import stream_table
 from groundtime.streaming.runner import DAILY, start
 
 _PATCH_KEY = ["event_id", "source_file"]
@@ -105,3 +106,24 @@ def total_downtime(store: Store, events: DataFrame, interval: str | None = DAILY
         store.publish(draft, marks)
 
     return start(totals_by_start_month(events), store, "total_downtime", publish_batch, interval, "complete")
+
+
+def stream_review_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patch events from a stream of uploaded rows, and return the patched events."""
+    store = trial_store(spark, data_dir)
+    patch_events(store, stream_table(spark, data_dir, "review_rows"), interval=None).awaitTermination()
+    return store.read("patched_events").drop("reference_month")
+
+
+def stream_interruption_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find missing problem ids in a stream of interruptions, and return them by event."""
+    store = trial_store(spark, data_dir)
+    backfill_problems(store, stream_table(spark, data_dir, "interruptions"), interval=None).awaitTermination()
+    return store.read("backfilled_problems").drop("reference_month")
+
+
+def stream_downtime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total a stream of events by airline and start month, and return the totals."""
+    store = trial_store(spark, data_dir)
+    total_downtime(store, stream_table(spark, data_dir, "downtime_events"), interval=None).awaitTermination()
+    return store.read("downtime_totals")

@@ -4,8 +4,8 @@ from datetime import date
 
 from groundtime.feeds.airlines import AMBRA
 from groundtime.plans.ingest import Deliveries, Rules
+from groundtime.schemas import SCHEMAS
 from groundtime.sources.dropzone import RunWindow
-from groundtime.sources.tables import read_tables
 from tests.builders import (
     delivered,
     event,
@@ -83,5 +83,7 @@ def write_drop_zone(root, *paths):
 
 def handed_over(spark, data_dir):
     """The deliveries and the interruptions."""
-    drop_files, sheet_rows, interruptions = read_tables(spark, data_dir, "drop_files", "sheet_rows", "interruptions")
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{data_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{data_dir}/interruptions.parquet")
     return Deliveries.from_tables(drop_files, sheet_rows), interruptions

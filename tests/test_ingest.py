@@ -12,9 +12,9 @@ from groundtime.feeds.airlines import AMBRA, BUILT_IN
 from groundtime.plans import close
 from groundtime.plans.correlate import correlate, save_match_sheets, save_matches, saved_matches, write_match_sheets
 from groundtime.plans.ingest import Deliveries, Rules, ingest
+from groundtime.schemas import SCHEMAS
 from groundtime.sources.ledgers import extend_history, open_rejects
 from groundtime.sources.store import Draft, Store
-from groundtime.sources.tables import read_table, read_tables
 from tests import scenario
 from tests.builders import MARCH, NOON, delivered, grid, interruption, path_of, put_file, sheet, table, write_table
 from tests.compare import rows_of
@@ -47,7 +47,7 @@ def test_a_stopped_run_changes_nothing_and_its_restart_does_everything_once(spar
     outcomes = ingest(store, *handed_over(spark, tables), RULES, NOON)
     assert set(rows_of(outcomes, "source_file", "row_no", "outcome")) == scenario.OUTCOMES
     assert set(rows_of(open_rejects(store))) == scenario.REJECTS
-    assert rows_of(store.read("run_log").where("feed IN ('all', 'zubrava')")) == [
+    assert rows_of(store.read("run_log").where(F.col("feed").isin("all", "zubrava"))) == [
         (NOON, "all", 8, 3, 1, 2, 1, 1, 4, "failed"),
         (NOON, "zubrava", 0, 0, 0, 0, 0, 0, 0, "up_to_date"),
     ]
@@ -71,8 +71,9 @@ def test_a_folder_of_workbooks_loads_like_its_rows_and_is_left_alone(spark, tabl
         put_file(root, path, content)
     before = {path: path.read_bytes() for path in root.rglob("*.*")}
 
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{tables}/interruptions.parquet")
     outcomes = ingest(
-        store, Deliveries.from_folder(spark, str(root)), read_table(spark, tables, "interruptions"), RULES
+        store, Deliveries.from_folder(spark, str(root)), interruptions, RULES
     )
     assert set(rows_of(outcomes, "source_file", "row_no", "outcome")) == scenario.OUTCOMES
     assert set(rows_of(open_rejects(store))) == scenario.REJECTS | {(path, "unreadable") for path in damaged}
@@ -83,21 +84,25 @@ def test_a_file_that_was_corrected_clears_the_ledger(spark, tables, store, tmp_p
     root = tmp_path / "zone"
     scenario.write_drop_zone(root, scenario.OLD_RETRIED, scenario.OLD_IGNORED)
     put_file(root, scenario.GONE, (root / scenario.OLD_IGNORED).read_bytes())
-    ingest(store, Deliveries.from_folder(spark, str(root)), read_table(spark, tables, "interruptions"), RULES)
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{tables}/interruptions.parquet")
+    ingest(store, Deliveries.from_folder(spark, str(root)), interruptions, RULES)
     assert open_rejects(store).isEmpty()
-    assert rows_of(store.read("run_log").where("feed = 'all'"), "inserted", "status") == [(2, "sent")]
+    assert rows_of(store.read("run_log").where(F.col("feed") == "all"), "inserted", "status") == [(2, "sent")]
 
 
 def test_hand_edits_to_saved_matches_take_effect(spark, tables, store):
-    correlate(store, *read_tables(spark, tables, "sheet_rows", "interruptions"))
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{tables}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{tables}/interruptions.parquet")
+    correlate(store, sheet_rows, interruptions)
     found = saved_matches(store)
     save_matches(store, found._replace(interruptions=found.interruptions.where(F.col("match_id") != 9)))
     outcomes = ingest(store, handed_over(spark, tables)[0], saved_matches(store), RULES)
-    assert rows_of(outcomes.where("outcome = 'inserted'"), "problem_id") == [("10",), (None,), (None,)]
+    assert rows_of(outcomes.where(F.col("outcome") == "inserted"), "problem_id") == [("10",), (None,), (None,)]
 
 
 def test_a_correlation_replaces_exactly_the_feeds_and_months_it_covers(spark, odd_dir, tmp_path):
-    sheet_rows, interruptions = read_tables(spark, odd_dir, "sheet_rows", "interruptions")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{odd_dir}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{odd_dir}/interruptions.parquet")
     store = Store(spark, str(tmp_path))
     correlate(store, sheet_rows, interruptions)
     whole = saved_matches(store).stacked()
@@ -111,7 +116,8 @@ def test_a_correlation_replaces_exactly_the_feeds_and_months_it_covers(spark, od
 
 
 def test_a_close_resumes_on_a_later_day_without_repeating_finished_flows(spark, tables, store, tmp_path, monkeypatch):
-    inputs, output = (*handed_over(spark, tables), read_table(spark, tables, "review_rows")), str(tmp_path / "out")
+    review_rows = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{tables}/review_rows.parquet")
+    inputs, output = (*handed_over(spark, tables), review_rows), str(tmp_path / "out")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(close, "export_sheet", stop)
         close.close_month(store, *inputs, RULES, output, "March")
@@ -182,7 +188,9 @@ def test_reading_match_sheets_back_replaces_only_the_months_that_they_cover(spar
 
 
 def test_a_run_reads_the_sheet_rows_once_and_a_rerun_stores_no_narrative_again(spark, tables, store, tmp_path):
-    drop_files, sheet_rows, interruptions = read_tables(spark, tables, "drop_files", "sheet_rows", "interruptions")
+    drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{tables}/drop_files.parquet")
+    sheet_rows = spark.read.schema(SCHEMAS["sheet_rows"]).parquet(f"{tables}/sheet_rows.parquet")
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{tables}/interruptions.parquet")
     seen = spark.sparkContext.accumulator(0)
 
     def counting(batches):

@@ -10,9 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from groundtime import sqltext
-from groundtime.models import learning, narratives, predictions, queries
+from groundtime.models import narratives, predictions
 from groundtime.operators.similarity import bucket_mates
-from groundtime.reports.queries import affected_aircraft_estimate, downtime_percentiles
+from groundtime.reports.downtime import affected_aircraft_estimate, downtime_percentiles
 from tests.builders import MARCH, event, table
 from tests.compare import connect, rows_of
 
@@ -33,7 +33,7 @@ def newer_ids(ask):
 
 
 def test_suggested_fail_codes_are_mostly_the_analysts_own(spark, small_dir, ask):
-    rows = queries.suggest_fail_code(spark, small_dir).collect()
+    rows = predictions.suggest_fail_code(spark, small_dir).collect()
     labels = dict(
         ask("SELECT event_id, list(name) FROM event_fail_codes JOIN fail_codes USING (fail_code_id) GROUP BY 1")
     )
@@ -44,13 +44,15 @@ def test_suggested_fail_codes_are_mostly_the_analysts_own(spark, small_dir, ask)
 
 def test_inferred_chapters_are_mostly_right(spark, small_dir):
     hits = [
-        row.predicted_key == row.ata_key for row in queries.infer_ata_chapter(spark, small_dir).collect() if row.ata_key
+        row.predicted_key == row.ata_key
+        for row in predictions.infer_ata_chapter(spark, small_dir).collect()
+        if row.ata_key
     ]
     assert sum(hits) / len(hits) >= 0.85
 
 
 def test_chargeable_events_rank_above_the_others(spark, small_dir, ask):
-    odds = {row.event_id: row.probability for row in queries.predict_chargeable(spark, small_dir).collect()}
+    odds = {row.event_id: row.probability for row in predictions.predict_chargeable(spark, small_dir).collect()}
     reviewed = ask(
         f"SELECT event_id, chargeable FROM downtime_events WHERE {sqltext.non_blank('issue_status')} IS NOT NULL"
     )
@@ -62,7 +64,7 @@ def test_chargeable_events_rank_above_the_others(spark, small_dir, ask):
 
 
 def test_predicted_hours_beat_the_median(spark, small_dir, ask):
-    predicted = dict(queries.predict_downtime_hours(spark, small_dir).collect())
+    predicted = dict(predictions.predict_downtime_hours(spark, small_dir).collect())
     timed = "FROM downtime_events WHERE downtime_hours > 0 AND reference_month"
     ((median,),) = ask(f"SELECT median(downtime_hours) {timed} < '{CUTOFF}'")
     actual = ask(f"SELECT event_id, downtime_hours {timed} >= '{CUTOFF}'")
@@ -114,7 +116,7 @@ def test_similar_events_against_all_pairs(spark, small_dir, ask):
         return len(words[one] & words[other]) / len(words[one] | words[other])
 
     findable = {one for one in words.keys() - coded if any(similarity(one, other) >= 0.7 for other in coded)}
-    found = queries.similar_coded_events(spark, small_dir).collect()
+    found = narratives.similar_coded_events(spark, small_dir).collect()
     assert all(
         one in findable and other in coded and 0.7 <= value == similarity(one, other) for one, other, value in found
     )
@@ -169,20 +171,20 @@ def test_distinct_counts_lie_within_five_percent(spark, small_dir, ask):
 
 
 def test_every_label_is_learned_however_rare(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(learning, "HASH_SLOTS", 64)
+    monkeypatch.setattr(predictions, "HASH_SLOTS", 64)
     answer = (F.col("id") % 2_500).cast("string")
     common = spark.range(5_000).select(F.lit(["pump"]).alias("tokens"), answer.alias("answer"))
     rare = spark.createDataFrame([(["valve"], "rarest")], common.schema)
-    assert learning.train_classifier(common.union(rare), str(tmp_path / "model"))
-    assert learning.score(rare, str(tmp_path / "model")).first().predicted_answer == "rarest"
+    assert predictions.train_classifier(common.union(rare), str(tmp_path / "model"))
+    assert predictions.score(rare, str(tmp_path / "model")).first().predicted_answer == "rarest"
 
 
 def test_the_regression_is_fitted_to_convergence(spark, tmp_path):
     rng = random.Random(0)
     rows = [([str(token) for token in range(size)], rng.gauss(size % 7 * 40, 1)) for size in range(1, 40)]
     examples = spark.createDataFrame(rows, "tokens array<string>, answer double").coalesce(1)
-    learning.train_regression(examples, str(tmp_path / "model"))
-    scored = learning.score(examples, str(tmp_path / "model"))
+    predictions.train_regression(examples, str(tmp_path / "model"))
+    scored = predictions.score(examples, str(tmp_path / "model"))
     solved = LinearRegression(labelCol="answer", predictionCol="exact", regParam=0.3, maxIter=10_000).fit(scored)
     assert all(row.prediction == pytest.approx(row.exact, abs=0.5) for row in solved.transform(scored).collect())
 

@@ -123,7 +123,7 @@ def test_insert_unique_takes_the_first_row_of_each_new_key(spark):
     rows = [("old", None, "f", 1), ("new", None, "g", 1), ("new", None, "f", 9), ("old", "x", "f", 2)]
     arrivals = spark.createDataFrame(rows, "k string, t string, f string, n int")
     flagged = changes.insert_unique(stored, arrivals, ["k", "t"], ["f", "n"])
-    assert rows_of(flagged.where("is_new"), "f", "n") == [("f", 2), ("f", 9)]
+    assert rows_of(flagged.where(F.col("is_new")), "f", "n") == [("f", 2), ("f", 9)]
     assert flagged.count() == 4
 
 

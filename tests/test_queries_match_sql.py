@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql
 
 
 def statement_for(query):
-    module = query.__module__.replace(".queries", ".sql")
+    module = query.__module__.rpartition(".")[0] + ".sql"
     return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from groundtime.plans import apply, export
-from groundtime.plans.queries import batched_change_sink
+from groundtime.plans.apply import batched_change_sink
 from groundtime.plans.sql import APPLY_REVIEW
 from groundtime.review.sync import ENTITIES
 from groundtime.review.uploads import MalformedSheetError, read_csv_uploads, read_workbook_uploads
@@ -86,11 +86,12 @@ def test_applying_a_sheet_once_and_then_again(spark, clean_tables):
         *(("removal", "deleted", "e1", name) for name in ("P2", "P3")),
         *(("removal", "inserted", "e1", name) for name in ("P8", "P9")),
     }
-    assert rows_of(store.read("downtime_events").where("event_id = 'e1'"), "jira", "chargeable") == [(" 007", False)]
+    patched = store.read("downtime_events").where(F.col("event_id") == "e1")
+    assert rows_of(patched, "jira", "chargeable") == [(" 007", False)]
     linked = store.read("event_root_codes").join(store.read("root_codes"), "root_code_id")
     supplied = linked.select("ata_chapter", "supplier.supplier_id").join(store.read("suppliers"), "supplier_id")
     assert rows_of(supplied, "ata_chapter", "name") == [("05", "BOLTS")]
-    assert rows_of(store.read("review_outcomes").where("row_no > 3"), "row_no", "success", "errors") == [
+    assert rows_of(store.read("review_outcomes").where(F.col("row_no") > 3), "row_no", "success", "errors") == [
         (4, True, []),
         (5, True, ["INVALID_DATE:start_date"]),
         (6, False, ["UNKNOWN_ID"]),
@@ -167,9 +168,10 @@ def test_change_batches_are_full_sparse_and_not_repeated(spark, clean_tables, tm
     batches = apply.write_change_batches(store, sheet, batch_size=3)
 
     assert store.read("change_batches").count() == batches.distinct().count() == 15
-    assert rows_of(batches.where("entity = 'fail_code'").groupBy("batch").count()) == [(0, 3), (1, 3), (2, 1)]
-    assert rows_of(batches.where("action = 'deleted'"), "record") == [('{"link_id":"e3D"}',)]
-    inserted = [json.loads(row.record) for row in batches.where("action = 'inserted'").collect()]
+    fail_codes = batches.where(F.col("entity") == "fail_code")
+    assert rows_of(fail_codes.groupBy("batch").count()) == [(0, 3), (1, 3), (2, 1)]
+    assert rows_of(batches.where(F.col("action") == "deleted"), "record") == [('{"link_id":"e3D"}',)]
+    inserted = [json.loads(row.record) for row in batches.where(F.col("action") == "inserted").collect()]
     linked = {record["fail_code_id"] for record in inserted if "link_id" in record}
     assert linked == {record["fail_code_id"] for record in inserted if "name" in record}
 

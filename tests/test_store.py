@@ -14,7 +14,7 @@ from groundtime.runtime.scratch import checkpoint_root, materialize, materialize
 from groundtime.runtime.session import tuned
 from groundtime.schemas import SCHEMAS
 from groundtime.sources.store import OvertakenError, Store
-from groundtime.sources.tables import read_source, read_table
+from groundtime.sources.tables import read_source, tables_in
 from tests.builders import MARCH, event, table, upload, write_tables
 from tests.compare import assert_same_rows, rows_of
 
@@ -88,7 +88,7 @@ def test_defaults_never_override_what_a_session_has_set(spark):
 def test_reading_tables_leaves_the_settings_of_a_session_alone(spark, tmp_path):
     own = spark.newSession()
     before = own.conf.getAll
-    read_table(own, write_tables(tmp_path), "aircraft")
+    tables_in(own, write_tables(tmp_path))("aircraft")
     Store(own, str(tmp_path / "store"), str(tmp_path)).read("aircraft")
     assert own.conf.getAll == before
 

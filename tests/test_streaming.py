@@ -1,6 +1,7 @@
 """Streams fed in waves, with a restart after each, end like one batch run."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from groundtime.feeds.airlines import AMBRA
 from groundtime.plans.ingest import loaded_rows
+from groundtime.schemas import SCHEMAS
 from groundtime.sources.ledgers import open_rejects
 from groundtime.sources.store import Store
-from groundtime.sources.tables import read_table, stream_table
+from groundtime.sources.tables import stream_table, tables_in
 from groundtime.streaming import maintain, runner, sql
 from groundtime.streaming.ingest import ingest_deliveries, watch_folder
 from tests import scenario
@@ -83,7 +85,7 @@ def test_a_batch_that_another_job_overtakes_is_redone_on_top_of_it(spark, tmp_pa
 
 def test_deliveries_in_waves_load_each_event_once_and_keep_all_rejects(spark, tmp_path):
     tables = scenario.write_scenario(tmp_path / "tables")
-    inputs = (lambda: read_table(spark, tables, "sheet_rows"), lambda: read_table(spark, tables, "interruptions"))
+    inputs = [partial(tables_in(spark, tables), name) for name in ("sheet_rows", "interruptions")]
     for number, wave in enumerate([WAVES[0], (RESENT, RESENT, *WAVES[1])]):
         write_table(tmp_path / "drop_files.parquet" / f"{number}.parquet", "drop_files", delivered(*wave))
         store = Store(spark, str(tmp_path / "store"), tables)
@@ -103,7 +105,7 @@ def test_a_watched_folder_is_read_once_across_restarts(spark, tmp_path):
     for wave in WAVES:
         scenario.write_drop_zone(root, *wave)
         store = Store(spark, str(tmp_path / "store"), tables)
-        job = watch_folder(store, str(root), lambda: read_table(spark, tables, "interruptions"), RULES, interval=None)
+        job = watch_folder(store, str(root), partial(tables_in(spark, tables), "interruptions"), RULES, interval=None)
         job.awaitTermination()
 
     assert rows_of(store.read("ingest_outcomes"), "source_file", "row_no", "outcome") == sorted(scenario.OUTCOMES)
@@ -114,7 +116,8 @@ def test_a_watched_folder_is_read_once_across_restarts(spark, tmp_path):
 def test_finished_files_are_archived_when_asked(spark, tmp_path, settings):
     settings({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
     tables, root, archive = scenario.write_scenario(tmp_path / "tables"), tmp_path / "zone", tmp_path / "archive"
-    store, interruptions = Store(spark, str(tmp_path / "store"), tables), read_table(spark, tables, "interruptions")
+    store = Store(spark, str(tmp_path / "store"), tables)
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{tables}/interruptions.parquet")
     for path in (RESENT, OLD_RETRIED):
         scenario.write_drop_zone(root, path)
         watch_folder(store, str(root), lambda: interruptions, RULES, None, str(archive)).awaitTermination()
@@ -124,7 +127,8 @@ def test_finished_files_are_archived_when_asked(spark, tmp_path, settings):
 
 def test_waves_in_hidden_folders_load_and_a_reject_is_retried_only_when_asked(spark, tmp_path):
     tables, root = scenario.write_scenario(tmp_path / "tables"), tmp_path / "zone"
-    store, interruptions = Store(spark, str(tmp_path / "store"), tables), read_table(spark, tables, "interruptions")
+    store = Store(spark, str(tmp_path / "store"), tables)
+    interruptions = spark.read.schema(SCHEMAS["interruptions"]).parquet(f"{tables}/interruptions.parquet")
 
     def loaded_after_a_batch(**options):
         watch_folder(store, str(root), lambda: interruptions, RULES, interval=None, **options).awaitTermination()

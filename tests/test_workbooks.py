@@ -14,8 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from groundtime.plans.export import overlong_cells
-from groundtime.plans.queries import export_review_workbooks
+from groundtime.plans.export import export_review_workbooks, overlong_cells
 from groundtime.sources.dropzone import list_files
 from groundtime.sources.queries import workbook_scan
 from groundtime.sources.tables import tables_in
@@ -120,7 +119,8 @@ def test_written_workbooks_read_back_exactly_in_the_fewest_files(spark, tmp_path
 
     assert rows_of(files.groupBy("g").count()) == [("", 3), ("A/B", 3), (None, 3)]
     assert sorted(path.name for path in folder.iterdir()) == sorted(row.source_file for row in files.collect())
-    read = read_workbooks(str(folder), files.where("g = 'A/B'")).sheet_rows.orderBy("source_file", "row_no").collect()
+    group = files.where(F.col("g") == "A/B")
+    read = read_workbooks(str(folder), group).sheet_rows.orderBy("source_file", "row_no").collect()
     assert [row.cells for row in read if row.row_no == 1] == [["n", "t", "d", "f"]] * 3
     lines = [row.cells for row in read if row.row_no > 1]
     assert [[n, t, d[:10], f] for n, t, d, f in lines] == [list(map(str, row[1:])) for row in rows[: len(texts)]]
