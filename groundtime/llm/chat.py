@@ -183,12 +183,22 @@ def format_conversations(
     )
 
 
+@lru_cache(maxsize=1)
+def token_decoder(definition: str) -> Callable[[list[int]], str]:
+    """Decodes ids, control tokens included. For a byte-level tokenizer that is just joining their bytes."""
+    tokenizer = _tokenizer(definition)
+    if not is_plain_byte_level(tokenizer):
+        return partial(tokenizer.decode, skip_special_tokens=False)
+    spellings = token_bytes(tokenizer)
+    return lambda ids: b"".join([spellings[token] for token in ids]).decode(errors="replace")
+
+
 def _read_back(texts: pa.Array, ids: pa.Array, masks: pa.Array, divided: pa.Array, definition: Broadcast) -> pa.Array:
     """What the ids of each example say, and what its mask teaches. ``texts`` only bounds how many come at once.
 
     A whole conversation gives the digests of both right away. A part gives the bytes, to be digested in order.
     """
-    decode = partial(_tokenizer(definition.value).decode, skip_special_tokens=False)
+    decode = token_decoder(definition.value)
     decoded = []
     for own_ids, own_mask, is_part in zip(ids, masks, divided.to_pylist()):
         tokens, mask = own_ids.values.to_numpy().tolist(), own_mask.values.to_numpy(zero_copy_only=False)

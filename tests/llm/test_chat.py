@@ -11,7 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, processors
 
-from groundtime.llm.chat import END, SEPARATOR, START, audit_examples, format_conversations, offset_encoder
+from groundtime.llm.chat import (
+    END,
+    SEPARATOR,
+    START,
+    audit_examples,
+    format_conversations,
+    offset_encoder,
+    token_decoder,
+)
 from tests.llm.corpus import bag, prose
 
 
@@ -89,6 +97,12 @@ def test_summed_offsets_equal_those_that_the_tokenizer_tracks(tokenizer):
         assert (ids.tolist(), list(zip(starts, ends))) == (expected.ids, expected.offsets)
 
 
+def test_joined_bytes_equal_what_the_tokenizer_decodes(tokenizer):
+    ids = list(range(tokenizer.get_vocab_size()))
+    random.Random(3).shuffle(ids)
+    assert token_decoder(tokenizer.to_str())(ids) == tokenizer.decode(ids, skip_special_tokens=False)
+
+
 def test_a_tokenizer_that_drops_white_space_is_masked_by_its_own_offsets(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = [(1, 0, "user", "Why?"), (1, 1, "assistant", "  Just   BECAUSE \n"), (1, 2, "assistant", " ")]
