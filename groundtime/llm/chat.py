@@ -239,7 +239,10 @@ def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     Only the token ids and the mask are decoded, so equal digests from the source rows prove that nothing was lost.
     ``turns_sha256`` covers role, line break, text and line break of each turn. Examples are decoded where they lie.
     Only digests are shuffled, and the text of divided conversations, because SHA-256 must read it in order.
+    Written examples do not say whether they are ``divided``, so each of them is taken as a part.
     """
+    if "divided" not in examples.columns:
+        examples = examples.withColumn("divided", F.lit(True))
     spark = examples.sparkSession
     definition = spark.sparkContext.broadcast(_chat_definition(tokenizer_path))
     read_back = text_udf(spark, partial(_read_back, definition=definition), from_arrow_schema(_DECODED))
@@ -266,4 +269,4 @@ def write_examples(spark: SparkSession, data_dir: str, output: str, tokenizer_di
     """Write all conversations as examples that also teach the model to end its turn."""
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    format_conversations(turns, tokenizer_path, learn_end=True).write.parquet(output)
+    format_conversations(turns, tokenizer_path, learn_end=True).drop("divided").write.parquet(output)

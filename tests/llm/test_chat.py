@@ -111,5 +111,11 @@ def test_a_tokenizer_that_drops_white_space_is_masked_by_its_own_offsets(spark):
     assert list(compress(example.token_ids, example.loss_mask)) == expected
 
 
+def test_examples_are_audited_as_they_are_written(spark, bpe_path):
+    rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Héllo"), (2, 0, "assistant", None)]
+    written = format_conversations(table(spark, rows), bpe_path, learn_end=True).drop("divided")
+    assert bag(row[:5] for row in audit_examples(written, bpe_path).collect()) == bag(digests_of(rows))
+
+
 def test_no_conversations(spark, bpe_path):
     assert audit_examples(format_conversations(table(spark, []), bpe_path), bpe_path).collect() == []
