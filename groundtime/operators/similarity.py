@@ -1,7 +1,6 @@
 """Finding, for each of many token sets, one similar set among many others."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from groundtime.operators.joins import lookup
+from groundtime.operators.joins import lookup, pair_up
 from groundtime.operators.ordered import keep_first
 from groundtime.runtime.scratch import materialize
 from groundtime.runtime.workers import ship_package
@@ -17,8 +16,8 @@ from groundtime.runtime.workers import ship_package
 # With these, two sets of Jaccard similarity 0.7 share a MinHash band with probability 0.997.
 BANDS = 48
 HASHES_PER_BAND = 6
-# A bucket with several members is split by further hashes, taken from the following bands.
-_DEPTHS = (HASHES_PER_BAND, 8, 12, 24, 96)
+# Every bound is loosened by this, so that rounding cannot drop a pair that lies exactly on the threshold.
+_SLACK = 1e-9
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -26,11 +25,8 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))
 
 
-def _with_sketches(batches: Iterator[pa.RecordBatch], depths: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """Add each set's MinHash ``bands``, and a 128-bit ``parity`` map in which every token flips one bit.
-
-    A band has a key for each of ``depths``, which says on how many hashes two sets with that key agree.
-    """
+def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the keys of each set's MinHash ``bands``."""
     random = np.random.default_rng(0)
     multipliers, offsets = random.integers(1 << 64, size=(2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
     for batch in batches:
@@ -38,51 +34,76 @@ def _with_sketches(batches: Iterator[pa.RecordBatch], depths: Sequence[int]) ->
         starts = np.cumsum(sizes) - sizes
         tokens = batch["tokens"].flatten().to_numpy().view(np.uint64)
         minima = [np.minimum.reduceat(tokens * factor + offset, starts) for factor, offset in zip(multipliers, offsets)]
-        sums = np.cumsum(np.column_stack([np.zeros_like(minima[0]), *minima, *minima[: max(depths)]]), axis=1)
-        firsts = np.repeat(np.arange(BANDS) * HASHES_PER_BAND, len(depths))
-        bands = sums[:, firsts + np.tile(depths, BANDS)] - sums[:, firsts]
-        bits, in_upper_half = np.uint64(1) << (tokens % 64), tokens % 128 >= 64
-        parity = np.bitwise_xor.reduceat(np.column_stack([bits * in_upper_half, bits * ~in_upper_half]), starts)
-        yield batch.append_column("bands", _as_lists(bands)).append_column("parity", _as_lists(parity))
-
-
-def _buckets(sets: DataFrame, role: str, depths: Sequence[int] = _DEPTHS[:1]) -> DataFrame:
-    """A row for each set and band, with the ``path`` of its ever finer buckets there."""
-    schema = StructType([*sets.schema]).add("bands", ArrayType(LongType())).add("parity", ArrayType(LongType()))
-    firsts = F.sequence(F.lit(1), F.lit(BANDS * len(depths)), F.lit(len(depths)))
-    paths = F.transform(firsts, lambda first: F.slice("bands", first, len(depths)))
+        bands = np.column_stack(minima).reshape(-1, BANDS, HASHES_PER_BAND).sum(axis=2)
+        yield batch.append_column("bands", _as_lists(bands))
+
+
+def _parity(tokens: str) -> Column:
+    """A map of 128 bits, as two longs, in which every token flips one bit."""
+
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, 64).cast("int")))
+
+    upper = F.filter(tokens, lambda token: F.pmod(token, 128) >= 64)
+    lower = F.filter(tokens, lambda token: F.pmod(token, 128) < 64)
+    return F.array(*(F.aggregate(half, F.lit(0).cast("long"), flip) for half in (upper, lower)))
+
+
+def _buckets(sets: DataFrame, role: str) -> DataFrame:
+    """A row for each set and band, with its ``bucket`` there."""
+    sets = sets.withColumn("parity", _parity("tokens"))
+    schema = StructType([*sets.schema]).add("bands", ArrayType(LongType()))
     ship_package(sets.sparkSession)
-    return sets.mapInArrow(partial(_with_sketches, depths=depths), schema).select(
+    return sets.mapInArrow(_with_bands, schema).select(
         F.col("id").alias(role),
         F.array_size("tokens").alias(f"{role}_size"),
         F.col("parity").alias(f"{role}_parity"),
-        F.explode(paths).alias("path"),
+        F.explode("bands").alias("bucket"),
     )
 
 
-def bucket_mates(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each probe with all targets in its buckets, once crowded buckets are split until they no longer are.
+def prefix_mates(probes: DataFrame, targets: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Pairs of a probe and a target, among them every pair whose Jaccard similarity reaches ``threshold``.
 
-    Every target stays in one bucket of each band, and shares it only with sets that are all but identical.
+    With all sets ordered from their rarest token on, two similar sets share a token within a short prefix of each.
+    They cannot have more in common than either has ``left`` from the first shared token on, which bounds both their
+    sizes and that token's positions. Targets that agree in token, size and position form a shelf, and the bound is
+    tested once for a whole shelf, so a crowd that shares too little stock wording is never paired.
     """
-    root = F.col("path")[0]
-    visits = materialize(_buckets(probes, "probe", _DEPTHS).withColumn("root", root))
-    members = _buckets(targets, "partner", _DEPTHS).withColumn("root", root).join(visits, "root", "left_semi")
-    places = materialize(members.select("*", F.posexplode("path").alias("depth", "bucket")).drop("path"))
-    crowded = places.where(F.col("depth") < len(_DEPTHS) - 1).groupBy("bucket").count().where(F.col("count") > 1)
-    leaves = keep_first(lookup(places, crowded, ["bucket"], "left_anti"), ["root", "partner"], ["depth"])
-    return visits.withColumn("bucket", F.explode("path")).drop("path", "root").join(leaves, "bucket")
+    sets = probes.withColumn("is_target", F.lit(False)).unionByName(targets.withColumn("is_target", F.lit(True)))
+    uses = sets.select("id", "is_target", F.explode("tokens").alias("token"))
+    size = F.col("size")
+    prefix = F.slice("tokens", 1, (size - F.ceil(size * (threshold - _SLACK)) + 1).cast("int"))
+    prefixes = materialize(
+        lookup(uses, uses.groupBy("token").count(), ["token"], "inner")
+        .groupBy("id", "is_target")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
+        .withColumns({"size": F.array_size("tokens"), "parity": _parity("tokens")})
+        .select("id", "is_target", "size", "parity", F.posexplode(prefix).alias("position", "token"))
+        .select("is_target", "token", "id", "size", "parity", (size - F.col("position")).alias("left"))
+    )
+    own = prefixes.where(~F.col("is_target")).drop("is_target")
+    own = own.toDF("token", "probe", "probe_size", "probe_parity", "probe_left")
+    theirs = prefixes.where(F.col("is_target")).drop("is_target")
+    theirs = theirs.toDF("token", "partner", "partner_size", "partner_parity", "partner_left")
+
+    shelf = ["token", "partner_size", "partner_left"]
+    needed = (F.col("probe_size") + F.col("partner_size")) * (threshold / (1 + threshold) - _SLACK)
+    visits = materialize(
+        pair_up(own, theirs.select(shelf).distinct(), ["token"]).where(F.least("probe_left", "partner_left") >= needed)
+    )
+    return pair_up(visits, theirs, shelf)
 
 
 def _could_reach(threshold: float) -> Column:
     """An exact bound: two sets differ in at least as many tokens as their parity maps do in bits."""
     upper, lower = (F.bit_count(F.get("probe_parity", n).bitwiseXOR(F.get("partner_parity", n))) for n in (0, 1))
     sizes = F.col("probe_size") + F.col("partner_size")
-    return upper + lower <= sizes * ((1 - threshold) / (1 + threshold) + 1e-9)
+    return upper + lower <= sizes * ((1 - threshold) / (1 + threshold) + _SLACK)
 
 
 def _best_partners(neighbours: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Each probe's most similar partner, if it is similar enough. The bound is tested inside the bucket join."""
+    """Each probe's most similar partner, if it is similar enough. The bound is tested inside the pairing join."""
     pairs = neighbours.where(_could_reach(threshold)).select("probe", "partner").distinct()
     tokens = sets.select("id", "tokens")
     shared = F.array_size(F.array_intersect("own", "theirs"))
@@ -98,12 +119,12 @@ def _best_partners(neighbours: DataFrame, sets: DataFrame, threshold: float) ->
 def similar_partners(rows: DataFrame, threshold: float = 0.7) -> DataFrame:
     """For rows ``(id, tokens, is_target)``: a target as ``partner`` for each other row that resembles one.
 
-    ``similarity`` is the exact Jaccard similarity, never below ``threshold``. Candidates come from MinHash
-    bands, which are sized for thresholds from 0.7 and miss a few borderline pairs in a thousand.
+    ``similarity`` is the exact Jaccard similarity, never below ``threshold``. Every row that has such a
+    target gets one, though not always the most similar.
 
     Copies of a set are searched once. Since any partner will do, a set first tries one member of each
-    of its buckets, which settles nearly all sets in crowded buckets. Only those still without a partner
-    go on to their ``bucket_mates``, and a pair leaves the join only if its sketches allow a match.
+    of its MinHash buckets, which settles nearly all sets in crowded buckets. All those still without a
+    partner go on to their ``prefix_mates``, which miss none.
     """
     as_set = F.sort_array(F.array_distinct(F.transform("tokens", lambda token: F.xxhash64(token))))
     rows = materialize(rows.withColumn("tokens", as_set)).where(F.array_size("tokens") > 0)
@@ -112,14 +133,13 @@ def similar_partners(rows: DataFrame, threshold: float = 0.7) -> DataFrame:
     sets = materialize(distinct.drop("hash"))
     probes, targets = sets.where(~F.col("is_target")), sets.where(F.col("is_target"))
 
-    bucket = F.col("path")[0]
-    members = _buckets(targets, "partner").withColumn("bucket", bucket).drop("path")
+    members = _buckets(targets, "partner")
     delegates = keep_first(members, ["bucket"], [F.xxhash64("bucket", "partner")])
-    first_tries = lookup(_buckets(probes, "probe").withColumn("bucket", bucket), delegates, ["bucket"], "inner")
+    first_tries = lookup(_buckets(probes, "probe"), delegates, ["bucket"], "inner")
     settled = materialize(_best_partners(first_tries, sets, threshold))
 
     unsettled = probes.join(settled.withColumnRenamed("probe", "id"), "id", "left_anti")
-    found = settled.unionByName(_best_partners(bucket_mates(unsettled, targets), sets, threshold))
+    found = settled.unionByName(_best_partners(prefix_mates(unsettled, targets, threshold), sets, threshold))
 
     per_set = found.join(probes.select(F.col("id").alias("probe"), "tokens"), "probe")
     return lookup(rows.where(~F.col("is_target")), per_set, ["tokens"], "inner").select("id", "partner", "similarity")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from groundtime import sqltext
 from groundtime.models import narratives, predictions
-from groundtime.operators.similarity import bucket_mates
+from groundtime.operators.similarity import prefix_mates
 from groundtime.reports.downtime import affected_aircraft_estimate, downtime_percentiles
 from tests.builders import MARCH, event, table
 from tests.compare import connect, rows_of
@@ -120,7 +120,7 @@ def test_similar_events_against_all_pairs(spark, small_dir, ask):
     assert all(
         one in findable and other in coded and 0.7 <= value == similarity(one, other) for one, other, value in found
     )
-    assert len(found) == len({row.event_id for row in found}) >= 0.97 * len(findable)
+    assert len(found) == len({row.event_id for row in found}) == len(findable)
 
 
 def test_themes_are_component_names_not_stock_wording(spark):
@@ -201,6 +201,6 @@ def test_the_candidates_of_unmatched_sets_grow_with_their_number_not_its_square(
         # Every set has 16 stock tokens and 4 of its own, which is just too few in common.
         tokens = F.array(*(F.xxhash64(F.lit(n), F.col("id") * (n // 16)) for n in range(20)))
         sets = spark.range(count).withColumn("tokens", tokens)
-        return bucket_mates(sets.where(F.col("id") % 2 == 0), sets.where(F.col("id") % 2 == 1)).count()
+        return prefix_mates(sets.where(F.col("id") % 2 == 0), sets.where(F.col("id") % 2 == 1)).count()
 
-    assert candidates(4_000) < 20 * candidates(400)
+    assert candidates(4_000) == candidates(400) == 0

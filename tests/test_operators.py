@@ -115,7 +115,26 @@ def test_similar_partners_against_all_pairs(spark):
 
     findable = {n for n in sets if n % 3 and any(similarity(n, m) >= 0.7 for m in sets if m % 3 == 0)}
     assert all(n in findable and m % 3 == 0 and 0.7 <= value == similarity(n, m) for n, m, value in found)
-    assert len(found) == len({row.id for row in found}) >= 0.98 * len(findable)
+    assert len(found) == len({row.id for row in found}) == len(findable)
+
+
+def test_no_borderline_partner_is_lost_in_a_crowd_with_stock_wording(spark):
+    dice = random.Random(4)
+    stock, details = {f"stock {n}" for n in range(14)}, [f"detail {n}" for n in range(3_000)]
+    targets = {n: stock | set(dice.sample(details, 10 + n % 2)) for n in range(2_000)}
+    # Each probe has 21 tokens of one target, for a similarity of 0.70 to 0.75, or of just under 0.70.
+    probes = {
+        2_000 + n: stock | {*sorted(targets[n] - stock)[:7], *(f"own {n} {k}" for k in range(4 + n % 3))}
+        for n in range(300)
+    }
+    rows = [(n, sorted(tokens), n in targets) for n, tokens in (targets | probes).items()]
+    found = similar_partners(spark.createDataFrame(rows, "id long, tokens array<string>, is_target boolean")).collect()
+
+    pairs = product(probes.items(), targets.items())
+    scored = ((n, m, len(own & theirs) / len(own | theirs)) for (n, own), (m, theirs) in pairs)
+    expected = [pair for pair in scored if pair[2] >= 0.7]
+    assert len(found) == len(expected) == 250
+    assert_same_rows(found, expected)
 
 
 def test_insert_unique_takes_the_first_row_of_each_new_key(spark):
