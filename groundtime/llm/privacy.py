@@ -11,10 +11,8 @@ Such a word is generalised to its first letters if those do not disclose the ent
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -99,20 +97,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _contexts(texts: pa.Array, spans: pa.Array, context_words: int) -> pa.Array:
-    """For each text, its entities with the terms that stand within ``context_words`` of any of their mentions."""
-    contexts = []
-    for text, mentions in zip(texts.to_pylist(), spans.to_pylist()):
-        words = list(_WORD.finditer(text))
-        nearby = defaultdict(set)
-        for mention in mentions:
-            kind, start, end = mention.values()
-            value = _digits(text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-            before, after = bisect_right(words, start, key=re.Match.end), bisect_left(words, end, key=re.Match.start)
-            around = words[max(before - context_words, 0) : before] + words[after : after + context_words]
-            nearby[f"{kind}:{value}"].update(word[0] for word in around)
-        contexts.append([(entity, sorted(_terms(found))) for entity, found in nearby.items()])
-    return pa.array(contexts, pa.list_(pa.struct({"entity": pa.string(), "terms": pa.list_(pa.string())})))
+def _entities(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The distinct entities of each text, as their kind and a value that is the same however it is written."""
+    entities = []
+    for text, identifiers in zip(texts.to_pylist(), spans.to_pylist()):
+        written = ((span["kind"], text[span["start"] : span["end"]].lower()) for span in identifiers)
+        entities.append(list({(kind, _digits(raw) if kind in ("card", "phone") else raw) for kind, raw in written}))
+    return pa.array(entities, pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()})))
+
+
+def _document_terms(texts: pa.Array) -> pa.Array:
+    """The distinct terms of each whole text."""
+    return pa.array([list(_terms(_WORD.findall(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
 
 
 def _rewrite(texts: pa.Array, spans: pa.Array, disclosing: pa.Array) -> pa.Array:
@@ -121,9 +117,13 @@ def _rewrite(texts: pa.Array, spans: pa.Array, disclosing: pa.Array) -> pa.Array
     for text, identifiers, terms in zip(texts.to_pylist(), spans.to_pylist(), disclosing.to_pylist()):
         risky = set(terms or ())
         edits = [(span["start"], span["end"], span["kind"], f"[{span['kind'].upper()}]") for span in identifiers]
+        labels = {start: label for start, _, _, label in edits}
         for word in _WORD.finditer(text) if risky else ():
             if (term := word[0].lower()) in risky:
-                edits.append((*word.span(), TERM, "[REDACTED]" if _generalised(term) in risky else _generalised(term)))
+                stand_in = "[REDACTED]" if _generalised(term) in risky else _generalised(term)
+                # A word that runs into an identifier takes its label, as its first letters could be part of it.
+                stand_in = next((labels[place] for place in range(*word.span()) if place in labels), stand_in)
+                edits.append((*word.span(), TERM, stand_in))
 
         found, parts, done = [tuple(span.values()) for span in identifiers], [], 0
         for start, end, kind, replacement in sorted(edits, key=lambda edit: (edit[0], -edit[1])):
@@ -135,53 +135,61 @@ def _rewrite(texts: pa.Array, spans: pa.Array, disclosing: pa.Array) -> pa.Array
     return pa.array(rewritten, pa.struct({"text": pa.string(), "spans": _SPANS}))
 
 
-def _disclosing_terms(
-    docs: DataFrame, marked: DataFrame, disclosure: float, min_support: int, context_words: int
-) -> DataFrame:
-    """For each ``number`` of a marked document, the ``terms`` near its entities that disclose one of them."""
-    contexts = text_udf(
-        docs.sparkSession,
-        partial(_contexts, context_words=context_words),
-        "array<struct<entity string, terms array<string>>>",
-    )
+def _disclosing_terms(docs: DataFrame, marked: DataFrame, disclosure: float, min_support: int) -> DataFrame:
+    """For each ``number`` of a marked document, those of its ``terms`` that disclose one of its entities."""
+    spark = docs.sparkSession
+    information = F.log(docs.count() / F.col("n_entity"))
+
+    def discloses(n_both: Column) -> Column:
+        mutual_information = information + F.log(n_both / F.col("n_term"))
+        return (mutual_information > 0) & (mutual_information >= disclosure * information)
+
+    entities_in = text_udf(spark, _entities, "array<struct<kind string, value string>>")
     mentions = materialize(
-        marked.select("number", contexts("row.text", "spans").alias("contexts")).select("number", F.inline("contexts"))
+        marked.select("number", entities_in("row.text", "spans").alias("found")).select("number", F.inline("found"))
     )
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_support)
-    neighbours = lookup(mentions, entities, ["entity"], "inner").select(
-        "number", "entity", "n_entity", F.explode("terms").alias("term")
-    )
-    together = (
-        neighbours.groupBy("entity", "n_entity", "term")
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= min_support)
+    # Entities of one kind that stand in the same documents score alike, so they count as one. Otherwise a long list
+    # of addresses would pair each of them with each of its words.
+    entities = mentions.groupBy("kind", "value").agg(
+        F.count("*").alias("n_entity"), F.xxhash64("kind", F.bit_xor(F.xxhash64("number"))).alias("entity")
     )
+    mentioned = materialize(lookup(mentions, entities, ["kind", "value"], "inner").drop("value").distinct())
+
     frequencies = (
         docs.select(F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
         .mapInArrow(_count_terms, "term string, n long")
         .groupBy("term")
         .agg(F.sum("n").alias("n_term"))
     )
-
-    information = F.log(docs.count() / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    disclosing = lookup(together, frequencies, ["term"], "inner").where(
-        (mutual_information > 0) & (mutual_information >= disclosure * information)
+    # As n_both is at most n_entity, a term in more documents than this cannot disclose the entity.
+    most_documents = F.ceil(F.col("n_entity") * F.exp((1 - disclosure) * information))
+    terms_in = text_udf(spark, _document_terms, "array<string>")
+    uses = (
+        marked.join(mentioned.groupBy("number").agg(F.max(most_documents).alias("limit")), "number")
+        .select("number", "limit", terms_in("row.text").alias("terms"))
+        .select("number", "limit", F.explode("terms").alias("term"))
+    )
+    rare = materialize(
+        lookup(uses, frequencies, ["term"], "inner").where(F.col("n_term") <= F.col("limit")).drop("limit")
     )
+    candidates = rare.join(mentioned, "number").where(discloses(F.col("n_entity")))
+
+    together = candidates.groupBy("entity", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both"))
+    disclosing = together.where((F.col("n_both") >= min_support) & discloses(F.col("n_both")))
     return (
-        neighbours.join(disclosing.select("entity", "term"), ["entity", "term"], "left_semi")
+        lookup(candidates, disclosing.select("entity", "term"), ["entity", "term"], "left_semi")
         .groupBy("number")
         .agg(F.collect_set("term").alias("terms"))
     )
 
 
-def sanitise(docs: DataFrame, disclosure: float = 0.9, min_support: int = 2, context_words: int = 40) -> DataFrame:
+def sanitise(docs: DataFrame, disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
     """Each input ``row`` as a struct with its text sanitised, and the ``spans`` of the original that were replaced.
 
-    A term co-occurs with an entity in a document if it stands within ``context_words`` of a mention, and at least
-    ``min_support`` documents must show that before it counts as evidence. A disclosing term is then replaced
-    throughout those documents. Documents without an identifier are neither changed nor shuffled. Spans are listed
-    by kind, with ``term`` last, and then by start; those that overlap are masked as one.
+    A term co-occurs with an entity in every document that holds both, however far apart, and at least
+    ``min_support`` documents must show that before it counts as evidence. A disclosing term is replaced
+    throughout all documents that mention the entity. Documents without an identifier are neither changed nor
+    shuffled. Spans are listed by kind, with ``term`` last, and then by start; those that overlap are masked as one.
 
     A null text stays null and has no spans, and a long one is read whole. Every input row counts and gives one row,
     also with a null or repeated id. An empty table gives no rows. Other columns pass through, whatever their names.
@@ -190,7 +198,7 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_support: int = 2, con
     identifiers = text_udf(spark, find_identifiers, _SPANS_TYPE)
     searched = docs.select(F.struct("*").alias("row"), identifiers("text").alias("spans"))
     marked = materialize(searched.where(F.size("spans") > 0).withColumn("number", F.monotonically_increasing_id()))
-    terms = materialize(_disclosing_terms(docs, marked, disclosure, min_support, context_words))
+    terms = materialize(_disclosing_terms(docs, marked, disclosure, min_support))
 
     rewrite = text_udf(spark, _rewrite, f"text string, spans {_SPANS_TYPE}")
     changed = (

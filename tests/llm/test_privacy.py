@@ -70,6 +70,30 @@ def test_disclosing_words_are_generalised_or_removed(spark, as_if_large):
     assert all(found[number].row.text == text and not found[number].spans for number, text in rows[:200])
 
 
+def test_a_name_discloses_an_address_from_anywhere_in_their_documents(spark):
+    body = "please write to the office " * 20
+    letters = {
+        200: f"Zyxwell {body} zy@example.com",
+        201: f"Zyxwell {body} zy@example.com office",
+        202: "Vornholt v@example.org",
+        203: "Vornholt v@example.org office",
+        204: f"Vornholt {body} v@example.org",
+        205: "x4111111111111111",
+        206: "x4111111111111111 office",
+    }
+    docs = documents(spark, [*((number, body) for number in range(200)), *letters.items()])
+    masked = {row.doc_id: row.text for row in mask_personal_data(docs).collect() if row.text != body}
+    assert masked == {
+        200: f"[REDACTED] {body} [EMAIL]",
+        201: f"[REDACTED] {body} [EMAIL] office",
+        202: "[REDACTED] [EMAIL]",
+        203: "[REDACTED] [EMAIL] office",
+        204: f"[REDACTED] {body} [EMAIL]",
+        205: "[CARD]",
+        206: "[CARD] office",
+    }
+
+
 def test_odd_rows_pass_through_and_overlapping_identifiers_are_masked_as_one(spark, odd_rows, no_documents):
     private = [(None, "😀 +1 10.20.30.40 5, a@b.co"), (1, "4111 1111 1111 1111"), (1, "4111 1111 1111 1111")]
     docs = documents(spark, odd_rows + private)
