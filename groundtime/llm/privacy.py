@@ -8,12 +8,19 @@ content, both estimated from the number of documents in the whole corpus:
     log p(entity, term) / (p(entity) p(term))  >=  disclosure * -log p(entity)
 
 Such a word is generalised to its first letters if those do not disclose the entity too, and otherwise removed.
+
+Every rare word of a document meets its entities once, mostly by chance. So a single meeting is not counted as 1, but
+backs off to how often the term's other documents hold an entity of that kind, and to how much it looks like a name:
+
+    (other documents with the term and an entity of that kind + likeness to a name) / documents with the term
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +43,8 @@ _HINTS = {"email": "@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": "([0-
 TERM = "term"
 
 _WORD = re.compile(r"\w+")
+# The full stop after an initial or a title, as in "Dr. Lee", ends no sentence.
+_SENTENCE_BREAK = re.compile(r"[!?|\n]|(?<!\b[A-Z])(?<!\b(?:Mr|Ms|Mx|Dr))(?<!\bMrs)(?<!\bProf)\.")
 _STEM_LETTERS = 3
 _MOST_PENDING_TERMS = 300_000
 
@@ -106,9 +115,37 @@ def _entities(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(entities, pa.list_(pa.struct({"kind": pa.string(), "value": pa.string()})))
 
 
-def _document_terms(texts: pa.Array) -> pa.Array:
-    """The distinct terms of each whole text."""
-    return pa.array([list(_terms(_WORD.findall(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
+def _distances(words: list[re.Match], identifiers: list[dict]) -> list[float]:
+    """How many words lie from each word to the nearest identifier: 0 within one, and 1 beside it."""
+    places, inside = np.arange(len(words)), np.zeros(len(words), bool)
+    for span in identifiers:
+        first = bisect_right(words, span["start"], key=re.Match.end)
+        inside[first : bisect_left(words, span["end"], key=re.Match.start)] = True
+    previous = np.maximum.accumulate(np.where(inside, places, -np.inf))
+    following = np.minimum.accumulate(np.where(inside, places, np.inf)[::-1])[::-1]
+    return np.minimum(places - previous, following - places).tolist()
+
+
+def _document_terms(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The distinct terms of each whole text, each with its greatest ``likeness`` to a name there, from 0 to 1.
+
+    It is 1 for a part of an identifier and for a word with a capital inside a sentence. Where case says nothing, at
+    the start of a sentence or in a script without capitals, it falls with the distance from the nearest identifier.
+    """
+    described = []
+    for text, identifiers in zip(texts.to_pylist(), spans.to_pylist()):
+        words = list(_WORD.finditer(text))
+        terms = dict.fromkeys(_terms(word[0] for word in words), 0.0)
+        for before, word, distance in zip([None, *words], words, _distances(words, identifiers)):
+            initial = word[0][0]
+            if distance and (initial.islower() or not initial.isalpha()):
+                continue
+            proper = initial.isupper() and before and not _SENTENCE_BREAK.search(text, before.end(), word.start())
+            likeness = 1.0 if proper or not distance else 1 / distance
+            for term in _terms([word[0]]):
+                terms[term] = max(terms[term], likeness)
+        described.append(list(terms.items()))
+    return pa.array(described, pa.list_(pa.struct({"term": pa.string(), "likeness": pa.float64()})))
 
 
 def _rewrite(texts: pa.Array, spans: pa.Array, disclosing: pa.Array) -> pa.Array:
@@ -135,7 +172,7 @@ def _rewrite(texts: pa.Array, spans: pa.Array, disclosing: pa.Array) -> pa.Array
     return pa.array(rewritten, pa.struct({"text": pa.string(), "spans": _SPANS}))
 
 
-def _disclosing_terms(docs: DataFrame, marked: DataFrame, disclosure: float, min_support: int) -> DataFrame:
+def _disclosing_terms(docs: DataFrame, marked: DataFrame, disclosure: float) -> DataFrame:
     """For each ``number`` of a marked document, those of its ``terms`` that disclose one of its entities."""
     spark = docs.sparkSession
     information = F.log(docs.count() / F.col("n_entity"))
@@ -163,19 +200,24 @@ def _disclosing_terms(docs: DataFrame, marked: DataFrame, disclosure: float, min
     )
     # As n_both is at most n_entity, a term in more documents than this cannot disclose the entity.
     most_documents = F.ceil(F.col("n_entity") * F.exp((1 - disclosure) * information))
-    terms_in = text_udf(spark, _document_terms, "array<string>")
+    terms_in = text_udf(spark, _document_terms, "array<struct<term string, likeness double>>")
     uses = (
         marked.join(mentioned.groupBy("number").agg(F.max(most_documents).alias("limit")), "number")
-        .select("number", "limit", terms_in("row.text").alias("terms"))
-        .select("number", "limit", F.explode("terms").alias("term"))
+        .select("number", "limit", terms_in("row.text", "spans").alias("terms"))
+        .select("number", "limit", F.inline("terms"))
     )
     rare = materialize(
         lookup(uses, frequencies, ["term"], "inner").where(F.col("n_term") <= F.col("limit")).drop("limit")
     )
     candidates = rare.join(mentioned, "number").where(discloses(F.col("n_entity")))
 
-    together = candidates.groupBy("entity", "n_entity", "term", "n_term").agg(F.count("*").alias("n_both"))
-    disclosing = together.where((F.col("n_both") >= min_support) & discloses(F.col("n_both")))
+    together = candidates.groupBy("entity", "kind", "n_entity", "term", "n_term").agg(
+        F.count("*").alias("n_both"), F.max("likeness").alias("likeness")
+    )
+    with_kind = candidates.groupBy("kind", "term").agg(F.count_distinct("number").alias("n_kind"))
+    single_meeting = (F.col("n_kind") - 1 + F.col("likeness")) / F.col("n_term")
+    smoothed = F.when(F.col("n_both") == 1, single_meeting).otherwise(F.col("n_both"))
+    disclosing = lookup(together, with_kind, ["kind", "term"], "inner").where(discloses(smoothed))
     return (
         lookup(candidates, disclosing.select("entity", "term"), ["entity", "term"], "left_semi")
         .groupBy("number")
@@ -183,11 +225,11 @@ def _disclosing_terms(docs: DataFrame, marked: DataFrame, disclosure: float, min
     )
 
 
-def sanitise(docs: DataFrame, disclosure: float = 0.9, min_support: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     """Each input ``row`` as a struct with its text sanitised, and the ``spans`` of the original that were replaced.
 
-    A term co-occurs with an entity in every document that holds both, however far apart, and at least
-    ``min_support`` documents must show that before it counts as evidence. A disclosing term is replaced
+    A term co-occurs with an entity in every document that holds both, however far apart, and every entity is
+    scored, also one that a single document mentions. A disclosing term is replaced
     throughout all documents that mention the entity. Documents without an identifier are neither changed nor
     shuffled. Spans are listed by kind, with ``term`` last, and then by start; those that overlap are masked as one.
 
@@ -198,7 +240,7 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, min_support: int = 2) ->
     identifiers = text_udf(spark, find_identifiers, _SPANS_TYPE)
     searched = docs.select(F.struct("*").alias("row"), identifiers("text").alias("spans"))
     marked = materialize(searched.where(F.size("spans") > 0).withColumn("number", F.monotonically_increasing_id()))
-    terms = materialize(_disclosing_terms(docs, marked, disclosure, min_support))
+    terms = materialize(_disclosing_terms(docs, marked, disclosure))
 
     rewrite = text_udf(spark, _rewrite, f"text string, spans {_SPANS_TYPE}")
     changed = (

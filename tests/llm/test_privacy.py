@@ -59,13 +59,13 @@ def test_disclosing_words_are_generalised_or_removed(spark, as_if_large):
     rows += [
         (200, "Zyxwell in Marlowick: write to zy@example.com"),
         (201, "write to ZY@example.com or the ZYXWELL office in Marlowick. Once"),
-        # A single mention is no evidence, however rare the words around it are.
+        # The name occurs only beside this address.
         (202, "Quillfeather 10.0.0.1"),
     ]
     found = {row.row.doc_id: row for row in sanitise(documents(spark, rows)).collect()}
     assert found[200].row.text == "[REDACTED] in mar…: write to [EMAIL]"
     assert found[201].row.text == "write to [EMAIL] or the [REDACTED] office in mar…. Once"
-    assert found[202].row.text == "Quillfeather [IP]"
+    assert found[202].row.text == "[REDACTED] [IP]"
     assert [tuple(span) for span in found[200].spans] == [("email", 31, 45), ("term", 0, 7), ("term", 11, 20)]
     assert all(found[number].row.text == text and not found[number].spans for number, text in rows[:200])
 
@@ -94,6 +94,27 @@ def test_a_name_discloses_an_address_from_anywhere_in_their_documents(spark):
     }
 
 
+def test_an_entity_of_one_document_loses_its_names_but_not_its_ordinary_rare_words(spark):
+    body = "please write to the office in Marburg " * 20
+    letters = {
+        f"From Dr. Quillfeather: {body} q@example.com": f"From Dr. [REDACTED]: {body} [EMAIL]",
+        f"ask vornholt or {body} vornholt@example.com": f"ask [REDACTED] or {body} [EMAIL]",
+        f"Grudgingly ask. Hitherto {body} posthaste 10.0.0.1": f"Grudgingly ask. Hitherto {body} posthaste [IP]",
+        "山田太郎 10.0.0.2": "[REDACTED] [IP]",
+    }
+    plain = f"From Dr. Lee: ask or {body}"
+    docs = documents(spark, list(enumerate([*letters, *[plain] * 200])))
+    masked = [row.text for row in mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert masked == [*letters.values(), *[plain] * 200]
+
+
+def test_a_single_meeting_weighs_more_if_the_word_keeps_to_that_kind_of_entity(spark):
+    texts = ["zyxwell a@example.com", "zyxwell b@example.com", "posthaste c@example.com", "posthaste 10.0.0.1"]
+    docs = documents(spark, list(enumerate([*texts, *["office"] * 200])))
+    masked = dict(sanitise(docs, disclosure=0.7).select("row.doc_id", "row.text").collect())
+    assert [masked[n] for n in range(4)] == [*["[REDACTED] [EMAIL]"] * 2, "posthaste [EMAIL]", "posthaste [IP]"]
+
+
 def test_odd_rows_pass_through_and_overlapping_identifiers_are_masked_as_one(spark, odd_rows, no_documents):
     private = [(None, "😀 +1 10.20.30.40 5, a@b.co"), (1, "4111 1111 1111 1111"), (1, "4111 1111 1111 1111")]
     docs = documents(spark, odd_rows + private)
