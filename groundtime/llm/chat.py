@@ -19,14 +19,14 @@ from operator import add, itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from groundtime.llm.texts import text_udf
 from groundtime.llm.tokens import bpe_encoder, is_plain_byte_level, token_bytes
-from groundtime.operators.joins import lookup
+from groundtime.operators.ordered import CHUNK, chunk_by_range
 from groundtime.runtime.scratch import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -139,32 +139,37 @@ def format_conversations(
     spark = turns.sparkSession
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
+        F.isnull("turn").alias("no_turn"),
         "turn",
         F.concat(F.lit(START), _escaped("role"), F.lit(SEPARATOR)).alias("head"),
         _escaped("text").alias("body"),
         F.col("role").eqNullSafe(LEARNED_ROLE).alias("learned"),
     )
 
+    order = ["no_turn", "turn", "head", "body"]
+    size = F.length("head") + F.length("body")
     oversized = materialize(
-        rows.groupBy("conversation")
-        .agg(
-            F.ceil(F.sum(F.length("head") + F.length("body")) / part_chars).alias("parts"),
-            F.coalesce(F.min("turn"), F.lit(0)).cast("double").alias("first_turn"),
-            (F.coalesce(F.max("turn"), F.lit(-1)).cast("double") + 1).alias("null_turn"),
-            F.max(F.isnull("turn").cast("int")).alias("has_null_turn"),
-        )
-        .where(F.col("parts") > 1)
+        rows.groupBy("conversation").agg(F.sum(size).alias("chars")).where(F.col("chars") > part_chars)
+    )
+    whole = rows.join(oversized, "conversation", "left_anti").withColumns({"part": F.lit(0), "divided": F.lit(False)})
+
+    # A row's part follows from the characters before it. They are summed by chunks, so no task sorts them all.
+    chunks = chunk_by_range(rows.join(oversized, "conversation", "left_semi"), ["conversation"], order)
+    chunks_so_far = Window.partitionBy("conversation").orderBy(CHUNK)
+    chunk_starts = (
+        chunks.groupBy("conversation", CHUNK)
+        .agg(F.sum(size).alias("chars"))
+        .withColumn("start", F.sum("chars").over(chunks_so_far) - F.col("chars"))
+    )
+    rows_so_far = Window.partitionBy("conversation", CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    chars_before = F.col("start") + F.sum(size).over(rows_so_far) - size
+    divided = chunks.join(chunk_starts, ["conversation", CHUNK]).select(
+        *rows.columns, F.floor(chars_before / part_chars).alias("part"), F.lit(True).alias("divided")
     )
-    # A fraction from the content lets even rows that share a turn number be divided.
-    fraction = F.pmod(F.xxhash64("head", "body"), F.lit(1 << 20)) / (1 << 20)
-    position = F.coalesce("turn", "null_turn") - F.col("first_turn") + fraction
-    extent = F.col("null_turn") - F.col("first_turn") + F.col("has_null_turn")
-    part = F.coalesce(F.floor(F.try_divide(position, extent) * F.col("parts")), F.lit(0))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "head", "body", "learned")))
     gathered = (
-        lookup(rows, oversized, ["conversation"])
-        .groupBy("conversation.conv_id", part.alias("part"), F.isnotnull("parts").alias("divided"))
-        .agg(in_order.alias("turns"))
+        whole.unionByName(divided)
+        .groupBy("conversation.conv_id", "part", "divided")
+        .agg(F.sort_array(F.collect_list(F.struct(*order, "learned"))).alias("turns"))
     )
 
     rendered = F.array_join(F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit(END + "\n"))), "")

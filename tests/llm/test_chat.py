@@ -86,6 +86,16 @@ def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(spark, bpe_path):
     )
 
 
+def test_tied_and_null_turns_keep_their_order_when_a_conversation_is_divided(spark, bpe_path):
+    rng = random.Random(4)
+    rows = [(1, rng.choice([0, 1, None]), rng.choice(["user", "assistant"]), prose(rng, 20)) for _ in range(300)]
+    turns = table(spark, rows + rows[:10])
+    whole, divided = format_conversations(turns, bpe_path), format_conversations(turns, bpe_path, part_chars=5_000)
+    parts = sorted(divided.collect())
+    assert len(parts) > 6 and max(len(part.text) for part in parts) < 10_000
+    assert audit_examples(divided, bpe_path).collect() == audit_examples(whole, bpe_path).collect()
+
+
 def test_summed_offsets_equal_those_that_the_tokenizer_tracks(tokenizer):
     rng = random.Random(2)
     parts = [START, SEPARATOR, END, " ", "  ", "\n", "\u00a0", "\u3000", "😀", "数据", "é", "'s", ".", ",", "ok", "12"]
