@@ -5,35 +5,37 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.paths import reference_month
-from groundtime.plans import apply, correlate, export
+from groundtime.plans import apply, correlate, export, history, match_workbooks
 from groundtime.plans.close import close_month
-from groundtime.plans.ingest import Deliveries, Rules, ingest
-from groundtime.plans.snapshot import write_snapshot
+from groundtime.plans.ingest import Deliveries, Rules, ingest, register_aircraft
+from groundtime.plans.snapshot import compact, write_snapshot
+from groundtime.review.fields import column_roles
 from groundtime.review.sheet import EARLIEST, LATEST
-from groundtime.review.uploads import read_csv_uploads, read_workbook_uploads
+from groundtime.review.uploads import list_workbooks, read_csv_uploads, read_workbook_uploads
 from groundtime.runtime.scratch import materialize
 from groundtime.runtime.session import build_session
 from groundtime.schemas import SCHEMAS
-from groundtime.sources.dropzone import RunWindow
+from groundtime.sources.dropzone import ZONE, RunWindow
 from groundtime.sources.store import Store
 from groundtime.sources.tables import read_source
-from groundtime.streaming.ingest import watch_folder
+from groundtime.streaming.ingest import delivery_status, watch_folder
 from groundtime.streaming.runner import DAILY
 
-# The exit status of an ingest that loaded what it could but rejected something.
+# The exit status of a job that did what it could but set something aside.
 HAD_REJECTS = 3
 
 _QUERY_MODULES = {
     "sources": ("queries",),
     "feeds": ("queries",),
     "review": ("audit", "sheet"),
-    "plans": ("apply", "close", "correlate", "export", "ingest"),
+    "plans": ("apply", "close", "correlate", "export", "history", "ingest", "match_workbooks"),
     "streaming": ("ingest", "maintain"),
     "reports": ("deliveries", "downtime", "integrity", "reliability", "timeline"),
     "models": ("narratives", "predictions"),
@@ -67,7 +69,7 @@ def _interruptions(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _deliveries(spark: SparkSession, args: Namespace) -> Deliveries:
     if args.workbooks and args.month_folders:
-        return Deliveries.from_month_folders(_store(spark, args), args.workbooks, _rules(args).window)
+        return Deliveries.from_month_folders(_store(spark, args), args.workbooks, _rules(args), args.zone)
     if args.workbooks:
         return Deliveries.from_folder(spark, args.workbooks)
     drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{args.decoded}/drop_files.parquet")
@@ -90,13 +92,32 @@ def _hand_out(rows: DataFrame, output: str | None) -> None:
         rows.show(50, truncate=40)
 
 
-def _correlate(spark: SparkSession, args: Namespace) -> None:
-    """Match delivered events to interruptions and pilot reports, and save the matches."""
+def _rows_of_month(spark: SparkSession, args: Namespace) -> DataFrame:
     deliveries = _deliveries(spark, args)
     files = None
     if args.month and args.workbooks:
         files = deliveries.files.where(reference_month(F.col("source_file")) == args.month)
-    correlate.correlate(_store(spark, args), deliveries.sheet_rows(files), _interruptions(spark, args), args.month)
+    return deliveries.sheet_rows(files)
+
+
+def _show_receipts(receipts: DataFrame) -> int:
+    receipts.orderBy(F.isnull("error"), *receipts.columns[:2]).show(50, truncate=False)
+    return 0 if receipts.where(F.isnotnull("error")).isEmpty() else HAD_REJECTS
+
+
+def _correlate(spark: SparkSession, args: Namespace) -> None:
+    """Match delivered events to interruptions and pilot reports, and save the matches."""
+    correlate.correlate(_store(spark, args), _rows_of_month(spark, args), _interruptions(spark, args), args.month)
+
+
+def _export_matches(spark: SparkSession, args: Namespace) -> None:
+    """Write the saved matches as an xlsx workbook per feed and month, in place of those written before."""
+    match_workbooks.write_match_workbooks(_store(spark, args), _rows_of_month(spark, args), args.output, args.month)
+
+
+def _import_matches(spark: SparkSession, args: Namespace) -> int:
+    """Save the matches of workbooks that were corrected by hand."""
+    return _show_receipts(match_workbooks.save_match_workbooks(_store(spark, args), args.folder, args.month).receipts)
 
 
 def _matches(spark: SparkSession, args: Namespace) -> None:
@@ -122,10 +143,21 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     """Ingest workbooks as they appear in the drop zone."""
     store, interval = _store(spark, args), None if args.once else args.every
     options = {"archive": args.archive, "retry_rejects": args.retry_rejects, "month_folders": args.month_folders}
-    job = watch_folder(store, args.workbooks, lambda: _interruptions(spark, args), _rules(args), interval, **options)
+    interruptions = partial(_interruptions, spark, args)
+    job = watch_folder(store, args.workbooks, interruptions, _rules(args), interval, zone=args.zone, **options)
     job.awaitTermination()
 
 
+def _files(spark: SparkSession, args: Namespace) -> None:
+    """Show when each delivered file was taken and what became of it, or that it still waits for its month."""
+    _hand_out(delivery_status(_store(spark, args)), args.output)
+
+
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Add aircraft to the fleet register, or correct them."""
+    register_aircraft(_store(spark, args), read_source(spark, "aircraft", args.aircraft))
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the review sheet for a range of reference months."""
     tables, path = _store(spark, args).read, export.export_path(args.output)
@@ -153,6 +185,31 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
         apply.apply_sheet(store, uploads).groupBy("entity", "action").count().orderBy("entity", "action").show()
 
 
+def _inbox(spark: SparkSession, args: Namespace) -> int:
+    """Apply the new workbooks of a folder one by one, setting damaged ones aside, and show their receipts."""
+    return _show_receipts(apply.apply_workbooks(_store(spark, args), *list_workbooks(spark, args.folder)))
+
+
+def _fields(spark: SparkSession, args: Namespace) -> None:
+    """Show which event fields an upload may write, or choose those that the store calculates."""
+    store = _store(spark, args)
+    if args.calculated is not None:
+        apply.set_calculated_fields(store, args.calculated)
+    events = store.schema("downtime_events")
+    for name, role in column_roles(events.names, events).items():
+        print(f"{role:<12}{name}")
+
+
+def _record(spark: SparkSession, args: Namespace) -> None:
+    """Add edited review sheets to the events' history. Do this before applying them."""
+    history.record_uploads(_store(spark, args), _uploads(spark, args))
+
+
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Show or copy the events as they stood at an earlier time."""
+    _hand_out(history.events_as_of(_store(spark, args), args.moment), args.output)
+
+
 def _close(spark: SparkSession, args: Namespace) -> None:
     """Correlate, ingest, apply and export, continuing where a stopped close with the same id left off."""
     inputs = (_deliveries(spark, args), _interruptions(spark, args), _uploads(spark, args))
@@ -171,6 +228,11 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     write_snapshot(_store(spark, args), args.output)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many writes of the store's large tables, so that reading them stays quick."""
+    compact(_store(spark, args), args.buckets)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of tables."""
     _hand_out(named_queries()[args.name](spark, args.tables), args.output)
@@ -198,7 +260,13 @@ def _add_window(command: ArgumentParser) -> None:
     command.add_argument("--run-date", type=date.fromisoformat, help="today unless given")
     command.add_argument("--prefix", default=RunWindow.prefix, help="how the names of wanted files start")
     command.add_argument("--skip-seen", action="store_true", help="pass over files that loaded in an earlier run")
-    command.add_argument("--month-folders", action="store_true", help="list only the YYYY/MM folders from --since on")
+    command.add_argument("--month-folders", action="store_true", help="open only the YYYY/MM folders from --since on")
+    command.add_argument("--zone", default=ZONE, help="with --month-folders: the folder that holds the regions")
+
+
+def _add_month(command: ArgumentParser) -> None:
+    command.add_argument("--month", type=lambda text: date.fromisoformat(f"{text}-01"), metavar="YYYY-MM")
+    command.set_defaults(month_folders=False)
 
 
 def _add_sheets(command: ArgumentParser) -> None:
@@ -215,15 +283,18 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Callable, *argument_sets: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_").replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for add_arguments in argument_sets:
             add_arguments(command)
         return command
 
-    command = add(_correlate, _add_store, _add_deliveries, _add_interruptions)
-    command.add_argument("--month", type=lambda text: date.fromisoformat(f"{text}-01"), metavar="YYYY-MM")
-    command.set_defaults(month_folders=False)
+    add(_correlate, _add_store, _add_deliveries, _add_interruptions, _add_month)
+
+    command = add(_export_matches, _add_store, _add_deliveries, _add_month)
+    command.add_argument("--output", required=True, help="folder of the match workbooks")
+    add(_import_matches, _add_store, _add_month).add_argument("folder", help="folder of the match workbooks")
 
     direction = add(_matches, _add_store).add_mutually_exclusive_group(required=True)
     direction.add_argument("--write", metavar="FOLDER")
@@ -238,6 +309,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--archive", help="folder to move finished files to")
     command.add_argument("--retry-rejects", action="store_true", help="try the rejected files again in every batch")
 
+    add(_files, _add_store, _add_output)
+    add(_register, _add_store).add_argument("aircraft", help="Parquet path or table of the aircraft")
+
     command = add(_export, _add_store)
     command.add_argument("--output", required=True, help="folder to make the export in")
     command.add_argument("--from", dest="first", type=date.fromisoformat, default=EARLIEST)
@@ -248,6 +322,11 @@ def _parser() -> ArgumentParser:
     manner.add_argument("--one-by-one", action="store_true", help="take each file as its own upload, oldest first")
     manner.add_argument("--batches-of", type=int, metavar="N", help="only write the changes, as JSON batches")
 
+    add(_inbox, _add_store).add_argument("folder", help="folder that analysts save their edited workbooks in")
+    add(_fields, _add_store).add_argument("--calculated", nargs="*", metavar="FIELD", help="all of them from now on")
+    add(_record, _add_store, _add_sheets)
+    add(_as_of, _add_store, _add_output).add_argument("moment", type=datetime.fromisoformat, help="a time in UTC")
+
     command = add(_close, _add_store, _add_deliveries, _add_interruptions, _add_window, _add_sheets)
     command.add_argument("--close-id", required=True, help="a name such as 2023-03; give it again to resume")
     command.add_argument("--output", required=True, help="folder to make the export in")
@@ -260,6 +339,8 @@ def _parser() -> ArgumentParser:
 
     add(_snapshot, _add_store).add_argument("--output", required=True, help="new folder for the tables")
 
+    add(_compact, _add_store).add_argument("--buckets", type=int, help="parts to hash links and removals into")
+
     command = add(_query, _add_output)
     command.add_argument("name", choices=sorted(named_queries()), metavar="QUERY", help="one of %(choices)s")
     command.add_argument("--tables", required=True, help="folder of <table>.parquet")

@@ -58,12 +58,12 @@ def match_interruptions(events: DataFrame, interruptions: DataFrame, feeds: Feed
 
     A pair that meets both rules is listed once, under the work order.
     """
-    records = _per_rule(interruptions, feeds, "work_order")
-    records = records.select(*_RULE_KEY, "problem_id", "work_order", "problem_text", "action_text").distinct()
+    keyed = _per_rule(interruptions, feeds, "work_order")
+    records = keyed.select(*_RULE_KEY, "problem_id", "work_order", "problem_text", "action_text").distinct()
     by_work_order_too = _uses(feeds, BY_WORK_ORDER) & (F.col("log_number") == F.col("work_order"))
     listed_twice = ((F.col("rule") == BY_KEY) & by_work_order_too).eqNullSafe(True)
     probes = _per_rule(events.select(*MATCH_COLUMNS, "event_text"), feeds, "log_number")
-    return pair_up(probes, records, _RULE_KEY).where(~listed_twice)
+    return pair_up(probes, records, _RULE_KEY, right_keys=keyed).where(~listed_twice)
 
 
 def problem_id_range(events: DataFrame, interruptions: DataFrame, feeds: Feeds = BUILT_IN) -> DataFrame:

@@ -58,14 +58,22 @@ def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], flag:
     return lookup(rows, known, keys, **null_keys).withColumn(flag, F.isnotnull(flag))
 
 
-def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_lane: int = 100_000) -> DataFrame:
+def pair_up(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    pairs_per_lane: int = 100_000,
+    right_keys: DataFrame | None = None,
+) -> DataFrame:
     """An inner join in which a key with many rows on both sides does not make all its pairs in one task.
 
     Adaptive execution splits a partition by its input, and does not foresee that it multiplies. So such a
     key gets lanes: its larger side is dealt out over them, and its smaller side is copied to each.
+
+    ``right_keys`` is counted in place of a right side that is dear to compute. It may hold a key too often.
     """
-    keys = list(keys)
-    crowded = right.groupBy(keys).agg(F.count("*").alias("_right")).where(F.col("_right") >= _MANY_PARTNERS)
+    keys, counted = list(keys), right if right_keys is None else right_keys
+    crowded = counted.groupBy(keys).agg(F.count("*").alias("_right")).where(F.col("_right") >= _MANY_PARTNERS)
     if crowded.where(all_present(keys)).isEmpty():
         return left.join(right, keys)
 

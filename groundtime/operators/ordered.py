@@ -6,9 +6,10 @@ per chunk carries the state across the cuts.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from groundtime.operators.joins import lookup
 from groundtime.runtime.scratch import materialize
 
 CHUNK = "_chunk"
@@ -81,6 +82,34 @@ def min_so_far(chunked: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return _running(chunked, keys, order, value, name, F.min, F.least)
 
 
+def last_so_far(
+    chunked: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str], name: str
+) -> DataFrame:
+    """Add a struct with each field's last value that is not null among the earlier rows of the same key.
+
+    The rows keep their chunks, for a further pass. Only the few keys that lie in several chunks are summarised.
+    """
+
+    def latest(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.struct(*(F.last(field, ignorenulls=True).over(earlier).alias(field) for field in fields))
+
+    grouped = chunked.withColumn("_group", F.struct(*keys))
+    divided = grouped.groupBy("_group").agg((F.min(CHUNK) < F.max(CHUNK)).alias("_divided")).where(F.col("_divided"))
+    carries = (
+        lookup(grouped, divided, ["_group"], "left_semi")
+        .groupBy("_group", CHUNK)
+        .agg(*(F.max_by(field, F.when(F.isnotnull(field), F.struct(*order))).alias(field) for field in fields))
+        .select("_group", CHUNK, latest(Window.partitionBy("_group").orderBy(CHUNK)).alias("_carry"))
+    )
+    merged = F.struct(*(F.coalesce(f"_own.{field}", f"_carry.{field}").alias(field) for field in fields))
+    return (
+        grouped.withColumn("_own", latest(Window.partitionBy("_group", CHUNK).orderBy(*order)))
+        .join(carries, ["_group", CHUNK], "left")
+        .select(*chunked.columns, merged.alias(name))
+    )
+
+
 def number_rows(chunked: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position within its key, from 0 and without gaps."""
     within_chunk = F.row_number().over(Window.partitionBy("_group", CHUNK).orderBy(*order))

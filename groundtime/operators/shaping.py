@@ -1,6 +1,7 @@
 """Choosing, naming, ordering and flattening columns."""
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,17 @@ def conform(rows: DataFrame, schema: StructType, sources: Mapping[str, str] | No
     return rows.select(*map(column, schema))
 
 
+def with_metadata(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema`` with its field metadata, which Parquet keeps. ``DataFrame.to`` loses it in a write."""
+    return rows.select(*(F.col(field.name).alias(field.name, metadata=field.metadata) for field in schema))
+
+
+def stack(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of the tables, with their table's name in the column ``label``. Absent columns are null."""
+    labelled = (rows.withColumn(label, F.lit(name)) for name, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
 def flatten(rows: DataFrame, drop: Collection[str] = ("attributes",)) -> DataFrame:
     """Expand structs into ``parent__child`` columns, leaving out fields named in ``drop`` at any depth."""
 

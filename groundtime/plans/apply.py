@@ -2,63 +2,88 @@
 
 All tables are published together, and new ids depend only on names and the store version. A run that is
 started again after a stop therefore ends with the same store. Tables without a change are not written again,
-and of the events only the months with one.
+of the events only the months with one, and of their links and removals only the buckets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.operators.changes import KEPT
+from groundtime.functions.numbers import total
+from groundtime.operators.changes import DELETED, INSERTED, KEPT, UPDATED, children_of
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import chunk_as_stored, number_rows
+from groundtime.operators.shaping import with_metadata
 from groundtime.review.audit import row_outcomes, with_errors
 from groundtime.review.edits import Edits
+from groundtime.review.fields import edit_counts, with_calculated, writable_columns
+from groundtime.review.fold import changes_by_upload
 from groundtime.review.replay import NetEdits
 from groundtime.review.sheet import with_child_names
 from groundtime.review.sync import ENTITIES, Delta, Sync, stored_id
-from groundtime.runtime.scratch import materialize_all, scratch_scope, side_by_side
+from groundtime.review.uploads import open_workbooks
+from groundtime.runtime.scratch import materialize, materialize_all, scratch_scope, side_by_side
 from groundtime.schemas import SCHEMAS
 from groundtime.sources.store import Draft, Marks, Store, trial_store
+from groundtime.sources.tables import empty_table, file_format
 
 # The most records that the receiving system takes in one request.
 BATCH_SIZE = 5_000
 
+# A workbook that is saved again differs in these, and is then a new upload.
+_UPLOAD_ID = ["source_file", "size_bytes", "uploaded_at"]
 
-def _sync(store: Store, edits: Edits | NetEdits) -> Sync:
-    return Sync(edits, store.read, store.version + 1)
+
+def _writable(store: Store, review_rows: DataFrame) -> list[str]:
+    return writable_columns(review_rows.columns, store.schema("downtime_events"))
+
+
+def _sync(store: Store, review_rows: DataFrame) -> Sync:
+    return Sync(Edits(review_rows, fields=_writable(store, review_rows)), store.read, store.version + 1)
 
 
 def _audit(draft: Draft, review_rows: DataFrame) -> DataFrame:
     return draft.append("review_outcomes", row_outcomes(review_rows, draft.store.read("downtime_events")))
 
 
-def _publish(store: Store, sync: Sync, delta: Delta, audited: DataFrame | None, marks: Marks | None = None) -> None:
-    draft = store.draft()
-
+def _write_records(draft: Draft, sync: Sync, delta: Delta) -> None:
     def write(entity: str) -> None:
         table, changed = ENTITIES[entity].table, delta.changed[entity]
         # A supplier that is only nested in a root code would be lost if that code changed.
         causes = ("supplier", "root_code") if entity == "supplier" else (entity,)
-        if entity == "event":
-            draft.rewrite_months(table, changed, partial(delta.applied_to, entity))
+        if entity == "event" and "reference_month" in sync.fields:
+            # An event that moves to another month must leave the one that it is stored in.
+            changed = children_of(sync.stored(entity), changed, "event_id")
+        if file_format(table).partition_by:
+            draft.rewrite(table, changed, partial(delta.applied_to, entity))
         elif not all(delta.changed[cause].isEmpty() for cause in causes if cause in delta.changed):
             draft.replace(table, delta.applied_to(entity, sync.stored(entity)))
 
     writes = [partial(write, entity) for entity in delta.changed]
-    writes.append(lambda: draft.replace("review_changes", delta.listing()))
-    if audited is not None:
-        writes.append(partial(_audit, draft, audited))
-    side_by_side(store.spark, *writes)
+    side_by_side(draft.store.spark, *writes, lambda: draft.replace("review_changes", delta.listing()))
+
+
+def _publish(store: Store, sync: Sync, delta: Delta, audited: DataFrame | None, marks: Marks | None = None) -> None:
+    draft = store.draft()
+    audits = [] if audited is None else [partial(_audit, draft, audited)]
+    side_by_side(store.spark, partial(_write_records, draft, sync, delta), *audits)
     store.publish(draft, marks)
 
 
+def set_calculated_fields(store: Store, calculated: Collection[str]) -> None:
+    """Mark exactly these event fields as calculated, so that no later upload writes them. No event is rewritten."""
+    schema = with_calculated(store.schema("downtime_events"), calculated)
+    draft = store.draft()
+    draft.replace("event_fields", with_metadata(empty_table(store.spark, "event_fields"), schema))
+    store.publish(draft)
+
+
 def apply_sheet(store: Store, review_rows: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Apply ``review_rows`` as one sheet, save each row's outcome, and return the records that changed."""
     with scratch_scope(store.spark):
-        sync = _sync(store, Edits(review_rows))
+        sync = _sync(store, review_rows)
         _publish(store, sync, sync.delta(), review_rows, marks)
     return store.read("review_changes")
 
@@ -66,16 +91,77 @@ def apply_sheet(store: Store, review_rows: DataFrame, marks: Marks | None = None
 def apply_event_fields(store: Store, review_rows: DataFrame) -> None:
     """Apply only a sheet's event fields, and save each row's outcome. Codes and removals stay as they are."""
     with scratch_scope(store.spark):
-        sync = _sync(store, Edits(review_rows))
+        sync = _sync(store, review_rows)
         _publish(store, sync, sync.delta(["event"]), review_rows)
 
 
+def apply_and_count_fields(store: Store, review_rows: DataFrame) -> DataFrame:
+    """``apply_event_fields``, returning each sheet column's role and how many of its edits were made and written.
+
+    The sheet needs only ``event_id``, and may have any further columns.
+    """
+    before = with_metadata(store.read("downtime_events"), store.schema("downtime_events"))
+    apply_event_fields(store, review_rows)
+    return edit_counts(review_rows, before, store.read("downtime_events"))
+
+
+def _receipts(files: DataFrame, outcomes: DataFrame, changes: DataFrame) -> DataFrame:
+    actions, failed = (INSERTED, UPDATED, DELETED), F.count_if(~F.col("success"))
+    rows = outcomes.groupBy("source_file").agg(F.count("*").alias("data_rows"), failed.alias("failed_rows"))
+    by_action = (total(F.when(F.col("action") == name, F.col("records"))).alias(name) for name in actions)
+    return (
+        files.join(rows, "source_file", "left")
+        .join(changes.groupBy("source_file").agg(*by_action), "source_file", "left")
+        .fillna(0, ["data_rows", "failed_rows", *actions])
+        .withColumn("status", F.when(F.isnull("error"), "applied").otherwise("unreadable"))
+    )
+
+
+def apply_workbooks(store: Store, folder: str, workbooks: DataFrame) -> DataFrame:
+    """Apply edited workbooks one by one, oldest first, and return a receipt for each.
+
+    ``workbooks`` gives each file's ``source_file`` below ``folder``, its ``size_bytes`` and its ``uploaded_at``, as
+    ``list_workbooks`` does. A receipt counts what the file did to the store as the files before it left it, and
+    ``upload_changes`` lists that record by record. The number of Spark jobs does not depend on the number of files.
+
+    A damaged or incomplete file changes nothing: its receipt says ``unreadable``, and why. Files that have a
+    receipt already are passed over until they are saved again, so one inbox can be applied day after day. No
+    workbook is changed or moved.
+    """
+    spark, draft = store.spark, store.draft()
+    with scratch_scope(spark):
+        receipted = store.read("upload_receipts").select(_UPLOAD_ID)
+        files = materialize(lookup(workbooks.select(_UPLOAD_ID), receipted, _UPLOAD_ID, "left_anti", nulls_match=True))
+        if files.isEmpty():
+            return empty_table(spark, "upload_receipts")
+        uploads = open_workbooks(folder, files)
+        review_rows = materialize(uploads.rows)
+        edits = NetEdits(review_rows, _writable(store, review_rows))
+        sync = Sync(edits, store.read, draft.version)
+        # The net result and the single steps both start from these.
+        outcomes, *_ = side_by_side(
+            spark,
+            partial(_audit, draft, review_rows),
+            lambda: edits.single_patches,
+            lambda: (edits.mentions, sync.reviewed_events),
+        )
+        changes, _ = side_by_side(
+            spark,
+            lambda: draft.append("upload_changes", changes_by_upload(edits, sync)),
+            lambda: _write_records(draft, sync, sync.delta()),
+        )
+        receipts = _receipts(uploads.files, outcomes, changes).withColumn("version", F.lit(draft.version))
+        receipts = draft.append("upload_receipts", receipts)
+    store.publish(draft)
+    return receipts
+
+
 def apply_entities(store: Store, review_rows: DataFrame, entities: Sequence[str]) -> dict[str, DataFrame]:
     """Apply a sheet to some of ``ENTITIES`` only, and return all their records, each with its action.
 
     A link needs its code to be applied with it, and a root code its supplier.
     """
-    sync = _sync(store, Edits(review_rows))
+    sync = _sync(store, review_rows)
     outcomes = materialize_all((entity, sync.outcome(entity)) for entity in entities)
     delta = Delta({entity: rows.where(F.col("action") != KEPT) for entity, rows in outcomes.items()})
     _publish(store, sync, delta, audited=None)
@@ -84,8 +170,8 @@ def apply_entities(store: Store, review_rows: DataFrame, entities: Sequence[str]
 
 def replay_uploads(store: Store, review_rows: DataFrame) -> DataFrame:
     """Apply each file as an upload of its own, oldest first. Returns the events named and their uploads."""
-    edits = NetEdits(review_rows)
-    sync = _sync(store, edits)
+    edits = NetEdits(review_rows, _writable(store, review_rows))
+    sync = Sync(edits, store.read, store.version + 1)
     _publish(store, sync, sync.delta(), review_rows)
     return edits.event_ids
 
@@ -107,7 +193,7 @@ def write_change_batches(store: Store, review_rows: DataFrame, batch_size: int =
         raise ValueError("A batch must hold at least one record.")
     draft = store.draft()
     with scratch_scope(store.spark):
-        records = chunk_as_stored(_sync(store, Edits(review_rows)).delta().records())
+        records = chunk_as_stored(_sync(store, review_rows).delta().records(_writable(store, review_rows)))
         numbered = number_rows(records, ["entity", "action"], ["record"], "position")
         batches = draft.replace("change_batches", numbered.withColumn("batch", F.floor(F.col("position") / batch_size)))
     store.publish(draft)

@@ -25,8 +25,10 @@ from groundtime.sources.store import Marks, Store, trial_store
 from groundtime.sources.tables import LOSSLESS_CSV, empty_table
 from groundtime.sources.workbook_sink import MOST_DATA_ROWS
 
+# Matches are saved and replaced in these units.
+FEED_MONTH = ["feed", "reference_month"]
+
 _TABLES = ("interruption_matches", "pilot_report_matches")
-_COVERAGE = ["feed", "reference_month"]
 
 
 def find_matches(
@@ -53,11 +55,11 @@ def find_matches(
 
 def saved_matches(store: Store) -> MatchTables:
     """The current match tables."""
-    latest = store.read("correlated_months").groupBy(_COVERAGE).agg(F.max("version").alias("version"))
+    latest = store.read("correlated_months").groupBy(FEED_MONTH).agg(F.max("version").alias("version"))
 
     def current(table: str) -> DataFrame:
         rows = store.read(table)
-        return lookup(rows, latest, [*_COVERAGE, "version"], "left_semi").select(rows.columns).drop("version")
+        return lookup(rows, latest, [*FEED_MONTH, "version"], "left_semi").select(rows.columns).drop("version")
 
     return MatchTables(*map(current, _TABLES))
 
@@ -70,7 +72,7 @@ def save_matches(
     This is also how hand edits are saved: change what ``saved_matches`` gave and pass it here.
     """
     if covered is None:
-        covered = store.read("correlated_months").select(_COVERAGE).union(matches.stacked().select(_COVERAGE))
+        covered = store.read("correlated_months").select(FEED_MONTH).union(matches.stacked().select(FEED_MONTH))
     draft = store.draft()
     outputs = {**dict(zip(_TABLES, matches)), "correlated_months": covered.distinct()}
     stamped = {table: rows.withColumn("version", F.lit(draft.version)) for table, rows in outputs.items()}
@@ -88,7 +90,7 @@ def write_match_sheets(store: Store, folder: str) -> None:
         sheets = rows.withColumn("sheet", name).hint("rebalance", "sheet").sortWithinPartitions("sheet", *ROW_ID)
         writer = sheets.write.options(**LOSSLESS_CSV, maxRecordsPerFile=MOST_DATA_ROWS).partitionBy("sheet")
         writer.csv(f"{folder}/{table}")
-    coverage = store.read("correlated_months").select(_COVERAGE).distinct()
+    coverage = store.read("correlated_months").select(FEED_MONTH).distinct()
     coverage.write.options(**LOSSLESS_CSV).csv(f"{folder}/coverage")
 
 
@@ -96,10 +98,10 @@ def save_match_sheets(store: Store, folder: str) -> None:
     """Replace the matches of the feeds and months that corrected sheets cover. A malformed line fails it all."""
     reader = store.spark.read.options(**LOSSLESS_CSV, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True)
     matches = MatchTables(*(reader.csv(f"{folder}/{table}", MATCHES) for table in _TABLES))
-    covered = reader.csv(f"{folder}/coverage", matches.interruptions.select(_COVERAGE).schema)
+    covered = reader.csv(f"{folder}/coverage", matches.interruptions.select(FEED_MONTH).schema)
     with scratch_scope(store.spark):
         matches = MatchTables(*map(materialize, matches))
-        if stray := matches.stacked().join(covered, _COVERAGE, "left_anti").first():
+        if stray := matches.stacked().join(covered, FEED_MONTH, "left_anti").first():
             raise ValueError(f"The sheets do not cover feed {stray.feed} and month {stray.reference_month}.")
         save_matches(store, matches, covered)
 
@@ -124,7 +126,7 @@ def correlate(
     with scratch_scope(store.spark):
         files = materialize(inspect_files(sheet_rows, feeds))
         matches = find_matches(sheet_rows, in_scope(interruptions, feeds, month, scope), feeds, files)
-        save_matches(store, matches, files.select(_COVERAGE).dropna(), marks)
+        save_matches(store, matches, files.select(FEED_MONTH).dropna(), marks)
 
 
 def correlate_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,25 @@ from groundtime.feeds.matching import MatchTables
 from groundtime.feeds.spec import Feeds
 from groundtime.functions.identifiers import new_id
 from groundtime.functions.numbers import total
+from groundtime.functions.paths import reference_month
 from groundtime.functions.text import compose
-from groundtime.operators.changes import children_of, insert_unique, without_keys
+from groundtime.operators.bloom import may_share_key
+from groundtime.operators.changes import children_of, insert_unique, upsert_by_key, without_keys
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
+from groundtime.operators.shaping import conform, stack
 from groundtime.runtime.scratch import materialize, scratch_path, scratch_scope, side_by_side
-from groundtime.schemas import CANONICAL_FIELDS, ROW_ID, SCHEMAS
-from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow, files_for_run, find_files, list_files, not_in_history
+from groundtime.schemas import CANONICAL_FIELDS, DATE, ROW_ID, SCHEMAS, TEXT, record
+from groundtime.sources.dropzone import (
+    DEFAULT_WINDOW,
+    ZONE,
+    RunWindow,
+    files_for_run,
+    find_files,
+    list_files,
+    list_month_folders,
+    not_in_history,
+)
 from groundtime.sources.ledgers import extend_history, file_history, open_rejects
 from groundtime.sources.store import Draft, Marks, Store, trial_store
 from groundtime.sources.workbooks import read_workbooks
@@ -69,29 +81,32 @@ class Deliveries:
         files: One ``source_file`` per file.
         sheet_rows: Gives the rows of exactly the files passed to it, or with None all the rows there are.
         must_have_rows: Whether a file without any rows is unreadable, or just not this run's to decode.
-        is_whole_zone: False if these are only the latest arrivals, so that other files' rejects must stay.
+        retries_rejects: Whether the run takes every file of the reject ledger. If not, it takes only those on
+            offer, and the rejects of the others stay.
     """
 
     files: DataFrame
     sheet_rows: Callable[[DataFrame], DataFrame]
     must_have_rows: bool = False
-    is_whole_zone: bool = True
+    retries_rejects: bool = True
 
     @classmethod
-    def from_tables(cls, drop_files: DataFrame, sheet_rows: DataFrame) -> "Deliveries":
+    def from_tables(cls, drop_files: DataFrame, sheet_rows: DataFrame, retries_rejects: bool = True) -> "Deliveries":
         """Files that were handed over already decoded."""
-        return cls(drop_files.select("source_file"), partial(rows_of_files, sheet_rows))
+        return cls(drop_files.select("source_file"), partial(rows_of_files, sheet_rows), False, retries_rejects)
 
     @classmethod
-    def from_workbooks(cls, root: str, listing: DataFrame, is_whole_zone: bool = True) -> "Deliveries":
-        """The workbooks of a listing below ``root``. They are never changed."""
+    def from_workbooks(
+        cls, root: str, listing: DataFrame, retries_rejects: bool = True, moved_to: str | None = None
+    ) -> "Deliveries":
+        """The workbooks of a listing below ``root``, or below the folder they were ``moved_to``. None is changed."""
         files = materialize(listing)
 
         def decode(wanted: DataFrame | None) -> DataFrame:
             chosen = files if wanted is None else files.join(wanted, "source_file", "left_semi")
-            return read_workbooks(root, chosen).sheet_rows
+            return read_workbooks(root, chosen, moved_to=moved_to).sheet_rows
 
-        return cls(files, decode, must_have_rows=True, is_whole_zone=is_whole_zone)
+        return cls(files, decode, must_have_rows=True, retries_rejects=retries_rejects)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "Deliveries":
@@ -99,10 +114,11 @@ class Deliveries:
         return cls.from_workbooks(root, list_files(spark, root))
 
     @classmethod
-    def from_month_folders(cls, store: Store, root: str, window: RunWindow) -> "Deliveries":
-        """The workbooks in the window's month folders, and the store's rejected ones wherever they lie."""
-        listing = list_files(store.spark, root, window).unionByName(find_files(root, open_rejects(store)))
-        return cls.from_workbooks(root, listing.dropDuplicates(["source_file"]))
+    def from_month_folders(cls, store: Store, root: str, rules: Rules, zone: str = ZONE) -> "Deliveries":
+        """The workbooks in the feeds' folders of the window's months, and the rejected ones wherever they lie."""
+        listed = list_month_folders(store.spark, root, rules.window, [feed.airline for feed in rules.feeds], zone)
+        both = listed.unionByName(find_files(root, open_rejects(store)), allowMissingColumns=True)
+        return cls.from_workbooks(root, keep_first(both, ["source_file"], [F.isnull("folder_month")]))
 
 
 class StagedRun(NamedTuple):
@@ -124,13 +140,21 @@ def resolve_aircraft(events: DataFrame, aircraft: DataFrame) -> DataFrame:
 def decide_outcomes(resolved: DataFrame, stored: DataFrame, rules: Rules) -> DataFrame:
     """Give each resolved event one of ``OUTCOMES``.
 
-    A stored event with the same key from the same file makes it ``already_loaded`` rather than a
-    ``duplicate``, which is what lets a whole file be retried after one of its rows failed.
+    A file's first row with a key is ``already_loaded``, rather than a ``duplicate``, if a stored event has that key
+    and came from that file. That lets a whole file be retried after one of its rows failed. The store is narrowed
+    to the run's keys where it is scanned, so a small run shuffles little however large the store is.
     """
     key = list(rules.event_key)
     is_known, in_fleet = F.isnotnull("aircraft_id"), F.col("fleet_type").eqNullSafe(rules.fleet_type)
-    claims = insert_unique(stored, resolved.where(is_known & in_fleet).select(*ROW_ID, *key), key, ROW_ID)
-    verdicts = flag_members(claims, stored, [*key, "source_file"], "is_loaded", nulls_match=True).drop(*key)
+    rows = resolved.where(is_known & in_fleet).select(*ROW_ID, *key)
+    rivals = materialize(stored.where(may_share_key(rows, key)).select("source_file", *key))
+    loaded = (
+        rows.unionByName(rivals, allowMissingColumns=True)
+        .groupBy("source_file", *key)
+        .agg(F.min("row_no").alias("row_no"), F.bool_or(F.isnull("row_no")).alias("is_loaded"))
+        .where(F.col("is_loaded"))
+    )
+    verdicts = insert_unique(rivals, rows, key, ROW_ID).drop(*key).join(loaded.drop(*key), ROW_ID, "left")
     outcome = (
         F.when(~is_known, "unknown_aircraft")
         .when(~in_fleet, "out_of_scope")
@@ -194,9 +218,39 @@ def summarise_run(outcomes: DataFrame, rejects: DataFrame, feeds: Feeds) -> Data
     )
 
 
-def _list_run(store: Store, deliveries: Deliveries, rules: Rules) -> DataFrame:
+def _file_receipts(run: StagedRun, rejects: DataFrame) -> DataFrame:
+    """What became of each file that the run took."""
+    marked = {
+        "taken": run.files.select("source_file"),
+        "offered": conform(run.deliveries.files, record(source_file=TEXT, folder_month=DATE)),
+        "row": run.outcomes.select("source_file", "outcome"),
+        "reject": rejects,
+    }
+    described = {
+        "feed": run.rules.feeds.route(),
+        "reference_month": reference_month(F.col("source_file")),
+        "taken_on": F.lit(run.rules.window.today),
+        "version": F.lit(run.draft.version),
+    }
+    return (
+        stack(marked, "kind")
+        .groupBy("source_file")
+        .agg(
+            F.bool_or(F.col("kind") == "taken").alias("taken"),
+            F.max("folder_month").alias("folder_month"),
+            F.count("outcome").alias("event_rows"),
+            F.count_if(F.col("outcome") == "inserted").alias("inserted"),
+            F.bool_or(F.isnotnull("error")).alias("rejected"),
+        )
+        .where(F.col("taken"))
+        .withColumns(described)
+    )
+
+
+def list_run(store: Store, deliveries: Deliveries, rules: Rules) -> DataFrame:
+    """The files that a run would take, as ``files_for_run`` describes them."""
     listed = files_for_run(deliveries.files, open_rejects(store), rules.window)
-    if not deliveries.is_whole_zone:
+    if not deliveries.retries_rejects:
         listed = listed.where(F.col("present"))
     if rules.skip_seen:
         failed_before = F.col("origin") != "scan"
@@ -212,7 +266,7 @@ def stage_events(
 
     The rows with their outcomes go to a scratch table, at ``outcomes_at`` if that is given.
     """
-    listed = _list_run(store, deliveries, rules)
+    listed = list_run(store, deliveries, rules)
     sheet_rows = deliveries.sheet_rows(listed)
     inspected = inspect_files(sheet_rows, rules.feeds).withColumn("has_rows", F.lit(True))
     files = materialize(listed.join(inspected, "source_file", "left"))
@@ -229,14 +283,14 @@ def stage_events(
 
 
 def complete_run(run: StagedRun, run_at: datetime | None = None, marks: Marks | None = None) -> None:
-    """The second half of a run: write the ledger, quarantine, history and log, and publish everything.
+    """The second half of a run: write the ledger, quarantine, history, receipts and log, and publish everything.
 
     Of each row only its id, key and outcome are kept, so that reading a file again stores no narrative twice.
     """
     draft, store = run.draft, run.draft.store
     rejects = ledger = _rejects(run)
     quarantine = unusable_files(run.files)
-    if not run.deliveries.is_whole_zone:
+    if not run.deliveries.retries_rejects:
         ledger = without_keys(open_rejects(store), run.files, ["source_file"]).unionByName(rejects)
         quarantine = without_keys(store.read("quarantined_files"), run.files, ["source_file"]).unionByName(quarantine)
     logged_at = F.lit((run_at or datetime.now()).isoformat()).cast("timestamp_ntz")
@@ -247,6 +301,7 @@ def complete_run(run: StagedRun, run_at: datetime | None = None, marks: Marks |
         lambda: draft.replace("quarantined_files", quarantine),
         lambda: extend_history(draft, run.files.where(F.col("origin") != "retry")),
         lambda: draft.append("ingest_outcomes", run.outcomes.withColumn("version", F.lit(draft.version))),
+        lambda: draft.append("file_receipts", _file_receipts(run, rejects)),
         lambda: draft.append("run_log", summary),
     )
     store.publish(draft, marks)
@@ -272,11 +327,38 @@ def ingest(
     return run.outcomes
 
 
+def ingest_period(
+    store: Store, root: str, related: DataFrame | MatchTables, rules: Rules, zone: str = ZONE
+) -> DataFrame:
+    """Ingest the window's months by opening only their folders below ``root``, and return a receipt per file."""
+    ingest(store, Deliveries.from_month_folders(store, root, rules, zone), related, rules)
+    return store.read("file_receipts").where(F.col("version") == store.version).drop("taken_on", "version")
+
+
+def register_aircraft(store: Store, aircraft: DataFrame) -> None:
+    """Add aircraft to the fleet register, or correct those whose id it has. The next retry loads their events.
+
+    A null never clears a value, and rows without an id are ignored. From then on the store keeps the register.
+    """
+    rows = conform(aircraft, SCHEMAS["aircraft"]).where(F.isnotnull("aircraft_id"))
+    edits = keep_first(rows, ["aircraft_id"], ["registration", "fleet_type"])
+    draft = store.draft()
+    draft.replace("aircraft", upsert_by_key(store.read("aircraft"), edits, "aircraft_id"))
+    store.publish(draft)
+
+
 def loaded_rows(store: Store) -> DataFrame:
     """The key of every event that any run has inserted, with the sheet row that it came from."""
     return store.read("ingest_outcomes").where(F.col("outcome") == "inserted").select(*Rules.event_key, *ROW_ID)
 
 
+def recovered_rows(store: Store) -> DataFrame:
+    """``loaded_rows``, each marked ``recovered`` if an earlier run had rejected it for its unknown aircraft."""
+    rejected = store.read("ingest_outcomes").where(F.col("outcome") == "unknown_aircraft")
+    flagged = flag_members(loaded_rows(store), rejected, ROW_ID, "recovered")
+    return flagged.select(*Rules.event_key, "recovered", *ROW_ID)
+
+
 def ingest_events(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Ingest the delivered sheets, and return every event row with its aircraft and outcome."""
     drop_files = spark.read.schema(SCHEMAS["drop_files"]).parquet(f"{data_dir}/drop_files.parquet")

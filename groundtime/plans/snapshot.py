@@ -1,14 +1,15 @@
-"""Copying a store's current records into a plain folder of tables."""
+"""Writing a store's current records afresh: into a plain folder of tables, or in place of their many writes."""
 
 from functools import partial
 
 from pyspark.sql import functions as F
 
-from groundtime.operators.shaping import conform
+from groundtime.operators.shaping import conform, with_metadata
 from groundtime.runtime.scratch import side_by_side
-from groundtime.schemas import SCHEMAS
+from groundtime.schemas import SCHEMAS, SEED_TABLES
 from groundtime.sources.ledgers import file_history, open_rejects
-from groundtime.sources.store import SEED_TABLES, Store
+from groundtime.sources.store import Store
+from groundtime.sources.tables import file_format
 
 
 def write_snapshot(store: Store, folder: str) -> None:
@@ -19,6 +20,20 @@ def write_snapshot(store: Store, folder: str) -> None:
     """
     history = file_history(store).select(F.col("file_key").alias("source_file"), F.lit("history").alias("kind"))
     ledger = history.unionByName(open_rejects(store).withColumn("kind", F.lit("reject")), allowMissingColumns=True)
-    tables = {name: store.read(name) for name in SEED_TABLES} | {"run_ledger": conform(ledger, SCHEMAS["run_ledger"])}
+    tables = {name: with_metadata(store.read(name), store.schema(name)) for name in SEED_TABLES}
+    tables["run_ledger"] = conform(ledger, SCHEMAS["run_ledger"])
     writes = (partial(rows.write.parquet, f"{folder}/{name}.parquet") for name, rows in tables.items())
     side_by_side(store.spark, *writes)
+
+
+def compact(store: Store, buckets: int | None = None) -> None:
+    """Write each partitioned table once more as a whole, so that readers no longer list its earlier writes.
+
+    ``buckets`` sets into how many parts links and removals are hashed from now on. An edit rewrites one such part,
+    so choose them to be about a gigabyte each.
+    """
+    draft = store.draft()
+    draft.buckets = buckets or draft.buckets
+    tables = [table for table in store.folders if file_format(table).partition_by]
+    side_by_side(store.spark, *(partial(draft.replace, table, store.read(table)) for table in tables))
+    store.publish(draft, {"buckets": draft.buckets})

@@ -2,7 +2,7 @@
 
 from groundtime.feeds import sql as feeds
 from groundtime.review import sql as review
-from groundtime.schemas import FLAG, REVIEW_FIELDS, RICH_TEXT_FIELDS, SHEET_COLUMNS
+from groundtime.schemas import FLAG, REVIEW_FIELDS, RICH_TEXT_FIELDS, SHEET_COLUMNS, WRITABLE_FIELDS
 from groundtime.sources import sql as sources
 from groundtime.sqltext import feed_of, non_blank, plain_text, with_steps
 
@@ -33,6 +33,7 @@ STEPS = {
         SELECT * EXCLUDE (fleet_type), CASE WHEN aircraft_id IS NULL THEN 'unknown_aircraft'
             WHEN fleet_type IS DISTINCT FROM 'E-JET E2' THEN 'out_of_scope'
             WHEN EXISTS (FROM downtime_events s WHERE {_SAME_KEY} AND s.source_file = r.source_file)
+                AND row_no = min(row_no) OVER (PARTITION BY aircraft_id, start_date, start_time, source_file)
                 THEN 'already_loaded'
             WHEN EXISTS (FROM downtime_events s WHERE {_SAME_KEY})
                 OR row_number() OVER (PARTITION BY aircraft_id, start_date, start_time ORDER BY source_file, row_no) > 1
@@ -67,6 +68,23 @@ STEPS = {
 
 CORRELATE_EVENTS = with_steps(STEPS, "SELECT * FROM all_matches")
 
+EXPORT_MATCH_WORKBOOKS = with_steps(
+    STEPS,
+    f"""SELECT source_file, row_no, if(kind = 'interruption', 'INTER', 'PIREP') AS sheet, match_id, m.feed,
+        m.reference_month, rule, event_date, registration, ata_key, log_number,
+        {non_blank("m.event_text")} AS event_text, {non_blank("e.action_text")} AS event_action,
+        {non_blank("matched_description")} AS matched_description, {non_blank("matched_action")} AS matched_action
+    FROM all_matches m JOIN timed_rows e USING (source_file, row_no)""",
+)
+
+EVENT_HISTORY = with_steps(
+    STEPS,
+    f"""SELECT event_id, row_number() OVER in_turn - 1 AS version, uploaded_at AS valid_from,
+        lead(uploaded_at) OVER in_turn AS valid_to, source_file AS upload, changed_fields, {", ".join(WRITABLE_FIELDS)}
+    FROM event_steps WHERE source_file IS NULL OR len(changed_fields) > 0
+    WINDOW in_turn AS (PARTITION BY event_id ORDER BY uploaded_at NULLS FIRST, source_file NULLS FIRST)""",
+)
+
 INGEST_EVENTS = with_steps(STEPS, "SELECT * FROM ingested_rows")
 
 REJECT_LEDGER = with_steps(STEPS, "SELECT * FROM ledger_rows")

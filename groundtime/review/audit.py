@@ -21,7 +21,7 @@ from groundtime.sources.tables import tables_in
 def row_outcomes(review_rows: DataFrame, events: DataFrame) -> DataFrame:
     """Every uploaded row with its ``errors``. Only a bad id fails the row; a bad date just skips that field."""
     has_id = has_text("event_id").eqNullSafe(True)
-    dates = (name for name, kind in REVIEW_FIELDS.items() if kind == DATE)
+    dates = (name for name, kind in REVIEW_FIELDS.items() if kind == DATE and name in review_rows.columns)
     errors = labels_where(
         {
             "MISSING_ID": ~has_id,

@@ -18,10 +18,12 @@ from groundtime.schemas import ROW_ID, WRITABLE_FIELDS
 class Edits:
     """The edits in ``review_rows``. Where lines disagree, the first by file and row number counts.
 
-    With ``per``, each group of rows that is equal in those columns is read as a sheet of its own.
+    With ``per``, each group of rows that is equal in those columns is read as a sheet of its own. Of an event,
+    only the ``fields`` are edited.
     """
 
-    def __init__(self, review_rows: DataFrame, per: Sequence[str] = ()):
+    def __init__(self, review_rows: DataFrame, per: Sequence[str] = (), fields: Sequence[str] = WRITABLE_FIELDS):
+        self.fields = tuple(fields)
         self._rows = review_rows
         self._per = list(per)
         self._line = list(dict.fromkeys([*per, *ROW_ID, "event_id"]))
@@ -57,7 +59,7 @@ class Edits:
     def patches(self) -> DataFrame:
         """Each event's writable fields, with the ``source_file`` and ``row_no`` that they come from."""
         lines = self._rows.where(has_text("event_id"))
-        return typed_sheet(self._first(lines, ["event_id"], [*ROW_ID, *WRITABLE_FIELDS]), WRITABLE_FIELDS)
+        return typed_sheet(self._first(lines, ["event_id"], [*ROW_ID, *self.fields]), self.fields)
 
     @cached_property
     def fail_codes(self) -> DataFrame:

@@ -5,7 +5,7 @@ instead, in a fixed number of aggregations however many uploads there are.
 """
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,17 @@ from groundtime.functions.records import labels_where
 from groundtime.functions.text import plain_text
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import chunk_by_range, number_rows
+from groundtime.operators.shaping import stack
 from groundtime.review.edits import Edits
 from groundtime.runtime.scratch import materialize
 from groundtime.schemas import RICH_TEXT_FIELDS, WRITABLE_FIELDS
 
 UPLOAD_ORDER = ["uploaded_at", "source_file"]
 
-_REMOVAL_FIELDS = ["pn_on", "sn_off", "sn_on", "pool", "rspl"]
+REMOVAL_FIELDS = ["pn_on", "sn_off", "sn_on", "pool", "rspl"]
+ROOT_CODE_FIELDS = ["ata_chapter", "supplier_name"]
+# Together these say which link or removal a sheet line means.
+CHILD_KEY = ["entity", "event_id", "name"]
 
 
 def _latest(name: str, where: Column) -> Column:
@@ -32,95 +36,111 @@ def latest_values(fields: Sequence[str]) -> list[Column]:
     return [_latest(name, F.isnotnull(name)).alias(name) for name in fields]
 
 
+def net_patches(patches: DataFrame, fields: Sequence[str] = WRITABLE_FIELDS) -> DataFrame:
+    """Per event its ``uploads``, each field's last value, and the rich-text fields that were ``rewritten`` on the way.
+
+    An upload that only repeats the plain form of the text before it leaves that text's markup in
+    place. Plain text has no markup left to lose, so looking back one different value is enough.
+    """
+    last = patches.groupBy("event_id").agg(F.count("*").alias("uploads"), *latest_values(fields))
+    if not (rich := [name for name in fields if name in RICH_TEXT_FIELDS]):
+        return last
+    with_last = lookup(patches, last.select("event_id", F.struct(*rich).alias("last")), ["event_id"])
+    different = (_latest(name, F.col(name) != F.col(f"last.{name}")).alias(name) for name in rich)
+    earlier = with_last.groupBy("event_id").agg(F.struct(*different).alias("earlier"))
+    before = {name: F.col(f"earlier.{name}") for name in rich}
+    final = {name: F.coalesce(F.when(plain_text(text) == F.col(name), text), name) for name, text in before.items()}
+    rewritten = labels_where({name: text.isNotNull() for name, text in before.items()})
+    return last.join(earlier, "event_id").withColumns({**final, "rewritten": rewritten}).drop("earlier")
+
+
 class NetEdits:
     """The edits that equal applying each ``source_file`` alone, in order of its earliest ``uploaded_at``.
 
-    It has the same properties as ``Edits``.
+    It has the same properties as ``Edits``, and in ``each`` the edits of the single uploads.
     """
 
-    def __init__(self, review_rows: DataFrame):
+    def __init__(self, review_rows: DataFrame, fields: Sequence[str] = WRITABLE_FIELDS):
         uploads = review_rows.groupBy("source_file").agg(F.min("uploaded_at").alias("uploaded_at"))
         timed = lookup(review_rows.drop("uploaded_at"), materialize(uploads), ["source_file"], "inner")
-        self._each = Edits(timed, per=UPLOAD_ORDER)
+        self.fields = tuple(fields)
+        self.each = Edits(timed, UPLOAD_ORDER, fields)
 
     @cached_property
-    def _turns(self) -> DataFrame:
-        """The uploads that name each event, numbered in order."""
-        chunks = chunk_by_range(self._each.event_ids, ["event_id"], UPLOAD_ORDER)
-        return number_rows(chunks, ["event_id"], UPLOAD_ORDER, "turn")
+    def turns(self) -> DataFrame:
+        """The uploads that name each event, with their ``turn`` from 0."""
+        chunks = chunk_by_range(self.each.event_ids, ["event_id"], UPLOAD_ORDER)
+        return materialize(number_rows(chunks, ["event_id"], UPLOAD_ORDER, "turn"))
 
     @cached_property
     def event_ids(self) -> DataFrame:
         """The events named, with the number of their ``uploads`` and the ``last_upload``."""
         last = F.max(F.struct(*UPLOAD_ORDER))["source_file"]
-        return self._each.event_ids.groupBy("event_id").agg(F.count("*").alias("uploads"), last.alias("last_upload"))
+        return self.turns.groupBy("event_id").agg(F.count("*").alias("uploads"), last.alias("last_upload"))
 
     @cached_property
-    def patches(self) -> DataFrame:
-        """Each field's last value, and the rich-text fields that were ``rewritten`` on the way.
+    def single_patches(self) -> DataFrame:
+        """Each upload's patch of each event."""
+        return materialize(self.each.patches)
 
-        An upload that only repeats the plain form of the text before it leaves that text's markup in
-        place. Plain text has no markup left to lose, so looking back one different value is enough.
-        """
-        each = materialize(self._each.patches)
-        last = each.groupBy("event_id").agg(*latest_values(WRITABLE_FIELDS))
-        with_last = lookup(each, last.select("event_id", F.struct(*RICH_TEXT_FIELDS).alias("last")), ["event_id"])
-        different = (_latest(name, F.col(name) != F.col(f"last.{name}")).alias(name) for name in RICH_TEXT_FIELDS)
-        earlier = with_last.groupBy("event_id").agg(F.struct(*different).alias("earlier"))
-        before = {name: F.col(f"earlier.{name}") for name in RICH_TEXT_FIELDS}
-        final = {name: F.coalesce(F.when(plain_text(text) == F.col(name), text), name) for name, text in before.items()}
-        rewritten = labels_where({name: text.isNotNull() for name, text in before.items()})
-        return last.join(earlier, "event_id").withColumns({**final, "rewritten": rewritten}).drop("earlier")
+    @cached_property
+    def patches(self) -> DataFrame:
+        """One patch per event that does what its single patches do in turn."""
+        return net_patches(self.single_patches, self.fields)
 
     @cached_property
     def fail_codes(self) -> DataFrame:
         """The fail-code names of all uploads."""
-        return self._each.fail_codes.select("name").distinct()
+        return self.each.fail_codes.select("name").distinct()
 
     @cached_property
     def suppliers(self) -> DataFrame:
         """The supplier names of all uploads."""
-        return self._each.suppliers.select("name").distinct()
+        return self.each.suppliers.select("name").distinct()
 
     @cached_property
     def root_codes(self) -> DataFrame:
         """The root codes of all uploads, with the chapter and supplier that were set last."""
-        return self._each.root_codes.groupBy("name").agg(*latest_values(["ata_chapter", "supplier_name"]))
+        return self.each.root_codes.groupBy("name").agg(*latest_values(ROOT_CODE_FIELDS))
+
+    @cached_property
+    def mentions(self) -> DataFrame:
+        """The links and removals of each upload, with the event's ``turn`` and the child's ``absences`` before it.
+
+        An upload that leaves a child out deletes it. So the mentions of a child with equal ``absences`` are an
+        unbroken run of uploads, and the life of one record.
+        """
+        lists = {"fail_link": self.each.fail_links, "root_link": self.each.root_links, "removal": self.each.removals}
+        listed = chunk_by_range(stack(lists, "entity"), CHILD_KEY, UPLOAD_ORDER)
+        numbered = number_rows(listed, CHILD_KEY, UPLOAD_ORDER, "mention")
+        in_turn = lookup(numbered, self.turns.drop("uploaded_at"), ["event_id", "source_file"], "inner")
+        return materialize(in_turn.withColumn("absences", F.col("turn") - F.col("mention")).drop("mention"))
 
     @cached_property
     def _children(self) -> DataFrame:
         """The children in each event's last upload, folded over the unbroken run of uploads that lists them.
 
-        An upload that leaves a child out deletes it, so a child whose run is shorter than the event's
-        is ``renewed``: nothing from before the gap survives.
+        A child whose run is shorter than the event's is ``renewed``: nothing from before the gap survives.
         """
-        kinds = ("fail_links", "root_links", "removals")
-        child = ["kind", "event_id", "name"]
-        by_kind = [getattr(self._each, kind).withColumn("kind", F.lit(kind)) for kind in kinds]
-        mentions = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), by_kind)
-        numbered = number_rows(chunk_by_range(mentions, child, UPLOAD_ORDER), child, UPLOAD_ORDER, "mention")
-        runs = (
-            numbered.join(self._turns, ["event_id", *UPLOAD_ORDER])
-            .groupBy(*child, (F.col("turn") - F.col("mention")).alias("absences"))
-            .agg(F.max("turn").alias("last_turn"), *latest_values(_REMOVAL_FIELDS))
-        )
+        folded = (F.max("turn").alias("last_turn"), *latest_values(REMOVAL_FIELDS))
+        runs = self.mentions.groupBy(*CHILD_KEY, "absences").agg(*folded)
         current = lookup(runs, self.event_ids, ["event_id"], "inner").where(F.col("last_turn") == F.col("uploads") - 1)
-        return materialize(current.select(*child, *_REMOVAL_FIELDS, (F.col("absences") > 0).alias("renewed")))
+        return materialize(current.select(*CHILD_KEY, *REMOVAL_FIELDS, (F.col("absences") > 0).alias("renewed")))
 
-    def _of_kind(self, kind: str, fields: Sequence[str] = ()) -> DataFrame:
-        return self._children.where(F.col("kind") == kind).select("event_id", "name", *fields, "renewed")
+    def _of_entity(self, entity: str, fields: Sequence[str] = ()) -> DataFrame:
+        return self._children.where(F.col("entity") == entity).select("event_id", "name", *fields, "renewed")
 
     @cached_property
     def fail_links(self) -> DataFrame:
         """The fail-code names that each event ends with."""
-        return self._of_kind("fail_links")
+        return self._of_entity("fail_link")
 
     @cached_property
     def root_links(self) -> DataFrame:
         """The root-code names that each event ends with."""
-        return self._of_kind("root_links")
+        return self._of_entity("root_link")
 
     @cached_property
     def removals(self) -> DataFrame:
         """The removals that each event ends with."""
-        return self._of_kind("removals", _REMOVAL_FIELDS)
+        return self._of_entity("removal", REMOVAL_FIELDS)

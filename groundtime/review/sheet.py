@@ -6,12 +6,23 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundtime.functions.numbers import plain_number
 from groundtime.functions.text import non_blank, parse_flag, plain_text, trimmed
 from groundtime.functions.timing import parse_date
 from groundtime.operators.changes import children_of
 from groundtime.operators.joins import fan_out, lookup
 from groundtime.operators.shaping import as_child, flatten, move_after
-from groundtime.schemas import CHILD_COLUMNS, DATE, FLAG, REVIEW_FIELDS, RICH_TEXT_FIELDS, SCHEMAS, SHEET_COLUMNS
+from groundtime.schemas import (
+    CHILD_COLUMNS,
+    DATE,
+    EVENT_FIELDS,
+    FLAG,
+    NUMBER,
+    REVIEW_FIELDS,
+    RICH_TEXT_FIELDS,
+    SCHEMAS,
+    SHEET_COLUMNS,
+)
 from groundtime.sources.tables import Tables, tables_in
 
 EARLIEST, LATEST = date(2000, 1, 1), date(9999, 12, 31)
@@ -77,10 +88,14 @@ def as_cells(lines: DataFrame) -> DataFrame:
 
 
 def typed_cell(name: str) -> Column:
-    """A sheet cell in its declared type. Blank text and unreadable dates are null; a blank flag is false."""
-    if SHEET_COLUMNS[name] == DATE:
-        return parse_date(trimmed(name))
-    return (parse_flag if SHEET_COLUMNS[name] == FLAG else non_blank)(F.col(name))
+    """A cell in the type of its sheet column or event field.
+
+    Blank text, unreadable dates and unreadable numbers are null; a blank flag is false.
+    """
+    kind = SHEET_COLUMNS.get(name) or EVENT_FIELDS[name]
+    if kind in (DATE, NUMBER):
+        return (parse_date if kind == DATE else plain_number)(trimmed(name))
+    return (parse_flag if kind == FLAG else non_blank)(F.col(name))
 
 
 def typed_sheet(review_rows: DataFrame, columns: Collection[str] = SHEET_COLUMNS.keys()) -> DataFrame:

@@ -37,6 +37,21 @@ def _links(kind: str) -> str:
         FROM {wanted} ANTI JOIN {stored} USING (event_id, name) LEFT JOIN {kind}_codes USING (name)"""
 
 
+def _last_before(name: str) -> str:
+    return f"last_value({name} IGNORE NULLS) OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def _unless_sent_back(name: str) -> str:
+    return f"if(source_file IS NULL, {name}, nullif({name}, {plain_text(_last_before(name))})) AS {name}"
+
+
+def _name_if_changed(name: str) -> str:
+    differs = f"{name} IS NOT NULL AND {name} IS DISTINCT FROM {_last_before(name)}"
+    return f"CASE WHEN source_file IS NOT NULL AND {differs} THEN '{name}' END"
+
+
+_FIELDS = ", ".join(WRITABLE_FIELDS)
+_IN_TURN = "in_turn AS (PARTITION BY event_id ORDER BY uploaded_at NULLS FIRST, source_file NULLS FIRST)"
 _WHOLE_CHAPTER = rf"try_cast(regexp_extract({trimmed('root_code__ata_chapter')}, '^(\d+)(\.\d+)?$', 1) AS BIGINT)"
 
 STEPS = {
@@ -49,6 +64,18 @@ STEPS = {
         QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY source_file, row_no) = 1""",
     "upload_patches": """
         SELECT * FROM typed_lines QUALIFY row_no = min(row_no) OVER (PARTITION BY source_file, event_id)""",
+    "effective_patches": f"""
+        SELECT * REPLACE ({", ".join(map(_unless_sent_back, RICH_TEXT_FIELDS))})
+        FROM (SELECT event_id, uploaded_at, source_file, {_FIELDS}
+            FROM upload_patches SEMI JOIN downtime_events USING (event_id)
+            UNION ALL SELECT event_id, NULL, NULL, {_FIELDS} FROM downtime_events)
+        WINDOW {_IN_TURN}""",
+    "event_steps": f"""
+        SELECT event_id, uploaded_at, source_file,
+            list_filter([{", ".join(map(_name_if_changed, sorted(WRITABLE_FIELDS)))}], lambda n: n IS NOT NULL)
+                AS changed_fields,
+            {", ".join(f"coalesce({name}, {_last_before(name)}) AS {name}" for name in WRITABLE_FIELDS)}
+        FROM effective_patches WINDOW {_IN_TURN}""",
     "next_events": f"""
         SELECT e.* REPLACE ({", ".join(f"coalesce({value_to_write(n)}, e.{n}) AS {n}" for n in WRITABLE_FIELDS)})
         FROM downtime_events e LEFT JOIN first_lines p ON e.event_id = p.event_id""",

@@ -4,7 +4,7 @@ New ids are derived from names, so a link can refer to a code that is only being
 to wait for another, and all of them can be computed from one snapshot, side by side.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
@@ -46,14 +46,16 @@ ENTITIES = {
 }
 
 
-def values_to_write(patch: Column, replayed: bool = False) -> dict[str, Column]:
+def values_to_write(
+    patch: Column, replayed: bool = False, fields: Sequence[str] = WRITABLE_FIELDS
+) -> dict[str, Column]:
     """What a patch sets, for a row that also holds the stored event. Null leaves a field alone.
 
     The sheet shows rich text without its markup, so getting that form back is no edit. In a ``replayed``
     patch this does not hold for the fields that an earlier upload had ``rewritten``.
     """
-    values = {name: patch[name] for name in WRITABLE_FIELDS}
-    for name in RICH_TEXT_FIELDS:
+    values = {name: patch[name] for name in fields}
+    for name in values.keys() & RICH_TEXT_FIELDS:
         edited = values[name] != plain_text(name)
         if replayed:
             edited |= F.array_contains(patch["rewritten"], name)
@@ -70,6 +72,7 @@ class Sync:
     """The effect of ``edits`` on the stored ``tables``, for the store version that will hold it."""
 
     def __init__(self, edits: Edits | NetEdits, tables: Tables, version: int):
+        self.fields = edits.fields
         self._edits = edits
         self._tables = tables
         self._version = version
@@ -91,7 +94,7 @@ class Sync:
         match entity:
             case "event":
                 patches = self._edits.patches
-                read_edit = partial(values_to_write, replayed="rewritten" in patches.columns)
+                read_edit = partial(values_to_write, replayed="rewritten" in patches.columns, fields=self.fields)
                 return changes.patch_by_id(self.stored(entity), patches, "event_id", read_edit)
             case "fail_code":
                 records = changes.upsert_by_key(self.stored(entity), self._edits.fail_codes, "name")
@@ -120,11 +123,12 @@ class Sync:
         return records.withColumn(id_column, F.coalesce(id_column, fresh))
 
     @cached_property
-    def _reviewed_events(self) -> DataFrame:
+    def reviewed_events(self) -> DataFrame:
+        """The ids of the stored events that the edits name."""
         return materialize(self.stored("event").select("event_id").join(self._edits.event_ids, "event_id", "left_semi"))
 
     def _children(self, stored: DataFrame, edits: DataFrame, child_id: str) -> DataFrame:
-        return changes.reconcile_children(stored, edits, self._reviewed_events, "event_id", "name", child_id)
+        return changes.reconcile_children(stored, edits, self.reviewed_events, "event_id", "name", child_id)
 
     def _root_codes(self) -> DataFrame:
         """Root codes with their chapter, ``supplier_name`` and nested supplier brought up to date."""
@@ -135,12 +139,17 @@ class Sync:
         linked = lookup(codes, suppliers, ["supplier_name"], spread_nulls_by=["name"])
         return linked.withColumn("supplier", supplier).drop("named")
 
+    def named_links(self, entity: str, code: str) -> DataFrame:
+        """The stored links with the ``name`` of their code; null for an unknown one."""
+        code_id = ENTITIES[code].id_column
+        codes = self.stored(code).select(code_id, "name")
+        return lookup(self.stored(entity), codes, [code_id], spread_nulls_by=["link_id"])
+
     def _links(self, entity: str, code: str, wanted: DataFrame) -> DataFrame:
         """Links with their code's ``name``, its id, and as ``stored_code_id`` that id unless the code is new."""
         code_id = ENTITIES[code].id_column
-        codes = self.stored(code).select(code_id, "name")
-        named = lookup(self.stored(entity), codes, [code_id], spread_nulls_by=["link_id"])
-        by_name = codes.groupBy("name").agg(F.min(code_id).alias("stored_code_id"))
+        named = self.named_links(entity, code)
+        by_name = self.stored(code).groupBy("name").agg(F.min(code_id).alias("stored_code_id"))
         links = lookup(self._children(named, wanted, "link_id"), by_name, ["name"], spread_nulls_by=["link_id"])
         known = F.coalesce(code_id, "stored_code_id")
         return self._with_new_ids(links.withColumns({code_id: known, "stored_code_id": known}), code)
@@ -164,9 +173,9 @@ class Delta:
         listed = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), by_entity)
         return conform(listed, SCHEMAS["review_changes"])
 
-    def records(self) -> DataFrame:
-        """Each change as a sparse JSON ``record`` to send on. A deletion holds only its id."""
-        return reduce(DataFrame.unionByName, [self._encoded(name, rows) for name, rows in self.changed.items()])
+    def records(self, fields: Sequence[str] = WRITABLE_FIELDS) -> DataFrame:
+        """Each change as a sparse JSON ``record`` to send on. An event holds its ``fields``, a deletion only its id."""
+        return reduce(DataFrame.unionByName, [self._encoded(name, rows, fields) for name, rows in self.changed.items()])
 
     @staticmethod
     def _listed(entity: str, rows: DataFrame) -> DataFrame:
@@ -174,11 +183,11 @@ class Delta:
         return rows.select(F.lit(entity).alias("entity"), record_id, *ENTITIES[entity].natural_key, "action")
 
     @staticmethod
-    def _encoded(entity: str, rows: DataFrame) -> DataFrame:
+    def _encoded(entity: str, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         id_column = ENTITIES[entity].id_column
         sent = [name for name in SCHEMAS[ENTITIES[entity].table].names if name not in ("attributes", "supplier")]
         if entity == "event":
-            sent = [id_column, *WRITABLE_FIELDS]
+            sent = [id_column, *fields]
         elif entity == "root_code":
             rows, sent = rows.withColumn("supplier_id", F.col("supplier.supplier_id")), [*sent, "supplier_id"]
         whole, id_only = (sparse_record(rows.schema[name] for name in names) for names in (sent, [id_column]))

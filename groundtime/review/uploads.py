@@ -3,6 +3,8 @@
 A file counts as uploaded when it was last modified, in UTC.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from groundtime.functions.paths import file_name
 from groundtime.operators.sheets import bind_columns, find_headers
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import materialize
-from groundtime.schemas import SCHEMAS, SHEET_COLUMNS, TEXT, record
+from groundtime.schemas import EVENT_FIELDS, SCHEMAS, SHEET_COLUMNS, TEXT, record
 from groundtime.sources.dropzone import find_files, list_files
 from groundtime.sources.tables import LOSSLESS_CSV
 from groundtime.sources.workbooks import read_workbooks
@@ -20,6 +22,13 @@ class MalformedSheetError(ValueError):
     """An upload cannot be read as a whole. Applying part of it would delete the links that it fails to show."""
 
 
+class Uploads(NamedTuple):
+    """The ``review_rows`` of the usable workbooks, and all the files, each with an ``error`` or null."""
+
+    rows: DataFrame
+    files: DataFrame
+
+
 def _refuse_any(problems: DataFrame) -> None:
     if examples := problems.take(10):
         raise MalformedSheetError("; ".join(f"{name}: {problem}" for name, problem in examples))
@@ -39,8 +48,8 @@ def read_csv_uploads(spark: SparkSession, path: str) -> DataFrame:
     return read.join(starts, "source_file").withColumn("row_no", below_header).select(SCHEMAS["review_rows"].names)
 
 
-def read_workbook_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the first sheet of the workbook at ``path``, or of all below it. Columns are bound by name."""
+def list_workbooks(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The workbook at ``path``, or all below it: their folder, and each one's name there, size and upload time."""
     if path.lower().endswith(".xlsx"):
         workbook = Folder(spark, path)
         if not workbook.exists():
@@ -51,12 +60,34 @@ def read_workbook_uploads(spark: SparkSession, path: str) -> DataFrame:
         folder, name = path, F.lower(file_name(F.col("source_file")))
         # Names that start with "~$" are the lock files of open workbooks.
         files = list_files(spark, folder).where(name.endswith(".xlsx") & ~name.startswith("~$"))
-    files = materialize(files)
-    sheet_rows, unreadable = read_workbooks(folder, files, sheets=[0])
-    wanted = F.lit(list(SHEET_COLUMNS))
-    headers = materialize(find_headers(sheet_rows, ["source_file"]).join(files, "source_file"))
-    missing = F.array_join(F.array_except(wanted, F.coalesce("column_names", F.array())), ", ")
-    incomplete = headers.where(missing != "").select("source_file", F.concat(F.lit("no column "), missing))
-    _refuse_any(unreadable.union(incomplete))
-    timed = headers.withColumnRenamed("delivered_at", "uploaded_at")
-    return bind_columns(sheet_rows, timed, list(SHEET_COLUMNS), wanted, carry=["uploaded_at"])
+    return folder, files.withColumnRenamed("delivered_at", "uploaded_at")
+
+
+def open_workbooks(folder: str, files: DataFrame) -> Uploads:
+    """Read the first sheet of the ``files`` of ``list_workbooks``, finding columns by their header.
+
+    A file counts whole or not at all: it is set aside if its content is damaged anywhere, or if it lacks one of
+    the 50 columns. Further event fields that any sheet has, such as ``station``, are read too.
+    """
+    sheet_rows, damaged = read_workbooks(folder, files, sheets=[0])
+    missing = F.array_join(F.array_except(F.lit(list(SHEET_COLUMNS)), "column_names"), ", ")
+    flaw = F.when(F.isnull("column_names"), "no header").when(missing != "", F.concat(F.lit("no column "), missing))
+    checked = materialize(
+        files.join(find_headers(sheet_rows, ["source_file"]), "source_file", "left")
+        .join(damaged, "source_file", "left")
+        .withColumn("error", F.coalesce("error", flaw))
+    )
+    usable = checked.where(F.isnull("error"))
+    optional = F.lit([name for name in EVENT_FIELDS if name not in SHEET_COLUMNS])
+    added = usable.select(F.explode(F.array_intersect(optional, "column_names"))).distinct().collect()
+    columns = [*SHEET_COLUMNS, *sorted(name for (name,) in added)]
+    rows = bind_columns(sheet_rows, usable, columns, F.lit(columns), carry=["uploaded_at"])
+    return Uploads(rows, checked.select(*files.columns, "error"))
+
+
+def read_workbook_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the workbook at ``path``, or of all below it, as one sheet. Any unusable file refuses them all."""
+    folder, files = list_workbooks(spark, path)
+    uploads = open_workbooks(folder, materialize(files))
+    _refuse_any(uploads.files.select("source_file", "error").dropna())
+    return uploads.rows

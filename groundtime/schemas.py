@@ -155,26 +155,46 @@ MATCHES = record(
     matched_action=TEXT,
 )
 
-# The metadata of a review field says whether it is ``calculated``: shown in the sheet, but owned by the store.
-EVENTS = StructType(
-    [
-        *(
-            StructField(name, kind, metadata={"calculated": name in ("event_id", "name", "registration", "airline")})
-            for name, kind in REVIEW_FIELDS.items()
-        ),
-        *record(aircraft_id=TEXT, downtime_hours=NUMBER, station=TEXT, ata_chapter=TEXT, record_identifier=TEXT),
-        *record(**dict.fromkeys(SHARE_FIELDS, NUMBER), comments=TEXT, reference_month=DATE, source_file=TEXT),
-    ]
-)
-
+EVENT_FIELDS: dict[str, DataType] = {
+    **REVIEW_FIELDS,
+    "aircraft_id": TEXT,
+    "downtime_hours": NUMBER,
+    "station": TEXT,
+    "ata_chapter": TEXT,
+    "record_identifier": TEXT,
+    **dict.fromkeys(SHARE_FIELDS, NUMBER),
+    "comments": TEXT,
+    "reference_month": DATE,
+    "source_file": TEXT,
+}
 
-def writable_fields(schema: StructType) -> tuple[str, ...]:
-    """The fields that an upload may write: those whose metadata says that they are not calculated."""
-    return tuple(field.name for field in schema if field.metadata.get("calculated") is False)
+# These say which event a sheet line is about, and are never written.
+IDENTITY_FIELDS = ("event_id", "name")
+# A field whose metadata marks it ``calculated`` is owned by the store. These are, unless a table says otherwise.
+_CALCULATED = ("registration", "airline", "aircraft_id", "reference_month", "source_file")
 
+EVENTS = StructType(
+    [StructField(name, kind, metadata={"calculated": name in _CALCULATED}) for name, kind in EVENT_FIELDS.items()]
+)
 
-WRITABLE_FIELDS = writable_fields(EVENTS)
+# What an unaltered review sheet may write under that default.
+WRITABLE_FIELDS = tuple(name for name in REVIEW_FIELDS if name not in (*IDENTITY_FIELDS, *_CALCULATED))
 _WRITABLE = {name: REVIEW_FIELDS[name] for name in WRITABLE_FIELDS}
+_PATCHES = record(event_id=TEXT, source_file=TEXT, row_no=LONG, uploaded_at=MOMENT, **_WRITABLE)
+_LISTED_FILES = record(source_file=TEXT, size_bytes=LONG, delivered_at=MOMENT)
+
+# The tables that a new store can take over from an existing folder of Parquet tables.
+SEED_TABLES = (
+    "aircraft",
+    "downtime_events",
+    "fail_codes",
+    "suppliers",
+    "root_codes",
+    "event_fail_codes",
+    "event_root_codes",
+    "part_removals",
+    "run_ledger",
+)
 
 SCHEMAS: dict[str, StructType] = {
     # Inputs.
@@ -199,6 +219,8 @@ SCHEMAS: dict[str, StructType] = {
     # Records.
     "aircraft": record(aircraft_id=TEXT, registration=TEXT, fleet_type=TEXT),
     "downtime_events": EVENTS,
+    # It has no rows. It lets the events' field metadata change without their being written again.
+    "event_fields": EVENTS,
     "fail_codes": record(fail_code_id=TEXT, name=TEXT),
     "suppliers": SUPPLIER,
     "root_codes": record(root_code_id=TEXT, name=TEXT, ata_chapter=TEXT, supplier=SUPPLIER, attributes=ATTRIBUTES),
@@ -226,6 +248,17 @@ SCHEMAS: dict[str, StructType] = {
         outcome=TEXT,
         version=LONG,
     ),
+    "file_receipts": record(
+        source_file=TEXT,
+        feed=TEXT,
+        folder_month=DATE,
+        reference_month=DATE,
+        taken_on=DATE,
+        event_rows=LONG,
+        inserted=LONG,
+        rejected=FLAG,
+        version=LONG,
+    ),
     "run_log": record(
         run_at=MOMENT,
         feed=TEXT,
@@ -243,10 +276,33 @@ SCHEMAS: dict[str, StructType] = {
     "correlated_months": record(feed=TEXT, reference_month=DATE, version=LONG),
     "review_outcomes": record(source_file=TEXT, row_no=LONG, event_id=TEXT, success=FLAG, errors=ArrayType(TEXT)),
     "review_changes": record(entity=TEXT, record_id=TEXT, event_id=TEXT, name=TEXT, action=TEXT),
+    "upload_changes": record(
+        source_file=TEXT, uploaded_at=MOMENT, entity=TEXT, event_id=TEXT, name=TEXT, action=TEXT, records=LONG
+    ),
+    "upload_receipts": record(
+        source_file=TEXT,
+        size_bytes=LONG,
+        uploaded_at=MOMENT,
+        status=TEXT,
+        error=TEXT,
+        **dict.fromkeys(["data_rows", "failed_rows", "inserted", "updated", "deleted", "version"], LONG),
+    ),
+    "history_patches": _PATCHES,
+    "event_history": record(
+        event_id=TEXT,
+        version=LONG,
+        valid_from=MOMENT,
+        valid_to=MOMENT,
+        upload=TEXT,
+        changed_fields=ArrayType(TEXT),
+        **_WRITABLE,
+        reference_month=DATE,
+    ),
     "change_batches": record(record=TEXT, entity=TEXT, action=TEXT, batch=LONG),
     # What streaming jobs maintain.
-    "watched_files": record(source_file=TEXT, size_bytes=LONG, delivered_at=MOMENT),
-    "review_patches": record(event_id=TEXT, source_file=TEXT, row_no=LONG, uploaded_at=MOMENT, **_WRITABLE),
+    "watched_files": _LISTED_FILES,
+    "pending_files": _LISTED_FILES,
+    "review_patches": _PATCHES,
     "patched_events": record(event_id=TEXT, uploads=LONG, **_WRITABLE, reference_month=DATE),
     "backfilled_problems": record(event_id=TEXT, problem_id=LONG, matches=LONG, reference_month=DATE),
     "downtime_totals": record(

@@ -1,10 +1,10 @@
 """The drop zone: which files there are, and which of them a run should take."""
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.paths import file_key, file_name, reference_month
+from groundtime.functions.timing import month_spine
 from groundtime.operators.changes import without_keys
 from groundtime.operators.shaping import conform
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.workers import open_location, over_all_cores, ship_package
 from groundtime.schemas import SCHEMAS
 
+# The folder below the root that holds the regions.
+ZONE = "drop"
+
 _ENTRY = SCHEMAS["watched_files"]
-_MONTH_FOLDER = re.compile(r"(?:\A|/)(2[01][0-9]{2})/(0?[1-9]|1[0-2])\Z")
 
 
 @dataclass(frozen=True)
@@ -42,14 +45,19 @@ class RunWindow:
         """The latest reference month that counts. Airlines file some reports ahead of their month."""
         return F.add_months(F.lit(self.today), 1)
 
-    def months(self) -> range:
-        """The reference months that count, each as ``12 * year + month``."""
-        first = 12 * self.since.year + self.since.month + (self.since.day > 1)
-        return range(first, 12 * self.today.year + self.today.month + 2)
+    def months(self) -> Column:
+        """The first days of the months that count, as an array; null if there are none."""
+        return F.filter(month_spine(F.lit(self.since), self.last_day()), lambda month: month >= self.since)
+
+    def covers(self, path: Column, folder_month: Column | None = None) -> Column:
+        """Whether a path is discovered. Its month counts as its first day; the time of delivery plays no role.
 
-    def covers(self, path: Column) -> Column:
-        """Whether a path is discovered. Its month counts as its first day; the time of delivery plays no role."""
-        return self._is_named(path) & reference_month(path).between(F.lit(self.since), self.last_day())
+        A file that was found in the folder of a ``folder_month`` is due with that folder, even if a subfolder
+        gives it a later month.
+        """
+        month = reference_month(path)
+        due = month if folder_month is None else folder_month
+        return self._is_named(path) & (month >= self.since) & (due <= self.last_day())
 
     def why_skipped(self, path: Column) -> Column:
         """Why a path is not discovered: ``other_name``, ``no_month``, ``too_old`` or ``too_new``; else null."""
@@ -74,52 +82,77 @@ def _entry(info: fs.FileInfo, base: str) -> dict:
     return {"source_file": name} | ({"size_bytes": info.size, "delivered_at": info.mtime} if info.is_file else {})
 
 
-def _expand(
-    batches: Iterator[pa.RecordBatch], location: str, levels: int | None, months: range | None
-) -> Iterator[pa.RecordBatch]:
+def _expand(batches: Iterator[pa.RecordBatch], location: str, levels: int | None) -> Iterator[pa.RecordBatch]:
     """Replace folders, the entries without a size, by their content: ``levels`` deep, or all the way down."""
     file_system, base = open_location(location)
-    at_once = levels is None and months is None
     for batch in batches:
         is_folder = batch["size_bytes"].is_null()
         yield batch.filter(batch["size_bytes"].is_valid())
         pending = [(name, 1) for name in batch["source_file"].filter(is_folder).to_pylist()]
         while pending:
             folder, level = pending.pop()
-            month = _MONTH_FOLDER.search(folder)
-            if month and months is not None and 12 * int(month[1]) + int(month[2]) not in months:
+            selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=not levels)
+            try:
+                content = file_system.get_file_info(selector)
+            except NotADirectoryError:
                 continue
-            selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=at_once)
             entries = []
-            for info in file_system.get_file_info(selector):
+            for info in content:
                 entry, is_subfolder = _entry(info, base), info.type == fs.FileType.Directory
                 if info.is_file or (is_subfolder and level == levels):
                     entries.append(entry)
-                elif is_subfolder and not at_once:
+                elif is_subfolder and levels:
                     pending.append((entry["source_file"], level + 1))
             yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
-def list_files(spark: SparkSession, root: str, window: RunWindow | None = None) -> DataFrame:
+def _enter(spark: SparkSession, root: str, top: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The entry of the folder ``top`` below ``root``, and a function that lets tasks open such entries."""
+    folder = Folder(spark, root)
+    if not Folder(spark, f"{root}/{top}").exists():
+        raise FileNotFoundError(f"{root}/{top}")
+    ship_package(spark)
+
+    def opened(entries: DataFrame, levels: int | None) -> DataFrame:
+        dealt = over_all_cores(conform(entries, _ENTRY), ["source_file"])
+        return dealt.mapInArrow(partial(_expand, location=folder.location, levels=levels), _ENTRY)
+
+    return spark.range(1, numPartitions=1).select(F.lit(top).alias("source_file")), opened
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``: its path from there, ``size_bytes`` and ``delivered_at`` (modified, in UTC).
 
     Tasks walk the tree, sharing out the folders again after the region and airline levels and after the
     year and month levels. Spark's own file index would hold the whole listing in one process, and
     leaves out empty files and folders whose names start with ``_`` or ``.``.
+    """
+    entries, opened = _enter(spark, root, "")
+    return reduce(opened, (2, 2, None), entries)
+
+
+def list_month_folders(
+    spark: SparkSession, root: str, window: RunWindow, airlines: Sequence[str], zone: str = ZONE
+) -> DataFrame:
+    """As ``list_files``, but only below ``<zone>/<region>/<airline>/<YYYY>/<MM>``, with that ``folder_month``.
 
-    With a ``window``, the ``YYYY/MM`` folders outside it are not entered. That spares a run the whole history,
-    but misses a file that an all-digit subfolder moves from such a month into the window.
+    Only the regions are listed. The paths below them are spelled out from the airlines and the window's months, and
+    tasks try each one, so a run costs the same however much history the zone holds. Absent folders are no error.
+    Folders of other spellings or at other depths are never seen. ``zone`` is empty if the regions lie in ``root``.
     """
-    folder = Folder(spark, root)
-    if not folder.exists():
-        raise FileNotFoundError(root)
-    expand = partial(_expand, location=folder.location, months=window.months() if window else None)
-    top = conform(spark.range(1, numPartitions=1).select(F.lit("").alias("source_file")), _ENTRY)
-    ship_package(spark)
-    entries = top.mapInArrow(partial(expand, levels=2), _ENTRY)
-    for levels in (2, None):
-        entries = over_all_cores(entries, ["source_file"]).mapInArrow(partial(expand, levels=levels), _ENTRY)
-    return entries
+    top, opened = _enter(spark, root, zone)
+    month = F.col("month")
+    path = F.format_string("%s/%s/%04d/%02d", "source_file", "airline", F.year(month), F.month(month))
+    folders = (
+        opened(top, 1)
+        .where(F.isnull("size_bytes"))
+        .withColumn("airline", F.explode(F.lit(list(airlines))))
+        .withColumn("month", F.explode(window.months()))
+        .select(path.alias("source_file"))
+    )
+    segments, year_at = F.split("source_file", "/"), len(PurePosixPath(zone).parts) + 2
+    folder_month = F.make_date(segments[year_at].cast("int"), segments[year_at + 1].cast("int"), F.lit(1))
+    return opened(folders, None).withColumn("folder_month", folder_month)
 
 
 def find_files(root: str, names: DataFrame) -> DataFrame:
@@ -148,7 +181,8 @@ def files_for_run(files: DataFrame, rejects: DataFrame, window: RunWindow) -> Da
     ``origin`` is ``scan``, ``retry`` or ``both``. A rejected file that has left the drop zone stays on
     the list with ``present`` false, and ``open_errors`` counts its distinct errors.
     """
-    delivered = files.select("source_file", window.covers(F.col("source_file")).eqNullSafe(True).alias("scanned"))
+    scanned = window.covers(F.col("source_file"), F.col("folder_month") if "folder_month" in files.columns else None)
+    delivered = files.select("source_file", scanned.eqNullSafe(True).alias("scanned"))
     failed = rejects.groupBy("source_file").agg(F.count_distinct("error").alias("errors"))
     origin = F.when(F.isnull("errors"), "scan").when(F.col("scanned"), "both").otherwise("retry")
     return (

@@ -7,77 +7,50 @@ that stops early has therefore changed nothing, and nothing is ever overwritten
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Callable, Collection, Mapping
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from groundtime.operators.shaping import conform
+from groundtime.operators.shaping import conform, with_metadata
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import scratch_folder
-from groundtime.schemas import SCHEMAS
-from groundtime.sources.tables import LOSSLESS_CSV, empty_table
+from groundtime.schemas import SCHEMAS, SEED_TABLES
+from groundtime.sources.tables import EVENT_BUCKETS, empty_table, file_format, with_own_metadata
 
 Marks = Mapping[str, int | str]
 
-# The tables that a new store can take over from an existing folder of Parquet tables.
-SEED_TABLES = (
-    "aircraft",
-    "downtime_events",
-    "fail_codes",
-    "suppliers",
-    "root_codes",
-    "event_fail_codes",
-    "event_root_codes",
-    "part_removals",
-    "run_ledger",
-)
-
 
 class OvertakenError(RuntimeError):
     """Another job changed the store first. Nothing of this one is visible, and it can be run again."""
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """How a table is laid out in its folders."""
-
-    name: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-    partition_by: tuple[str, ...] = ()
-
-
-FILE_FORMATS = {
-    "reject_ledger": FileFormat("csv", {**LOSSLESS_CSV, "sep": ";"}),
-    "interruption_matches": FileFormat(partition_by=("feed", "reference_month")),
-    "pilot_report_matches": FileFormat(partition_by=("feed", "reference_month")),
-    "downtime_events": FileFormat(partition_by=("reference_month",)),
-    "patched_events": FileFormat(partition_by=("reference_month",)),
-    "backfilled_problems": FileFormat(partition_by=("reference_month",)),
-    "change_batches": FileFormat("text", partition_by=("entity", "action", "batch")),
-}
-
-
 class Store:
     """One version of the store at ``root``: the newest, unless ``version`` asks for an older one.
 
-    ``seed`` names a folder of ``<table>.parquet`` that a store without versions starts from. Those
-    tables are read where they are and never changed.
+    ``seed`` names a folder of ``<table>.parquet`` that a store without versions starts from, but for the tables
+    in ``unseeded``. They are read where they are and never changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None, version: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        seed: str | None = None,
+        version: int | None = None,
+        unseeded: Collection[str] = (),
+    ):
         self.spark = spark
         self._versions = Folder(spark, f"{root}/versions")
+        self._event_schema = cache(partial(with_own_metadata, spark, "downtime_events"))
         self.root = self._versions.location.removesuffix("/versions")
-        self.version = 0
-        self.folders: dict[str, list[str]] = {}
-        self.marks: Marks = {}
+        self.version, self.folders, self.rewritten, self.marks = 0, {}, {}, {}
         self.move_to(version)
         if seed and not self.version:
             tables = Folder(spark, seed)
-            present = (name for name in SEED_TABLES if tables.holds(f"{name}.parquet"))
+            present = (name for name in SEED_TABLES if name not in unseeded and tables.holds(f"{name}.parquet"))
             self.folders = {name: [f"{tables.location}/{name}.parquet"] for name in present}
 
     def move_to(self, version: int | None = None) -> None:
@@ -86,16 +59,29 @@ class Store:
             numbers = (name.removesuffix(".json") for name in self._versions.names())
             version = max((int(number) for number in numbers if number.isdigit()), default=0)
         if version != self.version:
-            published = json.loads(self._versions.read_file(_version_file(version)))
-            self.version, self.folders, self.marks = version, published["folders"], published["marks"]
+            published = json.loads(self._versions.read_file(f"{version:08d}.json"))
+            self.folders, self.rewritten, self.marks = published["folders"], published["rewritten"], published["marks"]
+            self.version = version
 
     def has(self, table: str) -> bool:
         """Whether the table was ever written or seeded."""
         return table in self.folders
 
-    def read(self, table: str) -> DataFrame:
-        """A table with its declared schema. One that was never written is empty."""
-        return _read_folders(self, table, self.folders.get(table, []))
+    def schema(self, table: str) -> StructType:
+        """A table's declared columns. The events have the field metadata of ``event_fields``, or else their own."""
+        described = table == "downtime_events" and (self.folders.get("event_fields") or self.folders.get(table))
+        return self._event_schema(described[0]) if described else SCHEMAS[table]
+
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table, or some ``parts`` of it. One that was never written is empty.
+
+        A row counts unless its part was written again later. Both are partition columns, so Spark skips the rest.
+        """
+        rows, part = _scan(self, table, self.folders.get(table, [])), file_format(table).part
+        if table in self.rewritten:
+            since = F.from_json(F.lit(json.dumps(self.rewritten[table])), "map<string, string>")[part()]
+            rows = rows.where(F.col("write") >= F.coalesce(since, F.lit("")))
+        return (rows if parts is None else rows.where(part().isin(*parts))).select(SCHEMAS[table].names)
 
     def draft(self) -> "Draft":
         """Start the next version."""
@@ -106,71 +92,58 @@ class Store:
 
         ``marks`` are saved in the same step, which lets a job note what it has finished.
         """
-        published = {"folders": draft.folders, "marks": {**self.marks, **(marks or {})}}
+        published = {"folders": draft.folders, "rewritten": draft.rewritten, "marks": {**self.marks, **(marks or {})}}
         try:
-            self._versions.create_file(_version_file(draft.version), json.dumps(published, indent=1).encode())
+            self._versions.create_file(f"{draft.version:08d}.json", json.dumps(published, indent=1).encode())
         except FileExistsError as error:
             raise OvertakenError(f"Another job has published version {draft.version} of {self.root}.") from error
-        self.version, self.folders, self.marks = draft.version, dict(draft.folders), published["marks"]
+        self.move_to(draft.version)
 
 
 class Draft:
     """Tables written for the next version of a store, unseen until it is published."""
 
     def __init__(self, store: Store):
-        self.store = store
-        self.version = store.version + 1
-        self.folders = dict(store.folders)
+        self.store, self.version = store, store.version + 1
+        self.folders, self.rewritten = dict(store.folders), dict(store.rewritten)
+        self.buckets = store.marks.get("buckets", EVENT_BUCKETS)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write the whole next table and return what was written."""
-        return self._write(table, rows, keep=[])
+        self.folders[table] = []
+        self.rewritten.pop(table, None)
+        return self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting the existing ones, and return the rows added."""
-        return self._write(table, rows, keep=self.folders.get(table, []))
-
-    def rewrite_months(self, table: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Write ``change`` of the months that ``touched`` has rows of, and of an unpartitioned seed. The rest stay."""
-        name = F.coalesce(F.col("reference_month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-        months = {month for (month,) in touched.select(name).distinct().collect()}
-        folders = self.folders.get(table, [])
-        keep = [path for path in folders if _is_partition(path) and path.rpartition("=")[2] not in months]
-        if months:
-            self._write(table, change(_read_folders(self.store, table, sorted({*folders} - {*keep}))), keep)
-
-    def _write(self, table: str, rows: DataFrame, keep: list[str]) -> DataFrame:
-        layout = FILE_FORMATS.get(table, FileFormat())
-        folder = f"{self.store.root}/{table}/write=v{self.version}-{uuid.uuid4().hex}"
-        rows = conform(rows, SCHEMAS[table])
-        if layout.partition_by:
-            # Few files per partition, yet a large partition is still split over many tasks.
-            rows = rows.hint("rebalance", *layout.partition_by)
-        rows.write.save(folder, layout.name, partitionBy=list(layout.partition_by), **layout.options)
-        written = [folder]
-        if layout.partition_by:
-            written = [f"{folder}/{name}" for name in Folder(self.store.spark, folder).names() if "=" in name]
-        self.folders[table] = [*keep, *written]
-        return _read_folders(self.store, table, written)
-
-
-def trial_store(spark: SparkSession, data_dir: str | None = None) -> Store:
+        folder = f"{self.store.root}/{table}/write={self.version:08d}-{uuid.uuid4().hex}"
+        rows = conform(rows, schema := self.store.schema(table))
+        described = with_metadata(rows, schema) if table == "downtime_events" else rows
+        file_format(table).write(described, folder, self.buckets)
+        written = [folder] if set(Folder(self.store.spark, folder).names()) - {"_SUCCESS"} else []
+        self.folders[table] = [*self.folders.get(table, []), *written]
+        return _scan(self.store, table, written).select(schema.names)
+
+    def rewrite(self, table: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Write ``change`` of the parts that ``touched`` has rows of: its months, or its buckets of events."""
+        located = file_format(table).placed(touched, self.buckets).select(file_format(table).part())
+        if parts := [part for (part,) in located.distinct().collect()]:
+            self.append(table, change(self.store.read(table, parts)))
+            self.rewritten[table] = self.rewritten.get(table, {}) | dict.fromkeys(parts, f"{self.version:08d}")
+
+
+def trial_store(spark: SparkSession, data_dir: str | None = None, unseeded: Collection[str] = ()) -> Store:
     """A throw-away store that starts from the tables in ``data_dir``, to see what a job would do."""
-    return Store(spark, scratch_folder(spark, "store"), seed=data_dir)
-
-
-def _version_file(version: int) -> str:
-    return f"{version:08d}.json"
-
-
-def _is_partition(folder: str) -> bool:
-    return folder.rsplit("/", 2)[-2].startswith("write=")
-
-
-def _read_folders(store: Store, table: str, folders: list[str]) -> DataFrame:
-    layout = FILE_FORMATS.get(table, FileFormat())
-    reader = store.spark.read.schema(SCHEMAS[table]).format(layout.name).options(**layout.options)
-    parts = [reader.load(whole)] if (whole := [path for path in folders if not _is_partition(path)]) else []
-    if partitions := list(filter(_is_partition, folders)):
-        parts.append(reader.load(partitions, basePath=f"{store.root}/{table}").select(SCHEMAS[table].names))
-    return reduce(DataFrame.unionByName, parts) if parts else empty_table(store.spark, table)
+    return Store(spark, scratch_folder(spark, "store"), seed=data_dir, unseeded=unseeded)
+
+
+def _scan(store: Store, table: str, folders: list[str]) -> DataFrame:
+    """All rows in the folders, with their partition columns. A seed table comes before every ``write``."""
+    layout, home = file_format(table), f"{store.root}/{table}/"
+    reader = store.spark.read.schema(store.schema(table)).format(layout.name).options(**layout.options)
+    seeds, own = [path for path in folders if home not in path], [path for path in folders if home in path]
+    scans = [] if folders else [empty_table(store.spark, table).to(store.schema(table))]
+    scans += [reader.load(seeds)] if seeds else []
+    buckets = store.marks.get("buckets", EVENT_BUCKETS)
+    scans = [layout.placed(rows, buckets).withColumn("write", F.lit("")) for rows in scans]
+    return reduce(DataFrame.unionByName, [*scans, reader.load(own, basePath=home)] if own else scans)

@@ -1,9 +1,11 @@
-"""Input tables, always read with their declared schemas."""
+"""How tables lie in their folders. They are always read with their declared types."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from groundtime.operators.shaping import conform, normalize_headers
 from groundtime.schemas import SCHEMAS
@@ -24,6 +26,58 @@ LOSSLESS_CSV = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# The parts that the children of events are hashed into, unless a store has been given more.
+EVENT_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """The format, options and partition columns that Spark writes a table with."""
+
+    name: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
+
+    def placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """The rows with all partition columns: their own, or an ``event_bucket`` hashed from ``event_id``."""
+        if "event_bucket" not in self.partition_by:
+            return rows
+        return rows.withColumn("event_bucket", F.pmod(F.hash("event_id"), F.lit(buckets)))
+
+    def part(self) -> Column:
+        """A row's partition values as text, which is empty for null."""
+        return F.concat_ws("/", *(F.col(name).cast("string") for name in self.partition_by))
+
+    def write(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        """Write a new folder with few files per partition. A large partition is still split over many tasks."""
+        if self.partition_by:
+            rows = self.placed(rows, buckets).hint("rebalance", *self.partition_by)
+        rows.write.save(folder, self.name, partitionBy=list(self.partition_by), **self.options)
+
+
+_BY_MONTH = FileFormat(partition_by=("reference_month",))
+_BY_FEED_AND_MONTH = FileFormat(partition_by=("feed", "reference_month"))
+_BY_EVENT = FileFormat(partition_by=("event_bucket",))
+_FILE_FORMATS = {
+    "reject_ledger": FileFormat("csv", {**LOSSLESS_CSV, "sep": ";"}),
+    "change_batches": FileFormat("text", partition_by=("entity", "action", "batch")),
+    **dict.fromkeys(["interruption_matches", "pilot_report_matches"], _BY_FEED_AND_MONTH),
+    **dict.fromkeys(["downtime_events", "event_history", "patched_events", "backfilled_problems"], _BY_MONTH),
+    **dict.fromkeys(["event_fail_codes", "event_root_codes", "part_removals"], _BY_EVENT),
+}
+
+
+def file_format(name: str) -> FileFormat:
+    """How the store writes a table."""
+    return _FILE_FORMATS.get(name, FileFormat())
+
+
+def with_own_metadata(spark: SparkSession, name: str, path: str) -> StructType:
+    """A table's declared schema, in which the field metadata of the Parquet files at ``path`` takes precedence."""
+    own = {column.name: column.metadata for column in spark.read.parquet(path).schema}
+    merged = ((column, column.metadata | own.get(column.name, {})) for column in SCHEMAS[name])
+    return StructType([StructField(column.name, column.dataType, metadata=metadata) for column, metadata in merged])
+
 
 def tables_in(spark: SparkSession, data_dir: str) -> Tables:
     """The tables of one folder, to be read by name."""

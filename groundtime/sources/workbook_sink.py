@@ -1,7 +1,10 @@
 """Writing a table as xlsx workbooks. Spark numbers and renders the rows; tasks only zip them."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from xml.sax.saxutils import escape
@@ -22,6 +25,7 @@ MOST_DATA_ROWS = 1_048_575
 # What spreadsheet programs allow in a cell. The file format itself has no limit.
 MOST_CELL_CHARACTERS = 32_767
 
+_ONLY_SHEET = "Sheet1"
 _ROWS_PER_TASK = 100_000
 # Day numbers count from the first date, and are only unambiguous from the second.
 _EPOCH, _FIRST_SAFE_DAY = "1899-12-30", "1900-03-01"
@@ -59,65 +63,109 @@ def _header_xml(columns: Sequence[str]) -> str:
     return f'<row r="1">{"".join(cells)}</row>'
 
 
-def _file_name(groups: Sequence[str], part: Column) -> Column:
+@dataclass(frozen=True)
+class Binder:
+    """How the rows of a group are bound into workbooks.
+
+    Attributes:
+        groups: The columns whose values no workbook mixes.
+        path: A workbook's path below the folder, from the group's columns and its ``part``, a number from 0.
+        sheets: The names of a group's sheets, in tab order. A row's ``sheet`` column is one of them.
+    """
+
+    groups: Sequence[str]
+    path: Column
+    sheets: Column
+
+
+def _file_name(groups: Sequence[str]) -> Column:
     """``SKERRY-AIR_2023-03-01_<hash>_00000.xlsx``. The hash tells groups apart, whatever their script and length."""
     labels = (F.left(F.regexp_replace(F.col(name).cast("string"), "[^A-Za-z0-9]+", "-"), F.lit(32)) for name in groups)
     digest = F.left(F.sha2(F.to_json(F.struct(*groups)), 256), F.lit(16))
-    return F.ltrim(F.concat_ws("_", *labels, digest, F.format_string("%05d.xlsx", part)), F.lit("-_"))
+    return F.ltrim(F.concat_ws("_", *labels, digest, F.format_string("%05d.xlsx", "part")), F.lit("-_"))
 
 
-def write_workbooks(
+def _zip_lines(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+    """Write lines that come sorted by file, sheet and row. A file takes its final name only when it is complete."""
+    file_system, base = open_location(location)
+    lines = (
+        line
+        for batch in batches
+        for line in zip(*(batch[name].to_pylist() for name in ("_file", "sheet", "_xml")), batch["_group"])
+    )
+    for name, own_lines in groupby(lines, itemgetter(0)):
+        first, folder = next(own_lines), posixpath.dirname(f"{base}/{name}")
+        sheets = groupby(chain([first], own_lines), itemgetter(1))
+        pending = f"{folder}/.{uuid.uuid4().hex}"
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(pending) as stream:
+            write_workbook(stream, ((sheet, map(itemgetter(2), rows)) for sheet, rows in sheets))
+            size = stream.tell()
+        file_system.move(pending, f"{base}/{name}")
+        yield pa.record_batch({"source_file": [name], "size_bytes": [size], "group": pa.array([first[3]])})
+
+
+def bind_workbooks(
     rows: DataFrame,
     folder: str,
     columns: Sequence[str],
-    groups: Sequence[str],
+    binder: Binder,
     order: Sequence[str],
-    rows_per_workbook: int = MOST_DATA_ROWS,
+    rows_per_sheet: int = MOST_DATA_ROWS,
+    even_if_empty: DataFrame | None = None,
 ) -> DataFrame:
-    """Write ``columns`` into the fewest workbooks that hold each group, with rows ascending by ``order``.
+    """Write ``columns`` into the fewest workbooks that hold each group, with each sheet ascending by ``order``.
 
-    The workbooks of a large group are written by different tasks. Each appears under its final name only
-    when complete, so a repeated task leaves the same files. Returns each file's name, size and group.
+    Every workbook has all of its group's sheets, each with a header. ``even_if_empty`` lists groups and their
+    ``part`` to be written although they have no rows. The workbooks of a large group are written by different
+    tasks, and a repeated task leaves the same files. Returns each file's path, size and group.
     """
-    target = Folder(rows.sparkSession, folder)
-    if target.names():
-        raise FileExistsError(f"{folder} is not empty.")
+    groups, target = list(binder.groups), Folder(rows.sparkSession, folder)
     target.make()
-    location = target.location
-    header = _header_xml(columns)
     position, line = F.col("_position"), F.col("_line").cast("string")
-    cells = (_cell_xml(rows.schema[name], column_letters(index), line) for index, name in enumerate(columns))
-    chunks = chunk_by_range(rows, groups, order)
-    placed = number_rows(chunks, groups, order, "_position").withColumns(
-        {"_part": F.floor(position / rows_per_workbook), "_line": position % rows_per_workbook + 2}
+    chunks = chunk_by_range(rows, [*groups, "sheet"], order)
+    placed = number_rows(chunks, [*groups, "sheet"], order, "_position").withColumns(
+        {"part": F.floor(position / rows_per_sheet), "_line": position % rows_per_sheet + 2}
     )
+    every_part = F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / rows_per_sheet))).alias("part")
+    books = chunks.groupBy(*groups, "sheet").count().select(*groups, every_part)
+    if even_if_empty is not None:
+        books = books.unionByName(even_if_empty.select(books.columns))
+    headers = books.distinct().select("*", F.explode(binder.sheets).alias("sheet"), F.lit(1).alias("_line"))
+
+    is_header = F.col("_line") == 1
+    cells = (_cell_xml(rows.schema[name], column_letters(index), line) for index, name in enumerate(columns))
+    row_xml = F.concat_ws("", F.lit('<row r="'), line, F.lit('">'), *cells, F.lit("</row>"))
+    lines = placed.unionByName(headers, allowMissingColumns=True)
     rendered = (
-        over_all_cores(placed, groups, piece="_part", min_tasks=chunks.count() // _ROWS_PER_TASK)
-        .withColumn("_file", _file_name(groups, F.col("_part")))
-        .sortWithinPartitions("_file", "_line")
+        over_all_cores(lines, groups, piece="part", min_tasks=chunks.count() // _ROWS_PER_TASK)
+        .withColumn("_file", binder.path)
+        .sortWithinPartitions("_file", F.array_position(binder.sheets, F.col("sheet")), "_line")
         .select(
             "_file",
-            F.when(F.col("_line") == 2, F.struct(*groups)).alias("_group"),
-            F.concat_ws("", F.lit('<row r="'), line, F.lit('">'), *cells, F.lit("</row>")).alias("_xml"),
+            "sheet",
+            F.when(is_header, F.struct(*groups)).alias("_group"),
+            F.when(is_header, _header_xml(columns)).otherwise(row_xml).alias("_xml"),
         )
     )
-
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, pa.StructScalar]]:
-        for batch in batches:
-            yield from zip(batch["_file"].to_pylist(), batch["_xml"].to_pylist(), batch["_group"])
-
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_location(location)
-        for name, own_lines in groupby(lines(batches), itemgetter(0)):
-            _, first_xml, group = next(own_lines)
-            pending = f"{base}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(pending) as stream:
-                write_workbook(stream, chain([header, first_xml], map(itemgetter(1), own_lines)))
-                size = stream.tell()
-            file_system.move(pending, f"{base}/{name}")
-            yield pa.record_batch({"source_file": [name], "size_bytes": [size], "group": pa.array([group])})
-
     group_type = rendered.schema["_group"].dataType.simpleString()
     ship_package(rendered.sparkSession)
+    step = partial(_zip_lines, location=target.location)
     written = rendered.mapInArrow(step, f"source_file string, size_bytes long, group {group_type}")
     return materialize(written.select("source_file", "size_bytes", "group.*"))
+
+
+def write_workbooks(
+    rows: DataFrame,
+    folder: str,
+    columns: Sequence[str],
+    groups: Sequence[str],
+    order: Sequence[str],
+    rows_per_workbook: int = MOST_DATA_ROWS,
+) -> DataFrame:
+    """``bind_workbooks`` with one sheet in each, named after their groups, in a folder that must be empty."""
+    if Folder(rows.sparkSession, folder).names():
+        raise FileExistsError(f"{folder} is not empty.")
+    binder = Binder(groups, _file_name(groups), F.array(F.lit(_ONLY_SHEET)))
+    on_sheet = rows.withColumn("sheet", F.lit(_ONLY_SHEET))
+    return bind_workbooks(on_sheet, folder, columns, binder, order, rows_per_workbook)

@@ -4,11 +4,13 @@ Tasks share out the files. A compressed sheet cannot be entered midway, so for a
 tasks each inflate it, which is cheap, and parse only their share of its rows.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import suppress
 from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,18 +98,25 @@ def decode_workbooks(files: DataFrame, sheets: Sheets = None) -> Decoded:
     return _decode(with_content, lambda batch: (content.as_py() for content in batch["content"]), sheets)
 
 
-def read_workbooks(root: str, files: DataFrame, sheets: Sheets = None) -> Decoded:
-    """Decode ``files``, given by ``source_file`` below ``root`` and ``size_bytes``. No others are opened."""
-    location = Folder(files.sparkSession, root).location
+def _read_first(paths: Iterable[tuple[fs.FileSystem, str]]) -> bytes:
+    """The content of the first of these files that exists. I/O errors fail the task, so that Spark retries it."""
+    for file_system, path in paths:
+        with suppress(FileNotFoundError), file_system.open_input_file(path) as stream:
+            return stream.readall()
+    # Withdrawn since it was listed.
+    return b""
+
+
+def read_workbooks(root: str, files: DataFrame, sheets: Sheets = None, moved_to: str | None = None) -> Decoded:
+    """Decode ``files``, given by ``source_file`` below ``root`` and ``size_bytes``. No others are opened.
+
+    A file that has left ``root`` is looked for below ``moved_to``.
+    """
+    locations = [Folder(files.sparkSession, folder).location for folder in (root, moved_to) if folder]
 
     def contents(batch: pa.RecordBatch) -> Iterator[bytes]:
-        file_system, base = open_location(location)
+        places = list(map(open_location, locations))
         for name in batch["source_file"].to_pylist():
-            try:
-                with file_system.open_input_file(f"{base}/{name}") as stream:
-                    yield stream.readall()
-            except FileNotFoundError:
-                # Withdrawn since it was listed. Other I/O errors fail the task, so that Spark retries it.
-                yield b""
+            yield _read_first((file_system, f"{base}/{name}") for file_system, base in places)
 
     return _decode(files.select("source_file", "size_bytes"), contents, sheets)

@@ -4,12 +4,13 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import cache, partial
 from itertools import batched, chain
 from typing import BinaryIO, NamedTuple
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
+from xml.sax.saxutils import quoteattr
 
 # The built-in number formats of ECMA-376 that show a date, and those that show only a time.
 DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58])
@@ -27,35 +28,14 @@ _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_SCHEMAS}/spreadsheetml/2006/main"'
 _RELATIONS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
-# Everything in a one-sheet workbook but the sheet. Cell style 1 shows a date.
-_PACKAGE = {
-    "[Content_Types].xml": (
-        f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
-        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-        f'<Override PartName="/xl/workbook.xml" ContentType="{_CONTENT}.sheet.main+xml"/>'
-        f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_CONTENT}.worksheet+xml"/>'
-        f'<Override PartName="/xl/styles.xml" ContentType="{_CONTENT}.styles+xml"/></Types>'
-    ),
-    "_rels/.rels": (
-        f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-        f'<Relationship Id="rId1" Type="{_RELATIONS}/officeDocument" Target="xl/workbook.xml"/></Relationships>'
-    ),
-    "xl/workbook.xml": (
-        f'<workbook {_MAIN} xmlns:r="{_RELATIONS}">'
-        '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
-    ),
-    "xl/_rels/workbook.xml.rels": (
-        f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
-        f'<Relationship Id="rId1" Type="{_RELATIONS}/worksheet" Target="worksheets/sheet1.xml"/>'
-        f'<Relationship Id="rId2" Type="{_RELATIONS}/styles" Target="styles.xml"/></Relationships>'
-    ),
-    "xl/styles.xml": (
-        f'<styleSheet {_MAIN}><fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
-        '<fills count="1"><fill><patternFill patternType="none"/></fill></fills>'
-        '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
-        '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
-    ),
-}
+_SHEET_PART = "worksheets/sheet{n}.xml"
+# Cell style 1 shows a date.
+_STYLES = (
+    f'<styleSheet {_MAIN}><fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
+    '<fills count="1"><fill><patternFill patternType="none"/></fill></fills>'
+    '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
+    '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
+)
 
 
 @cache
@@ -247,15 +227,52 @@ class Workbook:
             return stored
 
 
-def write_workbook(target: BinaryIO, rows_xml: Iterable[str]) -> None:
-    """Stream pieces of ``<row>`` markup into a one-sheet workbook."""
-    chunks = (b"".join(map(_encode, rows)) for rows in batched(rows_xml, 256))
-    # Older spreadsheet programs refuse ZIP64, so it is used only for a sheet that may need it.
-    start = bytearray(f"<worksheet {_MAIN}><sheetData>".encode())
-    while len(start) < _SMALL_SHEET_BYTES and (chunk := next(chunks, None)):
-        start += chunk
+def _other_parts(names: Sequence[str]) -> dict[str, str]:
+    """Everything in a workbook but its sheets."""
+
+    def per_sheet(markup: str) -> str:
+        return "".join(markup.format(n=n, name=quoteattr(name)) for n, name in enumerate(names, 1))
+
+    relations = f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">'
+    return {
+        "[Content_Types].xml": (
+            f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
+            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            f'<Override PartName="/xl/workbook.xml" ContentType="{_CONTENT}.sheet.main+xml"/>'
+            + per_sheet(f'<Override PartName="/xl/{_SHEET_PART}" ContentType="{_CONTENT}.worksheet+xml"/>')
+            + f'<Override PartName="/xl/styles.xml" ContentType="{_CONTENT}.styles+xml"/></Types>'
+        ),
+        "_rels/.rels": (
+            f'{relations}<Relationship Id="rId1" Type="{_RELATIONS}/officeDocument" Target="xl/workbook.xml"/>'
+            "</Relationships>"
+        ),
+        "xl/workbook.xml": (
+            f'<workbook {_MAIN} xmlns:r="{_RELATIONS}"><sheets>'
+            + per_sheet('<sheet name={name} sheetId="{n}" r:id="rId{n}"/>')
+            + "</sheets></workbook>"
+        ),
+        "xl/_rels/workbook.xml.rels": (
+            f'{relations}<Relationship Id="rId0" Type="{_RELATIONS}/styles" Target="styles.xml"/>'
+            + per_sheet(f'<Relationship Id="rId{{n}}" Type="{_RELATIONS}/worksheet" Target="{_SHEET_PART}"/>')
+            + "</Relationships>"
+        ),
+        "xl/styles.xml": _STYLES,
+    }
+
+
+def write_workbook(target: BinaryIO, sheets: Iterable[tuple[str, Iterable[str]]]) -> None:
+    """Stream sheets, each a name and pieces of ``<row>`` markup, into a workbook."""
+    names = []
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=3) as package:
-        for name, xml in _PACKAGE.items():
-            package.writestr(name, xml)
-        with package.open("xl/worksheets/sheet1.xml", "w", force_zip64=len(start) >= _SMALL_SHEET_BYTES) as sheet:
-            sheet.writelines(chain([start], chunks, [b"</sheetData></worksheet>"]))
+        for name, rows_xml in sheets:
+            names.append(name)
+            chunks = (b"".join(map(_encode, rows)) for rows in batched(rows_xml, 256))
+            # Older spreadsheet programs refuse ZIP64, so it is used only for a sheet that may need it.
+            start = bytearray(f"<worksheet {_MAIN}><sheetData>".encode())
+            while len(start) < _SMALL_SHEET_BYTES and (chunk := next(chunks, None)):
+                start += chunk
+            member = "xl/" + _SHEET_PART.format(n=len(names))
+            with package.open(member, "w", force_zip64=len(start) >= _SMALL_SHEET_BYTES) as sheet:
+                sheet.writelines(chain([start], chunks, [b"</sheetData></worksheet>"]))
+        for member, xml in _other_parts(names).items():
+            package.writestr(member, xml)

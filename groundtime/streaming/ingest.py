@@ -2,20 +2,30 @@
 
 There is no watermark, because a late file still belongs to the month of its path. Duplicates are found
 against the store rather than in stream state, so batch and streaming runs can take turns.
+
+Both jobs are driven by a clock as well as by deliveries, because time alone makes work. A file that comes before
+its month waits in the store's ``pending_files``, without a reject, until a run's window reaches it. A rejected file
+loads by itself once the fleet register is mended, since every run reads the store as it then stands.
 """
 
 from collections.abc import Callable
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from groundtime.feeds.airlines import BUILT_IN
+from groundtime.feeds.spec import Feeds
+from groundtime.functions.paths import reference_month
+from groundtime.operators.changes import children_of, without_keys
 from groundtime.operators.ordered import keep_first
-from groundtime.plans.ingest import Deliveries, Rules, complete_run, ingest, loaded_rows, rows_of_files, stage_events
+from groundtime.plans.ingest import Deliveries, Rules, StagedRun, complete_run, list_run, loaded_rows, stage_events
 from groundtime.runtime.folders import Folder
 from groundtime.schemas import SCHEMAS
-from groundtime.sources.dropzone import DEFAULT_WINDOW, RunWindow, find_files, list_files
+from groundtime.sources.dropzone import DEFAULT_WINDOW, ZONE, RunWindow, find_files, list_files, list_month_folders
 from groundtime.sources.ledgers import open_rejects
 from groundtime.sources.store import Marks, Store, trial_store
 from groundtime.sources.tables import stream_table
@@ -27,6 +37,29 @@ FreshRead = Callable[[], DataFrame]
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def _clock(spark: SparkSession) -> DataFrame:
+    """A stream that makes every trigger a batch, with one null ``source_file``."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return ticks.select(F.lit(None).cast("string").alias("source_file"))
+
+
+def _as_of_today(rules: Rules) -> Rules:
+    """The rules of one run. Its date is fixed, so that no file falls between due and early at midnight."""
+    return replace(rules, window=replace(rules.window, run_date=rules.window.today))
+
+
+def _too_early(files: DataFrame, window: RunWindow) -> DataFrame:
+    return files.where(window.why_skipped(F.col("source_file")) == "too_new")
+
+
+def _stage_due_files(store: Store, deliveries: Deliveries, interruptions: DataFrame, rules: Rules) -> StagedRun:
+    """Stage a run over deliveries that include the pending files, and save which of them must wait longer."""
+    run = stage_events(store, deliveries, interruptions, rules)
+    waiting = without_keys(_too_early(deliveries.files, rules.window), run.files, ["source_file"])
+    run.draft.replace("pending_files", waiting.distinct())
+    return run
+
+
 def ingest_deliveries(
     store: Store,
     arrivals: DataFrame,
@@ -34,14 +67,21 @@ def ingest_deliveries(
     interruptions: FreshRead,
     rules: Rules,
     interval: str | None = DAILY,
+    retry_rejects: bool = False,
 ) -> StreamingQuery:
-    """Ingest a stream of ``source_file``. Each file brings all its rows from ``sheet_rows``."""
+    """Ingest a stream of ``source_file``. Each file brings all its rows from ``sheet_rows``.
+
+    Every trigger is a run and is logged, with or without a delivery. With ``retry_rejects`` it also takes all files
+    of the reject ledger, which a file leaves only when nothing in it fails.
+    """
 
     def publish_batch(files: DataFrame, marks: Marks) -> None:
-        deliveries = Deliveries(files, partial(rows_of_files, sheet_rows()), is_whole_zone=False)
-        ingest(store, deliveries, interruptions(), rules, marks=marks)
+        offered = files.dropna().union(store.read("pending_files").select("source_file"))
+        deliveries = Deliveries.from_tables(offered, sheet_rows(), retry_rejects)
+        complete_run(_stage_due_files(store, deliveries, interruptions(), _as_of_today(rules)), marks=marks)
 
-    return start(arrivals.select("source_file"), store, "ingest_deliveries", publish_batch, interval)
+    scheduled = arrivals.select("source_file").union(_clock(store.spark))
+    return start(scheduled, store, "scheduled_deliveries", publish_batch, interval)
 
 
 def watch_folder(
@@ -53,40 +93,65 @@ def watch_folder(
     archive: str | None = None,
     retry_rejects: bool = False,
     month_folders: bool = False,
+    zone: str = ZONE,
 ) -> StreamingQuery:
     """Ingest each workbook that appears, or is changed, below ``root``.
 
     Spark's file source overlooks empty files and folders such as ``_resent``, and remembers every path in one
-    process. So each batch lists the folder in tasks, and takes what the store's ``watched_files`` lacks.
+    process. So each batch lists the folder in tasks, and considers what ``watched_files``, the files that runs
+    have taken, lacks. A batch with nothing to do leaves the store alone.
 
-    ``retry_rejects`` adds the files of the reject ledger to every batch, so that an event loads once its aircraft
-    is registered. ``month_folders`` lists only the months of the run window. Files stay where they are, unless
-    ``archive`` names a folder for Spark to move those that it sees to, once they are done.
+    ``retry_rejects`` makes every batch a logged run that also takes the files of the reject ledger.
+    ``month_folders`` opens only the run window's months below ``zone``. Files stay where they are, unless
+    ``archive`` names a folder for Spark to move those that it sees to. Early and rejected files are then read
+    from there when their turn comes.
     """
-    spark = store.spark
-    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load().select("value")
+    spark, ticks, moved_to = store.spark, _clock(store.spark), None
     if archive:
+        location = Folder(spark, root).location
         reader = spark.readStream.schema(_FILE_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
-        moved = reader.load(Folder(spark, root).location, "binaryFile", cleanSource="archive", sourceArchiveDir=archive)
-        ticks = ticks.union(moved.select("length"))
+        moved = reader.load(location, "binaryFile", cleanSource="archive", sourceArchiveDir=archive)
+        # Spark keeps a file's whole path below the archive.
+        ticks, moved_to = ticks.union(moved.select("path")), archive + urlsplit(location).path
+
+    def offered_files(window: RunWindow) -> DataFrame:
+        airlines = [feed.airline for feed in rules.feeds]
+        listing = list_month_folders(spark, root, window, airlines, zone) if month_folders else list_files(spark, root)
+        arrivals = listing.join(store.read("watched_files"), SCHEMAS["watched_files"].names, "left_anti")
+        remembered = store.read("pending_files").select("source_file")
+        if retry_rejects:
+            remembered = remembered.union(open_rejects(store).select("source_file"))
+        found = [find_files(folder, remembered) for folder in (root, moved_to) if folder]
+        ranked = (files.withColumn("rank", F.lit(rank)) for rank, files in enumerate([arrivals, *found]))
+        every = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ranked)
+        return keep_first(every, ["source_file"], ["rank"]).drop("rank")
 
     def publish_batch(_: DataFrame, marks: Marks) -> None:
-        listing = list_files(spark, root, rules.window if month_folders else None)
-        arrivals = listing.join(store.read("watched_files"), listing.columns, "left_anti")
-        offered = arrivals.withColumn("is_new", F.lit(True))
-        if retry_rejects:
-            retries = find_files(root, open_rejects(store)).withColumn("is_new", F.lit(False))
-            offered = keep_first(offered.unionByName(retries), ["source_file"], [~F.col("is_new")])
-        deliveries = Deliveries.from_workbooks(root, offered, is_whole_zone=False)
-        if not deliveries.files.isEmpty():
-            run = stage_events(store, deliveries, interruptions(), rules)
-            run.draft.append("watched_files", deliveries.files.where(F.col("is_new")))
+        today = _as_of_today(rules)
+        deliveries = Deliveries.from_workbooks(root, offered_files(today.window), retry_rejects, moved_to)
+        listed = deliveries.files.select(SCHEMAS["watched_files"].names)
+        early, pending = _too_early(listed, today.window), store.read("pending_files")
+        news = (list_run(store, deliveries, today), early.subtract(pending), pending.subtract(early))
+        if retry_rejects or not all(files.isEmpty() for files in news):
+            run = _stage_due_files(store, deliveries, interruptions(), today)
+            taken = children_of(listed, run.files, "source_file")
+            run.draft.append("watched_files", taken.join(store.read("watched_files"), listed.columns, "left_anti"))
             complete_run(run, marks=marks)
 
     # A checkpoint belongs to one set of sources. What has been loaded is in the store, whichever is used.
     return start(ticks, store, "watch_and_archive" if archive else "watch", publish_batch, interval)
 
 
+def delivery_status(store: Store, feeds: Feeds = BUILT_IN) -> DataFrame:
+    """Each file with the receipt of the first run that took it. A pending one has no ``taken_on`` and no counts."""
+    taken = keep_first(store.read("file_receipts"), ["source_file"], ["version"]).drop("folder_month", "version")
+    pending = without_keys(store.read("pending_files"), taken, ["source_file"]).select(
+        "source_file", feeds.route().alias("feed"), reference_month(F.col("source_file")).alias("reference_month")
+    )
+    untouched = {"event_rows": 0, "inserted": 0, "rejected": False}
+    return taken.unionByName(pending, allowMissingColumns=True).fillna(untouched)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, window: RunWindow = DEFAULT_WINDOW) -> DataFrame:
     """Ingest deliveries as a stream, and return the key and source row of each event added."""
     store = trial_store(spark, data_dir)

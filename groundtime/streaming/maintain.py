@@ -14,7 +14,7 @@ from groundtime.operators.changes import children_of, replace_by_key
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.reports.downtime import totals_by_start_month
-from groundtime.review.replay import UPLOAD_ORDER, latest_values
+from groundtime.review.replay import net_patches
 from groundtime.review.sheet import typed_sheet
 from groundtime.review.sync import values_to_write
 from groundtime.runtime.scratch import materialize
@@ -27,17 +27,12 @@ _PATCH_KEY = ["event_id", "source_file"]
 
 
 def _fold_patches(patches: DataFrame, events: DataFrame) -> DataFrame:
-    """Each stored event with the latest value that any of its patches sets for each field."""
-    stored = events.select("event_id", *WRITABLE_FIELDS, "reference_month")
-    packed = patches.select("event_id", *UPLOAD_ORDER, F.struct(*WRITABLE_FIELDS).alias("patch"))
-    latest = (
-        lookup(packed, stored, ["event_id"], "inner")
-        .withColumns(values_to_write(F.col("patch")))
-        .groupBy("event_id")
-        .agg(F.count("*").alias("uploads"), F.struct(*latest_values(WRITABLE_FIELDS)).alias("latest"))
-    )
-    fields = (F.coalesce(f"latest.{name}", name).alias(name) for name in WRITABLE_FIELDS)
-    return latest.join(stored, "event_id").select("event_id", "uploads", *fields, "reference_month")
+    """Each stored event as its patches leave it, one after another."""
+    net = net_patches(materialize(patches))
+    packed = net.select("event_id", "uploads", F.struct(*WRITABLE_FIELDS, "rewritten").alias("patch"))
+    values = values_to_write(F.col("patch"), replayed=True)
+    fields = (F.coalesce(value, name).alias(name) for name, value in values.items())
+    return packed.join(events, "event_id").select("event_id", "uploads", *fields, "reference_month")
 
 
 def patch_events(store: Store, review_rows: DataFrame, interval: str | None = DAILY) -> StreamingQuery:
@@ -53,7 +48,7 @@ def patch_events(store: Store, review_rows: DataFrame, interval: str | None = DA
         earlier = children_of(store.read("review_patches"), arrived.select("event_id").distinct(), "event_id")
         patches = keep_first(earlier.unionByName(arrived), _PATCH_KEY, ["row_no"])
         patched = materialize(_fold_patches(patches, store.read("downtime_events")))
-        draft.rewrite_months("patched_events", patched, lambda rows: replace_by_key(rows, patched, ["event_id"]))
+        draft.rewrite("patched_events", patched, lambda rows: replace_by_key(rows, patched, ["event_id"]))
         store.publish(draft, marks)
 
     lines = typed_sheet(review_rows.select(SCHEMAS["review_patches"].names)).where(F.isnotnull("event_id"))
@@ -91,7 +86,7 @@ def backfill_problems(
     def publish_batch(changed_keys: DataFrame, marks: Marks) -> None:
         updates = materialize(lookup(waiting, changed_keys, key, "inner").drop(*key))
         draft = store.draft()
-        draft.rewrite_months("backfilled_problems", updates, lambda rows: replace_by_key(rows, updates, ["event_id"]))
+        draft.rewrite("backfilled_problems", updates, lambda rows: replace_by_key(rows, updates, ["event_id"]))
         store.publish(draft, marks)
 
     return start(found, store, "backfill_problems", publish_batch, interval, "update")

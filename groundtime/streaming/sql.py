@@ -5,16 +5,11 @@ from groundtime.review import sql as review
 from groundtime.schemas import WRITABLE_FIELDS
 from groundtime.sqltext import ata_key, trimmed, with_steps
 
-_LATEST_VALUES = ", ".join(
-    f"""coalesce(last({review.value_to_write(name)} ORDER BY uploaded_at, p.source_file)
-        FILTER ({review.value_to_write(name)} IS NOT NULL), first(e.{name})) AS {name}"""
-    for name in WRITABLE_FIELDS
-)
-
 STREAM_REVIEW_UPLOADS = with_steps(
     review.STEPS,
-    f"""SELECT event_id, count(*) AS uploads, {_LATEST_VALUES}
-    FROM upload_patches p JOIN downtime_events e USING (event_id) GROUP BY event_id""",
+    f"""SELECT event_id, count(*) OVER (PARTITION BY event_id) AS uploads, {", ".join(WRITABLE_FIELDS)}
+    FROM event_steps WHERE source_file IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY uploaded_at DESC, source_file DESC) = 1""",
 )
 
 STREAM_INTERRUPTION_BACKFILL = with_steps(

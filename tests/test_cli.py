@@ -4,6 +4,7 @@ from groundtime.cli import HAD_REJECTS, main
 from groundtime.sources.ledgers import file_history, open_rejects
 from groundtime.sources.store import Store
 from tests import scenario
+from tests.builders import put_file
 from tests.compare import rows_of
 
 
@@ -17,6 +18,8 @@ def test_from_workbooks_to_review_and_back(spark, tmp_path, capsys):
     for sheet in (tmp_path / "matches").rglob("*.csv"):
         sheet.write_bytes(sheet.read_bytes().replace(b'"9"', b'"8"'))
     main(["matches", *store, "--read", str(tmp_path / "matches")])
+    main(["export-matches", *store, "--workbooks", zone, "--month", "2023-03", "--output", str(tmp_path / "books")])
+    assert main(["import-matches", *store, str(tmp_path / "books")]) == 0
     assert main(["ingest", *store, "--workbooks", zone, "--since", "2023-01-01"]) == HAD_REJECTS
     assert "failed" in capsys.readouterr().out
 
@@ -34,6 +37,26 @@ def test_from_workbooks_to_review_and_back(spark, tmp_path, capsys):
         assert rows_of(read(fresh)) == rows_of(read(old)) != []
 
 
+def test_looking_after_a_store(spark, tmp_path, capsys):
+    tables = scenario.write_scenario(tmp_path / "tables")
+    store = ["--store", str(tmp_path / "store"), "--seed", tables]
+
+    def shown(*arguments, status=0):
+        assert main([*arguments, *store]) == status
+        return capsys.readouterr().out
+
+    assert "calculated  pcr" in shown("fields", "--calculated", "pcr")
+    shown("register", f"{tables}/aircraft.parquet")
+    shown("record", "--sheets", f"{tables}/review_rows.parquet", "--sheet-format", "parquet")
+    shown("compact")
+    assert "2023-03-01|  07:05:00" in shown("as-of", "2023-01-01")
+    assert "2023-03-09|  07:05:00" in shown("as-of", "2024-01-01")
+    assert "taken_on" in shown("files")
+    # An unreadable file, made up for the test.
+    put_file(tmp_path / "inbox", "cut.xlsx", b"PK")
+    assert "unreadable" in shown("inbox", str(tmp_path / "inbox"), status=HAD_REJECTS)
+
+
 def test_a_named_query_is_shown(spark, tiny_dir, capsys):
     assert main(["query", "downtime_rollup", "--tables", tiny_dir]) == 0
     assert "chargeable_hours" in capsys.readouterr().out

@@ -11,12 +11,25 @@ from groundtime.cli import main
 from groundtime.feeds.airlines import AMBRA, BUILT_IN
 from groundtime.plans import close
 from groundtime.plans.correlate import correlate, save_match_sheets, save_matches, saved_matches, write_match_sheets
-from groundtime.plans.ingest import Deliveries, Rules, ingest
+from groundtime.plans.ingest import Deliveries, Rules, ingest, ingest_period
 from groundtime.schemas import SCHEMAS
+from groundtime.sources.dropzone import RunWindow, list_month_folders
 from groundtime.sources.ledgers import extend_history, open_rejects
 from groundtime.sources.store import Draft, Store
 from tests import scenario
-from tests.builders import MARCH, NOON, delivered, grid, interruption, path_of, put_file, sheet, table, write_table
+from tests.builders import (
+    MARCH,
+    NOON,
+    delivered,
+    grid,
+    interruption,
+    path_of,
+    put_file,
+    sheet,
+    table,
+    text_workbook,
+    write_table,
+)
 from tests.compare import rows_of
 from tests.scenario import RULES, handed_over
 
@@ -56,7 +69,15 @@ def test_a_stopped_run_changes_nothing_and_its_restart_does_everything_once(spar
     matched = events.dropna(subset="problem_id")
     assert rows_of(matched, "problem_id", "airline", "chargeable") == [("9", AMBRA.airline, False)]
 
-    ingest(store, *handed_over(spark, tables), RULES)
+    again = ingest(store, *handed_over(spark, tables), RULES)
+    assert rows_of(again.where(F.col("source_file") == scenario.FIRST), "row_no", "outcome") == [
+        (2, "already_loaded"),
+        (3, "already_loaded"),
+        (4, "duplicate"),
+        (5, "out_of_scope"),
+        (6, "unknown_aircraft"),
+    ]
+    assert set(rows_of(open_rejects(store))) == scenario.REJECTS
     assert rows_of(store.read("downtime_events")) == rows_of(events)
     assert rows_of(store.read("file_history")) == [(path_of(AMBRA, name),) for name in ("1 oa", "2", "narrow")]
     assert store.read("run_log").count() == 14
@@ -208,12 +229,44 @@ def test_a_run_reads_the_sheet_rows_once_and_a_rerun_stores_no_narrative_again(s
         assert (seen.value, stored_narratives()) == (runs * sheet_rows.count(), 3)
 
 
-def test_listing_only_the_month_folders_still_finds_rejected_files(spark, store, tmp_path):
+def test_only_month_folders_of_the_exact_shape_and_period_are_opened(spark, tmp_path):
+    months = {"2023/01": 1, "2023/05/late/again": 5, "2023/04/2025/01": 4, "2023/02/_old/.hidden": 2}
+    inside = {path_of(AMBRA, month=folder): date(2023, month, 1) for folder, month in months.items()}
+    inside[path_of(AMBRA).replace("1 - NORTH", "_[any] 100%")] = MARCH
+    elsewhere = ("2022/12", "2023/06", "2023/4", "old/2023/04", "2022/03/2023")
+    outside = [path_of(AMBRA, month=folder) for folder in elsewhere]
+    outside += [path_of(AMBRA).replace(*change) for change in [("AMBRA LINHAS", "SKERRY"), ("drop/", "spare/")]]
+    not_folders = ["drop/notes.txt", "drop/1 - NORTH/VINDSKAR", "drop/1 - NORTH/ZUBRAVA/2023/03"]
+    for path in (*inside, *outside, *not_folders):
+        put_file(tmp_path, path, b"")
+
+    def listed(window, root=tmp_path, **options):
+        files = list_month_folders(spark, str(root), window, [feed.airline for feed in BUILT_IN], **options)
+        return dict(rows_of(files, "source_file", "folder_month"))
+
+    assert listed(RULES.window) == inside
+    from_mid_april = RunWindow(date(2023, 4, 2), date(2023, 4, 15))
+    assert list(listed(from_mid_april, tmp_path / "drop", zone="").values()) == [date(2023, 5, 1)]
+    assert listed(RunWindow(date(2024, 1, 1), date(2023, 4, 15))) == {}
+
+
+def test_a_period_is_ingested_from_its_month_folders_with_a_receipt_per_file(spark, tables, store, tmp_path):
     root = scenario.write_drop_zone(tmp_path / "zone")
-    inside = [path_of(AMBRA, month=month) for month in ("2023/01", "2023/5/late/again")]
-    for path in (*inside, path_of(AMBRA, month="2022/12"), path_of(AMBRA, month="2023/06")):
-        put_file(tmp_path / "zone", path, b"")
-    listed = Deliveries.from_month_folders(store, root, RULES.window).files
-    assert sorted(row.source_file for row in listed.collect()) == sorted(
-        {*inside, *scenario.GRIDS} - {scenario.OLD_IGNORED}
-    )
+    ahead, behind, cut = (path_of(AMBRA, month=f"2023/04{below}") for below in ("/2025/01", "/2022", ""))
+    for path in (ahead, behind, cut.replace("OOS_DATA", "NOTES")):
+        put_file(tmp_path / "zone", path, text_workbook(OOS=grid(AMBRA.events, scenario.row("XA-A", 20))))
+    # An unreadable file, made up for the test.
+    put_file(tmp_path / "zone", cut, b"PK")
+
+    receipts, april = ingest_period(store, root, handed_over(spark, tables)[1], RULES), date(2023, 4, 1)
+    assert {name: tuple(rest) for name, *rest in receipts.collect()} == {
+        scenario.FIRST: ("ambra", MARCH, MARCH, 5, 1, True),
+        scenario.RESENT: ("ambra", MARCH, MARCH, 2, 1, True),
+        scenario.NARROW: ("ambra", MARCH, MARCH, 0, 0, True),
+        ahead: ("ambra", april, date(2025, 1, 1), 1, 1, False),
+        cut: ("ambra", april, april, 0, 0, True),
+        scenario.OLD_RETRIED: ("ambra", None, date(2022, 5, 1), 1, 1, False),
+        scenario.GONE: ("ambra", None, MARCH, 0, 0, True),
+    }
+    assert set(rows_of(open_rejects(store))) == scenario.REJECTS | {(cut, "unreadable")}
+    assert store.read("file_history").count() == 5

@@ -1,6 +1,7 @@
 """Publishing store versions, and the scratch space."""
 
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from threading import Barrier
@@ -8,6 +9,7 @@ from threading import Barrier
 import pytest
 
 from groundtime.plans.apply import apply_sheet
+from groundtime.plans.snapshot import compact
 from groundtime.review.sheet import sheet_lines
 from groundtime.review.sync import ENTITIES
 from groundtime.runtime.scratch import checkpoint_root, materialize, materialize_all, scratch_scope
@@ -23,6 +25,10 @@ def codes(spark, *names):
     return table(spark, "fail_codes", [{"fail_code_id": name, "name": name} for name in names])
 
 
+def parts_in(folder):
+    return sorted(name for name in os.listdir(folder.removeprefix("file:")) if "=" in name)
+
+
 def test_a_draft_is_unseen_until_published_and_old_versions_stay(spark, tmp_path):
     seed, root = write_tables(tmp_path / "seed", fail_codes=[{"name": "seeded"}]), str(tmp_path / "my store")
     store = Store(spark, root, seed)
@@ -127,7 +133,7 @@ def test_applying_and_exporting_touch_only_the_months_concerned(spark, tmp_path,
         apply_sheet(store, table(spark, "review_rows", upload("edits", line)))
         tables = [entity.table for entity in ENTITIES.values()]
         new = (path for name in tables for path in store.folders.get(name, []) if path not in before.get(name, []))
-        return [os.path.basename(path) for path in new]
+        return [part for path in new for part in parts_in(path)]
 
     assert rewritten_by({"event_id": "march"}) == []
     assert rewritten_by({"event_id": "march", "pcr": "1"}) == ["reference_month=2023-03-01"]
@@ -142,5 +148,42 @@ def test_applying_and_exporting_touch_only_the_months_concerned(spark, tmp_path,
     lines = sheet_lines(store.read, date(2023, 4, 1), date(2023, 4, 30))
     lines.explain("formatted")
     plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(reference_month" in plan and "LeftSemi" in plan
+    assert re.search(r"PartitionFilters: .*write#.*isnotnull\(reference_month", plan) and "LeftSemi" in plan
     assert rows_of(lines, "event_id", "removal__name") == [("april", "P1")]
+
+
+def test_a_changed_link_rewrites_one_bucket_even_of_a_seed_table(spark, tmp_path):
+    ids = [f"e{n}" for n in range(400)]
+    seed = write_tables(
+        tmp_path / "seed",
+        downtime_events=map(event, ids),
+        fail_codes=[{"fail_code_id": name, "name": name} for name in "AB"],
+        event_fail_codes=[{"link_id": str(name), "event_id": name, "fail_code_id": "A"} for name in [*ids, None]],
+    )
+    store, expected = Store(spark, str(tmp_path / "store"), seed), dict.fromkeys([*ids, None], "A")
+
+    def relink(event_id):
+        apply_sheet(store, table(spark, "review_rows", upload("edits", {"event_id": event_id, "fail_code__name": "B"})))
+        expected[event_id] = "B"
+        assert_same_rows(rows_of(store.read("event_fail_codes"), "event_id", "fail_code_id"), expected.items())
+        assert len(parts_in(written := store.folders["event_fail_codes"][-1])) == 1
+        return spark.read.parquet(written).count()
+
+    assert relink("e7") < len(ids) / 8
+    compact(store, buckets=3)
+    assert [len(parts_in(folder)) for folder in store.folders["event_fail_codes"]] == [3]
+    assert len(ids) / 4 < relink("e8") < len(ids) / 2
+
+
+def test_a_part_can_be_emptied_and_filled_again_and_old_versions_keep_theirs(spark, tmp_path):
+    store, first = Store(spark, str(tmp_path)), table(spark, "part_removals", [{"removal_id": "1", "event_id": "e"}])
+    steps = (
+        lambda draft: draft.append("part_removals", first),
+        lambda draft: draft.rewrite("part_removals", first, lambda rows: rows.limit(0)),
+        lambda draft: draft.append("part_removals", first.replace("1", "2")),
+    )
+    for step in steps:
+        step(draft := store.draft())
+        store.publish(draft)
+    held = [rows_of(Store(spark, str(tmp_path), version=n).read("part_removals"), "removal_id") for n in (1, 2, 3)]
+    assert held == [[("1",)], [], [("2",)]]

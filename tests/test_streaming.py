@@ -1,22 +1,38 @@
 """Streams fed in waves, with a restart after each, end like one batch run."""
 
 import random
+from datetime import date, datetime
 from functools import partial
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from groundtime.feeds.airlines import AMBRA
-from groundtime.plans.ingest import loaded_rows
+from groundtime.plans.ingest import Rules, loaded_rows, recovered_rows, register_aircraft
 from groundtime.schemas import SCHEMAS
+from groundtime.sources.dropzone import RunWindow
 from groundtime.sources.ledgers import open_rejects
 from groundtime.sources.store import Store
 from groundtime.sources.tables import stream_table, tables_in
 from groundtime.streaming import maintain, runner, sql
-from groundtime.streaming.ingest import ingest_deliveries, watch_folder
+from groundtime.streaming.ingest import delivery_status, ingest_deliveries, watch_folder
 from tests import scenario
-from tests.builders import delivered, grid, path_of, put_file, text_workbook, write_table
+from tests.builders import (
+    delivered,
+    event,
+    grid,
+    path_of,
+    put_file,
+    sheet,
+    table,
+    text_workbook,
+    upload,
+    write_table,
+    write_tables,
+)
 from tests.compare import assert_matches_sql, rows_of
 from tests.scenario import FIRST, GONE, NARROW, OLD_IGNORED, OLD_RETRIED, RESENT, RULES
 
@@ -147,3 +163,76 @@ def test_waves_in_hidden_folders_load_and_a_reject_is_retried_only_when_asked(sp
 
     assert loaded_after_a_batch(retry_rejects=True) == {resent, late, unknown}
     assert unknown not in {row.source_file for row in open_rejects(store).collect()}
+
+
+def test_a_patch_is_compared_with_the_text_just_before_it_in_every_arrival_order(spark, tmp_path):
+    cases = {
+        "echo": ("<b>Pump</b>", ["Pump", None, "Pump"], "<b>Pump</b>"),
+        "there and back": ("<b>Pump</b>", ["Valve", "Pump", None], "Pump"),
+        "plain": ("Pump", ["Pump", "Valve", "Pump"], "Pump"),
+        "new markup": ("Pump", ["<i>Seal</i>", "Seal", "Seal"], "<i>Seal</i>"),
+    }
+    events = {f"{name} {order}": (order, *case) for name, case in cases.items() for order in permutations(range(3))}
+    stored = [event(name, header=text) for name, (_, text, _, _) in events.items()]
+    store = Store(spark, str(tmp_path / "store"), write_tables(tmp_path / "tables", downtime_events=stored))
+    for wave in range(3):
+        lines = [
+            upload(f"upload {turn}", {"event_id": name, "header": texts[turn]}, at=datetime(2023, 4, turn + 1))[0]
+            for name, (order, _, texts, _) in events.items()
+            for turn in [order[wave]]
+        ]
+        write_table(tmp_path / "review_rows.parquet" / f"{wave}.parquet", "review_rows", lines)
+        maintain.patch_events(store, stream_table(spark, str(tmp_path), "review_rows"), None).awaitTermination()
+    expected = {name: final for name, (*_, final) in events.items()}
+    assert dict(rows_of(store.read("patched_events"), "event_id", "header")) == expected
+
+
+def test_a_run_without_a_delivery_recovers_the_events_of_a_mended_register_once(spark, tmp_path):
+    tables = scenario.write_scenario(tmp_path / "tables")
+    inputs = [partial(tables_in(spark, tables), name) for name in ("sheet_rows", "interruptions")]
+
+    def run():
+        store, arrivals = Store(spark, str(tmp_path / "store"), tables), stream_table(spark, tables, "drop_files")
+        ingest_deliveries(store, arrivals, *inputs, RULES, interval=None, retry_rejects=True).awaitTermination()
+        return store, set(rows_of(recovered_rows(store), "source_file", "row_no", "recovered"))
+
+    store, loaded = run()
+    assert loaded == {(*row, False) for row in LOADED} and set(rows_of(open_rejects(store))) == scenario.REJECTS
+    added = {"aircraft_id": "C", "registration": "XA-?", "fleet_type": "E-JET E2"}
+    register_aircraft(store, table(spark, "aircraft", [added]))
+    for _ in range(2):
+        store, now = run()
+        assert now == loaded | {(FIRST, 6, True)} and store.read("downtime_events").count() == len(now) + 1
+        assert set(rows_of(open_rejects(store))) == scenario.REJECTS - {(FIRST, "AC REGISTER DOES NOT EXIST")}
+    log = store.read("run_log").where(F.col("feed") == "all").orderBy("run_at")
+    assert [(run.inserted, run.status) for run in log.collect()] == [(3, "failed"), (1, "failed"), (0, "failed")]
+
+
+@pytest.mark.parametrize("source", ["table", "folder", "archived folder"])
+def test_a_file_delivered_two_months_early_waits_and_then_loads_once(spark, tmp_path, settings, source):
+    settings({"spark.sql.streaming.fileSource.cleaner.numThreads": "0"})
+    june, cells = path_of(AMBRA, month="2023/06"), grid(AMBRA.events, scenario.row("XA-A", 9))
+    fleet = [{"aircraft_id": "A", "registration": "XA-A", "fleet_type": "E-JET E2"}]
+    seed = write_tables(tmp_path / "tables", aircraft=fleet, drop_files=delivered(june), sheet_rows=sheet(june, cells))
+    sheet_rows, interruptions = (partial(tables_in(spark, seed), name) for name in ("sheet_rows", "interruptions"))
+    root, archive = tmp_path / "zone", str(tmp_path / "archive") if source == "archived folder" else None
+    put_file(root, june, text_workbook(OOS=cells))
+
+    def status_on(month):
+        store = Store(spark, str(tmp_path / "store"), seed)
+        rules = Rules(RunWindow(RULES.window.since, date(2023, month, 15)))
+        if source == "table":
+            arrivals = stream_table(spark, seed, "drop_files")
+            ingest_deliveries(store, arrivals, sheet_rows, interruptions, rules, None).awaitTermination()
+        else:
+            put_file(root, f"note {month}.txt", b"Spark archives a file when the next one comes.")
+            watch_folder(store, str(root), interruptions, rules, None, archive).awaitTermination()
+        assert open_rejects(store).isEmpty()
+        status = rows_of(delivery_status(store), "source_file", "taken_on", "event_rows", "inserted", "rejected")
+        return status, store.read("ingest_outcomes").count(), store.read("pending_files").count()
+
+    for month in (3, 4) if archive else (4,):
+        assert status_on(month) == ([(june, None, 0, 0, False)], 0, 1)
+    assert (root / june).exists() == (not archive)
+    for month in (6, 7):
+        assert status_on(month) == ([(june, date(2023, 6, 15), 1, 1, False)], 1, 0)
