@@ -5,7 +5,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from groundtime.llm import chat, decontamination, duplicates, licenses, privacy, quality, sharding, tokens
+from groundtime.llm import (
+    alignment,
+    chat,
+    decontamination,
+    duplicates,
+    licenses,
+    negatives,
+    privacy,
+    quality,
+    sharding,
+    tokens,
+    toxicity,
+)
 from groundtime.runtime.session import build_session
 
 JOBS = {
@@ -19,6 +31,9 @@ JOBS = {
     "pack": tokens.write_sequences,
     "shard": sharding.write_shards,
     "chat": chat.write_examples,
+    "toxicity": toxicity.write_toxicity,
+    "negatives": negatives.write_triples,
+    "align": alignment.write_alignment,
 }
 
 

@@ -277,25 +277,15 @@ def _certain_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-@lru_cache(maxsize=1)
-def bpe_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
-    """Encodes texts as a byte-level BPE tokenizer does, given the content of its JSON file."""
-    tokenizer = Tokenizer.from_str(definition)
-    merge = tokenizer.model.tokenize
-
-    def encode_word(word: str) -> bytes:
-        # There is nothing to split in a plain word, and going straight to the merges is twice as fast.
-        if _PLAIN_WORD.fullmatch(word):
-            ids = [token.id for token in merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
-        else:
-            ids = tokenizer.encode(word, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
-
-    known = _WordCache(encode_word)
+def word_by_word(
+    encode_word: Callable[[str], list[int]], certain_cuts: Callable[[np.ndarray], np.ndarray]
+) -> Callable[[pa.Array], list[bytes]]:
+    """Encodes texts as packed ids, cutting them at the bytes where ``certain_cuts`` says that a token starts."""
+    known = _WordCache(lambda word: array("I", encode_word(word)).tobytes())
 
     def encode(texts: pa.Array) -> list[bytes]:
         data, offsets = utf8_bytes(texts)
-        begins = np.append(_certain_cuts(data), True)
+        begins = np.append(certain_cuts(data), True)
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -307,6 +297,21 @@ def bpe_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     return encode
 
 
+@lru_cache(maxsize=1)
+def bpe_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """Encodes texts as a byte-level BPE tokenizer does, given the content of its JSON file."""
+    tokenizer = Tokenizer.from_str(definition)
+    merge = tokenizer.model.tokenize
+
+    def encode_word(word: str) -> list[int]:
+        # There is nothing to split in a plain word, and going straight to the merges is twice as fast.
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return word_by_word(encode_word, _certain_cuts)
+
+
 def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether ``bpe_encoder``, which encodes word by word, gives the same ids as this tokenizer."""
     splitter = tokenizer.pre_tokenizer
@@ -329,7 +334,7 @@ def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     ]
 
 
-def _byte_level_definition(tokenizer_path: str) -> str:
+def byte_level_definition(tokenizer_path: str) -> str:
     """The content of a tokenizer file, once it is known that encoding word by word gives the same ids."""
     tokenizer = Tokenizer.from_file(tokenizer_path)
     if not is_plain_byte_level(tokenizer):
@@ -399,7 +404,7 @@ def pack_documents(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    definition = spark.sparkContext.broadcast(_byte_level_definition(tokenizer_path))
+    definition = spark.sparkContext.broadcast(byte_level_definition(tokenizer_path))
     lanes = max(ceil(docs.count() / lane_docs), 1)
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
