@@ -103,7 +103,7 @@ class _Lane:
         rows = rows.filter(pc.field("anchor_id").is_valid()).sort_by([(name, "ascending") for name in _WINDOW])
         self.number, self.same_label, self.vectors = rows["lane"][0].as_py(), same_label, _matrix(rows["vector"])
         self.anchor_id, self.positive_id, self.label, self.floor, self.floor_id, self.ceiling = (
-            np.array(rows[name])[:, None] for name in (*_WINDOW, "label", "floor", "floor_id", "ceiling")
+            rows[name].to_numpy()[:, None].copy() for name in (*_WINDOW, "label", "floor", "floor_id", "ceiling")
         )
 
     def reaches_floor(self, scores: np.ndarray, ids: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:

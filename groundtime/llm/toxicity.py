@@ -55,22 +55,23 @@ PRIOR_WEIGHTS = {
     "threat": -3.0,
     "aimed insult": 2.0,
     "aimed threat": 6.0,
-    "at oneself": -3.0,
-    "negated": -5.0,
-    "quoted": -4.0,
-    "attributed": -4.0,
+    "at oneself": -5.0,
+    "negated": -8.0,
+    "quoted": -7.0,
+    "attributed": -7.0,
 }
 
 # A negator reaches over this many words, as in "I do not think that you are stupid".
 _NEGATION_SCOPE = 5
 # The lexicon holds words, and beginnings of these lengths, which cover inflected forms that no label has shown.
-_STEM_LETTERS = (4, 5, 6, 7)
+_STEM_LETTERS = (7, 6, 5, 4)
 # The likelihood ratio statistic from which a word is tried as an insult: chance gives it once in a thousand.
 _LEAST_EVIDENCE = 10.83
 # A learned word's prior weight per unit of the logarithm of that statistic.
 _EVIDENCE_WEIGHT = 1.5
 # How far labels may move the weights of arcs and of words from their priors, as variances.
 _ARC_VARIANCE, _WORD_VARIANCE = 1.0, 4.0
+_SKETCH_HASHES = 8
 _ROUNDS, _STEPS, _STEP_SIZE = 2, 400, 0.1
 
 _CLAUSES = pa.list_(
@@ -153,6 +154,12 @@ def _places(keys: pa.Array, table: dict) -> np.ndarray:
     return pc.index_in(keys, pa.array(list(table), pa.string())).fill_null(len(table)).to_numpy()
 
 
+def _best_entries(words: pa.Array, lexicon: dict[str, float]) -> np.ndarray:
+    """The place of each word in the lexicon, or else of its longest stem; one past the end if it has neither."""
+    places = _places(pa.concat_arrays(_entries(words)), lexicon).reshape(len(_STEM_LETTERS) + 1, len(words))
+    return places[(places < len(lexicon)).argmax(0), np.arange(len(words))]
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
@@ -165,9 +172,8 @@ class ToxicityModel:
     lexicon: dict[str, float]
 
     def classify(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The class of each token, and its weight as an insult: the sum of the entries that match it."""
-        table = np.array([*self.lexicon.values(), 0.0])
-        gains = table[_places(pa.concat_arrays(_entries(words)), self.lexicon)].reshape(-1, len(words)).sum(0)
+        """The class of each token, and its weight as an insult."""
+        gains = np.array([*self.lexicon.values(), 0.0])[_best_entries(words, self.lexicon)]
         is_word = pc.match_substring_regex(words, r"^[\pL\pN]").to_numpy(zero_copy_only=False)
         closed = np.array([*_CLASSES.values(), ""])[_places(words, _CLASSES)]
         return np.select([closed != "", ~is_word, gains > 0], [closed, GAP, INSULT], PLAIN), gains
@@ -248,11 +254,10 @@ def fit_weights(clauses: pa.Table, labels: np.ndarray, candidates: dict[str, flo
 
     # The design matrix is all ones at (rows, columns). A last clause per example stands for the background.
     features, words = (clauses[name].combine_chunks() for name in ("features", "word"))
-    matches = _places(pa.concat_arrays(_entries(words)), lexicon)
-    is_insult = np.tile(pc.equal(pc.list_element(features, 0), "insult").to_numpy(False), len(_STEM_LETTERS) + 1)
-    hits = np.flatnonzero((matches < len(lexicon)) & is_insult)
+    matches = _best_entries(words, lexicon)
+    hits = np.flatnonzero(pc.equal(pc.list_element(features, 0), "insult").to_numpy(zero_copy_only=False))
     examples = np.arange(len(labels))
-    rows = np.concatenate([pc.list_parent_indices(features), hits % max(len(words), 1), len(words) + examples])
+    rows = np.concatenate([pc.list_parent_indices(features), hits, len(words) + examples])
     background = np.full(len(labels), list(PRIOR_WEIGHTS).index("background"))
     arcs, entries = _places(features.flatten(), PRIOR_WEIGHTS), len(PRIOR_WEIGHTS) + matches[hits]
     columns = np.concatenate([arcs, entries, background])
@@ -274,12 +279,12 @@ def fit_weights(clauses: pa.Table, labels: np.ndarray, candidates: dict[str, flo
     return ToxicityModel(dict(zip(PRIOR_WEIGHTS, weights.tolist())), kept)
 
 
-def _families(texts: pa.Array) -> pa.Array:
-    """The least hash of five words in each text, which most near copies share."""
+def _sketches(texts: pa.Array) -> pa.Array:
+    """The least few hashes of five words in each text. Near copies almost surely share one."""
     words = Words(texts)
-    least = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(least, words.owner, words.shingle_hashes(5).view(np.int64))
-    return pa.array(least)
+    hashes = np.split(words.shingle_hashes(5).view(np.int64), words.bounds[1:-1])
+    least = (np.unique(own[: max(len(own) - 4, 1)])[:_SKETCH_HASHES] for own in hashes)
+    return pa.array(list(least), pa.list_(pa.int64()))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -292,17 +297,18 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    text, family = F.make_valid_utf8(F.coalesce("text", F.lit(""))), text_udf(docs.sparkSession, _families, "long")
-    return materialize(
-        docs.select("doc_id", text.alias("text"))
+    sketch = text_udf(docs.sparkSession, _sketches, "array<long>")
+    sample = materialize(
+        docs.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
-        .withColumn("family", family("text"))
-        .groupBy("family", "label")
-        .agg(F.min(F.struct("doc_id", "text")).alias("first"))
-        .select("first.*", "label")
+        .withColumn("sketch", sketch("text"))
     )
+    hashes = sample.select("doc_id", "label", F.explode("sketch").alias("hash"))
+    firsts = hashes.groupBy("hash", "label").agg(F.min("doc_id").alias("first"))
+    copies = materialize(hashes.join(firsts, ["hash", "label"]).where(F.col("doc_id") > F.col("first")))
+    return sample.drop("sketch").join(copies, "doc_id", "left_anti")
 
 
 def _candidates(examples: DataFrame, rate: float, max_entries: int) -> dict[str, float]:

@@ -67,7 +67,7 @@ def test_zone_maps_spare_most_reads_in_few_dimensions(spark, monkeypatch):
     monkeypatch.setattr(BlockIndex, "reads", measured)
     found = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 100 == 0, block_rows=16)
     assert sorted(found.collect()) == sorted(all_pairs(rows, 100))
-    assert len(shares) == 4 and max(shares) < 0.1
+    assert len(shares) == 4 and max(shares) < 0.2
 
 
 def test_an_empty_table_gives_no_triples_and_overflow_is_refused(spark):

@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -88,13 +89,16 @@ def test_odd_rows_score_once_each_and_empty_tables_give_nothing(spark, odd_rows,
     assert lenient.lexicon.keys() == UNTRAINED.lexicon.keys()
 
 
-def test_held_out_documents_are_judged_well_and_only_texts_matter(spark, small_dir, tmp_path):
-    scored, labels = toxicity.toxic_clause_scores(spark, small_dir), spark.read.parquet(f"{small_dir}/labels.parquet")
-    labelled = scored.join(labels, "doc_id")
-    held_out = labelled.where(F.col("held_out")).collect()
-    assert sum(row.predicted == row.toxic for row in held_out) >= 0.95 * len(held_out)
-    assert sum(row.predicted for row in held_out if row.toxic) >= 0.7 * sum(row.toxic for row in held_out) > 0
+def test_held_out_documents_are_judged_well(spark, tables_root):
+    scored = toxicity.toxic_clause_scores(spark, f"{tables_root}/sf0.1").where(F.col("held_out"))
+    held_out = scored.join(spark.read.parquet(f"{tables_root}/sf0.1/labels.parquet"), "doc_id").collect()
+    for label, least in {0: 0.97, 1: 0.85}.items():
+        assert fmean(row.predicted == label for row in held_out if row.toxic == label) >= least
 
+
+def test_held_out_labels_languages_and_sources_change_no_score(spark, small_dir, tmp_path):
+    scored = toxicity.toxic_clause_scores(spark, small_dir)
+    labelled = scored.join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id")
     flipped = F.when(F.col("held_out"), 1 - F.col("toxic")).otherwise(F.col("toxic")).alias("toxic")
     labelled.select("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").drop("lang", "source")
