@@ -1,6 +1,6 @@
 """Judge the quality of documents from statistics of their whole texts, without labels and with them.
 
-The *rules* need no labels. They estimate what is typical of each language and source by the minimum
+The *rules* need no labels. They estimate what is typical of each language and source by the reweighted minimum
 covariance determinant (Rousseeuw and Van Driessen, 1999) and reject documents that lie far from it.
 
 The *classifier* learns from labels. It is an additive model with pairwise interactions (Lou, Caruana, Gehrke
@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundtime.llm.texts import Words, text_udf
 from groundtime.operators.joins import lookup
+from groundtime.operators.ordered import keep_first
 from groundtime.runtime.scratch import materialize
 
 # Text statistics
@@ -77,10 +78,9 @@ def count_text(texts: pa.Array) -> pa.StructArray:
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# The least standard deviation of each coordinate of ``_profile``. Most clean texts have no symbols and no
-# duplicate lines at all, so without it the covariance is singular and a single "&" would be an outlier.
-_LEAST_SPREAD = (0.08, 0.05, 0.25, 0.2, 0.12, 0.12)
-_DIMENSIONS = len(_LEAST_SPREAD)
+# The count that each coordinate of ``_profile`` is measured over.
+_MEASURED_OVER = ("n_words", "word_chars", "n_lines", "n_words", "n_words", "n_words")
+_DIMENSIONS = len(_MEASURED_OVER)
 # Shells per unit of log(1 + squared distance), in which documents are summed before the nearest are chosen.
 _SHELLS = 64
 # A fit is finished once a step lowers its log determinant by less than this.
@@ -93,6 +93,8 @@ _ESTIMATES = pa.schema(
         "centre": pa.list_(pa.float64()),
         "whitening": pa.list_(pa.float64()),
         "log_det": pa.float64(),
+        "noise": pa.list_(pa.float64()),
+        "inliers": pa.list_(pa.float64()),
         "finished": pa.bool_(),
     }
 )
@@ -119,6 +121,15 @@ def _profile(counts: Column) -> Column:
     )
 
 
+def _noise(counts: Column) -> Column:
+    """The sampling variance of each coordinate of ``_profile``: 1 / 4n for an arcsine root, whatever the share.
+
+    Most clean texts have no symbols and no duplicate lines at all. Without this the covariance would be singular,
+    and a single "&" an outlier. Word lengths vary by about half their mean, which gives their log mean the same.
+    """
+    return F.array(*(F.try_divide(F.lit(0.25), counts[whole]) for whole in _MEASURED_OVER))
+
+
 def _cohorts() -> Column:
     """The names of the cohorts that a document is in: its language and source, its language, and the corpus."""
     lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
@@ -147,49 +158,72 @@ def _chi_squared_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _concentrate(shells: pa.Table, support: float) -> pa.Table:
+def _products(moments: np.ndarray) -> np.ndarray:
+    """The mean products of ``(1, *profile)`` as a matrix, from the sums over its upper triangle."""
+    products = np.zeros((_DIMENSIONS + 1, _DIMENSIONS + 1))
+    products[np.triu_indices_from(products)] = moments / moments[0]
+    return products + np.triu(products, 1).T
+
+
+def _ellipsoid(products: np.ndarray, noise: np.ndarray, consistency: float = 1.0) -> dict:
+    centre = products[0, 1:]
+    covariance = consistency * (products[1:, 1:] - np.outer(centre, centre)) + np.diag(noise)
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).ravel()
+    return {"centre": centre, "whitening": whitening, "log_det": np.linalg.slogdet(covariance).logabsdet}
+
+
+def _concentrate(shells: pa.Table, support: float, limit: float) -> pa.Table:
     """One concentration step: the mean and covariance of the ``support`` share of a cohort that lies nearest.
 
     Each row has the sums of products of ``(1, *profile)`` over one shell. The shell in which the share is
-    reached counts in part.
+    reached counts in part. ``inliers`` has the sums over that share and all else within the distance ``limit``.
     """
-    moments = np.stack(shells.sort_by("shell")["moments"].to_numpy())
+    shells = shells.sort_by("shell")
+    moments = np.stack(shells["moments"].to_numpy())
     sizes = moments[:, 0]
-    wanted = ceil(support * sizes.sum())
-    weights = np.clip((wanted - (np.cumsum(sizes) - sizes)) / sizes, 0, 1)
-    products = np.zeros((_DIMENSIONS + 1, _DIMENSIONS + 1))
-    products[np.triu_indices_from(products)] = weights @ moments / wanted
-    products += np.triu(products, 1).T
-
-    centre = products[0, 1:]
+    weights = np.clip((ceil(support * sizes.sum()) - (np.cumsum(sizes) - sizes)) / sizes, 0, 1)
+    noise = np.stack(shells["noise"].to_numpy()).sum(0) / sizes.sum()
     # The nearest documents vary less than all clean ones do, by a factor known for normal data.
     consistency = support / _chi_squared_cdf(_chi_squared_quantile(support, _DIMENSIONS), _DIMENSIONS + 2)
-    covariance = consistency * (products[1:, 1:] - np.outer(centre, centre)) + np.diag(np.square(_LEAST_SPREAD))
-    log_det = np.linalg.slogdet(covariance).logabsdet
+    estimate = _ellipsoid(_products(weights @ moments), noise, consistency)
+
     previous = shells.select(["cohort", "start", "log_det"]).slice(0, 1).to_pylist()[0]
-    estimate = {
-        "centre": centre,
-        "whitening": np.linalg.inv(np.linalg.cholesky(covariance)).ravel(),
-        "log_det": log_det,
-        "finished": bool(previous["log_det"] - log_det < _LEAST_GAIN),
-    }
+    is_inside = shells["shell"].to_numpy() <= np.log1p(limit**2) * _SHELLS
+    finished = bool(previous["log_det"] - estimate["log_det"] < _LEAST_GAIN)
+    estimate |= {"noise": noise, "inliers": np.maximum(weights, is_inside) @ moments, "finished": finished}
     return pa.Table.from_pylist([previous | estimate], _ESTIMATES)
 
 
-def fit_cohorts(profiles: DataFrame, support: float, min_cohort: int) -> DataFrame:
+def _pool(fits: pa.Array, borrowed: float) -> pa.Array:
+    """The ellipsoid of each row's last cohort, where every cohort borrows documents from the wider one before it."""
+    pooled = []
+    for widest, *narrower in fits.to_pylist():
+        products, noise = _products(np.array(widest["inliers"])), np.array(widest["noise"])
+        for fit in narrower:
+            own_share = fit["inliers"][0] / (fit["inliers"][0] + borrowed)
+            products += own_share * (_products(np.array(fit["inliers"])) - products)
+            noise += own_share * (fit["noise"] - noise)
+        pooled.append(_ellipsoid(products, noise))
+    return pa.array(pooled, pa.struct([_ESTIMATES.field("centre"), _ESTIMATES.field("whitening")]))
+
+
+def fit_cohorts(profiles: DataFrame, support: float, borrowed: float, limit: float) -> DataFrame:
     """The robust ``centre`` and ``whitening`` for each language and source, from all of its ``profiles``.
 
     Every cohort is concentrated from two starts, its medians and its means, until the determinant stops
     falling, and the smaller determinant wins. A step is one aggregation over the unfinished cohorts, so no task
-    holds a cohort's documents. A cohort of fewer than ``min_cohort`` takes the estimate of the next wider one.
+    holds a cohort's documents. The documents within ``limit`` of that fit are its inliers.
+
+    A source's ``n`` inliers are then mixed with its language's estimate in the ratio of ``n`` to ``borrowed``, as a
+    language's are with the corpus's. So a source earns its own standard gradually, and at no particular size.
     """
-    points = profiles.select(F.explode("cohorts").alias("cohort"), "profile")
-    axes = [F.col("profile")[axis] for axis in range(_DIMENSIONS)]
+    points = profiles.select(F.posexplode("cohorts").alias("width", "cohort"), "profile", "noise")
+    axes, noises = ([F.col(name)[axis] for axis in range(_DIMENSIONS)] for name in ("profile", "noise"))
     # Estimates are small. In many files they would look too large to broadcast, and cost each step a shuffle.
     files = profiles.sparkSession.sparkContext.defaultParallelism
 
     def guess(centre: Sequence[Column], variances: Sequence[Column]) -> Column:
-        scales = [(variance + least**2) ** -0.5 for variance, least in zip(variances, _LEAST_SPREAD)]
+        scales = [(variance + F.avg(noise)) ** -0.5 for variance, noise in zip(variances, noises)]
         diagonal = [scale * int(row == axis) for row, scale in enumerate(scales) for axis in range(_DIMENSIONS)]
         return F.struct(F.array(*centre).alias("centre"), F.array(*diagonal).alias("whitening"))
 
@@ -198,24 +232,24 @@ def fit_cohorts(profiles: DataFrame, support: float, min_cohort: int) -> DataFra
     by_means = guess([F.avg(axis) for axis in axes], [F.var_pop(axis) for axis in axes])
     moving = materialize(
         points.groupBy("cohort")
-        .agg(F.count("*").alias("size"), F.array(by_medians, by_means).alias("guesses"))
-        .where((F.col("size") >= min_cohort) | (F.col("cohort") == "[]"))
+        .agg(F.array(by_medians, by_means).alias("guesses"))
         .select("cohort", F.posexplode("guesses").alias("start", "guess"))
         .select("cohort", "start", "guess.*", F.lit(inf).alias("log_det"))
         .coalesce(files)
     )
 
     def concentrate(shells: pa.Table) -> pa.Table:
-        return _concentrate(shells, support)
+        # A wider cohort mixes sources of different kinds, so no more than half of it need agree.
+        return _concentrate(shells, 0.5 if shells["width"][0].as_py() else support, limit)
 
     moments = F.array(*(F.sum(a * b) for a, b in combinations_with_replacement([F.lit(1.0), *axes], 2)))
     shell = F.floor(F.log1p(_squared_distance()) * _SHELLS).alias("shell")
     finished = []
     while not finished or not moving.isEmpty():
         estimates = materialize(
-            lookup(points, moving, ["cohort"], "inner")
-            .groupBy("cohort", "start", "log_det", shell)
-            .agg(moments.alias("moments"))
+            lookup(points, moving.drop("noise", "inliers"), ["cohort"], "inner")
+            .groupBy("cohort", "width", "start", "log_det", shell)
+            .agg(moments.alias("moments"), F.array(*map(F.sum, noises)).alias("noise"))
             .groupBy("cohort", "start")
             .applyInArrow(concentrate, from_arrow_schema(_ESTIMATES))
             .coalesce(files)
@@ -223,25 +257,29 @@ def fit_cohorts(profiles: DataFrame, support: float, min_cohort: int) -> DataFra
         finished.append(estimates.where(F.col("finished")))
         moving = estimates.where(~F.col("finished"))
 
+    def pool(fits: pa.Array) -> pa.Array:
+        return _pool(fits, borrowed)
+
+    pooled = F.arrow_udf(pool, "centre array<double>, whitening array<double>")
+    best = keep_first(reduce(DataFrame.unionByName, finished), ["cohort"], ["log_det", "start"])
+    nested = profiles.select("cohorts").distinct().select("cohorts", F.posexplode("cohorts").alias("width", "cohort"))
     return materialize(
-        profiles.select("cohorts")
-        .distinct()
-        .select("cohorts", F.posexplode("cohorts").alias("width", "cohort"))
-        .join(reduce(DataFrame.unionByName, finished), "cohort")
+        lookup(nested, best, ["cohort"], "inner")
         .groupBy("cohorts")
-        .agg(F.min_by(F.struct("centre", "whitening"), F.struct("width", "log_det", "start")).alias("best"))
-        .select("cohorts", "best.*")
+        .agg(F.sort_array(F.collect_list(F.struct("width", "inliers", "noise")), asc=False).alias("fits"))
+        .select("cohorts", pooled("fits").alias("pooled"))
+        .select("cohorts", "pooled.*")
         .coalesce(files)
     )
 
 
-def _judge(counted: DataFrame, reference: DataFrame, support: float, min_cohort: int, confidence: float) -> DataFrame:
+def _judge(counted: DataFrame, reference: DataFrame, support: float, borrowed: float, confidence: float) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows with ``cohorts`` and ``counts``, as in ``reference``."""
-    counts = F.col("counts")
-    profiles = reference.where(~_base_failed(counts)).select("cohorts", _profile(counts).alias("profile"))
-    limit = _chi_squared_quantile(confidence, _DIMENSIONS) ** 0.5
+    counts, limit = F.col("counts"), (_DIMENSIONS / (1 - confidence)) ** 0.5
+    described = _profile(counts).alias("profile"), _noise(counts).alias("noise")
+    profiles = reference.where(~_base_failed(counts)).select("cohorts", *described)
     return (
-        counted.join(fit_cohorts(profiles, support, min_cohort), "cohorts", "left")
+        counted.join(fit_cohorts(profiles, support, borrowed, limit), "cohorts", "left")
         .withColumns({"profile": _profile(counts), "base_failed": _base_failed(counts)})
         .withColumn("distance", F.when(~F.col("base_failed"), F.sqrt(_squared_distance())))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
@@ -249,13 +287,14 @@ def _judge(counted: DataFrame, reference: DataFrame, support: float, min_cohort:
 
 
 def quality_verdicts(
-    docs: DataFrame, support: float = 0.6, min_cohort: int = 50, confidence: float = 0.999
+    docs: DataFrame, support: float = 0.6, borrowed: float = 500, confidence: float = 0.95
 ) -> DataFrame:
     """Each document's counts, its robust ``distance`` from its language and source, and whether it is ``kept``.
 
     A text that is too short or too repetitive is ``base_failed``: it has no distance and no part in any fit.
-    The others are kept within the ``confidence`` ellipsoid of the tightest ``support`` share of their cohort,
-    so the rest of a cohort may be junk without moving the estimate.
+    The fit starts from the tightest ``support`` share of a cohort, so the rest may be junk without moving it.
+    Shares that are mostly zero are far from normal, so the greatest distance kept comes from Chebyshev's
+    inequality: it holds at least the share ``confidence`` of a cohort's inliers, however they are distributed.
 
     A null or empty text has no words and fails; a long one is counted whole. A null language or source is a
     value like any other. Every input row counts and gives one row, also with a null or repeated id, and equal
@@ -263,19 +302,19 @@ def quality_verdicts(
     """
     count = text_udf(docs.sparkSession, count_text, _COUNTS_TYPE)
     counted = materialize(docs.select("doc_id", _cohorts().alias("cohorts"), count("text").alias("counts")))
-    return _judge(counted, counted, support, min_cohort, confidence).select(
+    return _judge(counted, counted, support, borrowed, confidence).select(
         "doc_id", *(F.col("counts")[name].alias(name) for name in _BASE_COUNTS), "base_failed", "kept", "distance"
     )
 
 
-def drop_outliers(docs: DataFrame, support: float = 0.6, min_cohort: int = 50, confidence: float = 0.999) -> DataFrame:
+def drop_outliers(docs: DataFrame, support: float = 0.6, borrowed: float = 500, confidence: float = 0.95) -> DataFrame:
     """The rows that ``quality_verdicts`` keeps, with all their columns.
 
     The texts are counted a second time, which spares shuffling all of them to meet their verdicts.
     """
     count = text_udf(docs.sparkSession, count_text, _COUNTS_TYPE)
     counted = docs.select(F.struct("*").alias("row"), _cohorts().alias("cohorts"), count("text").alias("counts"))
-    judged = _judge(counted, materialize(counted.drop("row")), support, min_cohort, confidence)
+    judged = _judge(counted, materialize(counted.drop("row")), support, borrowed, confidence)
     return judged.where(F.col("kept")).select("row.*")
 
 

@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,32 @@ def test_outliers_are_judged_within_their_cohort(spark, mixed_rows, odd_rows, as
     assert all(row.kept is not None and (row.distance is None) == row.base_failed for row in verdicts)
 
 
+def test_the_fit_equals_trying_every_subset(spark):
+    points = np.random.default_rng(1).normal(size=(15, 6))
+    points[9:] += np.arange(6)[:, None] * 10 + 60
+    noise = np.eye(6) / 100
+
+    def spread(subset):
+        return np.cov(points[list(subset)].T, bias=True) + noise
+
+    tightest = min(combinations(range(15), 9), key=lambda subset: np.linalg.det(spread(subset)))
+    rows = [(["source", "language", "corpus"], point, [0.01] * 6) for point in points.tolist()]
+    fit = quality.fit_cohorts(spark.createDataFrame(rows, ["cohorts", "profile", "noise"]), 0.6, 0, 11).first()
+    whitening = np.reshape(fit.whitening, (6, 6))
+    assert fit.centre == pytest.approx(points[list(tightest)].mean(axis=0))
+    assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(spread(tightest))
+
+
+def test_a_source_earns_its_own_standard_gradually(spark):
+    rng, sizes = random.Random(1), (2, 10, 49, 50)
+    rows = [(0, prose(rng, 100), "en", "web") for _ in range(300)]
+    rows += [(size, prose(rng, 100).upper(), "en", str(size)) for size in sizes for _ in range(size)]
+    verdicts = quality.quality_verdicts(documents(spark, rows)).collect()
+    distances = [np.mean([row.distance for row in verdicts if row.doc_id == size]) for size in sizes]
+    assert distances[0] > distances[1] > distances[2] == pytest.approx(distances[3], rel=0.05)
+    assert Counter(row.doc_id for row in verdicts if row.kept) == {0: 300, 10: 10, 49: 49, 50: 50}
+
+
 def test_dropping_outliers_keeps_whole_rows(spark, mixed_rows):
     docs = documents(spark, mixed_rows)
     assert bag(quality.drop_outliers(docs).collect()) == bag(docs.where(F.col("doc_id") < 1000).collect())
@@ -70,10 +96,10 @@ def test_dropping_outliers_keeps_whole_rows(spark, mixed_rows):
 def test_a_concentration_step_gives_the_moments_of_the_nearest_points():
     points = np.random.default_rng(0).normal(size=(200, 6)) * 50
     moments = [[a * b for a, b in combinations_with_replacement([1.0, *point], 2)] for point in points]
-    shells = pa.Table.from_pylist(
-        [{"cohort": "c", "start": 0, "log_det": np.inf, "shell": n, "moments": row} for n, row in enumerate(moments)]
-    )
-    (estimate,) = quality._concentrate(shells[::-1], 0.5).to_pylist()
+    fit = {"cohort": "c", "start": 0, "log_det": np.inf, "noise": [0.0] * 6}
+    shells = pa.Table.from_pylist([fit | {"shell": n, "moments": row} for n, row in enumerate(moments)])
+    (estimate,) = quality._concentrate(shells[::-1], 0.5, limit=3).to_pylist()
+    assert estimate["inliers"] == pytest.approx(np.sum(moments[: int(64 * np.log(10)) + 1], axis=0))
     whitening = np.reshape(estimate["whitening"], (6, 6))
     assert estimate["centre"] == pytest.approx(points[:100].mean(axis=0))
     # For half of a normal sample in six dimensions, the consistency factor is 1.785.
@@ -100,6 +126,25 @@ def test_scores_predict_held_out_labels(spark, small_dir):
         assert np.mean([row.predicted == label for row in tested if row.quality == label]) > 0.9
 
 
+def test_a_score_is_the_sum_of_one_entry_of_each_table():
+    features = np.random.default_rng(1).random((400, 3))
+    model = quality.boost(features, (features[:, 0] * features[:, 1] > 0.2).astype(float), interactions=2)
+    for row, probability in zip(features, model.probabilities(features)):
+        bins = [sum(edge < value for edge in edges) for edges, value in zip(model.edges, row)]
+        logit = model.intercept + sum(table[tuple(bins[n] for n in term)] for term, table in model.tables.items())
+        assert probability == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
+def test_held_out_labels_languages_and_sources_change_no_score(spark, tiny_dir, tmp_path):
+    scores = quality.additive_quality_scores(spark, tiny_dir)
+    flipped = F.when(F.col("held_out"), 1 - F.col("quality")).otherwise(F.col("quality")).alias("quality")
+    labels = scores.join(spark.read.parquet(f"{tiny_dir}/labels.parquet"), "doc_id").select("doc_id", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    texts = spark.read.parquet(f"{tiny_dir}/documents.parquet").drop("lang", "source")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(quality.additive_quality_scores(spark, str(tmp_path)).collect()) == bag(scores.collect())
+
+
 def test_odd_rows_and_labels_are_scored(spark, mixed_rows, odd_rows):
     docs = documents(spark, mixed_rows + odd_rows)
     known = [(row[0], int(row[0] < 1000)) for row in mixed_rows]
