@@ -3,22 +3,24 @@
 Patterns find the protected *entities*: e-mail addresses, IP addresses, card numbers and phone numbers. Masking
 an address is of little use if the surname beside it occurs nowhere else. Following Sánchez and Batet (2016), a
 term *discloses* an entity when their pointwise mutual information comes close to the entity's own information
-content, both estimated from the number of documents in the whole corpus:
+content, both estimated from the number of distinct texts in the whole corpus:
 
     log p(entity, term) / (p(entity) p(term))  >=  disclosure * -log p(entity)
 
 Such a word is generalised to its first letters if those do not disclose the entity too, and otherwise removed.
 
-Every rare word of a document meets its entities once, mostly by chance. So a single meeting is not counted as 1, but
-backs off to how often the term's other documents hold an entity of that kind, and to how much it looks like a name:
+Every rare word of a text meets its entities once, mostly by chance. So every count of meetings is discounted: the
+first is not counted as 1, but backs off to how often the term's other texts hold an entity of that kind, and to how
+much it looks like a name there:
 
-    (other documents with the term and an entity of that kind + likeness to a name) / documents with the term
+    meetings - 1 + (other texts with the term and an entity of that kind + likeness to a name) / texts with the term
 """
 
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundtime.functions.numbers import total
 from groundtime.llm.texts import slices, text_udf
-from groundtime.operators.joins import lookup
+from groundtime.operators.joins import flag_members, lookup, pair_up
 from groundtime.runtime.scratch import materialize
 
 # Group 1 is the identifier. Where a pattern has a second branch, it steps over a run that has just failed, so
@@ -89,18 +92,19 @@ def _terms(words: Iterable[str]) -> set[str]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the documents that hold each term."""
+    """Partial counts of the distinct texts that hold each term. Each of a text's ``copies`` counts its share."""
     counts = Counter()
 
     def flush() -> pa.RecordBatch:
-        columns = {"term": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.int64())}
+        columns = {"term": pa.array(list(counts), pa.string()), "n": pa.array(list(counts.values()), pa.float64())}
         counts.clear()
         return pa.record_batch(columns)
 
     for batch in batches:
         for rows in slices(batch["text"]):
-            for text in batch["text"][rows].to_pylist():
-                counts.update(_terms(_WORD.findall(text)))
+            for text, copies in zip(batch["text"][rows].to_pylist(), batch["copies"][rows].to_pylist()):
+                terms = _terms(_WORD.findall(text))
+                counts.update(dict.fromkeys(terms, 1 / copies) if copies else terms)
             if len(counts) > _MOST_PENDING_TERMS:
                 yield flush()
     yield flush()
@@ -172,79 +176,100 @@ def _rewrite(texts: pa.Array, spans: pa.Array, disclosing: pa.Array) -> pa.Array
     return pa.array(rewritten, pa.struct({"text": pa.string(), "spans": _SPANS}))
 
 
-def _disclosing_terms(docs: DataFrame, marked: DataFrame, disclosure: float) -> DataFrame:
-    """For each ``number`` of a marked document, those of its ``terms`` that disclose one of its entities."""
-    spark = docs.sparkSession
-    information = F.log(docs.count() / F.col("n_entity"))
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("digest")
 
-    def discloses(n_both: Column) -> Column:
-        mutual_information = information + F.log(n_both / F.col("n_term"))
-        return (mutual_information > 0) & (mutual_information >= disclosure * information)
-
-    entities_in = text_udf(spark, _entities, "array<struct<kind string, value string>>")
-    mentions = materialize(
-        marked.select("number", entities_in("row.text", "spans").alias("found")).select("number", F.inline("found"))
-    )
-    # Entities of one kind that stand in the same documents score alike, so they count as one. Otherwise a long list
-    # of addresses would pair each of them with each of its words.
-    entities = mentions.groupBy("kind", "value").agg(
-        F.count("*").alias("n_entity"), F.xxhash64("kind", F.bit_xor(F.xxhash64("number"))).alias("entity")
-    )
-    mentioned = materialize(lookup(mentions, entities, ["kind", "value"], "inner").drop("value").distinct())
 
+def _frequencies(docs: DataFrame) -> tuple[int, DataFrame]:
+    """The number of distinct texts, and for each ``term`` the number ``n_term`` of them that hold it."""
+    repeated = materialize(docs.groupBy(_digest("text")).agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
     frequencies = (
-        docs.select(F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
-        .mapInArrow(_count_terms, "term string, n long")
+        docs.select(_digest("text"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+        .join(repeated, "digest", "left")
+        .mapInArrow(_count_terms, "term string, n double")
         .groupBy("term")
-        .agg(F.sum("n").alias("n_term"))
-    )
-    # As n_both is at most n_entity, a term in more documents than this cannot disclose the entity.
-    most_documents = F.ceil(F.col("n_entity") * F.exp((1 - disclosure) * information))
-    terms_in = text_udf(spark, _document_terms, "array<struct<term string, likeness double>>")
-    uses = (
-        marked.join(mentioned.groupBy("number").agg(F.max(most_documents).alias("limit")), "number")
-        .select("number", "limit", terms_in("row.text", "spans").alias("terms"))
-        .select("number", "limit", F.inline("terms"))
+        .agg(F.rint(F.sum("n")).alias("n_term"))
     )
-    rare = materialize(
-        lookup(uses, frequencies, ["term"], "inner").where(F.col("n_term") <= F.col("limit")).drop("limit")
+    return docs.count() - repeated.agg(total(F.col("copies") - 1)).first()[0], frequencies
+
+
+def _mentions(texts: DataFrame) -> DataFrame:
+    """The ``entity`` and ``kind`` of all that each numbered text mentions, with the ``n_entity`` texts that do."""
+    entities_in = text_udf(texts.sparkSession, _entities, "array<struct<kind string, value string>>")
+    found = texts.select("number", "size", entities_in("text", "spans").alias("found"))
+    mentions = materialize(found.select("number", "size", F.inline("found")))
+    # Entities of one kind that stand in the same texts score alike, so they count as one.
+    entities = mentions.groupBy("kind", "value").agg(
+        F.count("*").alias("n_entity"),
+        F.xxhash64("kind", F.bit_xor(F.xxhash64("number"))).alias("entity"),
+        F.max(F.struct("size", "number"))["number"].alias("longest"),
     )
-    candidates = rare.join(mentioned, "number").where(discloses(F.col("n_entity")))
+    return materialize(lookup(mentions, entities, ["kind", "value"], "inner").drop("value", "size").distinct())
+
+
+def _disclosing_terms(docs: DataFrame, texts: DataFrame, disclosure: float) -> DataFrame:
+    """For each ``digest`` of the distinct ``texts`` with identifiers, its ``terms`` that disclose one of them."""
+    n_texts, frequencies = _frequencies(docs)
+    mentioned = _mentions(texts)
+
+    def discloses(meetings: Column | int, n_entity: str) -> Column:
+        information = F.log(n_texts / F.col(n_entity))
+        mutual_information = information + F.log((meetings - 1 + F.col("first_meeting")) / F.col("n_term"))
+        return (mutual_information > 0) & (mutual_information >= disclosure * information)
 
-    together = candidates.groupBy("entity", "kind", "n_entity", "term", "n_term").agg(
-        F.count("*").alias("n_both"), F.max("likeness").alias("likeness")
+    # Only terms that could disclose their text's commonest entity, were they to meet it every time, are followed.
+    terms_in = text_udf(docs.sparkSession, _document_terms, "array<struct<term string, likeness double>>")
+    kinds = mentioned.groupBy("number", "kind").agg(F.min("n_entity").alias("fewest"), F.max("n_entity").alias("most"))
+    described = texts.select("number", terms_in("text", "spans").alias("terms")).join(kinds, "number")
+    uses = materialize(described).select(*kinds.columns, F.inline("terms"))
+    with_kind = uses.groupBy("term", "kind").agg(
+        (F.count("*") - 1 + F.max("likeness")).alias("back_off"), F.max("most").alias("most")
     )
-    with_kind = candidates.groupBy("kind", "term").agg(F.count_distinct("number").alias("n_kind"))
-    single_meeting = (F.col("n_kind") - 1 + F.col("likeness")) / F.col("n_term")
-    smoothed = F.when(F.col("n_both") == 1, single_meeting).otherwise(F.col("n_both"))
-    disclosing = lookup(together, with_kind, ["kind", "term"], "inner").where(discloses(smoothed))
-    return (
-        lookup(candidates, disclosing.select("entity", "term"), ["entity", "term"], "left_semi")
-        .groupBy("number")
-        .agg(F.collect_set("term").alias("terms"))
+    rare = lookup(with_kind, frequencies, ["term"], "inner")
+    rare = rare.withColumn("first_meeting", F.col("back_off") / F.col("n_term")).where(discloses(F.col("most"), "most"))
+    candidates = materialize(lookup(uses, materialize(rare.drop("most", "back_off")), ["term", "kind"], "inner"))
+
+    # If one meeting is enough, it is so for the text's rarest entity, and no pairs are needed.
+    at_once = discloses(1, "fewest").eqNullSafe(True)
+    # Of two meetings, one is outside the entity's longest text. So a directory is looked up but never paired.
+    elsewhere = mentioned.where(F.col("number") != F.col("longest"))
+    pairs = pair_up(candidates.drop("fewest", "most", "likeness"), elsewhere, ["number", "kind"])
+    pairs = materialize(pairs.where(discloses(F.col("n_entity"), "n_entity")))
+    met = pairs.groupBy("entity", "n_entity", "longest", "kind", "term", "n_term", "first_meeting").count()
+    met = flag_members(met, candidates.withColumnRenamed("number", "longest"), ["longest", "kind", "term"], "again")
+    disclosing = materialize(met.where(discloses(F.col("count") + F.col("again").cast("long"), "n_entity")))
+    places = (
+        candidates.where(at_once).select("number", "term"),
+        lookup(pairs, disclosing.select("entity", "term"), ["entity", "term"], "left_semi").select("number", "term"),
+        disclosing.where(F.col("again")).select("longest", "term"),
     )
+    terms = reduce(DataFrame.union, places).groupBy("number").agg(F.collect_set("term").alias("terms"))
+    return terms.join(texts, "number").select("digest", "terms")
 
 
 def sanitise(docs: DataFrame, disclosure: float = 0.9) -> DataFrame:
     """Each input ``row`` as a struct with its text sanitised, and the ``spans`` of the original that were replaced.
 
-    A term co-occurs with an entity in every document that holds both, however far apart, and every entity is
-    scored, also one that a single document mentions. A disclosing term is replaced
-    throughout all documents that mention the entity. Documents without an identifier are neither changed nor
-    shuffled. Spans are listed by kind, with ``term`` last, and then by start; those that overlap are masked as one.
+    A term meets an entity in every text that holds both, however far apart, and every entity is scored, also one
+    that a single text mentions. A term that just reaches the threshold discloses, and is replaced throughout all
+    documents that mention the entity. Documents without an identifier are never changed. Spans are listed by kind,
+    with ``term`` last, and then by start; those that overlap are masked as one.
 
-    A null text stays null and has no spans, and a long one is read whole. Every input row counts and gives one row,
-    also with a null or repeated id. An empty table gives no rows. Other columns pass through, whatever their names.
+    A null text stays null and has no spans, and a long one is read whole. Equal texts count once, so a copy
+    changes nothing. Every input row gives one row, also with a null or repeated id. An empty table gives no rows.
+    Other columns pass through, whatever their names.
     """
     spark = docs.sparkSession
     identifiers = text_udf(spark, find_identifiers, _SPANS_TYPE)
     searched = docs.select(F.struct("*").alias("row"), identifiers("text").alias("spans"))
-    marked = materialize(searched.where(F.size("spans") > 0).withColumn("number", F.monotonically_increasing_id()))
-    terms = materialize(_disclosing_terms(docs, marked, disclosure))
+    marked = materialize(searched.where(F.size("spans") > 0).withColumn("digest", _digest("row.text")))
+    numbered = {"number": F.monotonically_increasing_id(), "size": F.octet_length("text")}
+    texts = materialize(marked.select("digest", "row.text", "spans").distinct().withColumns(numbered))
+    terms = materialize(_disclosing_terms(docs, texts, disclosure))
 
     rewrite = text_udf(spark, _rewrite, f"text string, spans {_SPANS_TYPE}")
     changed = (
-        marked.join(terms, "number", "left")
+        marked.join(terms, "digest", "left")
         .withColumn("clean", rewrite("row.text", "spans", "terms"))
         .select(F.col("row").withField("text", F.col("clean.text")).alias("row"), "clean.spans")
     )

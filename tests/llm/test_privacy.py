@@ -3,11 +3,15 @@
 import random
 import re
 import time
+from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import product
+from math import log
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from groundtime.llm import privacy
 from groundtime.llm.privacy import find_identifiers, mask_personal_data, personal_data_spans, sanitise
 from tests.llm.corpus import bag, documents
 
@@ -115,6 +119,51 @@ def test_a_single_meeting_weighs_more_if_the_word_keeps_to_that_kind_of_entity(s
     assert [masked[n] for n in range(4)] == [*["[REDACTED] [EMAIL]"] * 2, "posthaste [EMAIL]", "posthaste [IP]"]
 
 
+def plain_sanitised(texts, disclosure):
+    """Each distinct text as it is rewritten once every one of its terms is scored against every one of its entities."""
+    distinct = pa.array(sorted(set(texts)))
+    spans = find_identifiers(distinct)
+    entities = [[tuple(found.values()) for found in own] for own in privacy._entities(distinct, spans).to_pylist()]
+    terms = [dict(use.values() for use in own) for own in privacy._document_terms(distinct, spans).to_pylist()]
+    counts, likenesses = Counter(), defaultdict(list)
+    for own_entities, own_terms in zip(entities, terms):
+        counts.update([*own_entities, *own_terms, *product(own_entities, own_terms)])
+        for kind, term in product({kind for kind, _ in own_entities}, own_terms):
+            likenesses[kind, term].append(own_terms[term])
+
+    def discloses(entity, term):
+        seen, information = likenesses[entity[0], term], log(len(distinct) / counts[entity])
+        meetings = counts[entity, term] - 1 + (len(seen) - 1 + max(seen)) / counts[term]
+        return meetings > 0 and information + log(meetings / counts[term]) >= disclosure * information > 0
+
+    risky = [[t for t in own_terms if any(discloses(e, t) for e in own)] for own, own_terms in zip(entities, terms)]
+    return dict(zip(distinct.to_pylist(), privacy._rewrite(distinct, spans, pa.array(risky)).field("text").to_pylist()))
+
+
+def test_disclosure_equals_scoring_every_pair_and_copies_count_once(spark):
+    rng = random.Random(2)
+
+    def text():
+        people = rng.sample(range(40), rng.choice([0, 0, 1, 1, 3]))
+        words = [rng.choice("wwW") + str(int(rng.paretovariate(0.4))) for _ in range(rng.randint(1, 12))]
+        words += [f"{n}{rng.choice('abc')}" for n in people] + [(f"10.0.0.{n}", f"p{n}@x.org")[n % 2] for n in people]
+        return " ".join(rng.sample(words, len(words)))
+
+    texts = [text() for _ in range(150)]
+    texts += rng.choices(texts, k=80)
+    masked = mask_personal_data(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == list(map(plain_sanitised(texts, 0.9).get, texts))
+    assert 20 < sum("REDACTED" in row.text for row in masked) < 120
+
+
+def test_a_directory_is_not_paired_with_itself_and_a_tie_discloses(spark, monkeypatch):
+    people = [f"Ask Q{n:03} at p{n}@example.com" for n in range(300)]
+    pairs, pair_up = [], privacy.pair_up
+    monkeypatch.setattr(privacy, "pair_up", lambda *sides: pairs.append(pair_up(*sides)) or pairs[-1])
+    found = sanitise(documents(spark, list(enumerate([*people, "\n".join(people)]))), disclosure=1.0).collect()
+    assert not any(re.search(r"Q\d", row.row.text) for row in found) and pairs[0].count() < 5 * len(people)
+
+
 def test_odd_rows_pass_through_and_overlapping_identifiers_are_masked_as_one(spark, odd_rows, no_documents):
     private = [(None, "😀 +1 10.20.30.40 5, a@b.co"), (1, "4111 1111 1111 1111"), (1, "4111 1111 1111 1111")]
     docs = documents(spark, odd_rows + private)
