@@ -129,7 +129,8 @@ def format_conversations(
     """One example per conversation: its ``text``, ``token_ids``, ``loss_mask`` and each turn's ``turn_tokens``.
 
     ``learn_end`` extends the mask over the token that closes an assistant turn. A conversation of more than
-    ``part_chars`` characters is ``divided`` between turns into numbered ``part``s for separate tasks. As each
+    ``part_chars`` characters is divided between turns, for separate tasks. So every row, of a short conversation
+    too, says which ``part`` of ``n_parts`` it is, from 0, and the ``token_offset`` at which it starts. As each part
     begins with a control token, the parts joined in order equal the encoding of the whole.
 
     Rows are ordered by turn, nulls last, then by role and text; repeated rows are all rendered. A null role or
@@ -151,7 +152,7 @@ def format_conversations(
     oversized = materialize(
         rows.groupBy("conversation").agg(F.sum(size).alias("chars")).where(F.col("chars") > part_chars)
     )
-    whole = rows.join(oversized, "conversation", "left_anti").withColumns({"part": F.lit(0), "divided": F.lit(False)})
+    whole = rows.join(oversized, "conversation", "left_anti").withColumn("part", F.lit(0))
 
     # A row's part follows from the characters before it. They are summed by chunks, so no task sorts them all.
     chunks = chunk_by_range(rows.join(oversized, "conversation", "left_semi"), ["conversation"], order)
@@ -163,14 +164,7 @@ def format_conversations(
     )
     rows_so_far = Window.partitionBy("conversation", CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     chars_before = F.col("start") + F.sum(size).over(rows_so_far) - size
-    divided = chunks.join(chunk_starts, ["conversation", CHUNK]).select(
-        *rows.columns, F.floor(chars_before / part_chars).alias("part"), F.lit(True).alias("divided")
-    )
-    gathered = (
-        whole.unionByName(divided)
-        .groupBy("conversation.conv_id", "part", "divided")
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "learned"))).alias("turns"))
-    )
+    divided = chunks.join(chunk_starts, ["conversation", CHUNK]).withColumn("part", F.floor(chars_before / part_chars))
 
     rendered = F.array_join(F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit(END + "\n"))), "")
     layout = F.transform(
@@ -181,11 +175,33 @@ def format_conversations(
     )
     definition = spark.sparkContext.broadcast(_chat_definition(tokenizer_path))
     encode = text_udf(spark, partial(_encode, definition=definition, learn_end=learn_end), from_arrow_schema(_ENCODED))
-    return (
-        gathered.select("conv_id", "part", "divided", rendered.alias("text"), layout.alias("layout"))
-        .withColumn("encoded", encode("text", "layout"))
-        .select("conv_id", "part", "divided", "text", "encoded.*")
+
+    def examples(own_rows: DataFrame) -> DataFrame:
+        return (
+            own_rows.groupBy("conversation", "part")
+            .agg(F.sort_array(F.collect_list(F.struct(*order, "learned"))).alias("turns"))
+            .select("conversation", "part", rendered.alias("text"), layout.alias("layout"))
+            .withColumn("encoded", encode("text", "layout"))
+            .select("conversation", "part", "text", "encoded.*")
+        )
+
+    only_parts = examples(whole).withColumns({"n_parts": F.lit(1), "token_offset": F.lit(0)})
+    every_part = only_parts.unionByName(_place_parts(examples(divided)))
+    return every_part.select("conversation.conv_id", "part", "n_parts", "token_offset", "text", *_ENCODED.names)
+
+
+def _place_parts(parts: DataFrame) -> DataFrame:
+    """Number the parts of each conversation without gaps, count them, and add the tokens that come before each."""
+    parts = materialize(parts.withColumn("n_tokens", F.size("token_ids")))
+    in_order = Window.partitionBy("conversation").orderBy("part")
+    places = parts.select(
+        "conversation",
+        "part",
+        (F.row_number().over(in_order) - 1).cast("long").alias("number"),
+        F.count("*").over(Window.partitionBy("conversation")).alias("n_parts"),
+        (F.sum("n_tokens").over(in_order) - F.col("n_tokens")).alias("token_offset"),
     )
+    return parts.join(places, ["conversation", "part"]).drop("part", "n_tokens").withColumnRenamed("number", "part")
 
 
 @lru_cache(maxsize=1)
@@ -244,10 +260,8 @@ def audit_examples(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     Only the token ids and the mask are decoded, so equal digests from the source rows prove that nothing was lost.
     ``turns_sha256`` covers role, line break, text and line break of each turn. Examples are decoded where they lie.
     Only digests are shuffled, and the text of divided conversations, because SHA-256 must read it in order.
-    Written examples do not say whether they are ``divided``, so each of them is taken as a part.
     """
-    if "divided" not in examples.columns:
-        examples = examples.withColumn("divided", F.lit(True))
+    examples = examples.withColumn("divided", F.col("n_parts") > 1)
     spark = examples.sparkSession
     definition = spark.sparkContext.broadcast(_chat_definition(tokenizer_path))
     read_back = text_udf(spark, partial(_read_back, definition=definition), from_arrow_schema(_DECODED))
@@ -274,4 +288,4 @@ def write_examples(spark: SparkSession, data_dir: str, output: str, tokenizer_di
     """Write all conversations as examples that also teach the model to end its turn."""
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    format_conversations(turns, tokenizer_path, learn_end=True).drop("divided").write.parquet(output)
+    format_conversations(turns, tokenizer_path, learn_end=True).write.parquet(output)

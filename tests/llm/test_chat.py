@@ -80,6 +80,9 @@ def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(spark, bpe_path):
     parts = sorted(divided.collect())
     assert len(parts) > 10 and max(len(part.text) for part in parts) < 10_000
     assert [token for part in parts for token in part.token_ids] == whole.token_ids
+    assert (whole.part, whole.n_parts, whole.token_offset) == (0, 1, 0)
+    assert [(part.part, part.n_parts) for part in parts] == [(number, len(parts)) for number in range(len(parts))]
+    assert all(whole.token_ids[part.token_offset :][: len(part.token_ids)] == part.token_ids for part in parts)
     assert [flag for part in parts for flag in part.loss_mask] == whole.loss_mask
     assert bag(row[:5] for row in audit_examples(divided, bpe_path).collect()) == bag(
         digests_of([row[:4] for row in turns.collect()])
@@ -123,7 +126,7 @@ def test_a_tokenizer_that_drops_white_space_is_masked_by_its_own_offsets(spark):
 
 def test_examples_are_audited_as_they_are_written(spark, bpe_path):
     rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Héllo"), (2, 0, "assistant", None)]
-    written = format_conversations(table(spark, rows), bpe_path, learn_end=True).drop("divided")
+    written = format_conversations(table(spark, rows), bpe_path, learn_end=True)
     assert bag(row[:5] for row in audit_examples(written, bpe_path).collect()) == bag(digests_of(rows))
 
 

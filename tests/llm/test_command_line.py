@@ -12,7 +12,8 @@ DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
         ("score", ["doc_id", "score"]),
         ("sanitise", DOCUMENT),
         ("pack", ["sequence_id", "n_tokens", "token_ids", "pieces"]),
-        ("chat", ["conv_id", "part", "text", "token_ids", "loss_mask", "turn_tokens"]),
+        ("chat", ["conv_id", "part", "n_parts", "token_offset", "text", "token_ids", "loss_mask", "turn_tokens"]),
+        ("toxicity", ["doc_id", "score", "clauses"]),
     ],
 )
 def test_a_job_writes_its_result(spark, tiny_dir, tmp_path, job, columns):
