@@ -178,6 +178,8 @@ def write_token_counts(spark: SparkSession, data_dir: str, output: str, tokenize
 
 # Token ids travel as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
+# What a row weighs beside its text, and how much one task packs.
+_ROW_BYTES, _TASK_BYTES = 64, 256 << 20
 
 SEQUENCES = pa.schema(
     {
@@ -387,7 +389,7 @@ def pack_documents(
     max_gap: int = 128,
     end_id: int = 0,
     pad_id: int = 0,
-    lane_docs: int = 8192,
+    lane_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Pack a corpus into sequences of at most ``capacity`` tokens.
 
@@ -396,8 +398,9 @@ def pack_documents(
 
     Each document is followed by ``end_id``. A row holds a sequence's ``token_ids``, the ``n_tokens`` of them
     that are not padding, and its ``pieces``. Sequences are padded to ``capacity`` unless their length is a
-    power of two. Documents are dealt by hash into lanes of about ``lane_docs``, each packed as one stream in
-    hash order. So the result does not depend on how the input is stored, and a repeated task repeats it.
+    power of two. Documents are dealt by hash into lanes of about ``lane_bytes`` of text, each packed as one stream
+    in hash order, and a task packs one lane or several. So the result does not depend on how the input is stored
+    or on the cluster's size, and a repeated task repeats it.
 
     A null or empty text is just ``end_id``. Rows with a null or repeated id are packed like any other, once
     each. An empty table gives no sequences, and other columns are ignored.
@@ -405,13 +408,15 @@ def pack_documents(
     spark = docs.sparkSession
     ship_package(spark)
     definition = spark.sparkContext.broadcast(byte_level_definition(tokenizer_path))
-    lanes = max(ceil(docs.count() / lane_docs), 1)
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    lanes = max(ceil(size / lane_bytes), 1)
+    tasks = min(lanes, max(ceil(size / _TASK_BYTES), 4 * spark.sparkContext.defaultParallelism))
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     dealt = (
         docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64("doc_id", "text").alias("turn"))
         .withColumn("lane", F.pmod("turn", F.lit(lanes)).cast("int"))
-        .repartitionById(lanes, "lane")
+        .repartitionById(tasks, F.col("lane") % tasks)
         .sortWithinPartitions("lane", "turn", "doc_id")
         .select("lane", "doc_id", "text")
     )

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
@@ -113,7 +114,7 @@ def test_odd_rows_are_packed_once_each_and_cut_only_where_too_long(spark, short_
 
 
 def test_sequences_are_nearly_full_and_the_same_whatever_the_partitioning(spark, short_rows, no_documents, bpe_path):
-    pack = partial(tokens.pack_documents, tokenizer_path=bpe_path, capacity=128, max_gap=16, lane_docs=600)
+    pack = partial(tokens.pack_documents, tokenizer_path=bpe_path, capacity=128, max_gap=16, lane_bytes=170_000)
     packed = pack(documents(spark, short_rows))
     sequences = sorted(packed.collect())
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
@@ -134,6 +135,14 @@ def test_sequences_are_nearly_full_and_the_same_whatever_the_partitioning(spark,
     assert pack(no_documents).collect() == []
 
 
+def test_a_few_long_documents_are_packed_by_several_tasks(spark, bpe_path):
+    text = prose(random.Random(1), 3000)
+    rows = [(number, text[: len(text) - 37 * number]) for number in range(200)]
+    packed = tokens.pack_documents(documents(spark, rows), bpe_path, lane_bytes=1 << 20)
+    tasks, fills = zip(*packed.select(F.spark_partition_id(), "n_tokens").collect())
+    assert len(set(tasks)) == 3 and sum(fills) > 0.98 * 1024 * len(fills)
+
+
 def test_a_tokenizer_that_cannot_be_applied_word_by_word_is_refused(no_documents):
     with pytest.raises(ValueError):
         tokens.pack_documents(no_documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
