@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.llm.texts import Words, text_udf
-from groundtime.operators.joins import lookup
+from groundtime.operators.joins import lookup, pair_up
 from groundtime.runtime.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -113,13 +113,13 @@ def _occurrences(stretches: DataFrame, windows: DataFrame, needed: Mapping[int,
         .where(F.col("room") >= F.col("width"))
         .select("row", "origin", "room", F.posexplode(_shingles(F.col("words"), F.col("width"))).alias("at", "shingle"))
     )
-    wanted = windows.select("window", F.posexplode(_shingles(F.col("window"), width)).alias("offset", "shingle"))
+    wanted = windows.select("*", F.posexplode(_shingles(F.col("window"), width)).alias("offset", "shingle"))
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset")
     prefixes = materialize(
         lookup(wanted, found.groupBy("shingle").count(), ["shingle"])
         .withColumn("rank", F.row_number().over(by_rarity))
         .where((F.col("rank") <= (length - width + 1) - enough + 1) & F.isnotnull("count"))
-        .select("shingle", "window", "offset")
+        .select("shingle", *windows.columns, "offset")
     )
 
     in_place = F.zip_with(_shingles(F.col("passage"), width), _shingles(F.col("window"), width), lambda a, b: a == b)
@@ -130,7 +130,7 @@ def _occurrences(stretches: DataFrame, windows: DataFrame, needed: Mapping[int,
         .join(stretches, ["row", "origin"])
         .withColumn("passage", F.slice("words", F.col("begin") + 1, length))
         .where(F.size(F.array_remove(in_place, False)) >= enough)
-        .select("row", (F.col("origin") + F.col("begin")).alias("first_word"), "window")
+        .select("row", (F.col("origin") + F.col("begin")).alias("first_word"), *windows.columns)
     )
 
 
@@ -179,18 +179,18 @@ def find_contamination(
         )
     )
 
-    stretches = scanned.select("row", F.inline("stretches"))
+    # Windows that belong to the same items, like those of a shared instruction, form one class.
+    item_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2))).alias("item_set")
+    windows = materialize(item_windows.groupBy("window").agg(item_set))
+    occurrences = _occurrences(scanned.select("row", F.inline("stretches")), windows, needed)
     covered = F.sequence("first_word", F.col("first_word") + F.size("window") - 1)
-    hits = (
-        _occurrences(stretches, item_windows.select("window").distinct(), needed)
-        .join(item_windows, "window")
-        .groupBy("row")
-        .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-    )
-    return scanned.join(hits, "row", "left").select(
+    hit_words = F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit_words")
+    hits = materialize(occurrences.groupBy("row").agg(hit_words, F.collect_set("item_set").alias("item_sets")))
+
+    members = materialize(lookup(item_windows, windows, ["window"], "inner").select("item_set", "item_id").distinct())
+    links = pair_up(hits.select("row", F.explode("item_sets").alias("item_set")), members, ["item_set"])
+    items = links.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return scanned.join(hits, "row", "left").join(items, "row", "left").select(
         "doc_id",
         "text_hash",
         "n_words",

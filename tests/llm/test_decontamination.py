@@ -64,6 +64,16 @@ def test_lower_containment_finds_a_passage_with_a_changed_word(spark):
     assert hits == {1: list(range(1, 11)), 2: [], 3: list(range(10)), 4: []}
 
 
+def test_an_instruction_that_many_items_share_makes_one_row_per_link(spark, monkeypatch):
+    instruction = prose(random.Random(1), 29)
+    links, pair_up = [], decontamination.pair_up
+    monkeypatch.setattr(decontamination, "pair_up", lambda *sides: links.append(pair_up(*sides)) or links[-1])
+    docs = documents(spark, [(number, f"page{number} {instruction}") for number in range(60)])
+    items = spark.createDataFrame([(n, f"{instruction} item{n}") for n in range(50)], "item_id long, text string")
+    found = find_contamination(docs, items).select("hit_words", "item_ids").collect()
+    assert found == [(list(range(1, 30)), list(range(50)))] * 60 and links[0].count() == 60 * 50
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     item = prose(random.Random(1), 30)
     docs = documents(spark, [(1, item), (1, "clean"), (None, item.upper()), (None, "clean"), (2, None), (2, None)])
