@@ -2,10 +2,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import bag, documents, prose
 
 
 def write_tables(spark, folder, rows, item):
@@ -41,3 +42,22 @@ def test_each_stage_takes_effect_and_clean_documents_come_out_whole(spark, odd_r
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     write_tables(spark, tmp_path, [], "an item")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows(spark, odd_rows, bpe_path, tmp_path, name, stage):
+    write_tables(spark, tmp_path, odd_rows, odd_rows[7][1])
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    found = stage(spark, docs, str(tmp_path))
+    if name == "packing":
+        encode = Tokenizer.from_file(bpe_path).encode
+        firsts = found.where("start = 0").select("doc_id", "doc_tokens").collect()
+        assert bag(firsts) == bag((doc_id, len(encode(text or "").ids) + 1) for doc_id, text in odd_rows)
+        return
+    expected = {
+        "quality_rules": [row for row in odd_rows if len((row[1] or "").split()) >= 50],
+        "jaccard_join": set(odd_rows),
+        "decontamination": [row for row in odd_rows if row != odd_rows[7]],
+        "pii": odd_rows,
+    }
+    assert found.dtypes == docs.dtypes and bag(found.select("doc_id", "text").collect()) == bag(expected[name])
