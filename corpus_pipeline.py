@@ -22,7 +22,8 @@ from groundtime.runtime.scratch import scratch_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, too repetitive, or outliers for their language and source.
 
-    A null language or source is a value like any other. Repeated rows stay or go together.
+    A null language or source is a value like any other. Repeated rows stay or go together, and a very long text is
+    counted whole.
     """
     return drop_outliers(docs)
 
@@ -30,7 +31,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by a Jaccard similarity of 0.8 on 5-word shingles.
 
-    Null ids come last, one of several repeated rows stays, and texts without words link with nothing.
+    Null ids come last, one of several repeated rows stays, and texts without words link with nothing. A very long
+    text is compared whole.
     """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
@@ -38,21 +40,25 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten words of a benchmark item, or the whole of a shorter one.
 
-    Null and empty texts stay. Rows that share an id are judged each by its own text.
+    Null and empty texts stay, and very long ones are searched whole. Rows that share an id are judged each by its text.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return drop_contaminated(docs, benchmark, window_words=10)
 
 
 def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the words that disclose them. Every row stays, and a null text stays null."""
+    """Mask identifiers and the words that disclose them.
+
+    Every row stays, a null text stays null, and a very long one is searched whole. Repeated texts count once.
+    """
     return mask_personal_data(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and return each piece with its place and its ids.
 
-    Every row is packed once, and a null or empty text as its end token alone.
+    Every row is packed once, and a null or empty text as its end token alone. A very long text is cut into full
+    sequences and a rest. Extra columns are left behind, whatever their names.
     """
     tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return piece_index(pack_documents(docs, tokenizer_path, capacity=1024))
