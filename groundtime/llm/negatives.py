@@ -36,7 +36,7 @@ _ZONES_AT_ONCE = 256
 _WINDOW = ["anchor_id", "positive_id"]
 _NUMBERS = pa.list_(pa.int64())
 _ZONE = {
-    **dict.fromkeys(["shard", "block", "first_id", "low_label", "high_label"], pa.int64()),
+    **dict.fromkeys(["block", "first_id", "low_label", "high_label"], pa.int64()),
     **dict.fromkeys(["low", "high"], _NUMBERS),
 }
 _BLOCKS = pa.schema(_ZONE | dict.fromkeys(["ids", "labels", "vectors"], _NUMBERS))
@@ -84,15 +84,15 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
-    """Cut one shard, which comes in curve order, into blocks with their zone maps."""
+    """Cut one sorted run, which is no larger than a shard, into blocks with their zone maps."""
     if not (parts := list(batches)):
         return
-    shard = pa.Table.from_batches(parts)
-    for number, start in enumerate(range(0, len(shard), block_rows)):
-        rows = shard.slice(start, block_rows)
+    run = pa.Table.from_batches(parts)
+    for number, start in enumerate(range(0, len(run), block_rows), run["run"][0].as_py() << 32):
+        rows = run.slice(start, block_rows)
         ids, labels, vectors = rows["vec_id"].to_numpy(), rows["label"].to_numpy(), _matrix(rows["vector"])
         zone = (ids.min(), labels.min(), labels.max(), vectors.min(0), vectors.max(0))
-        block = (rows["shard"][0].as_py(), number, *zone, ids, labels, vectors.ravel())
+        block = (number, *zone, ids, labels, vectors.ravel())
         yield pa.RecordBatch.from_struct_array(pa.array([block], pa.struct(_BLOCKS)))
 
 
@@ -168,14 +168,15 @@ def _read_blocks(rows: pa.Table, same_label: bool, keep: int) -> pa.Table:
 
 def _by_tile(windows: DataFrame, others: DataFrame, step: Callable[[pa.Table], pa.Table], out: pa.Schema) -> DataFrame:
     """Run ``step`` on the windows and other rows of each ``lane`` and ``tile``."""
-    # A fixed partition count keeps adaptive execution from merging tiles, which cost far more than their size.
-    partitions = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = windows.unionByName(others, allowMissingColumns=True).repartition(partitions, "lane", "tile")
+    # Tiles cost far more than their size, so they are dealt out in turn rather than merged or hashed together.
+    tasks = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash("lane") + F.col("tile"), F.lit(tasks)).cast("int")
+    rows = windows.unionByName(others, allowMissingColumns=True).withColumn("task", task).repartitionById(tasks, "task")
 
     def run(tile: pa.Table) -> pa.Table:
         return step(tile)
 
-    return rows.groupBy("lane", "tile").applyInArrow(run, from_arrow_schema(out))
+    return rows.groupBy("task", "lane", "tile").applyInArrow(run, from_arrow_schema(out))
 
 
 @dataclass(frozen=True)
@@ -189,9 +190,11 @@ class BlockIndex:
     def write(cls, points: DataFrame, order: list[str], shards: int, block_rows: int) -> "BlockIndex":
         """Sort the points, with their ids last so that equal vectors are divided too, and write them in blocks."""
         ordered = points.repartitionByRange(shards, *order, "vec_id").sortWithinPartitions(*order, "vec_id")
-        placed = ordered.select("vec_id", "label", "vector", F.spark_partition_id().alias("shard"))
+        placed = ordered.select("vec_id", "label", "vector", F.spark_partition_id().alias("run"))
         blocks = materialize(placed.mapInArrow(partial(_cut_blocks, block_rows=block_rows), from_arrow_schema(_BLOCKS)))
-        return cls(blocks, (blocks.agg(F.max("shard")).first()[0] or 0) + 1)
+        run = F.shiftright("block", 32)
+        runs = (blocks.agg(F.max(run)).first()[0] or 0) + 1
+        return cls(blocks.withColumn("shard", F.floor(run * shards / runs)), shards)
 
     def reads(self, windows: DataFrame, lanes: int, same_label: bool, only_best: bool = False) -> DataFrame:
         """The blocks that each lane must read, and for which of its windows. Only zone maps are looked at."""
@@ -199,7 +202,7 @@ class BlockIndex:
         def every(count: int) -> Column:
             return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-        zones = self.blocks.select(*_ZONE, F.floor(F.col("shard") / _SHARDS_PER_PAGE).alias("tile"))
+        zones = self.blocks.select("shard", *_ZONE, F.floor(F.col("shard") / _SHARDS_PER_PAGE).alias("tile"))
         paged = windows.withColumn("tile", every(ceil(self.shards / _SHARDS_PER_PAGE)))
         choose = partial(_choose_blocks, same_label=same_label, only_best=only_best)
         return materialize(_by_tile(paged, zones.withColumn("lane", every(lanes)), choose, _READS))
