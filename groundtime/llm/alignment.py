@@ -7,7 +7,8 @@ Tasks work on Arrow arrays of many documents at once. Token lists are flattened
 cumulative sum per document gives each token's end, and a hash join on document and end finds the links. Each task
 also counts its pairs of ids, and Spark merges those counts.
 
-Ids and group sizes travel as little-endian unsigned 32-bit numbers, like the ids of packed sequences.
+Two tokenizations are larger than their text, so they travel packed: ids as little-endian unsigned numbers of
+``id_bytes`` bytes, two where both vocabularies allow it, and the ends of groups as one byte per token.
 """
 
 import json
@@ -28,12 +29,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from groundtime.llm.texts import slices, text_udf, utf8_bytes
+from groundtime.llm.texts import slices, utf8_bytes
 from groundtime.llm.tokens import ID_BYTES, bpe_encoder, byte_level_definition, token_bytes, word_by_word
 from groundtime.runtime.scratch import scratch_path
+from groundtime.runtime.workers import ship_package
 
-ALIGNED = pa.schema(dict.fromkeys(["a_ids", "b_ids", "a_sizes", "b_sizes"], pa.binary()))
+ALIGNED = pa.schema(
+    {"doc_id": pa.int64(), "id_bytes": pa.int32(), **dict.fromkeys(["a_ids", "b_ids", "a_ends", "b_ends"], pa.binary())}
+)
 
+# Spark holds a row group's values in memory while it reads them.
+_ROW_GROUP_BYTES = 2 << 20
+# A worker holds two tokenizers, so each gets half the usual slice and word cache.
+_SLICE_BYTES, _CACHED_WORDS = 1 << 19, 200_000
 _PAIR_COUNTS = pa.schema({"pair": pa.int64(), "count": pa.int64()})
 _TOTALS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -64,14 +72,16 @@ def _piece_side(model: bytes) -> _Side:
     def encode_word(word: str) -> list[int]:
         return processor.encode("\n" + word)[len(lead) :]
 
-    encode = word_by_word(encode_word, lambda data: ~joined[np.roll(data, 1), data] & ((data & 0xC0) != 0x80))
-    return _Side(encode, pa.array(spellings, pa.binary()))
+    def certain_cuts(data: np.ndarray) -> np.ndarray:
+        return ~joined[np.roll(data, 1), data] & ((data & 0xC0) != 0x80)
+
+    return _Side(word_by_word(encode_word, certain_cuts, _CACHED_WORDS), pa.array(spellings, pa.binary()))
 
 
 @lru_cache(maxsize=1)
 def _sides(definition: str, model: bytes) -> tuple[_Side, _Side]:
     spellings = pa.array(token_bytes(Tokenizer.from_str(definition)), pa.binary())
-    return _Side(bpe_encoder(definition), spellings), _piece_side(model)
+    return _Side(bpe_encoder(definition, _CACHED_WORDS), spellings), _piece_side(model)
 
 
 def _split(values: pa.Array | np.ndarray, sizes: pa.Array | np.ndarray) -> pa.ListArray:
@@ -79,16 +89,15 @@ def _split(values: pa.Array | np.ndarray, sizes: pa.Array | np.ndarray) -> pa.Li
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), values)
 
 
-def unpack(packed: pa.Array) -> pa.ListArray:
-    """Packed ids or group sizes as lists of numbers, without a copy."""
+def unpack(packed: pa.Array, width: int = ID_BYTES) -> pa.ListArray:
+    """Packed numbers of ``width`` bytes as lists, without a copy."""
     data, offsets = utf8_bytes(packed)
-    return _split(data.view("<u4"), np.diff(offsets) // ID_BYTES)
+    return _split(data.view(f"<u{width}"), np.diff(offsets) // width)
 
 
-def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(sizes) * ID_BYTES]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.astype("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+def _pack(values: np.ndarray, like: pa.ListArray, width: int) -> pa.Array:
+    buffers = [None, pa.py_buffer(like.offsets.to_numpy() * width), pa.py_buffer(values.astype(f"<u{width}"))]
+    return pa.Array.from_buffers(pa.binary(), len(like), buffers)
 
 
 def _paired(high: pa.Array, low: pa.Array) -> pa.Array:
@@ -105,26 +114,30 @@ def _token_ends(ids: pa.ListArray, side: _Side, name: str) -> pa.Table:
     return pa.table({"end": _paired(documents, ends), name: np.arange(len(ends))})
 
 
-def _align(texts: pa.Array, tokenizers: Broadcast) -> pa.StructArray:
-    sides, texts = _sides(*tokenizers.value), texts.cast(pa.string())
-    spaced = pc.binary_join_element_wise(" ", texts, "")
+def _align(texts: pa.Array, sides: tuple[_Side, _Side]) -> list[pa.Array]:
+    spaced = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
     encoded = [pa.array(side.encode(spaced), pa.binary()) for side in sides]
     faithful = pc.not_equal(texts, "")
     for side, ids in zip(sides, map(unpack, encoded)):
         spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, side.spellings.take(ids.values)), b"")
         faithful = pc.and_(faithful, pc.equal(spelled, spaced.cast(pa.binary())))
-    encoded = [pc.if_else(faithful, ids, b"") for ids in encoded]
+    tokens = [unpack(pc.if_else(faithful, ids, b"")) for ids in encoded]
 
-    a_ends, b_ends = map(_token_ends, map(unpack, encoded), sides, "ab")
+    a_ends, b_ends = map(_token_ends, tokens, sides, "ab")
     links = a_ends.join(b_ends, "end", join_type="inner", use_threads=False)
-    n_groups = np.bincount(links["end"].to_numpy() >> 32, minlength=len(texts))
-    # Links never cross, and a document's last tokens are linked, so the steps between links are the group sizes.
-    sizes = [_pack(np.diff(np.sort(links[name].to_numpy()), prepend=-1), n_groups) for name in "ab"]
-    return pa.StructArray.from_arrays([*encoded, *sizes], ALIGNED.names)
+    width = 2 if max(len(side.spellings) for side in sides) <= 2**16 else ID_BYTES
+    columns = [_pack(ids.values.to_numpy(), ids, width) for ids in tokens]
+    columns += [_pack(np.bincount(links[name], minlength=len(ids.values)), ids, 1) for name, ids in zip("ab", tokens)]
+    return [pa.array(np.full(len(texts), width, np.int32)), *columns]
+
+
+def _write(aligned: DataFrame, path: str) -> None:
+    """A few ids are very common, which only an entropy coder makes use of."""
+    aligned.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
 
 
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -> DataFrame:
-    """``doc_id``, its ``a_ids`` and ``b_ids``, and in ``a_sizes`` and ``b_sizes`` the tokens of each group in turn.
+    """``doc_id``, ``a_ids`` and ``b_ids``, and in ``a_ends`` and ``b_ends`` a 1 for each token that closes a group.
 
     Both tokenizers encode a space and the text, without special tokens, whose strings are plain text. The result is
     written once, without a shuffle, since its users read it more than once.
@@ -136,24 +149,35 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str) -
     spark = docs.sparkSession
     plain = json.dumps(json.loads(byte_level_definition(byte_level_path)) | {"added_tokens": []})
     tokenizers = spark.sparkContext.broadcast((plain, Path(piece_model_path).read_bytes()))
-    align = text_udf(spark, partial(_align, tokenizers=tokenizers), from_arrow_schema(ALIGNED))
-    aligned = docs.select("doc_id", align(F.try_validate_utf8("text")).alias("all")).select("doc_id", "all.*")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.try_validate_utf8("text"), F.lit("")).alias("text"))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_slices(batches, "text"):
+            yield pa.record_batch([rows["doc_id"], *_align(rows["text"], _sides(*tokenizers.value))], schema=ALIGNED)
+
+    ship_package(spark)
+    aligned = texts.mapInArrow(align, from_arrow_schema(ALIGNED))
     path = scratch_path(spark)
-    # Half of each id is zeros, and most sizes are 1, which only an entropy coder makes use of.
-    aligned.write.parquet(path, compression="zstd")
+    _write(aligned, path)
     return spark.read.schema(aligned.schema).parquet(path)
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch["a_ids"]))
+def _in_slices(batches: Iterator[pa.RecordBatch], largest_column: str = "a_ids") -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in slices(batch[largest_column], _SLICE_BYTES))
+
+
+def _tokens(aligned: pa.RecordBatch) -> Iterator[tuple[pa.ListArray, np.ndarray]]:
+    """For A and then B, each document's ids, and the places in their flattened lists that close a group."""
+    for side in "ab":
+        ids, ends = unpack(aligned[f"{side}_ids"], aligned["id_bytes"][0].as_py()), unpack(aligned[f"{side}_ends"], 1)
+        yield ids, np.flatnonzero(pc.list_flatten(ends))
 
 
 def _links(aligned: pa.RecordBatch) -> pa.Table:
     """The ``document`` and the ``pair`` of ids of each link. They are the last tokens of each group."""
-    a_ids, b_ids, a_sizes, b_sizes = (unpack(aligned[name]) for name in ALIGNED.names)
-    a_last, b_last = (pc.subtract(pc.cumulative_sum(pc.list_flatten(sizes)), 1) for sizes in (a_sizes, b_sizes))
+    (a_ids, a_last), (b_ids, b_last) = _tokens(aligned)
     pairs = _paired(pc.list_flatten(a_ids).take(a_last), pc.list_flatten(b_ids).take(b_last))
-    return pa.table({"document": pc.list_parent_indices(a_sizes), "pair": pairs})
+    return pa.table({"document": pc.list_parent_indices(a_ids).take(a_last), "pair": pairs})
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,12 +204,13 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 def spell_groups(aligned: pa.RecordBatch) -> pa.Array:
     """Each document's groups as text such as ``a1,a2|b1;a3|b2,b3``, with decimal ids."""
-    a_ids, b_ids, a_sizes, b_sizes = (unpack(aligned[name]) for name in ALIGNED.names)
-    sides = (
-        pc.binary_join(_split(pc.list_flatten(ids).cast(pa.string()), pc.list_flatten(sizes)), ",")
-        for ids, sizes in ((a_ids, a_sizes), (b_ids, b_sizes))
-    )
-    return pc.binary_join(_split(pc.binary_join_element_wise(*sides, "|"), a_sizes.value_lengths()), ";")
+    sides = []
+    for ids, last in _tokens(aligned):
+        flat = pc.list_flatten(ids).dictionary_encode()
+        decimals = flat.dictionary.cast(pa.string()).take(flat.indices)
+        sides.append(pc.binary_join(_split(decimals, np.diff(last, prepend=-1)), ","))
+    n_groups = np.diff(np.searchsorted(last, ids.offsets))
+    return pc.binary_join(_split(pc.binary_join_element_wise(*sides, "|"), n_groups), ";")
 
 
 def _summarise(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -194,8 +219,8 @@ def _summarise(batches: Iterator[pa.RecordBatch], counts: Broadcast) -> Iterator
         sums = [([], "count_all"), ("is_best", "sum"), ("count", "sum")]
         linked = counted.group_by("document", use_threads=False).aggregate(sums)
         totals = np.zeros((len(_TOTALS), len(aligned)), np.int64)
-        totals[:3] = [pc.binary_length(aligned[name]).to_numpy() // ID_BYTES for name in ("a_ids", "b_ids", "a_sizes")]
-        for total, name in zip(totals[3:], ("count_all", "is_best_sum", "count_sum")):
+        totals[:2] = [pc.binary_length(aligned[name]).to_numpy() for name in ("a_ends", "b_ends")]
+        for total, name in zip(totals[2:], ("count_all", "count_all", "is_best_sum", "count_sum")):
             total[linked["document"].to_numpy()] = linked[name].fill_null(0).to_numpy()
         spelled = spell_groups(aligned).cast(pa.binary()).to_pylist()
         digests = pa.array([sha256(groups).hexdigest() if groups else "" for groups in spelled], pa.string())
@@ -212,9 +237,8 @@ def summarise_alignment(aligned: DataFrame, link_counts: DataFrame) -> DataFrame
     known = link_counts.toArrow()
     keyed = known.select(["count", "is_best"]).append_column("pair", _paired(known["a_id"], known["b_id"]))
     counts = aligned.sparkSession.sparkContext.broadcast(keyed.combine_chunks())
-    rows = aligned.select(F.col("doc_id").cast("long"), *ALIGNED.names)
     schema = f"doc_id long, {', '.join(f'{name} long' for name in _TOTALS)}, groups_sha256 string"
-    return rows.mapInArrow(partial(_summarise, counts=counts), schema)
+    return aligned.select(ALIGNED.names).mapInArrow(partial(_summarise, counts=counts), schema)
 
 
 def _aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> DataFrame:
@@ -232,5 +256,5 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def write_alignment(spark: SparkSession, data_dir: str, output: str, tokenizer_dir: str | None = None) -> None:
     """Write the aligned tokens of all documents to ``groups``, and the counts of linked ids to ``links``."""
     aligned = _aligned_documents(spark, data_dir, tokenizer_dir)
-    aligned.write.parquet(f"{output}/groups", compression="zstd")
+    _write(aligned, f"{output}/groups")
     count_links(aligned).write.parquet(f"{output}/links")

@@ -22,10 +22,10 @@ _SLICE_BYTES = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive row ranges of about a megabyte of text each. No text is ever cut."""
+def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive row ranges of about ``slice_bytes`` of text each. No text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy()
-    block = (np.cumsum(sizes) - sizes) // _SLICE_BYTES
+    block = (np.cumsum(sizes) - sizes) // slice_bytes
     cuts = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(texts)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
 

@@ -37,14 +37,14 @@ _LONGEST_CACHED_WORD = 48
 class _WordCache(dict):
     """The results of ``compute`` for short words. When full it forgets its newer half, as common words come first."""
 
-    def __init__(self, compute: Callable[[str], object]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[str], object], capacity: int = _CACHED_WORDS):
+        self._compute, self._capacity = compute, capacity
 
     def __missing__(self, word: str):
         result = self._compute(word)
         if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) >= _CACHED_WORDS:
-                for _ in range(_CACHED_WORDS // 2):
+            if len(self) >= self._capacity:
+                for _ in range(self._capacity // 2):
                     self.popitem()
             self[word] = result
         return result
@@ -280,10 +280,10 @@ def _certain_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def word_by_word(
-    encode_word: Callable[[str], list[int]], certain_cuts: Callable[[np.ndarray], np.ndarray]
+    encode_word: Callable[[str], list[int]], certain_cuts: Callable[[np.ndarray], np.ndarray], cached_words: int
 ) -> Callable[[pa.Array], list[bytes]]:
     """Encodes texts as packed ids, cutting them at the bytes where ``certain_cuts`` says that a token starts."""
-    known = _WordCache(lambda word: array("I", encode_word(word)).tobytes())
+    known = _WordCache(lambda word: array("I", encode_word(word)).tobytes(), cached_words)
 
     def encode(texts: pa.Array) -> list[bytes]:
         data, offsets = utf8_bytes(texts)
@@ -300,7 +300,7 @@ def word_by_word(
 
 
 @lru_cache(maxsize=1)
-def bpe_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+def bpe_encoder(definition: str, cached_words: int = _CACHED_WORDS) -> Callable[[pa.Array], list[bytes]]:
     """Encodes texts as a byte-level BPE tokenizer does, given the content of its JSON file."""
     tokenizer = Tokenizer.from_str(definition)
     merge = tokenizer.model.tokenize
@@ -311,7 +311,7 @@ def bpe_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
             return [token.id for token in merge(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
         return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return word_by_word(encode_word, _certain_cuts)
+    return word_by_word(encode_word, _certain_cuts, cached_words)
 
 
 def is_plain_byte_level(tokenizer: Tokenizer) -> bool:

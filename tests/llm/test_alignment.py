@@ -72,15 +72,15 @@ def test_odd_rows_and_awkward_texts(spark, odd_rows, groups_of, bpe_path, pieces
     assert bag(found) == bag(summaries([*rows, (77, None)], groups_of))
     assert {row.doc_id for row in found if not row.n_groups} == {9001, 9002, None, 77, AWKWARD.index("low ▁ line")}
 
-    _, *packed = aligned.where(F.col("doc_id") == 5).first()
-    a_ids, b_ids, a_sizes, b_sizes = (np.frombuffer(column, "<u4") for column in packed)
-    sides = (np.split(ids, np.cumsum(sizes)[:-1]) for ids, sizes in ((a_ids, a_sizes), (b_ids, b_sizes)))
+    row = aligned.where(F.col("doc_id") == 5).first()
+    cuts = [np.flatnonzero(list(ends))[:-1] + 1 for ends in (row.a_ends, row.b_ends)]
+    sides = map(np.split, (np.frombuffer(ids, f"<u{row.id_bytes}") for ids in (row.a_ids, row.b_ids)), cuts)
     assert [(list(a), list(b)) for a, b in zip(*sides)] == groups_of(AWKWARD[5])
 
 
 def test_tied_pairs_are_all_best_and_unknown_pairs_count_nothing(spark):
     def row(a_ids, b_ids):
-        return 1, *(np.array(numbers, "<u4").tobytes() for numbers in (a_ids, b_ids, *[[1] * len(a_ids)] * 2))
+        return 1, 4, *(np.array(ids, "<u4").tobytes() for ids in (a_ids, b_ids)), *[b"\1" * len(a_ids)] * 2
 
     names = ["doc_id", *alignment.ALIGNED.names]
     counts = alignment.count_links(spark.createDataFrame([row([1, 1, 2, 2, 3], [9] * 5)], names))
