@@ -9,7 +9,7 @@ members of the remaining pairs are compared. The job has five steps:
 2. Order the shingles of the rest by frequency, and group them by size and prefix.
 3. Compare each group with the most central text that shares a prefix shingle, which gathers a crowd of near
    copies into one *star* with a linear number of comparisons.
-4. Compare all remaining candidates that lie in different stars.
+4. Compare all remaining candidates that lie in different stars, unless their parity maps already rule them out.
 5. Take the connected components of the stars.
 
 No candidate is dropped unless a bound rules it out or its two texts are already connected. Shingles are
@@ -38,6 +38,8 @@ from groundtime.runtime.scratch import materialize, scratch_path, scratch_scope
 _LANES = 32
 # The most rows, of 64 bits each, in the broadcast filter of suspect texts.
 _FILTER_BLOCKS = 1 << 21
+# The words of 64 bits in a parity map.
+_PARITY_WORDS = 8
 _SET_TYPE = "size long, shingles array<long>"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -125,8 +127,12 @@ def _order_by_rarity(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's ``shared`` shingles from rare to common, its ``prefix``, its ``group`` and its ``rank``.
 
     A set's own shingles come first in that order but can match nothing, so only their number is kept. The
-    lowest rank goes to the most central text: the one whose rarest shingle is the most common.
+    lowest rank goes to the most central text: the one whose rarest shingle is the most common. In its ``sketch``
+    every shared shingle flips one bit of a parity map.
     """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("shingle", F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS))
+    parity = F.array(*(F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS))).alias("parity")
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     frequencies = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
     spare = _spare(F.col("size"), threshold)
@@ -134,7 +140,7 @@ def _order_by_rarity(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         postings.join(frequencies, "shingle")
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ordered"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ordered"), parity)
         .withColumn("n_own", F.col("size") - F.size("ordered"))
         .where(F.col("n_own") <= spare)
         .select(
@@ -144,6 +150,7 @@ def _order_by_rarity(sets: DataFrame, threshold: Fraction) -> DataFrame:
             F.col("ordered.shingle").alias("shared"),
             F.slice("ordered.shingle", 1, (spare + 1 - F.col("n_own")).cast("int")).alias("prefix"),
             F.struct((-rarest).alias("rarity"), "n_own", "node").alias("rank"),
+            F.struct("size", "n_own", "parity").alias("sketch"),
         )
         .withColumn("group", F.unhex(F.md5(F.to_json(F.struct("size", "prefix")))))
     )
@@ -165,6 +172,14 @@ def _prefix_index(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _may_link(threshold: Fraction) -> Column:
+    """An exact bound: two sets differ in their own shingles, and in as many more as their parity maps do in bits."""
+    one, other = F.col("sketch_a"), F.col("sketch_b")
+    flipped = (F.bit_count(one["parity"][n].bitwiseXOR(other["parity"][n])) for n in range(_PARITY_WORDS))
+    differing = sum(flipped, one["n_own"] + other["n_own"]) * (threshold.denominator + threshold.numerator)
+    return differing <= (one["size"] + other["size"]) * (threshold.denominator - threshold.numerator)
+
+
 def _verified(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Those pairs of nodes ``(a, b)`` whose sets are similar enough, with ``similarity`` and the ``rank`` of ``b``."""
     one = members.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("shared").alias("shared_a"))
@@ -194,7 +209,7 @@ def _star_candidates(index: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_candidates(index: DataFrame, stars: DataFrame) -> DataFrame:
+def _remaining_candidates(index: DataFrame, stars: DataFrame, threshold: Fraction) -> DataFrame:
     """All pairs of texts in different stars whose groups share a prefix shingle within each other's reach.
 
     Pairs inside a shingle's largest star are never formed: one side is always taken from outside it. The
@@ -227,11 +242,12 @@ def _remaining_candidates(index: DataFrame, stars: DataFrame) -> DataFrame:
         .select(F.least("outsider", "cell").alias("one"), F.greatest("outsider", "cell").alias("other"))
         .distinct()
     )
-    return (
-        cell_pairs.join(stars.select(cell.alias("one"), F.col("node").alias("a")), "one")
-        .join(stars.select(cell.alias("other"), F.col("node").alias("b")), "other")
-        .select("a", "b")
+    ones, others = (
+        stars.select(cell.alias(side), F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}"))
+        for side, end in (("one", "a"), ("other", "b"))
     )
+    pairs = pair_up(pair_up(materialize(cell_pairs), ones, ["one"]), others, ["other"])
+    return pairs.where(_may_link(threshold)).select("a", "b")
 
 
 def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -242,10 +258,11 @@ def _link_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     spokes = materialize(_verified(_star_candidates(index, members), members, threshold).drop("similarity"))
     hubs = spokes.groupBy(F.col("a").alias("node")).agg(F.min("rank")["node"].alias("hub"))
     stars = materialize(
-        members.join(hubs, "node", "left").select("node", "group", F.coalesce("hub", "node").alias("star"))
+        members.join(hubs, "node", "left").select("node", "group", "sketch", F.coalesce("hub", "node").alias("star"))
     )
 
-    links = spokes.unionByName(_verified(_remaining_candidates(index, stars), members, threshold).drop("similarity"))
+    remaining = _verified(_remaining_candidates(index, stars, threshold), members, threshold)
+    links = spokes.unionByName(remaining.drop("similarity"))
     between_stars = (
         links.join(stars.select(F.col("node").alias("a"), F.col("star").alias("one")), "a")
         .join(stars.select(F.col("node").alias("b"), F.col("star").alias("other")), "b")
@@ -337,8 +354,8 @@ def similar_texts(docs: DataFrame, shingle_words: int = 5, similarity: float = 0
     with scratch_scope(spark), _short_lived_shuffles(spark):
         scanned, sets = _scan(docs, shingle_words, threshold)
         members = materialize(_order_by_rarity(sets, threshold))
-        groups = members.select("node", "group", F.col("group").alias("star"))
-        across = _remaining_candidates(materialize(_prefix_index(members, threshold)), groups)
+        groups = members.select("node", "group", "sketch", F.col("group").alias("star"))
+        across = _remaining_candidates(materialize(_prefix_index(members, threshold)), groups, threshold)
         within = pair_up(*(groups.select("group", F.col("node").alias(end)) for end in "ab"), ["group"])
         links = (
             _verified(across.unionByName(within.where(F.col("a") < F.col("b")).drop("group")), members, threshold)

@@ -120,6 +120,18 @@ def test_a_crowd_of_near_copies_needs_a_linear_number_of_comparisons(spark, as_i
     assert bag(found.select("doc_id", "n_shingles", "component_id").collect()) == bag(expected)
 
 
+def test_pages_of_one_template_are_told_apart_without_comparing_their_shingles(spark, monkeypatch):
+    rng = random.Random(2)
+    template = list(enumerate(prose(rng, 200).split()))
+    pages = ([word if at % 10 else f"slot{at}-{rng.randrange(4)}" for at, word in template] for _ in range(300))
+    rows = list(enumerate(map(" ".join, pages)))
+    rows += [(1000 + number, text + " more") for number, text in rows[:10]]
+    compared, verify = [], duplicates._verified
+    monkeypatch.setattr(duplicates, "_verified", lambda *given: compared.append(given[0].count()) or verify(*given))
+    found = near_duplicate_components(documents(spark, rows), 4, 0.85).select("doc_id", "n_shingles", "component_id")
+    assert bag(found.collect()) == bag(all_pairs_components(rows, 4, 0.85)) and compared[-1] < len(rows)
+
+
 def test_settings_outside_their_range_are_refused(no_documents):
     with pytest.raises(ValueError):
         near_duplicate_components(no_documents, similarity=0)
