@@ -82,7 +82,7 @@ def test_tied_pairs_are_all_best_and_unknown_pairs_count_nothing(spark):
     def row(a_ids, b_ids):
         return 1, 4, *(np.array(ids, "<u4").tobytes() for ids in (a_ids, b_ids)), *[b"\1" * len(a_ids)] * 2
 
-    names = ["doc_id", *alignment.ALIGNED.names]
+    names = alignment.ALIGNED.names
     counts = alignment.count_links(spark.createDataFrame([row([1, 1, 2, 2, 3], [9] * 5)], names))
     assert sorted(counts.collect()) == [(1, 9, 2, True), (2, 9, 2, True), (3, 9, 1, False)]
     other = alignment.summarise_alignment(spark.createDataFrame([row([2, 3], [9, 9]), row([4], [9])], names), counts)

@@ -85,8 +85,8 @@ def test_a_name_discloses_an_address_from_anywhere_in_their_documents(spark):
         205: "x4111111111111111",
         206: "x4111111111111111 office",
     }
-    docs = documents(spark, [*((number, body) for number in range(200)), *letters.items()])
-    masked = {row.doc_id: row.text for row in mask_personal_data(docs).collect() if row.text != body}
+    docs = documents(spark, [*((number, f"{body}{number}") for number in range(200)), *letters.items()])
+    masked = {row.doc_id: row.text for row in mask_personal_data(docs).collect() if row.text != f"{body}{row.doc_id}"}
     assert masked == {
         200: f"[REDACTED] {body} [EMAIL]",
         201: f"[REDACTED] {body} [EMAIL] office",
@@ -114,7 +114,7 @@ def test_an_entity_of_one_document_loses_its_names_but_not_its_ordinary_rare_wor
 
 def test_a_single_meeting_weighs_more_if_the_word_keeps_to_that_kind_of_entity(spark):
     texts = ["zyxwell a@example.com", "zyxwell b@example.com", "posthaste c@example.com", "posthaste 10.0.0.1"]
-    docs = documents(spark, list(enumerate([*texts, *["office"] * 200])))
+    docs = documents(spark, list(enumerate([*texts, *(f"office {number}" for number in range(200))])))
     masked = dict(sanitise(docs, disclosure=0.7).select("row.doc_id", "row.text").collect())
     assert [masked[n] for n in range(4)] == [*["[REDACTED] [EMAIL]"] * 2, "posthaste [EMAIL]", "posthaste [IP]"]
 
