@@ -293,3 +293,9 @@ def replay_review_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     events = named.join(store.read("downtime_events").select("event_id", "chargeable", "issue_status"), "event_id")
     final = with_child_names(events, store.read)
     return final.select(*events.columns, "fail_codes", "root_codes", F.col("removed_numbers").alias("removals"))
+
+
+def upload_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which upload inserts, updates or deletes which record, when they are applied in turn. The store is left alone."""
+    edits = NetEdits(spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet"))
+    return changes_by_upload(edits, Sync(edits, trial_store(spark, data_dir).read, version=1))

@@ -10,7 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundtime.functions.numbers import non_negative, total
+from groundtime.functions.timing import month_start
 from groundtime.operators.changes import children_of, replace_by_key, without_keys
+from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first, number_rows
 from groundtime.operators.shaping import conform
 from groundtime.review.fold import fold_patches
@@ -88,9 +91,36 @@ def events_as_of(store: Store, moment: datetime) -> DataFrame:
     )
 
 
+def restatements(history: DataFrame, events: DataFrame) -> DataFrame:
+    """How far each month's uploads moved the chargeable figures of each airline and reference month.
+
+    Events are counted each time they are ``charged`` or ``released``, and ``hours_moved`` is the net change in
+    chargeable hours, to which unknown and negative durations add nothing.
+    """
+    flips = history.where(F.array_contains("changed_fields", "chargeable")).drop("reference_month")
+    is_charged, hours = F.col("chargeable"), non_negative(F.col("downtime_hours"))
+    return (
+        lookup(flips, events.select("event_id", "airline", "reference_month", "downtime_hours"), ["event_id"], "inner")
+        .groupBy("airline", "reference_month", month_start(F.col("valid_from")).alias("edited_in"))
+        .agg(
+            F.count_if(is_charged).alias("charged"),
+            F.count_if(~is_charged).alias("released"),
+            total(F.when(is_charged, hours).otherwise(-hours)).alias("hours_moved"),
+        )
+    )
+
+
 def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each stored event under the uploads, with the time that it held."""
     uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
     store = trial_store(spark, data_dir)
     record_uploads(store, uploads)
     return store.read("event_history").drop("reference_month")
+
+
+def chargeable_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a month's chargeable downtime differs from what was first reported: the edits to it, by when they came."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    record_uploads(store, uploads)
+    return restatements(store.read("event_history"), store.read("downtime_events"))

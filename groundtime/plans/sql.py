@@ -85,6 +85,14 @@ EVENT_HISTORY = with_steps(
     WINDOW in_turn AS (PARTITION BY event_id ORDER BY uploaded_at NULLS FIRST, source_file NULLS FIRST)""",
 )
 
+CHARGEABLE_RESTATEMENTS = with_steps(
+    STEPS,
+    """SELECT airline, reference_month, date_trunc('month', uploaded_at)::DATE AS edited_in,
+        count(*) FILTER (s.chargeable) AS charged, count(*) FILTER (NOT s.chargeable) AS released,
+        coalesce(sum(if(s.chargeable, 1, -1) * downtime_hours) FILTER (downtime_hours >= 0), 0) AS hours_moved
+    FROM event_steps s JOIN downtime_events USING (event_id) WHERE 'chargeable' IN changed_fields GROUP BY ALL""",
+)
+
 INGEST_EVENTS = with_steps(STEPS, "SELECT * FROM ingested_rows")
 
 REJECT_LEDGER = with_steps(STEPS, "SELECT * FROM ledger_rows")

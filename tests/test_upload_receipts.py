@@ -7,14 +7,10 @@ from datetime import datetime
 
 import pytest
 
-from groundtime.plans.apply import apply_workbooks
-from groundtime.review.fold import changes_by_upload
-from groundtime.review.replay import NetEdits
-from groundtime.review.sync import Sync
+from groundtime.plans.apply import apply_workbooks, upload_change_log
 from groundtime.review.uploads import list_workbooks
 from groundtime.schemas import SHEET_COLUMNS
-from groundtime.sources.store import Draft, Store, trial_store
-from groundtime.sources.tables import tables_in
+from groundtime.sources.store import Draft, Store
 from tests.builders import event, put_file, text_workbook, upload, write_tables
 from tests.compare import rows_of
 from tests.one_by_one import apply_in_turn
@@ -60,10 +56,8 @@ def busy_dir(tmp_path):
 
 @pytest.mark.parametrize("tables", ["busy_dir", "odd_dir"])
 def test_the_changes_of_each_upload_equal_those_of_a_plain_loop(request, spark, as_if_large, tables):
-    data_dir = request.getfixturevalue(tables)
-    edits = NetEdits(tables_in(spark, data_dir)("review_rows"))
-    sync, found = Sync(edits, trial_store(spark, data_dir).read, 1), Counter()
-    for name, _, *change, records in changes_by_upload(edits, sync).collect():
+    data_dir, found = request.getfixturevalue(tables), Counter()
+    for name, _, *change, records in upload_change_log(spark, data_dir).collect():
         found[name, *change] += records
     expected = apply_in_turn(data_dir)
     assert found == {(name, *change): n for name, done in expected.items() for change, n in done.changes.items()} != {}
