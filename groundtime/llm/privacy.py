@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.numbers import total
 from groundtime.llm.texts import slices, text_udf
+from groundtime.operators.bloom import may_share_key
 from groundtime.operators.joins import flag_members, lookup, pair_up
 from groundtime.runtime.scratch import materialize
 
@@ -181,14 +182,12 @@ def _digest(text: Column | str) -> Column:
 
 
 def _frequencies(docs: DataFrame) -> tuple[int, DataFrame]:
-    """The number of distinct texts, and for each ``term`` the number ``n_term`` of them that hold it."""
+    """The number of distinct texts, and partial counts ``n`` of those that hold each ``term``."""
     repeated = materialize(docs.groupBy(_digest("text")).agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
     frequencies = (
         docs.select(_digest("text"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
         .join(repeated, "digest", "left")
         .mapInArrow(_count_terms, "term string, n double")
-        .groupBy("term")
-        .agg(F.rint(F.sum("n")).alias("n_term"))
     )
     return docs.count() - repeated.agg(total(F.col("copies") - 1)).first()[0], frequencies
 
@@ -209,12 +208,13 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 def _disclosing_terms(docs: DataFrame, texts: DataFrame, disclosure: float) -> DataFrame:
     """For each ``digest`` of the distinct ``texts`` with identifiers, its ``terms`` that disclose one of them."""
-    n_texts, frequencies = _frequencies(docs)
+    n_texts, partial_counts = _frequencies(docs)
     mentioned = _mentions(texts)
 
     def discloses(meetings: Column | int, n_entity: str) -> Column:
         information = F.log(n_texts / F.col(n_entity))
-        mutual_information = information + F.log((meetings - 1 + F.col("first_meeting")) / F.col("n_term"))
+        discounted = meetings - 1 + F.col("back_off") / F.col("n_term")
+        mutual_information = information + F.log(discounted / F.col("n_term"))
         return (mutual_information > 0) & (mutual_information >= disclosure * information)
 
     # Only terms that could disclose their text's commonest entity, were they to meet it every time, are followed.
@@ -223,19 +223,28 @@ def _disclosing_terms(docs: DataFrame, texts: DataFrame, disclosure: float) -> D
     described = texts.select("number", terms_in("text", "spans").alias("terms")).join(kinds, "number")
     uses = materialize(described).select(*kinds.columns, F.inline("terms"))
     with_kind = uses.groupBy("term", "kind").agg(
-        (F.count("*") - 1 + F.max("likeness")).alias("back_off"), F.max("most").alias("most")
+        F.count("*").alias("n_kind"),
+        (F.count("*") - 1 + F.max("likeness")).alias("back_off"),
+        *(F.max(name).alias(name) for name in ("number", "fewest", "most")),
     )
-    rare = lookup(with_kind, frequencies, ["term"], "inner")
-    rare = rare.withColumn("first_meeting", F.col("back_off") / F.col("n_term")).where(discloses(F.col("most"), "most"))
-    candidates = materialize(lookup(uses, materialize(rare.drop("most", "back_off")), ["term", "kind"], "inner"))
+    # A term is in at least as many texts as it was seen in here, which rules most out before the corpus is counted.
+    could_disclose = discloses(F.least("most", "n_kind"), "most")
+    hopeful = materialize(with_kind.withColumn("n_term", F.col("n_kind")).where(could_disclose).drop("n_term"))
+    counted = partial_counts.where(may_share_key(hopeful, ["term"])).groupBy("term")
+    rare = materialize(hopeful.join(counted.agg(F.rint(F.sum("n")).alias("n_term")), "term").where(could_disclose))
+
+    # A term that was seen once knows its text already.
+    several = materialize(rare.where(F.col("n_kind") > 1).select("term", "kind", "n_term", "back_off"))
+    placed = lookup(uses.select("term", "kind", "number", "fewest"), several, ["term", "kind"], "inner")
+    candidates = materialize(placed).unionByName(rare.where(F.col("n_kind") == 1).select(placed.columns))
 
     # If one meeting is enough, it is so for the text's rarest entity, and no pairs are needed.
     at_once = discloses(1, "fewest").eqNullSafe(True)
     # Of two meetings, one is outside the entity's longest text. So a directory is looked up but never paired.
     elsewhere = mentioned.where(F.col("number") != F.col("longest"))
-    pairs = pair_up(candidates.drop("fewest", "most", "likeness"), elsewhere, ["number", "kind"])
+    pairs = pair_up(candidates.drop("fewest"), elsewhere, ["number", "kind"])
     pairs = materialize(pairs.where(discloses(F.col("n_entity"), "n_entity")))
-    met = pairs.groupBy("entity", "n_entity", "longest", "kind", "term", "n_term", "first_meeting").count()
+    met = pairs.groupBy("entity", "n_entity", "longest", "kind", "term", "n_term", "back_off").count()
     met = flag_members(met, candidates.withColumnRenamed("number", "longest"), ["longest", "kind", "term"], "again")
     disclosing = materialize(met.where(discloses(F.col("count") + F.col("again").cast("long"), "n_entity")))
     places = (
