@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.numbers import total
 from groundtime.llm.texts import slices, text_udf
-from groundtime.operators.bloom import may_share_key
 from groundtime.operators.joins import flag_members, lookup, pair_up
 from groundtime.runtime.scratch import materialize
 
@@ -51,6 +50,8 @@ _WORD = re.compile(r"\w+")
 _SENTENCE_BREAK = re.compile(r"[!?|\n]|(?<!\b[A-Z])(?<!\b(?:Mr|Ms|Mx|Dr))(?<!\bMrs)(?<!\bProf)\.")
 _STEM_LETTERS = 3
 _MOST_PENDING_TERMS = 300_000
+# The most rows, of 64 bits each, in a broadcast filter of terms.
+_FILTER_BLOCKS = 1 << 20
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _SPANS_TYPE = "array<struct<kind string, start long, end long>>"
@@ -206,6 +207,14 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return materialize(lookup(mentions, entities, ["kind", "value"], "inner").drop("value", "size").distinct())
 
 
+def _maybe_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a ``wanted`` term, and some others: a Bloom filter of bounded size, applied before a shuffle."""
+    block = F.pmod(F.xxhash64("term"), F.lit(_FILTER_BLOCKS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("term"), F.lit(64)))
+    bloom = wanted.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bloom), (block == F.col("block")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def _disclosing_terms(docs: DataFrame, texts: DataFrame, disclosure: float) -> DataFrame:
     """For each ``digest`` of the distinct ``texts`` with identifiers, its ``terms`` that disclose one of them."""
     n_texts, partial_counts = _frequencies(docs)
@@ -220,8 +229,9 @@ def _disclosing_terms(docs: DataFrame, texts: DataFrame, disclosure: float) -> D
     # Only terms that could disclose their text's commonest entity, were they to meet it every time, are followed.
     terms_in = text_udf(docs.sparkSession, _document_terms, "array<struct<term string, likeness double>>")
     kinds = mentioned.groupBy("number", "kind").agg(F.min("n_entity").alias("fewest"), F.max("n_entity").alias("most"))
-    described = texts.select("number", terms_in("text", "spans").alias("terms")).join(kinds, "number")
-    uses = materialize(described).select(*kinds.columns, F.inline("terms"))
+    per_text = kinds.groupBy("number").agg(F.collect_list(F.struct("kind", "fewest", "most")).alias("kinds"))
+    described = texts.join(per_text, "number").select("number", "kinds", terms_in("text", "spans").alias("terms"))
+    uses = materialize(described).select("*", F.inline("kinds")).select(*kinds.columns, F.inline("terms"))
     with_kind = uses.groupBy("term", "kind").agg(
         F.count("*").alias("n_kind"),
         (F.count("*") - 1 + F.max("likeness")).alias("back_off"),
@@ -230,12 +240,13 @@ def _disclosing_terms(docs: DataFrame, texts: DataFrame, disclosure: float) -> D
     # A term is in at least as many texts as it was seen in here, which rules most out before the corpus is counted.
     could_disclose = discloses(F.least("most", "n_kind"), "most")
     hopeful = materialize(with_kind.withColumn("n_term", F.col("n_kind")).where(could_disclose).drop("n_term"))
-    counted = partial_counts.where(may_share_key(hopeful, ["term"])).groupBy("term")
+    counted = _maybe_among(partial_counts, hopeful).groupBy("term")
     rare = materialize(hopeful.join(counted.agg(F.rint(F.sum("n")).alias("n_term")), "term").where(could_disclose))
 
     # A term that was seen once knows its text already.
     several = materialize(rare.where(F.col("n_kind") > 1).select("term", "kind", "n_term", "back_off"))
-    placed = lookup(uses.select("term", "kind", "number", "fewest"), several, ["term", "kind"], "inner")
+    their_uses = _maybe_among(uses.select("term", "kind", "number", "fewest"), several)
+    placed = lookup(their_uses, several, ["term", "kind"], "inner")
     candidates = materialize(placed).unionByName(rare.where(F.col("n_kind") == 1).select(placed.columns))
 
     # If one meeting is enough, it is so for the text's rarest entity, and no pairs are needed.
