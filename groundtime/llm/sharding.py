@@ -1,39 +1,38 @@
 """Cut a corpus into shards of nearly equal bytes by histogram sort (Kale and Krishnan, 1993).
 
 Sampling can only estimate where to cut. Here the bytes below candidate boundaries are counted exactly, on
-a narrow table of keys and sizes, and the candidates are refined until every cut is close enough. The
-documents themselves then move once. Only built-in functions are used.
+a narrow table of keys and sizes, and the candidates are refined until every cut is close enough. Only these
+cuts between shards reach the driver. Inside a shard, a histogram of key prefixes that stays in tables gives
+*runs* of consecutive slots, which tasks can sort independently. The documents themselves then move once.
+Only built-in functions are used.
 """
 
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from groundtime.runtime.scratch import materialize, scratch_scope
+from groundtime.runtime.scratch import materialize, scratch_path, scratch_scope
 
 # What a document's id adds to its size.
 ID_BYTES = 8
 
 # Each pass narrows the key range around an unsettled cut by this factor.
 _PROBES_PER_CUT = 16
-# How far a cut between two files of one shard may be off, as a share of a file.
-_FILE_TOLERANCE = 0.25
-# Sort keys are 32 hexadecimal digits, so this boundary lies above all of them.
+# Runs are dealt to files by a hash, so a file needs several to come out near its intended size.
+_RUNS_PER_FILE = 4
+# Sort keys are hexadecimal, so this boundary lies above all of them.
 _ABOVE_ALL = "G"
-
-
-@dataclass(frozen=True)
-class Splitter:
-    """The lowest sort key of a range, and the exact number of rows below it."""
-
-    key: str
-    rows_below: int
+_KEY_DIGITS = 32
+# As many hexadecimal digits as a double holds exactly.
+_EXACT_DIGITS = 13
+# A run holds the keys of a shard that begin with a prefix.
+_RUN = ["shard", "prefix"]
 
 
 def _sort_key(key: Column, tie_breaker: Column) -> Column:
@@ -54,30 +53,32 @@ def _range_number(sort_key: Column, boundaries: Sequence[str]) -> Column:
     )
 
 
-def find_splitters(sizes: DataFrame, targets: Sequence[tuple[float, float]]) -> list[Splitter]:
-    """For each ``(bytes, slack)``, a boundary with that many bytes of ``sizes`` below it, give or take the slack.
+def _histogram(sizes: DataFrame, *cell: Column | str) -> DataFrame:
+    return sizes.groupBy(*cell).agg(
+        F.min("sort_key").alias("low"),
+        F.max("sort_key").alias("high"),
+        F.count("*").alias("rows"),
+        F.sum("size").alias("bytes"),
+    )
+
+
+def find_splitters(sizes: DataFrame, targets: Sequence[float], slack: float) -> list[str]:
+    """For each target, a sort key with that many bytes of ``sizes`` below it, give or take the ``slack``.
 
     Where a single key straddles the target, the boundary is its nearer edge. A pass collects at most
     ``_PROBES_PER_CUT + 2`` rows per target, however large the table is.
     """
     probes: list[str] = []
     while True:
-        histogram = sizes.groupBy(_range_number(F.col("sort_key"), probes).alias("cell")).agg(
-            F.min("sort_key").alias("low"),
-            F.max("sort_key").alias("high"),
-            F.count("*").alias("rows"),
-            F.sum("size").alias("bytes"),
-        )
-        cells = sorted(histogram.collect())
+        cells = sorted(_histogram(sizes, _range_number(F.col("sort_key"), probes).alias("cell")).collect())
         edges = [*(cell.low for cell in cells), _ABOVE_ALL]
         bytes_below = [0, *accumulate(cell.bytes for cell in cells)]
-        rows_below = [0, *accumulate(cell.rows for cell in cells)]
 
         splitters, unsettled, next_probes = [], Counter(), set()
-        for target, slack in targets:
+        for target in targets:
             at = bisect_right(bytes_below, target) - 1
             nearest = at if target - bytes_below[at] <= bytes_below[at + 1] - target else at + 1
-            splitters.append(Splitter(edges[nearest], rows_below[nearest]))
+            splitters.append(edges[nearest])
             next_probes.update(edges[at : at + 2])
             if abs(bytes_below[nearest] - target) > slack and cells[at].low != cells[at].high:
                 unsettled[at] += 1
@@ -90,6 +91,46 @@ def find_splitters(sizes: DataFrame, targets: Sequence[tuple[float, float]]) ->
         probes = sorted(next_probes)
 
 
+def _finer_digits(run_bytes: float) -> Column:
+    """The prefix length that cuts a histogram cell into parts of at most half a run, if its keys lie evenly."""
+    lengths = F.sequence(F.lit(1), F.lit(_KEY_DIGITS))
+    shared = F.size(F.filter(lengths, lambda length: F.left("low", length) == F.left("high", length)))
+    low, high = (
+        F.conv(F.rpad(F.substring(edge, shared + 1, _EXACT_DIGITS), _EXACT_DIGITS, "0"), 16, 10).cast("double")
+        for edge in ("low", "high")
+    )
+    width = (high - low) * run_bytes / (2 * F.col("bytes"))
+    return (shared + _EXACT_DIGITS - F.floor(F.log(16.0, width))).cast("int")
+
+
+def _lengthen_prefixes(rows: DataFrame, crowded: DataFrame, how: str = "left") -> DataFrame:
+    """Move the rows of each ``crowded`` run to the finer run that its ``digits`` name."""
+    longer = F.coalesce(F.left("sort_key", "digits"), "prefix")
+    return rows.join(crowded, _RUN, how).withColumn("prefix", longer).drop("digits")
+
+
+def _find_runs(sizes: DataFrame, run_bytes: float, folder: str) -> tuple[list[DataFrame], DataFrame]:
+    """Divide shards until each run has at most ``run_bytes`` or a single key, without collecting anything.
+
+    Gives the crowded runs of each pass and the ``first_slot`` of each final run, as tables in ``folder``. Evenly
+    spread keys settle in one pass, so the crowded runs are the shards themselves and those around hot keys.
+    """
+    passes, settled = [], []
+    is_crowded = (F.col("bytes") > run_bytes) & (F.col("low") != F.col("high"))
+    while True:
+        cells = materialize(_histogram(sizes, *_RUN))
+        settled.append(cells.where(~is_crowded))
+        crowded = cells.where(is_crowded).select(*_RUN, _finer_digits(run_bytes).alias("digits"))
+        if crowded.isEmpty():
+            break
+        passes.append(materialize(crowded.hint("rebalance"), f"{folder}/crowded-{len(passes)}"))
+        sizes = _lengthen_prefixes(sizes, passes[-1], "inner")
+
+    first_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("low")) - F.col("rows")
+    runs = reduce(DataFrame.unionByName, settled).select(*_RUN, first_slot.alias("first_slot"))
+    return passes, materialize(runs, f"{folder}/runs")
+
+
 def shard_documents(
     docs: DataFrame, shards: int, key: Column | None = None, tolerance: float = 0.002, file_bytes: int = 256 << 20
 ) -> DataFrame:
@@ -99,7 +140,8 @@ def shard_documents(
     shard's size from its ideal place, or within half of the document that straddles it. Shards and slots
     follow the whole-number ``key``; by default it is a hash of the id, which shuffles the corpus. Equal keys
     are ordered by a hash of id and text and may be cut apart, so a hot key does not unbalance anything. A
-    shard is sorted in ranges of about ``file_bytes``, each by its own task.
+    shard is sorted by tasks of about ``file_bytes``, each of which takes several runs of consecutive slots.
+    What is collected depends on the number of shards alone.
 
     A null text weighs as an empty one, and null keys come first. Repeated rows get consecutive slots of one
     shard. With very few or very long documents some shards stay empty, and an empty table gives no rows.
@@ -114,23 +156,26 @@ def shard_documents(
         F.struct("*").alias("document"),
     )
 
+    run_folder = scratch_path(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         sizes = materialize(keyed.select("sort_key", "size"))
         total = sizes.agg(F.sum("size")).first()[0] or 0
-        files_per_shard = max(ceil(total / shards / file_bytes), 1)
-        files = shards * files_per_shard if total else 1
-        shard_slack, file_slack = tolerance * total / shards, _FILE_TOLERANCE * total / files
-        targets = [(total * n / files, file_slack if n % files_per_shard else shard_slack) for n in range(1, files)]
-        splitters = find_splitters(sizes, targets)
-
-    rows_below = [0, *(splitter.rows_below for splitter in splitters)]
-    first_slots = ",".join(str(rows - rows_below[n - n % files_per_shard]) for n, rows in enumerate(rows_below))
-    first_slot = F.split(F.lit(first_slots), ",").cast("array<long>")[F.col("file")]
+        targets = [total * n / shards for n in range(1, shards)] if total else []
+        splitters = find_splitters(sizes, targets, tolerance * total / shards)
+        whole_shard = {"shard": _range_number(F.col("sort_key"), splitters), "prefix": F.lit("")}
+        passes, runs = _find_runs(sizes.withColumns(whole_shard), file_bytes / _RUNS_PER_FILE, run_folder)
+
+    files_per_shard = max(ceil(total / shards / file_bytes), 1)
+    file = F.col("shard") * files_per_shard + F.pmod(F.hash("prefix"), F.lit(files_per_shard))
+    # A run's own row has no key, so it travels with the documents and arrives just ahead of them.
+    in_run = Window.partitionBy("file", "prefix").orderBy("sort_key").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        keyed.withColumn("file", _range_number(F.col("sort_key"), [splitter.key for splitter in splitters]))
-        .repartitionById(files, "file")
-        .withColumn("shard", F.floor(F.col("file") / files_per_shard).cast("int"))
-        .withColumn("slot", first_slot + F.row_number().over(Window.partitionBy("file").orderBy("sort_key")) - 1)
+        reduce(_lengthen_prefixes, passes, keyed.withColumns(whole_shard))
+        .unionByName(runs, allowMissingColumns=True)
+        .withColumn("file", file)
+        .repartitionById(shards * files_per_shard, "file")
+        .withColumn("slot", F.first("first_slot").over(in_run) + F.row_number().over(in_run) - 2)
+        .where(F.isnotnull("sort_key"))
     )
     document = F.col("document").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(document.alias("document")).select("document.*")
@@ -152,6 +197,6 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_shards(spark: SparkSession, data_dir: str, output: str, shards: int = 24) -> None:
-    """Write the documents in shuffled order to one folder per shard."""
+    """Write the documents in shuffled order to one folder per shard. Each file is in slot order."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     shard_documents(docs, shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(output)

@@ -1,6 +1,7 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,6 +36,43 @@ def test_shards_are_balanced_and_ordered_although_one_key_holds_half_the_rows(sp
     assert placed.select(F.spark_partition_id()).distinct().count() == 21
 
 
+@pytest.mark.parametrize("file_bytes", [4_000, 256 << 20])
+def test_places_equal_a_plain_sort_and_running_sum(spark, file_bytes, as_if_large):
+    rng = random.Random(1)
+    ids = {*range(-200, 200), *(rng.randrange(-(2**62), 2**62) for _ in range(400))}
+    rows = [(doc_id, "x" * rng.randrange(200)) for doc_id in sorted(ids)]
+    below = [0, *accumulate(weight(text) for _, text in rows)]
+    cuts = [min(range(len(below)), key=lambda at: abs(below[at] - below[-1] * n / 5)) for n in range(6)]
+    expected = [
+        (doc_id, shard, slot)
+        for shard, (start, stop) in enumerate(pairwise(cuts))
+        for slot, (doc_id, _) in enumerate(rows[start:stop])
+    ]
+    rng.shuffle(rows)
+    placed = shard_documents(documents(spark, rows), 5, F.col("doc_id"), tolerance=0, file_bytes=file_bytes)
+    assert sorted(placed.select("doc_id", "shard", "slot").collect()) == expected
+
+
+def test_collected_rows_do_not_grow_with_the_corpus_and_a_hot_key_is_spread(spark, monkeypatch):
+    frame_type, collected = type(spark.range(1)), []
+    collect = frame_type.collect
+
+    def counting(frame):
+        rows = collect(frame)
+        collected.append(len(rows))
+        return rows
+
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("x" * 92).alias("text"))
+    key = F.xxhash64(F.greatest("doc_id", F.lit(20_000)))
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_type, "collect", counting)
+        placed = shard_documents(docs, 3, key, file_bytes=50_000)
+    assert max(collected) <= 2 * 18
+    rows = placed.select("shard", "slot", F.spark_partition_id().alias("task")).collect()
+    assert sum(map(len, by_shard(rows).values())) == 60_000
+    assert max(Counter(row.task for row in rows).values()) * 100 < 3 * 50_000
+
+
 def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark, odd_rows):
     docs = documents(spark, odd_rows)
     placed = shard_documents(docs.withColumn("shard", F.lit("old")), 24)
