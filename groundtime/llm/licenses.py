@@ -1,104 +1,49 @@
-"""Find licence notices in a corpus with a trained paragraph classifier, using only built-in functions.
+"""Find licences in a corpus with a trained paragraph classifier, using only built-in functions.
 
-A multinomial logistic regression over word n-grams learns the licence families from damaged copies of known
-notices, and an ``unknown`` class from sentences that only sound like them. Held-out copies calibrate the odds
-of known against unknown. A prediction is *confirmed* if the paragraph also holds most n-grams of one of that
-family's notices.
+A multinomial logistic regression over word n-grams learns the licence families from the paragraphs of full licence
+texts and from standard notices, and an ``unknown`` class from denials, mentions and sentences that only sound like
+them. Texts that are held out whole calibrate the odds of known against unknown. A prediction is *confirmed* if the
+paragraph also holds most word pairs of one of that family's templates.
+
+Licences quote and borrow from each other, so a document's paragraphs are then weighed together: its licence is the
+family that explains most of the confirmed text.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from zlib import crc32
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from groundtime.runtime.scratch import materialize
-
-UNKNOWN = "unknown"
-
-# The usual names of the licences of each family.
-_NAMES = {
-    "MIT": ["the MIT License", "MIT"],
-    "Apache": ["the Apache License, Version 2.0", "the Apache License", "Apache-2.0"],
-    "BSD": ["the BSD License", "the BSD 3-Clause License", "BSD-2-Clause", "BSD-3-Clause"],
-    "GPL": ["the GNU General Public License, version 3", "the GNU General Public License", "the GNU GPL", "GPL"],
-    "LGPL": ["the GNU Lesser General Public License", "the GNU LGPL, version 3", "LGPL"],
-    "AGPL": ["the GNU Affero General Public License", "the GNU AGPL, version 3", "AGPL"],
-    "MPL": ["the Mozilla Public License, v. 2.0", "the Mozilla Public License", "MPL"],
-    "CC-BY": ["CC BY 4.0", "CC BY", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA", "the Creative Commons Attribution-ShareAlike License"],
-    "CC-BY-ND": ["CC BY-ND 4.0", "CC BY-ND", "a Creative Commons Attribution-NoDerivatives License"],
-    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC", "CC BY-NC-SA", "a Creative Commons Attribution-NonCommercial License"],
-    "public-domain": ["CC0 1.0 Universal", "CC0", "the Unlicense"],
-}
-# Ways of saying that a named licence applies, and that it does not.
-_GRANTS = [
-    "Licensed under {}.",
-    "Released under {}.",
-    "This work is licensed under {}.",
-    "Distributed under the terms of {}.",
-    "Available under {}.",
-    "SPDX-License-Identifier: {}",
-]
-_DENIALS = ["This work is not licensed under {}.", "Not released under {}."]
-# Standard sentences of the licences themselves.
-_SENTENCES = {
-    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache": ["you may not use this file except in compliance with the License"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "GPL": ["redistribute it and/or modify it under the terms of the GNU General Public License"],
-    "LGPL": ["redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
-    "AGPL": ["redistribute it and/or modify it under the terms of the GNU Affero General Public License"],
-    "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License"],
-    "public-domain": ["This is free and unencumbered software released into the public domain."],
-    "proprietary": [
-        "All rights reserved.",
-        "Copyright, all rights reserved.",
-        "All rights are reserved.",
-        "No part of this work may be reproduced without written permission.",
-        "Unauthorized copying of this file is strictly prohibited.",
-    ],
-}
-# Licences of no listed family, and sentences that use the same words for something else.
-_OTHER_NAMES = ["the Eclipse Public License, Version 2.0", "the Boost Software License", "a commercial license"]
-_LOOKALIKES = [
-    "They studied at MIT and work in the general area of public health.",
-    "The Apache server was updated to version 2.0 under heavy load.",
-    "A driving license is available to any person over 18.",
-    "The prisoner was released under the terms of the agreement.",
-    "All seats are reserved, and human rights are universal.",
-    "The gnu is a large antelope, and the general public may visit it free of charge.",
-    "Send a copy by CC to the House of Commons.",
-    "Version 3 of this software runs on BSD and in Mozilla browsers.",
-    "This work is creative, but the attribution of the source is not certain.",
-    "Copying a file to a public domain name is permitted with written permission.",
-]
-
+from groundtime.llm.license_catalogue import CATALOGUE, PROPRIETARY, RESERVATIONS, UNKNOWN, read_full_texts
+from groundtime.runtime.scratch import materialize, side_by_side
 
-def _catalogue() -> dict[str, list[str]]:
-    notices = {family: [grant.format(name) for grant in _GRANTS for name in names] for family, names in _NAMES.items()}
-    for family, sentences in _SENTENCES.items():
-        notices[family] = [*notices.get(family, []), *sentences]
-    denials = [denial.format(names[0]) for denial in _DENIALS for names in _NAMES.values()]
-    others = [grant.format(name) for grant in _GRANTS for name in _OTHER_NAMES]
-    return notices | {UNKNOWN: [*denials, *others, *_LOOKALIKES]}
-
-
-CATALOGUE = _catalogue()
-
-# An n-gram made only of these common words and digits is no feature.
+# An n-gram made only of these common words and single characters is no feature.
 _STOP_WORDS = [
-    *"0123456789",
-    *"a all and any are at be but by in is it may no not of on or the they this to was with you".split(),
+    *"0123456789abcdefghijklmnopqrstuvwxyz",
+    *"all an and any are as at be been but by for from had has have if in is it its may no not of on or".split(),
+    *"so that the their they this to was we were which will with you".split(),
 ]
-# Paragraphs end at a blank line, or at a line break after a sentence, so that wrapped notices stay whole.
-_PARAGRAPH_BREAK = r"(?<=[.!?])\r?\n\s*+|\n[ \t\r]*+\n\s*+"
-_COPIES = 12
+# Paragraphs end at a line without words, or at a line break after a sentence, so that wrapped notices stay whole.
+_PARAGRAPH_BREAK = r"(?<=[.!?])\r?\n\s*+|\n[ \t\r#*/]*+\n\s*+"
+# A notice is learned in more copies than a paragraph of a full text, which has words enough to lose some.
+_NOTICE_COPIES = 8
+_PARAGRAPH_COPIES = 2
 _DROPPED_PERCENT = 10
+# Full texts are redundant enough that one in so many of their word pairs serves, which keeps the model small.
+_PAIR_STRIDE = 4
+# A paragraph of a full text with fewer pairs in the model is a heading or an address, and is left out.
+_FEWEST_PAIRS = 6
+# Two paragraphs of full texts are the same clause from this Jaccard similarity on.
+_SAME_CLAUSE = 0.5
+_TEMPLATES_TYPE = "array<struct<features: array<int>, fits: array<string>>>"
 
 
 def _words(text: Column) -> Column:
@@ -122,157 +67,276 @@ def _log_sum_exp(logits: Column) -> Column:
     return top + F.log(F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top)))
 
 
+def _sql_list(grams: Iterable[str]) -> str:
+    """N-grams as SQL text, which is built faster than thousands of literals. They hold no quotes or backslashes."""
+    return ", ".join(f"'{gram}'" for gram in sorted({"", *grams}))
+
+
+def _lookup_table(spark: SparkSession, entries: Mapping, value_type: str, *names: str) -> DataFrame:
+    """A small mapping as a table of two columns, built without Python workers."""
+    mapping = F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
+    return spark.range(1, numPartitions=1).select(F.explode(mapping).alias(*names))
+
+
 @dataclass(frozen=True)
 class LicenseModel:
-    """A fitted classifier. Intercepts and weights have an entry for each family and a last one for ``unknown``."""
+    """A fitted classifier. Intercepts and weights have an entry for each family and a last one for ``unknown``.
+
+    A template has its word pairs as ``features``, by place in ``weights``, and the families that it ``fits``.
+    """
 
     families: list[str]
     intercepts: list[float]
     weights: dict[str, list[float]]
     slope: float
     shift: float
-    templates: dict[str, list[list[str]]]
+    templates: dict[str, list[dict[str, list]]]
 
 
-def train_license_model(spark: SparkSession, catalogue: Mapping[str, Sequence[str]] = CATALOGUE) -> LicenseModel:
-    """Fit the classifier to a catalogue of notices by family, with counter-examples under ``UNKNOWN``.
+def _known_paragraphs(
+    spark: SparkSession, catalogue: Mapping[str, Sequence[str]], full_texts: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Each notice and each paragraph of a full text, with its family and words.
 
-    Each text is copied with words dropped at random, some copies behind a copyright line, and each single word is an
-    example of ``unknown``. The damaged copies of a fifth of the texts are held out to calibrate on. The size of the
-    catalogue bounds the training rows and the model.
+    A fifth of the notices are ``held_out``, and so is the first full text of each family that has several.
     """
-    families = sorted(set(catalogue) - {UNKNOWN})
-    texts = (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(F.from_json(F.lit(json.dumps(catalogue)), "map<string, array<string>>")))
-        .select(F.col("key").alias("family"), F.explode("value").alias("text"))
+    notices = (
+        _lookup_table(spark, catalogue, "array<string>", "family", "texts")
+        .select("family", F.explode("texts").alias("text"), F.lit(True).alias("is_notice"))
+        .withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
+    )
+    paragraphs = (
+        _lookup_table(spark, full_texts, "array<string>", "family", "texts")
+        .select("family", F.size("texts").alias("versions"), F.posexplode("texts").alias("version", "text"))
+        .select(
+            "family",
+            F.explode(F.split("text", _PARAGRAPH_BREAK)).alias("text"),
+            F.lit(False).alias("is_notice"),
+            ((F.col("version") == 0) & (F.col("versions") > 1)).alias("held_out"),
+        )
+    )
+    return (
+        notices.unionByName(paragraphs)
         .withColumn("words", _words(F.col("text")))
+        .withColumn("grams", _grams(F.col("words")))
     )
-    intact = F.col("copy") < _COPIES // 3
+
+
+def _vocabulary(known: Iterable[Row]) -> list[str]:
+    """All n-grams of the notices, and the word pairs of the full texts that their checksum picks."""
+
+    def is_picked(gram: str) -> bool:
+        return " " in gram and crc32(gram.encode()) % _PAIR_STRIDE == 0
+
+    return sorted({gram for row in known for gram in row.grams if row.is_notice or is_picked(gram)})
+
+
+def _examples(known: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Copies of each known paragraph, half of them with words dropped, and each word of a notice as ``unknown``."""
+    intact = F.col("copy") % 2 == 0
     damaged = F.filter(
         "words", lambda _, place: intact | (F.pmod(F.xxhash64("text", "copy", place), F.lit(100)) >= _DROPPED_PERCENT)
     )
     # Notices of every family often follow a copyright line, which must not make them proprietary.
-    reserved = (F.col("copy") % 4 == 3) & (F.col("family") != UNKNOWN)
+    reserved = (F.col("copy") >= _NOTICE_COPIES - 2) & (F.col("family") != UNKNOWN)
     copyright_line = F.when(reserved, F.lit(["copyright", "all", "rights", "reserved"])).otherwise(F.array())
-    copies = texts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1)))).select(
-        "family",
-        F.concat(copyright_line, damaged).alias("words"),
-        (~intact & (F.pmod(F.xxhash64("text"), F.lit(5)) == 0)).alias("held_out"),
+    n_copies = F.when(F.col("is_notice"), _NOTICE_COPIES).otherwise(_PARAGRAPH_COPIES)
+    copies = known.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1))).select(
+        "family", F.concat(copyright_line, damaged).alias("words"), "held_out", (F.col("copy") == 0).alias("original")
     )
     single_words = (
-        texts.select(F.explode("words").alias("word"))
+        known.where("is_notice")
+        .select(F.explode("words").alias("word"))
         .distinct()
-        .select(F.lit(UNKNOWN).alias("family"), F.array("word").alias("words"), F.lit(False).alias("held_out"))
-    )
-    label = F.array_position(F.lit([*families, UNKNOWN]), F.col("family")) - 1
-    examples = materialize(
-        copies.unionByName(single_words)
-        .select(label.cast("double").alias("label"), _grams(F.col("words")).alias("grams"), "held_out")
-        .coalesce(1)
+        .select(F.lit(UNKNOWN), F.array("word"), F.lit(False), F.lit(False))
     )
+    label = (F.array_position(F.lit(labels), F.col("family")) - 1).cast("double")
+    grams = _grams(F.col("words"))
+    return copies.union(single_words).select(label.alias("label"), grams.alias("grams"), "held_out", "original")
 
-    vocabulary = sorted(row.gram for row in examples.select(F.explode("grams").alias("gram")).distinct().collect())
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True).transform(examples)
-    classifier = LogisticRegression(
-        family="multinomial", regParam=3e-4, standardization=False, tol=1e-4, maxIter=10_000
-    ).fit(vectors.where(~F.col("held_out")))
 
+def _fit(vectors: DataFrame) -> LogisticRegressionModel:
+    return LogisticRegression(family="multinomial", regParam=2e-4, standardization=False, tol=1e-4).fit(vectors)
+
+
+def _calibrate(vectors: DataFrame, n_families: int) -> tuple[float, float]:
+    """The slope and shift that turn the margin of known over unknown into log odds on texts that a fit never saw."""
     logits = F.col("logits")
     margins = (
-        classifier.transform(vectors.where(F.col("held_out")))
+        _fit(vectors.where(~F.col("held_out")))
+        .transform(vectors.where(F.col("held_out") & F.col("original")))
         .select("label", vector_to_array("rawPrediction").alias("logits"))
         .select(
-            (F.col("label") < len(families)).cast("double").alias("label"),
-            (_log_sum_exp(F.slice(logits, 1, len(families))) - logits[len(families)]).alias("margin"),
+            (F.col("label") < n_families).cast("double").alias("label"),
+            (_log_sum_exp(F.slice(logits, 1, n_families)) - logits[n_families]).alias("margin"),
         )
     )
-    calibration = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=10_000).fit(
-        VectorAssembler(inputCols=["margin"], outputCol="features").transform(margins)
-    )
     # A small catalogue may hold out only one of the two classes. Its margins then stay as they are.
-    slope, shift = float(calibration.coefficients[0]), calibration.intercept
-    if slope <= 0:
-        slope, shift = 1.0, 0.0
-
-    notices = texts.where(F.col("family") != UNKNOWN).groupBy("family").agg(F.collect_set(_grams(F.col("words"))))
-    weights = dict(zip(vocabulary, classifier.coefficientMatrix.toArray().T.round(4).tolist()))
+    counts = dict(margins.groupBy("label").count().collect())
+    if len(counts) < 2:
+        return 1.0, 0.0
+    # How many examples each class has says nothing about a corpus, so both weigh the same.
+    weight = F.when(F.col("label") == 0, counts[1.0] / counts[0.0]).otherwise(1.0)
+    calibration = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="weight").fit(
+        VectorAssembler(inputCols=["margin"], outputCol="features").transform(margins.withColumn("weight", weight))
+    )
+    slope = float(calibration.coefficients[0])
+    return (slope, calibration.intercept) if slope > 0 else (1.0, 0.0)
+
+
+def _templates(known: Iterable[Row], vocabulary: Sequence[str], families: list[str]) -> dict[str, list[dict]]:
+    """Each family's templates. A clause also fits the families that borrowed it, and a reservation fits them all."""
+    pairs = {gram: place for place, gram in enumerate(vocabulary) if " " in gram}
+    sets = {(row.family, frozenset(map(pairs.get, row.grams)) - {None}): row for row in known if row.family != UNKNOWN}
+    clauses = [key for key, row in sets.items() if not row.is_notice]
+    templates = defaultdict(list)
+    for (family, own), row in sets.items():
+        if row.is_notice:
+            fits = families if family == PROPRIETARY and row.text in RESERVATIONS else [family]
+        else:
+            needed = _SAME_CLAUSE / (1 + _SAME_CLAUSE)
+            fits = {other for other, clause in clauses if len(own & clause) >= needed * (len(own) + len(clause))}
+        if own:
+            templates[family].append({"features": sorted(own), "fits": sorted(fits)})
+    return dict(templates)
+
+
+def train_license_model(
+    spark: SparkSession,
+    catalogue: Mapping[str, Sequence[str]] = CATALOGUE,
+    full_texts: Mapping[str, Sequence[str]] | None = None,
+) -> LicenseModel:
+    """Fit the classifier to notices and full texts by family, with counter-examples under ``UNKNOWN``.
+
+    ``full_texts`` defaults to ``read_full_texts()``. One fit leaves whole texts out and is calibrated on them; the
+    model is a second fit, to everything. The two arguments bound the training rows and the model, whatever the corpus.
+    """
+    full_texts = read_full_texts() if full_texts is None else full_texts
+    families = sorted({*catalogue, *full_texts} - {UNKNOWN})
+    known = materialize(_known_paragraphs(spark, catalogue, full_texts))
+    vocabulary = _vocabulary(known.select("is_notice", "grams").collect())
+    pairs = _sql_list(gram for gram in vocabulary if " " in gram)
+    known = materialize(known.where(f"is_notice OR size(filter(grams, gram -> gram IN ({pairs}))) >= {_FEWEST_PAIRS}"))
+    paragraphs = sorted(known.select("family", "is_notice", "text", "grams").collect())
+
+    examples = materialize(_examples(known, [*families, UNKNOWN]).coalesce(1).sortWithinPartitions("label", "grams"))
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True).transform(examples)
+    classifier, calibration = side_by_side(spark, partial(_fit, vectors), partial(_calibrate, vectors, len(families)))
+    weights = dict(zip(vocabulary, classifier.coefficientMatrix.toArray().T.round(3).tolist()))
     intercepts = classifier.interceptVector.toArray().tolist()
-    return LicenseModel(families, intercepts, weights, slope, shift, dict(notices.collect()))
+    return LicenseModel(families, intercepts, weights, *calibration, _templates(paragraphs, vocabulary, families))
 
 
-def classify_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.8) -> DataFrame:
-    """The ``family`` of each paragraph with any feature of the model, and its calibrated ``probability``.
+def _score_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    """The ``features`` and ``logits`` of each distinct paragraph of a document that has any feature."""
+    entries = {gram: {"feature": place, "weights": own} for place, (gram, own) in enumerate(model.weights.items())}
+    weights = _lookup_table(docs.sparkSession, entries, "struct<feature: int, weights: array<double>>", "gram", "entry")
+    weights = materialize(weights.select("gram", "entry.*"))
 
-    The family is ``unknown`` unless one is likelier than that. ``similarity`` is the largest share of one of the
-    family's notices that the paragraph holds, and ``confirmed`` says that it reaches ``min_similarity``. A paragraph
-    without features is unknown as well, and gives no row. ``paragraph`` counts from 0.
-    """
-    one_row = docs.sparkSession.range(1, numPartitions=1)
-    weights = F.from_json(F.lit(json.dumps(model.weights)), "map<string, array<double>>")
-    weights = one_row.select(F.explode(weights).alias("gram", "weights"))
-    templates = F.from_json(F.lit(json.dumps(model.templates)), "map<string, array<array<string>>>")
-    templates = one_row.select(F.explode(templates).alias("family", "templates"))
-
-    # Each pair in the vocabulary has a word that is in it too, so the words tell whether there are any features.
-    cues = [gram for gram in model.weights if " " not in gram]
-    paragraphs = (
+    # Each feature has a word that is no stop word, so a paragraph without such a word needs no n-grams.
+    cues = _sql_list({word for gram in model.weights for word in gram.split()}.difference(_STOP_WORDS))
+    grams = (
         docs.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
-        .select("doc_id", "paragraph", _words(F.col("text")).alias("words"))
-        .where(F.exists("words", lambda word: word.isin(cues)))
-        .withColumn("grams", F.filter(_grams(F.col("words")), lambda gram: gram.isin(list(model.weights))))
+        .select("doc_id", "paragraph", F.xxhash64("text").alias("digest"), _words(F.col("text")).alias("words"))
+        .where(f"exists(words, word -> word IN ({cues}))")
+        .select("doc_id", "paragraph", "digest", F.explode_outer(_grams(F.col("words"))).alias("gram"))
     )
     # Repeated rows fall into one group, so each sum is taken as a mean times the number of features.
-    sums = (
-        F.round(F.avg(F.col("weights")[label]) * F.size("grams"), 4) + intercept
+    features = F.collect_set("feature")
+    logits = (
+        F.round(F.sum(F.col("weights")[label]) / F.count("*") * F.size(features), 4) + intercept
         for label, intercept in enumerate(model.intercepts)
     )
-    scored = (
-        paragraphs.select("doc_id", "paragraph", "grams", F.explode_outer("grams").alias("gram"))
-        .join(F.broadcast(weights), "gram")
-        .groupBy("doc_id", "paragraph", "grams")
-        .agg(F.array(*sums).alias("logits"))
+    return (
+        grams.join(F.broadcast(weights), "gram")
+        .groupBy("doc_id", "paragraph", "digest")
+        .agg(features.alias("features"), F.array(*logits).alias("logits"))
     )
 
+
+def classify_paragraphs(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.8) -> DataFrame:
+    """The ``family`` of each paragraph with any feature of the model, and its calibrated ``probability``.
+
+    The family is ``unknown`` unless one is likelier than that. ``similarity`` is the largest share of one of the
+    family's templates that the paragraph holds, and ``confirmed`` says that it reaches ``min_similarity``. Of the
+    templates that reach it, the one with the most ``matched`` features tells which families the paragraph ``fits``.
+    A paragraph without features is unknown as well, and gives no row. ``paragraph`` counts from 0.
+    """
+    templates = materialize(_lookup_table(docs.sparkSession, model.templates, _TEMPLATES_TYPE, "family", "templates"))
+
+    def compare(template: Column) -> Column:
+        matched, size = F.size(F.array_intersect(template["features"], "features")), F.size(template["features"])
+        return F.struct(matched.alias("matched"), size.alias("size"), template["fits"].alias("fits"))
+
+    def share(match: Column) -> Column:
+        return match["matched"] / match["size"]
+
     known = F.slice("logits", 1, len(model.families))
     margin = F.col("evidence") - F.col("logits")[len(model.families)]
     best = F.element_at(F.lit(model.families), F.array_position(known, F.array_max(known)).cast("int"))
-    shares = F.transform("templates", lambda own: F.try_divide(F.size(F.array_intersect(own, "grams")), F.size(own)))
     return (
-        scored.withColumn("evidence", _log_sum_exp(known))
+        _score_paragraphs(docs, model)
+        .withColumn("evidence", _log_sum_exp(known))
         .withColumn("p_unknown", 1 / (1 + F.exp(model.slope * margin + model.shift)))
         .withColumn("p_best", (1 - F.col("p_unknown")) * F.exp(F.array_max(known) - F.col("evidence")))
         .withColumn("family", F.when(F.col("p_best") > F.col("p_unknown"), best).otherwise(UNKNOWN))
         .join(F.broadcast(templates), "family", "left")
-        .withColumn("similarity", F.coalesce(F.array_max(shares), F.lit(0.0)))
+        .withColumn("matches", F.transform("templates", compare))
+        .withColumn("fullest", F.array_max(F.filter("matches", lambda match: share(match) >= min_similarity)))
         .select(
             "doc_id",
             "paragraph",
             "family",
             F.greatest("p_best", "p_unknown").alias("probability"),
-            "similarity",
-            (F.col("similarity") >= min_similarity).alias("confirmed"),
+            F.coalesce(F.array_max(F.transform("matches", share)), F.lit(0.0)).alias("similarity"),
+            F.isnotnull("fullest").alias("confirmed"),
+            "fullest.matched",
+            "fullest.fits",
         )
     )
 
 
+def _leading_family(confirmed: Column) -> Column:
+    """The family that fits the most matched features of the ``confirmed`` paragraphs; then the likeliest, the first."""
+
+    def rank(own: Column) -> Column:
+        fitting = F.filter(confirmed, lambda other: F.array_contains(other["fits"], own["family"]))
+        support = F.aggregate(fitting, F.lit(0).cast("long"), lambda total, other: total + other["matched"])
+        return F.struct(-support, own["likeliest"], own["family"].alias("family"))
+
+    return F.array_min(F.transform(confirmed, rank))["family"]
+
+
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.8) -> DataFrame:
-    """Each document's ``notices``, its confirmed ``families``, and as ``license`` the likeliest of them or ``unknown``.
+    """Each document's ``license`` or ``unknown``, its ``families``, and its predicted paragraphs as ``notices``.
 
-    Of equally likely notices the first wins. A null or empty text has none, and a long one is read whole. Rows that
-    share an id, null included, are one document, and repeated rows add nothing. An empty table gives no rows, and
-    other columns are ignored.
+    The licence is the confirmed family that explains most of the confirmed text. ``families`` adds those of the
+    paragraphs that it does not explain, so neither a borrowed clause nor a reservation of rights is a second licence.
+    With equal support the likeliest notice wins, and then the first. A null or empty text has none, and a long one is
+    read whole. Rows that share an id, null included, are one document, and repeated rows add nothing. An empty table
+    gives no rows, and other columns are ignored.
     """
     found = classify_paragraphs(docs, model, min_similarity).where(F.col("family") != UNKNOWN)
     notice = F.struct("paragraph", "family", "probability", "similarity", "confirmed")
-    likeliest = F.min(F.when(F.col("confirmed"), F.struct(-F.col("probability"), "paragraph", "family")))
+    # The model bounds the kinds of paragraphs, so weighing them costs the same for a document of any length.
+    kinds = found.groupBy("doc_id", "family", "fits").agg(
+        F.sum("matched").alias("matched"),
+        F.min(F.struct(-F.col("probability"), "paragraph")).alias("likeliest"),
+        F.collect_set(notice).alias("notices"),
+    )
+    confirmed = F.when(F.isnotnull("fits"), F.struct("family", "fits", "matched", "likeliest"))
+    leader = F.col("license")
+    standing = F.filter("confirmed", lambda kind: (kind["family"] == leader) | ~F.array_contains(kind["fits"], leader))
     return (
-        found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
+        kinds.unionByName(docs.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(
-            F.coalesce(likeliest["family"], F.lit(UNKNOWN)).alias("license"),
-            F.sort_array(F.collect_set(F.when(F.col("confirmed"), F.col("family")))).alias("families"),
-            F.sort_array(F.collect_set(F.when(F.isnotnull("family"), notice))).alias("notices"),
+        .agg(F.collect_list(confirmed).alias("confirmed"), F.flatten(F.collect_list("notices")).alias("notices"))
+        .withColumn("license", F.coalesce(_leading_family(F.col("confirmed")), F.lit(UNKNOWN)))
+        .select(
+            "doc_id",
+            "license",
+            F.sort_array(F.array_distinct(standing["family"])).alias("families"),
+            F.sort_array("notices").alias("notices"),
         )
     )
 

@@ -1,8 +1,13 @@
 import random
+import re
+from importlib import metadata
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
-from groundtime.llm.licenses import CATALOGUE, classify_paragraphs, scan_licenses, train_license_model
+from groundtime.llm.license_catalogue import read_full_texts
+from groundtime.llm.licenses import CATALOGUE, LicenseModel, classify_paragraphs, scan_licenses, train_license_model
 from tests.llm.corpus import documents, prose
 
 # Made-up notices in wordings that the model was not trained on.
@@ -16,6 +21,8 @@ UNSEEN = {
     "The server is available under the GNU Affero General Public License.": "AGPL",
     "Code released under the BSD 3-Clause License by the authors.": "BSD",
     "This add-on is licensed under the Mozilla Public License 2.0.": "MPL",
+    "Author: Acme\nLicence: MIT": "MIT",
+    "The game is licensed under GPLv3 or later.": "GPL",
     "Photo licensed under CC BY 2.0.": "CC-BY",
     "Text is available under the Creative Commons Attribution-ShareAlike License; more terms may apply.": "CC-BY-SA",
     "This chart is licensed under CC BY-NC 3.0.": "CC-BY-NC",
@@ -28,6 +35,7 @@ NO_KNOWN_LICENCE = [
     "The MIT campus is open to the general public.",
     "An Apache helicopter landed.",
     "This tool is not licensed under the MIT License.",
+    "This code is no longer licensed under the MIT License.",
     "Licensed under the Acme Community License.",
     "You need a license to fish here, and the best spots are reserved.",
 ]
@@ -73,3 +81,50 @@ def test_every_notice_of_the_sample_corpus_is_found_and_nothing_else(spark, mode
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     expected = {doc.doc_id: sorted(name for mark, name in marks.items() if mark in doc.text) for doc in docs.collect()}
     assert {row.doc_id: row.families for row in scan_licenses(docs, model).collect()} == expected
+
+
+def test_whole_licence_files_get_one_family(spark, model):
+    """The files of installed packages were never trained on; the full texts quote and borrow from each other."""
+    packages = {"pytest": "MIT", "pluggy": "MIT", "py4j": "BSD", "xxhash": "BSD", "hypothesis": "MPL"}
+    texts = [(family, text) for family, versions in read_full_texts().items() for text in versions]
+    for package, family in packages.items():
+        texts += [(family, file.read_text()) for file in metadata.files(package) if file.name.startswith("LICENSE")]
+    found = sorted(scan_licenses(documents(spark, list(enumerate(text for _, text in texts))), model).collect())
+    assert [(row.license, row.families) for row in found] == [(family, [family]) for family, _ in texts]
+
+
+def test_paragraphs_equal_a_plain_softmax_and_a_comparison_with_every_template(spark, model):
+    texts = [text for text in [*UNSEEN, *NO_KNOWN_LICENCE] if "\n" not in text]
+    found = sorted(classify_paragraphs(documents(spark, list(enumerate(texts)) * 2), model).collect())
+    vocabulary = list(model.weights)
+    for text, row in zip(texts, found, strict=True):
+        words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+        grams = {*words, *map(" ".join, pairwise(words))} & set(vocabulary)
+        odds = np.exp(np.sum([model.intercepts, *(model.weights[gram] for gram in grams)], axis=0))
+        p_unknown = 1 / (1 + np.exp(model.slope * np.log(odds[:-1].sum() / odds[-1]) + model.shift))
+        chances = dict(zip(model.families, (1 - p_unknown) * odds[:-1] / odds[:-1].sum()), unknown=p_unknown)
+        family = max(chances, key=chances.get)
+        templates = [template["features"] for template in model.templates.get(family, [])]
+        similarity = max((np.mean([vocabulary[place] in grams for place in own]) for own in templates), default=0)
+        assert row.family == family
+        assert (row.probability, row.similarity) == pytest.approx((chances[family], similarity))
+
+
+def test_of_two_notices_with_equal_support_and_odds_the_first_wins(spark):
+    weights = {"red ink": [9.0, 0.0, 0.0], "blue ink": [0.0, 9.0, 0.0]}
+    templates = {family: [{"features": [place], "fits": [family]}] for place, family in enumerate(["red", "blue"])}
+    even = LicenseModel(["red", "blue"], [0.0] * 3, weights, 1.0, 0.0, templates)
+    docs = documents(spark, [(1, "Red ink.\nBlue ink."), (2, "Blue ink.\nRed ink.")])
+    found = sorted(scan_licenses(docs, even).collect())
+    assert [(row.license, row.families) for row in found] == [("red", ["blue", "red"]), ("blue", ["blue", "red"])]
+
+
+def test_full_texts_take_their_family_from_the_file_name(tmp_path):
+    for name in ["CC-BY-4.0.txt", "CC-BY-SA-4.0.txt", "CC0-1.0", "EPL-1.0", "EPL-2.0"]:
+        (tmp_path / name).write_text(name)
+    assert read_full_texts(str(tmp_path)) == {
+        "CC-BY": ["CC-BY-4.0.txt"],
+        "CC-BY-SA": ["CC-BY-SA-4.0.txt"],
+        "public-domain": ["CC0-1.0"],
+        "EPL": ["EPL-1.0", "EPL-2.0"],
+    }
