@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.paths import reference_month
-from groundtime.plans import apply, correlate, export, history, match_workbooks
+from groundtime.plans import apply, correlate, export, history, match_workbooks, undo
 from groundtime.plans.close import close_month
 from groundtime.plans.ingest import Deliveries, Rules, ingest, register_aircraft
 from groundtime.plans.snapshot import compact, write_snapshot
@@ -190,6 +190,14 @@ def _inbox(spark: SparkSession, args: Namespace) -> int:
     return _show_receipts(apply.apply_workbooks(_store(spark, args), *list_workbooks(spark, args.folder)))
 
 
+def _undo(spark: SparkSession, args: Namespace) -> int:
+    """Take back one run of applied uploads, keeping what was edited since."""
+    job = undo.preview_undo if args.preview else undo.undo_run
+    outcomes = job(_store(spark, args), args.version, args.seed)
+    outcomes.groupBy("entity", "action", "status").count().orderBy("entity", "action", "status").show(50)
+    return 0 if outcomes.where(F.col("status").isin(undo.OVERTAKEN, undo.PARTLY_UNDONE)).isEmpty() else HAD_REJECTS
+
+
 def _fields(spark: SparkSession, args: Namespace) -> None:
     """Show which event fields an upload may write, or choose those that the store calculates."""
     store = _store(spark, args)
@@ -323,6 +331,11 @@ def _parser() -> ArgumentParser:
     manner.add_argument("--batches-of", type=int, metavar="N", help="only write the changes, as JSON batches")
 
     add(_inbox, _add_store).add_argument("folder", help="folder that analysts save their edited workbooks in")
+
+    command = add(_undo, _add_store)
+    command.add_argument("version", type=int, help="the version that the run made, as its receipts name it")
+    command.add_argument("--preview", action="store_true", help="only show what would be taken back")
+
     add(_fields, _add_store).add_argument("--calculated", nargs="*", metavar="FIELD", help="all of them from now on")
     add(_record, _add_store, _add_sheets)
     add(_as_of, _add_store, _add_output).add_argument("moment", type=datetime.fromisoformat, help="a time in UTC")

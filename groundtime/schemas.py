@@ -259,6 +259,16 @@ SCHEMAS: dict[str, StructType] = {
         rejected=FLAG,
         version=LONG,
     ),
+    "undo_outcomes": record(
+        entity=TEXT,
+        record_id=TEXT,
+        event_id=TEXT,
+        action=TEXT,
+        status=TEXT,
+        restored_fields=ArrayType(TEXT),
+        held_fields=ArrayType(TEXT),
+        undone_version=LONG,
+    ),
     "run_log": record(
         run_at=MOMENT,
         feed=TEXT,
