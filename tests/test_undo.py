@@ -79,7 +79,8 @@ def test_every_three_way_state_of_two_fields_equals_a_plain_merge(spark):
     def state(name, first):
         return f"struct(id DIV {3 ** (first + 1)} % 3 AS a, id DIV {3**first} % 3 AS b) AS {name}"
 
-    changes = spark.range(3**6).selectExpr("id AS record_id", state("old", 4), state("new", 2), state("now", 0))
+    columns = ["id AS record_id", state("old", 4), state("new", 2), state("now", 0), "false AS entered_again"]
+    changes = spark.range(3**6).selectExpr(*columns)
     statuses = {(1, 0): "undone", (1, 1): "partly_undone", (0, 1): "overtaken", (0, 0): "already_undone"}
     states = product(product(range(3), repeat=2), repeat=3)
     for row, versions in zip(sorted(_decide(changes, ["a", "b"]).collect()), states, strict=True):
