@@ -233,24 +233,24 @@ def _score_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
     weights = _lookup_table(docs.sparkSession, entries, "struct<feature: int, weights: array<double>>", "gram", "entry")
     weights = materialize(weights.select("gram", "entry.*"))
 
-    # Each feature has a word that is no stop word, so a paragraph without such a word needs no n-grams.
-    cues = _sql_list({word for gram in model.weights for word in gram.split()}.difference(_STOP_WORDS))
-    grams = (
+    # The join knows which n-grams are features, so no word is tested before it and the whole scan stays compiled.
+    paragraph = ["doc_id", "paragraph", "digest"]
+    neighbours = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    found = (
         docs.select("doc_id", F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
         .select("doc_id", "paragraph", F.xxhash64("text").alias("digest"), _words(F.col("text")).alias("words"))
-        .where(f"exists(words, word -> word IN ({cues}))")
-        .select("doc_id", "paragraph", "digest", F.explode_outer(_grams(F.col("words"))).alias("gram"))
-    )
-    # Repeated rows fall into one group, so each sum is taken as a mean times the number of features.
-    features = F.collect_set("feature")
-    logits = (
-        F.round(F.sum(F.col("weights")[label]) / F.count("*") * F.size(features), 4) + intercept
-        for label, intercept in enumerate(model.intercepts)
+        .select(*paragraph, F.inline_outer(neighbours).alias("word", "next"))
+        .select(*paragraph, F.explode_outer(F.array("word", F.concat("word", F.lit(" "), "next"))).alias("gram"))
+        .join(F.broadcast(weights), "gram")
+        .groupBy(paragraph)
+        .agg(F.collect_set("feature").alias("features"))
     )
+    logits = (F.round(F.sum(F.col("weights")[label]), 4) + bias for label, bias in enumerate(model.intercepts))
     return (
-        grams.join(F.broadcast(weights), "gram")
-        .groupBy("doc_id", "paragraph", "digest")
-        .agg(features.alias("features"), F.array(*logits).alias("logits"))
+        found.select(*paragraph, F.explode("features").alias("feature"))
+        .join(F.broadcast(weights), "feature")
+        .groupBy(paragraph)
+        .agg(F.collect_list("feature").alias("features"), F.array(*logits).alias("logits"))
     )
 
 
