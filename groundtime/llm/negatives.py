@@ -123,6 +123,28 @@ class _Lane:
         in_range = self.reaches_floor(most, zones["first_id"].to_numpy()) & (least <= self.ceiling)
         return has_label & in_range, least / 2 + most / 2
 
+    def matches(
+        self, readers: np.ndarray, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The window, id and score of each row of a block that one of its ``readers`` would take.
+
+        The windows of one anchor are adjacent. They share their products, and a first test against the span of all
+        their ranges, which few scores pass once the floors have risen.
+        """
+        _, firsts, sizes = np.unique(self.anchor_id[readers], return_index=True, return_counts=True)
+        products = _products(self.vectors[readers[firsts]], vectors)
+        low, high = np.minimum.reduceat(self.floor[readers], firsts), np.maximum.reduceat(self.ceiling[readers], firsts)
+        anchors, places = np.divmod(np.flatnonzero((low <= products) & (products <= high)), len(ids))
+
+        copies = sizes[anchors]
+        within_anchor = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        anchors, places = np.repeat(anchors, copies), np.repeat(places, copies)
+        windows = readers[firsts[anchors] + within_anchor]
+        ids, labels, scores = ids[places, None], labels[places, None], products[anchors, places, None]
+        fits = self.reaches_floor(scores, ids, windows) & (scores <= self.ceiling[windows])
+        fits &= ((labels == self.label[windows]) == self.same_label) & (ids != self.anchor_id[windows])
+        return windows[fits.ravel()], ids[fits], scores[fits]
+
 
 def _choose_blocks(rows: pa.Table, same_label: bool, only_best: bool) -> pa.Table:
     """Which windows of a lane must read which blocks of a page; or just each one's most promising block."""
@@ -148,17 +170,15 @@ def _read_blocks(rows: pa.Table, same_label: bool, keep: int) -> pa.Table:
     for bits, *lists in zip(*(blocks[name] for name in ("readers", "ids", "labels", "vectors"))):
         readers = np.flatnonzero(np.unpackbits(np.frombuffer(bits.as_py(), np.uint8)))
         ids, labels, vectors = (values.values.to_numpy() for values in lists)
-        scores = _products(lane.vectors[readers], vectors.reshape(len(ids), -1))
-        fits = lane.reaches_floor(scores, ids, readers) & (scores <= lane.ceiling[readers])
-        fits &= ((labels == lane.label[readers]) == same_label) & (ids != lane.anchor_id[readers])
-
-        gains = fits.any(1)
-        readers = readers[gains]
-        scores = np.hstack([best_scores[readers], np.where(fits[gains], scores[gains], -_LARGEST)])
-        ids = np.hstack([best_ids[readers], np.broadcast_to(ids, (len(readers), len(ids)))])
-        order = np.lexsort((ids, -scores))[:, :keep]
-        best_scores[readers], best_ids[readers] = (np.take_along_axis(values, order, 1) for values in (scores, ids))
-        full = readers[best_scores[readers, -1] > -_LARGEST]
+        windows, ids, scores = lane.matches(readers, ids, labels, vectors.reshape(len(ids), -1))
+
+        gainers = np.unique(windows)
+        windows = np.append(np.repeat(gainers, keep), windows)
+        scores, ids = np.append(best_scores[gainers], scores), np.append(best_ids[gainers], ids)
+        order = np.lexsort((ids, -scores, windows))
+        best = order[np.searchsorted(windows[order], gainers)[:, None] + np.arange(keep)]
+        best_scores[gainers], best_ids[gainers] = scores[best], ids[best]
+        full = gainers[best_scores[gainers, -1] > -_LARGEST]
         lane.floor[full], lane.floor_id[full] = best_scores[full, -1:], best_ids[full, -1:]
 
     found = best_scores > -_LARGEST

@@ -5,9 +5,11 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from groundtime.llm import negatives
 from groundtime.llm.negatives import BlockIndex, hilbert_keys, mine_hard_negatives
 
 
@@ -74,3 +76,17 @@ def test_an_empty_table_gives_no_triples_and_overflow_is_refused(spark):
     assert mine_hard_negatives(embeddings(spark, []), F.lit(True)).collect() == []
     with pytest.raises(ValueError, match="64 bits"):
         mine_hard_negatives(embeddings(spark, [(1, [1e30], 0)]), F.lit(True))
+
+
+def test_the_windows_of_an_anchor_share_their_products(monkeypatch):
+    ranges = {(1, 10): (0, 3), (1, 11): (6, 8), (1, 12): (2, 7), (2, 10): (4, 9)}
+    fixed = {"lane": 0, "label": 0, "floor_id": 99}
+    windows = [
+        fixed | {"anchor_id": anchor, "positive_id": positive, "vector": [anchor], "floor": low, "ceiling": high}
+        for (anchor, positive), (low, high) in ranges.items()
+    ]
+    lane, scored, products = negatives._Lane(pa.Table.from_pylist(windows), same_label=False), [], negatives._products
+    monkeypatch.setattr(negatives, "_products", lambda left, right: scored.append(len(left)) or products(left, right))
+    values = np.arange(10)
+    found = lane.matches(np.array([0, 1, 3]), 20 + values, values % 2, values[:, None])
+    assert sorted(zip(*found)) == [(0, 21, 1), (0, 23, 3), (1, 27, 7), (3, 23, 6)] and scored == [2]
