@@ -107,17 +107,22 @@ def _screen(scanned: DataFrame, threshold: Fraction) -> DataFrame:
     return texts.join(owned, "tag", "left").where(open_case).select(F.inline("texts"))
 
 
+def _key_filter(wanted: DataFrame, *key: str) -> tuple[DataFrame, Column]:
+    """A Bloom filter of bounded size, and a join condition that holds for the ``wanted`` keys and for some others."""
+    block = F.pmod(F.xxhash64(*key), F.lit(_FILTER_BLOCKS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*key), F.lit(64)))
+    bloom = wanted.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    return F.broadcast(bloom), (block == F.col("block")) & (F.col("bits").bitwiseAND(bit) != 0)
+
+
 def _fetch(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """One row of ``texts`` for each of the ``suspects``.
 
     A Bloom filter of bounded size keeps most other texts out of the join. The fuller it is, the more are shuffled.
     """
-    block = F.pmod(F.xxhash64("digest"), F.lit(_FILTER_BLOCKS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("digest", "holder"), F.lit(64)))
-    bloom = suspects.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
     return (
         texts.withColumn("holder", F.coalesce("doc_id", F.lit(0)))
-        .join(F.broadcast(bloom), (block == F.col("block")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+        .join(*_key_filter(suspects, "digest", "holder"), "left_semi")
         .join(suspects, ["digest", "holder"], "left_semi")
         .dropDuplicates(["digest", "holder"])
     )
@@ -371,17 +376,21 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     """Keep the representative of each component of ``near_duplicate_components``, with all its columns.
 
     Of rows with the same id and text, the one whose other columns hash lowest stays. Documents without words
-    resemble nothing, so one of them stays per id and text.
+    resemble nothing, so one of them stays per id and text. A document that is alone in its component is passed on
+    without a shuffle, unless the Bloom filter of the other ids mistakes it for one of them.
     """
     components = near_duplicate_components(docs, shingle_words, similarity)
-    chosen = components.where(F.col("representative")).select(F.struct("doc_id", "digest").alias("key"))
-    keyed = docs.select(F.struct("doc_id", _text_digest().alias("digest")).alias("key"), F.struct("*").alias("row"))
-    return (
-        keyed.join(chosen, "key", "left_semi")
+    in_company = _key_filter(components.where(F.col("component_size") > 1), "doc_id")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    chosen = components.where(F.col("representative")).join(*in_company, "left_semi")
+    winners = (
+        rows.join(*in_company, "left_semi")
+        .select(F.struct("doc_id", _text_digest().alias("digest")).alias("key"), "row")
+        .join(chosen.select(F.struct("doc_id", "digest").alias("key")), "key", "left_semi")
         .groupBy("key")
         .agg(F.min_by("row", F.xxhash64(F.to_json(F.col("row").dropFields("text")))).alias("row"))
-        .select("row.*")
     )
+    return rows.join(*in_company, "left_anti").select("row").union(winners.select("row")).select("row.*")
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,15 @@ def test_pages_of_one_template_are_told_apart_without_comparing_their_shingles(s
 def test_settings_outside_their_range_are_refused(no_documents):
     with pytest.raises(ValueError):
         near_duplicate_components(no_documents, similarity=0)
+
+
+def test_an_empty_table_keeps_its_columns(no_documents):
+    kept = drop_near_duplicates(no_documents)
+    assert kept.dtypes == no_documents.dtypes and kept.collect() == []
+
+
+def test_a_full_filter_changes_no_result(spark, odd_rows, monkeypatch):
+    monkeypatch.setattr(duplicates, "_FILTER_BLOCKS", 1)
+    rows = [(number, f"text {number % 150}") for number in range(200)]
+    kept = drop_near_duplicates(documents(spark, rows + odd_rows)).select("doc_id", "text")
+    assert bag(kept.collect()) == bag({*rows[:150], *odd_rows})
