@@ -13,8 +13,8 @@ from groundtime.operators.ordered import keep_first
 from groundtime.runtime.scratch import materialize
 from groundtime.runtime.workers import ship_package
 
-# With these, two sets of Jaccard similarity 0.7 share a MinHash band with probability 0.997.
-BANDS = 48
+# Two sets of Jaccard similarity 0.85 share a band with probability 0.997. The exact join finds those that do not.
+BANDS = 12
 HASHES_PER_BAND = 6
 # Every bound is loosened by this, so that rounding cannot drop a pair that lies exactly on the threshold.
 _SLACK = 1e-9
