@@ -202,6 +202,36 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("b_id")))
 
 
+def vocabulary_map(link_counts: DataFrame) -> DataFrame:
+    """For each linked ``b_id``, the ``a_id`` that it most often ends with, its ``links``, and that pair's ``share``.
+
+    A model's embeddings or logits can be carried from one vocabulary to the other by this. Ties go to the smaller id.
+    """
+    best = F.max_by("a_id", F.struct("count", -F.col("a_id"))).alias("a_id")
+    links = F.sum("count")
+    return link_counts.groupBy("b_id").agg(best, links.alias("links"), (F.max("count") / links).alias("share"))
+
+
+def _list_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for aligned in _in_slices(batches):
+        columns = {}
+        for side, (ids, last) in zip("ab", _tokens(aligned)):
+            sizes, documents = np.diff(last, prepend=-1), pc.list_parent_indices(ids).to_numpy()[last]
+            columns[f"{side}_start"] = last + 1 - sizes - ids.offsets.to_numpy()[documents]
+            columns[f"{side}_ids"] = _split(pc.list_flatten(ids).cast(pa.int64()), sizes)
+        numbers = np.arange(len(documents)) - np.searchsorted(documents, documents)
+        yield pa.record_batch({"doc_id": aligned["doc_id"].take(documents), "group": numbers, **columns})
+
+
+def list_groups(aligned: DataFrame) -> DataFrame:
+    """One row per ``group`` of ``align_tokens``, from 0 in its document: each side's ids and its first token's place.
+
+    A document without tokens gives no row, and nothing is shuffled.
+    """
+    schema = "doc_id long, group long, a_start long, a_ids array<long>, b_start long, b_ids array<long>"
+    return aligned.select(ALIGNED.names).mapInArrow(_list_groups, schema)
+
+
 def spell_groups(aligned: pa.RecordBatch) -> pa.Array:
     """Each document's groups as text such as ``a1,a2|b1;a3|b2,b3``, with decimal ids."""
     sides = []
