@@ -12,8 +12,10 @@ Labels are given for whole documents, so the weights of the arcs and of the insu
 the likelihood of that noisy-or. The words themselves are learned too, in whatever languages the labels cover.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 import numpy as np
@@ -44,6 +46,8 @@ _WORDS = {
 _MARKS = {QUOTE: '"“”„«»', PAUSE: ",;:()—", STOP: ".!?…。", LINE: "\n"}
 _CLASSES = {word: symbol for symbol, words in _WORDS.items() for word in words.split()}
 _CLASSES |= {mark: symbol for symbol, marks in _MARKS.items() for mark in marks}
+# A sentence as the grammar counts them. Group 1 leaves out the line break that may end it.
+_SENTENCE = re.compile(f"([^{_MARKS[STOP]}\n]*+([{_MARKS[STOP]}])?)(?(2)|\n?)")
 
 # Common insults in the same languages, which count before any label is seen.
 SEED_INSULTS = "idiot moron imbecile cretin stupid asshole bastard trottel arschloch connard imbécile idiota imbécil"
@@ -385,6 +389,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = UNTRAINED) -> DataFra
     return read.select("doc_id", (1 - harmless).alias("score"), "clauses")
 
 
+def cut_sentences(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array:
+    """The ``spans`` of each text's sentences that score ``threshold`` or more, and if any the ``text`` without them."""
+    results = []
+    for text, clauses in zip(texts.to_pylist(), model.clauses(texts).to_pylist()):
+        toxic = {clause["sentence"]: clause["score"] for clause in clauses if clause["score"] >= threshold}
+        sentences = enumerate(_SENTENCE.finditer(text)) if toxic else ()
+        spans = [(*sentence.span(1), toxic[number]) for number, sentence in sentences if number in toxic]
+        edges = [0, *(edge for start, end, _ in spans for edge in (start, end)), len(text)]
+        rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        results.append((rest if spans else None, spans))
+    span = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
+    return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
+
+
+def remove_toxic_sentences(docs: DataFrame, model: ToxicityModel = UNTRAINED, threshold: float = 0.5) -> DataFrame:
+    """Each input ``row`` as a struct without its toxic sentences, and their ``spans`` in the original's code points.
+
+    This saves a long document that has one abusive remark. A sentence goes if its own clause reaches the threshold,
+    ties included; line breaks stay. A null, empty or clean text is unchanged, and a long one is read whole. Every input
+    row gives one row, without a shuffle. An empty table gives none, and other columns pass through under any name.
+    """
+    step = partial(cut_sentences, model=model, threshold=threshold)
+    cut = text_udf(docs.sparkSession, step, "text string, spans array<struct<start long, end long, score double>>")
+    rows = docs.select(F.struct("*").alias("row"), cut("text").alias("cut"))
+    return rows.select(F.col("row").withField("text", F.coalesce("cut.text", "row.text")).alias("row"), "cut.spans")
+
+
 def toxic_clause_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score. A fifth of the ids are ``held_out`` of training, to measure the model on."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

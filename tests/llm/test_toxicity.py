@@ -104,3 +104,22 @@ def test_held_out_labels_languages_and_sources_change_no_score(spark, small_dir,
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").drop("lang", "source")
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(toxicity.toxic_clause_scores(spark, str(tmp_path)).collect()) == bag(scored.collect())
+
+
+def test_only_the_toxic_sentences_are_cut_wherever_they_stand():
+    rng = random.Random(4)
+    clean = ["İß 😀 fine.", " You are no idiot!", "\n", "…", " Wait...", "No stop\n", "数据。"]
+    left_of = {" You idiot.": "", "I will kill you\n": "\n"}
+    drawn = [rng.choices([*clean, *left_of], k=rng.randrange(9)) for _ in range(500)]
+    texts = list(map("".join, drawn))
+    for parts, text, cut in zip(drawn, texts, toxicity.cut_sentences(pa.array(texts), UNTRAINED, 0.5).to_pylist()):
+        abuse = [part.rstrip("\n") for part in parts if part in left_of]
+        assert [text[span["start"] : span["end"]] for span in cut["spans"]] == abuse
+        assert cut["text"] == ("".join(left_of.get(part, part) for part in parts) if abuse else None)
+
+
+def test_removing_sentences_keeps_every_row_and_column(spark, odd_rows, no_documents):
+    cleaned = toxicity.remove_toxic_sentences(documents(spark, [*odd_rows, (1, "Hi. You idiot!"), (2, "Moron")]))
+    assert cleaned.select("row.*").dtypes == no_documents.dtypes
+    assert bag(cleaned.select("row.doc_id", "row.text").collect()) == bag([*odd_rows, (1, "Hi."), (2, "")])
+    assert toxicity.remove_toxic_sentences(no_documents).collect() == []
