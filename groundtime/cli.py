@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.paths import reference_month
-from groundtime.plans import apply, correlate, export, history, match_workbooks, undo
+from groundtime.plans import amend, apply, correlate, export, history, match_workbooks, undo
 from groundtime.plans.close import close_month
 from groundtime.plans.ingest import Deliveries, Rules, ingest, register_aircraft
 from groundtime.plans.snapshot import compact, write_snapshot
 from groundtime.review.fields import column_roles
+from groundtime.review.merge import CONTESTED, HELD
 from groundtime.review.sheet import EARLIEST, LATEST
 from groundtime.review.uploads import list_workbooks, read_csv_uploads, read_workbook_uploads
 from groundtime.runtime.scratch import materialize
@@ -35,7 +36,7 @@ _QUERY_MODULES = {
     "sources": ("queries",),
     "feeds": ("queries",),
     "review": ("audit", "sheet"),
-    "plans": ("apply", "close", "correlate", "export", "history", "ingest", "match_workbooks"),
+    "plans": ("amend", "apply", "close", "correlate", "export", "history", "ingest", "match_workbooks"),
     "streaming": ("ingest", "maintain"),
     "reports": ("deliveries", "downtime", "integrity", "reliability", "timeline"),
     "models": ("narratives", "predictions"),
@@ -107,7 +108,8 @@ def _show_receipts(receipts: DataFrame) -> int:
 
 def _correlate(spark: SparkSession, args: Namespace) -> None:
     """Match delivered events to interruptions and pilot reports, and save the matches."""
-    correlate.correlate(_store(spark, args), _rows_of_month(spark, args), _interruptions(spark, args), args.month)
+    inputs = _rows_of_month(spark, args), _interruptions(spark, args)
+    correlate.correlate(_store(spark, args), *inputs, args.month, keep_corrections=args.keep_corrections)
 
 
 def _export_matches(spark: SparkSession, args: Namespace) -> None:
@@ -133,8 +135,14 @@ def _ingest(spark: SparkSession, args: Namespace) -> int:
     store, run_at = _store(spark, args), datetime.now()
     if not args.interruptions and not store.has("correlated_months"):
         raise SystemExit("Pass --interruptions, or run correlate first.")
+    if args.amend and args.skip_seen:
+        raise SystemExit("--amend needs the files that events were loaded from, which --skip-seen passes over.")
     related = _interruptions(spark, args) if args.interruptions else correlate.saved_matches(store)
-    ingest(store, _deliveries(spark, args), related, _rules(args), run_at)
+    deliveries = _deliveries(spark, args)
+    rows = ingest(store, deliveries, related, _rules(args), run_at)
+    if args.amend:
+        files = deliveries.files if args.workbooks else spark.read.parquet(f"{args.decoded}/drop_files.parquet")
+        amend.amend_events(store, rows, files).groupBy("amended_fields", "held_fields").count().show(truncate=False)
     store.read("run_log").where(F.col("run_at") == run_at.isoformat()).orderBy("feed").show(truncate=False)
     return 0 if store.read("reject_ledger").isEmpty() else HAD_REJECTS
 
@@ -160,7 +168,8 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the review sheet for a range of reference months."""
-    tables, path = _store(spark, args).read, export.export_path(args.output)
+    store = _store(spark, args)
+    tables, path = store.read, export.export_path(args.output)
     if args.sheet_format == "xlsx":
         export.export_workbooks(tables, path, args.first, args.last)
     else:
@@ -170,6 +179,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
         if count := overlong.count():
             overlong.write.csv(f"{path}/_overlong_cells", header=True)
             print(f"{count} cells are too long for spreadsheet programs; see _overlong_cells.", file=sys.stderr)
+    print(f"To merge edits of this export, pass --exported-version {store.version}.", file=sys.stderr)
     print(path)
 
 
@@ -190,6 +200,15 @@ def _inbox(spark: SparkSession, args: Namespace) -> int:
     return _show_receipts(apply.apply_workbooks(_store(spark, args), *list_workbooks(spark, args.folder)))
 
 
+def _merge(spark: SparkSession, args: Namespace) -> int:
+    """Apply only what edited sheets changed in their export, keeping other people's edits."""
+    store, exported = _store(spark, args), Store(spark, args.store, args.seed, args.exported_version)
+    sides = store, _uploads(spark, args), exported
+    outcomes = apply.merged_edits(*sides).outcomes if args.preview else apply.merge_uploads(*sides)
+    outcomes.groupBy("entity", "status").count().orderBy("entity", "status").show()
+    return 0 if outcomes.where(F.col("status").isin(CONTESTED, HELD)).isEmpty() else HAD_REJECTS
+
+
 def _undo(spark: SparkSession, args: Namespace) -> int:
     """Take back one run of applied uploads, keeping what was edited since."""
     job = undo.preview_undo if args.preview else undo.undo_run
@@ -298,7 +317,8 @@ def _parser() -> ArgumentParser:
             add_arguments(command)
         return command
 
-    add(_correlate, _add_store, _add_deliveries, _add_interruptions, _add_month)
+    command = add(_correlate, _add_store, _add_deliveries, _add_interruptions, _add_month)
+    command.add_argument("--keep-corrections", action="store_true", help="keep what analysts deleted and added")
 
     command = add(_export_matches, _add_store, _add_deliveries, _add_month)
     command.add_argument("--output", required=True, help="folder of the match workbooks")
@@ -308,7 +328,8 @@ def _parser() -> ArgumentParser:
     direction.add_argument("--write", metavar="FOLDER")
     direction.add_argument("--read", metavar="FOLDER")
 
-    _add_interruptions(add(_ingest, _add_store, _add_deliveries, _add_window), required=False)
+    command = add(_ingest, _add_store, _add_deliveries, _add_window, partial(_add_interruptions, required=False))
+    command.add_argument("--amend", action="store_true", help="write the corrections in re-sent events afterwards")
 
     command = add(_watch, _add_store, _add_interruptions, _add_window)
     command.add_argument("--workbooks", required=True, help="root folder of the drop zone")
@@ -332,6 +353,10 @@ def _parser() -> ArgumentParser:
 
     add(_inbox, _add_store).add_argument("folder", help="folder that analysts save their edited workbooks in")
 
+    command = add(_merge, _add_store, _add_sheets)
+    command.add_argument("--exported-version", required=True, type=int, help="the version that the export named")
+    command.add_argument("--preview", action="store_true", help="only show what would be merged")
+
     command = add(_undo, _add_store)
     command.add_argument("version", type=int, help="the version that the run made, as its receipts name it")
     command.add_argument("--preview", action="store_true", help="only show what would be taken back")

@@ -20,6 +20,7 @@ from groundtime.review.audit import row_outcomes, with_errors
 from groundtime.review.edits import Edits
 from groundtime.review.fields import edit_counts, with_calculated, writable_columns
 from groundtime.review.fold import changes_by_upload
+from groundtime.review.merge import MergedEdits
 from groundtime.review.replay import NetEdits
 from groundtime.review.sheet import with_child_names
 from groundtime.review.sync import ENTITIES, Delta, Sync, stored_id
@@ -176,6 +177,36 @@ def replay_uploads(store: Store, review_rows: DataFrame) -> DataFrame:
     return edits.event_ids
 
 
+def merged_edits(store: Store, review_rows: DataFrame, exported: Store) -> MergedEdits:
+    """What the uploads changed in the version of the store that they were ``exported`` from. Nothing is written."""
+    if not exported.has("downtime_events"):
+        raise ValueError("The exported version has no events. Version 0 needs the folder that the store started from.")
+    base = store if exported.folders == store.folders else exported
+    return MergedEdits(review_rows, base.read, store.read, _writable(store, review_rows))
+
+
+def merge_uploads(store: Store, review_rows: DataFrame, exported: Store) -> DataFrame:
+    """Apply only the ``merged_edits``, so that uploads undo neither each other nor what was stored since their export.
+
+    Returns an outcome per edited cell, which is also added to ``merge_outcomes``. Merging twice changes nothing more.
+    """
+    draft = store.draft()
+    with scratch_scope(store.spark):
+        edits = merged_edits(store, review_rows, exported)
+        sync = Sync(edits, store.read, draft.version)
+        # No sheet can show a link or removal without a name, so no analyst has dropped it.
+        is_meant = (F.col("action") != DELETED) | F.isnotnull("name")
+        delta = Delta({entity: rows.where(is_meant) for entity, rows in sync.delta().changed.items()})
+        outcomes, *_ = side_by_side(
+            store.spark,
+            partial(draft.append, "merge_outcomes", edits.outcomes.withColumn("version", F.lit(draft.version))),
+            partial(_write_records, draft, sync, delta),
+            partial(_audit, draft, review_rows),
+        )
+    store.publish(draft)
+    return outcomes
+
+
 def audit_upload(store: Store, review_rows: DataFrame) -> DataFrame:
     """Save and return the outcome that each row would have, without applying anything."""
     draft = store.draft()
@@ -299,3 +330,10 @@ def upload_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which upload inserts, updates or deletes which record, when they are applied in turn. The store is left alone."""
     edits = NetEdits(spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet"))
     return changes_by_upload(edits, Sync(edits, trial_store(spark, data_dir).read, version=1))
+
+
+def merge_review_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the uploads as edits of one export of the store, and return what became of each edited cell."""
+    uploads = spark.read.schema(SCHEMAS["review_rows"]).parquet(f"{data_dir}/review_rows.parquet")
+    store = trial_store(spark, data_dir)
+    return merge_uploads(store, uploads, exported=store).drop("version")

@@ -2,7 +2,8 @@
 
 Matches are added under the store version that wrote them, along with the feeds and months that the run
 covered. Readers take each feed and month from the last run that covered it, so a rerun replaces exactly
-those, even where it finds no match any more.
+those, even where it finds no match any more. The matches that analysts delete and add are also noted in
+``match_corrections``, so that a rerun can take in late interruptions without losing their work.
 """
 
 from datetime import date
@@ -18,7 +19,10 @@ from groundtime.feeds.interruptions import Scope, in_scope
 from groundtime.feeds.matching import MATCH_COLUMNS, MatchTables, as_match_table, match_interruptions, match_reports
 from groundtime.feeds.spec import Feeds
 from groundtime.functions.paths import reference_month
+from groundtime.operators.changes import DELETED, INSERTED, children_of
 from groundtime.operators.joins import lookup
+from groundtime.operators.ordered import keep_first
+from groundtime.operators.shaping import stack
 from groundtime.runtime.scratch import materialize, materialize_all, scratch_scope, side_by_side
 from groundtime.schemas import MATCHES, ROW_ID, SCHEMAS
 from groundtime.sources.store import Marks, Store, trial_store
@@ -29,6 +33,7 @@ from groundtime.sources.workbook_sink import MOST_DATA_ROWS
 FEED_MONTH = ["feed", "reference_month"]
 
 _TABLES = ("interruption_matches", "pilot_report_matches")
+_PAIR = ["match_table", *ROW_ID, "match_id"]
 
 
 def find_matches(
@@ -64,17 +69,42 @@ def saved_matches(store: Store) -> MatchTables:
     return MatchTables(*map(current, _TABLES))
 
 
+def _in_one_table(matches: MatchTables) -> DataFrame:
+    return stack(dict(zip(_TABLES, matches)), "match_table").select("match_table", *MATCHES.names)
+
+
+def _corrections(saved: MatchTables, edited: MatchTables, covered: DataFrame) -> DataFrame:
+    """The matches that were deleted or inserted in the ``covered`` feeds and months."""
+    old, new = lookup(_in_one_table(saved), covered, FEED_MONTH, "left_semi"), _in_one_table(edited)
+    return stack({DELETED: old.join(new, _PAIR, "left_anti"), INSERTED: new.join(old, _PAIR, "left_anti")}, "action")
+
+
+def with_corrections(matches: MatchTables, corrections: DataFrame) -> MatchTables:
+    """Fresh matches, less those last deleted by hand and with those last added. A match is known by its ids alone."""
+    found, latest = _in_one_table(matches), keep_first(corrections, _PAIR, [-F.col("version"), "rule"])
+    added = latest.where(F.col("action") == INSERTED).select(found.columns)
+    corrected = found.join(latest, _PAIR, "left_anti").unionByName(added)
+    return MatchTables(*(corrected.where(F.col("match_table") == table).select(MATCHES.names) for table in _TABLES))
+
+
 def save_matches(
-    store: Store, matches: MatchTables, covered: DataFrame | None = None, marks: Marks | None = None
+    store: Store,
+    matches: MatchTables,
+    covered: DataFrame | None = None,
+    marks: Marks | None = None,
+    by_hand: bool = False,
 ) -> None:
     """Replace the matches of the ``covered`` feeds and months; by default, of all that were correlated.
 
-    This is also how hand edits are saved: change what ``saved_matches`` gave and pass it here.
+    This is also how hand edits are saved: change what ``saved_matches`` gave and pass it here. With ``by_hand``, the
+    differences are added to ``match_corrections``.
     """
     if covered is None:
         covered = store.read("correlated_months").select(FEED_MONTH).union(matches.stacked().select(FEED_MONTH))
     draft = store.draft()
     outputs = {**dict(zip(_TABLES, matches)), "correlated_months": covered.distinct()}
+    if by_hand:
+        outputs["match_corrections"] = _corrections(saved_matches(store), matches, covered.distinct())
     stamped = {table: rows.withColumn("version", F.lit(draft.version)) for table, rows in outputs.items()}
     side_by_side(store.spark, *(partial(draft.append, table, rows) for table, rows in stamped.items()))
     store.publish(draft, marks)
@@ -103,7 +133,7 @@ def save_match_sheets(store: Store, folder: str) -> None:
         matches = MatchTables(*map(materialize, matches))
         if stray := matches.stacked().join(covered, FEED_MONTH, "left_anti").first():
             raise ValueError(f"The sheets do not cover feed {stray.feed} and month {stray.reference_month}.")
-        save_matches(store, matches, covered)
+        save_matches(store, matches, covered, by_hand=True)
 
 
 def correlate(
@@ -114,8 +144,13 @@ def correlate(
     feeds: Feeds = BUILT_IN,
     scope: Scope = Scope(),
     marks: Marks | None = None,
+    keep_corrections: bool = False,
 ) -> None:
-    """Match the events of one reference month, or of all, and save the matches. Unusable files are skipped."""
+    """Match the events of one reference month, or of all, and save the matches. Unusable files are skipped.
+
+    ``keep_corrections`` makes the analysts' corrections of these files again. They go by row number, so leave it off
+    for a month in which a file was replaced by one with other rows.
+    """
     feeds = feeds.having(lambda feed: feed.match_rules or feed.pilot_reports)
     if not feeds:
         return
@@ -126,6 +161,9 @@ def correlate(
     with scratch_scope(store.spark):
         files = materialize(inspect_files(sheet_rows, feeds))
         matches = find_matches(sheet_rows, in_scope(interruptions, feeds, month, scope), feeds, files)
+        if keep_corrections:
+            corrections = children_of(store.read("match_corrections"), files, "source_file")
+            matches = with_corrections(matches, materialize(corrections))
         save_matches(store, matches, files.select(FEED_MONTH).dropna(), marks)
 
 

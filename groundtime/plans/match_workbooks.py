@@ -172,7 +172,8 @@ def save_match_workbooks(store: Store, folder: str, month: date | None = None, f
     receipts = materialize(receipts)
     sound = receipts.where(F.isnull("error")).select(FEED_MONTH)
     accepted = lookup(matches, sound, FEED_MONTH, "left_semi").distinct()
-    save_matches(store, MatchTables(*(accepted.where(F.col("sheet") == sheet) for sheet in SHEETS)), sound)
+    edited = MatchTables(*(accepted.where(F.col("sheet") == sheet) for sheet in SHEETS))
+    save_matches(store, edited, sound, by_hand=True)
     return ReadBack(matches, receipts)
 
 

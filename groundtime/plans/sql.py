@@ -1,8 +1,17 @@
 """What the batch jobs return, in DuckDB SQL."""
 
 from groundtime.feeds import sql as feeds
+from groundtime.plans.amend import AMENDABLE_FIELDS, LINKED_FIELDS
 from groundtime.review import sql as review
-from groundtime.schemas import FLAG, REVIEW_FIELDS, RICH_TEXT_FIELDS, SHEET_COLUMNS, WRITABLE_FIELDS
+from groundtime.schemas import (
+    EVENT_FIELDS,
+    FLAG,
+    NUMBER,
+    REVIEW_FIELDS,
+    RICH_TEXT_FIELDS,
+    SHEET_COLUMNS,
+    WRITABLE_FIELDS,
+)
 from groundtime.sources import sql as sources
 from groundtime.sqltext import feed_of, non_blank, plain_text, with_steps
 
@@ -23,6 +32,28 @@ def _remaining(table: str, condition: str = "true") -> str:
     return f"(SELECT count(*) FROM {table} c WHERE c.event_id = e.event_id AND action <> 'deleted' AND {condition})"
 
 
+def _unlike_both(version: str, one: str, other: str, name: str) -> str:
+    """Whether a field of one version of an event differs from that of two others."""
+    value = f"round({{}}.{name}, 6)" if EVENT_FIELDS[name] == NUMBER else f"{{}}.{name}"
+    return " AND ".join(f"{value.format(version)} IS DISTINCT FROM {value.format(rival)}" for rival in (one, other))
+
+
+def _correction(name: str, held: bool) -> str:
+    """Whether the latest version ``l`` corrects a field of the stored event ``s``, loaded from the row ``r``."""
+    linked = next((group for group in LINKED_FIELDS if name in group), [name])
+    edited = " OR ".join(_unlike_both("s", "r", "l", field) for field in linked)
+    return f"l.{name} IS NOT NULL AND {_unlike_both('l', 'r', 's', name)} AND ({edited}) = {held}"
+
+
+def _corrections(held: bool) -> str:
+    names = ", ".join(f"if({_correction(name, held)}, '{name}', NULL)" for name in AMENDABLE_FIELDS)
+    return f"list_filter([{names}], lambda n: n IS NOT NULL)"
+
+
+def _amended(name: str) -> str:
+    return f"if({_correction(name, held=False)}, l.{name}, s.{name}) AS {name}"
+
+
 _SAME_KEY = """s.aircraft_id = r.aircraft_id AND s.start_date IS NOT DISTINCT FROM r.start_date
     AND s.start_time IS NOT DISTINCT FROM r.start_time"""
 
@@ -197,3 +228,35 @@ MONTHLY_CLOSE = with_steps(
         WHERE outcome = 'inserted')
     WHERE reference_month BETWEEN DATE '2000-01-01' AND DATE '9999-12-31' GROUP BY 1""",
 )
+
+MERGE_REVIEW_UPLOADS = with_steps(
+    STEPS,
+    """SELECT entity, event_id, name, field, last(value ORDER BY uploaded_at, source_file) AS value,
+        last(source_file ORDER BY uploaded_at, source_file) FILTER (field <> 'listed' OR value = 'true') AS source_file,
+        count(*) AS uploads,
+        CASE WHEN field = 'listed' AND min(value) = 'false' AND count(*) OVER (PARTITION BY entity, event_id, name) > 1
+            THEN 'held' WHEN count(DISTINCT value) > 1 THEN 'contested' ELSE 'applied' END AS status
+    FROM edited_cells
+    JOIN (SELECT source_file, min(uploaded_at) AS uploaded_at FROM review_rows GROUP BY ALL) USING (source_file)
+    GROUP BY entity, event_id, name, field""",
+)
+
+AMEND_RESENT_EVENTS = with_steps(
+    STEPS
+    | {
+        "dated_versions": """
+            SELECT DISTINCT ON (aircraft_id, start_date, start_time, source_file) *
+            FROM ingested_rows JOIN (SELECT source_file, delivered_at FROM drop_files) USING (source_file)
+            WHERE outcome NOT IN ('unknown_aircraft', 'out_of_scope') AND start_date IS NOT NULL ORDER BY row_no"""
+    },
+    f"""SELECT s.aircraft_id, s.start_date, s.start_time, s.source_file AS loaded_from, l.source_file, l.row_no,
+        {_corrections(held=False)} AS amended_fields, {_corrections(held=True)} AS held_fields,
+        {", ".join(map(_amended, ("release_date", "release_time", "downtime_hours", "station")))}
+    FROM (FROM downtime_events UNION ALL BY NAME FROM ingested_rows WHERE outcome = 'inserted') s
+    JOIN dated_versions r ON {_SAME_KEY} AND s.source_file = r.source_file
+    JOIN (SELECT DISTINCT ON (aircraft_id, start_date, start_time) *
+        FROM dated_versions ORDER BY delivered_at DESC, source_file DESC) l
+        ON l.aircraft_id = r.aircraft_id AND l.start_date = r.start_date
+            AND l.start_time IS NOT DISTINCT FROM r.start_time
+    WHERE len(amended_fields) + len(held_fields) > 0""",
+)

@@ -50,9 +50,42 @@ def _name_if_changed(name: str) -> str:
     return f"CASE WHEN source_file IS NOT NULL AND {differs} THEN '{name}' END"
 
 
+def _two_digits(chapter: str) -> str:
+    return rf"printf('%02d', try_cast(regexp_extract({trimmed(chapter)}, '^(\d+)(\.\d+)?$', 1) AS BIGINT))"
+
+
+def _cells(entity: str, key: str, rows: str, **values: str) -> str:
+    """A row for each of the ``values``: the entity, the columns of ``key``, and the field with its text."""
+    texts = ", ".join(f"({value})::VARCHAR" for value in values.values())
+    return f"SELECT '{entity}', {key}, unnest({list(values)}), unnest([{texts}]) FROM {rows}"
+
+
+def _sent_cells(entity: str, event_id: str, name: str, **values: str) -> str:
+    firsts = f"(SELECT DISTINCT ON (source_file, {event_id} || '', {name}) * FROM child_lines ORDER BY row_no)"
+    return _cells(entity, f"source_file, {event_id}, {name}", firsts, **values)
+
+
 _FIELDS = ", ".join(WRITABLE_FIELDS)
+_EVENT_CELLS = {name: name for name in WRITABLE_FIELDS}
+_REMOVAL_CELLS = {name: _part_number(non_blank(name)) for name in ("pn_on", "sn_off", "sn_on")}
+_REMOVAL_CELLS |= {"pool": "pool", "rspl": "rspl", "listed": "true"}
 _IN_TURN = "in_turn AS (PARTITION BY event_id ORDER BY uploaded_at NULLS FIRST, source_file NULLS FIRST)"
-_WHOLE_CHAPTER = rf"try_cast(regexp_extract({trimmed('root_code__ata_chapter')}, '^(\d+)(\.\d+)?$', 1) AS BIGINT)"
+_SENT_CELLS = (
+    _cells("event", "source_file, event_id, NULL", "upload_patches", **_EVENT_CELLS),
+    _sent_cells("fail_link", "event_id", "fail_name", listed="true"),
+    _sent_cells("root_link", "event_id", "root_name", listed="true"),
+    _sent_cells("removal", "event_id", "part", **_REMOVAL_CELLS),
+    _sent_cells("root_code", "NULL", "root_name", ata_chapter="chapter", supplier_name="supplier_name"),
+)
+_EXPORTED_CELLS = (
+    _cells("event", "event_id, NULL", "downtime_events", **_EVENT_CELLS),
+    _cells("event", "event_id, NULL", "downtime_events", **{name: plain_text(name) for name in RICH_TEXT_FIELDS}),
+    _cells("fail_link", f"event_id, {non_blank('name')}", "event_fail_codes NATURAL JOIN fail_codes", listed="true"),
+    _cells("root_link", f"event_id, {_code_name('name')}", "event_root_codes NATURAL JOIN root_codes", listed="true"),
+    _cells("removal", f"event_id, {_part_number(non_blank('name'))}", "part_removals", **_REMOVAL_CELLS),
+    _cells("root_code", f"NULL, {_code_name('name')}", "root_codes", ata_chapter=_two_digits("ata_chapter")),
+    _cells("root_code", f"NULL, {_code_name('name')}", "root_codes", supplier_name=_code_name("supplier.name")),
+)
 
 STEPS = {
     "uploaded_cells": "SELECT * FROM review_rows",
@@ -82,11 +115,27 @@ STEPS = {
     "child_lines": f"""
         SELECT source_file, row_no, uploaded_at, event_id, chargeable, issue_status, fail_code__name AS fail_name,
             {_code_name("root_code__name")} AS root_name, {_code_name("root_code__supplier__name")} AS supplier_name,
-            printf('%02d', {_WHOLE_CHAPTER}) AS chapter, {_part_number("removal__name")} AS part,
+            {_two_digits("root_code__ata_chapter")} AS chapter, {_part_number("removal__name")} AS part,
             {_part_number("removal__pn_on")} AS pn_on, {_part_number("removal__sn_off")} AS sn_off,
             {_part_number("removal__sn_on")} AS sn_on, removal__pool AS pool, removal__rspl AS rspl
         FROM typed_lines""",
     "reviewed_lines": "SELECT * FROM child_lines SEMI JOIN downtime_events USING (event_id)",
+    "sent_cells": f"""
+        SELECT DISTINCT * FROM ({" UNION ALL ".join(_SENT_CELLS)}) c(entity, source_file, event_id, name, field, value)
+        WHERE value IS NOT NULL AND (entity = 'event' OR name IS NOT NULL)
+            AND (entity = 'root_code' OR event_id IN (SELECT event_id FROM downtime_events))""",
+    "exported_cells": f"""
+        SELECT DISTINCT * FROM ({" UNION ALL ".join(_EXPORTED_CELLS)}) c(entity, event_id, name, field, value)
+        WHERE entity = 'event' OR name IS NOT NULL""",
+    "edited_cells": """
+        SELECT s.* FROM sent_cells s ANTI JOIN exported_cells e
+            ON [s.entity, s.event_id, s.name, s.field, s.value] = [e.entity, e.event_id, e.name, e.field, e.value]
+        UNION ALL
+        SELECT *, 'false' FROM (
+            SELECT entity, source_file, event_id, name, field
+            FROM exported_cells JOIN (SELECT DISTINCT event_id, source_file FROM reviewed_lines) USING (event_id)
+            WHERE field = 'listed'
+            EXCEPT SELECT * EXCLUDE (value) FROM sent_cells)""",
     "next_codes": """
         SELECT 'fail_code' AS entity, name, fail_code_id AS stored_id, NULL::VARCHAR AS ata_chapter,
             NULL::VARCHAR AS supplier_name, if(fail_code_id IS NULL, 'inserted', 'kept') AS action

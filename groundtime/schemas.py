@@ -269,6 +269,28 @@ SCHEMAS: dict[str, StructType] = {
         held_fields=ArrayType(TEXT),
         undone_version=LONG,
     ),
+    "merge_outcomes": record(
+        **dict.fromkeys(["entity", "event_id", "name", "field", "value", "source_file"], TEXT),
+        uploads=LONG,
+        status=TEXT,
+        version=LONG,
+    ),
+    "event_amendments": record(
+        event_id=TEXT,
+        aircraft_id=TEXT,
+        start_date=DATE,
+        start_time=TEXT,
+        loaded_from=TEXT,
+        source_file=TEXT,
+        row_no=LONG,
+        amended_fields=ArrayType(TEXT),
+        held_fields=ArrayType(TEXT),
+        release_date=DATE,
+        release_time=TEXT,
+        downtime_hours=NUMBER,
+        station=TEXT,
+        version=LONG,
+    ),
     "run_log": record(
         run_at=MOMENT,
         feed=TEXT,
@@ -283,6 +305,7 @@ SCHEMAS: dict[str, StructType] = {
     ),
     "interruption_matches": StructType([*MATCHES, StructField("version", LONG)]),
     "pilot_report_matches": StructType([*MATCHES, StructField("version", LONG)]),
+    "match_corrections": StructType([*MATCHES, *record(match_table=TEXT, action=TEXT, version=LONG)]),
     "correlated_months": record(feed=TEXT, reference_month=DATE, version=LONG),
     "review_outcomes": record(source_file=TEXT, row_no=LONG, event_id=TEXT, success=FLAG, errors=ArrayType(TEXT)),
     "review_changes": record(entity=TEXT, record_id=TEXT, event_id=TEXT, name=TEXT, action=TEXT),
