@@ -32,6 +32,7 @@ JOBS = {
     "shard": sharding.write_shards,
     "chat": chat.write_examples,
     "toxicity": toxicity.write_toxicity,
+    "detoxify": toxicity.write_detoxified,
     "negatives": negatives.write_triples,
     "align": alignment.write_alignment,
 }

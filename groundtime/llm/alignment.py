@@ -284,7 +284,8 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def write_alignment(spark: SparkSession, data_dir: str, output: str, tokenizer_dir: str | None = None) -> None:
-    """Write the aligned tokens of all documents to ``groups``, and the counts of linked ids to ``links``."""
+    """Write all aligned tokens to ``groups``, the counts of linked ids to ``links``, and the ``vocabulary`` map."""
     aligned = _aligned_documents(spark, data_dir, tokenizer_dir)
     _write(aligned, f"{output}/groups")
     count_links(aligned).write.parquet(f"{output}/links")
+    vocabulary_map(spark.read.parquet(f"{output}/links")).write.parquet(f"{output}/vocabulary")

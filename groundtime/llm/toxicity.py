@@ -435,3 +435,13 @@ def write_toxicity(spark: SparkSession, data_dir: str, output: str) -> None:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     score_toxicity(docs, train_toxicity_model(docs, labels)).write.parquet(output)
+
+
+def write_detoxified(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Learn from all labels, and write all documents without their toxic sentences."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    cleaned = remove_toxic_sentences(docs, train_toxicity_model(docs, labels)).select("row.*")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cleaned.write.parquet(output)
