@@ -1,12 +1,16 @@
 """Carrying the corrections in re-sent deliveries into the store."""
 
+import os
 from datetime import date, datetime
 
+from groundtime.cli import HAD_REJECTS, main
+from groundtime.feeds.airlines import AMBRA
 from groundtime.plans.amend import amend_events
 from groundtime.schemas import CANONICAL_FIELDS, TEXT, record
 from groundtime.sources.store import Store
-from tests.builders import MARCH, event, table, write_tables
+from tests.builders import MARCH, event, grid, put_file, table, text_workbook, write_tables
 from tests.compare import rows_of
+from tests.scenario import FIRST, RESENT, row, write_scenario
 
 OUTCOMES = record(**CANONICAL_FIELDS, aircraft_id=TEXT, outcome=TEXT)
 SENT = {"start_date": MARCH, "release_date": MARCH, "release_time": "09:00:00", "downtime_hours": 2.0, "station": "AAA"}
@@ -49,3 +53,15 @@ def test_corrections_are_written_once_and_spare_the_edits_of_analysts(spark, tmp
     ]
     # A third version that takes the correction back is all that a second run finds.
     assert rows_of(amend([*versions, version("third", 1, "A")]), "event_id", "downtime_hours") == [("A", 2.0)]
+
+
+def test_the_ingest_command_amends_from_a_re_sent_workbook(spark, tmp_path):
+    tables, zone = write_scenario(tmp_path / "tables"), tmp_path / "zone"
+    for minute, (path, text) in enumerate({FIRST: "Leak", RESENT: "Fuel leak"}.items(), 1):
+        put_file(zone, path, text_workbook(OOS=grid(AMBRA.events, row("XA-A", 9, text))))
+        os.utime(zone / path, (0, 60 * minute))
+    store = ["--store", str(tmp_path / "store"), "--seed", tables]
+    inputs = ["--workbooks", str(zone), "--interruptions", f"{tables}/interruptions.parquet"]
+    assert main(["ingest", *store, *inputs, "--since", "2023-01-01", "--amend"]) == HAD_REJECTS
+    loaded = Store(spark, store[1]).read("downtime_events").where("event_id != 'E1'")
+    assert rows_of(loaded, "event_description", "source_file") == [("Fuel leak", RESENT)]
