@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.llm.license_catalogue import CATALOGUE, PROPRIETARY, RESERVATIONS, UNKNOWN, read_full_texts
-from groundtime.runtime.scratch import materialize, side_by_side
+from groundtime.runtime.folders import Folder
+from groundtime.runtime.scratch import materialize, scratch_path, side_by_side
 
 # An n-gram made only of these common words and single characters is no feature.
 _STOP_WORDS = [
@@ -67,15 +68,12 @@ def _log_sum_exp(logits: Column) -> Column:
     return top + F.log(F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top)))
 
 
-def _sql_list(grams: Iterable[str]) -> str:
-    """N-grams as SQL text, which is built faster than thousands of literals. They hold no quotes or backslashes."""
-    return ", ".join(f"'{gram}'" for gram in sorted({"", *grams}))
-
-
 def _lookup_table(spark: SparkSession, entries: Mapping, value_type: str, *names: str) -> DataFrame:
-    """A small mapping as a table of two columns, built without Python workers."""
-    mapping = F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
-    return spark.range(1, numPartitions=1).select(F.explode(mapping).alias(*names))
+    """A small mapping as a table of two columns. A shared file carries it, as the driver keeps plans' literals."""
+    folder = Folder(spark, scratch_path(spark))
+    folder.create_file("entries.json", json.dumps(entries).encode())
+    mapping = F.from_json("value", f"map<string, {value_type}>")
+    return spark.read.text(folder.location, wholetext=True).select(F.explode(mapping).alias(*names))
 
 
 @dataclass(frozen=True)
@@ -215,8 +213,8 @@ def train_license_model(
     families = sorted({*catalogue, *full_texts} - {UNKNOWN})
     known = materialize(_known_paragraphs(spark, catalogue, full_texts))
     vocabulary = _vocabulary(known.select("is_notice", "grams").collect())
-    pairs = _sql_list(gram for gram in vocabulary if " " in gram)
-    known = materialize(known.where(f"is_notice OR size(filter(grams, gram -> gram IN ({pairs}))) >= {_FEWEST_PAIRS}"))
+    pairs = F.split(F.lit(",".join(gram for gram in vocabulary if " " in gram)), ",")
+    known = materialize(known.where(F.col("is_notice") | (F.size(F.array_intersect("grams", pairs)) >= _FEWEST_PAIRS)))
     paragraphs = sorted(known.select("family", "is_notice", "text", "grams").collect())
 
     examples = materialize(_examples(known, [*families, UNKNOWN]).coalesce(1).sortWithinPartitions("label", "grams"))
