@@ -14,8 +14,9 @@ from groundtime.feeds.events import event_rows, pilot_reports
 from groundtime.feeds.matching import MatchTables
 from groundtime.feeds.spec import Feed, Feeds
 from groundtime.functions.text import non_blank, rich_text
+from groundtime.operators.bloom import split_by_keys
 from groundtime.operators.ordered import keep_first
-from groundtime.runtime.scratch import materialize_all
+from groundtime.runtime.scratch import materialize, materialize_all
 from groundtime.schemas import CANONICAL_FIELDS, ROW_ID, SHARE_FIELDS
 
 # Pairs events with the records of another table.
@@ -96,11 +97,16 @@ def supplied_columns(feed: Feed) -> list[str]:
 
 
 def without_repeats(events: DataFrame) -> DataFrame:
-    """Of the rows of one file that are equal in everything but ``row_no``, the topmost."""
+    """Of the rows of one file that are equal in everything but ``row_no``, the topmost.
+
+    Only rows whose hash may occur twice are shuffled to be compared in full.
+    """
     same = [name for name in events.columns if name != "row_no"]
+    hashed = materialize(events.withColumn("_hash", F.xxhash64(*same)))
+    suspects, single = split_by_keys(hashed, hashed.groupBy("_hash").count().where(F.col("count") > 1), ["_hash"])
     # Should the aggregation spill and sort, the leading hash spares it from comparing narratives.
-    repeats = events.groupBy(F.xxhash64(*same), *same)
-    return repeats.agg(F.min("row_no").alias("row_no")).select(events.columns)
+    topmost = suspects.groupBy("_hash", *same).agg(F.min("row_no").alias("row_no"))
+    return single.unionByName(topmost).select(events.columns)
 
 
 def enriched_events(

@@ -54,3 +54,14 @@ def may_share_key(batch: DataFrame, keys: Sequence[str]) -> Column:
     table = F.from_json(F.lit(json.dumps(words.tolist())), "array<long>")
     conditions += [F.getbit(F.get(table, word), bit) == 1 for word, bit in _probes(keys, len(words))]
     return reduce(and_, conditions)
+
+
+def split_by_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have the ``keys`` of a row of ``batch``, and the others, which certainly do not.
+
+    Nothing of ``rows`` is shuffled, and rows with equal keys stay together. Each part reads ``rows`` again.
+    """
+    digest = F.xxhash64(*keys)
+    may_have = may_share_key(batch.select(digest.alias("_digest")), ["_digest"])
+    hashed = rows.withColumn("_digest", digest)
+    return hashed.where(may_have).drop("_digest"), hashed.where(~may_have).drop("_digest")

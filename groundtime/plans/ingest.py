@@ -10,7 +10,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtime.feeds.airlines import BUILT_IN
@@ -23,7 +23,7 @@ from groundtime.functions.identifiers import new_id
 from groundtime.functions.numbers import total
 from groundtime.functions.paths import reference_month
 from groundtime.functions.text import compose
-from groundtime.operators.bloom import may_share_key
+from groundtime.operators.bloom import may_share_key, split_by_keys
 from groundtime.operators.changes import children_of, insert_unique, upsert_by_key, without_keys
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
@@ -69,8 +69,16 @@ class Rules:
 
 
 def rows_of_files(sheet_rows: DataFrame, files: DataFrame | None) -> DataFrame:
-    """The rows of exactly these files, set apart so that a run scans the whole table only once. None means all."""
-    return sheet_rows if files is None else materialize(children_of(sheet_rows, files, "source_file"))
+    """The rows of at least these files. None means all.
+
+    A small part of the table is set apart, so that a run does not scan all of it again and again. A copy of most of
+    it would cost more than those scans, so the table is then read where it lies.
+    """
+    if files is None:
+        return sheet_rows
+    sizes = flag_members(sheet_rows.groupBy("source_file").count(), files, ["source_file"], "taken")
+    taken, whole = sizes.agg(total(F.when(F.col("taken"), F.col("count"))), total("count")).first()
+    return sheet_rows if 2 * taken > whole else materialize(children_of(sheet_rows, files, "source_file"))
 
 
 @dataclass(frozen=True)
@@ -79,7 +87,7 @@ class Deliveries:
 
     Attributes:
         files: One ``source_file`` per file.
-        sheet_rows: Gives the rows of exactly the files passed to it, or with None all the rows there are.
+        sheet_rows: Gives the rows of at least the files passed to it, or with None all the rows there are.
         must_have_rows: Whether a file without any rows is unreadable, or just not this run's to decode.
         retries_rejects: Whether the run takes every file of the reject ledger. If not, it takes only those on
             offer, and the rejects of the others stay.
@@ -142,7 +150,8 @@ def decide_outcomes(resolved: DataFrame, stored: DataFrame, rules: Rules) -> Dat
 
     A file's first row with a key is ``already_loaded``, rather than a ``duplicate``, if a stored event has that key
     and came from that file. That lets a whole file be retried after one of its rows failed. The store is narrowed
-    to the run's keys where it is scanned, so a small run shuffles little however large the store is.
+    to the run's keys where it is scanned, so a small run shuffles little however large the store is. Only the rows that
+    may have lost their key to another are shuffled with their narratives.
     """
     key = list(rules.event_key)
     is_known, in_fleet = F.isnotnull("aircraft_id"), F.col("fleet_type").eqNullSafe(rules.fleet_type)
@@ -155,14 +164,18 @@ def decide_outcomes(resolved: DataFrame, stored: DataFrame, rules: Rules) -> Dat
         .where(F.col("is_loaded"))
     )
     verdicts = insert_unique(rivals, rows, key, ROW_ID).drop(*key).join(loaded.drop(*key), ROW_ID, "left")
+    is_sole_winner = (F.count("*").over(Window.partitionBy(*ROW_ID)) == 1) & F.col("is_new") & F.isnull("is_loaded")
+    contested = materialize(verdicts.withColumn("won", is_sole_winner).where(~F.col("won")).drop("won"))
+    suspects, winners = split_by_keys(resolved, contested, ROW_ID)
+    decided = suspects.join(contested, ROW_ID, "left").unionByName(winners, allowMissingColumns=True)
     outcome = (
         F.when(~is_known, "unknown_aircraft")
         .when(~in_fleet, "out_of_scope")
         .when(F.col("is_loaded"), "already_loaded")
-        .when(F.col("is_new"), "inserted")
-        .otherwise("duplicate")
+        .when(~F.col("is_new"), "duplicate")
+        .otherwise("inserted")
     )
-    return resolved.join(verdicts, ROW_ID, "left").select(*CANONICAL_FIELDS, "aircraft_id", outcome.alias("outcome"))
+    return decided.select(*CANONICAL_FIELDS, "aircraft_id", outcome.alias("outcome"))
 
 
 def _new_events(outcomes: DataFrame, rules: Rules, version: int) -> DataFrame:
