@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.identifiers import ata_key
 from groundtime.functions.text import has_text, plain_text, trimmed, words
+from groundtime.operators.joins import never_broadcast
 from groundtime.runtime.scratch import materialize, scratch_folder, scratch_scope
 from groundtime.schemas import SCHEMAS
 
@@ -113,7 +114,7 @@ def fail_code_suggestions(
     """The likeliest fail code of each newer event, from its narratives and chapter."""
     inputs = events.withColumn("tokens", F.concat(narrative_words(*_NARRATIVES), category_tokens("ata_chapter")))
     labels = links.join(fail_codes, "fail_code_id").select("event_id", F.col("name").alias("answer")).distinct()
-    if not train_classifier(inputs.where(_before(cutoff)).join(labels, "event_id"), model_path):
+    if not train_classifier(never_broadcast(inputs.where(_before(cutoff))).join(labels, "event_id"), model_path):
         return _no_rows(events, "suggested_name string, confidence double")
     scored = score(inputs.where(~_before(cutoff)), model_path)
     return scored.select("event_id", F.col("predicted_answer").alias("suggested_name"), _confidence())

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from groundtime.models import predictions
 from groundtime.review.audit import undone_edits
 from groundtime.schemas import SCHEMAS
 
@@ -34,3 +35,16 @@ def test_undone_edits_broadcast_no_events(spark):
     undone = undone_edits(lines, events)
     assert sorted(undone.collect()) == sorted((str(n), "header", "Pump", "Valve", "a", "b") for n in range(50))
     assert "Broadcast" not in executed_plan(undone)
+
+
+def test_training_examples_for_fail_codes_broadcast_no_narratives(spark, monkeypatch):
+    month = F.lit(date(2023, 3, 1))
+    events = table(spark, "downtime_events", 50, event_id=F.col("id"), header=F.lit("Pump"), reference_month=month)
+    links = table(spark, "event_fail_codes", 100, event_id=F.col("id") % 50, fail_code_id=F.lit("1"))
+    codes = table(spark, "fail_codes", 1, fail_code_id=F.lit("1"), name=F.lit("LEAK"))
+    trained = []
+    monkeypatch.setattr(predictions, "train_classifier", lambda examples, path: trained.append(examples))
+    predictions.fail_code_suggestions(events, links, codes, date(2023, 7, 1), "unused")
+    examples = trained[0].select("tokens", "answer")
+    assert examples.collect() == [(["pump"], "LEAK")] * 50
+    assert "SortMergeJoin [event_id" in executed_plan(examples)
