@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.functions.records import labels_where
-from groundtime.operators.bloom import may_share_key
+from groundtime.operators.bloom import may_share_key, split_by_keys
 from groundtime.operators.changes import patch_by_id
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first
@@ -44,7 +44,9 @@ def _resent_versions(rows: DataFrame, files: DataFrame, key: list[str]) -> DataF
     """Each version of an event but its latest as ``old``, beside that latest one as ``new``."""
     times = files.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at")).dropna()
     dated = rows.where(F.col("outcome").isin("inserted", "already_loaded", "duplicate") & F.isnotnull("start_date"))
-    versions = lookup(keep_first(dated, [*key, "source_file"], ["row_no"]), times, ["source_file"], "inner")
+    # Most events are sent once, and their narratives need not move.
+    repeated, _ = split_by_keys(dated, dated.groupBy(key).count().where(F.col("count") > 1), key)
+    versions = lookup(keep_first(repeated, [*key, "source_file"], ["row_no"]), times, ["source_file"], "inner")
     versions = materialize(versions.select(*key, "delivered_at", F.struct(*ROW_ID, *AMENDABLE_FIELDS).alias("old")))
     latest = (
         versions.groupBy(key)
@@ -93,6 +95,12 @@ def find_amendments(
     )
 
 
+def _patched(events: DataFrame, patches: DataFrame) -> DataFrame:
+    """All the events, of which only those that may have a patch are shuffled to meet it."""
+    named, others = split_by_keys(events, patches, ["event_id"])
+    return patch_by_id(named, patches, "event_id").select(events.columns).unionByName(others)
+
+
 def amend_events(
     store: Store, rows: DataFrame, files: DataFrame, event_key: Sequence[str] = Rules.event_key
 ) -> DataFrame:
@@ -106,7 +114,7 @@ def amend_events(
         found = find_amendments(rows, files, store.read("downtime_events"), event_key)
         if found.isEmpty():
             return empty_table(store.spark, "event_amendments")
-        patch = partial(patch_by_id, patches=found.select("event_id", "source_file", *AMENDABLE_FIELDS), key="event_id")
+        patch = partial(_patched, patches=found.select("event_id", "source_file", *AMENDABLE_FIELDS))
         amendments, _ = side_by_side(
             store.spark,
             partial(draft.append, "event_amendments", found.withColumn("version", F.lit(draft.version))),

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from groundtime.feeds.canonical import without_repeats
+from groundtime.plans import amend
 from groundtime.plans.ingest import Rules, decide_outcomes
 from groundtime.schemas import CANONICAL_FIELDS
 from groundtime.sources.dropzone import DEFAULT_WINDOW
@@ -56,3 +57,16 @@ def test_only_rows_that_lost_their_key_are_joined_to_their_verdict(spark, as_if_
         *(expected | {20: "already_loaded"}).items()
     ]
     assert 0 < shuffled_narratives(outcomes) < 50
+
+
+def test_only_events_sent_twice_are_sorted_into_versions(spark, monkeypatch):
+    rows = delivered(spark, source_file=F.when(F.col("id") < ROWS - 10, "a.xlsx").otherwise("b.xlsx"))
+    rows = rows.withColumns({"outcome": F.lit("inserted"), "event_id": F.col("row_no").cast("string")})
+    files = rows.select("source_file", F.lit(date(2023, 3, 1)).alias("delivered_at")).distinct()
+    sizes, materialize = [], amend.materialize
+    monkeypatch.setattr(amend, "materialize", lambda table: sizes.append(table.count()) or materialize(table))
+    station = F.when(F.col("source_file") == "b.xlsx", "HUB")
+    stored = rows.where(F.col("source_file") == "a.xlsx")
+    found = amend.find_amendments(rows.withColumn("station", station), files, stored)
+    assert sorted(found.select("event_id", "amended_fields").collect()) == [(str(n), ["station"]) for n in range(10)]
+    assert max(sizes) < 50
