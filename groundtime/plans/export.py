@@ -10,7 +10,7 @@ from groundtime.review.edits import Edits
 from groundtime.review.sheet import EARLIEST, LATEST, LINE_ID, as_cells, sheet_lines, typed_sheet
 from groundtime.review.sync import Sync
 from groundtime.review.uploads import read_csv_uploads, read_workbook_uploads
-from groundtime.runtime.scratch import scratch_folder
+from groundtime.runtime.scratch import PARQUET_OPTIONS, scratch_folder
 from groundtime.schemas import SHEET_COLUMNS, TEXT, record
 from groundtime.sources.store import Store, trial_store
 from groundtime.sources.tables import LOSSLESS_CSV, Tables, tables_in
@@ -30,7 +30,7 @@ def _write_sheet(lines: DataFrame, path: str, file_format: str) -> None:
     if file_format == "csv":
         as_cells(sheet).write.options(**LOSSLESS_CSV, maxRecordsPerFile=MOST_DATA_ROWS).csv(path)
     else:
-        sheet.write.save(path, file_format)
+        sheet.write.save(path, file_format, **(PARQUET_OPTIONS if file_format == "parquet" else {}))
 
 
 def export_sheet(

@@ -15,6 +15,7 @@ from groundtime.functions.identifiers import new_id
 from groundtime.functions.records import sparse_record
 from groundtime.functions.text import plain_text
 from groundtime.operators import changes
+from groundtime.operators.bloom import split_by_keys
 from groundtime.operators.changes import DELETED, INSERTED, KEPT
 from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import keep_first
@@ -95,7 +96,10 @@ class Sync:
             case "event":
                 patches = self._edits.patches
                 read_edit = partial(values_to_write, replayed="rewritten" in patches.columns, fields=self.fields)
-                return changes.patch_by_id(self.stored(entity), patches, "event_id", read_edit)
+                # Events are wide, so those that certainly have no patch stay out of the join.
+                suspects, unnamed = split_by_keys(self.stored(entity), patches, ["event_id"])
+                patched = changes.patch_by_id(suspects, patches, "event_id", read_edit)
+                return patched.unionByName(unnamed.withColumn("action", F.lit(KEPT)))
             case "fail_code":
                 records = changes.upsert_by_key(self.stored(entity), self._edits.fail_codes, "name")
             case "supplier":

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundtime.runtime.folders import OwnFolder
 
+# Narratives take half the room that Snappy leaves them, at about the same speed.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _MOST_AT_ONCE = 12
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
@@ -64,7 +67,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or scratch_path(spark)
     # Dictionaries cost more to build than they save in a table that is read two or three times.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

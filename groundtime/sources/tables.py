@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from groundtime.operators.shaping import conform, normalize_headers
+from groundtime.runtime.scratch import PARQUET_OPTIONS
 from groundtime.schemas import SCHEMAS
 
 # Gives a table by name, as ``Store.read`` does.
@@ -35,7 +36,7 @@ class FileFormat:
     """The format, options and partition columns that Spark writes a table with."""
 
     name: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=PARQUET_OPTIONS.copy)
     partition_by: tuple[str, ...] = ()
 
     def placed(self, rows: DataFrame, buckets: int) -> DataFrame:
@@ -60,7 +61,7 @@ _BY_FEED_AND_MONTH = FileFormat(partition_by=("feed", "reference_month"))
 _BY_EVENT = FileFormat(partition_by=("event_bucket",))
 _FILE_FORMATS = {
     "reject_ledger": FileFormat("csv", {**LOSSLESS_CSV, "sep": ";"}),
-    "change_batches": FileFormat("text", partition_by=("entity", "action", "batch")),
+    "change_batches": FileFormat("text", {}, partition_by=("entity", "action", "batch")),
     **dict.fromkeys(["interruption_matches", "pilot_report_matches"], _BY_FEED_AND_MONTH),
     **dict.fromkeys(["downtime_events", "event_history", "patched_events", "backfilled_problems"], _BY_MONTH),
     **dict.fromkeys(["event_fail_codes", "event_root_codes", "part_removals"], _BY_EVENT),

@@ -2,13 +2,19 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from groundtime.feeds.canonical import without_repeats
 from groundtime.plans import amend
 from groundtime.plans.ingest import Rules, decide_outcomes
+from groundtime.review.edits import Edits
+from groundtime.review.sync import Sync
+from groundtime.runtime.scratch import materialize
 from groundtime.schemas import CANONICAL_FIELDS
 from groundtime.sources.dropzone import DEFAULT_WINDOW
+from groundtime.sources.tables import file_format
+from tests.test_driver_traffic import table
 
 ROWS = 2_000
 
@@ -70,3 +76,19 @@ def test_only_events_sent_twice_are_sorted_into_versions(spark, monkeypatch):
     found = amend.find_amendments(rows.withColumn("station", station), files, stored)
     assert sorted(found.select("event_id", "amended_fields").collect()) == [(str(n), ["station"]) for n in range(10)]
     assert max(sizes) < 50
+
+
+def test_only_events_with_a_patch_are_joined_to_it(spark, as_if_large):
+    events = table(spark, "downtime_events", ROWS, event_id=F.col("id"), header=F.lit("Pump"))
+    lines = table(spark, "review_rows", 10, event_id=F.col("id"), row_no=F.col("id"), header=F.lit("Valve"))
+    outcome = Sync(Edits(lines), lambda _: events, version=1).outcome("event")
+    expected = [(str(n), "Valve", "updated") if n < 10 else (str(n), "Pump", "kept") for n in range(ROWS)]
+    assert sorted((row.event_id, row.header, row.action) for row in outcome.collect()) == sorted(expected)
+    assert 0 < shuffled_narratives(outcome) < 50
+
+
+def test_scratch_and_stored_tables_are_compressed_tightly(spark, tmp_path):
+    materialize(delivered(spark), str(tmp_path / "scratch"))
+    file_format("downtime_events").write(delivered(spark), str(tmp_path / "stored"), buckets=1)
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
