@@ -24,7 +24,7 @@ from groundtime.functions.numbers import total
 from groundtime.functions.paths import reference_month
 from groundtime.functions.text import compose
 from groundtime.operators.bloom import may_share_key, split_by_keys
-from groundtime.operators.changes import children_of, insert_unique, upsert_by_key, without_keys
+from groundtime.operators.changes import insert_unique, upsert_by_key, without_keys
 from groundtime.operators.joins import flag_members, lookup
 from groundtime.operators.ordered import keep_first
 from groundtime.operators.shaping import conform, stack
@@ -69,8 +69,19 @@ class Rules:
 
 
 def rows_of_files(sheet_rows: DataFrame, files: DataFrame | None) -> DataFrame:
-    """The rows of exactly these files, set apart so that a run scans the whole table only once. None means all."""
-    return sheet_rows if files is None else materialize(children_of(sheet_rows, files, "source_file"))
+    """The rows of exactly these files, set apart so that a run scans the whole table only once. None means all.
+
+    The table is narrowed where it is scanned. Only the few other files that slip through need a join to drop them.
+    """
+    if files is None:
+        return sheet_rows
+    files = materialize(files.select("source_file"))
+    narrowed = materialize(sheet_rows.where(F.isnotnull("source_file") & may_share_key(files, ["source_file"])))
+    strays = materialize(narrowed.select("source_file").distinct().join(files, "source_file", "left_anti"))
+    if strays.isEmpty():
+        return narrowed
+    suspects, certain = split_by_keys(narrowed, strays, ["source_file"])
+    return certain.unionByName(materialize(without_keys(suspects, strays, ["source_file"])))
 
 
 @dataclass(frozen=True)
