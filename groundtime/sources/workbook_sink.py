@@ -6,18 +6,20 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
+from math import ceil
 from operator import itemgetter
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
+from groundtime.operators.joins import lookup
 from groundtime.operators.ordered import chunk_by_range, number_rows
 from groundtime.runtime.folders import Folder
 from groundtime.runtime.scratch import materialize
-from groundtime.runtime.workers import open_location, over_all_cores, ship_package
+from groundtime.runtime.workers import open_location, ship_package
 from groundtime.sources.xlsx import column_letters, write_workbook
 
 # A sheet has 1,048,576 rows, and the header takes one.
@@ -26,7 +28,10 @@ MOST_DATA_ROWS = 1_048_575
 MOST_CELL_CHARACTERS = 32_767
 
 _ONLY_SHEET = "Sheet1"
-_ROWS_PER_TASK = 100_000
+_BYTES_PER_TASK = 32 << 20
+# A workbook with this much markup has a task to itself.
+_LARGE_WORKBOOK_BYTES = 2 << 20
+_MARKUP_BYTES_PER_CELL = 40
 # Day numbers count from the first date, and are only unambiguous from the second.
 _EPOCH, _FIRST_SAFE_DAY = "1899-12-30", "1900-03-01"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -105,6 +110,28 @@ def _zip_lines(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.
         yield pa.record_batch({"source_file": [name], "size_bytes": [size], "group": pa.array([first[3]])})
 
 
+def _in_parts(rows: DataFrame, sheet: Sequence[str], order: Sequence[str], rows_per_sheet: int) -> DataFrame:
+    """Add each row's ``part``."""
+    numbered = number_rows(chunk_by_range(rows, sheet, order), sheet, order, "_position")
+    return numbered.withColumn("part", F.floor(F.col("_position") / rows_per_sheet)).drop("_position")
+
+
+def _by_workbook(lines: DataFrame, books: DataFrame, book: Sequence[str]) -> DataFrame:
+    """Deal lines out by workbook, to the ``_task`` that writes it. ``books`` has the ``_bytes`` of each.
+
+    Small workbooks share tasks by a hash. Large ones would pile up that way, so each has a task to itself.
+    """
+    is_large, cores = F.col("_bytes") >= _LARGE_WORKBOOK_BYTES, lines.sparkSession.sparkContext.defaultParallelism
+    own_tasks, shared_bytes = books.agg(F.count_if(is_large), F.sum(F.when(~is_large, F.col("_bytes")))).first()
+    shared_tasks = cores * max(ceil((shared_bytes or 0) / _BYTES_PER_TASK / cores), 1)
+    task = own_tasks + F.pmod(F.hash(F.lit(0), *book[:-1]).cast("long") + F.col(book[-1]), F.lit(shared_tasks))
+    if own_tasks:
+        largest_first = F.row_number().over(Window.orderBy(F.desc("_bytes"), *book)) - 1
+        large = materialize(books.where(is_large).select(*book, largest_first.alias("_task")))
+        lines, task = lookup(lines, large, book, nulls_match=True), F.coalesce("_task", task)
+    return lines.withColumn("_task", task.cast("int")).repartitionById(own_tasks + shared_tasks, "_task")
+
+
 def bind_workbooks(
     rows: DataFrame,
     folder: str,
@@ -122,25 +149,30 @@ def bind_workbooks(
     """
     groups, target = list(binder.groups), Folder(rows.sparkSession, folder)
     target.make()
-    position, line = F.col("_position"), F.col("_line").cast("string")
-    chunks = chunk_by_range(rows, [*groups, "sheet"], order)
-    placed = number_rows(chunks, [*groups, "sheet"], order, "_position").withColumns(
-        {"part": F.floor(position / rows_per_sheet), "_line": position % rows_per_sheet + 2}
-    )
+    sheet, book = [*groups, "sheet"], [*groups, "part"]
+    rows = materialize(rows.select(*dict.fromkeys([*sheet, *columns, *order])))
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
+    row_bytes = F.avg(F.octet_length(text)) + _MARKUP_BYTES_PER_CELL * len(columns)
+    sizes = materialize(rows.groupBy(sheet).agg(F.count("*").alias("count"), row_bytes.alias("_row_bytes")))
     every_part = F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / rows_per_sheet))).alias("part")
-    books = chunks.groupBy(*groups, "sheet").count().select(*groups, every_part)
+    in_part = F.least(F.col("count") - F.col("part") * rows_per_sheet, F.lit(rows_per_sheet))
+    books = sizes.select("*", every_part).select(*book, (in_part * F.col("_row_bytes")).alias("_bytes"))
     if even_if_empty is not None:
-        books = books.unionByName(even_if_empty.select(books.columns))
-    headers = books.distinct().select("*", F.explode(binder.sheets).alias("sheet"), F.lit(1).alias("_line"))
+        books = books.unionByName(even_if_empty.select(*book, F.lit(0).alias("_bytes")))
+    books = materialize(books.groupBy(book).agg(F.sum("_bytes").alias("_bytes")))
+    headers = books.select(*book, F.explode(binder.sheets).alias("sheet"))
 
-    is_header = F.col("_line") == 1
+    placed = _in_parts(rows, sheet, order, rows_per_sheet).withColumn("_is_data", F.lit(True))
+    lines = placed.unionByName(headers, allowMissingColumns=True)
+    in_sheet = Window.partitionBy("_task", *book, "_tab").orderBy("_is_data", *order)
+    is_header, line = F.isnull("_is_data"), F.col("_line")
     cells = (_cell_xml(rows.schema[name], column_letters(index), line) for index, name in enumerate(columns))
     row_xml = F.concat_ws("", F.lit('<row r="'), line, F.lit('">'), *cells, F.lit("</row>"))
-    lines = placed.unionByName(headers, allowMissingColumns=True)
     rendered = (
-        over_all_cores(lines, groups, piece="part", min_tasks=chunks.count() // _ROWS_PER_TASK)
+        _by_workbook(lines, books, book)
+        .withColumn("_tab", F.array_position(binder.sheets, F.col("sheet")))
+        .withColumn("_line", F.row_number().over(in_sheet).cast("string"))
         .withColumn("_file", binder.path)
-        .sortWithinPartitions("_file", F.array_position(binder.sheets, F.col("sheet")), "_line")
         .select(
             "_file",
             "sheet",
