@@ -110,10 +110,17 @@ def _zip_lines(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.
         yield pa.record_batch({"source_file": [name], "size_bytes": [size], "group": pa.array([first[3]])})
 
 
-def _in_parts(rows: DataFrame, sheet: Sequence[str], order: Sequence[str], rows_per_sheet: int) -> DataFrame:
-    """Add each row's ``part``."""
-    numbered = number_rows(chunk_by_range(rows, sheet, order), sheet, order, "_position")
-    return numbered.withColumn("part", F.floor(F.col("_position") / rows_per_sheet)).drop("_position")
+def _in_parts(
+    rows: DataFrame, sizes: DataFrame, sheet: Sequence[str], order: Sequence[str], rows_per_sheet: int
+) -> DataFrame:
+    """Add each row's ``part``. Only the sheets that overflow one workbook are sorted for that."""
+    overflowing, first_part = sizes.where(F.col("count") > rows_per_sheet).select(*sheet), F.lit(0).cast("long")
+    if overflowing.isEmpty():
+        return rows.withColumn("part", first_part)
+    short, long = (lookup(rows, overflowing, sheet, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    numbered = number_rows(chunk_by_range(long, sheet, order), sheet, order, "_position")
+    divided = numbered.withColumn("part", F.floor(F.col("_position") / rows_per_sheet)).drop("_position")
+    return short.withColumn("part", first_part).unionByName(divided)
 
 
 def _by_workbook(lines: DataFrame, books: DataFrame, book: Sequence[str]) -> DataFrame:
@@ -162,7 +169,7 @@ def bind_workbooks(
     books = materialize(books.groupBy(book).agg(F.sum("_bytes").alias("_bytes")))
     headers = books.select(*book, F.explode(binder.sheets).alias("sheet"))
 
-    placed = _in_parts(rows, sheet, order, rows_per_sheet).withColumn("_is_data", F.lit(True))
+    placed = _in_parts(rows, sizes, sheet, order, rows_per_sheet).withColumn("_is_data", F.lit(True))
     lines = placed.unionByName(headers, allowMissingColumns=True)
     in_sheet = Window.partitionBy("_task", *book, "_tab").orderBy("_is_data", *order)
     is_header, line = F.isnull("_is_data"), F.col("_line")

@@ -2,7 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from groundtime.sources import workbook_sink
 from groundtime.sources.workbook_sink import write_workbooks
+from groundtime.sources.xlsx import Workbook
 
 
 def test_large_workbooks_never_share_a_task(spark, tmp_path, monkeypatch):
@@ -15,3 +17,19 @@ def test_large_workbooks_never_share_a_task(spark, tmp_path, monkeypatch):
     assert write_workbooks(rows, str(tmp_path), ["id", "text"], ["month"], ["id"]).count() == 12
     tasks = zipped[0].select("_file", F.spark_partition_id().alias("task")).distinct().collect()
     assert len(tasks) == len({row.task for row in tasks}) == 12
+
+
+def test_only_sheets_that_overflow_a_workbook_are_sorted_across_tasks(spark, tmp_path, monkeypatch):
+    rows = spark.range(24, -1, -1, numPartitions=3).withColumn("month", F.when(F.col("id") < 20, F.col("id") % 5))
+    sorted_rows, chunk_by_range = [], workbook_sink.chunk_by_range
+
+    def counting(table, *keys):
+        sorted_rows.append(table.count())
+        return chunk_by_range(table, *keys)
+
+    monkeypatch.setattr(workbook_sink, "chunk_by_range", counting)
+    write_workbooks(rows, str(tmp_path), ["id"], ["month"], ["id"], rows_per_workbook=4)
+    sheets = [[cells[0] for *_, cells in Workbook(path.read_bytes()).rows()] for path in tmp_path.glob("*.xlsx")]
+    expected = [*(range(month, 20, 5) for month in range(5)), range(20, 24), [24]]
+    assert sorted(sheets) == sorted(["id", *map(str, ids)] for ids in expected)
+    assert sorted_rows == [5]
