@@ -46,11 +46,15 @@ def _range_number(sort_key: Column, boundaries: Sequence[str]) -> Column:
     """How many of the sorted ``boundaries`` are at or below the key, found by binary search."""
     table = F.split(F.lit(",".join(boundaries)), ",")
     strides = F.lit([1 << bit for bit in reversed(range(len(boundaries).bit_length()))]).cast("array<int>")
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: F.when(F.get(table, below + stride - 1) <= sort_key, below + stride).otherwise(below),
-    )
+
+    def advance(search: Column, stride: Column) -> Column:
+        further = search.below + stride
+        return F.when(F.get(table, further - 1) <= search.key, search.withField("below", further)).otherwise(search)
+
+    # The key travels in the search's state. Spark can overlook a column that is named only inside a lambda, and
+    # then copies the search to the other side of a join, where that column does not exist.
+    start = F.struct(sort_key.alias("key"), F.lit(0).alias("below"))
+    return F.aggregate(strides, start, advance, lambda search: search.below)
 
 
 def _histogram(sizes: DataFrame, *cell: Column | str) -> DataFrame:

@@ -1,8 +1,11 @@
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,16 @@ from pyspark.sql import functions as F
 from groundtime.llm.sharding import shard_documents, shard_manifest, write_shards
 from tests.llm.corpus import bag, documents
 
+FIRST_JOB = """
+import sys
+from pyspark.sql import functions as F
+from groundtime.llm.sharding import shard_documents
+from groundtime.runtime.session import build_session
+
+spark = build_session("local[2]", {"spark.ui.showConsoleProgress": "false"})
+shard_documents(spark.read.parquet(sys.argv[1]), 3, F.col("doc_id"), file_bytes=4_000).write.parquet(sys.argv[2])
+"""
+
 
 def weight(text):
     return len((text or "").encode()) + 8
@@ -73,6 +86,17 @@ def test_collected_rows_do_not_grow_with_the_corpus_and_a_hot_key_is_spread(spar
     assert max(Counter(row.task for row in rows).values()) * 100 < 3 * 50_000
 
 
+def test_large_shards_are_divided_in_the_first_job_of_an_application(tmp_path, pytestconfig):
+    # Spark numbers columns per process, and only the first few numbers can clash with a lambda's variables.
+    rows = [{"doc_id": n, "text": "x" * 92, "lang": "en", "source": "web", "n_chars": 92} for n in range(300)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    command = [sys.executable, "-c", FIRST_JOB, tmp_path / "documents.parquet", tmp_path / "placed"]
+    job = subprocess.run(command, cwd=pytestconfig.rootpath, capture_output=True, text=True, timeout=600)
+    assert job.returncode == 0, job.stderr
+    placed = pq.read_table(tmp_path / "placed").sort_by("doc_id").to_pylist()
+    assert placed == [{**row, "shard": n // 100, "slot": n % 100} for n, row in enumerate(rows)]
+
+
 def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark, odd_rows):
     docs = documents(spark, odd_rows)
     placed = shard_documents(docs.withColumn("shard", F.lit("old")), 24)
